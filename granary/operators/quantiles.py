@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions.columns import ColumnOrName, any_of, as_column
-from granary.operators.ordering import BLOCK, join_block_summary, sorted_blocks
+from granary.operators.ordering import BLOCK, SERIAL, join_block_summary, sorted_blocks
 
 # How to treat a position between two values. "discrete" has no such position: it takes the first value at
 # or below which the wanted share of all values lies.
@@ -52,7 +52,7 @@ def quantiles_of_counts(
         .withColumns({"_start": F.sum(size).over(group.orderBy(BLOCK)) - size, "_total": F.sum(size).over(group)})
         .filter(any_of((start <= F.ceil(rank)) & (F.floor(rank) < start + size) for rank in ranks.values()))
     )
-    so_far = F.sum("occurrences").over(Window.partitionBy(BLOCK, *keys).orderBy("value"))
+    so_far = F.sum("occurrences").over(Window.partitionBy(BLOCK, *keys).orderBy(SERIAL))
     return (
         join_block_summary(blocks, wanted_blocks, keys)
         .withColumn("_before", start + so_far - F.col("occurrences"))

@@ -25,6 +25,10 @@ STARTUP_SETTINGS = {
 JOB_SETTINGS = {
     # Split the partition of a hot join key even if that costs a later step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep all cores busy on small inputs too: a few megabytes may still be hundreds of files to write.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    # Listing a year of day folders directly is quicker than starting a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # JSON may repeat a member name; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Lets the CSV reader take code pages such as windows-1251.

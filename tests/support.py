@@ -66,9 +66,9 @@ def assert_same_rows(actual: Any, expected: Any) -> None:
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str | Path, sql: str) -> None:
     """The result has the columns, types and rows that the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(folder, sql)
+    actual, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_sql(folder, sql)
 
     def columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
         return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
