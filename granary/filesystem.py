@@ -28,9 +28,18 @@ class Folder:
         return self._files.getFileStatus(self._path).isFile()
 
     def has(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
         return self._files.exists(self._hadoop_path(self._path, name))
 
+    def make_temporary_folder(self) -> str:
+        """Make a new, uniquely named folder inside this one. Only that folder goes when the application ends."""
+        folder = self._hadoop_path(self._path, f"scratch-{uuid.uuid4().hex}")
+        self._files.mkdirs(folder)
+        self._files.deleteOnExit(folder)
+        return folder.toString()
+
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file in the folder."""
         stream = self._files.open(self._hadoop_path(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()

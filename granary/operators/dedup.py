@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.columns import ColumnOrName
-from granary.operators.groups import with_group_statistics
+from granary.operators.groups import with_group_figures
 
 
 def _survivors(
@@ -62,17 +62,18 @@ def mark_survivors(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame
 
     Adds ``keep_first``, ``keep_last`` and ``keep_unique`` for the key, and ``keep_distinct`` for whole rows.
     """
-    ends = {"_first": ("min", row_id), "_last": ("max", row_id)}
+    ends = {"_first": F.min(row_id), "_last": F.max(row_id)}
     content = [column for column in df.columns if column != row_id]
     originals = df.groupBy(*content).agg(F.min(row_id).alias("_original")).select("_original")
+    is_alone = F.col("_first").isNull()
     flags = {
-        "keep_first": F.col(row_id) == F.col("_first"),
-        "keep_last": F.col(row_id) == F.col("_last"),
-        "keep_unique": F.col("_first") == F.col("_last"),
+        "keep_first": is_alone | (F.col(row_id) == F.col("_first")),
+        "keep_last": is_alone | (F.col(row_id) == F.col("_last")),
+        "keep_unique": is_alone,
         "keep_distinct": F.col("_original").isNotNull(),
     }
     return (
-        with_group_statistics(df, keys, ends, spread_by=[row_id])
+        with_group_figures(df, keys, ends, spread_by=[row_id], min_rows=2)
         .join(originals, F.col(row_id) == F.col("_original"), "left")
         .withColumns(flags)
         .select(*df.columns, *flags)

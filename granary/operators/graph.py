@@ -3,24 +3,27 @@
 Each pass is written to the shared folder, so plans stay small and a lost executor repeats one pass at most.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.columns import as_rows
 from granary.functions.rules import filled
-from granary.operators.groups import with_group_statistics
+from granary.operators.groups import with_group_figures
 from granary.operators.joins import lookup
 from granary.session import spill_to_table
 
 
-def edges_of_shared_keys(memberships: DataFrame, node: str, key: str) -> DataFrame:
-    """Edges ``(a, b)`` that connect all nodes with the same non-null key.
+def edges_of_shared_keys(memberships: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
+    """Edges ``(a, b)`` that connect all nodes with the same non-null keys.
 
-    Each node is tied to the smallest one of its key: n nodes need n - 1 edges, not all their pairs.
+    Each node is tied to the smallest one of its group: n nodes need n - 1 edges, not all their pairs.
     """
-    members = memberships.select(node, key).filter(filled(key))
-    tied = with_group_statistics(members, [key], {"_centre": ("min", node)}, spread_by=[node])
-    return tied.select(F.col("_centre").alias("a"), F.col(node).alias("b"))
+    members = memberships.select(node, *keys).filter(filled(*keys))
+    groups = members.groupBy(*keys).agg(F.min(node).alias("a"), F.max(node).alias("_last"))
+    tied = lookup(members, groups.filter(F.col("a") < F.col("_last")), keys, "inner")
+    return tied.select("a", F.col(node).alias("b"))
 
 
 def _proper_edges(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -56,8 +59,8 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
         resolved = lookup(leaders, roots, ["leader"])
         roots = resolved.select(F.col("node").alias("leader"), F.coalesce("root", "leader").alias("root"))
 
-    cluster = {"cluster_id": ("min", node), "cluster_size": ("count", "*")}
-    clusters = with_group_statistics(roots.toDF(node, "root"), ["root"], cluster, spread_by=[node]).drop("root")
+    cluster = {"cluster_id": F.min(node), "cluster_size": F.count("*")}
+    clusters = with_group_figures(roots.toDF(node, "root"), ["root"], cluster, spread_by=[node]).drop("root")
     alone = {"cluster_id": F.coalesce("cluster_id", node), "cluster_size": F.coalesce("cluster_size", F.lit(1))}
     return lookup(nodes, clusters, [node]).withColumns(alone)
 

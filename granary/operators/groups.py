@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions.columns import ColumnOrName
@@ -11,29 +11,24 @@ from granary.operators.joins import lookup
 # The number of pieces into which a hot group is cut.
 SALTS = 1024
 
-# For each statistic, how to compute it on a piece of a group and how to combine the pieces.
-_STATISTICS = {"count": (F.count, F.sum), "sum": (F.sum, F.sum), "min": (F.min, F.min), "max": (F.max, F.max)}
 
-
-def with_group_statistics(
+def with_group_figures(
     df: DataFrame,
     keys: Sequence[str],
-    statistics: Mapping[str, tuple[str, ColumnOrName]],
+    figures: Mapping[str, Column],
     spread_by: Sequence[str],
+    min_rows: int = 1,
 ) -> DataFrame:
-    """Add figures of each row's group, such as ``{"copies": ("count", "*")}``. Null keys form a group.
+    """Add aggregates of each row's group; they are null in groups below ``min_rows``. Null keys form a group.
 
     This is a window over ``keys`` made safe for hot groups. Rows are salted by a hash of ``spread_by``,
-    ideally their id; only the aggregated pieces of a group meet, and they return by key and salt.
+    ideally their id. A group's figures are copied once per salt that it has, and return by key and salt.
     """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    of_piece, of_group = [], {}
-    for name, (statistic, column) in statistics.items():
-        compute, combine = _STATISTICS[statistic]
-        of_piece.append(compute(column).alias(name))
-        of_group[name] = combine(name).over(Window.partitionBy(*keys))
-    figures = salted.groupBy(*keys, "_salt").agg(*of_piece).withColumns(of_group)
-    return lookup(salted, figures, [*keys, "_salt"], match_nulls=True).drop("_salt")
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+    named = [figure.alias(name) for name, figure in figures.items()]
+    groups = salted.groupBy(*keys).agg(*named, F.count("*").alias("_rows"), F.collect_set("_salt").alias("_salts"))
+    copies = groups.filter(F.col("_rows") >= min_rows).select(*keys, *figures, F.explode("_salts").alias("_salt"))
+    return lookup(salted, copies, [*keys, "_salt"], match_nulls=True).drop("_salt")
 
 
 def top_rows(df: DataFrame, order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:

@@ -121,5 +121,6 @@ def fill_gaps(df: DataFrame, column: str, order: Sequence[ColumnOrName]) -> Data
         start, end = before["value"].cast("double"), after["value"].cast("double")
         progress = F.try_divide(position - before["position"], after["position"] - before["position"])
         fills[f"{column}_linear"] = F.coalesce(start + (end - start) * progress, start)
-    around = join_block_summary(blocks, _points_around_blocks(blocks, column))
+    one_per_task = blocks.repartitionById(max(blocks.rdd.getNumPartitions(), 1), BLOCK)
+    around = join_block_summary(one_per_task, _points_around_blocks(blocks, column))
     return around.withColumns(nearest).withColumns(fills).select(*df.columns, *fills)

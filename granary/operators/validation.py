@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.columns import all_labels, all_of, as_rows, is_true, total_of
-from granary.operators.groups import with_group_statistics
+from granary.operators.groups import with_group_figures
 from granary.operators.joins import lookup
 from granary.operators.quality import validity
 
@@ -44,8 +44,8 @@ def with_unique_flag(df: DataFrame, keys: Sequence[str], name: str, spread_by: S
 
     ``spread_by`` names columns that tell the rows of a hot key apart, ideally their id.
     """
-    counted = with_group_statistics(df, keys, {name: ("count", "*")}, spread_by)
-    return counted.withColumn(name, F.col(name) == 1)
+    counted = with_group_figures(df, keys, {name: F.count("*")}, spread_by, min_rows=2)
+    return counted.withColumn(name, F.col(name).isNull())
 
 
 def with_foreign_key_flag(

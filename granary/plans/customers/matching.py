@@ -16,7 +16,7 @@ from granary.functions.text import empty_to_null, fold, national_number, replace
 from granary.jobs import job
 from granary.operators.combine import first_known
 from granary.operators.graph import connected_components, edges_of_shared_keys
-from granary.operators.groups import with_group_statistics
+from granary.operators.groups import with_group_figures
 from granary.operators.joins import lookup
 from granary.plans.conventions import COUNTRY_CODE, POSSIBLE_AGES
 from granary.session import spill_to_table
@@ -53,9 +53,9 @@ def near_duplicate_customers(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     accounts = _with_comparable_contacts(read_table(spark, input_dir, "customers_text"))
     key = ["first_name", "last_name", "phone"]
-    group = {"master_row_id": ("min", "row_id"), "group_size": ("count", "*")}
-    grouped = with_group_statistics(accounts.filter(filled(*key)), key, group, spread_by=["row_id"])
-    return grouped.filter(F.col("group_size") > 1).select("row_id", "customer_id", *group)
+    group = {"master_row_id": F.min("row_id"), "group_size": F.count("*")}
+    grouped = with_group_figures(accounts.filter(filled(*key)), key, group, spread_by=["row_id"], min_rows=2)
+    return grouped.filter(filled("group_size")).select("row_id", "customer_id", *group)
 
 
 @job
@@ -63,7 +63,7 @@ def customer_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame
     """Group accounts into people through chains, of any length, of a shared email or a shared name and phone."""
     accounts = _with_comparable_contacts(read_table(spark, input_dir, "customers_text"))
     keys = F.array(_match_key("email", "email"), _match_key("phone", "first_name", "last_name", "phone"))
-    edges = edges_of_shared_keys(accounts.select("row_id", F.explode(keys).alias("key")), "row_id", "key")
+    edges = edges_of_shared_keys(accounts.select("row_id", F.explode(keys).alias("key")), "row_id", ["key"])
     return connected_components(accounts.select("row_id"), "row_id", edges)
 
 
@@ -119,27 +119,28 @@ def _typo_variants(text: Column) -> Column:
     )
 
 
-def _fuzzy_keys(accounts: DataFrame) -> DataFrame:
-    """The match keys of each ``row_id``: a variant of its name together with a piece of evidence."""
+def _similar_name_edges(accounts: DataFrame) -> DataFrame:
+    """Ties between accounts that share a piece of evidence and whose names differ by one typo at most."""
     evidence = F.array(
         _match_key("email", "email"), _match_key("phone", "phone"), _match_key("home", "country", "city", "age")
     )
-    clues = (
-        accounts.filter(filled("first_name", "last_name"))
-        .select("row_id", F.concat_ws(" ", "first_name", "last_name").alias("name"), F.explode(evidence).alias("clue"))
-        .filter(filled("clue"))
+    name = F.concat_ws(" ", "first_name", "last_name").alias("name")
+    named = accounts.filter(filled("first_name", "last_name"))
+    clues = named.select("row_id", name, F.posexplode(evidence).alias("kind", "clue")).filter(filled("clue"))
+    # Only evidence that several accounts hold can match. Its kind and first holder then stand in for its text.
+    shared = with_group_figures(clues, ["clue"], {"holder": F.min("row_id")}, ["row_id"], min_rows=2)
+    variants = shared.filter(filled("holder")).withColumn("variant", F.explode(_typo_variants(F.col("name"))))
+    return edges_of_shared_keys(variants, "row_id", ["kind", "holder", "variant"])
+
+
+def _partial_name_edges(accounts: DataFrame) -> DataFrame:
+    """Ties by email and other exact evidence, which also reach accounts that lack part of their name."""
+    keys = F.array(
+        _match_key("first name", "email", "first_name"),
+        _match_key("last name", "email", "last_name", "age"),
+        _match_key("phone", "email", "phone", "age"),
     )
-    # Evidence that a single account holds matches nothing, so its name need not be expanded.
-    shared = with_group_statistics(clues, ["clue"], {"holders": ("count", "*")}, ["row_id"]).filter("holders > 1")
-    by_similar_name = shared.select("row_id", "clue", F.explode(_typo_variants(F.col("name"))).alias("variant")).select(
-        "row_id", F.array_append("clue", F.col("variant").cast("string")).alias("key")
-    )
-    partly_named = F.array(
-        _match_key("email and first name", "email", "first_name"),
-        _match_key("email and phone", "email", "phone", "age"),
-        _match_key("email and last name", "email", "last_name", "age"),
-    )
-    return by_similar_name.unionByName(accounts.select("row_id", F.explode(partly_named).alias("key")))
+    return edges_of_shared_keys(accounts.select("row_id", F.explode(keys).alias("key")), "row_id", ["key"])
 
 
 def _merged_records(accounts: DataFrame) -> DataFrame:
@@ -183,7 +184,7 @@ def fuzzy_customer_matching(
     """
     rows = read_table(spark, input_dir, "customers_text")
     accounts = spill_to_table(_comparable_accounts(rows, country_aliases or {}))
-    edges = edges_of_shared_keys(_fuzzy_keys(accounts), "row_id", "key")
+    edges = _similar_name_edges(accounts).union(_partial_name_edges(accounts))
     matched = connected_components(accounts, "row_id", edges).withColumnRenamed("cluster_id", "person_id")
     output = Output(spark, output_dir)
     return output.save("people", _merged_records(output.save("person_accounts", matched.drop("cluster_size"))))

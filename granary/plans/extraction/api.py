@@ -49,10 +49,10 @@ def api_posts_extract(spark: SparkSession, input_dir: str, output_dir: str | Non
     posts = output.table("posts", "extraction_day", file_format=JSON)
     load, _ = run_together(
         spark,
-        partial(posts.replace, post_records(responses)),
+        partial(posts.replace_partitions, post_records(responses)),
         partial(output.save, "rejected_post_responses", responses.filter(~filled(DOCUMENT)).drop(DOCUMENT)),
     )
-    written = posts.read()
+    written = posts.read(load.partitions)
     reconcile(written, load.rows, allow_empty=True)
     return written.drop("extraction_day")
 
@@ -129,8 +129,9 @@ def refetch_user_pages(
 ) -> DataFrame:
     """Fetch the pages of every known call for users anew, from all executors at once and with retries.
 
-    ``url_template`` may use ``{request_id}`` and ``{page_no}``. ``connections`` limits the requests in flight.
+    ``url_template`` may use ``{request_id}``, ``{page_no}``, ``{offset}`` and ``{limit}``. ``connections``
+    limits the requests in flight.
     """
     calls = read_payloads(spark, input_dir, "users").filter(filled("request_id")).select("request_id").distinct()
-    output, fetch = Output(spark, output_dir), HttpGet(url_template)
+    output, fetch = Output(spark, output_dir), HttpGet(url_template, PAGE_SIZE)
     return land_fetched_pages(calls, fetch, output, run_date, retries=Retries(attempts), connections=connections)

@@ -10,7 +10,7 @@ from granary.functions.dates import DayRange
 from granary.jobs import job
 from granary.operators.schema import as_struct
 from granary.session import cached, run_together
-from granary.sinks.merge import replace_days
+from granary.sinks.merge import replace_groups
 from granary.sinks.output import Output
 from granary.sources.codecs import DETECT, CsvLayout
 from granary.sources.delimited import DelimitedFiles, read_delimited
@@ -52,20 +52,20 @@ def delivery_files_ingest(
 
     Files are chosen by a ``pattern`` such as ``delivery_logs_{date}.csv`` and by the date in their name.
     Files and records that cannot be used go to ``delivery_quarantine`` with the reason, and stop nothing.
+    A file that is read again replaces its rows.
     """
     days, output = DayRange(first_day, last_day), Output(spark, output_dir)
     if uri:
         files = list_files(spark, uri, pattern, days)
     else:
         files = choose_files(read_table(spark, input_dir, "landing_files"), "deliveries", pattern=pattern, days=days)
-    deliveries = output.monthly_table("deliveries", "file_date")
-    logs = delivery_logs(files)
+    deliveries, quarantine = output.monthly_table("deliveries", "file_date"), output.table("delivery_quarantine")
+    logs, paths = delivery_logs(files), files.select("file_path")
     with cached(logs.chunks):
-        refused = logs.quarantine().withColumn("file_date", file_date())
         run_together(
             spark,
-            partial(replace_days, deliveries, typed_deliveries(logs), "file_date", days),
-            partial(replace_days, output.table("delivery_quarantine"), refused, "file_date", days),
+            partial(replace_groups, deliveries, typed_deliveries(logs), "source_file", paths),
+            partial(replace_groups, quarantine, logs.quarantine(), "file_path", paths),
         )
     return deliveries.read().filter(days.holds("file_date"))
 

@@ -1,17 +1,17 @@
 """Scans of the landing area's files, and of the dated catalogue files."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions import parsing
-from granary.functions.columns import first_label, is_true
+from granary.functions.columns import first_label, is_true, quoted
 from granary.functions.dates import in_window
 from granary.functions.numbers import MONEY, money
 from granary.functions.rules import filled, optional
-from granary.jobs import job
+from granary.jobs import REPORTING_TIME, job
 from granary.operators.combine import union_by_name
 from granary.operators.dedup import last_per_key
 from granary.session import materialize, spread
@@ -20,7 +20,7 @@ from granary.sinks.output import Output
 from granary.sources.codecs import CsvLayout
 from granary.sources.delimited import read_delimited
 from granary.sources.documents import DOCUMENT, explode_records, records_of_file, with_file_document
-from granary.sources.landing import choose_files, file_manifest, unzip_member
+from granary.sources.landing import choose_files, file_manifest, newest_files, unzip_member
 from granary.sources.tables import read_table
 
 # A user as the CSV files and as the JSON exports and API describe one.
@@ -76,10 +76,11 @@ def csv_glob_union(
 ) -> DataFrame:
     """Read CSV files with unlike headers as one table of text, aligned by column name and tagged with the file.
 
-    Unreadable files and malformed records are skipped.
+    Unreadable files and malformed records are skipped. With no ``columns``, all that the headers name are read.
     """
     files = read_delimited(_landed(spark, input_dir, *folders, pattern=pattern))
-    return files.records(columns).select(_source_file(), *columns)
+    columns = columns or files.column_names()
+    return files.records(columns).select(_source_file(), *map(quoted, columns))
 
 
 @job
@@ -133,19 +134,43 @@ def zip_member_scan(
 ) -> DataFrame:
     """Read the users in one CSV or JSON member of each ZIP archive: the named ``member``, else the first.
 
-    Archives that are broken, empty or hold another kind of member are listed in ``unreadable_archives``.
+    Archives that are broken or empty, or whose member cannot be read, are listed in ``unreadable_archives``.
     """
     name = F.col("member_name")
     members = materialize(unzip_member(_landed(spark, input_dir, "archives"), member))
     is_csv, is_json = name.endswith(".csv"), name.endswith(".json")
-    problems = members.withColumn("problem", F.coalesce("problem", F.when(~is_csv & ~is_json, "unsupported_member")))
-    unreadable = problems.filter(filled("problem")).select("file_path", name, "problem")
-    Output(spark, output_dir).save("unreadable_archives", unreadable, JSON)
-
-    from_csv = read_delimited(members.filter(is_csv), CsvLayout(delimiter=",")).typed_records(USER_CSV_SCHEMA)
-    from_json = explode_records(with_file_document(members.filter(is_json)), records_of_file(), USER_JSON_SCHEMA)
-    users = union_by_name([from_csv, from_json.select("file_path", name, *json_user_columns())])
-    return users.select(_source_file(), name, "user_id", "email", "full_name")
+    tables = read_delimited(members.filter(is_csv), CsvLayout(delimiter=","))
+    documents = with_file_document(members.filter(is_json))
+
+    problem = F.coalesce("problem", F.when(~is_csv & ~is_json, "unsupported_member"))
+    unreadable = [
+        members.select("file_path", problem.alias("reason")).filter(filled("reason")),
+        tables.skipped_files(),
+        documents.filter(~filled(DOCUMENT)).select("file_path", F.lit("invalid_json").alias("reason")),
+    ]
+    Output(spark, output_dir).save("unreadable_archives", union_by_name(unreadable).hint("rebalance"), JSON)
+
+    from_json = explode_records(documents, records_of_file(), USER_JSON_SCHEMA)
+    users = [tables.typed_records(USER_CSV_SCHEMA), from_json.select("file_path", name, *json_user_columns())]
+    return union_by_name(users).select(_source_file(), name, "user_id", "email", "full_name")
+
+
+@job
+def recent_user_files(
+    spark: SparkSession,
+    input_dir: str,
+    as_of: datetime = REPORTING_TIME,
+    days: int = 365,
+    files: int | None = None,
+) -> DataFrame:
+    """Give the latest record of each user in the user files modified within ``days`` before ``as_of`` or later.
+
+    The most recently modified file wins, and within it the last record. ``files`` keeps only the newest few.
+    """
+    recent = newest_files(_landed(spark, input_dir, "users"), as_of - timedelta(days), files)
+    users = read_delimited(recent).typed_records(USER_CSV_SCHEMA).filter(filled("user_id"))
+    latest = last_per_key(users, ["user_id"], ["modified_at", "file_path", "record_no"])
+    return latest.select("user_id", "email", "full_name", "phone", "city", _source_file(), "modified_at")
 
 
 @job

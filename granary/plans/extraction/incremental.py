@@ -17,7 +17,7 @@ from granary.operators.joins import lookup, related_rows
 from granary.plans.warehouse.model import latest_orders_where, latest_states, orders_of_days
 from granary.session import materialize, run_together, spill_to_table
 from granary.sinks.formats import CSV, JSON
-from granary.sinks.merge import replace_day_partitions, replace_days
+from granary.sinks.merge import replace_groups, replace_whole_partitions
 from granary.sinks.output import Output
 from granary.sources.bookmarks import BookmarkedSource
 from granary.sources.documents import DOCUMENT, with_document
@@ -26,6 +26,8 @@ from granary.sources.tables import read_payloads, read_table
 # The moments at which a backfill looks at the source before its final run, which sees everything.
 BACKFILL_TIMES = (datetime(2025, 1, 1), datetime(2025, 4, 1))
 
+DEFAULT_WINDOW = (datetime(2025, 3, 1), datetime(2025, 4, 1))
+
 PAYMENT_SCHEMA = """
     _id struct<`$oid`:string>, payment_id string, order_id bigint, amount decimal(18,2),
     payment_date timestamp_ntz, status string, updated_at timestamp_ntz"""
@@ -48,11 +50,13 @@ def bookmark_orders_extract(
     Returns ``landed_orders``; ``bookmarks/orders`` logs each run's rows with its old and new bookmark.
     """
     source = BookmarkedSource(Output(spark, output_dir), "orders", "created_at")
-    states = read_table(spark, input_dir, "shop_orders").withColumn("total_amount", money("total_amount"))
+    states = read_table(spark, input_dir, "shop_orders").drop("payment_method", "shipping_address")
     for moment in (*earlier_runs, None):
         visible = states.filter(in_window("extracted_at", None, moment))
-        orders = latest_states(visible, "order_id", "customer_id", "order_date", "total_amount", "created_at", "status")
-        source.extract(orders.filter(F.col("status") != "cancelled").drop("status"))
+        is_new = source.is_new()
+        orders = latest_orders_where(visible, is_new) if source.bookmark else latest_states(visible, "order_id")
+        taken = orders.filter(F.col("status") != "cancelled").drop("status", "extracted_at")
+        source.extract(taken.withColumn("total_amount", money("total_amount")))
     return _runs_first(source.landing.read())
 
 
@@ -90,8 +94,21 @@ def bookmark_payments_extract(
     return _runs_first(source.landing.read())
 
 
-def _daily_summaries(order_totals: DataFrame, category_counts: DataFrame, dates: DataFrame) -> DataFrame:
-    product_counts = category_counts.groupBy("extract_date").agg(F.sum("records").alias("records"))
+def _for_each_extract(catalogue: DataFrame, dates: DataFrame, look_back_days: int) -> DataFrame:
+    """Repeat catalogue rows for every extract date that looks back to them. The calendar bounds the dates."""
+    reach = F.explode(F.sequence("file_date", F.date_add("file_date", look_back_days)))
+    return catalogue.withColumn("extract_date", reach).join(F.broadcast(dates), "extract_date", "left_semi")
+
+
+def _daily_summaries(orders: DataFrame, catalogue_counts: DataFrame, dates: DataFrame) -> DataFrame:
+    order_totals = orders.groupBy("extract_date").agg(
+        F.count("*").alias("records"),
+        money_sum("total_amount").alias("total_amount"),
+        mean("total_amount").alias("avg_amount"),
+    )
+    records = F.sum("count").alias("records")
+    product_counts = catalogue_counts.groupBy("extract_date").agg(records)
+    category_counts = catalogue_counts.groupBy("extract_date", "category").agg(records)
     sections = {
         "orders": dates.join(order_totals, "extract_date", "left").fillna(0),
         "products": dates.join(product_counts, "extract_date", "left").fillna(0),
@@ -116,35 +133,24 @@ def daily_incremental_extract(
     Running some days again replaces the output of just those days.
     """
     output, days = Output(spark, output_dir), DayRange(first_day, last_day)
-    latest = orders_of_days(read_table(spark, input_dir, "shop_orders"), days).filter(filled("order_date"))
-    orders = spill_to_table(latest.withColumn("extract_date", F.to_date("order_date")))
+    states = read_table(spark, input_dir, "shop_orders").withColumn("extract_date", F.to_date("order_date"))
+    orders = spill_to_table(orders_of_days(states, days).filter(filled("order_date")))
     file_days = DayRange(first_day and first_day - timedelta(look_back_days), last_day)
     feed = read_table(spark, input_dir, "product_feed").filter(file_days.holds("file_date"))
-    known_days = orders.select("extract_date").union(feed.select("file_date"))
-    dates = materialize(known_days.filter(days.holds("extract_date")).distinct())
 
-    def for_each_extract(rows: DataFrame) -> DataFrame:
-        """Repeat catalogue rows for every extract that looks back to them. The calendar bounds the dates."""
-        reach = F.explode(F.sequence("file_date", F.date_add("file_date", look_back_days)))
-        return rows.withColumn("extract_date", reach).join(F.broadcast(dates), "extract_date", "left_semi")
+    def dates_of(order_rows: DataFrame) -> DataFrame:
+        return order_rows.select("extract_date").union(feed.select("file_date")).filter(days.holds("extract_date"))
 
-    order_totals = orders.groupBy("extract_date").agg(
-        F.count("*").alias("records"),
-        money_sum("total_amount").alias("total_amount"),
-        mean("total_amount").alias("avg_amount"),
-    )
-    category_counts = (
-        for_each_extract(feed.groupBy("file_date", "category").count())
-        .groupBy("extract_date", "category")
-        .agg(F.sum("count").alias("records"))
-    )
+    dates, replaced = materialize(dates_of(orders).distinct()), dates_of(states)
+    products = _for_each_extract(feed, dates, look_back_days)
+    counts = _for_each_extract(feed.groupBy("file_date", "category").count(), dates, look_back_days)
     by_day = partial(output.table, partition_by="extract_date", file_format=CSV)
     summaries = output.table("daily_summaries", file_format=JSON)
     run_together(
         spark,
-        partial(replace_day_partitions, by_day("daily_orders"), orders, days),
-        partial(replace_day_partitions, by_day("daily_products"), for_each_extract(feed), days),
-        partial(replace_days, summaries, _daily_summaries(order_totals, category_counts, dates), "extract_date", days),
+        partial(replace_whole_partitions, by_day("daily_orders"), orders, replaced),
+        partial(replace_whole_partitions, by_day("daily_products"), products, replaced),
+        partial(replace_groups, summaries, _daily_summaries(orders, counts, dates), "extract_date", replaced),
     )
     return summaries.read().filter(days.holds("extract_date"))
 
@@ -154,16 +160,17 @@ def order_window_extract(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    start: datetime = datetime(2025, 3, 1),
-    end: datetime | None = datetime(2025, 4, 1),
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Extract the orders dated from ``start`` until just before ``end``, with only their customers and items.
 
     Writes ``window_orders``, ``window_customers`` and ``window_items``, and lists what they hold. The window
-    is half-open, so adjacent windows share no order and miss none. Without an end it is open.
+    is half-open, so adjacent windows share no order and miss none. Either end may be left open; without
+    both, the window is March 2025.
     """
-    output = Output(spark, output_dir)
-    in_time = latest_orders_where(read_table(spark, input_dir, "shop_orders"), in_window("order_date", start, end))
+    output, window = Output(spark, output_dir), (start, end) if start or end else DEFAULT_WINDOW
+    in_time = latest_orders_where(read_table(spark, input_dir, "shop_orders"), in_window("order_date", *window))
     orders = output.save("window_orders", in_time)
     buyers = related_rows(read_table(spark, input_dir, "shop_customers"), orders, ["customer_id"])
     lines = lookup(read_table(spark, input_dir, "order_items"), orders.select("order_id"), ["order_id"], "left_semi")

@@ -9,10 +9,11 @@ from granary.functions.columns import first_label
 from granary.jobs import REPORTING_TIME, job
 from granary.operators.combine import tag_origin, union_by_name
 from granary.plans.extraction.api import post_records
+from granary.plans.extraction.files import TIME_COLUMNS, USER_AND_SALES_COLUMNS
 from granary.plans.warehouse.model import latest_states
-from granary.session import small_table, spill_to_table
+from granary.session import small_table
 from granary.sinks.output import Output
-from granary.sources.delimited import DelimitedFiles, read_delimited
+from granary.sources.delimited import read_delimited
 from granary.sources.documents import with_document
 from granary.sources.fallible import extract_sources
 from granary.sources.landing import choose_files
@@ -24,10 +25,10 @@ TOTAL = "total"
 BASE_SCHEMA = "source string, extracted_at timestamp_ntz, user_id string, email string"
 
 
-def _all_columns_of(spark: SparkSession, input_dir: str, folder: str) -> DataFrame:
-    parsed = read_delimited(choose_files(read_table(spark, input_dir, "landing_files"), folder))
-    files = DelimitedFiles(spill_to_table(parsed.chunks))
-    return files.records(files.column_names())
+def _file_records(spark: SparkSession, input_dir: str, folder: str) -> DataFrame:
+    """A folder's CSV records. Columns that nobody has declared are kept in the map ``other_fields``."""
+    files = read_delimited(choose_files(read_table(spark, input_dir, "landing_files"), folder))
+    return files.records([*USER_AND_SALES_COLUMNS, *TIME_COLUMNS], others="other_fields")
 
 
 def source_report(merged: DataFrame, failed_by_source: dict[str, bool]) -> DataFrame:
@@ -61,8 +62,8 @@ def multi_source_extract(
         "postgres": customers,
         "mongodb": lambda: read_table(spark, input_dir, "web_events"),
         "http_api": lambda: post_records(with_document(read_payloads(spark, input_dir, "posts"), "body")),
-        "ftp": lambda: _all_columns_of(spark, input_dir, "sales"),
-        "csv_files": lambda: _all_columns_of(spark, input_dir, "users"),
+        "ftp": lambda: _file_records(spark, input_dir, "sales"),
+        "csv_files": lambda: _file_records(spark, input_dir, "users"),
     }
     extracted = extract_sources(spark, sources)
     tagged = [tag_origin(rows, name, extracted_at) for name, rows in extracted.items()]

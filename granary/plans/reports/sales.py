@@ -6,54 +6,89 @@ sales from the source tables.
 
 from collections.abc import Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions.columns import as_rows
 from granary.functions.dates import day_of_key
-from granary.functions.numbers import mean, money_sum, or_zero
+from granary.functions.numbers import money_sum, or_zero, ratio
 from granary.functions.parsing import parse_date
 from granary.functions.rules import filled
 from granary.jobs import REPORTING_DATE, job
 from granary.operators.groups import top_per_group, top_rows
-from granary.operators.joins import lookup
+from granary.operators.joins import lookup, related_rows
 from granary.plans.warehouse.dimensions import customer_dimension, product_dimension
 from granary.plans.warehouse.facts import stored_order_facts
-from granary.plans.warehouse.model import current_products, read_order_lines, read_orders
+from granary.plans.warehouse.model import (
+    CALENDAR,
+    CUSTOMERS,
+    bind_orders,
+    current_products,
+    customer_states,
+    read_orders,
+)
 from granary.session import materialize
 from granary.sinks.output import Output
 from granary.sources.tables import read_table
 
 
-def stored_sales(warehouse: Output) -> DataFrame:
-    """The stored facts with their customer version and their product's current category."""
+class Sales(NamedTuple):
+    """The order facts at two grains. Cancelled orders are included.
+
+    ``orders`` has each order's ``lines``, ``units`` and ``revenue``, and its customer as of the order's day.
+    Lines are summed before they meet anything else, so even a huge order is shuffled as a few rows.
+    ``lines`` has the facts themselves, with their product's current category.
+    """
+
+    orders: DataFrame
+    lines: DataFrame
+
+
+def _order_totals(lines: DataFrame, *of_the_order: str) -> DataFrame:
+    return lines.groupBy("order_id", *of_the_order).agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("units"), money_sum("total_price").alias("revenue")
+    )
+
+
+def stored_sales(warehouse: Output) -> Sales:
+    """The sales in a stored star schema."""
     facts = stored_order_facts(warehouse).withColumnRenamed("total_amount", "total_price")
+    orders = _order_totals(facts, "customer_key", "date_key").withColumn("order_day", day_of_key("date_key"))
     versions = product_dimension(warehouse).read()
     categories = versions.filter("is_current").select("product_id", "category")
     products = versions.select("product_key", "product_id").join(categories, "product_id")
-    return (
-        facts.join(customer_dimension(warehouse).read(), "customer_key")
-        .join(products, "product_key")
-        .withColumn("order_day", day_of_key("date_key"))
+    return Sales(
+        lookup(orders, customer_dimension(warehouse).read(), ["customer_key"], "inner"),
+        lookup(facts, products, ["product_key"], "inner"),
     )
 
 
-def read_sales(spark: SparkSession, input_dir: str, warehouse_dir: str | None) -> DataFrame:
-    """One row per order fact, with the customer as of the order's day. Cancelled orders are included."""
+def read_sales(spark: SparkSession, input_dir: str, warehouse_dir: str | None, *customer_columns: str) -> Sales:
+    """The stored sales, or those that loading the source tables would store."""
     if warehouse_dir:
         return stored_sales(Output(spark, warehouse_dir))
-    return read_order_lines(spark, input_dir).accepted
+    versions = CUSTOMERS.versions(customer_states(read_table(spark, input_dir, "shop_customers")))
+    customers = versions.select("customer_id", "effective_date", *customer_columns)
+    bound = bind_orders(read_orders(spark, input_dir, "customer_id"), customers)
+    orders = bound.filter(filled("effective_date") & CALENDAR.holds("order_day"))
+    items, feed = read_table(spark, input_dir, "order_items"), read_table(spark, input_dir, "product_feed")
+    categorised = lookup(items, current_products(feed).select("product_id", "category"), ["product_id"], "inner")
+    return Sales(
+        _order_totals(related_rows(items, feed, ["product_id"])).join(orders, "order_id"),
+        lookup(categorised, orders, ["order_id"], "left_semi"),
+    )
 
 
 @job
 def revenue_by_city(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report each year's orders, revenue and mean line amount by the city the customer lived in when ordering."""
-    sales = read_sales(spark, input_dir, warehouse_dir)
-    return sales.groupBy(F.year("order_day").alias("order_year"), "city").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        money_sum("total_price").alias("total_revenue"),
-        mean("total_price").alias("avg_line_amount"),
+    orders = read_sales(spark, input_dir, warehouse_dir, "city").orders
+    return orders.groupBy(F.year("order_day").alias("order_year"), "city").agg(
+        F.count("*").alias("total_orders"),
+        money_sum("revenue").alias("total_revenue"),
+        ratio(F.sum("revenue"), F.sum("lines")).alias("avg_line_amount"),
     )
 
 
@@ -63,10 +98,8 @@ def top_cities(spark: SparkSession, input_dir: str, warehouse_dir: str | None =
 
     Only sales bound to a customer's current version count: what they bought before their last change does not.
     """
-    current = read_sales(spark, input_dir, warehouse_dir).filter("is_current")
-    cities = current.groupBy("city").agg(
-        F.count_distinct("order_id").alias("order_count"), money_sum("total_price").alias("revenue")
-    )
+    current = read_sales(spark, input_dir, warehouse_dir, "city", "is_current").orders.filter("is_current")
+    cities = current.groupBy("city").agg(F.count("*").alias("order_count"), money_sum("revenue").alias("revenue"))
     ranked = top_rows(cities, [F.desc("revenue"), F.asc_nulls_last("city")], count, "city_rank")
     return ranked.select("city_rank", "city", "order_count", "revenue")
 
@@ -74,8 +107,8 @@ def top_cities(spark: SparkSession, input_dir: str, warehouse_dir: str | None =
 @job
 def revenue_by_segment(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report customers and revenue by the segment of the customer version that placed the order."""
-    segments = read_sales(spark, input_dir, warehouse_dir).groupBy("customer_segment")
-    return segments.agg(F.count_distinct("customer_id").alias("customers"), money_sum("total_price").alias("revenue"))
+    segments = read_sales(spark, input_dir, warehouse_dir, "customer_segment").orders.groupBy("customer_segment")
+    return segments.agg(F.count_distinct("customer_id").alias("customers"), money_sum("revenue").alias("revenue"))
 
 
 def _by_panel(rows: DataFrame, panels: Mapping[str, str], *kept: str) -> DataFrame:
@@ -89,17 +122,20 @@ def sales_dashboard_breakdowns(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, top: int = 10
 ) -> DataFrame:
     """Feed the dashboard: orders, units and revenue by country and category, and of the top customers and products."""
-    rankings = {"customer": "customer_id", "product": "product_id"}
-    panels = {"country": "country", "category": "category", **rankings}
-    sales = _by_panel(read_sales(spark, input_dir, warehouse_dir), panels, "order_id", "quantity", "total_price")
-    totals = materialize(
-        sales.groupBy("panel", "label").agg(
-            F.count_distinct("order_id").alias("order_count"),
-            F.sum("quantity").alias("units"),
-            money_sum("total_price").alias("revenue"),
-        )
+    sales = read_sales(spark, input_dir, warehouse_dir, "country")
+    by_buyer = (
+        _by_panel(sales.orders, {"country": "country", "customer": "customer_id"}, "units", "revenue")
+        .groupBy("panel", "label")
+        .agg(F.count("*"), F.sum("units"), money_sum("revenue"))
+    )
+    by_goods = (
+        _by_panel(sales.lines, {"category": "category", "product": "product_id"}, "*")
+        .groupBy("panel", "label")
+        .agg(F.count_distinct("order_id"), F.sum("quantity"), money_sum("total_price"))
     )
-    is_ranking, order = F.col("panel").isin(*rankings), [F.desc("revenue"), F.col("label").cast("bigint")]
+    totals = materialize(by_buyer.union(by_goods).toDF("panel", "label", "order_count", "units", "revenue"))
+    is_ranking = F.col("panel").isin("customer", "product")
+    order = [F.desc("revenue"), F.col("label").cast("bigint")]
     leaders = top_per_group(totals.filter(is_ranking), ["panel"], order, top, "rank").drop("rank")
     return totals.filter(~is_ranking).unionByName(leaders)
 

@@ -13,6 +13,7 @@ from granary.jobs import job
 from granary.operators.combine import union_by_name
 from granary.plans.warehouse.dimensions import fill_date_dimension, fill_time_dimension
 from granary.plans.warehouse.facts import (
+    items_of_days,
     keyed_order_lines,
     load_dimensions,
     store_order_facts,
@@ -22,7 +23,7 @@ from granary.plans.warehouse.facts import (
 from granary.plans.warehouse.kpis import KPI_ORDER_COLUMNS, store_invalid_orders, store_kpis
 from granary.plans.warehouse.model import read_orders, validate_orders
 from granary.session import run_together, spill_to_table
-from granary.sinks.merge import replace_days
+from granary.sinks.merge import upsert
 from granary.sinks.output import Output
 from granary.sources.tables import read_table
 
@@ -52,12 +53,13 @@ def load_report(
         by_day(validate_orders(order_states).rejected, "order_date").agg(rows.alias("rows_invalid")),
         by_day(orders, "order_day").agg(rows.alias("orders_loaded")),
         fact_totals.withColumn("business_date", day_of_key("date_key")),
-        by_day(skipped_items.filter(F.col("reason") != "no_order"), "business_date").agg(rows.alias("items_skipped")),
+        by_day(skipped_items, "order_day").agg(rows.alias("items_skipped")),
         by_day(reviews, "feedback_date").agg(rows.alias("feedback_read")),
     ]
     report = union_by_name(figures).groupBy("business_date")
     totals = report.agg(*(or_zero(F.sum(name)).alias(name) for name in REPORT_FIGURES))
-    return totals.withColumn("fact_revenue", money("fact_revenue"))
+    was_loaded = F.col("rows_read") + F.col("feedback_read") > 0
+    return totals.filter(was_loaded).withColumn("fact_revenue", money("fact_revenue"))
 
 
 @job
@@ -84,16 +86,17 @@ def daily_warehouse_run(
         partial(load_dimensions, spark, input_dir, output, days),
         partial(fill_date_dimension, output),
         partial(fill_time_dimension, output),
-        partial(store_kpis, output, orders, reviews, days),
-        partial(store_invalid_orders, output, order_states, days),
+        partial(store_kpis, output, orders, order_states, reviews),
+        partial(store_invalid_orders, output, order_states),
     )
-    lines = keyed_order_lines(spark, input_dir, output, orders, days)
-    _, skipped_items = run_together(
+    items = items_of_days(spark, input_dir, orders, days)
+    lines = keyed_order_lines(output, items, orders)
+    _, skipped = run_together(
         spark,
-        partial(store_order_facts, output, lines.accepted, days),
-        partial(store_skipped_items, output, lines.rejected, days),
+        partial(store_order_facts, output, lines.accepted, order_states),
+        partial(store_skipped_items, output, lines.rejected, items),
     )
-    report = load_report(order_states, orders, stored_order_facts(output, days), skipped_items, reviews)
-    table = output.table("load_report")
-    replace_days(table, report, "business_date", days)
+    facts, table = stored_order_facts(output, days), output.table("load_report")
+    report = load_report(order_states, orders, facts, skipped.filter(days.holds("order_day")), reviews)
+    upsert(table, report, ["business_date"])
     return table.read().filter(days.holds("business_date"))

@@ -14,9 +14,9 @@ from granary.operators.dedup import last_per_key
 from granary.operators.joins import as_of_lookup, lookup, related_rows, unrelated_rows
 from granary.operators.validation import Split
 from granary.plans.warehouse.dimensions import customer_dimension, merge_customers, merge_products, product_dimension
-from granary.plans.warehouse.model import CALENDAR, bind_order_lines, read_order_lines, read_orders, validate_orders
+from granary.plans.warehouse.model import CALENDAR, bind_order_lines, current_products, read_orders, validate_orders
 from granary.session import run_together
-from granary.sinks.merge import day_partitions, replace_day_partitions, replace_days, upsert
+from granary.sinks.merge import replace_groups, replace_whole_partitions, upsert
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
 from granary.sources.tables import read_table
@@ -51,22 +51,24 @@ def load_dimensions(spark: SparkSession, input_dir: str, output: Output, days: D
     )
 
 
-def keyed_order_lines(spark: SparkSession, input_dir: str, output: Output, orders: DataFrame, days: DayRange) -> Split:
-    """The items of the days' ``orders``, bound to the stored dimensions.
-
-    An item without any valid order has no order day; it belongs to the day on which it was created.
-    """
+def items_of_days(spark: SparkSession, input_dir: str, orders: DataFrame, days: DayRange) -> DataFrame:
+    """The items of the days' ``orders``. An item without any valid order belongs to the day it was created."""
     items = read_table(spark, input_dir, "order_items")
-    if days.is_bounded:
-        valid_states = validate_orders(read_table(spark, input_dir, "shop_orders")).accepted
-        orphans = unrelated_rows(items.filter(days.holds("created_at")), valid_states, ["order_id"])
-        items = related_rows(items, orders, ["order_id"]).unionByName(orphans)
+    if not days.is_bounded:
+        return items
+    valid_states = validate_orders(read_table(spark, input_dir, "shop_orders")).accepted
+    orphans = unrelated_rows(items.filter(days.holds("created_at")), valid_states, ["order_id"])
+    return related_rows(items, orders, ["order_id"]).unionByName(orphans)
+
+
+def keyed_order_lines(output: Output, items: DataFrame, orders: DataFrame) -> Split:
+    """The items, bound to their orders and to the stored dimensions."""
     customers = customer_dimension(output).read().select("customer_id", "effective_date", "customer_key", "email")
     return bind_order_lines(items, orders, customers, product_dimension(output).read().filter("is_current"))
 
 
-def store_order_facts(output: Output, lines: DataFrame, days: DayRange) -> None:
-    """Make the accepted order lines the facts of their days. A day that has lost all its lines is emptied."""
+def store_order_facts(output: Output, lines: DataFrame, order_states: DataFrame) -> None:
+    """Make the accepted lines the facts of the order states' days. A day that has lost its lines is emptied."""
     facts = lines.select(
         "item_id",
         "order_id",
@@ -82,21 +84,22 @@ def store_order_facts(output: Output, lines: DataFrame, days: DayRange) -> None:
         empty_to_null(_label("status")).alias("order_status"),
         empty_to_null(_label("payment_method")).alias("payment_method"),
     )
-    replace_day_partitions(order_fact_table(output), facts, days)
+    days = order_states.select(date_key("order_date").alias("date_key"))
+    replace_whole_partitions(order_fact_table(output), facts, days)
 
 
 def stored_order_facts(output: Output, days: DayRange = DayRange()) -> DataFrame:
     """The stored facts of some days."""
     table = order_fact_table(output)
-    return table.read(day_partitions(table, days))
+    return table.read([key for key in table.partitions() if date.fromisoformat(key) in days])
 
 
-def store_skipped_items(output: Output, lines: DataFrame, days: DayRange) -> DataFrame:
-    """Make the rejected order lines the days' rows of ``rejected_items``, and return those rows as stored."""
-    day = F.coalesce("order_day", F.to_date("created_at")).alias("business_date")
-    table = output.monthly_table("rejected_items", "business_date")
-    replace_days(table, lines.select("item_id", "order_id", "product_id", "reason", day), "business_date", days)
-    return table.read().filter(days.holds("business_date"))
+def store_skipped_items(output: Output, lines: DataFrame, items: DataFrame) -> DataFrame:
+    """Store the rejected lines in ``rejected_items``, from which the other ``items`` go, and return the table."""
+    skipped = lines.select("item_id", "order_id", "product_id", "reason", "order_day")
+    table = output.monthly_table("rejected_items", "order_day")
+    replace_groups(table, skipped, "item_id", items.select("item_id"))
+    return table.read()
 
 
 @job
@@ -115,7 +118,9 @@ def fact_orders_load(
     output, days = Output(spark, output_dir), DayRange(first_day, last_day)
     load_dimensions(spark, input_dir, output, days)
     orders = read_orders(spark, input_dir, "customer_id", "status", "payment_method", days=days)
-    store_order_facts(output, keyed_order_lines(spark, input_dir, output, orders, days).accepted, days)
+    lines = keyed_order_lines(output, items_of_days(spark, input_dir, orders, days), orders)
+    order_states = read_table(spark, input_dir, "shop_orders").filter(days.holds("order_date"))
+    store_order_facts(output, lines.accepted, order_states)
     return stored_order_facts(output, days)
 
 
@@ -126,8 +131,13 @@ def fact_orders_rejects(spark: SparkSession, input_dir: str, output_dir: str | N
     The reasons, in order: no_order, no_customer_version (the customer was first extracted after the order's
     day, or never), no_product and no_date (the order lies outside the calendar).
     """
-    skipped = read_order_lines(spark, input_dir).rejected
-    return store_skipped_items(Output(spark, output_dir), skipped, DayRange()).drop("business_date")
+    items = read_table(spark, input_dir, "order_items")
+    # Only the start of a customer's first version matters here, so no history has to be built.
+    customers = read_table(spark, input_dir, "shop_customers").groupBy("customer_id")
+    first_versions = customers.agg(F.to_date(F.min("extracted_at")).alias("effective_date"))
+    products = current_products(read_table(spark, input_dir, "product_feed"))
+    lines = bind_order_lines(items, read_orders(spark, input_dir, "customer_id"), first_versions, products)
+    return store_skipped_items(Output(spark, output_dir), lines.rejected, items).drop("order_day")
 
 
 @job

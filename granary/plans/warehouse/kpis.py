@@ -12,7 +12,7 @@ from granary.functions.rules import filled
 from granary.jobs import job
 from granary.plans.warehouse.model import ORDER_STATUSES, read_orders, validate_orders
 from granary.session import run_together
-from granary.sinks.merge import replace_days
+from granary.sinks.merge import replace_groups
 from granary.sinks.output import Output
 from granary.sources.tables import read_table
 
@@ -40,17 +40,21 @@ def daily_kpis(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     return daily_order_figures(orders).join(ratings, "analytics_date", "full").fillna(0)
 
 
-def store_kpis(output: Output, orders: DataFrame, reviews: DataFrame, days: DayRange) -> DataFrame:
-    """Replace the days' rows in the KPI table, and return the whole table."""
+def store_kpis(output: Output, orders: DataFrame, order_states: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Upsert the days of the order states and reviews into the KPI table, and return the whole table.
+
+    A day whose orders have all moved to other days loses its row.
+    """
     table = output.table("daily_business_analytics")
-    replace_days(table, daily_kpis(orders, reviews.filter(days.holds("feedback_date"))), "analytics_date", days)
+    days = order_states.select(F.to_date("order_date")).union(reviews.select(F.to_date("feedback_date")))
+    replace_groups(table, daily_kpis(orders, reviews), "analytics_date", days)
     return table.read()
 
 
-def store_invalid_orders(output: Output, order_states: DataFrame, days: DayRange) -> None:
-    """Replace the days' rows in ``rejected_orders`` by their invalid order states."""
-    invalid = validate_orders(order_states.filter(days.holds("order_date"))).rejected
-    replace_days(output.monthly_table("rejected_orders", "order_date"), invalid, "order_date", days)
+def store_invalid_orders(output: Output, order_states: DataFrame) -> None:
+    """Make the invalid order states the rows of their days in ``rejected_orders``."""
+    table, day = output.monthly_table("rejected_orders", "order_date"), F.to_date("order_date")
+    replace_groups(table, validate_orders(order_states).rejected, day, order_states.select(day))
 
 
 @job
@@ -68,9 +72,11 @@ def daily_business_analytics(
     """
     output, days = Output(spark, output_dir), DayRange(first_day, last_day)
     orders = read_orders(spark, input_dir, *KPI_ORDER_COLUMNS, days=days)
+    order_states = read_table(spark, input_dir, "shop_orders").filter(days.holds("order_date"))
+    reviews = read_table(spark, input_dir, "feedback_docs").filter(days.holds("feedback_date"))
     kpis, _ = run_together(
         spark,
-        partial(store_kpis, output, orders, read_table(spark, input_dir, "feedback_docs"), days),
-        partial(store_invalid_orders, output, read_table(spark, input_dir, "shop_orders"), days),
+        partial(store_kpis, output, orders, order_states, reviews),
+        partial(store_invalid_orders, output, order_states),
     )
     return kpis

@@ -114,6 +114,11 @@ def current_products(feed: DataFrame) -> DataFrame:
     return _as_product_states(last_per_key(_listed_products(feed), ["product_id"], ["file_date", "row_id"]))
 
 
+def bind_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the customer version of each order's day; its ``effective_date`` is null if there is none."""
+    return as_of_lookup(orders, customers.drop("expiration_date"), "customer_id", "order_day", "effective_date")
+
+
 def bind_order_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> Split:
     """Join each item to its order, to the customer version of the order's day and to the current product.
 
@@ -121,10 +126,8 @@ def bind_order_lines(items: DataFrame, orders: DataFrame, customers: DataFrame,
     the calendar, are rejected with the first ``reason`` that applies. Customers are looked up per order,
     before the much larger item table comes in.
     """
-    entries = customers.drop("expiration_date")
-    bound_orders = as_of_lookup(orders, entries, "customer_id", "order_day", "effective_date")
     catalogue = products.drop("expiration_date", "is_current").withColumnRenamed("effective_date", "listed_on")
-    lines = lookup(lookup(items, bound_orders, ["order_id"]), catalogue, ["product_id"])
+    lines = lookup(lookup(items, bind_orders(orders, customers), ["order_id"]), catalogue, ["product_id"])
     requirements = {
         "no_order": filled("order_day"),
         "no_customer_version": filled("effective_date"),
@@ -135,13 +138,3 @@ def bind_order_lines(items: DataFrame, orders: DataFrame, customers: DataFrame,
     return Split(
         lines.filter(all_of(requirements.values())), lines.withColumn("reason", reason).filter(filled("reason"))
     )
-
-
-def read_order_lines(spark: SparkSession, input_dir: str) -> Split:
-    """:func:`bind_order_lines` straight from the source tables, for work that needs no surrogate keys."""
-    return bind_order_lines(
-        read_table(spark, input_dir, "order_items"),
-        read_orders(spark, input_dir, "customer_id"),
-        CUSTOMERS.versions(customer_states(read_table(spark, input_dir, "shop_customers"))),
-        current_products(read_table(spark, input_dir, "product_feed")),
-    )

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from granary.filesystem import Folder
+
 # Settings that can only be made before the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,8 +25,12 @@ STARTUP_SETTINGS = {
 
 # Settings that jobs run with, unless the session says otherwise.
 JOB_SETTINGS = {
-    # Split the partition of a hot join key even if that costs a later step a shuffle.
+    # Split the partition of a hot join key early, and even if that costs a later step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # Join by hashing instead of sorting once the smaller side's partitions are measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Keep all cores busy on small inputs too: a few megabytes may still be hundreds of files to write.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     # Listing a year of day folders directly is quicker than starting a job with a task for each.
@@ -79,8 +85,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/granary-{uuid.uuid4().hex}"
+    """A path for intermediate files. Its folder is made here and removed when the application ends."""
+    return Folder(spark, shared_folder(spark)).make_temporary_folder() + "/data"
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ Every merge is one write, so a failure leaves the table as it was, and repeating
 
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from granary.functions.columns import ColumnOrName, is_true
-from granary.functions.dates import DayRange, month_key_of
+from granary.functions.columns import ColumnOrName, as_column
+from granary.functions.dates import month_key_of
 from granary.operators.dedup import first_per_key
 from granary.operators.joins import related_rows, unrelated_rows
 from granary.operators.versions import History, assign_surrogate_keys
@@ -48,23 +49,27 @@ def insert_if_absent(
     return table.append(candidates)
 
 
-def replace_days(table: StoredTable, rows: DataFrame, day: str, days: DayRange) -> Load:
-    """Make the rows all that the table holds for the days. A day that has no rows any more is emptied."""
-    if not (table.exists() and days.is_bounded):
+def replace_groups(table: StoredTable, rows: DataFrame, group: ColumnOrName, loaded: DataFrame) -> Load:
+    """Make the rows all that the table holds for some values of ``group``, such as days or source files.
+
+    ``loaded`` lists those values in its only column. A value that has no rows any more is emptied, and
+    all other values stay as they are.
+    """
+    if not table.exists():
         return table.replace(rows)
-    touched = table.partitions_of(table.read().filter(days.holds(day)))
-    other_days = table.read(touched).filter(~is_true(days.holds(day)))
-    return table.replace_partitions(rows.unionByName(other_days), touched)
+    values = spill_to_table(loaded.toDF("_group").distinct())
 
+    def matched(stored: DataFrame, how: Literal["left_semi", "left_anti"]) -> DataFrame:
+        grouped = stored.withColumn("_group", as_column(group))
+        return lookup(grouped, values, ["_group"], how, match_nulls=True).drop("_group")
 
-def day_partitions(table: StoredTable, days: DayRange) -> list[str]:
-    """Those of the days that a table divided by date, or by date key, holds."""
-    return [name for name in table.partitions() if date.fromisoformat(name) in days]
+    touched = table.partitions_of(matched(table.read(), "left_semi"))
+    return table.replace_partitions(rows.unionByName(matched(table.read(touched), "left_anti")), touched)
 
 
-def replace_day_partitions(table: StoredTable, rows: DataFrame, days: DayRange) -> Load:
-    """:func:`replace_days` for a table divided by day, of which nothing needs to be read."""
-    return table.replace_partitions(rows, day_partitions(table, days))
+def replace_whole_partitions(table: StoredTable, rows: DataFrame, loaded: DataFrame) -> Load:
+    """:func:`replace_groups` for values of the partition column, which takes no reading of the table."""
+    return table.replace_partitions(rows, table.partitions_of(loaded) if table.exists() else ())
 
 
 def merge_history(table: StoredTable, history: History, states: DataFrame, since: date | None = None) -> Load:

@@ -1,5 +1,6 @@
 """The folder in which a job keeps its tables, exports and reports."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.dates import month_key
 from granary.operators.versions import History
-from granary.session import scratch_folder, small_table
+from granary.session import shared_folder, small_table
 from granary.sinks.formats import JSON, PARQUET, FileFormat
 from granary.sinks.table import Load, StoredTable
 
@@ -25,7 +26,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
-        self.path = (path or scratch_folder(spark)).rstrip("/")
+        self.path = str(path or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}").rstrip("/")
 
     def table(
         self,

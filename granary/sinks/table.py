@@ -38,6 +38,7 @@ class Load:
     table_name: str
     rows: int
     seconds: float
+    partitions: tuple[str, ...] = ()
 
     @property
     def rows_per_second(self) -> float:
@@ -49,7 +50,7 @@ class _Manifest:
     number: int = 0
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
-    loads: dict[str, dict] = field(default_factory=dict)
+    loads: dict[str, tuple[int, float]] = field(default_factory=dict)
 
 
 def _partition_names(values: Iterable[PartitionValue]) -> set[str]:
@@ -57,7 +58,7 @@ def _partition_names(values: Iterable[PartitionValue]) -> set[str]:
 
 
 class StoredTable:
-    """A table in a folder, optionally divided by one date or integer column.
+    """A table in a folder, optionally divided by one date, integer or Boolean column.
 
     With ``partition_value`` that column is derived when rows are written and left out when they are read.
     """
@@ -101,10 +102,13 @@ class StoredTable:
         return [f"{self.path}/data/{folder}" for name in names for folder in listed.get(name, [])]
 
     def obsolete_folders(self) -> list[str]:
-        """Writes that were wholly replaced or never completed. They can go while no job uses the table."""
-        in_use = {folder.split("/")[0] for folders in self._manifest().folders.values() for folder in folders}
-        written = Folder(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in written if name not in in_use]
+        """The folders of replaced rows and of unfinished writes. They can go while no job uses the table."""
+        data = f"{self.path}/data"
+        written = [f"{data}/{name}" for name in Folder(self.spark, data).names()]
+        if self._partition_by:
+            written = [f"{path}/{name}" for path in written for name in Folder(self.spark, path).names()]
+        in_use = set(self.folders())
+        return [path for path in written if path not in in_use and not path.endswith("/_SUCCESS")]
 
     def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change what the DataFrame reads."""
@@ -133,7 +137,7 @@ class StoredTable:
     def append(self, rows: DataFrame, load_id: str | None = None) -> Load:
         """Add the rows. Repeating a ``load_id`` adds nothing and returns what the first attempt did."""
         if earlier := self._manifest().loads.get(load_id):
-            return Load(**earlier)
+            return Load(self.name, *earlier)
         return self._write(rows, lambda stored, written: set(), load_id)
 
     def _manifest(self) -> _Manifest:
@@ -186,8 +190,8 @@ class StoredTable:
         for name, folder in written.items():
             folders.setdefault(name, []).append(folder)
         schema = (rows if value is None else rows.withColumn(self._partition_by, F.lit(value))).schema
-        load = Load(self.name, count, time.monotonic() - started)
-        loads = before.loads if load_id is None else {**before.loads, load_id: asdict(load)}
+        load = Load(self.name, count, time.monotonic() - started, tuple(written))
+        loads = before.loads if load_id is None else {**before.loads, load_id: (load.rows, load.seconds)}
         after = _Manifest(number, schema.toNullable().jsonValue(), folders, loads)
         self._manifests.publish_text(f"{number:06}.json", json.dumps(asdict(after)))
         self._known = after

@@ -3,7 +3,7 @@
 from dataclasses import astuple, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.dates import in_window
@@ -37,20 +37,23 @@ class BookmarkedSource:
         self.time_column = time_column
         self.landing = output.table(f"landed_{name}", "run_no")
         self.log = output.table(f"bookmarks/{name}")
+        self.last_run = Run(*self.log.read().orderBy(F.desc("run_no")).first()) if self.log.exists() else Run(name)
 
-    def last_run(self) -> Run:
-        """The latest finished run; run 0, without a bookmark, if there is none."""
-        if not self.log.exists():
-            return Run(self.name)
-        return Run(*self.log.read().orderBy(F.desc("run_no")).first())
+    @property
+    def bookmark(self) -> datetime | None:
+        """The greatest time taken so far."""
+        return self.last_run.new_bookmark
+
+    def is_new(self) -> Column:
+        """Whether a row is stamped strictly after the bookmark. While there is none, every row is new."""
+        return in_window(self.time_column, self.bookmark, None, closed="neither")
 
     def extract(self, rows: DataFrame) -> Run:
-        """Land the rows stamped strictly after the bookmark, or all rows while there is none."""
-        previous = self.last_run()
-        run_no, bookmark = previous.run_no + 1, previous.new_bookmark
-        fresh = rows.filter(in_window(self.time_column, bookmark, None, closed="neither"))
-        load = self.landing.write_partition(fresh, run_no)
+        """Land the new rows as the next run, and only then move the bookmark."""
+        run_no = self.last_run.run_no + 1
+        load = self.landing.write_partition(rows.filter(self.is_new()), run_no)
         newest = self.landing.read([run_no]).agg(F.max(self.time_column).cast("timestamp_ntz")).first()[0]
-        run = Run(self.name, run_no, load.rows, bookmark, newest or bookmark)
+        run = Run(self.name, run_no, load.rows, self.bookmark, newest or self.bookmark)
         self.log.append(small_table(rows.sparkSession, [astuple(run)], RUN_SCHEMA))
+        self.last_run = run
         return run

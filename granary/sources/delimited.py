@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from granary.functions.columns import first_label, quoted
 from granary.functions.numbers import or_zero
 from granary.functions.parsing import parse_as
+from granary.functions.rules import filled
 from granary.functions.text import empty_to_null, replace_values
 from granary.operators.schema import as_struct
 from granary.sources.codecs import DELIMITER_NAMES, CsvLayout, csv_chunks
@@ -57,11 +58,12 @@ class DelimitedFiles:
         """Add a column that is computed from a file's path or ``header`` and handed on to its records."""
         return DelimitedFiles(self.chunks.withColumn(name, value), self.required)
 
-    def records(self, columns: Sequence[str], **chosen_per_file: Column) -> DataFrame:
+    def records(self, columns: Sequence[str], others: str | None = None, **chosen_per_file: Column) -> DataFrame:
         """The usable records as text, with their file's columns and their ``record_no`` in it.
 
-        A field that is empty, or that the file lacks, is null. A keyword argument adds a column whose
-        header name differs from file to file and is given by an expression.
+        A field that is empty, or that the file lacks, is null. ``others`` names a map column that gets all
+        remaining fields. A keyword argument adds a column whose header name differs from file to file and
+        is given by an expression.
         """
         names = {**{name: F.lit(name) for name in columns}, **chosen_per_file}
         positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in names.values()))
@@ -70,6 +72,9 @@ class DelimitedFiles:
             empty_to_null(F.get("_fields", F.col("_positions")[index])).alias(name)
             for index, name in enumerate(names)
         ]
+        if others:
+            by_name = F.map_from_arrays("header", "_fields")
+            fields.append(F.map_filter(by_name, lambda name, _: ~name.isin(*columns)).alias(others))
         own = [name for name in (*self.chunks.columns, "record_no") if name not in {*_CHUNK_COLUMNS, *names}]
         return rows.filter(F.size("_fields") == F.size("header")).select(*own, *fields)
 
@@ -85,14 +90,17 @@ class DelimitedFiles:
             raise ValueError(f"The files' headers hold more than {MAX_COLUMNS} distinct names")
         return sorted(name for (name,) in names)
 
+    def skipped_files(self) -> DataFrame:
+        """One row per file that cannot be used, with the ``reason``."""
+        files = self.chunks.filter(F.col("first_record_no") == 1)
+        return files.select("file_path", self._file_fault().alias("reason")).filter(filled("reason"))
+
     def quarantine(self) -> DataFrame:
-        """One row per skipped file and per rejected record, with the ``reason`` and the record's ``fields``."""
-        skipped = self.chunks.filter(self._file_fault().isNotNull() & (F.col("first_record_no") == 1))
+        """The skipped files, and the rejected records with their ``record_no`` and ``fields``."""
         rejected = self._exploded(self._usable()).filter(F.size("_fields") != F.size("header"))
         reason = F.when(F.size("_fields") < F.size("header"), "too_few_fields").otherwise("too_many_fields")
-        return rejected.select(
-            "file_path", reason.alias("reason"), "record_no", F.col("_fields").alias("fields")
-        ).unionByName(skipped.select("file_path", self._file_fault().alias("reason")), allowMissingColumns=True)
+        records = rejected.select("file_path", reason.alias("reason"), "record_no", F.col("_fields").alias("fields"))
+        return records.unionByName(self.skipped_files(), allowMissingColumns=True)
 
     def audit(self) -> DataFrame:
         """One row per file with its delimiter, the faults of its header and its malformed records."""

@@ -33,14 +33,19 @@ class Retries:
 
 @dataclass(frozen=True)
 class HttpGet:
-    """Fetches a URL such as ``https://api.example/users?shop={request_id}&page={page_no}``."""
+    """Fetches a URL such as ``https://api.example/users?shop={request_id}&page={page_no}``.
+
+    For an API that pages by position, the template can use ``{offset}`` and ``{limit}`` instead.
+    """
 
     url_template: str
+    page_size: int
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 30.0
 
     def __call__(self, page: Mapping[str, Any]) -> str | None:
-        values = {name: urllib.parse.quote(str(value), safe="") for name, value in page.items()}
+        known = {"offset": (page["page_no"] - 1) * self.page_size, "limit": self.page_size, **page}
+        values = {name: urllib.parse.quote(str(value), safe="") for name, value in known.items()}
         request = urllib.request.Request(self.url_template.format(**values), headers=dict(self.headers))
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:

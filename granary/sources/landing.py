@@ -67,9 +67,11 @@ def choose_files(files: DataFrame, *folders: str, pattern: str = "*", days: DayR
     return files.filter(days.holds(file_date())) if days.is_bounded else files
 
 
-def newest_files(files: DataFrame, since: datetime, count: int) -> DataFrame:
-    """The ``count`` most recently modified files among those modified at or after ``since``."""
+def newest_files(files: DataFrame, since: datetime, count: int | None = None) -> DataFrame:
+    """The files modified at or after ``since``, or only the ``count`` most recently modified of them."""
     recent = files.filter(in_window("modified_at", since, None))
+    if count is None:
+        return recent
     newest = recent.orderBy(F.desc("modified_at"), "file_path").limit(count).select("file_path")
     return recent.join(newest, "file_path", "left_semi")
 

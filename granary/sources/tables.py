@@ -59,6 +59,9 @@ SCHEMAS = {
         duration_seconds int, records_processed int, target_table string""",
 }
 
+# Columns that a source may leave out, and how they follow from its others.
+DERIVABLE_COLUMNS = {"order_items": {"total_price": "unit_price * quantity"}}
+
 
 def table_path(input_dir: str, name: str) -> str:
     """Where a source table lies: a Parquet file, or a folder of them."""
@@ -88,8 +91,10 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     stored, schema = read_as_stored(spark, input_dir, name), as_struct(SCHEMAS[name])
     if stored.schema.simpleString() == schema.simpleString():
         return stored
-    require_columns(stored, schema.names, name)
-    return conform(stored, schema)
+    derivable = DERIVABLE_COLUMNS.get(name, {})
+    require_columns(stored, [column for column in schema.names if column not in derivable], name)
+    derived = {column: F.expr(rule) for column, rule in derivable.items() if column not in stored.columns}
+    return conform(stored.withColumns(derived), schema)
 
 
 def read_payloads(spark: SparkSession, input_dir: str, source_name: str) -> DataFrame:

@@ -332,3 +332,12 @@ def daily_kpi_board(folder):
     ]
     for day in {day for part, _ in parts for day in part}:
         yield day, *(figure for part, default in parts for figure in part.get(day, default))
+
+
+def recent_user_files(folder):
+    modified = {row["file_path"]: row["modified_at"] for row in table_rows(folder, "landing_files")}
+    latest = {}
+    for path, record in sorted(_all_records(folder, "users"), key=lambda found: modified[found[0]]):
+        if (key := _integer(record.get("user_id"))) is not None and modified[path] >= datetime(2024, 7, 1):
+            latest[key] = key, *map(record.get, ("email", "full_name", "phone", "city")), path, modified[path]
+    return latest.values()
