@@ -9,6 +9,7 @@ class Folder:
     """A folder, reached through the session's Hadoop configuration and credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from granary.functions.columns import ColumnOrName, any_of, as_column
+from granary.functions.columns import ColumnOrName, any_of, as_column, as_rows, total_of
 from granary.operators.ordering import BLOCK, SERIAL, join_block_summary, sorted_blocks
 
 # How to treat a position between two values. "discrete" has no such position: it takes the first value at
@@ -81,3 +81,20 @@ def exact_quantiles(
 def table_median(df: DataFrame, column: ColumnOrName) -> Column:
     """The median of a whole column, as a double that any row can use; null without values."""
     return exact_quantiles(df, column, {"median": 0.5}).select(F.col("median").cast("double")).scalar()
+
+
+def with_quintile_scores(df: DataFrame, merits: Mapping[str, Column]) -> DataFrame:
+    """Add a score from 1 to 5 for each numeric merit: 1 plus the whole fifths of all rows that are strictly worse.
+
+    That is the number of quintile borders below the row's merit, so the rows need no ranking and no shuffle.
+    """
+    values = df.select(as_rows({"score": name, "merit": merit} for name, merit in merits.items()))
+    shares = {f"border_{fifths}": fifths / 5 for fifths in range(1, 5)}
+    borders = exact_quantiles(values, "merit", shares, ["score"], interpolation="discrete")
+    of_each_score = [F.max(F.when(F.col("score") == name, F.struct(*shares))).alias(name) for name in merits]
+    scores = {
+        name: 1 + total_of((merit > F.col("_borders")[name][border]).cast("int") for border in shares)
+        for name, merit in merits.items()
+    }
+    all_borders = borders.agg(F.struct(*of_each_score)).scalar()
+    return df.withColumn("_borders", all_borders).withColumns(scores).drop("_borders")

@@ -40,9 +40,9 @@ def triage_customers(customers: DataFrame) -> DataFrame:
         clean_phone("phone", COUNTRY_CODE).alias("phone"),
     )
     is_sound = valid_email("repaired.email") & in_range("repaired.age", *POSSIBLE_AGES)
-    return customers.withColumns({"age": age.cast("double"), "errors": all_labels(errors), "repaired": repaired}).withColumn(
-        "outcome", first_label({"clean": F.col("errors") == "", "fixed": is_sound}, "quarantined")
-    )
+    outcome = first_label({"clean": F.col("errors") == "", "fixed": is_sound}, "quarantined")
+    examined = customers.withColumns({"age": age.cast("double"), "errors": all_labels(errors), "repaired": repaired})
+    return examined.withColumn("outcome", outcome)
 
 
 @job
@@ -56,8 +56,8 @@ def customer_error_handling(
     """
     customers = read_table(spark, input_dir, "customers_raw")
     is_quarantined = F.col("outcome") == "quarantined"
-    is_changed = {fix: ~is_quarantined & ~F.col(name).eqNullSafe(F.col("repaired")[name]) for name, fix in FIXES.items()}
     applied = {name: F.when(is_quarantined, F.col(name)).otherwise(F.col("repaired")[name]) for name in FIXES}
+    is_changed = {fix: ~F.col(name).eqNullSafe(applied[name]) for name, fix in FIXES.items()}
     rows = spill_to_table(
         triage_customers(customers).withColumns({"fixes": all_labels(is_changed), **applied}).drop("repaired")
     )

@@ -32,7 +32,8 @@ def pivot_product_status(
 def unpivot_order_measures(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reshape the raw orders from wide to long: one row for each of quantity, price and amount, null or not."""
     measures = [money(name).alias(name) for name in ORDER_MEASURES]
-    long = read_table(spark, input_dir, "orders_raw").unpivot(["row_id", "order_id"], measures, "measure", "measure_value")
+    orders = read_table(spark, input_dir, "orders_raw")
+    long = orders.unpivot(["row_id", "order_id"], measures, "measure", "measure_value")
     return long.select("row_id", "measure", "order_id", "measure_value")
 
 

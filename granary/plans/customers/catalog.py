@@ -122,6 +122,6 @@ def user_catalog_statistics(
         .agg(F.count("*").alias("users"))
     )
     by_source = counts.filter(F.col("statistic") == "source")
-    total = by_source.agg(F.lit("total").alias("statistic"), F.lit("all").alias("label"), or_zero(F.sum("users")).alias("users"))
+    total = by_source.agg(as_rows([{"statistic": "total", "label": "all", "users": or_zero(F.sum("users"))}]))
     commonest = counts.filter(F.col("statistic") == "domain").orderBy(F.desc("users"), "label").limit(domains)
     return Output(spark, output_dir).save("user_catalog_statistics", union_by_name([total, by_source, commonest]), JSON)

@@ -42,7 +42,8 @@ def _match_key(kind: str, *parts: ColumnOrName) -> Column:
 def _with_comparable_contacts(accounts: DataFrame) -> DataFrame:
     names = {name: empty_to_null(fold(name)) for name in ("first_name", "last_name")}
     email = fold("email")
-    return accounts.withColumns({**names, "email": F.when(valid_email(email), email), "phone": national_number("phone")})
+    contacts = {"email": F.when(valid_email(email), email), "phone": national_number("phone")}
+    return accounts.withColumns({**names, **contacts})
 
 
 @job
@@ -74,17 +75,12 @@ def with_canonical_country(accounts: DataFrame, aliases: Mapping[str, str]) -> D
     A code of two or three letters stands for the commonest country that begins with it.
     """
     known_as = {alias.lower(): country.lower() for alias, country in aliases.items()}
-    name = F.col("name")
-    spellings = spill_to_table(
-        accounts.groupBy("country")
-        .count()
-        .withColumn("name", empty_to_null(replace_values(F.regexp_replace(fold("country"), COUNTRY_TITLE, ""), known_as)))
-    )
+    untitled = F.regexp_replace(fold("country"), COUNTRY_TITLE, "")
+    counts = spill_to_table(accounts.groupBy("country").count())
+    spellings, name = counts.withColumn("name", empty_to_null(replace_values(untitled, known_as))), F.col("name")
     codes = [F.left(name, F.lit(length)) for length in range(2, COUNTRY_CODE_LENGTH + 1)]
-    claims = spellings.select(
-        F.explode(F.array(name, *codes)).alias("claimed"),
-        F.struct(F.length(name) <= COUNTRY_CODE_LENGTH, -F.col("count"), strip("country").alias("spelling")).alias("claim"),
-    )
+    claim = F.struct(F.length(name) <= COUNTRY_CODE_LENGTH, -F.col("count"), strip("country").alias("spelling"))
+    claims = spellings.select(F.explode(F.array(name, *codes)).alias("claimed"), claim.alias("claim"))
     canonical = claims.groupBy(F.col("claimed").alias("name")).agg(F.min("claim")["spelling"].alias("canonical"))
     mapping = lookup(spellings, canonical, ["name"]).select("country", "canonical")
     return lookup(accounts, mapping, ["country"]).withColumn("country", F.col("canonical")).drop("canonical")

@@ -2,17 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.functions.columns import as_rows, first_label, total_of
+from granary.functions.columns import first_label, total_of
 from granary.functions.numbers import MONEY
 from granary.functions.parsing import MIXED_DATE_LAYOUTS, parse_date, parse_decimal, parse_whole
 from granary.functions.rules import filled, matches
 from granary.functions.text import empty_to_null, strip
 from granary.jobs import REPORTING_DATE, job
 from granary.operators.dedup import first_per_key
-from granary.operators.quantiles import exact_quantiles
+from granary.operators.quantiles import with_quintile_scores
 from granary.session import spill_to_table
 from granary.sinks.output import Output
 from granary.sources.tables import read_table
@@ -21,7 +21,6 @@ from granary.sources.tables import read_table
 SCORABLE_COUNT = r"[0-9]{1,9}(\.0+)?"
 SCORABLE_AMOUNT = r"[0-9]{1,8}(\.[0-9]+)?"
 
-QUINTILE_BORDERS = (0.2, 0.4, 0.6, 0.8)
 CHAMPION_SCORE = 4
 
 
@@ -52,22 +51,6 @@ def customer_text_typed_load(spark: SparkSession, input_dir: str, output_dir: st
     return Output(spark, output_dir).save("typed_customers", customers.withColumns(typed).drop("row_id"))
 
 
-def with_quintile_scores(df: DataFrame, merits: dict[str, Column]) -> DataFrame:
-    """Add a score from 1 to 5 for each merit: 1 plus the whole fifths of all rows that are strictly worse.
-
-    That is the number of quintile borders below the row's merit, so the rows need no ranking and no shuffle.
-    """
-    values = df.select(as_rows({"score": name, "merit": merit.cast(MONEY)} for name, merit in merits.items()))
-    names = {f"border_{index}": share for index, share in enumerate(QUINTILE_BORDERS)}
-    borders = exact_quantiles(values, "merit", names, ["score"], interpolation="discrete")
-    by_score = borders.agg(F.map_from_entries(F.collect_list(F.struct("score", F.array(*names))))).scalar()
-    scores = {
-        name: 1 + total_of((merit > F.col("_borders")[name][index]).cast("int") for index in range(len(names)))
-        for name, merit in merits.items()
-    }
-    return df.withColumn("_borders", by_score).withColumns(scores).drop("_borders")
-
-
 @job
 def rfm_segments(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
@@ -78,7 +61,8 @@ def rfm_segments(
     whose figures cannot be read are left out.
     """
     figures = ("last_purchase_date", "total_purchases", "total_amount_spent")
-    rows = first_row_per_customer(read_table(spark, input_dir, "customers_text").select("row_id", "customer_id", *figures))
+    texts = read_table(spark, input_dir, "customers_text")
+    rows = first_row_per_customer(texts.select("row_id", "customer_id", *figures))
     scorable = rows.filter(matches("total_purchases", SCORABLE_COUNT) & matches("total_amount_spent", SCORABLE_AMOUNT))
     measured = scorable.select(
         "customer_id",

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions.columns import is_true
-from granary.functions.json_values import typed_json
 from granary.functions.numbers import ratio
 from granary.functions.rules import filled, holds_all, in_range, mentions_any, one_of
 from granary.jobs import job
@@ -14,7 +13,7 @@ from granary.operators.dedup import last_per_key
 from granary.operators.groups import top_rows
 from granary.sinks.formats import JSON
 from granary.sinks.output import Output
-from granary.sources.documents import DOCUMENT, flatten_documents, with_document
+from granary.sources.documents import document_fields, flatten_documents, with_document
 from granary.sources.tables import read_payloads, read_table
 
 CURRENT_WEATHER_SCHEMA = """
@@ -34,7 +33,7 @@ POOR_RATING = 2
 def _daily_responses(responses: DataFrame, schema: str, city: str, **figures: Column) -> DataFrame:
     """Figures from the last response of each city and day; they may use the top-level fields of the schema."""
     typed = with_document(responses, "body").select(
-        "payload_id", F.to_date("extraction_date").alias("summary_date"), F.inline(F.array(typed_json(DOCUMENT, schema)))
+        "payload_id", F.to_date("extraction_date").alias("summary_date"), document_fields(schema)
     )
     named = typed.withColumns({"city": F.col(city), **figures}).select("city", "summary_date", *figures, "payload_id")
     return last_per_key(named.filter(filled("city")), ["city", "summary_date"], ["payload_id"]).drop("payload_id")
@@ -93,7 +92,8 @@ def feedback_document_search(
         holds_all("tags", ["refund"]) & in_range("rating", high=POOR_RATING)
     )
     is_open = one_of("status", OPEN_STATUSES) & filled("order_id")
-    found = read_table(spark, input_dir, "feedback_docs").filter(is_open & is_complaint & mentions_any("comment_text", words))
+    reviews = read_table(spark, input_dir, "feedback_docs")
+    found = reviews.filter(is_open & is_complaint & mentions_any("comment_text", words))
     shown = ["customer_id", "order_id", "rating", "feedback_date"]
     newest = top_rows(found, [F.desc_nulls_last("feedback_date"), "feedback_id"], count, "result_rank")
     return newest.select("feedback_id", "result_rank", *shown)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions.dates import DayRange, in_window
-from granary.functions.json_values import is_object, typed_json
+from granary.functions.json_values import is_object
 from granary.functions.numbers import mean, money, money_sum
 from granary.functions.rules import filled
 from granary.jobs import job
@@ -20,7 +20,7 @@ from granary.sinks.formats import CSV, JSON
 from granary.sinks.merge import replace_groups, replace_whole_partitions
 from granary.sinks.output import Output
 from granary.sources.bookmarks import BookmarkedSource
-from granary.sources.documents import DOCUMENT, with_document
+from granary.sources.documents import DOCUMENT, document_fields, with_document
 from granary.sources.tables import read_payloads, read_table
 
 # The moments at which a backfill looks at the source before its final run, which sees everything.
@@ -69,7 +69,7 @@ def extract_new_orders(spark: SparkSession, input_dir: str, output_dir: str) ->
 def typed_payments(payloads: DataFrame) -> DataFrame:
     """The payment documents that are JSON objects, as typed rows. A field in any other form is null."""
     documents = with_document(payloads, "body").filter(is_object(DOCUMENT))
-    payments = documents.select("payload_id", "extraction_date", F.inline(F.array(typed_json(DOCUMENT, PAYMENT_SCHEMA))))
+    payments = documents.select("payload_id", "extraction_date", document_fields(PAYMENT_SCHEMA))
     return payments.withColumn("_id", F.col("_id")["$oid"]).withColumnRenamed("_id", "doc_id")
 
 

@@ -33,12 +33,12 @@ def _file_records(spark: SparkSession, input_dir: str, folder: str) -> DataFrame
 
 def source_report(merged: DataFrame, failed_by_source: dict[str, bool]) -> DataFrame:
     """The status and the rows of each source, and of all together as the source ``total``."""
-    counts = (
-        merged.withColumn("source", F.explode(F.array("source", F.lit(TOTAL))))
-        .groupBy("source")
-        .agg(F.count("*").alias("records"), F.count("user_id").alias("with_user_id"), F.count("email").alias("with_email"))
+    also_in_total = merged.withColumn("source", F.explode(F.array("source", F.lit(TOTAL))))
+    counts = also_in_total.groupBy("source").agg(
+        F.count("*").alias("records"), F.count("user_id").alias("with_user_id"), F.count("email").alias("with_email")
     )
-    expected = small_table(merged.sparkSession, [*failed_by_source.items(), (TOTAL, False)], "source string, failed boolean")
+    outcomes = [*failed_by_source.items(), (TOTAL, False)]
+    expected = small_table(merged.sparkSession, outcomes, "source string, failed boolean")
     status = first_label({"error": F.col("failed"), "success": F.col("records") > 0}, "no_data")
     report = expected.join(counts, "source", "left").fillna(0)
     return report.select("source", status.alias("status"), "records", "with_user_id", "with_email")

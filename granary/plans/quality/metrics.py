@@ -55,7 +55,9 @@ def row_quality_scores(
     customers = read_table(spark, input_dir, "customers_raw")
     scored = quality.with_row_score(customers, SCORED_FIELDS, list(_customer_rules().values()))
     score = F.col("quality_score")
-    summary = scored.agg(F.avg(score).alias("mean_score"), F.min(score).alias("min_score"), F.max(score).alias("max_score"))
+    summary = scored.agg(
+        F.avg(score).alias("mean_score"), F.min(score).alias("min_score"), F.max(score).alias("max_score")
+    )
     Output(spark, output_dir).save_for_run("row_score_summary", summary, run_date)
     return scored.select("row_id", "customer_id", "filled_fields", "passed_rules", score)
 

@@ -92,11 +92,11 @@ def customer_validation_gate(
     spread_by = ["row_id"] if "row_id" in customers.columns else customers.columns
     checked = with_unique_flag(customers.withColumns(absent), ["customer_id"], "unique_id", spread_by)
     report = validation_gate(checked, _customer_rule_levels(), not absent, STRUCTURE_WEIGHT, threshold)
-    output = Output(spark, output_dir)
+    output, structure = Output(spark, output_dir), small_table(spark, findings, FINDING_SCHEMA)
     written, _ = run_together(
         spark,
         partial(output.save_for_run, "customer_validation_report", report, run_date),
-        partial(output.save_for_run, "customer_structure_findings", small_table(spark, findings, FINDING_SCHEMA), run_date),
+        partial(output.save_for_run, "customer_structure_findings", structure, run_date),
     )
     return written
 

@@ -66,11 +66,12 @@ def unique_visitors_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     The events are scanned once into a sketch per day; months and the total are unions of those sketches.
     """
     counted = {"approx_visitors": "user_id", "approx_sessions": "session_id"}
+    sketches = [distinct_sketch(column).alias(name) for name, column in counted.items()]
     daily = (
         read_table(spark, input_dir, "web_events")
         .filter(filled("event_timestamp"))
         .groupBy(F.to_date("event_timestamp").alias("day"))
-        .agg(F.count("*").alias("rows_read"), *(distinct_sketch(column).alias(name) for name, column in counted.items()))
+        .agg(F.count("*").alias("rows_read"), *sketches)
     )
     periods = {"day": F.col("day").cast("string"), "month": month_label("day"), "total": "all"}
     return (

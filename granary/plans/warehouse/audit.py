@@ -47,7 +47,7 @@ def _fact_report(facts: DataFrame, customers: DataFrame, products: DataFrame) ->
 def warehouse_integrity_report(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Check the periods of both versioned dimensions, per key, and the keys of the order facts, per fact.
 
-    Run it after loading ranges of days: it shows facts that a late extract or a moved order has made stale.
+    Run it after loading ranges of days: it shows facts that a late customer extract has made stale.
     Without a ``warehouse_dir``, a trial load of the input is checked.
     """
     warehouse = Output(spark, warehouse_dir)

@@ -16,6 +16,7 @@ from granary.plans.warehouse.facts import (
     items_of_days,
     keyed_order_lines,
     load_dimensions,
+    order_facts,
     store_order_facts,
     store_skipped_items,
     stored_order_facts,
@@ -78,7 +79,8 @@ def daily_warehouse_run(
     again, and a repeated run changes nothing.
     """
     output, days = Output(spark, output_dir), DayRange(first_day, last_day)
-    order_states = read_table(spark, input_dir, "shop_orders").filter(days.holds("order_date"))
+    all_states = read_table(spark, input_dir, "shop_orders")
+    order_states = all_states.filter(days.holds("order_date"))
     reviews = read_table(spark, input_dir, "feedback_docs").filter(days.holds("feedback_date"))
     orders = spill_to_table(read_orders(spark, input_dir, *KPI_ORDER_COLUMNS, "payment_method", days=days))
     run_together(
@@ -93,7 +95,7 @@ def daily_warehouse_run(
     lines = keyed_order_lines(output, items, orders)
     _, skipped = run_together(
         spark,
-        partial(store_order_facts, output, lines.accepted, order_states),
+        partial(store_order_facts, output, order_facts(lines.accepted), orders, all_states, days),
         partial(store_skipped_items, output, lines.rejected, items),
     )
     facts, table = stored_order_facts(output, days), output.table("load_report")

@@ -16,7 +16,7 @@ from granary.operators.validation import Split
 from granary.plans.warehouse.dimensions import customer_dimension, merge_customers, merge_products, product_dimension
 from granary.plans.warehouse.model import CALENDAR, bind_order_lines, current_products, read_orders, validate_orders
 from granary.session import run_together
-from granary.sinks.merge import replace_groups, replace_whole_partitions, upsert
+from granary.sinks.merge import replace_groups, upsert
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
 from granary.sources.tables import read_table
@@ -67,9 +67,9 @@ def keyed_order_lines(output: Output, items: DataFrame, orders: DataFrame) -> Sp
     return bind_order_lines(items, orders, customers, product_dimension(output).read().filter("is_current"))
 
 
-def store_order_facts(output: Output, lines: DataFrame, order_states: DataFrame) -> None:
-    """Make the accepted lines the facts of the order states' days. A day that has lost its lines is emptied."""
-    facts = lines.select(
+def order_facts(lines: DataFrame) -> DataFrame:
+    """Accepted order lines in the shape of the fact table."""
+    return lines.select(
         "item_id",
         "order_id",
         "customer_key",
@@ -84,8 +84,26 @@ def store_order_facts(output: Output, lines: DataFrame, order_states: DataFrame)
         empty_to_null(_label("status")).alias("order_status"),
         empty_to_null(_label("payment_method")).alias("payment_method"),
     )
-    days = order_states.select(date_key("order_date").alias("date_key"))
-    replace_whole_partitions(order_fact_table(output), facts, days)
+
+
+def store_order_facts(
+    output: Output, facts: DataFrame, orders: DataFrame, order_states: DataFrame, days: DayRange
+) -> None:
+    """Make the facts of ``orders`` all that is stored for those of the days that any order state mentions.
+
+    An order that has moved into the range from a day outside it also leaves that day, so no line is there twice.
+    """
+    table = order_fact_table(output)
+
+    def days_of(states: DataFrame) -> set[str]:
+        return set(table.partitions_of(states.select(date_key("order_date").alias("date_key"))))
+
+    replaced = days_of(order_states.filter(days.holds("order_date"))) if table.exists() else set()
+    if table.exists() and days.is_bounded:
+        former_days = days_of(related_rows(order_states, orders, ["order_id"])) - replaced
+        facts = facts.unionByName(unrelated_rows(table.read(former_days), orders, ["order_id"]))
+        replaced |= former_days
+    table.replace_partitions(facts, replaced)
 
 
 def stored_order_facts(output: Output, days: DayRange = DayRange()) -> DataFrame:
@@ -119,8 +137,7 @@ def fact_orders_load(
     load_dimensions(spark, input_dir, output, days)
     orders = read_orders(spark, input_dir, "customer_id", "status", "payment_method", days=days)
     lines = keyed_order_lines(output, items_of_days(spark, input_dir, orders, days), orders)
-    order_states = read_table(spark, input_dir, "shop_orders").filter(days.holds("order_date"))
-    store_order_facts(output, lines.accepted, order_states)
+    store_order_facts(output, order_facts(lines.accepted), orders, read_table(spark, input_dir, "shop_orders"), days)
     return stored_order_facts(output, days)
 
 

@@ -1,7 +1,6 @@
 """Spark session settings and the few execution helpers that all jobs share."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager

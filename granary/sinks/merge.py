@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from granary.functions.columns import ColumnOrName, as_column
 from granary.functions.dates import month_key_of
 from granary.operators.dedup import first_per_key
-from granary.operators.joins import related_rows, unrelated_rows
+from granary.operators.joins import lookup, related_rows, unrelated_rows
 from granary.operators.versions import History, assign_surrogate_keys
 from granary.session import spill_to_table
 from granary.sinks.table import NULL_PARTITION, Load, StoredTable

@@ -62,6 +62,11 @@ def with_file_document(files: DataFrame) -> DataFrame:
     return with_document(files, F.ltrim(text, F.lit("\N{BOM}"))).drop("content")
 
 
+def document_fields(schema: str) -> Column:
+    """For a ``select``: the top-level fields of the ``document`` as columns, strictly typed by a schema."""
+    return F.inline(F.array(typed_json(DOCUMENT, schema)))
+
+
 def records_of_file(document: ColumnOrName = DOCUMENT) -> Column:
     """The elements of a list, or an object as the only record. Any other value has no records."""
     return F.coalesce(json_list(document), F.when(is_object(document), F.array(document)))

@@ -52,4 +52,5 @@ def stream_customer_history(
     """
     output = Output(spark, output_dir)
     follow_table(spark, input_dir, "shop_customers", output, update_contact_history, increments, poll_seconds)
-    return _history_table(output).read().select(CONTACTS.key, CONTACTS.start, CONTACTS.end, "is_current", *CONTACTS.tracked)
+    history = _history_table(output).read()
+    return history.select(CONTACTS.key, CONTACTS.start, CONTACTS.end, "is_current", *CONTACTS.tracked)

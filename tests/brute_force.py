@@ -262,7 +262,9 @@ def user_catalog_statistics(folder):
     domains = Counter(email.split("@")[1] for email, *_ in users if "@" in email)
     commonest = sorted(domains.items(), key=lambda item: (-item[1], item[0]))[:5]
     sources = Counter(source for *_, source in users).items()
-    return [("total", "all", len(users)), *(("source", *row) for row in sources), *(("domain", *row) for row in commonest)]
+    yield "total", "all", len(users)
+    yield from (("source", *row) for row in sources)
+    yield from (("domain", *row) for row in commonest)
 
 
 def multi_source_extract(folder):

@@ -1,16 +1,23 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from granary.filesystem import Folder
 from granary.operators.schema import as_struct
 from granary.sources.tables import SCHEMAS
 
@@ -24,6 +31,32 @@ def write_table(folder: Path, name: str, rows: Iterable[Mapping[str, Any]], part
     return str(folder)
 
 
+def order(order_id: int, day: int, seen: int, status: str = "pending") -> dict[str, Any]:
+    """The state of an order of customer 1, placed and extracted on the given days of January 2025."""
+    placed = datetime(2025, 1, day)
+    times = {"order_date": placed, "created_at": placed, "extracted_at": datetime(2025, 1, seen)}
+    return {"order_id": order_id, "customer_id": 1, "total_amount": Decimal(10), "status": status, **times}
+
+
+def failing(df: DataFrame) -> DataFrame:
+    """The DataFrame with a failure that strikes only once its rows are computed."""
+    return df.filter(F.assert_true(F.spark_partition_id() < 0, "made-up failure").isNull())
+
+
+@contextmanager
+def stopping_before(table_name: str) -> Iterator[None]:
+    """Expect a job to be stopped just before its write to the table would take effect."""
+    publish = Folder.publish_text
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table_name}/manifests"):
+            raise RuntimeError("made-up failure")
+        publish(folder, name, text)
+
+    with patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(Exception, match="made-up failure"):
+        yield
+
+
 def table_rows(folder: str | Path, name: str) -> list[dict[str, Any]]:
     """A source table's rows, read without Spark."""
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()

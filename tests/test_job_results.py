@@ -37,7 +37,8 @@ def test_inventory_describes_every_table(job_result, data_sets, name, data_set):
     for table, time_column in UPDATE_TIMES.items():
         rows = table_rows(data_sets[data_set], table)
         latest = max(row[time_column] for row in rows if row[time_column])
-        expected.append((table, len(rows), len(rows[0]), latest, (datetime(2025, 7, 1) - latest).total_seconds() / 3600))
+        age_hours = (datetime(2025, 7, 1) - latest).total_seconds() / 3600
+        expected.append((table, len(rows), len(rows[0]), latest, age_hours))
     result = job_result(name, data_set)
     assert_same_rows(result.drop_columns("size_bytes"), expected)
     assert min(result["size_bytes"].to_pylist()) > 0
