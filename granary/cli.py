@@ -6,16 +6,17 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from granary.jobs import all_jobs
 from granary.session import get_session
-from granary.sinks.formats import CSV, JSON, PARQUET
+from granary.sinks.formats import FORMATS
+from granary.sinks.table import StoredTable
 
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
-_FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV, JSON)}
 
 
 def _option_settings(annotation: Any) -> dict[str, Any] | None:
@@ -31,6 +32,22 @@ def _option_settings(annotation: Any) -> dict[str, Any] | None:
     return {"type": _PARSERS[annotation]} if annotation in _PARSERS else None
 
 
+def _run_job(function: Callable[..., DataFrame], show: int, save: str | None, save_format: str, **options: Any) -> None:
+    result = function(get_session(), **options)
+    if save:
+        FORMATS[save_format].writer(result).save(save)
+    elif show:
+        result.show(show, truncate=40)
+
+
+def _print_folders(table_dir: str, obsolete: bool) -> None:
+    table = StoredTable(get_session(), table_dir)
+    if not table.exists():
+        raise SystemExit(f"No table has been written to {table_dir}")
+    for folder in table.obsolete_folders() if obsolete else table.folders():
+        print(folder)
+
+
 def _add_job(parser: argparse.ArgumentParser, function: Callable[..., DataFrame]) -> None:
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
         settings = _option_settings(parameter.annotation)
@@ -42,8 +59,8 @@ def _add_job(parser: argparse.ArgumentParser, function: Callable[..., DataFrame]
     result = parser.add_argument_group("the job's result")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print; default: 20")
     result.add_argument("--save", metavar="PATH", help="write the result to a new folder instead")
-    result.add_argument("--save-format", choices=_FORMATS, default="parquet")
-    parser.set_defaults(function=function)
+    result.add_argument("--save-format", choices=FORMATS, default="parquet")
+    parser.set_defaults(command=partial(_run_job, function))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -59,15 +76,14 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         _add_job(command, function)
+    folders = commands.add_parser("folders", help="Print the folders that hold a stored table's present rows.")
+    folders.add_argument("table_dir")
+    folders.add_argument("--obsolete", action="store_true", help="print those that it no longer uses instead")
+    folders.set_defaults(command=_print_folders)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then print or save its result."""
     options = vars(build_parser().parse_args(arguments))
-    function, rows, path, file_format = (options.pop(key) for key in ("function", "show", "save", "save_format"))
-    result = function(get_session(), **options)
-    if path:
-        _FORMATS[file_format].writer(result).save(path)
-    elif rows:
-        result.show(rows, truncate=40)
+    options.pop("command")(**options)

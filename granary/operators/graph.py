@@ -3,7 +3,9 @@
 Each pass is written to the shared folder, so plans stay small and a lost executor repeats one pass at most.
 """
 
+import itertools
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from granary.functions.columns import as_rows
 from granary.functions.rules import filled
 from granary.operators.groups import with_group_figures
 from granary.operators.joins import lookup
-from granary.session import spill_to_table
+from granary.session import run_together, spill_to_table
 
 
 def edges_of_shared_keys(memberships: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -65,45 +67,34 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
     return lookup(nodes, clusters, [node]).withColumns(alone)
 
 
-def _arrival(step: Column, weight_so_far: Column) -> Column:
-    return F.struct(step.cast("bigint").alias("step"), weight_so_far.alias("weight_before"))
+def _new_arrivals(visits: DataFrame, jumps: DataFrame, span: int) -> DataFrame:
+    """The unvisited nodes that a jump of ``span`` steps reaches from a visited one, at their earliest step."""
+    arrival = F.struct((F.col("step") + span).alias("step"), (F.col("before") + F.col("skipped")).alias("before"))
+    earliest = visits.join(jumps, "node").groupBy(F.col("target").alias("node")).agg(F.min(arrival).alias("arrival"))
+    return earliest.join(visits, "node", "left_anti").select("node", "arrival.*")
 
 
-def _double_reach(state: DataFrame, span: int) -> DataFrame:
-    """From the first ``span`` steps of every walk and jumps of that length, get twice as far with both."""
-    arrival = F.col("arrival")
-    onward = _arrival(arrival["step"] + span, arrival["weight_before"] + F.col("jumped_weight"))
-    offers = state.filter(filled("arrival", "jump")).groupBy(F.col("jump").alias("node"))
-    second_legs = state.select("node", "jump", "jumped_weight").toDF("jump", "second_jump", "second_weight")
-    return (
-        lookup(state, second_legs, ["jump"])
-        .join(offers.agg(F.min(onward).alias("offer")), "node", "left")
-        .select(
-            "node",
-            F.col("second_jump").alias("jump"),
-            (F.col("jumped_weight") + F.col("second_weight")).alias("jumped_weight"),
-            F.coalesce("arrival", "offer").alias("arrival"),
-        )
-    )
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Jumps twice as long. Nodes near the end of their chain have none, so the table shrinks."""
+    both_legs = lookup(jumps, jumps.toDF("target", "far_target", "far_skipped"), ["target"], "inner")
+    return both_legs.select("node", "far_target", F.col("skipped") + F.col("far_skipped")).toDF(*jumps.columns)
 
 
 def walk_chains(links: DataFrame, node: str, successor: str, is_start: Column, weight: str) -> DataFrame:
     """Follow ``successor`` from every start until it is null, unknown or leads back to a visited node.
 
     ``links`` has one row per node, and walks from different starts do not meet. Returns the visited rows
-    with their ``step``, from 1, and ``weight_so_far``. Jumps double in length from pass to pass.
+    with their ``step``, from 1, and ``weight_so_far``. Every pass doubles the length of all walks.
     """
     links = spill_to_table(links)
-    state = links.select(
-        F.col(node).alias("node"),
-        F.col(successor).alias("jump"),
-        F.col(weight).cast("bigint").alias("jumped_weight"),
-        F.when(is_start, _arrival(F.lit(1), F.lit(0).cast("bigint"))).alias("arrival"),
-    )
-    span = 1
-    while not state.filter(F.col("arrival.step") == span).isEmpty():
-        state = spill_to_table(_double_reach(state, span))
-        span *= 2
-    visits = state.filter(filled("arrival")).select(F.col("node").alias(node), "arrival.*")
-    so_far = F.col("weight_before") + F.col(weight)
-    return links.join(visits, node).withColumn("weight_so_far", so_far).drop("weight_before")
+    visits = links.filter(is_start).select(node, F.lit(1), F.lit(0)).toDF("node", "step", "before")
+    jumps = links.filter(filled(successor)).select(node, successor, F.col(weight).cast("bigint"))
+    jumps = jumps.toDF("node", "target", "skipped")
+    for doublings in itertools.count():
+        tables = _new_arrivals(visits, jumps, 2**doublings), _doubled(jumps)
+        arrivals, jumps = run_together(links.sparkSession, *(partial(spill_to_table, table) for table in tables))
+        if arrivals.isEmpty():
+            break
+        visits = visits.unionByName(arrivals)
+    walked = links.join(visits.withColumnRenamed("node", node), node)
+    return walked.withColumn("weight_so_far", F.col("before").cast("bigint") + F.col(weight)).drop("before")

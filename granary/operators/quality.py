@@ -47,8 +47,9 @@ def validity(rule: Column) -> Column:
 
 
 def report_score(columns: Sequence[str], rule: Column | None = None) -> Column:
-    """Aggregate: the mean of completeness, whole-row uniqueness and, given a rule, its pass rate."""
-    parts = [completeness(*columns), uniqueness(*columns), *([] if rule is None else [validity(rule)])]
+    """Aggregate: the mean of completeness, 1 minus the share of duplicate rows and, given a rule, its pass rate."""
+    originality = 1 - share(surplus_rows(*columns), F.count("*"))
+    parts = [completeness(*columns), originality, *([] if rule is None else [validity(rule)])]
     return total_of(parts) / len(parts)
 
 

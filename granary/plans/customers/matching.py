@@ -4,12 +4,12 @@ Accounts are never compared pair by pair. Each gets *match keys*, accounts that
 and the ties are followed to their end. A placeholder on a third of all rows thus costs one tie per row.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.functions.columns import ColumnOrName, as_column, as_rows
+from granary.functions.columns import as_rows
 from granary.functions.parsing import MIXED_DATE_LAYOUTS, parse_date, parse_whole
 from granary.functions.rules import filled, in_range, matches, valid_email
 from granary.functions.text import empty_to_null, fold, national_number, replace_values, strip, title_case
@@ -23,6 +23,18 @@ from granary.session import spill_to_table
 from granary.sinks.output import Output
 from granary.sources.tables import read_table
 
+NAME_AND_PHONE = ("first_name", "last_name", "phone")
+
+# The sets of fields that confirm a similar name, and those that suffice when part of the name is missing.
+EVIDENCE_FOR_SIMILAR_NAMES = (("email",), ("phone",), ("country", "city", "age"))
+EXACT_EVIDENCE = (
+    ("email", "first_name"),
+    ("phone", "first_name"),
+    ("email", "last_name", "age"),
+    ("phone", "last_name", "age"),
+    ("email", "phone", "age"),
+)
+
 # Contact details that are typed in when the real ones are unknown, and so say nothing about a person.
 PLACEHOLDER_EMAIL = r"(none|null|unknown|test|no[._-]?(e?mail|reply))@.*"
 PLACEHOLDER_PHONE = r"([0-9])\1*"
@@ -34,9 +46,19 @@ COUNTRY_CODE_LENGTH = 3
 MERGED_FIELDS = ("first_name", "last_name", "email", "phone", "age", "city", "country")
 
 
-def _match_key(kind: str, *parts: ColumnOrName) -> Column:
-    """A key that is equal for two rows only if all parts are; null if a part is."""
-    return F.when(filled(*parts), F.array(F.lit(kind), *(as_column(part).cast("string") for part in parts)))
+def _match_keys(field_sets: Sequence[Sequence[str]]) -> Column:
+    """One key per set of fields. Two rows share it only if all the fields are equal; it is null if one is."""
+    keys = [
+        F.when(filled(*fields), F.array(F.lit(str(number)), *(F.col(name).cast("string") for name in fields)))
+        for number, fields in enumerate(field_sets)
+    ]
+    return F.array(*keys)
+
+
+def _exact_edges(accounts: DataFrame, field_sets: Sequence[Sequence[str]]) -> DataFrame:
+    """Ties between accounts that agree in all fields of any of the sets."""
+    memberships = accounts.select("row_id", F.explode(_match_keys(field_sets)).alias("key"))
+    return edges_of_shared_keys(memberships, "row_id", ["key"])
 
 
 def _with_comparable_contacts(accounts: DataFrame) -> DataFrame:
@@ -53,9 +75,9 @@ def near_duplicate_customers(spark: SparkSession, input_dir: str) -> DataFrame:
     ``master_row_id`` is the first row of the group, to which the others can be merged.
     """
     accounts = _with_comparable_contacts(read_table(spark, input_dir, "customers_text"))
-    key = ["first_name", "last_name", "phone"]
     group = {"master_row_id": F.min("row_id"), "group_size": F.count("*")}
-    grouped = with_group_figures(accounts.filter(filled(*key)), key, group, spread_by=["row_id"], min_rows=2)
+    keyed = accounts.filter(filled(*NAME_AND_PHONE))
+    grouped = with_group_figures(keyed, NAME_AND_PHONE, group, spread_by=["row_id"], min_rows=2)
     return grouped.filter(filled("group_size")).select("row_id", "customer_id", *group)
 
 
@@ -63,8 +85,7 @@ def near_duplicate_customers(spark: SparkSession, input_dir: str) -> DataFrame:
 def customer_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group accounts into people through chains, of any length, of a shared email or a shared name and phone."""
     accounts = _with_comparable_contacts(read_table(spark, input_dir, "customers_text"))
-    keys = F.array(_match_key("email", "email"), _match_key("phone", "first_name", "last_name", "phone"))
-    edges = edges_of_shared_keys(accounts.select("row_id", F.explode(keys).alias("key")), "row_id", ["key"])
+    edges = _exact_edges(accounts, [("email",), NAME_AND_PHONE])
     return connected_components(accounts.select("row_id"), "row_id", edges)
 
 
@@ -117,9 +138,7 @@ def _typo_variants(text: Column) -> Column:
 
 def _similar_name_edges(accounts: DataFrame) -> DataFrame:
     """Ties between accounts that share a piece of evidence and whose names differ by one typo at most."""
-    evidence = F.array(
-        _match_key("email", "email"), _match_key("phone", "phone"), _match_key("home", "country", "city", "age")
-    )
+    evidence = _match_keys(EVIDENCE_FOR_SIMILAR_NAMES)
     name = F.concat_ws(" ", "first_name", "last_name").alias("name")
     named = accounts.filter(filled("first_name", "last_name"))
     clues = named.select("row_id", name, F.posexplode(evidence).alias("kind", "clue")).filter(filled("clue"))
@@ -129,16 +148,6 @@ def _similar_name_edges(accounts: DataFrame) -> DataFrame:
     return edges_of_shared_keys(variants, "row_id", ["kind", "holder", "variant"])
 
 
-def _partial_name_edges(accounts: DataFrame) -> DataFrame:
-    """Ties by email and other exact evidence, which also reach accounts that lack part of their name."""
-    keys = F.array(
-        _match_key("first name", "email", "first_name"),
-        _match_key("last name", "email", "last_name", "age"),
-        _match_key("phone", "email", "phone", "age"),
-    )
-    return edges_of_shared_keys(accounts.select("row_id", F.explode(keys).alias("key")), "row_id", ["key"])
-
-
 def _merged_records(accounts: DataFrame) -> DataFrame:
     """One row per ``person_id``. Each field takes its commonest value, and on a tie the one entered first."""
     cells = as_rows({"field": name, "value": F.col(name).cast("string")} for name in MERGED_FIELDS)
@@ -174,13 +183,13 @@ def fuzzy_customer_matching(
     """Merge each person's accounts into one record, despite typos in names and aliases of countries.
 
     Two accounts match if their names differ by one typo at most and they share an email, a phone, or country,
-    city and age together. They also match by email with the first name, or by email and age with the last name
-    or the phone, which catches accounts that lack part of the name. Placeholder emails and phones are no
-    evidence. ``people`` gets the merged records, and ``person_accounts`` the ``person_id`` of every input row.
+    city and age together. Where part of a name is missing, an email or phone matches together with the first
+    name, or with the age and one more detail. Placeholder emails and phones are no evidence. ``people`` gets the
+    merged records, and ``person_accounts`` the ``person_id`` of every input row.
     """
     rows = read_table(spark, input_dir, "customers_text")
     accounts = spill_to_table(_comparable_accounts(rows, country_aliases or {}))
-    edges = _similar_name_edges(accounts).union(_partial_name_edges(accounts))
+    edges = _similar_name_edges(accounts).union(_exact_edges(accounts, EXACT_EVIDENCE))
     matched = connected_components(accounts, "row_id", edges).withColumnRenamed("cluster_id", "person_id")
     output = Output(spark, output_dir)
     return output.save("people", _merged_records(output.save("person_accounts", matched.drop("cluster_size"))))

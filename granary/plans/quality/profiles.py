@@ -1,6 +1,7 @@
 """Getting to know a table: profiles of its columns, and an inventory of the sources."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from granary.jobs import REPORTING_TIME, job
 from granary.operators import profiling
 from granary.operators.combine import union_by_name
 from granary.operators.schema import describe_columns
+from granary.session import run_together
 from granary.sinks.formats import JSON
 from granary.sinks.output import Output
 from granary.sources.tables import read_as_stored, read_table, table_size
@@ -49,10 +51,9 @@ def profile_top_values(spark: SparkSession, input_dir: str, table: str = "custom
 @job
 def order_status_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarise the raw orders' amounts per status. The row with a null status covers all orders."""
-    overall = F.lit(None).cast("string")
-    groups = F.when(filled("status"), F.array("status", overall)).otherwise(F.array(overall))
-    amounts = read_table(spark, input_dir, "orders_raw").select(F.explode(groups).alias("status"), "amount")
-    summary = profiling.summary_statistics(amounts, "amount", ["status"])
+    orders = read_table(spark, input_dir, "orders_raw")
+    by_status = partial(profiling.summary_statistics, orders.filter(filled("status")), "amount", ["status"])
+    summary = union_by_name(run_together(spark, by_status, partial(profiling.summary_statistics, orders, "amount")))
     as_money = {f"amount_{name}": money(f"amount_{name}") for name in ("sum", "min", "max", "range", "median")}
     return summary.withColumns(as_money).select(*summary.drop("amount_std").columns, "amount_std")
 

@@ -2,11 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.functions.columns import first_label
@@ -14,15 +10,12 @@ from granary.functions.dates import in_window
 from granary.functions.rules import filled, in_range
 from granary.functions.text import strip
 from granary.jobs import job
+from granary.operators.sentiment import with_sentiment
 from granary.session import spread
 from granary.sources.tables import read_table
 
 # Ratings from the first number up teach what is positive, and those up to the second what is negative.
 POSITIVE_RATING, NEGATIVE_RATING = 4, 2
-NEUTRAL_SCORE = 0.5
-
-# Terms are hashed into this many features, which fixes the model's size however large the vocabulary grows.
-TERM_FEATURES = 2**18
 
 
 @job
@@ -37,28 +30,6 @@ def rating_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     return counts.withColumn("review_share", F.col("reviews") / F.sum("reviews").over(Window.partitionBy("category")))
 
 
-def _terms(text: Column) -> Column:
-    """The text's words, and its pairs of neighbouring words, which let "not good" differ from "good"."""
-    word = r"[\p{L}\p{N}]++|\p{So}"
-    words = F.regexp_extract_all(F.lower(text), F.lit(word), 0)
-    pairs = F.regexp_extract_all(F.array_join(words, " "), F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+))"), 1)
-    return F.concat(words, pairs)
-
-
-def with_sentiment(reviews: DataFrame, text: str, is_example: Column) -> DataFrame:
-    """Add a ``sentiment_score`` in 0..1, learned by naive Bayes from the example rows' 0 or 1 ``label``.
-
-    Only the text is used, and a term counts once per text. Without examples of both labels every score is 0.5.
-    """
-    rows = reviews.withColumn("_terms", _terms(F.coalesce(text, F.lit(""))))
-    examples = rows.filter(is_example)
-    if examples.select("label").distinct().count() < 2:
-        return reviews.withColumn("sentiment_score", F.lit(NEUTRAL_SCORE))
-    hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=TERM_FEATURES, binary=True)
-    model = Pipeline(stages=[hashing, NaiveBayes()]).fit(examples)
-    return model.transform(rows).select(*reviews.columns, vector_to_array("probability")[1].alias("sentiment_score"))
-
-
 @job
 def feedback_sentiment_score(spark: SparkSession, input_dir: str, test_from: date = date(2025, 4, 1)) -> DataFrame:
     """Score how positive every comment is, so that reviews without a usable rating can be judged too.
@@ -77,6 +48,6 @@ def feedback_sentiment_score(spark: SparkSession, input_dir: str, test_from: dat
         .withColumn("label", first_label({1: rating >= POSITIVE_RATING, 0: rating <= NEGATIVE_RATING}))
         .withColumn("data_split", first_label(splits, "other"))
     )
-    return with_sentiment(reviews, "comment_text", F.col("data_split") == "train").select(
+    return with_sentiment(reviews, "comment_text", "label", F.col("data_split") == "train").select(
         "feedback_id", "label", "data_split", F.when(has_comment, F.col("sentiment_score")).alias("sentiment_score")
     )

@@ -89,7 +89,7 @@ def daily_warehouse_run(
         partial(fill_date_dimension, output),
         partial(fill_time_dimension, output),
         partial(store_kpis, output, orders, order_states, reviews),
-        partial(store_invalid_orders, output, order_states),
+        partial(store_invalid_orders, output, all_states, days),
     )
     items = items_of_days(spark, input_dir, orders, days)
     lines = keyed_order_lines(output, items, orders)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.dates import DayRange, date_key, time_key
 from granary.functions.numbers import money
+from granary.functions.rules import optional
 from granary.functions.text import empty_to_null
 from granary.jobs import job
 from granary.operators.dedup import last_per_key
@@ -52,12 +53,16 @@ def load_dimensions(spark: SparkSession, input_dir: str, output: Output, days: D
 
 
 def items_of_days(spark: SparkSession, input_dir: str, orders: DataFrame, days: DayRange) -> DataFrame:
-    """The items of the days' ``orders``. An item without any valid order belongs to the day it was created."""
+    """The items of the days' ``orders``.
+
+    An item without any valid order belongs to the day it was created, and to every load if that is unknown.
+    """
     items = read_table(spark, input_dir, "order_items")
     if not days.is_bounded:
         return items
     valid_states = validate_orders(read_table(spark, input_dir, "shop_orders")).accepted
-    orphans = unrelated_rows(items.filter(days.holds("created_at")), valid_states, ["order_id"])
+    created = items.filter(optional("created_at", days.holds("created_at")))
+    orphans = unrelated_rows(created, valid_states, ["order_id"])
     return related_rows(items, orders, ["order_id"]).unionByName(orphans)
 
 

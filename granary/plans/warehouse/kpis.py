@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.dates import DayRange
 from granary.functions.numbers import money_sum, rounded_mean
-from granary.functions.rules import filled
+from granary.functions.rules import filled, optional
 from granary.jobs import job
 from granary.plans.warehouse.model import ORDER_STATUSES, read_orders, validate_orders
 from granary.session import run_together
@@ -51,10 +51,11 @@ def store_kpis(output: Output, orders: DataFrame, order_states: DataFrame, revie
     return table.read()
 
 
-def store_invalid_orders(output: Output, order_states: DataFrame) -> None:
-    """Make the invalid order states the rows of their days in ``rejected_orders``."""
+def store_invalid_orders(output: Output, order_states: DataFrame, days: DayRange) -> None:
+    """Replace the days' rows in ``rejected_orders``. States without a date belong to every load."""
     table, day = output.monthly_table("rejected_orders", "order_date"), F.to_date("order_date")
-    replace_groups(table, validate_orders(order_states).rejected, day, order_states.select(day))
+    states = order_states.filter(optional("order_date", days.holds("order_date")))
+    replace_groups(table, validate_orders(states).rejected, day, states.select(day))
 
 
 @job
@@ -72,11 +73,11 @@ def daily_business_analytics(
     """
     output, days = Output(spark, output_dir), DayRange(first_day, last_day)
     orders = read_orders(spark, input_dir, *KPI_ORDER_COLUMNS, days=days)
-    order_states = read_table(spark, input_dir, "shop_orders").filter(days.holds("order_date"))
+    order_states = read_table(spark, input_dir, "shop_orders")
     reviews = read_table(spark, input_dir, "feedback_docs").filter(days.holds("feedback_date"))
     kpis, _ = run_together(
         spark,
-        partial(store_kpis, output, orders, order_states, reviews),
-        partial(store_invalid_orders, output, order_states),
+        partial(store_kpis, output, orders, order_states.filter(days.holds("order_date")), reviews),
+        partial(store_invalid_orders, output, order_states, days),
     )
     return kpis

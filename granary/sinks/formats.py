@@ -50,3 +50,5 @@ CSV = FileFormat(
 
 # One record per line, with explicit nulls.
 JSON = FileFormat("json", {"ignoreNullFields": False, **_ISO_TIMES}, {"mode": "FAILFAST"})
+
+FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV, JSON)}

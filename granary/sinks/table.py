@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from granary.filesystem import Folder
 from granary.session import small_table
-from granary.sinks.formats import PARQUET, FileFormat
+from granary.sinks.formats import FORMATS, PARQUET, FileFormat
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WRITE_ID = "write_id"
@@ -48,6 +48,7 @@ class Load:
 @dataclass(frozen=True)
 class _Manifest:
     number: int = 0
+    file_format: str | None = None
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     loads: dict[str, tuple[int, float]] = field(default_factory=dict)
@@ -61,6 +62,7 @@ class StoredTable:
     """A table in a folder, optionally divided by one date, integer or Boolean column.
 
     With ``partition_value`` that column is derived when rows are written and left out when they are read.
+    For reading, the path alone is enough.
     """
 
     def __init__(
@@ -103,12 +105,13 @@ class StoredTable:
 
     def obsolete_folders(self) -> list[str]:
         """The folders of replaced rows and of unfinished writes. They can go while no job uses the table."""
-        data = f"{self.path}/data"
-        written = [f"{data}/{name}" for name in Folder(self.spark, data).names()]
-        if self._partition_by:
-            written = [f"{path}/{name}" for path in written for name in Folder(self.spark, path).names()]
-        in_use = set(self.folders())
-        return [path for path in written if path not in in_use and not path.endswith("/_SUCCESS")]
+        in_use, obsolete = set(self.folders()), []
+        for write in Folder(self.spark, f"{self.path}/data").names():
+            path = f"{self.path}/data/{write}"
+            parts = [f"{path}/{name}" for name in Folder(self.spark, path).names() if "=" in name] or [path]
+            unused = [part for part in parts if part not in in_use]
+            obsolete += [path] if unused == parts else unused
+        return obsolete
 
     def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change what the DataFrame reads."""
@@ -117,7 +120,7 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         schema = StructType.fromJson(manifest.schema)
         if folders := self.folders(partitions):
-            rows = self._format.read(self.spark, folders, schema, basePath=f"{self.path}/data")
+            rows = FORMATS[manifest.file_format].read(self.spark, folders, schema, basePath=f"{self.path}/data")
             return rows.to(schema)
         return small_table(self.spark, [], schema)
 
@@ -192,7 +195,7 @@ class StoredTable:
         schema = (rows if value is None else rows.withColumn(self._partition_by, F.lit(value))).schema
         load = Load(self.name, count, time.monotonic() - started, tuple(written))
         loads = before.loads if load_id is None else {**before.loads, load_id: (load.rows, load.seconds)}
-        after = _Manifest(number, schema.toNullable().jsonValue(), folders, loads)
+        after = _Manifest(number, self._format.name, schema.toNullable().jsonValue(), folders, loads)
         self._manifests.publish_text(f"{number:06}.json", json.dumps(asdict(after)))
         self._known = after
         return load

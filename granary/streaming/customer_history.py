@@ -12,7 +12,7 @@ from granary.operators.versions import TimedHistory
 from granary.sinks.merge import merge_history, months_from
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
-from granary.streaming.runner import follow_table
+from granary.streaming.runner import StreamingRun
 
 CONTACTS = TimedHistory("customer_id", ("email", "phone", "city", "country"))
 
@@ -51,6 +51,8 @@ def stream_customer_history(
     A late extract takes its place in time, so the history does not depend on the order of arrival.
     """
     output = Output(spark, output_dir)
-    follow_table(spark, input_dir, "shop_customers", output, update_contact_history, increments, poll_seconds)
+    streams = StreamingRun(output, "contact_history")
+    arrivals = streams.follow(input_dir, "shop_customers", increments)
+    streams.run(poll_seconds, history=streams.each_increment(arrivals, update_contact_history))
     history = _history_table(output).read()
     return history.select(CONTACTS.key, CONTACTS.start, CONTACTS.end, "is_current", *CONTACTS.tracked)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from granary.jobs import job
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
-from granary.streaming.runner import follow_table
+from granary.streaming.runner import StreamingRun
 
 
 def _event_table(output: Output) -> StoredTable:
@@ -44,5 +44,7 @@ def stream_event_ingest(
 ) -> DataFrame:
     """Follow the site events and store each exactly once, flattened and by day, in ``site_events``."""
     output = Output(spark, output_dir)
-    follow_table(spark, input_dir, "web_events", output, store_new_events, increments, poll_seconds)
+    streams = StreamingRun(output, "site_events")
+    arrivals = streams.follow(input_dir, "web_events", increments)
+    streams.run(poll_seconds, events=streams.each_increment(arrivals, store_new_events))
     return _event_table(output).read()

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from granary.functions.dates import month_key_of
 from granary.jobs import job
 from granary.operators.dedup import last_per_key
-from granary.operators.joins import lookup
 from granary.plans.warehouse.kpis import KPI_ORDER_COLUMNS, daily_order_figures
-from granary.plans.warehouse.model import latest_states, validate_orders
-from granary.session import run_together, spill_to_table
+from granary.plans.warehouse.model import validate_orders
+from granary.session import materialize
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
-from granary.streaming.runner import follow_table
+from granary.streaming.runner import StreamingRun
 
 KPI_COLUMNS = (
     *("analytics_date", "total_orders", "total_revenue", "avg_order_value"),
@@ -24,36 +23,33 @@ def _kpi_table(output: Output) -> StoredTable:
     return output.table("live_daily_kpis")
 
 
-def _journal_entries(orders: DataFrame, journal: StoredTable) -> DataFrame:
-    """File each order's latest known state under every day on which the order has ever been seen."""
-    entries = orders.withColumn("filed_under", F.to_date("order_date"))
-    if not journal.exists():
-        return entries
-    seen = entries.unionByName(lookup(journal.read(), orders.select("order_id"), ["order_id"], "left_semi"))
-    latest = seen.groupBy("order_id").agg(
-        F.max_by(F.struct(*orders.drop("order_id").columns), "extracted_at").alias("state"),
-        F.collect_set("filed_under").alias("days"),
+def tracked_orders(valid_states: DataFrame) -> DataFrame:
+    """Each order's latest ``state`` and all the ``days`` that it has been dated on, kept in Spark's state store.
+
+    There is no watermark, because a correction counts however late it comes.
+    """
+    return valid_states.groupBy("order_id").agg(
+        F.max(F.struct("extracted_at", "order_date", *KPI_ORDER_COLUMNS)).alias("state"),
+        F.collect_set(F.to_date("order_date")).alias("days"),
     )
-    return latest.select("order_id", "state.*", F.explode("days").alias("filed_under"))
 
 
-def update_daily_kpis(order_states: DataFrame, output: Output, number: int) -> None:
-    """Recompute the days that an increment of order states touches.
+def store_invalid_states(invalid_states: DataFrame, output: Output, number: int) -> None:
+    """Append an increment's invalid order states, once."""
+    output.table("rejected_order_states").append(invalid_states, load_id=f"increment {number}")
+
+
+def update_daily_kpis(changed_orders: DataFrame, output: Output, number: int) -> None:
+    """Recompute the days that an increment's changed orders touch.
 
     Exact distinct counts cannot be kept by adding, and a newer state can move an order to another day. So
     states are appended to a journal, which is never rewritten, under their own day and under the days that
     their order has left. A day's figures then follow from that day's entries alone.
     """
-    valid, invalid = validate_orders(order_states)
     journal, kpis = output.monthly_table("order_journal", "filed_under"), _kpi_table(output)
-    orders = latest_states(valid, "order_id", "order_date", *KPI_ORDER_COLUMNS, "extracted_at")
-    entries, load_id = spill_to_table(_journal_entries(orders, journal)), f"increment {number}"
-    days, _, _ = run_together(
-        output.spark,
-        lambda: [day for (day,) in entries.select("filed_under").distinct().collect()],
-        lambda: journal.append(entries),
-        lambda: output.table("rejected_order_states").append(invalid, load_id),
-    )
+    entries = materialize(changed_orders.select("order_id", "state.*", F.explode("days").alias("filed_under")))
+    journal.append(entries)
+    days = entries.agg(F.collect_set("filed_under")).first()[0]
     filed = journal.read(map(month_key_of, days)).filter(F.col("filed_under").isin(days))
     latest = last_per_key(filed, ["filed_under", "order_id"], ["extracted_at"])
     figures = daily_order_figures(latest.filter(F.to_date("order_date") == F.col("filed_under"))).select(*KPI_COLUMNS)
@@ -76,5 +72,11 @@ def stream_daily_kpi_upsert(
     Invalid states go to ``rejected_order_states``.
     """
     output = Output(spark, output_dir)
-    follow_table(spark, input_dir, "shop_orders", output, update_daily_kpis, increments, poll_seconds)
+    streams = StreamingRun(output, "live_daily_kpis")
+    valid, invalid = validate_orders(streams.follow(input_dir, "shop_orders", increments))
+    streams.run(
+        poll_seconds,
+        kpis=streams.each_increment(tracked_orders(valid), update_daily_kpis),
+        rejects=streams.each_increment(invalid, store_invalid_states),
+    )
     return _kpi_table(output).read()

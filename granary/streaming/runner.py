@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Callable
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from granary.filesystem import Folder
 from granary.sinks.formats import FileFormat
@@ -15,49 +17,49 @@ from granary.sources.tables import SCHEMAS, read_table, table_fingerprint, table
 IncrementHandler = Callable[[DataFrame, Output, int], None]
 
 
-def _arrivals(spark: SparkSession, input_dir: str, table: str, state: Output, increments: int) -> tuple[str, int]:
-    """The folder to follow and the number of files in it.
-
-    A table that is a folder is followed where it lies. Spark cannot follow a single file, so each new
-    content of such a table is first cut into several.
-    """
-    path, rows = table_path(input_dir, table), read_table(spark, input_dir, table)
-    if not Folder(spark, path).is_file():
-        return path, len(rows.inputFiles())
-    pieces = FileFormat("parquet", {"maxRecordsPerFile": str(math.ceil(rows.count() / increments))})
-    copy = state.table("arrivals", file_format=pieces)
-    copy.append(rows, table_fingerprint(spark, input_dir, table))
-    return f"{copy.path}/data", len(copy.read().inputFiles())
-
-
-def follow_table(
-    spark: SparkSession,
-    input_dir: str,
-    table: str,
-    output: Output,
-    handle: IncrementHandler,
-    increments: int,
-    poll_seconds: int | None = None,
-) -> None:
-    """Hand the table's unseen files to ``handle``, the present backlog in about ``increments`` parts.
-
-    Progress is saved in the output folder, so a later call goes on where this one stopped. The call returns
-    once the backlog is done, unless ``poll_seconds`` asks it to keep looking for new files.
-    """
-    state = Output(spark, f"{output.path}/streams/{handle.__name__}")
-    folder, files = _arrivals(spark, input_dir, table, state, increments)
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max(math.ceil(files / increments), 1)}
-    trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    query = (
-        spark.readStream.schema(SCHEMAS[table])
-        .options(**options)
-        .parquet(folder)
-        .writeStream.foreachBatch(lambda rows, number: handle(rows, Output(rows.sparkSession, output.path), number))
-        .option("checkpointLocation", f"{state.path}/progress")
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+class StreamingRun:
+    """One run of a streaming job. Its progress is saved under ``streams/<name>``, where the next run picks up."""
+
+    def __init__(self, output: Output, name: str) -> None:
+        self._output = output
+        self._state = Output(output.spark, f"{output.path}/streams/{name}")
+
+    def follow(self, input_dir: str, table: str, increments: int) -> DataFrame:
+        """The table's files as a stream, so that those present now come in about ``increments`` parts."""
+        folder, files = self._arrivals(input_dir, table, increments)
+        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max(math.ceil(files / increments), 1)}
+        return self._output.spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
+
+    def each_increment(self, stream: DataFrame, handle: IncrementHandler) -> DataStreamWriter:
+        """A writer that hands the new or changed rows of every increment to ``handle``."""
+
+        def write(rows: DataFrame, number: int) -> None:
+            handle(rows, Output(rows.sparkSession, self._output.path), number)
+
+        return stream.writeStream.outputMode("update").foreachBatch(write)
+
+    def run(self, poll_seconds: int | None, **writers: DataStreamWriter) -> None:
+        """Run the writers until all files are read or, with ``poll_seconds``, until one of them fails."""
+        trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
+        with ExitStack() as cleanup:
+            running = []
+            for name, writer in writers.items():
+                running.append(writer.trigger(**trigger).start(checkpointLocation=f"{self._state.path}/{name}"))
+                cleanup.callback(running[-1].stop)
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
+
+    def _arrivals(self, input_dir: str, table: str, increments: int) -> tuple[str, int]:
+        """The folder to follow and the number of files in it.
+
+        A table that is a folder is followed where it lies. Spark cannot follow a single file, so each new
+        content of such a table is first cut into several.
+        """
+        spark = self._output.spark
+        path, rows = table_path(input_dir, table), read_table(spark, input_dir, table)
+        if not Folder(spark, path).is_file():
+            return path, len(rows.inputFiles())
+        pieces = FileFormat("parquet", {"maxRecordsPerFile": str(math.ceil(rows.count() / increments))})
+        copy = self._state.table("arrivals", file_format=pieces)
+        copy.append(rows, table_fingerprint(spark, input_dir, table))
+        return f"{copy.path}/data", len(copy.read().inputFiles())

@@ -22,7 +22,6 @@ from granary.plans.warehouse.daily_run import daily_warehouse_run
 from granary.plans.warehouse.dimensions import customer_dimension, product_dimension
 from granary.plans.warehouse.facts import fact_orders_load, stored_order_facts
 from granary.plans.warehouse.kpis import daily_business_analytics
-from granary.sinks.formats import CSV, JSON
 from granary.sinks.output import Output
 from granary.sources.bookmarks import BookmarkedSource
 from granary.statements import statement
@@ -119,7 +118,7 @@ def test_a_daily_extract_replaces_only_its_own_day(spark, tmp_path, output):
     write_table(tmp_path, "product_feed", [{"row_id": 1, "file_date": date(2025, 1, 1), "category": "Toys"}])
     folder = write_table(tmp_path, "shop_orders", [order(1, day=1, seen=1), order(2, day=8, seen=8)], "first")
     daily_incremental_extract(spark, folder, output.path)
-    orders, last = output.table("daily_orders", "extract_date", file_format=CSV), date(2025, 1, 8)
+    orders, last = output.table("daily_orders"), date(2025, 1, 8)
     first_day = orders.folders([date(2025, 1, 1)])
     write_table(tmp_path, "shop_orders", [order(3, day=1, seen=9), order(4, day=8, seen=9)], "second")
     summary = daily_incremental_extract(spark, folder, output.path, last, last)
@@ -144,7 +143,7 @@ def test_landed_days_are_skipped_or_overwritten(spark, tmp_path, output):
             for day in days
         ]
         api_payload_landing(spark, write_table(tmp_path / body, "raw_payloads", responses), output.path, overwrite)
-        return output.table("landed_responses", file_format=JSON).read().select("payload_id", "body")
+        return output.table("landed_responses").read().select("payload_id", "body")
 
     land("1", [1, 2], overwrite=False)
     assert_same_rows(land("2", [2, 3], overwrite=False), [(1, "1"), (2, "1"), (3, "2")])
@@ -153,8 +152,8 @@ def test_landed_days_are_skipped_or_overwritten(spark, tmp_path, output):
 
 def test_every_customer_row_lands_in_exactly_one_output(spark, data_sets, output):
     customer_error_handling(spark, data_sets["awkward"], output.path)
-    accepted = output.dated_table("accepted_customers", CSV).read()
-    quarantined = output.dated_table("quarantined_customers", CSV).read()
+    accepted = output.dated_table("accepted_customers").read()
+    quarantined = output.dated_table("quarantined_customers").read()
     customers = table_rows(data_sets["awkward"], "customers_raw")
     assert accepted.columns == [*customers[0], "run_date"]
     landed = accepted.select("row_id").union(quarantined.select("row_id"))
@@ -191,6 +190,6 @@ def test_unreadable_files_are_reported(spark, tmp_path, output):
     folder = write_table(tmp_path, "landing_files", files)
     json_files_scan(spark, folder, output.path)
     zip_member_scan(spark, folder, output.path)
-    assert_same_rows(output.table("unparsable_json_files", file_format=JSON).read(), [("exports/cut.json", None)])
-    archives = output.table("unreadable_archives", file_format=JSON).read()
+    assert_same_rows(output.table("unparsable_json_files").read(), [("exports/cut.json", None)])
+    archives = output.table("unreadable_archives").read()
     assert_same_rows(archives, [("archives/cut.zip", "broken_archive")])

@@ -53,7 +53,8 @@ def test_partitions_are_replaced_and_nothing_is_deleted(output, rows):
     table.replace_partitions(rows(), [None])
     assert_same_rows(table.read(), [(4, 1, "new"), (2, 2, "old")])
     assert snapshot.count() == 3
-    assert table.obsolete_folders() == first_folders
+    [write_without_rows] = Path(table.path).glob("data/write_id=000003-*")
+    assert table.obsolete_folders() == [*first_folders, str(write_without_rows)]
 
 
 def test_a_retried_append_adds_nothing(output, rows):

@@ -20,7 +20,6 @@ from granary.plans.extraction.deliveries import delivery_files_ingest
 from granary.plans.extraction.exports import database_customers_export
 from granary.plans.extraction.files import csv_glob_union, recent_user_files
 from granary.session import small_table
-from granary.sinks.formats import JSON
 from granary.sinks.output import Output
 from granary.sources.api import fetch_numbered_pages
 from granary.sources.database import Database, extract
@@ -56,9 +55,9 @@ def test_customers_are_cleaned_from_csv_files_in_an_old_code_page(spark, tmp_pat
         (3, 4, None, "Ageless", 20.0, "Kazan", None, None, None),
     ]
     assert_same_rows(cleaned, expected)
-    malformed = output.table("customers_raw_malformed_lines", file_format=JSON).read()
+    malformed = output.table("customers_raw_malformed_lines").read()
     assert_same_rows(malformed.select("line"), [("short;2",), ("long;3;;;;;;;",)])
-    assert_same_rows(output.table("clean_customers_summary", file_format=JSON).read(), [(3, 2, 1, 1, 11)])
+    assert_same_rows(output.table("clean_customers_summary").read(), [(3, 2, 1, 1, 11)])
 
 
 def test_a_missing_csv_input_is_an_error(spark, tmp_path):
