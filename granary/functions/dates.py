@@ -96,4 +96,5 @@ class DayRange:
 
     def holds(self, moment: ColumnOrName) -> Column:
         """Whether a date or time column falls on one of the days."""
-        return in_window(moment, self.first, self.last and self.last + timedelta(days=1))
+        end = None if self.last in (None, date.max) else self.last + timedelta(days=1)
+        return in_window(moment, self.first, end)

@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType
 
 from granary.functions.columns import ColumnOrName, quoted
 from granary.operators.joins import lookup
-from granary.operators.ordering import BLOCK, SERIAL, join_block_summary, sorted_blocks
+from granary.operators.ordering import BLOCK, SERIAL, join_block_summary, one_block_per_task, sorted_blocks
 from granary.operators.quantiles import exact_quantiles, table_median
 from granary.operators.schema import require_columns
 
@@ -121,6 +121,5 @@ def fill_gaps(df: DataFrame, column: str, order: Sequence[ColumnOrName]) -> Data
         start, end = before["value"].cast("double"), after["value"].cast("double")
         progress = F.try_divide(position - before["position"], after["position"] - before["position"])
         fills[f"{column}_linear"] = F.coalesce(start + (end - start) * progress, start)
-    one_per_task = blocks.repartitionById(max(blocks.rdd.getNumPartitions(), 1), BLOCK)
-    around = join_block_summary(one_per_task, _points_around_blocks(blocks, column))
+    around = join_block_summary(one_block_per_task(blocks), _points_around_blocks(blocks, column))
     return around.withColumns(nearest).withColumns(fills).select(*df.columns, *fills)

@@ -6,7 +6,7 @@ happens within the blocks, and only a summary of each block crosses their border
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions.columns import ColumnOrName
@@ -29,6 +29,11 @@ def sorted_blocks(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return materialize(ranged.withColumns(labels))
 
 
+def one_block_per_task(blocks: DataFrame) -> DataFrame:
+    """Prepare blocks for a window over :data:`BLOCK`. Hashing them would give some tasks several and others none."""
+    return blocks.repartitionById(max(blocks.rdd.getNumPartitions(), 1), BLOCK)
+
+
 def join_block_summary(blocks: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Give each row the summary of its block, or of its group's part of the block.
 
@@ -54,20 +59,16 @@ def with_position(
     return join_block_summary(blocks, shifts, keys).withColumn(name, position).drop(BLOCK, SERIAL, "_shift")
 
 
-def with_next(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str, block: Column
-) -> DataFrame:
-    """Add the value of ``column`` in the key's next row by ``order``; null in its last row.
-
-    ``block`` cuts a key's rows into consecutive runs, such as the day of a time that leads the order.
-    Only the first and last row of each run meet the rest of their key.
-    """
-    following = F.lead(F.struct(column))
-    within = Window.partitionBy(*keys, block).orderBy(*order)
-    is_inner = F.lag(F.lit(True)).over(within) & following.over(within).isNotNull()
-    across = Window.partitionBy(*keys, "_inner_of").orderBy(*order)
+def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], column: str, name: str) -> DataFrame:
+    """Add the value of ``column`` in the key's next row by ``order``; null in its last row."""
+    blocks = sorted_blocks(df, [*keys, *order])
+    row = F.struct(F.struct(*keys).alias("key"), F.col(column).alias("value"))
+    openers = blocks.groupBy(BLOCK).agg(F.min_by(row, SERIAL).alias("_next"))
+    next_openers = openers.withColumn("_next", F.lead("_next").over(Window.orderBy(BLOCK)))
+    following = F.coalesce(F.lead(row).over(Window.partitionBy(BLOCK).orderBy(SERIAL)), "_next")
     return (
-        df.withColumns({"_next": following.over(within), "_inner_of": F.when(is_inner, block)})
-        .withColumn(name, F.coalesce("_next", following.over(across))[column])
-        .drop("_next", "_inner_of")
+        join_block_summary(one_block_per_task(blocks), next_openers)
+        .withColumn("_next", following)
+        .withColumn(name, F.when(F.col("_next.key") == F.struct(*keys), F.col("_next.value")))
+        .drop(BLOCK, SERIAL, "_next")
     )

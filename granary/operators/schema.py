@@ -1,11 +1,11 @@
 """Checking a table's columns, and bringing them into a wanted shape and type."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql import types as T
 
 from granary.functions import parsing
 from granary.functions.columns import quoted
@@ -27,18 +27,20 @@ class Finding(NamedTuple):
 
 FINDING_SCHEMA = "severity string, column_name string, message string"
 
-_CONVERSIONS: Mapping[str, Callable[[Column], Column]] = {
-    "int": parsing.parse_whole,
-    "float": lambda text: parsing.parse_decimal(text, exponent=True),
-    "bool": parsing.parse_boolean,
-    "date": lambda text: parsing.parse_date(text, parsing.MIXED_DATE_LAYOUTS),
-    "datetime": parsing.parse_local_time,
+# The short names that convert_types understands.
+TYPE_NAMES: Mapping[str, T.DataType] = {
+    "int": T.LongType(),
+    "float": T.DoubleType(),
+    "str": T.StringType(),
+    "bool": T.BooleanType(),
+    "date": T.DateType(),
+    "datetime": T.TimestampNTZType(),
 }
 
 
-def as_struct(schema: StructType | str) -> StructType:
+def as_struct(schema: T.StructType | str) -> T.StructType:
     """The schema itself, or the schema that a DDL string describes."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def require_columns(df: DataFrame, columns: Iterable[str], name: str = "The table") -> None:
@@ -68,7 +70,7 @@ def describe_columns(df: DataFrame) -> DataFrame:
     return small_table(df.sparkSession, rows, "position int, column_name string, data_type string, nullable boolean")
 
 
-def conform(df: DataFrame, schema: StructType | str, renames: Mapping[str, str] | None = None) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType | str, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Give ``df`` exactly the schema's columns, in order and in type. Absent columns become null."""
     df = df.withColumnsRenamed(dict(renames)) if renames else df
     actual = dict(df.dtypes)
@@ -80,31 +82,42 @@ def conform(df: DataFrame, schema: StructType | str, renames: Mapping[str, str]
     return df.select(columns)
 
 
-def convert_types(df: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
-    """Convert columns to ``int``, ``float``, ``str``, ``bool``, ``date`` or ``datetime``.
-
-    A value that does not convert becomes null on its own; it never stops the job or spoils its column.
+def _converted(value: Column, source: T.DataType, target: T.DataType) -> Column:
+    text = strip(value.cast("string"))
+    match target:
+        case T.StringType():
+            return value.cast(target)
+        case T.IntegralType() if isinstance(source, T.NumericType):
+            return F.when(value % 1 == 0, value.try_cast(target))
+        case T.IntegralType():
+            return parsing.parse_whole(text, target.simpleString())
+        case T.DoubleType():
+            return parsing.parse_decimal(text, exponent=True)
+        case T.DateType() if isinstance(source, T.StringType):
+            return parsing.parse_date(text, parsing.MIXED_DATE_LAYOUTS)
+        case T.DateType() | T.TimestampNTZType():
+            return parsing.parse_local_time(text).cast(target)
+    return parsing.parse_as(text, target)
+
+
+def convert_types(df: DataFrame, types: Mapping[str, T.DataType | str]) -> DataFrame:
+    """Convert hand-kept columns to Spark types or :data:`TYPE_NAMES`.
+
+    Padding is ignored, ``4.0`` is a whole number, and dates may come in mixed layouts. A value that does not
+    convert becomes null on its own; it never stops the job or spoils its column.
     """
-    require_columns(df, kinds)
-    converted = {}
-    for name, kind in kinds.items():
-        value = F.col(name)
-        if kind == "str":
-            converted[name] = value.cast("string")
-        elif kind == "int" and isinstance(df.schema[name].dataType, NumericType):
-            converted[name] = F.when(value % 1 == 0, value.try_cast("bigint"))
-        elif kind in _CONVERSIONS:
-            converted[name] = _CONVERSIONS[kind](strip(value.cast("string")))
-        else:
-            raise ValueError(f"Unknown type {kind!r} for {name}; choose from str, {', '.join(_CONVERSIONS)}")
-    return df.withColumns(converted)
+    require_columns(df, types)
+    if unknown := [kind for kind in types.values() if isinstance(kind, str) and kind not in TYPE_NAMES]:
+        raise ValueError(f"Unknown types {', '.join(unknown)}; choose from {', '.join(TYPE_NAMES)}")
+    targets = {name: TYPE_NAMES.get(kind, kind) for name, kind in types.items()}
+    return df.withColumns({name: _converted(F.col(name), df.schema[name].dataType, targets[name]) for name in types})
 
 
 def flatten_structs(df: DataFrame, separator: str = "_") -> DataFrame:
     """Replace struct columns, at any depth, by their fields: ``address.city`` becomes ``address_city``."""
 
-    def leaves(value: Column, name: str, data_type: object) -> list[Column]:
-        if not isinstance(data_type, StructType):
+    def leaves(value: Column, name: str, data_type: T.DataType) -> list[Column]:
+        if not isinstance(data_type, T.StructType):
             return [value.alias(name)]
         nested = (leaves(value[f.name], f"{name}{separator}{f.name}", f.dataType) for f in data_type)
         return [leaf for group in nested for leaf in group]

@@ -169,10 +169,11 @@ def audit_versions(versions: DataFrame, key: str, tie_break: str) -> DataFrame:
     """Per key of a daily dimension, count its versions, the current ones, and the faults of their periods.
 
     A key ``is_sound`` with exactly one current version and no inverted period, gap or overlap. The
-    dimension is not trusted to have one version per day, so a key's versions are compared day by day.
+    dimension is not trusted to have one version per day, so nothing bounds the versions of a key.
     """
     start, end = F.col(DailyHistory.start), F.col(DailyHistory.end)
-    paired = with_next(versions, [key], [DailyHistory.start, tie_break], DailyHistory.start, "_following", start)
+    periods = versions.select(key, tie_break, start, end, "is_current")
+    paired = with_next(periods, [key], [DailyHistory.start, tie_break], DailyHistory.start, "_following")
     days_to_next = F.datediff("_following", end)
     faults: dict[str, Column] = {
         "inverted_count": end < start,

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegerType
 
 from granary.functions.columns import first_label, total_of
 from granary.functions.numbers import MONEY
@@ -13,10 +14,19 @@ from granary.functions.text import empty_to_null, strip
 from granary.jobs import REPORTING_DATE, job
 from granary.operators.dedup import first_per_key
 from granary.operators.quantiles import with_quintile_scores
+from granary.operators.schema import convert_types
 from granary.session import spill_to_table
 from granary.sinks.output import Output
 from granary.sources.tables import read_table
 
+TARGET_TYPES = {
+    "registration_date": DateType(),
+    "last_purchase_date": DateType(),
+    "total_purchases": IntegerType(),
+    "total_amount_spent": DecimalType(10, 2),
+    "age": IntegerType(),
+}
+
 # The forms of a purchase count and of an amount that can be scored.
 SCORABLE_COUNT = r"[0-9]{1,9}(\.0+)?"
 SCORABLE_AMOUNT = r"[0-9]{1,8}(\.[0-9]+)?"
@@ -41,14 +51,7 @@ def customer_text_typed_load(spark: SparkSession, input_dir: str, output_dir: st
     # Rows without an email are not duplicates of each other, so each gets a key of its own.
     email_key = ["email", F.when(F.col("email").isNull(), F.col("row_id"))]
     customers = first_per_key(rows.withColumn("email", F.lower("email")), email_key, ["row_id"])
-    typed = {
-        "registration_date": parse_date("registration_date", MIXED_DATE_LAYOUTS),
-        "last_purchase_date": parse_date("last_purchase_date", MIXED_DATE_LAYOUTS),
-        "total_purchases": parse_whole("total_purchases", "int"),
-        "total_amount_spent": parse_decimal("total_amount_spent", "decimal(10,2)"),
-        "age": parse_whole("age", "int"),
-    }
-    return Output(spark, output_dir).save("typed_customers", customers.withColumns(typed).drop("row_id"))
+    return Output(spark, output_dir).save("typed_customers", convert_types(customers, TARGET_TYPES).drop("row_id"))
 
 
 @job

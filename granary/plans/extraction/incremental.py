@@ -13,7 +13,7 @@ from granary.functions.numbers import mean, money, money_sum
 from granary.functions.rules import filled
 from granary.jobs import job
 from granary.operators.combine import union_by_name
-from granary.operators.joins import lookup, related_rows
+from granary.operators.joins import changed_rows, lookup, related_rows, unrelated_rows
 from granary.plans.warehouse.model import latest_orders_where, latest_states, orders_of_days
 from granary.session import materialize, run_together, spill_to_table
 from granary.sinks.formats import CSV, JSON
@@ -28,6 +28,8 @@ BACKFILL_TIMES = (datetime(2025, 1, 1), datetime(2025, 4, 1))
 
 DEFAULT_WINDOW = (datetime(2025, 3, 1), datetime(2025, 4, 1))
 
+CONTACT_DETAILS = ("first_name", "last_name", "email", "phone", "address", "city", "country")
+
 PAYMENT_SCHEMA = """
     _id struct<`$oid`:string>, payment_id string, order_id bigint, amount decimal(18,2),
     payment_date timestamp_ntz, status string, updated_at timestamp_ntz"""
@@ -183,3 +185,19 @@ def order_window_extract(
         rows.select(F.lit(entity).alias("entity"), F.col(f"{entity}_id").alias("entity_id"))
         for entity, rows in {"order": orders, "customer": customers, "item": items}.items()
     )
+
+
+@job
+def customer_changes_since(spark: SparkSession, input_dir: str, since: datetime = BACKFILL_TIMES[-1]) -> DataFrame:
+    """List the customers that a copy taken just before ``since`` lacks or holds with other contact details.
+
+    This is what brings such a copy up to date. Someone who has changed and changed back is not listed.
+    """
+    extracts = read_table(spark, input_dir, "shop_customers")
+    copied = latest_states(extracts.filter(in_window("extracted_at", None, since)), "customer_id", *CONTACT_DETAILS)
+    fresh = latest_states(extracts.filter(in_window("extracted_at", since, None)), "customer_id", *CONTACT_DETAILS)
+    changes = {
+        "new": unrelated_rows(fresh, copied, ["customer_id"]),
+        "changed": changed_rows(fresh, copied, ["customer_id"], CONTACT_DETAILS),
+    }
+    return union_by_name(rows.withColumn("change", F.lit(kind)) for kind, rows in changes.items())

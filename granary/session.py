@@ -18,6 +18,8 @@ from granary.filesystem import Folder
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Beyond 2000 partitions Spark averages the sizes of shuffle blocks, which would hide hot keys from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

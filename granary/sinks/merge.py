@@ -81,7 +81,7 @@ def merge_history(table: StoredTable, history: History, states: DataFrame, since
     """
     if not table.exists():
         return table.replace(_keyed(table, history, history.versions(states)))
-    reachable = months_from(table, since - timedelta(days=1)) if since else table.partitions()
+    reachable = table.partitions() if since in (None, date.min) else months_from(table, since - timedelta(days=1))
     stored = table.read(reachable)
     versions = history.merge(related_rows(stored, states, [history.key]), states)
     untouched = unrelated_rows(stored, states, [history.key])

@@ -69,9 +69,10 @@ def test_positions_run_on_across_blocks(table):
 
 def test_the_next_value_is_found_across_blocks_even_if_it_is_null(table):
     values = {number: None if number % 3 == 0 else number for number in [*range(40), 77, 95, 96]}
-    df = table([("key", *item) for item in values.items()], "key string, number int, value int")
-    paired = with_next(df, ["key"], ["number"], "value", "following", F.floor(F.col("number") / 10))
-    assert_same_rows(paired.select("number", "following"), zip(values, [*list(values.values())[1:], None], strict=True))
+    df = table([(key, *item) for key in ("a", None) for item in values.items()], "key string, number int, value int")
+    paired = with_next(df, ["key"], ["number"], "value", "following")
+    expected = list(zip(values, [*list(values.values())[1:], None], strict=True))
+    assert_same_rows(paired.select("number", "following"), expected * 2)
 
 
 def test_gaps_longer_than_a_block_are_filled_like_pandas(table):
