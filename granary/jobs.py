@@ -6,6 +6,7 @@ A job is a function of ``(spark, input_dir, ...)`` that returns a DataFrame. Tho
 
 import functools
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
 from datetime import date, datetime
@@ -45,3 +46,9 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
+
+
+def needs_only_input(function: Callable[..., DataFrame]) -> bool:
+    """Whether a job can run with nothing but a session and an input folder."""
+    options = list(inspect.signature(function).parameters.values())[2:]
+    return all(option.default is not option.empty for option in options)

@@ -3,11 +3,29 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from granary.functions.columns import all_of
 from granary.functions.rules import filled
+from granary.session import spill_to_table
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# What a row costs in a hash table beyond its own content.
+_BYTES_PER_ENTRY = 48
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure a lookup table, and mark it for broadcast only if it is within the limit.
+
+    Spark cannot foresee how far an aggregation shrinks its input, and would shuffle the large side of the
+    join before finding out. A table beyond the limit is left to the shuffle that :func:`lookup` sets up.
+    """
+    measured = Observation()
+    size = F.sum(F.octet_length(F.to_json(F.struct(*table.columns))) + _BYTES_PER_ENTRY)
+    stored = spill_to_table(table.observe(measured, size.alias("bytes")))
+    return F.broadcast(stored) if (measured.get["bytes"] or 0) <= max_bytes else stored
 
 
 def lookup(
@@ -29,6 +47,11 @@ def lookup(
     return rows.join(candidates.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def known_keys(table: DataFrame, *keys: str) -> DataFrame:
+    """The distinct keys of a table, ready for a lookup from a much larger one."""
+    return broadcast_if_small(table.select(*keys).distinct())
+
+
 def related_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, however often. A null key occurs nowhere."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")

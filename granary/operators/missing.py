@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from granary.functions.columns import ColumnOrName, quoted
-from granary.operators.joins import lookup
+from granary.operators.joins import broadcast_if_small, lookup
 from granary.operators.ordering import BLOCK, SERIAL, join_block_summary, one_block_per_task, sorted_blocks
 from granary.operators.quantiles import exact_quantiles, table_median
 from granary.operators.schema import require_columns
@@ -64,7 +64,7 @@ def handle_missing(df: DataFrame, strategies: Mapping[str, str], order: Sequence
 
 def fill_with_group_median(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     """Fill nulls with the exact median of the row's group, as a double. A null key is no group."""
-    medians = exact_quantiles(df, column, {"_median": 0.5}, keys)
+    medians = broadcast_if_small(exact_quantiles(df, column, {"_median": 0.5}, keys))
     filled = F.coalesce(F.col(column).cast("double"), F.col("_median").cast("double"))
     return lookup(df, medians, keys).withColumn(column, filled).drop("_median")
 

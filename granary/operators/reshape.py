@@ -1,6 +1,7 @@
 """Splitting, merging, grouping, pivoting and encoding of columns."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,10 @@ from granary.functions.columns import ColumnOrName, as_column, quoted
 from granary.functions.numbers import or_zero
 from granary.functions.rules import filled
 from granary.functions.text import join_parts, split_parts
-from granary.operators.joins import lookup
+from granary.operators.joins import broadcast_if_small, lookup
 from granary.operators.ordering import with_position
 from granary.operators.quantiles import exact_quantiles
+from granary.session import run_together
 
 AGGREGATES: Mapping[str, Callable[[Column], Column]] = {
     "count": F.count,
@@ -80,11 +82,14 @@ def with_label_codes(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
     A code is the value's position, from 0, among the column's sorted distinct values; null for null.
     """
-    coded = df
-    for column, name in names.items():
-        values = df.select(column).filter(filled(column)).distinct()
-        codes = with_position(values, [column], name).withColumn(name, F.col(name) - 1)
-        coded = lookup(coded, codes, [column])
+
+    def codes(column: str) -> DataFrame:
+        values, name = df.select(column).filter(filled(column)).distinct(), names[column]
+        return broadcast_if_small(with_position(values, [column], name).withColumn(name, F.col(name) - 1))
+
+    coded, tables = df, run_together(df.sparkSession, *(partial(codes, column) for column in names))
+    for column, table in zip(names, tables, strict=True):
+        coded = lookup(coded, table, [column])
     return coded
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.columns import all_labels, all_of, as_rows, is_true, total_of
 from granary.operators.groups import with_group_figures
-from granary.operators.joins import lookup
+from granary.operators.joins import known_keys, lookup
 from granary.operators.quality import validity
 
 Rules = Mapping[str, Column]
@@ -52,7 +52,7 @@ def with_foreign_key_flag(
     df: DataFrame, column: str, parent: DataFrame, parent_column: str, name: str
 ) -> DataFrame:
     """Flag the rows whose key the parent table holds. A null key fails; repeated parents add no rows."""
-    parent_keys = parent.select(F.col(parent_column).alias(column)).distinct().withColumn(name, F.lit(True))
+    parent_keys = known_keys(parent, parent_column).toDF(column).withColumn(name, F.lit(True))
     return lookup(df, parent_keys, [column]).withColumn(name, F.col(name).isNotNull())
 
 

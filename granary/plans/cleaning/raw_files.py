@@ -10,7 +10,7 @@ from granary.functions.rules import in_range, is_after, optional
 from granary.functions.text import clean_phone, fold, replace_values, strip, title_case
 from granary.jobs import job
 from granary.operators.dedup import first_per_key
-from granary.operators.joins import related_rows
+from granary.operators.joins import known_keys, lookup
 from granary.operators.missing import fill_with_group_median, handle_missing
 from granary.operators.quality import cleaning_summary
 from granary.operators.reshape import aggregate
@@ -91,6 +91,7 @@ def clean_orders(spark: SparkSession, input_dir: str, output_dir: str | None = N
     customers, and forgets dates that are unreadable or that put the delivery before the order.
     """
     raw = read_table(spark, input_dir, "orders_raw")
+    customers = known_keys(read_table(spark, input_dir, "customers_raw"), "customer_id")
     typed = {
         "amount": F.coalesce(money("amount"), raw.agg(rounded_mean("amount")).scalar()),
         "status": F.coalesce(fold("status"), F.lit("unknown")),
@@ -100,7 +101,7 @@ def clean_orders(spark: SparkSession, input_dir: str, output_dir: str | None = N
     orders = (
         raw.withColumns(typed)
         .filter(optional("amount", F.col("amount") >= 0))
-        .transform(related_rows, read_table(spark, input_dir, "customers_raw"), ["customer_id"])
+        .transform(lookup, customers, ["customer_id"], "left_semi")
         .withColumn("delivery_date", F.when(~is_after("order_date", "delivery_date"), F.col("delivery_date")))
         .select("row_id", "order_id", "customer_id", *typed)
     )

@@ -3,6 +3,7 @@
 Users are identified by their exact email. A source that fails adds nothing and does not stop a job.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from granary.sinks.reconcile import reconcile
 from granary.sources.api import DATA_KEY
 from granary.sources.delimited import read_delimited
 from granary.sources.documents import explode_records, records_of_page, with_document
-from granary.sources.fallible import extract_sources
+from granary.sources.fallible import with_working_sources
 from granary.sources.landing import choose_files
 from granary.sources.tables import read_payloads, read_table
 
@@ -60,19 +61,43 @@ def _file_users(spark: SparkSession, input_dir: str) -> DataFrame:
 SOURCES = {"postgres": _database_users, "api": _api_users, "csv": _file_users}
 
 
-def user_records(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
-    """Every record of every source that has an email, with the wanted columns, its ``source`` and precedence."""
+def merge_user_records(spark: SparkSession, input_dir: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Hand every record that has an email, with its ``source`` and precedence, to a merge that stores its result."""
 
     def read(source: str) -> DataFrame:
         texts = {name: empty_to_null(name) for name in ("email", *DETAILS)}
         origin = {"source": F.lit(source), "source_rank": F.lit(list(SOURCES).index(source))}
-        records = conform(SOURCES[source](spark, input_dir), RECORD_SCHEMA).withColumns({**texts, **origin})
-        return records.select("email", *columns, "source", *PRECEDENCE)
+        return conform(SOURCES[source](spark, input_dir), RECORD_SCHEMA).withColumns({**texts, **origin})
 
-    extracted = extract_sources(spark, {source: partial(read, source) for source in SOURCES})
-    if not extracted:
-        raise RuntimeError("Every source of users has failed")
-    return union_by_name(extracted.values()).filter(filled("email"))
+    def merge_all(working: dict[str, DataFrame]) -> DataFrame:
+        if not working:
+            raise RuntimeError("Every source of users has failed")
+        return merge(union_by_name(working.values()).filter(filled("email")))
+
+    return with_working_sources({source: partial(read, source) for source in SOURCES}, merge_all)
+
+
+def _best_records(records: DataFrame) -> DataFrame:
+    candidates = records.select("email", "user_id", "full_name", "source", *PRECEDENCE)
+    return first_per_key(candidates, ["email"], PRECEDENCE).drop(*PRECEDENCE)
+
+
+def _completed_records(records: DataFrame) -> DataFrame:
+    return records.groupBy("email").agg(
+        *(first_known(name, PRECEDENCE).alias(name) for name in DETAILS),
+        total_of(F.bool_or(F.col("source") == source).cast("int") for source in SOURCES).alias("source_count"),
+    )
+
+
+def _user_counts(records: DataFrame) -> DataFrame:
+    users = records.groupBy("email").agg(F.min("source_rank").alias("best"))
+    labels = {"source": F.lit(list(SOURCES))[F.col("best")], "domain": email_domain("email")}
+    return (
+        users.select(as_rows({"statistic": name, "label": label} for name, label in labels.items()))
+        .filter(filled("label"))
+        .groupBy("statistic", "label")
+        .agg(F.count("*").alias("users"))
+    )
 
 
 @job
@@ -81,8 +106,7 @@ def user_catalog_merge(spark: SparkSession, input_dir: str, output_dir: str | No
 
     The catalogue is written as ``user_catalog_json`` and ``user_catalog_csv``, and both are checked.
     """
-    records = user_records(spark, input_dir, "user_id", "full_name")
-    catalog = spill_to_table(first_per_key(records, ["email"], PRECEDENCE).drop(*PRECEDENCE))
+    catalog = merge_user_records(spark, input_dir, lambda records: spill_to_table(_best_records(records)))
     output = Output(spark, output_dir)
 
     def export(file_format: FileFormat) -> None:
@@ -97,15 +121,8 @@ def user_catalog_merge(spark: SparkSession, input_dir: str, output_dir: str | No
 @job
 def user_catalog_fill_gaps(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the three sources by email into ``merged_users``; less trusted records fill the gaps of the best one."""
-    users = (
-        user_records(spark, input_dir, *DETAILS)
-        .groupBy("email")
-        .agg(
-            *(first_known(name, PRECEDENCE).alias(name) for name in DETAILS),
-            total_of(F.bool_or(F.col("source") == source).cast("int") for source in SOURCES).alias("source_count"),
-        )
-    )
-    return Output(spark, output_dir).save("merged_users", users)
+    output = Output(spark, output_dir)
+    return merge_user_records(spark, input_dir, lambda rows: output.save("merged_users", _completed_records(rows)))
 
 
 @job
@@ -113,14 +130,7 @@ def user_catalog_statistics(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, domains: int = 5
 ) -> DataFrame:
     """Count the catalogue's users in all, by the source they are credited to, and in the commonest email domains."""
-    users = user_records(spark, input_dir).groupBy("email").agg(F.min("source_rank").alias("best"))
-    labels = {"source": F.lit(list(SOURCES))[F.col("best")], "domain": email_domain("email")}
-    counts = materialize(
-        users.select(as_rows({"statistic": name, "label": label} for name, label in labels.items()))
-        .filter(filled("label"))
-        .groupBy("statistic", "label")
-        .agg(F.count("*").alias("users"))
-    )
+    counts = merge_user_records(spark, input_dir, lambda records: materialize(_user_counts(records)))
     by_source = counts.filter(F.col("statistic") == "source")
     total = by_source.agg(as_rows([{"statistic": "total", "label": "all", "users": or_zero(F.sum("users"))}]))
     commonest = counts.filter(F.col("statistic") == "domain").orderBy(F.desc("users"), "label").limit(domains)

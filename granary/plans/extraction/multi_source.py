@@ -15,7 +15,7 @@ from granary.session import small_table
 from granary.sinks.output import Output
 from granary.sources.delimited import read_delimited
 from granary.sources.documents import with_document
-from granary.sources.fallible import extract_sources
+from granary.sources.fallible import with_working_sources
 from granary.sources.landing import choose_files
 from granary.sources.tables import read_payloads, read_table
 
@@ -65,9 +65,11 @@ def multi_source_extract(
         "ftp": lambda: _file_records(spark, input_dir, "sales"),
         "csv_files": lambda: _file_records(spark, input_dir, "users"),
     }
-    extracted = extract_sources(spark, sources)
-    tagged = [tag_origin(rows, name, extracted_at) for name, rows in extracted.items()]
     output = Output(spark, output_dir)
-    merged = output.save("merged_sources", union_by_name([small_table(spark, [], BASE_SCHEMA), *tagged]))
-    report = source_report(merged, {name: name not in extracted for name in sources})
-    return output.save_for_run("source_report", report, extracted_at.date())
+
+    def merge_and_report(working: dict[str, DataFrame]) -> DataFrame:
+        tagged = [tag_origin(rows, name, extracted_at) for name, rows in working.items()]
+        merged = output.save("merged_sources", union_by_name([small_table(spark, [], BASE_SCHEMA), *tagged]))
+        return source_report(merged, {name: name not in working for name in sources})
+
+    return output.save_for_run("source_report", with_working_sources(sources, merge_and_report), extracted_at.date())

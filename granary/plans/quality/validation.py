@@ -146,6 +146,6 @@ def payment_document_validation(spark: SparkSession, input_dir: str, output_dir:
     checked = payments.select(
         "payload_id", "body", violations(REQUIRED_PAYMENT_FIELDS, OPTIONAL_PAYMENT_FIELDS).alias("violations")
     )
-    table = Output(spark, output_dir).table("checked_payments", "is_valid")
+    table = Output(spark, output_dir).table("checked_payments", "is_valid", rebalance=False)
     table.replace(checked.withColumn("is_valid", F.col("violations") == ""))
     return table.read().select("payload_id", "is_valid", "violations")

@@ -18,7 +18,7 @@ from granary.functions.parsing import parse_date
 from granary.functions.rules import filled
 from granary.jobs import REPORTING_DATE, job
 from granary.operators.groups import top_per_group, top_rows
-from granary.operators.joins import lookup, related_rows
+from granary.operators.joins import broadcast_if_small, lookup
 from granary.plans.warehouse.dimensions import customer_dimension, product_dimension
 from granary.plans.warehouse.facts import stored_order_facts
 from granary.plans.warehouse.model import (
@@ -61,24 +61,25 @@ def stored_sales(warehouse: Output) -> Sales:
     products = versions.select("product_key", "product_id").join(categories, "product_id")
     return Sales(
         lookup(orders, customer_dimension(warehouse).read(), ["customer_key"], "inner"),
-        lookup(facts, products, ["product_key"], "inner"),
+        lookup(facts, broadcast_if_small(products), ["product_key"], "inner"),
     )
 
 
-def read_sales(spark: SparkSession, input_dir: str, warehouse_dir: str | None, *customer_columns: str) -> Sales:
-    """The stored sales, or those that loading the source tables would store."""
+def read_sales(spark: SparkSession, input_dir: str, warehouse_dir: str | None, *attributes: str) -> Sales:
+    """The stored sales, or those that loading the source tables would store, with the wanted attributes."""
     if warehouse_dir:
         return stored_sales(Output(spark, warehouse_dir))
     versions = CUSTOMERS.versions(customer_states(read_table(spark, input_dir, "shop_customers")))
-    customers = versions.select("customer_id", "effective_date", *customer_columns)
-    bound = bind_orders(read_orders(spark, input_dir, "customer_id"), customers)
+    products = current_products(read_table(spark, input_dir, "product_feed"))
+
+    def wanted(dimension: DataFrame, *keys: str) -> DataFrame:
+        return dimension.select(*keys, *(name for name in attributes if name in dimension.columns))
+
+    bound = bind_orders(read_orders(spark, input_dir, "customer_id"), wanted(versions, "customer_id", "effective_date"))
     orders = bound.filter(filled("effective_date") & CALENDAR.holds("order_day"))
-    items, feed = read_table(spark, input_dir, "order_items"), read_table(spark, input_dir, "product_feed")
-    categorised = lookup(items, current_products(feed).select("product_id", "category"), ["product_id"], "inner")
-    return Sales(
-        _order_totals(related_rows(items, feed, ["product_id"])).join(orders, "order_id"),
-        lookup(categorised, orders, ["order_id"], "left_semi"),
-    )
+    catalogue = broadcast_if_small(wanted(products, "product_id"))
+    listed = lookup(read_table(spark, input_dir, "order_items"), catalogue, ["product_id"], "inner")
+    return Sales(_order_totals(listed).join(orders, "order_id"), lookup(listed, orders, ["order_id"], "left_semi"))
 
 
 @job
@@ -122,7 +123,7 @@ def sales_dashboard_breakdowns(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, top: int = 10
 ) -> DataFrame:
     """Feed the dashboard: orders, units and revenue by country and category, and of the top customers and products."""
-    sales = read_sales(spark, input_dir, warehouse_dir, "country")
+    sales = read_sales(spark, input_dir, warehouse_dir, "country", "category")
     by_buyer = (
         _by_panel(sales.orders, {"country": "country", "customer": "customer_id"}, "units", "revenue")
         .groupBy("panel", "label")

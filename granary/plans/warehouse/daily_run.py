@@ -11,11 +11,10 @@ from granary.functions.numbers import money, or_zero
 from granary.functions.rules import filled
 from granary.jobs import job
 from granary.operators.combine import union_by_name
-from granary.plans.warehouse.dimensions import fill_date_dimension, fill_time_dimension
+from granary.plans.warehouse.dimensions import fill_date_dimension, fill_time_dimension, load_dimensions
 from granary.plans.warehouse.facts import (
     items_of_days,
     keyed_order_lines,
-    load_dimensions,
     order_facts,
     store_order_facts,
     store_skipped_items,
@@ -85,7 +84,7 @@ def daily_warehouse_run(
     orders = spill_to_table(read_orders(spark, input_dir, *KPI_ORDER_COLUMNS, "payment_method", days=days))
     run_together(
         spark,
-        partial(load_dimensions, spark, input_dir, output, days),
+        partial(load_dimensions, input_dir, output),
         partial(fill_date_dimension, output),
         partial(fill_time_dimension, output),
         partial(store_kpis, output, orders, order_states, reviews),

@@ -1,5 +1,7 @@
 """The dimensions: customers and products with dated versions, the calendar and the time of day."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from granary.jobs import job
 from granary.operators.calendar import calendar_days, day_minutes
 from granary.operators.versions import changed_key_versions
 from granary.plans.warehouse.model import CALENDAR, CUSTOMERS, PRODUCTS, customer_states, product_states, read_orders
+from granary.session import run_together
 from granary.sinks.merge import insert_if_absent, merge_history
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
-from granary.sources.batches import load_periods
+from granary.sources.batches import load_from_first_change, load_periods
 from granary.sources.tables import read_table
 
 
@@ -26,18 +29,35 @@ def product_dimension(output: Output) -> StoredTable:
     return output.history_table("dim_products", PRODUCTS)
 
 
-def merge_customers(output: Output, extracts: DataFrame, days: DayRange = DayRange()) -> None:
+def merge_customers(output: Output, extracts: DataFrame, days: DayRange) -> None:
     """Merge the customer extracts of some days into the dimension."""
     states = customer_states(extracts.filter(days.holds("extracted_at")))
     merge_history(customer_dimension(output), CUSTOMERS, states, days.first)
 
 
-def merge_products(output: Output, feed: DataFrame, days: DayRange = DayRange()) -> None:
+def merge_products(output: Output, feed: DataFrame, days: DayRange) -> None:
     """Merge the catalogue files of some days into the dimension."""
     states = product_states(feed.filter(days.holds("file_date")))
     merge_history(product_dimension(output), PRODUCTS, states, days.first)
 
 
+def catch_up_customers(input_dir: str, output: Output) -> None:
+    """Merge the customer extracts from the first day on which there is something new, however late it came."""
+    extracts = read_table(output.spark, input_dir, "shop_customers")
+    load_from_first_change(extracts, "extracted_at", output.table("merged_extracts"), partial(merge_customers, output))
+
+
+def catch_up_products(input_dir: str, output: Output) -> None:
+    """Merge the catalogue files from the first date on which there is something new, however late it came."""
+    feed = read_table(output.spark, input_dir, "product_feed")
+    load_from_first_change(feed, "file_date", output.table("merged_catalogues"), partial(merge_products, output))
+
+
+def load_dimensions(input_dir: str, output: Output) -> None:
+    """Bring the customer and product dimensions up to date, side by side."""
+    run_together(output.spark, *(partial(load, input_dir, output) for load in (catch_up_customers, catch_up_products)))
+
+
 def fill_date_dimension(output: Output) -> DataFrame:
     """Add the calendar's days that ``dim_date`` lacks, and return it."""
     table = output.table("dim_date")

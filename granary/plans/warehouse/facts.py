@@ -1,7 +1,6 @@
 """The fact tables: one row per order line and one per review."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +13,13 @@ from granary.jobs import job
 from granary.operators.dedup import last_per_key
 from granary.operators.joins import as_of_lookup, lookup, related_rows, unrelated_rows
 from granary.operators.validation import Split
-from granary.plans.warehouse.dimensions import customer_dimension, merge_customers, merge_products, product_dimension
-from granary.plans.warehouse.model import CALENDAR, bind_order_lines, current_products, read_orders, validate_orders
-from granary.session import run_together
+from granary.plans.warehouse.dimensions import (
+    catch_up_customers,
+    customer_dimension,
+    load_dimensions,
+    product_dimension,
+)
+from granary.plans.warehouse.model import CALENDAR, bind_order_lines, read_orders, validate_orders
 from granary.sinks.merge import replace_groups, upsert
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
@@ -34,24 +37,6 @@ def order_fact_table(output: Output) -> StoredTable:
     return output.table("fact_orders", "date_key")
 
 
-def _unmerged_days(dimension: StoredTable, days: DayRange) -> DayRange:
-    """The days that a dimension needs so that facts can be loaded: from their first day, or from its last change."""
-    if days.first is None or not dimension.exists():
-        return DayRange()
-    last_change = dimension.read().agg(F.max("effective_date")).first()[0]
-    return DayRange(first=last_change and min(last_change, days.first))
-
-
-def load_dimensions(spark: SparkSession, input_dir: str, output: Output, days: DayRange) -> None:
-    """Bring the customer and product dimensions up to date for the facts of some days."""
-    customers, feed = read_table(spark, input_dir, "shop_customers"), read_table(spark, input_dir, "product_feed")
-    run_together(
-        spark,
-        partial(merge_customers, output, customers, _unmerged_days(customer_dimension(output), days)),
-        partial(merge_products, output, feed, _unmerged_days(product_dimension(output), days)),
-    )
-
-
 def items_of_days(spark: SparkSession, input_dir: str, orders: DataFrame, days: DayRange) -> DataFrame:
     """The items of the days' ``orders``.
 
@@ -66,10 +51,14 @@ def items_of_days(spark: SparkSession, input_dir: str, orders: DataFrame, days:
     return related_rows(items, orders, ["order_id"]).unionByName(orphans)
 
 
+def _customer_keys(output: Output) -> DataFrame:
+    return customer_dimension(output).read().select("customer_id", "effective_date", "customer_key", "email")
+
+
 def keyed_order_lines(output: Output, items: DataFrame, orders: DataFrame) -> Split:
     """The items, bound to their orders and to the stored dimensions."""
-    customers = customer_dimension(output).read().select("customer_id", "effective_date", "customer_key", "email")
-    return bind_order_lines(items, orders, customers, product_dimension(output).read().filter("is_current"))
+    products = product_dimension(output).read().filter("is_current").select("product_id", "product_key", "price")
+    return bind_order_lines(items, orders, _customer_keys(output), products)
 
 
 def order_facts(lines: DataFrame) -> DataFrame:
@@ -139,7 +128,7 @@ def fact_orders_load(
     revenue, and to the product as it is now. Both dimensions are brought up to date first.
     """
     output, days = Output(spark, output_dir), DayRange(first_day, last_day)
-    load_dimensions(spark, input_dir, output, days)
+    load_dimensions(input_dir, output)
     orders = read_orders(spark, input_dir, "customer_id", "status", "payment_method", days=days)
     lines = keyed_order_lines(output, items_of_days(spark, input_dir, orders, days), orders)
     store_order_facts(output, order_facts(lines.accepted), orders, read_table(spark, input_dir, "shop_orders"), days)
@@ -157,7 +146,7 @@ def fact_orders_rejects(spark: SparkSession, input_dir: str, output_dir: str | N
     # Only the start of a customer's first version matters here, so no history has to be built.
     customers = read_table(spark, input_dir, "shop_customers").groupBy("customer_id")
     first_versions = customers.agg(F.to_date(F.min("extracted_at")).alias("effective_date"))
-    products = current_products(read_table(spark, input_dir, "product_feed"))
+    products = read_table(spark, input_dir, "product_feed").select("product_id").distinct()
     lines = bind_order_lines(items, read_orders(spark, input_dir, "customer_id"), first_versions, products)
     return store_skipped_items(Output(spark, output_dir), lines.rejected, items).drop("order_day")
 
@@ -170,12 +159,11 @@ def fact_feedback_load(spark: SparkSession, input_dir: str, output_dir: str | No
     that is loaded again replaces its fact.
     """
     output = Output(spark, output_dir)
-    merge_customers(output, read_table(spark, input_dir, "shop_customers"))
-    customers = customer_dimension(output).read().select("customer_id", "effective_date", "customer_key", "email")
+    catch_up_customers(input_dir, output)
     reviews = read_table(spark, input_dir, "feedback_docs").withColumns(
         {"day": F.to_date("feedback_date"), "comment_length": F.length("comment_text")}
     )
-    facts = as_of_lookup(reviews, customers, "customer_id", "day", "effective_date").select(
+    facts = as_of_lookup(reviews, _customer_keys(output), "customer_id", "day", "effective_date").select(
         "feedback_id",
         "customer_key",
         F.col("email").alias("customer_email"),

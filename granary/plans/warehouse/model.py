@@ -12,7 +12,7 @@ from granary.functions.parsing import parse_local_time
 from granary.functions.rules import filled, in_range, one_of
 from granary.functions.text import digits, empty_to_null, fold, strip, title_case
 from granary.operators.dedup import last_per_key
-from granary.operators.joins import as_of_lookup, lookup, related_rows
+from granary.operators.joins import as_of_lookup, broadcast_if_small, lookup, related_rows
 from granary.operators.schema import conform
 from granary.operators.validation import Split, split_by_rules
 from granary.operators.versions import DailyHistory
@@ -126,12 +126,12 @@ def bind_order_lines(items: DataFrame, orders: DataFrame, customers: DataFrame,
     the calendar, are rejected with the first ``reason`` that applies. Customers are looked up per order,
     before the much larger item table comes in.
     """
-    catalogue = products.drop("expiration_date", "is_current").withColumnRenamed("effective_date", "listed_on")
+    catalogue = broadcast_if_small(products).withColumn("is_listed", F.lit(True))
     lines = lookup(lookup(items, bind_orders(orders, customers), ["order_id"]), catalogue, ["product_id"])
     requirements = {
         "no_order": filled("order_day"),
         "no_customer_version": filled("effective_date"),
-        "no_product": filled("listed_on"),
+        "no_product": filled("is_listed"),
         "no_date": CALENDAR.holds("order_day"),
     }
     reason = first_label({name: ~is_met for name, is_met in requirements.items()})

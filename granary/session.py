@@ -53,15 +53,22 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     builder = SparkSession.builder.appName("granary")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**STARTUP_SETTINGS, **JOB_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _fill_in(spark, JOB_SETTINGS)
+    return spark
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves unset, and unset them again afterwards."""
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])
+    return missing
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves unset, and unset them again afterwards."""
+    missing = _fill_in(spark, settings)
     try:
         yield
     finally:

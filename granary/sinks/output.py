@@ -33,9 +33,10 @@ class Output:
         partition_by: str | None = None,
         partition_value: Column | None = None,
         file_format: FileFormat = PARQUET,
+        rebalance: bool = True,
     ) -> StoredTable:
         """The table of that name, which need not exist yet."""
-        return StoredTable(self.spark, f"{self.path}/{name}", partition_by, partition_value, file_format)
+        return StoredTable(self.spark, f"{self.path}/{name}", partition_by, partition_value, file_format, rebalance)
 
     def monthly_table(self, name: str, day: str) -> StoredTable:
         """A table divided by the month (yyyyMM) of a date or time column."""

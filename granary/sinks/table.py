@@ -49,6 +49,7 @@ class Load:
 class _Manifest:
     number: int = 0
     file_format: str | None = None
+    partition_by: str | None = None
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     loads: dict[str, tuple[int, float]] = field(default_factory=dict)
@@ -62,7 +63,8 @@ class StoredTable:
     """A table in a folder, optionally divided by one date, integer or Boolean column.
 
     With ``partition_value`` that column is derived when rows are written and left out when they are read.
-    For reading, the path alone is enough.
+    ``rebalance`` gathers small partitions into few files and splits large ones among many tasks; a table with
+    very few partitions can do without that shuffle. For reading, the path alone is enough.
     """
 
     def __init__(
@@ -72,6 +74,7 @@ class StoredTable:
         partition_by: str | None = None,
         partition_value: Column | None = None,
         file_format: FileFormat = PARQUET,
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
@@ -79,6 +82,7 @@ class StoredTable:
         self._partition_by = partition_by
         self._partition_value = partition_value
         self._format = file_format
+        self._rebalance = rebalance
         self._manifests = Folder(spark, f"{self.path}/manifests")
         self._known = _Manifest()
 
@@ -168,9 +172,9 @@ class StoredTable:
 
         if self._partition_by and value is None:
             path = f"{self.path}/data/{folder}"
-            # Rebalancing gathers small partitions into few files and splits large ones among many tasks.
-            gathered = self._with_partition(rows).hint("rebalance", self._partition_by)
-            writer(gathered).partitionBy(self._partition_by).save(path)
+            divided = self._with_partition(rows)
+            divided = divided.hint("rebalance", self._partition_by) if self._rebalance else divided
+            writer(divided).partitionBy(self._partition_by).save(path)
             names = [name for name in Folder(self.spark, path).names() if "=" in name]
             return counter.get["rows"], {name.partition("=")[2]: f"{folder}/{name}" for name in names}
         name, folder = ("", folder) if value is None else (str(value), f"{folder}/{self._partition_by}={value}")
@@ -186,7 +190,9 @@ class StoredTable:
     ) -> Load:
         """``replaced`` picks the partitions to empty, given the stored ones and the newly written ones."""
         started, before = time.monotonic(), self._manifest()
-        number = before.number + 1
+        number, layout = before.number + 1, (self._format.name, self._partition_by)
+        if before.number and layout != (before.file_format, before.partition_by):
+            raise ValueError(f"{self.path} is stored as {before.file_format}, divided by {before.partition_by}")
         count, written = self._write_files(rows, f"{WRITE_ID}={number:06}-{uuid.uuid4().hex[:8]}", value)
         emptied = replaced(set(before.folders), set(written))
         folders = {name: list(kept) for name, kept in before.folders.items() if name not in emptied}
@@ -195,7 +201,7 @@ class StoredTable:
         schema = (rows if value is None else rows.withColumn(self._partition_by, F.lit(value))).schema
         load = Load(self.name, count, time.monotonic() - started, tuple(written))
         loads = before.loads if load_id is None else {**before.loads, load_id: (load.rows, load.seconds)}
-        after = _Manifest(number, self._format.name, schema.toNullable().jsonValue(), folders, loads)
+        after = _Manifest(number, *layout, schema.toNullable().jsonValue(), folders, loads)
         self._manifests.publish_text(f"{number:06}.json", json.dumps(asdict(after)))
         self._known = after
         return load

@@ -1,5 +1,6 @@
-"""Dividing a backlog of extracts into consecutive loads."""
+"""Choosing the days of extracts that go into a load."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from itertools import pairwise
 
@@ -7,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.dates import DayRange
+from granary.session import materialize
+from granary.sinks.merge import upsert
+from granary.sinks.table import StoredTable
 
 
 def load_periods(extracts: DataFrame, time_column: str, loads: int) -> list[DayRange]:
@@ -22,3 +26,23 @@ def load_periods(extracts: DataFrame, time_column: str, loads: int) -> list[DayR
     days = (last - first).days + 1
     borders = sorted({days * part // loads for part in range(loads + 1)})
     return [DayRange(first + timedelta(start), first + timedelta(end - 1)) for start, end in pairwise(borders)]
+
+
+def load_from_first_change(
+    extracts: DataFrame, time_column: str, digests: StoredTable, load: Callable[[DataFrame, DayRange], None]
+) -> None:
+    """Load the extracts from the earliest day whose rows differ from those loaded before; if none does, do nothing.
+
+    ``digests`` keeps a row count and checksum per loaded day. Comparing them takes a scan but no shuffle of
+    rows, and unlike a bookmark it also notices rows that arrive with an old date.
+    """
+    by_day = extracts.groupBy(F.to_date(time_column).alias("day"))
+    present = by_day.agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64(*extracts.columns)).alias("checksum"))
+    first_change = None
+    if digests.exists():
+        present = materialize(present)
+        first_change = present.subtract(digests.read()).agg(F.min("day")).first()[0]
+        if first_change is None:
+            return
+    load(extracts, DayRange(first=first_change))
+    upsert(digests, present, ["day"])

@@ -1,31 +1,48 @@
-"""Extracting several sources of which any may fail."""
+"""Working with several sources of which any may fail."""
 
 import logging
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
-
-from granary.session import run_together, spill_to_table
+from pyspark.sql import DataFrame
 
 logger = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+Sources = Mapping[str, Callable[[], DataFrame]]
 
-def extract_sources(spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-    """Extract the sources side by side. One that fails is logged and left out of the result.
+_SOURCE_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
 
-    Spark reads lazily, so a damaged source would only fail the later merge of all of them. Each source is
-    therefore read to its end and staged in the shared folder.
-    """
 
-    def stage(name: str) -> DataFrame | None:
+def _those_that_work(sources: Sources) -> dict[str, DataFrame]:
+    working = {}
+    for name, read in sources.items():
         try:
-            return spill_to_table(sources[name]())
-        except (PySparkException, Py4JJavaError, OSError, ValueError) as error:
+            working[name] = read()
+        except _SOURCE_ERRORS as error:
             logger.warning("The source %s adds nothing because it failed: %s", name, error)
-            return None
+    return working
+
+
+def _read_to_the_end(rows: DataFrame) -> DataFrame:
+    rows.write.format("noop").mode("append").save()
+    return rows
 
-    staged = run_together(spark, *(partial(stage, name) for name in sources))
-    return {name: rows for name, rows in zip(sources, staged, strict=True) if rows is not None}
+
+def with_working_sources(sources: Sources, merge: Callable[[dict[str, DataFrame]], Result]) -> Result:
+    """Run ``merge``, which must read its sources and be safe to repeat, without the sources that fail.
+
+    Spark reads lazily, so damage inside a source shows only when the merge of all of them fails. Only then
+    is each source read on its own to find the culprits. A failure that no source explains is raised.
+    """
+    opened = _those_that_work(sources)
+    try:
+        return merge(opened)
+    except _SOURCE_ERRORS:
+        sound = _those_that_work({name: partial(_read_to_the_end, rows) for name, rows in opened.items()})
+        if len(sound) == len(opened):
+            raise
+    return merge(sound)

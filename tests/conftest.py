@@ -9,15 +9,22 @@ from pyspark.sql import SparkSession
 
 from granary.jobs import all_jobs
 from granary.session import default_settings, get_session
+from granary.sources.tables import SCHEMAS
 from tests.awkward_tables import write_awkward_tables
+from tests.support import write_table
 
 JOBS_AT_ONCE = 6
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = get_session("local[*]", {**settings, "spark.driver.memory": "6g"})
+    session = get_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -33,7 +40,10 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
 def data_sets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The input folders, by name."""
     given = {name: str(Path(os.environ["TEST_DATA_DIR"]) / name) for name in ("sf0.001", "sf0.01")}
-    return {**given, "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward"))}
+    empty = tmp_path_factory.mktemp("empty")
+    for table in SCHEMAS:
+        write_table(empty, table, [])
+    return {**given, "empty": str(empty), "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward"))}
 
 
 @pytest.fixture(scope="session")

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from granary import cli
 from granary.jobs import all_jobs
 from granary.operators.groups import top_per_group, with_group_figures
-from granary.operators.joins import lookup
+from granary.operators.joins import broadcast_if_small, lookup
 from granary.plans.extraction.files import legacy_csv_scan
 from granary.plans.reports.orders import kpi_trailing_totals
 from granary.plans.reports.sales import revenue_by_city
-from granary.session import default_settings, shared_folder
+from granary.session import JOB_SETTINGS, default_settings, shared_folder
 from granary.sources.documents import with_document
 from granary.statements import statement
 from tests.support import assert_matches_sql, final_plan
@@ -30,7 +30,7 @@ AS_IF_LARGE = {
 def hot_rows(spark):
     """Rows of which a third share one key, in a session that cannot broadcast."""
     session = spark.newSession()
-    for key, value in AS_IF_LARGE.items():
+    for key, value in {**JOB_SETTINGS, **AS_IF_LARGE}.items():
         session.conf.set(key, value)
     number = F.col("id")
     key = F.when(number % 3 > 0, number % 1000).otherwise(-1)
@@ -42,6 +42,12 @@ def test_a_lookup_in_an_aggregate_has_its_hot_key_split(hot_rows):
     assert "skew=true" in final_plan(joined.agg(F.sum("id"), F.sum("count")))
 
 
+@pytest.mark.parametrize(("max_bytes", "strategy"), [(2**20, "BroadcastHashJoin"), (2**10, "skew=true")])
+def test_a_table_is_broadcast_only_if_it_is_measured_to_be_small(hot_rows, max_bytes, strategy):
+    joined = lookup(hot_rows, broadcast_if_small(hot_rows.groupBy("key").count(), max_bytes), ["key"])
+    assert strategy in final_plan(joined.agg(F.sum("id"), F.sum("count")))
+
+
 def test_group_figures_spread_a_hot_group_evenly(hot_rows):
     counted = with_group_figures(hot_rows, ["key"], {"size": F.count("*")}, ["id"])
     by_task = counted.groupBy(F.spark_partition_id())

@@ -11,8 +11,9 @@ import pytest
 from granary.plans.cleaning.repair import customer_error_handling
 from granary.plans.customers.catalog import user_catalog_merge
 from granary.plans.extraction.api import api_payload_landing
+from granary.plans.extraction.bookmarked import extract_new_orders
 from granary.plans.extraction.files import json_files_scan, zip_member_scan
-from granary.plans.extraction.incremental import daily_incremental_extract, extract_new_orders, order_window_extract
+from granary.plans.extraction.incremental import daily_incremental_extract, order_window_extract
 from granary.plans.extraction.multi_source import multi_source_extract
 from granary.plans.quality.validation import customer_validation_gate
 from granary.plans.reports.sales import sales_dashboard_breakdowns, top_cities
@@ -66,6 +67,22 @@ def test_an_order_that_moves_to_a_loaded_day_leaves_its_old_day(spark, tmp_path,
     assert not warehouse_integrity_report(spark, folder, output.path).filter("invalid_records > 0").collect()
 
 
+def test_a_catalogue_file_that_comes_late_still_reaches_the_facts(spark, tmp_path, output):
+    def listing(product):
+        return [{"row_id": product, "product_id": product, "file_date": date(2025, 1, product)}]
+
+    write_table(tmp_path, "shop_customers", [{"customer_id": 1, "extracted_at": datetime(2025, 1, 1)}])
+    write_table(tmp_path, "product_feed", listing(5), "on time")
+    write_table(tmp_path, "order_items", [{"item_id": key, "order_id": 1, "product_id": key} for key in (2, 5)])
+    folder = write_table(tmp_path, "shop_orders", [order(1, day=9, seen=9)])
+    fact_orders_load(spark, folder, output.path)
+    customer_files = customer_dimension(output).folders()
+    write_table(tmp_path, "product_feed", listing(2), "late")
+    facts = fact_orders_load(spark, folder, output.path, first_day=date(2025, 1, 9))
+    assert_same_rows(facts.select("item_id", "product_key"), [(5, 1), (2, 2)])
+    assert customer_dimension(output).folders() == customer_files
+
+
 def test_kpis_of_other_days_stay_and_an_emptied_day_goes(spark, tmp_path, output):
     extracts = {
         "first": [order(1, day=1, seen=1), order(2, day=2, seen=2), order(3, day=1, seen=1, status="lost")],

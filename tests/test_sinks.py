@@ -57,6 +57,12 @@ def test_partitions_are_replaced_and_nothing_is_deleted(output, rows):
     assert table.obsolete_folders() == [*first_folders, str(write_without_rows)]
 
 
+def test_a_table_cannot_be_written_in_another_layout(output, rows):
+    output.table("t", "part").replace(rows((1, 1, "a")))
+    with pytest.raises(ValueError, match="divided by part"):
+        output.table("t").append(rows((2, 1, "b")))
+
+
 def test_a_retried_append_adds_nothing(output, rows):
     loads = [output.table("t").append(rows((1, 1, "a"), (1, 1, "a")), load_id) for load_id in ("x", "x", "y")]
     assert [load.rows for load in loads] == [2, 2, 2]
