@@ -77,7 +77,7 @@ def payment_document_flatten(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Needs no schema, so it also shows fields that nobody has declared.
     """
-    return flatten_documents(with_document(read_payloads(spark, input_dir, "payments"), "body"), "payload_id")
+    return flatten_documents(read_payloads(spark, input_dir, "payments"), "payload_id", "body")
 
 
 @job

@@ -1,12 +1,14 @@
 """JSON documents: parsing them, turning them into records, checking their fields and listing their values."""
 
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from granary.functions.columns import ColumnOrName, as_column, first_label
+from granary.functions.columns import ColumnOrName, as_column
 from granary.functions.json_values import (
     is_object,
     json_boolean,
@@ -18,18 +20,12 @@ from granary.functions.json_values import (
     member,
     typed_json,
 )
-from granary.session import materialize
+from granary.operators.schema import as_struct
+from granary.session import spread
+from granary.sources.json_leaves import LEAF_SCHEMA, WRAPPED_TYPES, leaf_batches
 
 DOCUMENT = "document"
 
-# The types that a document store wraps in an object when it exports JSON, and where each keeps its text.
-WRAPPED_TYPES = {
-    "id": ("$oid",),
-    "date": ("$date",),
-    "decimal": ("$numberDecimal",),
-    "binary": ("$binary", "base64"),
-}
-
 _PLAIN_TYPES: Mapping[str, Callable[[Column], Column]] = {
     "string": json_string,
     "integer": json_integer,
@@ -111,57 +107,11 @@ def violations(required: Mapping[str, str], optional: Mapping[str, str]) -> Colu
     return F.when(is_object(DOCUMENT), F.concat_ws(",", *faults)).otherwise("not_object")
 
 
-def _children(parents: DataFrame, key: str) -> DataFrame:
-    """One row per member or element of each ``value``, with its ``field_path``."""
-
-    def child(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("field_path"), value.alias("value"))
-
-    members = F.transform(
-        F.map_entries(json_object("value")),
-        lambda entry: child(F.concat_ws(".", "field_path", entry["key"]), entry["value"]),
-    )
-    elements = F.transform(
-        json_list("value"), lambda value, index: child(F.format_string("%s[%d]", "field_path", index), value)
-    )
-    return parents.select(key, F.inline(F.coalesce(members, elements)))
-
-
-def _classified(nodes: DataFrame, key: str) -> DataFrame:
-    """Give the leaves their type and content. Only lists and plain objects keep a ``value`` to descend into."""
-    value = F.col("value")
-    has_one_member = F.size(json_object(value)) == 1
-    texts = {
-        **{kind: F.when(has_one_member, json_string(member(value, *path))) for kind, path in WRAPPED_TYPES.items()},
-        "string": json_string(value),
-        "boolean": json_boolean(value).cast("string"),
-    }
-    read = nodes.withColumns({**texts, "number": json_number(value)})
-    kinds = {kind: F.col(kind).isNotNull() for kind in (*texts, "number")}
-    value_type = first_label({**kinds, "null": F.is_variant_null(value)})
-    return read.select(
-        key,
-        "field_path",
-        value_type.alias("value_type"),
-        F.coalesce(*texts).alias("text_value"),
-        F.col("number").alias("number_value"),
-        F.when(value_type.isNull(), value).alias("value"),
-    )
-
-
-def flatten_documents(documents: DataFrame, key: str) -> DataFrame:
-    """One row per leaf of each object ``document``, at any depth, with a path such as ``refunds[0].amount``.
-
-    A wrapper of :data:`WRAPPED_TYPES` is one leaf. Each level of nesting takes one pass, without a shuffle,
-    over just the values that are nested so deep.
+def flatten_documents(df: DataFrame, key: str, text: str) -> DataFrame:
+    """One row per leaf of each JSON object, at any depth, with a ``field_path`` such as ``refunds[0].amount``.
+
+    A document store's wrapper is one leaf. Spark's functions cannot recurse, and a pass per level would let a
+    single deep document hold up the job, so each document is walked once inside an Arrow task.
     """
-    roots = documents.filter(is_object(DOCUMENT))
-    parents = roots.select(
-        F.col(key).alias("_key"), F.lit(None).cast("string").alias("field_path"), F.col(DOCUMENT).alias("value")
-    )
-    leaves = []
-    while not leaves or not parents.isEmpty():
-        level = materialize(_classified(_children(parents, "_key"), "_key"))
-        leaves.append(level.filter(F.col("value_type").isNotNull()).drop("value"))
-        parents = level.filter(F.col("value_type").isNull())
-    return reduce(DataFrame.unionByName, leaves).withColumnRenamed("_key", key)
+    schema = StructType([df.schema[key], *as_struct(LEAF_SCHEMA)])
+    return spread(df.select(key, text)).mapInArrow(partial(leaf_batches, schema=to_arrow_schema(schema)), schema)

@@ -23,7 +23,7 @@ from granary.session import small_table
 from granary.sinks.output import Output
 from granary.sources.api import fetch_numbered_pages
 from granary.sources.database import Database, extract
-from granary.sources.documents import flatten_documents, with_document
+from granary.sources.documents import flatten_documents
 from granary.sources.files import read_json
 from granary.sources.http import Retries, fetch_with_retries
 from granary.sources.tables import read_table
@@ -109,9 +109,11 @@ def test_landed_files_can_be_read_with_all_their_columns_or_only_the_newest(spar
 
 
 def test_documents_are_flattened_at_any_depth(spark):
-    body = '{"a": [' * 6 + '{"$oid": "x"}' + "]}" * 6
-    documents = with_document(small_table(spark, [(1, body)], "id int, body string"), "body")
-    assert_same_rows(flatten_documents(documents, "id"), [(1, ".".join(["a[0]"] * 6), "id", "x", None)])
+    deep = '{"a": [' * 400 + '{"$oid": "x"}' + "]}" * 400
+    bodies = [deep, '{"a": NaN}', '{"a": 1, "a": 2}', json.dumps({"a": chr(0xD800)})]
+    leaves = flatten_documents(small_table(spark, list(enumerate(bodies)), "id int, body string"), "id", "body")
+    deepest = (0, ".".join(["a[0]"] * 400), "id", "x", None)
+    assert_same_rows(leaves, [deepest, (2, "a", "number", None, 2.0), (3, "a", "string", "?", None)])
 
 
 @pytest.fixture
