@@ -1,6 +1,6 @@
 """Strictly typed access to JSON values held as ``VARIANT``.
 
-``from_json`` and ``variant_get`` coerce: the number 5 passes for the text "5" and the other way round.
+``from_json`` and ``variant_get`` coerce: the number 5 passes for the text "5" and vice versa.
 Here a value of another type is null, and it never affects its neighbours.
 """
 

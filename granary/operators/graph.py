@@ -14,7 +14,7 @@ from granary.functions.columns import as_rows
 from granary.functions.rules import filled
 from granary.operators.groups import with_group_figures
 from granary.operators.joins import lookup
-from granary.session import run_together, spill_to_table
+from granary.session import checkpoint_table, run_together
 
 
 def edges_of_shared_keys(memberships: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -30,7 +30,7 @@ def edges_of_shared_keys(memberships: DataFrame, node: str, keys: Sequence[str])
 
 def _proper_edges(edges: DataFrame, a: str, b: str) -> DataFrame:
     ordered = edges.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    return spill_to_table(ordered.filter(F.col("a") != F.col("b")).distinct())
+    return checkpoint_table(ordered.filter(F.col("a") != F.col("b")).distinct())
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -86,13 +86,13 @@ def walk_chains(links: DataFrame, node: str, successor: str, is_start: Column, w
     ``links`` has one row per node, and walks from different starts do not meet. Returns the visited rows
     with their ``step``, from 1, and ``weight_so_far``. Every pass doubles the length of all walks.
     """
-    links = spill_to_table(links)
+    links = checkpoint_table(links)
     visits = links.filter(is_start).select(node, F.lit(1), F.lit(0)).toDF("node", "step", "before")
     jumps = links.filter(filled(successor)).select(node, successor, F.col(weight).cast("bigint"))
     jumps = jumps.toDF("node", "target", "skipped")
     for doublings in itertools.count():
         tables = _new_arrivals(visits, jumps, 2**doublings), _doubled(jumps)
-        arrivals, jumps = run_together(links.sparkSession, *(partial(spill_to_table, table) for table in tables))
+        arrivals, jumps = run_together(links.sparkSession, *(partial(checkpoint_table, table) for table in tables))
         if arrivals.isEmpty():
             break
         visits = visits.unionByName(arrivals)

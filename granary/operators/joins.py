@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.columns import all_of
 from granary.functions.rules import filled
-from granary.session import spill_to_table
+from granary.session import checkpoint_table
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -24,7 +24,7 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     """
     measured = Observation()
     size = F.sum(F.octet_length(F.to_json(F.struct(*table.columns))) + _BYTES_PER_ENTRY)
-    stored = spill_to_table(table.observe(measured, size.alias("bytes")))
+    stored = checkpoint_table(table.observe(measured, size.alias("bytes")))
     return F.broadcast(stored) if (measured.get["bytes"] or 0) <= max_bytes else stored
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.columns import ColumnOrName
 from granary.operators.joins import lookup
-from granary.session import materialize
+from granary.session import checkpoint
 
 BLOCK = "_block"
 SERIAL = "_serial"
@@ -26,7 +26,7 @@ def sorted_blocks(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     labels = {BLOCK: F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()}
-    return materialize(ranged.withColumns(labels))
+    return checkpoint(ranged.withColumns(labels))
 
 
 def one_block_per_task(blocks: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from granary.functions.numbers import or_zero, share
 from granary.operators.groups import top_per_group
 from granary.operators.joins import lookup
 from granary.operators.quantiles import exact_quantiles, quantiles_of_counts
-from granary.session import materialize
+from granary.session import checkpoint
 
 # 2**15 registers give a distinct count with a standard error of about 0.6%.
 SKETCH_BITS = 15
@@ -61,7 +61,7 @@ def exact_profile(df: DataFrame) -> DataFrame:
             "max_value": F.max(number),
         }
 
-    counts = materialize(value_counts(df, df.columns))
+    counts = checkpoint(value_counts(df, df.columns))
     distinct = counts.groupBy("column_name").agg(F.count("*").alias("distinct_values"))
     numbers = counts.filter(F.col("column_name").isin(numeric))
     medians = quantiles_of_counts(
@@ -72,9 +72,17 @@ def exact_profile(df: DataFrame) -> DataFrame:
         .join(distinct, "column_name", "left")
         .join(medians, "column_name", "left")
         .select(
-            *("column_name", "kind", "non_null", "missing", "missing_share"),
+            "column_name",
+            "kind",
+            "non_null",
+            "missing",
+            "missing_share",
             or_zero("distinct_values").alias("distinct_values"),
-            *("mean_value", "std_value", "min_value", "max_value", "median_value"),
+            "mean_value",
+            "std_value",
+            "min_value",
+            "max_value",
+            "median_value",
         )
     )
 

@@ -16,7 +16,7 @@ from granary.operators.quality import cleaning_summary
 from granary.operators.reshape import aggregate
 from granary.operators.scaling import scale_min_max
 from granary.plans.conventions import COUNTRY_CODE, POSSIBLE_AGES
-from granary.session import spill_to_table
+from granary.session import checkpoint_table
 from granary.sinks.formats import CSV, JSON
 from granary.sinks.output import Output
 from granary.sources.files import read_csv
@@ -73,7 +73,7 @@ def clean_customers(
         "phone": clean_phone("phone", COUNTRY_CODE),
     }
     customers = (
-        spill_to_table(first_per_key(raw, ["customer_id"], ["row_id"]))
+        checkpoint_table(first_per_key(raw, ["customer_id"], ["row_id"]))
         .transform(handle_missing, {"age": "median", "city": "constant:Unknown"})
         .filter(in_range("age", *POSSIBLE_AGES))
         .withColumns(spellings)
@@ -126,7 +126,7 @@ def clean_products(spark: SparkSession, input_dir: str, output_dir: str | None =
         "category": F.coalesce("category", F.lit("Uncategorized")),
         "stock_quantity": clamp("stock_quantity", low=0),
     }
-    products = fill_with_group_median(spill_to_table(priced), "price", ["category"]).withColumns(mended)
+    products = fill_with_group_median(checkpoint_table(priced), "price", ["category"]).withColumns(mended)
     return Output(spark, output_dir).save("clean_products", products, CSV)
 
 
@@ -158,7 +158,13 @@ def order_features(
     output = Output(spark, output_dir)
     orders = typed_orders(_read_raw(output, input_dir, "orders_raw", csv_path, delimiter, encoding))
     features = scale_min_max(orders, "amount", "amount_scaled").select(
-        *("row_id", "order_id", "order_date", "delivery_date", "total_check", "order_year", "order_month"),
+        "row_id",
+        "order_id",
+        "order_date",
+        "delivery_date",
+        "total_check",
+        "order_year",
+        "order_month",
         is_true(F.col("amount") > LARGE_ORDER_AMOUNT).alias("is_large_order"),
         bin_label("amount", *AMOUNT_CLASSES).alias("amount_category"),
         bin_label("quantity", *QUANTITY_CLASSES).alias("quantity_category"),

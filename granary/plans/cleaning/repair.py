@@ -12,7 +12,7 @@ from granary.functions.text import clean_phone, fold
 from granary.jobs import REPORTING_DATE, job
 from granary.operators.quantiles import table_median
 from granary.plans.conventions import COUNTRY_CODE, POSSIBLE_AGES
-from granary.session import run_together, spill_to_table
+from granary.session import checkpoint_table, run_together
 from granary.sinks.formats import CSV
 from granary.sinks.output import Output
 from granary.sources.tables import read_table
@@ -58,7 +58,7 @@ def customer_error_handling(
     is_quarantined = F.col("outcome") == "quarantined"
     applied = {name: F.when(is_quarantined, F.col(name)).otherwise(F.col("repaired")[name]) for name in FIXES}
     is_changed = {fix: ~F.col(name).eqNullSafe(applied[name]) for name, fix in FIXES.items()}
-    rows = spill_to_table(
+    rows = checkpoint_table(
         triage_customers(customers).withColumns({"fixes": all_labels(is_changed), **applied}).drop("repaired")
     )
     accepted = rows.filter(~is_quarantined).select(customers.columns)

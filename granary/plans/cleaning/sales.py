@@ -16,7 +16,7 @@ from granary.operators.dedup import first_per_key
 from granary.operators.missing import handle_missing
 from granary.operators.quality import completeness, uniqueness
 from granary.operators.validation import validation_report
-from granary.session import run_together, spill_to_table
+from granary.session import checkpoint_table, run_together
 from granary.sinks.formats import CSV
 from granary.sinks.output import Output
 from granary.sources.delimited import read_delimited
@@ -54,13 +54,15 @@ def clean_sales(
     files = read_delimited(choose_files(read_table(spark, input_dir, "landing_files"), "sales"))
     first_seen = first_per_key(files.typed_records(SALES_SCHEMA), ["transaction_id"], ["file_path", "record_no"])
     gaps = {"customer_name": "constant:Guest", "price": "median", "sale_date": "drop"}
-    kept = handle_missing(spill_to_table(first_seen), gaps).filter(in_range("price", low=MIN_PRICE))
+    kept = handle_missing(checkpoint_table(first_seen), gaps).filter(in_range("price", low=MIN_PRICE))
     total = F.col("price") * F.col("quantity")
     sales = kept.select(
         "transaction_id",
         strip("customer_name").alias("customer_name"),
         F.lower("product_name").alias("product_name"),
-        *("quantity", "price", "sale_date"),
+        "quantity",
+        "price",
+        "sale_date",
         total.alias("total"),
         F.month("sale_date").alias("sale_month"),
         bin_label(total, *TOTAL_CLASSES, right=False).alias("amount_category"),

@@ -19,7 +19,7 @@ from granary.operators.dedup import first_per_key
 from granary.operators.schema import conform
 from granary.plans.extraction.files import USER_CSV_SCHEMA, USER_JSON_SCHEMA, json_user_columns
 from granary.plans.warehouse.model import latest_states
-from granary.session import materialize, run_together, spill_to_table
+from granary.session import checkpoint, checkpoint_table, run_together
 from granary.sinks.formats import CSV, JSON, FileFormat
 from granary.sinks.output import Output
 from granary.sinks.reconcile import reconcile
@@ -106,7 +106,7 @@ def user_catalog_merge(spark: SparkSession, input_dir: str, output_dir: str | No
 
     The catalogue is written as ``user_catalog_json`` and ``user_catalog_csv``, and both are checked.
     """
-    catalog = merge_user_records(spark, input_dir, lambda records: spill_to_table(_best_records(records)))
+    catalog = merge_user_records(spark, input_dir, lambda records: checkpoint_table(_best_records(records)))
     output = Output(spark, output_dir)
 
     def export(file_format: FileFormat) -> None:
@@ -130,7 +130,7 @@ def user_catalog_statistics(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, domains: int = 5
 ) -> DataFrame:
     """Count the catalogue's users in all, by the source they are credited to, and in the commonest email domains."""
-    counts = merge_user_records(spark, input_dir, lambda records: materialize(_user_counts(records)))
+    counts = merge_user_records(spark, input_dir, lambda records: checkpoint(_user_counts(records)))
     by_source = counts.filter(F.col("statistic") == "source")
     total = by_source.agg(as_rows([{"statistic": "total", "label": "all", "users": or_zero(F.sum("users"))}]))
     commonest = counts.filter(F.col("statistic") == "domain").orderBy(F.desc("users"), "label").limit(domains)

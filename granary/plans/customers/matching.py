@@ -19,7 +19,7 @@ from granary.operators.graph import connected_components, edges_of_shared_keys
 from granary.operators.groups import with_group_figures
 from granary.operators.joins import lookup
 from granary.plans.conventions import COUNTRY_CODE, POSSIBLE_AGES
-from granary.session import spill_to_table
+from granary.session import checkpoint_table
 from granary.sinks.output import Output
 from granary.sources.tables import read_table
 
@@ -97,8 +97,10 @@ def with_canonical_country(accounts: DataFrame, aliases: Mapping[str, str]) -> D
     """
     known_as = {alias.lower(): country.lower() for alias, country in aliases.items()}
     untitled = F.regexp_replace(fold("country"), COUNTRY_TITLE, "")
-    counts = spill_to_table(accounts.groupBy("country").count())
-    spellings, name = counts.withColumn("name", empty_to_null(replace_values(untitled, known_as))), F.col("name")
+    counts = checkpoint_table(accounts.groupBy("country").count())
+    spellings = counts.withColumn("name", empty_to_null(replace_values(untitled, known_as)))
+    name = F.col("name")
+    # Every spelling claims its own name and its codes. Full names beat codes, and then the commoner spelling wins.
     codes = [F.left(name, F.lit(length)) for length in range(2, COUNTRY_CODE_LENGTH + 1)]
     claim = F.struct(F.length(name) <= COUNTRY_CODE_LENGTH, -F.col("count"), strip("country").alias("spelling"))
     claims = spellings.select(F.explode(F.array(name, *codes)).alias("claimed"), claim.alias("claim"))
@@ -188,7 +190,7 @@ def fuzzy_customer_matching(
     merged records, and ``person_accounts`` the ``person_id`` of every input row.
     """
     rows = read_table(spark, input_dir, "customers_text")
-    accounts = spill_to_table(_comparable_accounts(rows, country_aliases or {}))
+    accounts = checkpoint_table(_comparable_accounts(rows, country_aliases or {}))
     edges = _similar_name_edges(accounts).union(_exact_edges(accounts, EXACT_EVIDENCE))
     matched = connected_components(accounts, "row_id", edges).withColumnRenamed("cluster_id", "person_id")
     output = Output(spark, output_dir)

@@ -15,7 +15,7 @@ from granary.jobs import REPORTING_DATE, job
 from granary.operators.dedup import first_per_key
 from granary.operators.quantiles import with_quintile_scores
 from granary.operators.schema import convert_types
-from granary.session import spill_to_table
+from granary.session import checkpoint_table
 from granary.sinks.output import Output
 from granary.sources.tables import read_table
 
@@ -75,7 +75,7 @@ def rfm_segments(
     )
     merits = {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
     segments = {"Champions": F.least(*merits) >= CHAMPION_SCORE, "Lost": F.col("r_score") == 1}
-    scored = with_quintile_scores(spill_to_table(measured).filter(filled("recency")), merits).withColumns(
+    scored = with_quintile_scores(checkpoint_table(measured).filter(filled("recency")), merits).withColumns(
         {
             "rfm_score": F.concat_ws("", *merits),
             "rfm_total": total_of(map(F.col, merits)),

@@ -11,7 +11,7 @@ from granary.functions.json_values import is_object
 from granary.functions.numbers import money
 from granary.jobs import job
 from granary.plans.warehouse.model import latest_orders_where, latest_states
-from granary.session import spill_to_table
+from granary.session import checkpoint_table
 from granary.sinks.output import Output
 from granary.sources.bookmarks import BookmarkedSource
 from granary.sources.documents import DOCUMENT, document_fields, with_document
@@ -85,7 +85,7 @@ def bookmark_payments_extract(
     source = BookmarkedSource(Output(spark, output_dir), "payments", "updated_at")
     payments = typed_payments(read_payloads(spark, input_dir, "payments"))
     if earlier_runs:
-        payments = spill_to_table(payments)
+        payments = checkpoint_table(payments)
     for moment in _runs_to_do(source, earlier_runs):
         source.extract(payments.filter(in_window("extraction_date", None, moment)).drop("extraction_date"))
     return _runs_first(source.landing.read())

@@ -65,8 +65,14 @@ def weather_daily_summary(spark: SparkSession, input_dir: str, output_dir: str |
         avg_humidity=ratio(F.aggregate(humidities, F.lit(0.0), lambda total, value: total + value), F.size(humidities)),
     )
     summaries = current.join(forecasts, ["city", "summary_date"], "left").select(
-        *("city", "summary_date", "current_temperature", "min_temperature", "max_temperature", "avg_humidity"),
-        *("description", *alerts),
+        "city",
+        "summary_date",
+        "current_temperature",
+        "min_temperature",
+        "max_temperature",
+        "avg_humidity",
+        "description",
+        *alerts,
     )
     return Output(spark, output_dir).save("weather_daily_summary", summaries, JSON)
 

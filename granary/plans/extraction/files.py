@@ -14,7 +14,7 @@ from granary.functions.rules import filled, optional
 from granary.jobs import REPORTING_TIME, job
 from granary.operators.combine import union_by_name
 from granary.operators.dedup import last_per_key
-from granary.session import materialize, spread
+from granary.session import checkpoint, spread
 from granary.sinks.formats import JSON
 from granary.sinks.output import Output
 from granary.sources.codecs import CsvLayout
@@ -28,8 +28,18 @@ USER_CSV_SCHEMA = "user_id bigint, email string, full_name string, phone string,
 USER_JSON_SCHEMA = "id bigint, name string, email string, phone string, address struct<city:string>"
 
 USER_AND_SALES_COLUMNS = (
-    *("user_id", "email", "full_name", "phone", "city"),
-    *("transaction_id", "customer_name", "product_name", "quantity", "price", "sale_date", "payment_method"),
+    "user_id",
+    "email",
+    "full_name",
+    "phone",
+    "city",
+    "transaction_id",
+    "customer_name",
+    "product_name",
+    "quantity",
+    "price",
+    "sale_date",
+    "payment_method",
 )
 
 # The names under which a sales file may keep its time, in order of preference.
@@ -137,7 +147,7 @@ def zip_member_scan(
     Archives that are broken or empty, or whose member cannot be read, are listed in ``unreadable_archives``.
     """
     name = F.col("member_name")
-    members = materialize(unzip_member(_landed(spark, input_dir, "archives"), member))
+    members = checkpoint(unzip_member(_landed(spark, input_dir, "archives"), member))
     is_csv, is_json = name.endswith(".csv"), name.endswith(".json")
     tables = read_delimited(members.filter(is_csv), CsvLayout(delimiter=","))
     documents = with_file_document(members.filter(is_json))
@@ -185,7 +195,10 @@ def recent_catalog_products(
     newest = [day for (day,) in feed.select("file_date").distinct().orderBy(F.desc("file_date")).take(files)]
     recent = feed.filter(F.col("file_date").isin([day for day in newest if (newest[0] - day).days <= days]))
     return last_per_key(recent.filter(filled("product_id")), ["product_id"], ["file_date", "row_id"]).select(
-        *("product_id", "file_date", "product_name", "category"),
+        "product_id",
+        "file_date",
+        "product_name",
+        "category",
         money("price").alias("price"),
         "stock_quantity",
         is_true(F.col("stock_quantity") < low_stock_below).alias("low_stock"),

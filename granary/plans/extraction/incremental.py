@@ -13,7 +13,7 @@ from granary.jobs import job
 from granary.operators.combine import union_by_name
 from granary.operators.joins import changed_rows, lookup, related_rows, unrelated_rows
 from granary.plans.warehouse.model import latest_orders_where, latest_states, orders_of_days
-from granary.session import materialize, run_together, spill_to_table
+from granary.session import checkpoint, checkpoint_table, run_together
 from granary.sinks.formats import CSV, JSON
 from granary.sinks.merge import replace_groups, replace_whole_partitions
 from granary.sinks.output import Output
@@ -64,14 +64,14 @@ def daily_incremental_extract(
     """
     output, days = Output(spark, output_dir), DayRange(first_day, last_day)
     states = read_table(spark, input_dir, "shop_orders").withColumn("extract_date", F.to_date("order_date"))
-    orders = spill_to_table(orders_of_days(states, days).filter(filled("order_date")))
+    orders = checkpoint_table(orders_of_days(states, days).filter(filled("order_date")))
     file_days = DayRange(first_day and first_day - timedelta(look_back_days), last_day)
     feed = read_table(spark, input_dir, "product_feed").filter(file_days.holds("file_date"))
 
     def dates_of(order_rows: DataFrame) -> DataFrame:
         return order_rows.select("extract_date").union(feed.select("file_date")).filter(days.holds("extract_date"))
 
-    dates, replaced = materialize(dates_of(orders).distinct()), dates_of(states)
+    dates, replaced = checkpoint(dates_of(orders).distinct()), dates_of(states)
     products = _for_each_extract(feed, dates, look_back_days)
     counts = _for_each_extract(feed.groupBy("file_date", "category").count(), dates, look_back_days)
     by_day = partial(output.table, partition_by="extract_date", file_format=CSV)

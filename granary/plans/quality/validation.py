@@ -124,8 +124,14 @@ def order_rule_checks(
         .transform(with_foreign_key_flag, "customer_id", customers, "customer_id", "customer_exists")
         .transform(with_foreign_key_flag, "product_id", products, "product_id", "product_exists")
         .select(
-            *("row_id", "status_allowed", "amount_positive", "order_unique", "customer_exists", "product_exists"),
-            *("delivery_after_order", "not_in_future"),
+            "row_id",
+            "status_allowed",
+            "amount_positive",
+            "order_unique",
+            "customer_exists",
+            "product_exists",
+            "delivery_after_order",
+            "not_in_future",
         )
     )
     outcomes = {name: F.col(name) for name in flagged.drop("row_id").columns}

@@ -43,8 +43,9 @@ def feedback_sentiment_score(spark: SparkSession, input_dir: str, test_from: dat
         "train": is_usable & in_window("feedback_date", None, test_from),
         "test": is_usable & in_window("feedback_date", test_from, None),
     }
+    documents = read_table(spark, input_dir, "feedback_docs")
     reviews = (
-        spread(read_table(spark, input_dir, "feedback_docs"))
+        spread(documents.select("feedback_id", "rating", "comment_text", "feedback_date"))
         .withColumn("label", first_label({1: rating >= POSITIVE_RATING, 0: rating <= NEGATIVE_RATING}))
         .withColumn("data_split", first_label(splits, "other"))
     )

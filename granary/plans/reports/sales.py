@@ -29,7 +29,7 @@ from granary.plans.warehouse.model import (
     customer_states,
     read_orders,
 )
-from granary.session import materialize
+from granary.session import checkpoint
 from granary.sinks.output import Output
 from granary.sources.tables import read_table
 
@@ -134,7 +134,7 @@ def sales_dashboard_breakdowns(
         .groupBy("panel", "label")
         .agg(F.count_distinct("order_id"), F.sum("quantity"), money_sum("total_price"))
     )
-    totals = materialize(by_buyer.union(by_goods).toDF("panel", "label", "order_count", "units", "revenue"))
+    totals = checkpoint(by_buyer.union(by_goods).toDF("panel", "label", "order_count", "units", "revenue"))
     is_ranking = F.col("panel").isin("customer", "product")
     order = [F.desc("revenue"), F.col("label").cast("bigint")]
     leaders = top_per_group(totals.filter(is_ranking), ["panel"], order, top, "rank").drop("rank")

@@ -22,7 +22,7 @@ from granary.plans.warehouse.facts import (
 )
 from granary.plans.warehouse.kpis import KPI_ORDER_COLUMNS, store_invalid_orders, store_kpis
 from granary.plans.warehouse.model import read_orders, validate_orders
-from granary.session import run_together, spill_to_table
+from granary.session import checkpoint_table, run_together
 from granary.sinks.merge import upsert
 from granary.sinks.output import Output
 from granary.sources.tables import read_table
@@ -81,7 +81,7 @@ def daily_warehouse_run(
     all_states = read_table(spark, input_dir, "shop_orders")
     order_states = all_states.filter(days.holds("order_date"))
     reviews = read_table(spark, input_dir, "feedback_docs").filter(days.holds("feedback_date"))
-    orders = spill_to_table(read_orders(spark, input_dir, *KPI_ORDER_COLUMNS, "payment_method", days=days))
+    orders = checkpoint_table(read_orders(spark, input_dir, *KPI_ORDER_COLUMNS, "payment_method", days=days))
     run_together(
         spark,
         partial(load_dimensions, input_dir, output),

@@ -102,14 +102,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, shared_folder(spark)).make_temporary_folder() + "/data"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it in the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def spill_to_table(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, so that Spark knows the true size and can prune columns.
+def checkpoint_table(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so that Spark knows the true size and can prune columns.
 
     Loops use this form: a checkpoint inherits its plan's size estimate, which explodes pass by pass.
     """

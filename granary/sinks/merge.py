@@ -15,7 +15,7 @@ from granary.functions.dates import month_key_of
 from granary.operators.dedup import first_per_key
 from granary.operators.joins import lookup, related_rows, unrelated_rows
 from granary.operators.versions import History, assign_surrogate_keys
-from granary.session import spill_to_table
+from granary.session import checkpoint_table
 from granary.sinks.table import NULL_PARTITION, Load, StoredTable
 
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
@@ -29,7 +29,7 @@ def upsert(table: StoredTable, batch: DataFrame, keys: Sequence[str], resolve: R
     """
     if not table.exists():
         return table.replace(batch)
-    keys, batch = list(keys), spill_to_table(batch)
+    keys, batch = list(keys), checkpoint_table(batch)
     touched = table.partitions_of(table.read().join(batch, keys, "left_semi"))
     stored = table.read(touched)
     resolved = resolve(stored.join(batch, keys, "left_semi"), batch) if resolve else batch
@@ -57,7 +57,7 @@ def replace_groups(table: StoredTable, rows: DataFrame, group: ColumnOrName, loa
     """
     if not table.exists():
         return table.replace(rows)
-    values = spill_to_table(loaded.toDF("_group").distinct())
+    values = checkpoint_table(loaded.toDF("_group").distinct())
 
     def matched(stored: DataFrame, how: Literal["left_semi", "left_anti"]) -> DataFrame:
         grouped = stored.withColumn("_group", as_column(group))

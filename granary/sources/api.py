@@ -19,7 +19,7 @@ from granary.operators.dedup import last_per_key
 from granary.operators.graph import walk_chains
 from granary.operators.joins import lookup
 from granary.operators.schema import as_struct
-from granary.session import spill_to_table
+from granary.session import checkpoint_table
 from granary.sources.documents import DOCUMENT, explode_records, records_of_page, with_document
 from granary.sources.http import Fetch, Retries, fetch_batches
 
@@ -46,7 +46,7 @@ def numbered_page_records(
     call, page = "request_id", F.col("page_no")
     responses = responses.filter(filled(call) & in_range(page, 1, max_pages))
     sized = with_document(responses, "body").select(call, page, "payload_id", _page_size(key).alias("records"))
-    pages = last_per_key(sized, [call, "page_no"], ["payload_id"])
+    pages = checkpoint_table(last_per_key(sized, [call, "page_no"], ["payload_id"]))
     announced = pages.filter(F.col("records") >= page_size).select(call, (page.cast("bigint") + 1).alias("page_no"))
     stranded = pages.filter(page > 1).join(announced, [call, "page_no"], "left_anti")
     ends = stranded.groupBy(call).agg(F.min(page).alias("_end"))
@@ -66,7 +66,7 @@ def cursor_pages(responses: DataFrame, key: str = DATA_KEY) -> DataFrame:
     parsed = with_document(responses.filter(filled("request_id")), "body").select(
         *address, "payload_id", token.alias("token"), F.array_size(json_list(member(DOCUMENT, key))).alias("records")
     )
-    pages = last_per_key(parsed, address, ["payload_id"]).filter(F.col("records") > 0)
+    pages = checkpoint_table(last_per_key(parsed, address, ["payload_id"])).filter(F.col("records") > 0)
     targets = pages.select(*address, "payload_id").toDF("request_id", "token", "next_payload_id")
     links = lookup(pages, targets, ["request_id", "token"])
     walked = walk_chains(links, "payload_id", "next_payload_id", F.col("page_cursor").isNull(), "records")
@@ -103,7 +103,7 @@ def fetch_numbered_pages(
     page, waves, pages = F.col("page_no"), [], range(1, 3)
     while not waves or not calls.isEmpty():
         responses = with_document(_fetch_wave(calls, pages, fetch, retries, connections), "body")
-        wave = spill_to_table(responses.withColumn("records", _page_size(key)).drop(DOCUMENT))
+        wave = checkpoint_table(responses.withColumn("records", _page_size(key)).drop(DOCUMENT))
         ends = wave.filter(F.col("records") < page_size).groupBy("request_id").agg(F.min(page).alias("_end"))
         marked, goes_on = lookup(wave, ends, ["request_id"]), F.col("_end").isNull()
         waves.append(marked.filter(goes_on | (page <= F.col("_end"))).drop("_end"))

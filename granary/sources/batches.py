@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.dates import DayRange
-from granary.session import materialize
+from granary.session import checkpoint
 from granary.sinks.merge import upsert
 from granary.sinks.table import StoredTable
 
@@ -40,7 +40,7 @@ def load_from_first_change(
     present = by_day.agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64(*extracts.columns)).alias("checksum"))
     first_change = None
     if digests.exists():
-        present = materialize(present)
+        present = checkpoint(present)
         first_change = present.subtract(digests.read()).agg(F.min("day")).first()[0]
         if first_change is None:
             return

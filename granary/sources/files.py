@@ -10,7 +10,7 @@ from granary.functions.text import strip
 from granary.operators.ordering import with_position
 from granary.operators.schema import as_struct, flatten_structs, require_columns
 from granary.operators.validation import Split
-from granary.session import materialize
+from granary.session import checkpoint
 
 ROW_ID = "row_id"
 
@@ -40,7 +40,7 @@ def read_csv(
     reader = spark.read.schema(as_text).options(**options, enforceSchema=False, columnNameOfCorruptRecord=_LINE)
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     # Spark notices a wrong field count only while it parses all columns, so the parse is done once and kept.
-    lines = materialize(reader.csv(path).withColumn("_place", place))
+    lines = checkpoint(reader.csv(path).withColumn("_place", place))
 
     def typed(field: StructField) -> Column:
         text, data_type = quoted(field.name), field.dataType.simpleString()

@@ -16,7 +16,7 @@ from granary.functions.parsing import parse_date
 from granary.functions.rules import matches
 from granary.operators.ordering import with_position
 from granary.operators.schema import as_struct
-from granary.session import materialize, spread
+from granary.session import checkpoint, spread
 from granary.sources import codecs
 
 DATE_PLACEHOLDER = "{date}"
@@ -95,7 +95,7 @@ def file_manifest(files: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("data_lines"),
     )
-    return with_position(materialize(described), [F.desc("modified_at"), "file_path"], "newest_rank", ["folder"])
+    return with_position(checkpoint(described), [F.desc("modified_at"), "file_path"], "newest_rank", ["folder"])
 
 
 def decode_files(files: DataFrame, decode: Callable[[str, bytes], Iterable[dict]], schema: str) -> DataFrame:

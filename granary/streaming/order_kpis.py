@@ -8,14 +8,19 @@ from granary.jobs import job
 from granary.operators.dedup import last_per_key
 from granary.plans.warehouse.kpis import KPI_ORDER_COLUMNS, daily_order_figures
 from granary.plans.warehouse.model import validate_orders
-from granary.session import materialize
+from granary.session import checkpoint
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
 from granary.streaming.runner import StreamingRun
 
 KPI_COLUMNS = (
-    *("analytics_date", "total_orders", "total_revenue", "avg_order_value"),
-    *("orders_delivered", "orders_cancelled", "unique_customers"),
+    "analytics_date",
+    "total_orders",
+    "total_revenue",
+    "avg_order_value",
+    "orders_delivered",
+    "orders_cancelled",
+    "unique_customers",
 )
 
 
@@ -47,7 +52,7 @@ def update_daily_kpis(changed_orders: DataFrame, output: Output, number: int) ->
     their order has left. A day's figures then follow from that day's entries alone.
     """
     journal, kpis = output.monthly_table("order_journal", "filed_under"), _kpi_table(output)
-    entries = materialize(changed_orders.select("order_id", "state.*", F.explode("days").alias("filed_under")))
+    entries = checkpoint(changed_orders.select("order_id", "state.*", F.explode("days").alias("filed_under")))
     journal.append(entries)
     days = entries.agg(F.collect_set("filed_under")).first()[0]
     filed = journal.read(map(month_key_of, days)).filter(F.col("filed_under").isin(days))
