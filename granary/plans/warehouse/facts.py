@@ -55,9 +55,13 @@ def _customer_keys(output: Output) -> DataFrame:
     return customer_dimension(output).read().select("customer_id", "effective_date", "customer_key", "email")
 
 
-def keyed_order_lines(output: Output, items: DataFrame, orders: DataFrame) -> Split:
+def keyed_order_lines(output: Output, items: DataFrame, orders: DataFrame, products_as_of_order: bool = False) -> Split:
     """The items, bound to their orders and to the stored dimensions."""
-    products = product_dimension(output).read().filter("is_current").select("product_id", "product_key", "price")
+    versions, columns = product_dimension(output).read(), ["product_id", "product_key", "price"]
+    if products_as_of_order:
+        products = versions.select(*columns, "effective_date")
+    else:
+        products = versions.filter("is_current").select(columns)
     return bind_order_lines(items, orders, _customer_keys(output), products)
 
 
@@ -121,16 +125,18 @@ def fact_orders_load(
     output_dir: str | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
+    products_as_of_order: bool = False,
 ) -> DataFrame:
     """Load one fact per order line into ``fact_orders``, replacing the loaded days, and return those facts.
 
     A fact points to the customer as they were on the order's day, so a later move never shifts earlier
-    revenue, and to the product as it is now. Both dimensions are brought up to date first.
+    revenue, and to the product as it is now, unless ``products_as_of_order`` is set. Both dimensions are
+    brought up to date first.
     """
     output, days = Output(spark, output_dir), DayRange(first_day, last_day)
     load_dimensions(input_dir, output)
     orders = read_orders(spark, input_dir, "customer_id", "status", "payment_method", days=days)
-    lines = keyed_order_lines(output, items_of_days(spark, input_dir, orders, days), orders)
+    lines = keyed_order_lines(output, items_of_days(spark, input_dir, orders, days), orders, products_as_of_order)
     store_order_facts(output, order_facts(lines.accepted), orders, read_table(spark, input_dir, "shop_orders"), days)
     return stored_order_facts(output, days)
 

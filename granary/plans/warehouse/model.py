@@ -120,14 +120,19 @@ def bind_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def bind_order_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> Split:
-    """Join each item to its order, to the customer version of the order's day and to the current product.
+    """Join each item to its order, to the customer version of the order's day and to its product.
 
-    ``customers`` has the versions and ``products`` one row per product. Items that miss one of these, or
-    the calendar, are rejected with the first ``reason`` that applies. Customers are looked up per order,
-    before the much larger item table comes in.
+    ``products`` has one row per product, or versions with an ``effective_date`` to bind as of the order's day.
+    Items that miss one of these, or the calendar, are rejected with the first ``reason`` that applies.
+    Customers are looked up per order, before the much larger item table comes in.
     """
-    catalogue = broadcast_if_small(products).withColumn("is_listed", F.lit(True))
-    lines = lookup(lookup(items, bind_orders(orders, customers), ["order_id"]), catalogue, ["product_id"])
+    ordered = lookup(items, bind_orders(orders, customers), ["order_id"])
+    catalogue = products.withColumn("is_listed", F.lit(True))
+    if PRODUCTS.start in products.columns:
+        versions = catalogue.withColumnRenamed(PRODUCTS.start, "listed_on")
+        lines = as_of_lookup(ordered, versions, "product_id", "order_day", "listed_on")
+    else:
+        lines = lookup(ordered, broadcast_if_small(catalogue), ["product_id"])
     requirements = {
         "no_order": filled("order_day"),
         "no_customer_version": filled("effective_date"),

@@ -17,20 +17,29 @@ ROW_ID = "row_id"
 _LINE = "_malformed_line"
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str,
     delimiter: str = ",",
     encoding: str = "utf-8",
-    multi_line: bool = False,
+    multi_line: bool | None = None,
 ) -> Split:
     """Read CSV files that share a header, taking the schema's columns by name.
 
     A missing file or column is an error. Lines with another number of fields are rejected, and a value that
-    does not fit its type is null. Rows get a ``row_id`` in reading order unless the files have one. Set
-    ``multi_line`` if quoted fields hold line breaks; a file can then no longer be split among tasks.
+    does not fit its type is null. Rows get a ``row_id`` in reading order unless the files have one.
+
+    Files can be split among tasks only if no quoted field holds a line break. Say so with ``multi_line`` to
+    save the scan that finds out.
     """
+    if multi_line is None:
+        multi_line = _has_quoted_line_breaks(spark, path)
     options = {"header": True, "sep": delimiter, "encoding": encoding, "escape": '"', "multiLine": multi_line}
     wanted = [field for field in as_struct(schema) if field.name != ROW_ID]
     headed = spark.read.options(**options).csv(path)

@@ -83,6 +83,17 @@ def test_a_catalogue_file_that_comes_late_still_reaches_the_facts(spark, tmp_pat
     assert customer_dimension(output).folders() == customer_files
 
 
+def test_facts_can_be_reloaded_with_the_product_of_the_orders_day(spark, tmp_path, output):
+    feed = [{"row_id": day, "product_id": 1, "file_date": date(2025, 1, day), "price": Decimal(day)} for day in (2, 4)]
+    write_table(tmp_path, "shop_customers", [{"customer_id": 1, "extracted_at": datetime(2025, 1, 1)}])
+    write_table(tmp_path, "product_feed", feed)
+    write_table(tmp_path, "order_items", [{"item_id": day, "order_id": day, "product_id": 1} for day in (1, 3)])
+    folder = write_table(tmp_path, "shop_orders", [order(day, day=day, seen=9) for day in (1, 3)])
+    for as_of_order, prices in [(False, [(1, 4), (3, 4)]), (True, [(3, 2)])]:
+        facts = fact_orders_load(spark, folder, output.path, products_as_of_order=as_of_order)
+        assert_same_rows(facts.select("item_id", "catalog_price"), prices)
+
+
 def test_kpis_of_other_days_stay_and_an_emptied_day_goes(spark, tmp_path, output):
     extracts = {
         "first": [order(1, day=1, seen=1), order(2, day=2, seen=2), order(3, day=1, seen=1, status="lost")],

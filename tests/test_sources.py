@@ -1,5 +1,6 @@
 """Files, databases, APIs and bookmarks as sources. The damaged inputs are made up for the tests."""
 
+import csv
 import gzip
 import io
 import json
@@ -27,7 +28,8 @@ from granary.sources.documents import flatten_documents
 from granary.sources.files import read_json
 from granary.sources.http import Retries, fetch_with_retries
 from granary.sources.tables import read_table
-from tests.support import assert_same_rows, final_plan, write_table
+from granary.statements import statement
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, table_rows, write_table
 
 
 def test_a_missing_column_stops_a_read_unless_it_can_be_derived(spark, tmp_path):
@@ -60,6 +62,16 @@ def test_customers_are_cleaned_from_csv_files_in_an_old_code_page(spark, tmp_pat
     assert_same_rows(output.table("clean_customers_summary").read(), [(3, 2, 1, 1, 11)])
 
 
+def test_orders_from_csv_with_quoted_line_breaks_equal_those_from_the_table(spark, data_sets, tmp_path):
+    orders = table_rows(data_sets["awkward"], "orders_raw")
+    with gzip.open(tmp_path / "orders.csv.gz", "wt", encoding="utf-8-sig", newline="") as file:
+        writer = csv.DictWriter(file, orders[0], delimiter="|")
+        writer.writeheader()
+        writer.writerows(orders)
+    features = order_features(spark, "", csv_path=str(tmp_path), delimiter="|")
+    assert_matches_sql(features, data_sets["awkward"], statement("order_features"))
+
+
 def test_a_missing_csv_input_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         order_features(spark, "", str(tmp_path), csv_path=str(tmp_path / "absent.csv"))

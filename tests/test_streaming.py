@@ -30,7 +30,8 @@ def test_order_states_correct_the_days_they_leave_and_enter(spark, tmp_path):
     moved, stale = order(1, day=2, seen=6, status="delivered"), order(2, day=3, seen=4)
     write_table(tmp_path, "shop_orders", [moved, stale, order(2, day=4, seen=9, status="lost")], "second")
     with stopping_before("live_daily_kpis"):
-        stream_daily_kpi_upsert(spark, folder, output.path)
+        stream_daily_kpi_upsert(spark, folder, output.path, poll_seconds=1)
+    assert not spark.streams.active
     figures = ["analytics_date", "total_orders", "orders_delivered", "unique_customers"]
     assert_same_rows(stream_daily_kpi_upsert(spark, folder, output.path).select(figures), [(date(2025, 1, 2), 2, 1, 1)])
     assert output.table("rejected_order_states").read().count() == 1
