@@ -57,6 +57,15 @@ def related_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
+def related_by_id(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """:func:`related_rows` for ids that rise with time, when ``other`` is a slice of time.
+
+    The range of the wanted ids is looked up first and reaches the scan, which then skips most of the table.
+    """
+    lowest, highest = other.agg(F.min(key), F.max(key)).first()
+    return related_rows(rows.filter(F.col(key).between(F.lit(lowest), F.lit(highest))), other, [key])
+
+
 def unrelated_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that :func:`related_rows` leaves out."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")

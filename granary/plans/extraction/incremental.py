@@ -11,7 +11,7 @@ from granary.functions.numbers import mean, money_sum
 from granary.functions.rules import filled
 from granary.jobs import job
 from granary.operators.combine import union_by_name
-from granary.operators.joins import changed_rows, lookup, related_rows, unrelated_rows
+from granary.operators.joins import changed_rows, related_by_id, related_rows, unrelated_rows
 from granary.plans.warehouse.model import latest_orders_where, latest_states, orders_of_days
 from granary.session import checkpoint, checkpoint_table, run_together
 from granary.sinks.formats import CSV, JSON
@@ -103,7 +103,7 @@ def order_window_extract(
     in_time = latest_orders_where(read_table(spark, input_dir, "shop_orders"), in_window("order_date", *window))
     orders = output.save("window_orders", in_time)
     buyers = related_rows(read_table(spark, input_dir, "shop_customers"), orders, ["customer_id"])
-    lines = lookup(read_table(spark, input_dir, "order_items"), orders.select("order_id"), ["order_id"], "left_semi")
+    lines = related_by_id(read_table(spark, input_dir, "order_items"), orders, "order_id")
     customers, items = run_together(
         spark,
         partial(output.save, "window_customers", latest_states(buyers, "customer_id")),

@@ -11,7 +11,7 @@ from granary.functions.rules import optional
 from granary.functions.text import empty_to_null
 from granary.jobs import job
 from granary.operators.dedup import last_per_key
-from granary.operators.joins import as_of_lookup, lookup, related_rows, unrelated_rows
+from granary.operators.joins import as_of_lookup, lookup, related_by_id, unrelated_rows
 from granary.operators.validation import Split
 from granary.plans.warehouse.dimensions import (
     catch_up_customers,
@@ -48,7 +48,7 @@ def items_of_days(spark: SparkSession, input_dir: str, orders: DataFrame, days:
     valid_states = validate_orders(read_table(spark, input_dir, "shop_orders")).accepted
     created = items.filter(optional("created_at", days.holds("created_at")))
     orphans = unrelated_rows(created, valid_states, ["order_id"])
-    return related_rows(items, orders, ["order_id"]).unionByName(orphans)
+    return related_by_id(items, orders, "order_id").unionByName(orphans)
 
 
 def _customer_keys(output: Output) -> DataFrame:
@@ -98,7 +98,7 @@ def store_order_facts(
 
     replaced = days_of(order_states.filter(days.holds("order_date"))) if table.exists() else set()
     if table.exists() and days.is_bounded:
-        former_days = days_of(related_rows(order_states, orders, ["order_id"])) - replaced
+        former_days = days_of(related_by_id(order_states, orders, "order_id")) - replaced
         facts = facts.unionByName(unrelated_rows(table.read(former_days), orders, ["order_id"]))
         replaced |= former_days
     table.replace_partitions(facts, replaced)

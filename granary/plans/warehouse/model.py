@@ -12,7 +12,7 @@ from granary.functions.parsing import parse_local_time
 from granary.functions.rules import filled, in_range, one_of
 from granary.functions.text import digits, empty_to_null, fold, strip, title_case
 from granary.operators.dedup import last_per_key
-from granary.operators.joins import as_of_lookup, broadcast_if_small, lookup, related_rows
+from granary.operators.joins import as_of_lookup, broadcast_if_small, lookup, related_by_id
 from granary.operators.schema import conform
 from granary.operators.validation import Split, split_by_rules
 from granary.operators.versions import DailyHistory
@@ -67,9 +67,9 @@ def latest_orders_where(order_states: DataFrame, condition: Column) -> DataFrame
     """The orders whose latest state meets a condition, such as lying in a time window.
 
     A later state can move an order out of the window, so the condition only picks the candidates; then all
-    their states are compared. Other orders are never shuffled when the candidates are few.
+    their states are compared.
     """
-    candidates = related_rows(order_states, order_states.filter(condition), ["order_id"])
+    candidates = related_by_id(order_states, order_states.filter(condition), "order_id")
     return latest_states(candidates, "order_id").filter(condition)
 
 

@@ -211,7 +211,7 @@ def clean_sales(folder):
     for _, record in _all_records(folder, "sales"):
         firsts.setdefault(record.get("transaction_id"), record)
     prices = {key: _number(record.get("price")) for key, record in firsts.items()}
-    median = statistics.median(float(price) for price in prices.values() if price is not None)
+    median = statistics.median([float(price) for price in prices.values() if price is not None] or [0])
     for key, record in firsts.items():
         price, day = median if prices[key] is None else float(prices[key]), _day(record.get("sale_date"))
         if day and price >= 0.01:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from granary.jobs import all_jobs
 from granary.session import default_settings, get_session
+from granary.sinks.output import Output
 from granary.sources.tables import SCHEMAS
 from tests.awkward_tables import write_awkward_tables
 from tests.support import write_table
@@ -49,18 +50,20 @@ def data_sets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
 @pytest.fixture(scope="session")
 def job_result(
     spark: SparkSession, data_sets: dict[str, str], request: pytest.FixtureRequest
-) -> Callable[[str, str], pa.Table]:
-    """The result of a job on a data set.
+) -> Callable[..., pa.Table]:
+    """The result of a job on a data set, after some number of ``runs`` into one output folder.
 
     On small inputs a job mostly waits for planning, so the jobs of all selected tests run side by side.
     """
     jobs = all_jobs()
     cases = [item.callspec.params for item in request.session.items if "job_result" in item.fixturenames]
 
-    def run(name: str, data_set: str) -> pa.Table:
-        return jobs[name](spark, data_sets[data_set]).toArrow()
+    def run(name: str, data_set: str, runs: int) -> pa.Table:
+        options = {"output_dir": Output(spark).path} if runs > 1 else {}
+        results = [jobs[name](spark, data_sets[data_set], **options) for _ in range(runs)]
+        return results[-1].toArrow()
 
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        wanted = dict.fromkeys((case["name"], case["data_set"]) for case in cases)
-        results = {case: pool.submit(run, *case) for case in wanted}
-    return lambda name, data_set: results[name, data_set].result()
+        wanted = dict.fromkeys((case["name"], case["data_set"], case.get("runs", 1)) for case in cases)
+        finished = {case: pool.submit(run, *case) for case in wanted}
+    return lambda name, data_set, runs=1: finished[name, data_set, runs].result()

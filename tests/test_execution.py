@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from granary import cli
 from granary.jobs import all_jobs
 from granary.operators.groups import top_per_group, with_group_figures
-from granary.operators.joins import broadcast_if_small, lookup
+from granary.operators.joins import broadcast_if_small, lookup, related_by_id
 from granary.plans.extraction.files import legacy_csv_scan
 from granary.plans.reports.orders import kpi_trailing_totals
 from granary.plans.reports.sales import revenue_by_city
 from granary.session import JOB_SETTINGS, default_settings, shared_folder
 from granary.sources.documents import with_document
+from granary.sources.tables import read_table
 from granary.statements import statement
 from tests.support import assert_matches_sql, final_plan
 
@@ -68,6 +69,12 @@ def test_filters_and_columns_reach_the_scan(spark, data_sets):
     assert "StringStartsWith(file_path,legacy/)" in files
 
 
+def test_the_id_range_of_a_slice_reaches_the_scan(spark, data_sets):
+    items, orders = read_table(spark, data_sets["sf0.001"], "order_items"), spark.range(5, 10).toDF("order_id")
+    assert "GreaterThanOrEqual(order_id,5)" in final_plan(related_by_id(items, orders, "order_id"))
+    assert related_by_id(items, orders.limit(0), "order_id").isEmpty()
+
+
 def test_a_star_report_stays_on_the_jvm_and_joins_only_by_equal_keys(spark, data_sets):
     plan = final_plan(revenue_by_city(spark, data_sets["sf0.001"]))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)

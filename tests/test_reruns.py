@@ -1,5 +1,6 @@
 """What jobs store, and what happens when they are repeated, restarted or given only some days."""
 
+import inspect
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from granary.jobs import all_jobs
 from granary.plans.cleaning.repair import customer_error_handling
 from granary.plans.customers.catalog import user_catalog_merge
 from granary.plans.extraction.api import api_payload_landing
@@ -25,8 +27,15 @@ from granary.plans.warehouse.facts import fact_orders_load, stored_order_facts
 from granary.plans.warehouse.kpis import daily_business_analytics
 from granary.sinks.output import Output
 from granary.sources.bookmarks import BookmarkedSource
-from granary.statements import statement
-from tests.support import assert_matches_sql, assert_same_rows, order, stopping_before, table_rows, write_table
+from granary.statements import statement, statement_files
+from tests import brute_force
+from tests.support import assert_matches_sql, assert_same_rows, order, run_sql, stopping_before, table_rows, write_table
+
+WRITING_JOBS = [
+    name
+    for name, job in all_jobs().items()
+    if "output_dir" in inspect.signature(job).parameters and (name in statement_files() or hasattr(brute_force, name))
+]
 
 
 @pytest.fixture
@@ -34,6 +43,14 @@ def output(spark, tmp_path):
     return Output(spark, str(tmp_path / "out"))
 
 
+@pytest.mark.parametrize(("data_set", "runs"), [("sf0.001", 2)])
+@pytest.mark.parametrize("name", WRITING_JOBS)
+def test_a_second_run_into_the_same_folder_gives_the_same_result(job_result, data_sets, name, data_set, runs):
+    folder = data_sets[data_set]
+    expected = run_sql(folder, statement(name)) if name in statement_files() else getattr(brute_force, name)(folder)
+    assert_same_rows(job_result(name, data_set, runs), expected)
+
+
 def test_a_warehouse_loaded_in_ranges_and_restarted_equals_one_loaded_at_once(spark, data_sets, output):
     folder = data_sets["awkward"]
     daily_warehouse_run(spark, folder, output.path, last_day=date(2025, 2, 28))
