@@ -20,6 +20,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Beyond 2000 partitions Spark averages the sizes of shuffle blocks, which would hide hot keys from it.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
+    # Loads, passes and increments repeat their plans; the default cache is too small to keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

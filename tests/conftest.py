@@ -17,6 +17,7 @@ from tests.support import write_table
 JOBS_AT_ONCE = 6
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
