@@ -92,6 +92,7 @@ class DayRange:
 
     @property
     def is_bounded(self) -> bool:
+        """Whether the range leaves any day out."""
         return self.first is not None or self.last is not None
 
     def holds(self, moment: ColumnOrName) -> Column:

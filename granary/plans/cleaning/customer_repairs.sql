@@ -1,3 +1,4 @@
+-- Each raw customer with their errors, repaired values and outcome.
 WITH repaired AS (
     SELECT *,
            concat_ws(',',

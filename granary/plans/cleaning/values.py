@@ -12,6 +12,7 @@ from granary.operators.dedup import mark_survivors
 from granary.operators.missing import fill_gaps, handle_missing
 from granary.operators.reshape import merge_columns, split_column
 from granary.operators.scaling import remove_outliers_iqr, remove_outliers_z_score
+from granary.session import spread
 from granary.sources.tables import read_table
 
 ORDER_GAP_STRATEGIES = {
@@ -77,7 +78,7 @@ def standardize_customer_text(spark: SparkSession, input_dir: str) -> DataFrame:
     forms = {name: standardize("full_name", steps) for name, steps in NAME_FORMS.items()}
     parts = ["first_part", "second_part"]
     return (
-        read_table(spark, input_dir, "customers_raw")
+        spread(read_table(spark, input_dir, "customers_raw"))
         .withColumns({**forms, "stripped_name": strip("full_name")})
         .transform(split_column, "stripped_name", " ", parts)
         .transform(merge_columns, ["full_name", "city"], "label", ", ")

@@ -1,3 +1,4 @@
+-- The email key and the name-and-phone key of each account.
 SELECT row_id, customer_id, lower(@strip(email)) AS address,
        CASE WHEN @is_email(address) THEN [address] END AS email_key,
        CASE WHEN @strip(first_name) <> '' AND @strip(last_name) <> '' AND length(@digits(phone)) >= 10

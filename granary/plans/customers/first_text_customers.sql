@@ -1,3 +1,4 @@
+-- The first row of each id in the all-text customer table, stripped.
 WITH stripped AS (
     SELECT row_id, column_name, nullif(@strip(cell), '') AS cell
     FROM customers_text UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_id, created_at))))

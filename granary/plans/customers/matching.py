@@ -19,7 +19,7 @@ from granary.operators.graph import connected_components, edges_of_shared_keys
 from granary.operators.groups import with_group_figures
 from granary.operators.joins import lookup
 from granary.plans.conventions import COUNTRY_CODE, POSSIBLE_AGES
-from granary.session import checkpoint_table
+from granary.session import checkpoint_table, spread
 from granary.sinks.output import Output
 from granary.sources.tables import read_table
 
@@ -74,7 +74,7 @@ def near_duplicate_customers(spark: SparkSession, input_dir: str) -> DataFrame:
 
     ``master_row_id`` is the first row of the group, to which the others can be merged.
     """
-    accounts = _with_comparable_contacts(read_table(spark, input_dir, "customers_text"))
+    accounts = _with_comparable_contacts(spread(read_table(spark, input_dir, "customers_text")))
     group = {"master_row_id": F.min("row_id"), "group_size": F.count("*")}
     keyed = accounts.filter(filled(*NAME_AND_PHONE))
     grouped = with_group_figures(keyed, NAME_AND_PHONE, group, spread_by=["row_id"], min_rows=2)
@@ -84,7 +84,7 @@ def near_duplicate_customers(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def customer_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group accounts into people through chains, of any length, of a shared email or a shared name and phone."""
-    accounts = _with_comparable_contacts(read_table(spark, input_dir, "customers_text"))
+    accounts = _with_comparable_contacts(spread(read_table(spark, input_dir, "customers_text")))
     edges = _exact_edges(accounts, [("email",), NAME_AND_PHONE])
     return connected_components(accounts.select("row_id"), "row_id", edges)
 
@@ -189,7 +189,7 @@ def fuzzy_customer_matching(
     name, or with the age and one more detail. Placeholder emails and phones are no evidence. ``people`` gets the
     merged records, and ``person_accounts`` the ``person_id`` of every input row.
     """
-    rows = read_table(spark, input_dir, "customers_text")
+    rows = spread(read_table(spark, input_dir, "customers_text"))
     accounts = checkpoint_table(_comparable_accounts(rows, country_aliases or {}))
     edges = _similar_name_edges(accounts).union(_exact_edges(accounts, EXACT_EVIDENCE))
     matched = connected_components(accounts, "row_id", edges).withColumnRenamed("cluster_id", "person_id")

@@ -15,7 +15,7 @@ from granary.jobs import REPORTING_DATE, job
 from granary.operators.dedup import first_per_key
 from granary.operators.quantiles import with_quintile_scores
 from granary.operators.schema import convert_types
-from granary.session import checkpoint_table
+from granary.session import checkpoint_table, spread
 from granary.sinks.output import Output
 from granary.sources.tables import read_table
 
@@ -47,7 +47,7 @@ def customer_text_typed_load(spark: SparkSession, input_dir: str, output_dir: st
     The first row of an id wins, and then the first of an email. A date or number that cannot be converted
     becomes null and never stops the load.
     """
-    rows = first_row_per_customer(read_table(spark, input_dir, "customers_text").drop("created_at"))
+    rows = first_row_per_customer(spread(read_table(spark, input_dir, "customers_text")).drop("created_at"))
     # Rows without an email are not duplicates of each other, so each gets a key of its own.
     email_key = ["email", F.when(F.col("email").isNull(), F.col("row_id"))]
     customers = first_per_key(rows.withColumn("email", F.lower("email")), email_key, ["row_id"])
@@ -64,7 +64,7 @@ def rfm_segments(
     whose figures cannot be read are left out.
     """
     figures = ("last_purchase_date", "total_purchases", "total_amount_spent")
-    texts = read_table(spark, input_dir, "customers_text")
+    texts = spread(read_table(spark, input_dir, "customers_text"))
     rows = first_row_per_customer(texts.select("row_id", "customer_id", *figures))
     scorable = rows.filter(matches("total_purchases", SCORABLE_COUNT) & matches("total_amount_spent", SCORABLE_AMOUNT))
     measured = scorable.select(

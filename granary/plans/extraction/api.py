@@ -11,7 +11,7 @@ from granary.functions.json_values import is_object, json_string
 from granary.functions.rules import filled
 from granary.jobs import REPORTING_DATE, job
 from granary.plans.extraction.files import USER_JSON_SCHEMA, json_user_columns
-from granary.session import run_together
+from granary.session import run_together, spread
 from granary.sinks.formats import JSON, PARQUET
 from granary.sinks.output import Output
 from granary.sinks.reconcile import reconcile
@@ -66,7 +66,7 @@ def api_payload_landing(
     The days appear in ``landed_responses`` all at once or not at all. Days that are there already are
     skipped, or replaced with ``overwrite``.
     """
-    payloads = read_table(spark, input_dir, "raw_payloads").filter(F.col("source_type") == "api")
+    payloads = spread(read_table(spark, input_dir, "raw_payloads").filter(F.col("source_type") == "api"))
     records = F.coalesce(F.array_size(records_of_page(DATA_KEY)), is_object(DOCUMENT).cast("int"))
     responses = with_document(payloads, "body").select(
         "payload_id",

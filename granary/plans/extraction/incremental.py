@@ -13,7 +13,7 @@ from granary.jobs import job
 from granary.operators.combine import union_by_name
 from granary.operators.joins import changed_rows, related_by_id, related_rows, unrelated_rows
 from granary.plans.warehouse.model import latest_orders_where, latest_states, orders_of_days
-from granary.session import checkpoint, checkpoint_table, run_together
+from granary.session import checkpoint, checkpoint_table, run_together, spread
 from granary.sinks.formats import CSV, JSON
 from granary.sinks.merge import replace_groups, replace_whole_partitions
 from granary.sinks.output import Output
@@ -72,7 +72,7 @@ def daily_incremental_extract(
         return order_rows.select("extract_date").union(feed.select("file_date")).filter(days.holds("extract_date"))
 
     dates, replaced = checkpoint(dates_of(orders).distinct()), dates_of(states)
-    products = _for_each_extract(feed, dates, look_back_days)
+    products = _for_each_extract(spread(feed), dates, look_back_days)
     counts = _for_each_extract(feed.groupBy("file_date", "category").count(), dates, look_back_days)
     by_day = partial(output.table, partition_by="extract_date", file_format=CSV)
     summaries = output.table("daily_summaries", file_format=JSON)

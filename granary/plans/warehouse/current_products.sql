@@ -1,3 +1,4 @@
+-- Each product as its newest catalogue file lists it.
 SELECT product_id, nullif(product_name, '') AS product_name, nullif(category, '') AS category, price
 FROM product_feed
 WHERE product_id IS NOT NULL

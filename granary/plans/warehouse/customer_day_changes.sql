@@ -1,3 +1,4 @@
+-- Each customer's normalised state per day, and how it compares with their previous one.
 WITH states AS (
     SELECT customer_id, first_name, last_name,
            nullif(lower(@strip(c.email)), '') AS email,

@@ -1,3 +1,4 @@
+-- The order figures of each day that has valid orders.
 SELECT order_day AS analytics_date, count(*) AS total_orders, sum(total_amount)::DECIMAL(18, 2) AS total_revenue,
        (((sum(total_amount) * 200)::BIGINT + count(*)) // (2 * count(*)) * 0.01)::DECIMAL(18, 2) AS avg_order_value,
        count(*) FILTER (status = 'pending') AS orders_pending,

@@ -1,3 +1,4 @@
+-- The latest state of each customer.
 SELECT *
 FROM shop_customers
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at DESC) = 1

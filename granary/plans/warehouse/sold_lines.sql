@@ -1,3 +1,4 @@
+-- The order lines that become facts, with their order, customer version and current product.
 SELECT i.*, o.order_date, o.order_day, o.status, o.payment_method, c.*, p.product_key, p.category, p.price
 FROM order_items i
 JOIN @valid_orders o ON o.order_id = i.order_id

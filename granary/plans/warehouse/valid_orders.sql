@@ -1,3 +1,4 @@
+-- The latest valid state of each order.
 SELECT *, order_date::DATE AS order_day
 FROM shop_orders
 WHERE order_date IS NOT NULL

@@ -42,6 +42,7 @@ class Load:
 
     @property
     def rows_per_second(self) -> float:
+        """The write's throughput."""
         return self.rows / self.seconds if self.seconds else 0.0
 
 

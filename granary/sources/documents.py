@@ -21,7 +21,6 @@ from granary.functions.json_values import (
     typed_json,
 )
 from granary.operators.schema import as_struct
-from granary.session import spread
 from granary.sources.json_leaves import LEAF_SCHEMA, WRAPPED_TYPES, leaf_batches
 
 DOCUMENT = "document"
@@ -114,4 +113,4 @@ def flatten_documents(df: DataFrame, key: str, text: str) -> DataFrame:
     single deep document hold up the job, so each document is walked once inside an Arrow task.
     """
     schema = StructType([df.schema[key], *as_struct(LEAF_SCHEMA)])
-    return spread(df.select(key, text)).mapInArrow(partial(leaf_batches, schema=to_arrow_schema(schema)), schema)
+    return df.select(key, text).mapInArrow(partial(leaf_batches, schema=to_arrow_schema(schema)), schema)

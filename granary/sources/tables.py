@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from granary.filesystem import Folder
 from granary.operators.schema import as_struct, conform, require_columns
+from granary.session import spread
 
 SCHEMAS = {
     # A customer's state, once for each extract that saw it.
@@ -98,5 +99,5 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, input_dir: str, source_name: str) -> DataFrame:
-    """The landed documents or API responses of one source."""
-    return read_table(spark, input_dir, "raw_payloads").filter(F.col("source_name") == source_name)
+    """The landed documents or API responses of one source, ready to be parsed on all cores."""
+    return spread(read_table(spark, input_dir, "raw_payloads").filter(F.col("source_name") == source_name))
