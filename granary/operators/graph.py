@@ -3,7 +3,6 @@
 Each pass is written to the shared folder, so plans stay small and a lost executor repeats one pass at most.
 """
 
-import itertools
 from collections.abc import Sequence
 from functools import partial
 
@@ -67,11 +66,11 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
     return lookup(nodes, clusters, [node]).withColumns(alone)
 
 
-def _new_arrivals(visits: DataFrame, jumps: DataFrame, span: int) -> DataFrame:
-    """The unvisited nodes that a jump of ``span`` steps reaches from a visited one, at their earliest step."""
-    arrival = F.struct((F.col("step") + span).alias("step"), (F.col("before") + F.col("skipped")).alias("before"))
-    earliest = visits.join(jumps, "node").groupBy(F.col("target").alias("node")).agg(F.min(arrival).alias("arrival"))
-    return earliest.join(visits, "node", "left_anti").select("node", "arrival.*")
+def _extended(visits: DataFrame, jumps: DataFrame, span: int) -> DataFrame:
+    """The visits and all that a jump of ``span`` steps leads to. A node that is reached twice keeps its first step."""
+    onward = visits.join(jumps, "node").select("target", F.col("step") + span, F.col("before") + F.col("skipped"))
+    by_node = visits.union(onward).groupBy("node")
+    return by_node.agg(F.min("step").alias("step"), F.min_by("before", "step").alias("before"))
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:
@@ -90,11 +89,10 @@ def walk_chains(links: DataFrame, node: str, successor: str, is_start: Column, w
     visits = links.filter(is_start).select(node, F.lit(1), F.lit(0)).toDF("node", "step", "before")
     jumps = links.filter(filled(successor)).select(node, successor, F.col(weight).cast("bigint"))
     jumps = jumps.toDF("node", "target", "skipped")
-    for doublings in itertools.count():
-        tables = _new_arrivals(visits, jumps, 2**doublings), _doubled(jumps)
-        arrivals, jumps = run_together(links.sparkSession, *(partial(checkpoint_table, table) for table in tables))
-        if arrivals.isEmpty():
-            break
-        visits = visits.unionByName(arrivals)
+    span = 1
+    while not visits.filter(F.col("step") == span).isEmpty():
+        tables = _extended(visits, jumps, span), _doubled(jumps)
+        visits, jumps = run_together(links.sparkSession, *(partial(checkpoint_table, table) for table in tables))
+        span *= 2
     walked = links.join(visits.withColumnRenamed("node", node), node)
     return walked.withColumn("weight_so_far", F.col("before").cast("bigint") + F.col(weight)).drop("before")
