@@ -47,8 +47,8 @@ class Database:
 
     def write(self, rows: DataFrame, name: str, truncate: bool = False, connections: int = 8) -> None:
         """Bulk-insert rows. With ``truncate`` the table is emptied first, as a staging table is."""
-        options = {"batchsize": INSERT_ROWS, "numPartitions": connections, "truncate": True}
-        writer = rows.write.format("jdbc").options(**options, **self.properties, url=self.url, dbtable=name)
+        options = {"batchsize": INSERT_ROWS, "numPartitions": connections, "truncate": True, **self.properties}
+        writer = rows.write.format("jdbc").options(**options, url=self.url, dbtable=name)
         writer.mode("overwrite" if truncate else "append").save()
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:

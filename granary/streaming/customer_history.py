@@ -1,7 +1,5 @@
 """Keeping a history of customers' contact details current."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +29,12 @@ def update_contact_history(extracts: DataFrame, output: Output, number: int) ->
     states = extracts.select(CONTACTS.key, F.col("extracted_at").alias(CONTACTS.start), *CONTACTS.tracked)
     journal = output.monthly_table("contact_journal", CONTACTS.start)
     journal.append(states)
-    earliest = states.agg(F.min(CONTACTS.start)).first()[0]
-    if earliest is not None:
+    history = _history_table(output)
+    if not history.exists():
+        merge_history(history, CONTACTS, states)
+    elif earliest := states.agg(F.min(CONTACTS.start)).first()[0]:
         since_then = journal.read(months_from(journal, earliest)).filter(in_window(CONTACTS.start, earliest, None))
-        states = related_rows(since_then, states, [CONTACTS.key])
-    merge_history(_history_table(output), CONTACTS, states, earliest.date() if earliest else date.max)
+        merge_history(history, CONTACTS, related_rows(since_then, states, [CONTACTS.key]), earliest.date())
 
 
 @job

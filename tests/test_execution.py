@@ -10,6 +10,7 @@ from granary import cli
 from granary.jobs import all_jobs
 from granary.operators.groups import top_per_group, with_group_figures
 from granary.operators.joins import broadcast_if_small, lookup, related_by_id
+from granary.operators.ordering import with_position
 from granary.plans.extraction.files import legacy_csv_scan
 from granary.plans.reports.orders import kpi_trailing_totals
 from granary.plans.reports.sales import revenue_by_city
@@ -85,6 +86,14 @@ def test_a_document_is_parsed_once(spark):
     assert final_plan(documents).count("parseJson") == 1
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_positions_outlive_the_loss_of_all_shuffle_files(spark):
+    numbered = with_position(spark.range(5000).repartition(4), [F.desc("id")], "place")
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert numbered.filter("id + place = 5000").count() == 5000
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
