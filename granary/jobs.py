@@ -14,7 +14,7 @@ from typing import Concatenate, ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
-from granary.session import JOB_SETTINGS, default_settings
+from granary.session import JOB_SETTINGS, fill_in_settings
 
 # The day on which jobs report unless told otherwise. No job reads the clock to compute a result.
 REPORTING_DATE = date(2025, 7, 1)
@@ -29,12 +29,15 @@ P = ParamSpec("P")
 def job(
     function: Callable[Concatenate[SparkSession, P], DataFrame],
 ) -> Callable[Concatenate[SparkSession, P], DataFrame]:
-    """Offer a function on the command line, and run it with the job settings that its session leaves unset."""
+    """Offer a function on the command line, and give its session the job settings that it leaves unset.
+
+    The settings stay, because the job's result is usually computed after the job has returned.
+    """
 
     @functools.wraps(function)
     def run(spark: SparkSession, *args: P.args, **kwargs: P.kwargs) -> DataFrame:
-        with default_settings(spark, JOB_SETTINGS):
-            return function(spark, *args, **kwargs)
+        fill_in_settings(spark, JOB_SETTINGS)
+        return function(spark, *args, **kwargs)
 
     _JOBS[function.__name__] = run
     return run

@@ -56,11 +56,12 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _fill_in(spark, JOB_SETTINGS)
+    fill_in_settings(spark, JOB_SETTINGS)
     return spark
 
 
-def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Make the settings that the session leaves unset, and return their keys."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])
@@ -70,7 +71,7 @@ def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves unset, and unset them again afterwards."""
-    missing = _fill_in(spark, settings)
+    missing = fill_in_settings(spark, settings)
     try:
         yield
     finally:
