@@ -28,22 +28,40 @@ Records = tuple[np.ndarray, ...]
 CELLS = "block int, part string, columns array<binary>"
 _CELLS_IN_ARROW = pa.schema({"block": pa.int32(), "part": pa.string(), "columns": pa.list_(pa.binary())})
 
+# The records that a block holds, and that a task gathers before it sends them on.
 BLOCK_RECORDS = 2**20
+CHUNK_RECORDS = 2**19
+
+# Every number takes three bytes, of which one bit says whether six more bytes follow for its higher bits.
+_LOW_BITS = 23
 
 
 def _compress(column: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """All lowest bytes, then all second bytes and so on, as far as any is in use. Small numbers take little room."""
-    numbers = np.ascontiguousarray(column, "<i8")
-    width = max((int(numbers.view("<u8").max(initial=0)).bit_length() + 7) // 8, 1)
-    return bytes([width]) + compressor.compress(numbers.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
+    """All lowest bytes, then all second bytes and so on. Most numbers are small, and then take little room."""
+    numbers = column.astype("<u8")
+    is_large = numbers >= 2**_LOW_BITS
+    low = numbers.astype("<u4") & 2**_LOW_BITS - 1 | is_large.astype("<u4") << _LOW_BITS
+    high = (numbers[is_large] >> _LOW_BITS).view(np.uint8).reshape(-1, 8)[:, :6].T
+    stream, pieces = compressor.compressobj(3 * len(low) + high.size), [len(low).to_bytes(4, "little")]
+    for plane in low.view(np.uint8).reshape(-1, 4)[:, :3].T:
+        pieces += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*pieces, stream.compress(high.tobytes()), stream.flush()])
+
+
+def _from_planes(planes: np.ndarray, width: int) -> np.ndarray:
+    digits = np.zeros((planes.shape[1], width), np.uint8)
+    for position, plane in enumerate(planes):
+        digits[:, position] = plane
+    return digits.view(f"<i{width}").ravel()
 
 
 def _decompress(content: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-    planes = np.frombuffer(decompressor.decompress(content[1:]), np.uint8).reshape(content[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    for position, plane in enumerate(planes):
-        numbers[:, position] = plane
-    return numbers.view("<i8").ravel()
+    planes = np.frombuffer(decompressor.decompress(content[4:]), np.uint8)
+    low_bytes = 3 * int.from_bytes(content[:4], "little")
+    low = _from_planes(planes[:low_bytes].reshape(3, -1), 4)
+    numbers = (low & 2**_LOW_BITS - 1).astype(np.int64)
+    numbers[low >= 2**_LOW_BITS] |= _from_planes(planes[low_bytes:].reshape(6, -1), 8) << _LOW_BITS
+    return numbers
 
 
 def _cells(part: str, blocks: list[int], borders: list[int], records: Records) -> pa.RecordBatch:
@@ -52,9 +70,14 @@ def _cells(part: str, blocks: list[int], borders: list[int], records: Records) -
     return pa.record_batch([blocks, [part] * len(blocks), columns], schema=_CELLS_IN_ARROW)
 
 
-def _cells_by_block(part: str, blocks: np.ndarray, records: Records) -> pa.RecordBatch:
+def block_order(blocks: np.ndarray) -> np.ndarray:
+    """The stable order of records by block. Records that are sent together stay in this order."""
     offsets = blocks - blocks.min(initial=0)
-    order = np.argsort(offsets.astype(np.min_scalar_type(offsets.max(initial=0))), kind="stable")
+    return np.argsort(offsets.astype(np.min_scalar_type(offsets.max(initial=0))), kind="stable")
+
+
+def _cells_by_block(part: str, blocks: np.ndarray, records: Records) -> pa.RecordBatch:
+    order = block_order(blocks)
     starts = np.flatnonzero(run_starts(blocks[order]))
     ordered = tuple(field[order] for field in records)
     return _cells(part, blocks[order[starts]].tolist(), [*starts.tolist(), len(order)], ordered)
@@ -69,7 +92,7 @@ def _joined(pieces: Iterable[Records]) -> Records:
     return tuple(map(np.concatenate, zip(*pieces, strict=True)))
 
 
-def chunks(pieces: Iterable[Records], size: int = BLOCK_RECORDS) -> Iterator[Records]:
+def chunks(pieces: Iterable[Records], size: int = CHUNK_RECORDS) -> Iterator[Records]:
     """Consecutive pieces, joined until they have at least ``size`` records."""
     waiting, count = [], 0
     for piece in pieces:

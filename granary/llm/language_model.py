@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.llm.batches import small_batches
-from granary.llm.blocks import CELLS, Block, Blocks, Records, chunks, kept_rows, sums_by, sums_by_key
+from granary.llm.blocks import CELLS, Block, Blocks, Records, block_order, chunks, kept_rows, sums_by, sums_by_key
 from granary.llm.corpus import store, text_of
 from granary.llm.seating import Restaurants
 from granary.llm.words import HashIndex, Words, run_starts, scramble
@@ -54,7 +54,7 @@ class PitmanYor:
     burn_in: int = 1
     samples: int = 3
     reseatings: int = 2
-    block_tokens: int = 2**21
+    block_tokens: int = 1_500_000
     seed: int = 0
 
 
@@ -152,9 +152,11 @@ class _Sampler:
     def _pairs(self, block: Block) -> Records:
         return *block.read("terms", 1), *block.read("pairs", 3)
 
-    def _counts(self, block: Block, sweep: int) -> _Counts:
-        terms, *counts = block.read(f"replies {sweep}", 5)
-        order = np.argsort(terms)
+    def _counts(self, block: Block, sweep: int, terms: np.ndarray) -> _Counts:
+        """Each home answers in the order in which it was asked, so its replies need not repeat the words."""
+        homes, *counts = block.read(f"replies {sweep}", 5)
+        order = np.empty(len(terms), np.int64)
+        order[block_order(self.blocks.of(terms))] = block_order(homes)
         return _Counts(*(column[order] for column in counts))
 
     def _root_probabilities(self, counts: _Counts, totals: _Totals) -> np.ndarray:
@@ -173,7 +175,7 @@ class _Sampler:
         """Reseat the customers of the block's pairs."""
         random, restaurants = np.random.default_rng([self.model.seed, sweep, block.number, 0]), self.model.contexts
         terms, contexts, words, customers = pairs = self._pairs(block)
-        counts, (tables,) = self._counts(block, sweep - 1), block.read(f"tables {sweep - 1}", 1)
+        counts, (tables,) = self._counts(block, sweep - 1, terms), block.read(f"tables {sweep - 1}", 1)
         free = np.flatnonzero(customers > 1)
         parent = self._root_probabilities(counts, totals)[words[free]]
         fixed_tables = counts.own_tables - sums_by(contexts[free], tables[free], len(terms))
@@ -192,7 +194,8 @@ class _Sampler:
             random = np.random.default_rng([self.model.seed, sweep, block.number, 1])
             tables = self.model.root.draw_tables(customers, np.full(len(words), rate), random)
         counts = _Counts(occurrences, customers, tables, own_tables)
-        yield self.blocks.send(f"replies {sweep}", senders, terms, *(column[word] for column in counts))
+        home = np.full(len(terms), block.number)
+        yield self.blocks.send(f"replies {sweep}", senders, home, *(column[word] for column in counts))
         yield block.keep("totals", *(column.sum(keepdims=True) for column in (occurrences, occurrences > 0, customers, tables)))
         yield block.all_but("reports")
 
@@ -201,7 +204,7 @@ class _Sampler:
         terms, contexts, words, customers = self._pairs(block)
         probabilities = np.zeros(len(words))
         for sweep, totals in samples.items():
-            counts, (tables,) = self._counts(block, sweep), block.read(f"tables {sweep}", 1)
+            counts, (tables,) = self._counts(block, sweep, terms), block.read(f"tables {sweep}", 1)
             parent = self._root_probabilities(counts, totals)[words]
             seated = counts.occurrences[contexts], counts.own_tables[contexts]
             probabilities += self.model.contexts.probability(customers, tables, *seated, parent) / len(samples)

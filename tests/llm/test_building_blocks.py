@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from granary.llm.batches import text_slices
-from granary.llm.blocks import CELLS, Blocks
+from granary.llm.blocks import CELLS, Block, Blocks
 from granary.llm.components import link_components, smallest_reachable
 from granary.llm.shingles import ShingleSets
 from granary.llm.words import HashIndex, Words
@@ -55,6 +55,13 @@ def test_slices_hold_every_text_once_and_whole():
     assert all(sum(map(len, texts[rows].to_pylist()[1:])) <= 10 for rows in text_slices(texts, 10))
 
 
+@given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(2**23 - 2, 2**23 + 1), min_size=1, max_size=30))
+def test_cells_give_back_their_numbers(numbers):
+    block = Block([Blocks(1).send("values", np.zeros(len(numbers), np.int64), np.array(numbers, np.int64))])
+    assert block.read("values", 1)[0].tolist() == numbers
+    assert Block([block.keep("nothing", np.zeros(0, np.int64))]).read("nothing", 1)[0].tolist() == []
+
+
 @pytest.mark.parametrize("blocks", [Blocks(5), Blocks(40, fan_out=4)], ids=["one shuffle", "two shuffles"])
 def test_blocks_sum_every_key_once(spark, blocks):
     def send(batches):
