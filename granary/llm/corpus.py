@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from granary.session import JOB_SETTINGS, checkpoint_table, default_settings, fill_in_settings, spread
 from granary.sources.tables import read_as_stored
 
+# Spark's default of 10,000 texts per Arrow batch would be copied several times over outside the executor's heap.
+CORPUS_SETTINGS = {**JOB_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch": "4MB"}
+
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """A table of the corpus folder. The session gets the job settings that it leaves unset."""
-    fill_in_settings(spark, JOB_SETTINGS)
+    """A table of the corpus folder. The session gets the corpus settings that it leaves unset."""
+    fill_in_settings(spark, CORPUS_SETTINGS)
     return read_as_stored(spark, input_dir, name)
 
 

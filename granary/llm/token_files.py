@@ -8,6 +8,7 @@ so a folder that has it is complete.
 """
 
 import math
+import os
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -27,9 +28,13 @@ from granary.llm.corpus import text_of
 _DOCUMENTS = "doc_id bigint, shard int, shard_offset bigint, n_tokens bigint, token_ids array<int>"
 _SHARDS = "shard int, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint, start bigint"
 
-_BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES = 6 * 2**20
 _MAX_KNOWN_WORDS = 2**20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 2048
+_WORDS_PER_LINE = 32
+
+# Words whose length in bytes neither lower case nor Unicode composition changes.
+_PLAIN_WORD = "^[!-~À-ÿ]+$"
 
 # Made-up text on which a tokenizer that keeps white space gives itself away.
 _PROBE = "One two,\tthree\n\n four's  5 é"
@@ -70,25 +75,56 @@ class _TextEncoder:
 
 
 class _WordEncoder:
-    """The same for a tokenizer that drops white space, about ten times faster: each word is encoded only once."""
+    """The same for a tokenizer that drops white space, several times faster: each word is encoded only once."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
+        # Spark runs a task per core, so threads of the tokenizer would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._known = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
+        vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = [len(token.removesuffix(suffix)) for token in vocabulary]
 
-    def _encode(self, words: list[str]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    def _encode_apart(self, words: pa.Array) -> pa.ListArray:
+        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return as_lists(np.array(encoding.ids, np.int32), lengths)
 
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """Plain words as lines of text, which takes half the time. The tokens' lengths tell where each word ends."""
+        lines = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_LINE), len(words)], words)
+        encodings = self._tokenizer.encode_batch_fast(pc.binary_join(lines, " ").to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        token_ends = np.append(0, np.cumsum(self._token_bytes[ids]))
+        word_ends = np.cumsum(pc.binary_length(words).to_numpy())
+        borders = np.searchsorted(token_ends, word_ends)
+        if token_ends[-1] != word_ends[-1] or (token_ends[borders] != word_ends).any():
+            return self._encode_apart(words)
+        return as_lists(ids, np.diff(borders, prepend=0))
+
+    def _encode(self, words: pa.Array) -> pa.ListArray:
+        is_plain, lists = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)), [pa.array([], pa.list_(pa.int32()))]
+        for chosen, encode in ((~is_plain, self._encode_apart), (is_plain, self._encode_together)):
+            group = words.filter(chosen)
+            lists += [encode(group[at : at + _WORDS_PER_CALL]) for at in range(0, len(group), _WORDS_PER_CALL)]
+        return pa.concat_arrays(lists).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. New words are remembered for as long as there is room."""
+        places = pc.index_in(self._known["word"], words)
+        old = places.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(words)), old, assume_unique=True)
+        fresh = pa.table({"word": words.take(new), "ids": self._encode(words.take(new))})
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, *fresh["ids"].chunks])
+        if len(self._known) < _MAX_KNOWN_WORDS:
+            self._known = pa.concat_tables([self._known, fresh])
+        return ids.take(np.argsort(np.append(old, new)))
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        known = min(len(self._words), _MAX_KNOWN_WORDS)
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words[:known], split.flatten()]))
-        self._words = coded.dictionary
-        new = (self._words[at : at + _WORDS_PER_CALL] for at in range(known, len(self._words), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids[:known], *(self._encode(words.to_pylist()) for words in new)])
-        by_word = self._ids.take(coded.indices[known:])
+        coded = pc.dictionary_encode(split.flatten())
+        by_word = self._look_up(coded.dictionary).take(coded.indices)
         return by_word.flatten().to_numpy(), np.diff(by_word.offsets.take(split.offsets).to_numpy()).astype(np.int64)
 
 
