@@ -1,5 +1,7 @@
 """Feeding texts to numpy in pieces of bounded size, and taking results back as Arrow arrays."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -20,9 +22,17 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
     return (slice(*ends) for ends in pairwise([*starts, len(texts)]))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its tasks, and would keep the peak of each."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches, cut by the size of their column ``text``."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], max_bytes))
+    yield from (batch[rows] for batch in batches for rows in text_slices(batch["text"], max_bytes))
+    release_memory()
 
 
 def text_function(kernel: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:

@@ -19,6 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.llm.batches import release_memory
 from granary.llm.words import run_starts, scramble
 
 # Records, as one array of 64-bit integers per field.
@@ -29,7 +30,7 @@ CELLS = "block int, part string, columns array<binary>"
 _CELLS_IN_ARROW = pa.schema({"block": pa.int32(), "part": pa.string(), "columns": pa.list_(pa.binary())})
 
 # The records that a block holds, and that a task gathers before it sends them on.
-BLOCK_RECORDS = 2**20
+BLOCK_RECORDS = 2**19
 CHUNK_RECORDS = 2**19
 
 # Every number takes three bytes, of which one bit says whether six more bytes follow for its higher bits.
@@ -195,6 +196,7 @@ class Blocks:
 
         def run(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from kernel(Block(arrived))
+            release_memory()
 
         return self.delivered(*cells).groupBy("block").applyInArrow(run, schema)
 

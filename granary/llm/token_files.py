@@ -22,13 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from granary.llm.batches import as_lists, small_batches
+from granary.llm.batches import as_lists, release_memory, small_batches
 from granary.llm.corpus import text_of
 
 _DOCUMENTS = "doc_id bigint, shard int, shard_offset bigint, n_tokens bigint, token_ids array<int>"
 _SHARDS = "shard int, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint, start bigint"
 
-_BATCH_BYTES = 6 * 2**20
+_BATCH_BYTES = 2_200_000
 _MAX_KNOWN_WORDS = 2**20
 _WORDS_PER_CALL = 2048
 _WORDS_PER_LINE = 32
@@ -78,8 +78,6 @@ class _WordEncoder:
     """The same for a tokenizer that drops white space, several times faster: each word is encoded only once."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        # Spark runs a task per core, so threads of the tokenizer would only get in each other's way.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
         self._known = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
         vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None) or ""
@@ -128,6 +126,16 @@ class _WordEncoder:
         return by_word.flatten().to_numpy(), np.diff(by_word.offsets.take(split.offsets).to_numpy()).astype(np.int64)
 
 
+def _task_encoder(definition: str, by_word: bool) -> _WordEncoder | _TextEncoder:
+    """Spark runs a task per core, so the tokenizer gets no threads. Nor does it get its own cache of words, whose
+    memory a Python worker would never give back from task to task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
+        resize_cache(0)
+    return _WordEncoder(tokenizer) if by_word else _TextEncoder(tokenizer)
+
+
 def _load_tokenizer(path: str, by_word: bool) -> Tokenizer:
     tokenizer = Tokenizer.from_str(Path(path).read_text("utf-8"))
     tokenizer.no_truncation()
@@ -159,7 +167,7 @@ def write_token_files(
     definition = spark.sparkContext.broadcast(_load_tokenizer(tokenizer_file, by_word).to_str())
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, written = (_WordEncoder if by_word else _TextEncoder)(Tokenizer.from_str(definition.value)), 0
+        encode, written = _task_encoder(definition.value, by_word), 0
         for batch in small_batches(batches, _BATCH_BYTES):
             ids, lengths = encode(batch["text"])
             sizes = lengths + 1
@@ -168,6 +176,9 @@ def write_token_files(
             columns = {"shard_offset": ends - sizes, "n_tokens": sizes, "token_ids": token_ids}
             yield pa.record_batch({"doc_id": batch["doc_id"], "shard": batch["shard"], **columns})
             written = ends[-1]
+            release_memory()
+        del encode
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
     cores, size = spark.sparkContext.defaultParallelism, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
