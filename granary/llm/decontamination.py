@@ -115,12 +115,13 @@ class _Scanner:
             item_sets[row].add(items)
         runs = list(map(_merged, runs))
         ids = [set(known or ()).union(*item_sets[row]) for row, known in enumerate(earlier_items.to_pylist())]
+        spans = [ranges and _spans(words, row, ranges) for row, ranges in enumerate(runs)]
         columns = {
             "n_words": words.counts,
             "n_hit": pa.array([sum(end - first for first, end in ranges) for ranges in runs], pa.int64()),
             "item_ids": pa.array([sorted(found - {None}) for found in ids], pa.list_(pa.string())),
             "word_runs": pa.array(runs, pa.list_(pa.list_(pa.int64()))),
-            "spans": pa.array([ranges and _spans(words, row, ranges) for row, ranges in enumerate(runs)], SPANS_IN_ARROW),
+            "spans": pa.array(spans, SPANS_IN_ARROW),
         }
         return pa.record_batch(columns).to_struct_array()
 
@@ -179,7 +180,7 @@ class Decontaminator:
         return known.select("doc", hits(self._broadcast(self._shares[-1])))
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_words``, ``n_hit``, the sorted ``item_ids`` as text, and the hit words' ``spans``."""
+        """Per row: ``doc_id``, ``n_words``, ``n_hit``, sorted ``item_ids`` as text, and the hits' ``spans``."""
         found = self._with_hits(docs.select("doc_id", "text"))
         return found.select("doc.doc_id", "hits.n_words", "hits.n_hit", "hits.item_ids", "hits.spans")
 

@@ -145,7 +145,9 @@ def _is_usable(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def deduplicate_embeddings(embeddings: DataFrame, threshold: float = 0.95, index: PivotIndex = PivotIndex()) -> DataFrame:
+def deduplicate_embeddings(
+    embeddings: DataFrame, threshold: float = 0.95, index: PivotIndex = PivotIndex()
+) -> DataFrame:
     """Link the rows of ``vec_id`` and ``embedding`` that the index finds with a cosine of ``threshold`` or more.
 
     Returns per row: ``vec_id``, ``n_links`` to other rows, ``component_id``, the smallest id that links lead to, and

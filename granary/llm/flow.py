@@ -10,8 +10,10 @@ Source = str | None
 Pattern = tuple[Source, ...]
 
 
-def capped_shares(total: Fraction, weights: Mapping[Source, float], caps: Mapping[Source, int]) -> dict[Source, Fraction]:
-    """Share ``total`` by weight. What exceeds a source's cap is shared among the others, until none is above its cap."""
+def capped_shares(
+    total: Fraction, weights: Mapping[Source, float], caps: Mapping[Source, int]
+) -> dict[Source, Fraction]:
+    """Share ``total`` by weight. What exceeds a source's cap is shared among the others, until none is above."""
     shares = dict.fromkeys(caps, Fraction(0))
     open_weights = {source: Fraction(weights[source]) for source in caps if weights.get(source, 0) > 0}
     weight_left = sum(open_weights.values())
@@ -22,7 +24,10 @@ def capped_shares(total: Fraction, weights: Mapping[Source, float], caps: Mappin
 
 
 def _path_to_spare(
-    wanting: Source, suppliers: Mapping[Source, list[Pattern]], flows: Mapping[Pattern, Counter], spare: Mapping[Pattern, int]
+    wanting: Source,
+    suppliers: Mapping[Source, list[Pattern]],
+    flows: Mapping[Pattern, Counter],
+    spare: Mapping[Pattern, int],
 ) -> list[tuple[Pattern, Source, int]]:
     """The fewest changes that bring a source more words: arcs whose flow rises (1) or falls (-1). None if it cannot.
 

@@ -148,7 +148,8 @@ class JaccardJoin:
         )
         self._rows = store(docs.select(_row_identity().alias("row"), summary(text_of()).alias("set")))
         classes = self._rows.filter("set.size > 0").groupBy("set").agg(F.min("row").alias("first"), F.count("*"))
-        self._classes = store(classes.toDF("set", "first", "copies").withColumn("node", F.monotonically_increasing_id()))
+        classes = classes.toDF("set", "first", "copies")
+        self._classes = store(classes.withColumn("node", F.monotonically_increasing_id()))
 
         postings = self._classes.agg(F.sum("set.n_leading")).first()[0] or 0
         shared = _shared_counts(docs, words, leading, Blocks.holding(docs.sparkSession, postings, block_records))
@@ -245,7 +246,8 @@ class JaccardJoin:
         probes_per_list = 1
         while True:
             probes_per_list *= _PASS_GROWTH
-            labelled = lookup(self._lists, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
+            labelled = lookup(self._lists, components, ["node"])
+            labelled = labelled.withColumn("component", F.coalesce("component", "node"))
             parts = labelled.groupBy("list", "component").count()
             largest = parts.groupBy("list").agg(F.max(F.struct("count", "component")).alias("largest"))
             outsiders = F.col("sets") - F.col("largest.count")

@@ -165,11 +165,12 @@ class _Sampler:
 
     def open_restaurants(self, block: Block) -> Iterator[pa.RecordBatch]:
         """Add up the counts of the block's pairs. Those that occur only outside the training set have no customers."""
-        *pairs, occurrences = _pair_sums(*block.read("counts", 4))
-        yield block.keep("terms", pairs[0])
-        yield block.keep("pairs", *pairs[1:])
+        terms, contexts, words, customers, occurrences = _pair_sums(*block.read("counts", 4))
+        yield block.keep("terms", terms)
+        yield block.keep("pairs", contexts, words, customers)
         yield block.keep("load", np.array([block.number]), occurrences.sum(keepdims=True))
-        yield from self._report(block, 0, tuple(pairs), np.ceil(pairs[-1] ** self.model.contexts.discount).astype(np.int64))
+        tables = np.ceil(customers**self.model.contexts.discount).astype(np.int64)
+        yield from self._report(block, 0, (terms, contexts, words, customers), tables)
 
     def seat_contexts(self, block: Block, sweep: int, totals: _Totals) -> Iterator[pa.RecordBatch]:
         """Reseat the customers of the block's pairs."""
@@ -180,7 +181,8 @@ class _Sampler:
         parent = self._root_probabilities(counts, totals)[words[free]]
         fixed_tables = counts.own_tables - sums_by(contexts[free], tables[free], len(terms))
         for _ in range(self.model.reseatings):
-            rates = restaurants.draw_table_rates(fixed_tables + sums_by(contexts[free], tables[free], len(terms)), random)
+            all_tables = fixed_tables + sums_by(contexts[free], tables[free], len(terms))
+            rates = restaurants.draw_table_rates(all_tables, random)
             tables[free] = restaurants.draw_tables(customers[free], rates[contexts[free]] * parent, random)
         yield from self._report(block, sweep, pairs, tables)
 
@@ -196,7 +198,8 @@ class _Sampler:
         counts = _Counts(occurrences, customers, tables, own_tables)
         home = np.full(len(terms), block.number)
         yield self.blocks.send(f"replies {sweep}", senders, home, *(column[word] for column in counts))
-        yield block.keep("totals", *(column.sum(keepdims=True) for column in (occurrences, occurrences > 0, customers, tables)))
+        by_word = _Totals(occurrences, occurrences > 0, customers, tables)
+        yield block.keep("totals", *(column.sum(keepdims=True) for column in by_word))
         yield block.all_but("reports")
 
     def score(self, block: Block, samples: dict[int, _Totals]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +212,9 @@ class _Sampler:
             seated = counts.occurrences[contexts], counts.own_tables[contexts]
             probabilities += self.model.contexts.probability(customers, tables, *seated, parent) / len(samples)
         add_one = (counts.occurrences + 1) / (totals.tokens + totals.distinct + 1)
-        base_scores, scores = (np.rint(np.log10(values) / _UNIT).astype(np.int64) for values in (add_one, probabilities))
+        base_scores, scores = (
+            np.rint(np.log10(values) / _UNIT).astype(np.int64) for values in (add_one, probabilities)
+        )
 
         term_index, pair_index = pd.Index(terms), pd.Index(contexts << 32 | words)
         for token_contexts, token_words, doc_ids in block.chunks("tokens"):
@@ -247,7 +252,8 @@ def _sweeps(texts: DataFrame, layout: _Layout, model: PitmanYor) -> Iterator[tup
     for sweep in range(1, model.burn_in + model.samples + 1):
         last = _parts(cells, f"tables {sweep - 1}", f"replies {sweep - 1}")
         seated = blocks.apply(partial(sampler.seat_contexts, sweep=sweep, totals=totals), pairs, last)
-        cells, totals = with_root(seated, sweep, model.root.draw_table_rates(totals.tables, random) / (totals.distinct + 1))
+        root_rate = model.root.draw_table_rates(totals.tables, random) / (totals.distinct + 1)
+        cells, totals = with_root(seated, sweep, root_rate)
         yield cells, totals
 
 

@@ -54,7 +54,7 @@ class Logistic:
 
     @classmethod
     def calibration(cls, margins: np.ndarray, labels: np.ndarray) -> "Logistic":
-        """Platt's scaling of one or more columns of margins. Its targets keep a few examples from implying certainty."""
+        """Platt's scaling of columns of margins. Its targets keep a few examples from implying certainty."""
         ones, zeros = labels.sum(), len(labels) - labels.sum()
         return cls.fit(margins, np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2)), penalty=0.01)
 

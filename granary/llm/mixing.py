@@ -25,6 +25,7 @@ from granary.session import small_table
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
 _DRAW_BITS = 62
+_TARGETS = "source string, source_size bigint, target double, routed bigint"
 _PLACE = "struct<epoch:bigint,draw:bigint>"
 _ROUTES = f"pattern string, routes array<struct<source:string,start:{_PLACE},end:{_PLACE}>>"
 
@@ -141,7 +142,7 @@ class SourceMix:
         for flow in self._flows.values():
             routed.update(flow)
         rows = [(name, self._source_sizes[name], float(target), routed[name]) for name, target in self._targets.items()]
-        return small_table(self._docs.sparkSession, rows, "source string, source_size bigint, target double, routed bigint")
+        return small_table(self._docs.sparkSession, rows, _TARGETS)
 
     def choices(self) -> DataFrame:
         """Per row: ``doc_id``, ``size``, its ``sources``, and ``taken_for``, a source for each time it is taken."""

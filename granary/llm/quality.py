@@ -110,7 +110,8 @@ class CoTraining:
 
         ids = bounded_sample(features.dropna(subset="label").select("doc_id").distinct(), max_labelled, seed)
         sample = features.join(F.broadcast(ids), "doc_id").groupBy("doc_id", "label").agg(F.max(F.struct(*VIEWS)))
-        sample = sample.toDF("doc_id", "label", "views").select("doc_id", "label", "views.*").toArrow().sort_by("doc_id")
+        sample = sample.toDF("doc_id", "label", "views").select("doc_id", "label", "views.*")
+        sample = sample.toArrow().sort_by("doc_id")
         widths = self._views.select(*(F.size(f"views.{view}") for view in VIEWS)).first() or (0, 0)
         self._labels = sample["label"].to_numpy()
         self._examples = {view: as_matrix(sample[view], width) for view, width in zip(VIEWS, widths, strict=True)}
@@ -150,7 +151,8 @@ class CoTraining:
         for view in VIEWS:
             unseen = np.zeros((len(folds), 1))
             for fold in range(_CALIBRATION_FOLDS):
-                unseen[folds == fold, 0] = self._classifier(view, folds != fold).margins(self._examples[view][folds == fold])
+                classifier = self._classifier(view, folds != fold)
+                unseen[folds == fold, 0] = classifier.margins(self._examples[view][folds == fold])
             calibrations[view] = Logistic.calibration(unseen, self._labels)
             odds.append(calibrations[view].margins(unseen))
         combination = Logistic.calibration(np.column_stack(odds), self._labels)

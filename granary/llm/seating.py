@@ -29,7 +29,12 @@ class Restaurants:
             raise ValueError("The discount must lie between 0 and 1, and the strength above 0")
 
     def probability(
-        self, customers: np.ndarray, tables: np.ndarray, all_customers: np.ndarray, all_tables: np.ndarray, parent: np.ndarray
+        self,
+        customers: np.ndarray,
+        tables: np.ndarray,
+        all_customers: np.ndarray,
+        all_tables: np.ndarray,
+        parent: np.ndarray,
     ) -> np.ndarray:
         """The probability that a restaurant's next customer eats a dish, from the counts of the dish and of all."""
         new_table = self.strength + self.discount * all_tables

@@ -36,4 +36,6 @@ def of_kinds(spans: Column, *kinds: str) -> Column:
 
 def listing(spans: Column) -> Column:
     """The spans as ``kind:start:end``, comma-joined."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+    )

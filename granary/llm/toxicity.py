@@ -136,7 +136,7 @@ class ToxicityModel:
         return text_function(score, "double")(text)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score`` for every row, without a shuffle. A null or empty text scores as one without cues."""
+        """``doc_id`` and ``score`` for every row, without a shuffle. A null or empty text has no cues."""
         return docs.select("doc_id", self.probability(text_of()).alias("score"))
 
 

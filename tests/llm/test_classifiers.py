@@ -53,7 +53,9 @@ def test_quality_of_odd_rows(spark):
     assert len(scores) == len(texts) and all(0 <= score <= 1 for score in scores["score"].to_pylist())
     assert_same_rows(training.model.score(docs), scores.drop(["kept"]))
     accepted = [row for row in training.accepted().collect() if row.text not in ODD_TEXTS]
-    assert_same_rows(accepted, [(*row, *CLASHING_NAMES, None) for row in zip(ids, texts, strict=True) if row[1] in good])
+    assert_same_rows(
+        accepted, [(*row, *CLASHING_NAMES, None) for row in zip(ids, texts, strict=True) if row[1] in good]
+    )
 
 
 def test_without_labels_every_document_is_kept(spark):
@@ -84,7 +86,8 @@ def test_the_gradient_is_that_of_the_non_negative_risk(confirmed_margin):
 
 def test_toxicity_on_held_out_documents(spark, corpora):
     folder = str(corpora / "sf0.1")
-    scored = toxicity_scores(spark, folder).join(read_corpus_table(spark, folder, "labels"), "doc_id", "left").toPandas()
+    labels = read_corpus_table(spark, folder, "labels")
+    scored = toxicity_scores(spark, folder).join(labels, "doc_id", "left").toPandas()
     assert len(scored) == read_documents(spark, folder).count()
     held_out = scored[scored.held_out]
     assert held_out.predicted[held_out.toxic == 1].mean() > 0.9
@@ -105,4 +108,6 @@ def test_toxicity_of_unlabelled_and_odd_rows(spark):
 @pytest.mark.parametrize("texts", [[], ["a", None]])
 def test_without_toxic_examples_every_text_gets_the_prior(spark, texts):
     docs = documents(spark, texts)
-    assert_same_rows(train_toxicity_model(docs, docs.limit(0), 0.1).score(docs), [(row, 0.1) for row in range(len(texts))])
+    assert_same_rows(
+        train_toxicity_model(docs, docs.limit(0), 0.1).score(docs), [(row, 0.1) for row in range(len(texts))]
+    )

@@ -20,7 +20,9 @@ def embeddings(spark, rows, element="float"):
 def by_brute_force(vectors):
     is_link = unit(vectors.astype(np.float64)) @ unit(vectors.astype(np.float64)).T >= 0.95
     components = smallest_connected(range(len(vectors)), np.argwhere(is_link).tolist())
-    return [(row, int(links) - 1, components[row], components[row] == row) for row, links in enumerate(is_link.sum(axis=1))]
+    return [
+        (row, int(links) - 1, components[row], components[row] == row) for row, links in enumerate(is_link.sum(axis=1))
+    ]
 
 
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):

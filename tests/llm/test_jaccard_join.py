@@ -30,7 +30,8 @@ def by_brute_force(texts, size, threshold):
         if (common := len(sets[a] & sets[b])) and common >= least * (union := len(sets[a]) + len(sets[b]) - common):
             links[a, b] = common / union
     components = smallest_connected(range(len(sets)), links)
-    return [(row, len(grams), components[row], sets.index(grams) if grams else row) for row, grams in enumerate(sets)], links
+    rows = [(row, len(grams), components[row], sets.index(grams) if grams else row) for row, grams in enumerate(sets)]
+    return rows, links
 
 
 def drifting_copies(seed):

@@ -35,11 +35,16 @@ def table_weights(customers, discount, rate):
     return weights
 
 
-@pytest.mark.parametrize(("customers", "rate"), [(2, 0.5), (9, 3.0), (128, 40.0), (129, 0.3), (600, 50.0), (300, 5000.0)])
+@pytest.mark.parametrize(
+    ("customers", "rate"), [(2, 0.5), (9, 3.0), (128, 40.0), (129, 0.3), (600, 50.0), (300, 5000.0)]
+)
 def test_table_counts_are_drawn_from_their_conditional_distribution(customers, rate):
-    draws = Restaurants(0.8, 1.0).draw_tables(np.full(20_000, customers), np.full(20_000, rate), np.random.default_rng(0))
+    draws = Restaurants(0.8, 1.0).draw_tables(
+        np.full(20_000, customers), np.full(20_000, rate), np.random.default_rng(0)
+    )
     observed = np.bincount(draws, minlength=customers + 1)[1:] / len(draws)
-    assert np.abs(np.cumsum(observed - table_weights(customers, 0.8, rate))).max() < (0.015 if customers <= 128 else 0.05)
+    distance = np.abs(np.cumsum(observed - table_weights(customers, 0.8, rate))).max()
+    assert distance < (0.015 if customers <= 128 else 0.05)
 
 
 def test_the_sampler_converges_to_the_posterior_of_a_restaurant():

@@ -40,7 +40,8 @@ def test_the_flow_is_the_largest_and_then_the_cheapest(sizes, quotas):
         return sum(amounts), -sum(max(given_by[pattern] - size, 0) for pattern, size in sizes.items())
 
     flows = cheapest_flow(sizes, quotas, max_epochs=2)
-    assert merit([flows[pattern][source] for pattern, source in arcs]) == max(map(merit, product(range(5), repeat=len(arcs))))
+    best = max(map(merit, product(range(5), repeat=len(arcs))))
+    assert merit([flows[pattern][source] for pattern, source in arcs]) == best
 
 
 def test_overlapping_sources_meet_their_targets_without_needless_repeats(spark):
@@ -51,7 +52,9 @@ def test_overlapping_sources_meet_their_targets_without_needless_repeats(spark):
     weights, total = {"web": 1, "code": 5, "books": 2}, sum(len(words_of(text)) for _, text, _ in rows)
 
     def choices(partitions, seed):
-        return sorted(SourceMix(docs.repartition(partitions), weights, 0.8, source="tags", seed=seed).choices().collect())
+        return sorted(
+            SourceMix(docs.repartition(partitions), weights, 0.8, source="tags", seed=seed).choices().collect()
+        )
 
     chosen = choices(2, seed=1)
     for source, weight in weights.items():
@@ -80,7 +83,9 @@ def test_texts_are_not_shuffled(spark, corpora):
 def test_the_report(spark, corpora):
     rows = table_rows(corpora / "sf0.01", "documents")
     report = source_mix(spark, str(corpora / "sf0.01")).toPandas()
-    assert dict(zip(report.doc_id, report["size"], strict=True)) == {row["doc_id"]: len(words_of(row["text"])) for row in rows}
+    assert dict(zip(report.doc_id, report["size"], strict=True)) == {
+        row["doc_id"]: len(words_of(row["text"])) for row in rows
+    }
     assert (report.taken <= 2 * report["size"]).all()
 
     sizes = report.groupby("source")["size"].sum().to_dict()
@@ -91,5 +96,6 @@ def test_the_report(spark, corpora):
         capped = {source: 2 * sizes[source] for source in left if per_weight * weights[source] > 2 * sizes[source]}
         targets |= capped or {source: per_weight * weights[source] for source in left}
     for source, group in report.groupby("source"):
-        assert set(group.source_size) == {sizes[source]} and group.target.tolist() == pytest.approx([targets[source]] * len(group))
+        assert set(group.source_size) == {sizes[source]}
+        assert group.target.tolist() == pytest.approx([targets[source]] * len(group))
         assert abs(group.taken.sum() - targets[source]) <= group["size"].max() / 2 + 1

@@ -50,8 +50,12 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     rows += [(28, f"db://u:{leaked}@host", "a", "owner1"), (29, f"secret={leaked}", "a", "owner2")]
     rows += [(30, f"api_key: {weak}", "a", "owner1")]
     found = scan(spark, rows)
-    expected = {copied: (20, 5, 5, "example"), owned: (8, 4, 1, "live"), leaked: (2, 2, 2, "shared"), weak: (1, 1, 1, "weak")}
-    assert_same_rows(found.ownership(), [(hashlib.sha256(key.encode()).hexdigest(), *row) for key, row in expected.items()])
+    expected = {
+        copied: (20, 5, 5, "example"), owned: (8, 4, 1, "live"), leaked: (2, 2, 2, "shared"), weak: (1, 1, 1, "weak")
+    }
+    assert_same_rows(
+        found.ownership(), [(hashlib.sha256(key.encode()).hexdigest(), *row) for key, row in expected.items()]
+    )
     redacted = [(row, text.replace(owned, "<secret>").replace(leaked, "<secret>")) for row, text, _, _ in rows]
     assert_same_rows(found.redacted().select("doc_id", "text"), redacted)
 
@@ -63,7 +67,9 @@ def test_odd_rows(spark):
     found = scan(spark, rows)
     verdicts = [(row[0], ["live"] if row[1] == secret else []) for row in rows]
     assert_same_rows(found.findings().select("doc_id", "findings.verdict"), verdicts)
-    redacted = [(key, text and text.replace(secret[-15:], "<secret>"), *rest, *CLASHING_NAMES) for key, text, *rest in rows]
+    redacted = [
+        (key, text and text.replace(secret[-15:], "<secret>"), *rest, *CLASHING_NAMES) for key, text, *rest in rows
+    ]
     assert_same_rows(found.redacted(), redacted)
     assert scan(spark, []).findings().count() == 0
 

@@ -55,7 +55,8 @@ def test_stripes_are_run_length_encoded_and_lookups_skip_row_groups(spark, tmp_p
         assert {"ROW_INDEX", "BLOOM_FILTER_UTF8"} <= streams
         assert {column.getKind().name() for column in list(footer.getColumnsList())[1:]} == {"DIRECT_V2"}
     assert stripes > len(shards)
-    assert [row.doc_id for shard in shards for row in spark.read.orc(str(shard)).select("doc_id").collect()] == list(ids)
+    stored_ids = [row.doc_id for shard in shards for row in spark.read.orc(str(shard)).select("doc_id").collect()]
+    assert stored_ids == list(ids)
 
     def rows_found_and_read(wanted):
         lookup = read_token_files(spark, str(tmp_path), wanted)
