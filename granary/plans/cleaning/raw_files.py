@@ -16,11 +16,11 @@ from granary.operators.quality import cleaning_summary
 from granary.operators.reshape import aggregate
 from granary.operators.scaling import scale_min_max
 from granary.plans.conventions import COUNTRY_CODE, POSSIBLE_AGES
+from granary.plans.raw_input import read_raw
 from granary.session import checkpoint_table
 from granary.sinks.formats import CSV, JSON
 from granary.sinks.output import Output
-from granary.sources.files import read_csv
-from granary.sources.tables import SCHEMAS, read_table
+from granary.sources.tables import read_table
 
 # Spellings of gender, Latin and Cyrillic, and of catalogue categories, with the form that each is given.
 GENDERS = {
@@ -40,17 +40,6 @@ QUANTITY_CLASSES = ((0, 1, 3, 10, 100), ("single", "few", "many", "bulk"))
 LARGE_ORDER_AMOUNT = 1000
 
 
-def _read_raw(
-    output: Output, input_dir: str, name: str, csv_path: str | None, delimiter: str, encoding: str
-) -> DataFrame:
-    """A source table, or CSV files in its place, whose malformed lines are set aside."""
-    if csv_path is None:
-        return read_table(output.spark, input_dir, name)
-    rows, malformed = read_csv(output.spark, csv_path, SCHEMAS[name], delimiter, encoding)
-    output.save(f"{name}_malformed_lines", malformed, JSON)
-    return rows
-
-
 @job
 def clean_customers(
     spark: SparkSession,
@@ -59,6 +48,7 @@ def clean_customers(
     csv_path: str | None = None,
     delimiter: str = ",",
     encoding: str = "utf-8",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Clean the raw customer file, or the CSV files at ``csv_path``, into ``clean_customers``.
 
@@ -66,7 +56,7 @@ def clean_customers(
     and gives email, gender and phone one spelling. ``clean_customers_summary`` tells what was found and removed.
     """
     output = Output(spark, output_dir)
-    raw = _read_raw(output, input_dir, "customers_raw", csv_path, delimiter, encoding)
+    raw = read_raw(output, input_dir, "customers_raw", csv_path, delimiter, encoding, multi_line)
     spellings = {
         "email": fold("email"),
         "gender": replace_values("gender", GENDERS),
@@ -150,13 +140,14 @@ def order_features(
     csv_path: str | None = None,
     delimiter: str = ",",
     encoding: str = "utf-8",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Type the raw order file, or the CSV files at ``csv_path``, and write it with derived columns.
 
     ``order_features`` gets the list price, the date parts, size classes, and the amount scaled to 0..1.
     """
     output = Output(spark, output_dir)
-    orders = typed_orders(_read_raw(output, input_dir, "orders_raw", csv_path, delimiter, encoding))
+    orders = typed_orders(read_raw(output, input_dir, "orders_raw", csv_path, delimiter, encoding, multi_line))
     features = scale_min_max(orders, "amount", "amount_scaled").select(
         "row_id",
         "order_id",

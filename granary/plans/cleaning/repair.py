@@ -12,6 +12,7 @@ from granary.functions.text import clean_phone, fold
 from granary.jobs import REPORTING_DATE, job
 from granary.operators.quantiles import table_median
 from granary.plans.conventions import COUNTRY_CODE, POSSIBLE_AGES
+from granary.plans.raw_input import read_raw
 from granary.session import checkpoint_table, run_together
 from granary.sinks.formats import CSV
 from granary.sinks.output import Output
@@ -47,14 +48,23 @@ def triage_customers(customers: DataFrame) -> DataFrame:
 
 @job
 def customer_error_handling(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = REPORTING_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = REPORTING_DATE,
+    csv_path: str | None = None,
+    delimiter: str = ",",
+    encoding: str = "utf-8",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Repair the raw customer rows that can be repaired, quarantine the rest, and return every row's outcome.
 
     Each row lands in exactly one of ``accepted_customers`` and ``quarantined_customers``; the latter keeps it
-    as it came, with its errors. ``customer_error_log`` lists the fixed and the quarantined rows.
+    as it came, with its errors. ``customer_error_log`` lists the fixed and the quarantined rows. With a
+    ``csv_path``, CSV files are read in place of the table.
     """
-    customers = read_table(spark, input_dir, "customers_raw")
+    output = Output(spark, output_dir)
+    customers = read_raw(output, input_dir, "customers_raw", csv_path, delimiter, encoding, multi_line)
     is_quarantined = F.col("outcome") == "quarantined"
     applied = {name: F.when(is_quarantined, F.col(name)).otherwise(F.col("repaired")[name]) for name in FIXES}
     is_changed = {fix: ~F.col(name).eqNullSafe(applied[name]) for name, fix in FIXES.items()}
@@ -64,7 +74,6 @@ def customer_error_handling(
     accepted = rows.filter(~is_quarantined).select(customers.columns)
     quarantined = rows.filter(is_quarantined).select(*customers.columns, "errors")
     log = rows.filter(F.col("outcome") != "clean").select("row_id", "customer_id", "errors", "fixes", "outcome")
-    output = Output(spark, output_dir)
     run_together(
         spark,
         partial(output.save_for_run, "accepted_customers", accepted, run_date, CSV),

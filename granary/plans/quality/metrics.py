@@ -12,6 +12,7 @@ from granary.jobs import REPORTING_DATE, job
 from granary.operators import quality
 from granary.operators.validation import Rules
 from granary.plans.conventions import POSSIBLE_AGES
+from granary.plans.raw_input import read_raw
 from granary.sinks.merge import upsert
 from granary.sinks.output import Output
 from granary.sources.tables import read_table
@@ -33,15 +34,24 @@ def _customer_rules() -> Rules:
 
 @job
 def customer_quality_metrics(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = REPORTING_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = REPORTING_DATE,
+    csv_path: str | None = None,
+    delimiter: str = ",",
+    encoding: str = "utf-8",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Measure and grade the raw customer file's completeness, uniqueness and validity, and score the whole.
 
     The report is kept under its run date in ``customer_quality_report``, so quality can be followed over time.
+    With a ``csv_path``, CSV files are read in place of the table.
     """
-    customers = read_table(spark, input_dir, "customers_raw").drop("row_id")
+    output = Output(spark, output_dir)
+    customers = read_raw(output, input_dir, "customers_raw", csv_path, delimiter, encoding, multi_line).drop("row_id")
     report = quality.quality_metrics(customers, ["customer_id", "email"], _customer_rules())
-    return Output(spark, output_dir).save_for_run("customer_quality_report", report, run_date)
+    return output.save_for_run("customer_quality_report", report, run_date)
 
 
 @job

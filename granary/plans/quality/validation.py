@@ -20,10 +20,11 @@ from granary.operators.validation import (
     with_unique_flag,
 )
 from granary.plans.conventions import POSSIBLE_AGES, RAW_ORDER_STATUSES
+from granary.plans.raw_input import read_raw
 from granary.session import run_together, small_table
 from granary.sinks.output import Output
 from granary.sources.documents import violations, with_document
-from granary.sources.tables import read_as_stored, read_payloads, read_table
+from granary.sources.tables import read_payloads, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -77,14 +78,20 @@ def customer_validation_gate(
     output_dir: str | None = None,
     run_date: date = REPORTING_DATE,
     threshold: float = 0.8,
+    csv_path: str | None = None,
+    delimiter: str = ",",
+    encoding: str = "utf-8",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Decide whether the raw customer file may be loaded, and write ``customer_validation_report``.
 
     The gate passes if no required column is missing and more than ``threshold`` of the rows pass all domain
     rules, and likewise all business rules. A column of an unexpected type is only a warning; the findings on
-    the structure go to ``customer_structure_findings``.
+    the structure go to ``customer_structure_findings``. With a ``csv_path``, CSV files are read in place of
+    the table.
     """
-    customers = read_as_stored(spark, input_dir, "customers_raw")
+    output, layout = Output(spark, output_dir), (delimiter, encoding, multi_line)
+    customers = read_raw(output, input_dir, "customers_raw", csv_path, *layout, allow_missing=True)
     findings = check_schema(customers, CUSTOMER_COLUMNS, CUSTOMER_COLUMNS)
     for finding in findings:
         logger.warning("customers_raw.%s: %s", finding.column_name, finding.message)
@@ -92,7 +99,7 @@ def customer_validation_gate(
     spread_by = ["row_id"] if "row_id" in customers.columns else customers.columns
     checked = with_unique_flag(customers.withColumns(absent), ["customer_id"], "unique_id", spread_by)
     report = validation_gate(checked, _customer_rule_levels(), not absent, STRUCTURE_WEIGHT, threshold)
-    output, structure = Output(spark, output_dir), small_table(spark, findings, FINDING_SCHEMA)
+    structure = small_table(spark, findings, FINDING_SCHEMA)
     written, _ = run_together(
         spark,
         partial(output.save_for_run, "customer_validation_report", report, run_date),

@@ -8,13 +8,17 @@ import gzip
 import io
 import itertools
 import lzma
+import re
 import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import TextIO
 
+import numpy as np
 import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark import cloudpickle
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
@@ -25,6 +29,7 @@ DETECT = "detect"
 # The delimiters that can be detected, in the order that settles ties.
 DELIMITER_NAMES = {",": "comma", ";": "semicolon", "\t": "tab", "|": "pipe"}
 
+BLOCK_CHARACTERS = 2**20
 RECORDS_PER_CHUNK = 500
 ROWS_PER_BATCH = 100
 
@@ -53,25 +58,90 @@ def _delimiter(path: str, first_line: str, layout: CsvLayout) -> str:
     return layout.delimiter or ("\t" if path.removesuffix(".gz").endswith(".tsv") else ",")
 
 
-def csv_chunks(path: str, content: bytes, layout: CsvLayout) -> Iterator[dict]:
-    """A file's records, a few hundred at a time. Every file gives a chunk, even one that cannot be decoded."""
+def _open_text(path: str, content: bytes, layout: CsvLayout) -> TextIO:
+    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if path.endswith(".gz") else io.BytesIO(content)
+    return io.TextIOWrapper(stream, layout.encoding, "replace" if layout.replace_bad_bytes else "strict", newline="")
+
+
+def _is_decodable(text: TextIO) -> bool:
     try:
-        content = gzip.decompress(content) if path.endswith(".gz") else content
-        text = content.decode(layout.encoding, "replace" if layout.replace_bad_bytes else "strict")
+        while text.read(BLOCK_CHARACTERS):
+            pass
     except _DECODING_ERRORS:
+        return False
+    return True
+
+
+def _record_pattern(delimiter: str) -> str:
+    """One record without its line break. A quote opens a quoted field only at the field's start."""
+    field = rf'(?:"(?:[^"]++|"")*+"?+)?+[^{re.escape(delimiter)}\r\n]*+'
+    return f"{field}(?:{re.escape(delimiter)}{field})*+"
+
+
+def _whole_records(start: str, rest: TextIO, delimiter: str) -> Iterator[str]:
+    """The text in blocks that end where a record does."""
+    records, block = re.compile(rf"(?:{_record_pattern(delimiter)}[\r\n])*+"), start + rest.read(BLOCK_CHARACTERS)
+    while more := rest.read(max(BLOCK_CHARACTERS, len(block) // 2)):
+        if end := records.match(block).end() if '"' in block else max(map(block.rfind, "\r\n")) + 1:
+            yield block[:end]
+        block = block[end:] + more
+    yield block
+
+
+def _fields(record: str, delimiter: str) -> list[str]:
+    csv.field_size_limit(2**31 - 1)
+    return next(csv.reader(io.StringIO(record, newline=""), delimiter=delimiter), [])
+
+
+def _split_records(block: str, delimiter: str, width: int) -> pa.ListArray:
+    """Each record's fields, cut by Arrow's reader. Only a record of another width is looked at in Python."""
+    names, content, odd = list(map(str, range(width))), f"\n{block}".encode(), {}
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        odd[row.number - 1] = _fields(row.text, delimiter)
+        return "skip"
+
+    table = arrow_csv.read_csv(
+        pa.BufferReader(content),
+        arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(content) + 1),
+        arrow_csv.ParseOptions(delimiter=delimiter, newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
+    )
+    by_column = pa.concat_arrays([column.combine_chunks() for column in table.columns])
+    by_row = by_column.take(np.arange(len(by_column)).reshape(width, -1).T.ravel())
+    records = pa.ListArray.from_arrays(np.arange(len(table) + 1, dtype=np.int32) * width, by_row)
+    if not odd:
+        return records
+    earlier = np.arange(len(odd))
+    order = np.insert(np.arange(len(table)), np.array(list(odd)) - earlier, len(table) + earlier)
+    return pa.concat_arrays([records, pa.array(odd.values(), records.type)]).take(order)
+
+
+def csv_chunks(path: str, content: bytes, layout: CsvLayout) -> Iterator[dict]:
+    """A file's records, a few hundred at a time. Every file gives a chunk, even one that cannot be decoded.
+
+    The file is inflated and decoded block by block, twice: damage at its end must be known before its first record.
+    """
+    if not _is_decodable(_open_text(path, content, layout)):
         yield {"first_record_no": 1, "is_decoded": False}
         return
-    csv.field_size_limit(2**31 - 1)
-    lines = itertools.islice(io.StringIO(text.removeprefix("\N{BOM}"), newline=""), layout.skip_lines, None)
+    text = _open_text(path, content, layout)
+    lines = itertools.islice(itertools.chain([text.readline().removeprefix("\N{BOM}")], text), layout.skip_lines, None)
     first_line = next((line for line in lines if line.strip("\r\n")), "")
     delimiter = _delimiter(path, first_line, layout)
-    records = filter(None, csv.reader(itertools.chain([first_line], lines), delimiter=delimiter))
-    about_file = {"is_decoded": True, "delimiter": delimiter, "header": layout.names or next(records, [])}
-    for first_record_no in itertools.count(1, RECORDS_PER_CHUNK):
-        chunk = list(itertools.islice(records, RECORDS_PER_CHUNK))
-        yield {**about_file, "first_record_no": first_record_no, "records": chunk}
-        if len(chunk) < RECORDS_PER_CHUNK:
-            return
+    header, count = layout.names, 0
+    for block in _whole_records(first_line, text, delimiter):
+        if header is None:
+            end = re.match(_record_pattern(delimiter), block).end()
+            header, block = _fields(block[:end], delimiter), block[end:]
+        about_file = {"is_decoded": True, "delimiter": delimiter, "header": header}
+        records = _split_records(block, delimiter, max(len(header), 1))
+        for start in range(0, len(records), RECORDS_PER_CHUNK):
+            chunk = records.slice(start, RECORDS_PER_CHUNK)
+            yield {**about_file, "first_record_no": count + start + 1, "records": chunk}
+        count += len(records)
+    if not count:
+        yield {**about_file, "first_record_no": 1, "records": records}
 
 
 def zip_member(path: str, content: bytes, preferred: str | None) -> Iterator[dict]:
@@ -88,6 +158,14 @@ def zip_member(path: str, content: bytes, preferred: str | None) -> Iterator[dic
         yield {"problem": "broken_archive"}
 
 
+def _column(values: list, data_type: pa.DataType) -> pa.Array:
+    """Values as an Arrow array. Lists that are Arrow arrays already are joined without being looked into."""
+    if not (lists := [value for value in values if isinstance(value, pa.Array)]):
+        return pa.array(values, data_type)
+    ends = list(itertools.accumulate((0 if value is None else len(value) for value in values), initial=0))
+    return pa.ListArray.from_arrays(ends, pa.concat_arrays(lists)).cast(data_type)
+
+
 def decode_batches(
     batches: Iterable[pa.RecordBatch], decode: Callable[[str, bytes], Iterable[dict]], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
@@ -100,4 +178,5 @@ def decode_batches(
 
     rows = decoded_rows()
     while some_rows := list(itertools.islice(rows, ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some_rows, schema)
+        columns = [_column([row.get(field.name) for row in some_rows], field.type) for field in schema]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)

@@ -36,6 +36,26 @@ _PLAIN_TYPES: Mapping[str, Callable[[Column], Column]] = {
 
 _END_MARK = "end of the parsed text"
 
+# What Spark's JSON parser accepts: levels of nesting, and characters in a string, a number and a member's name.
+MAX_LEVELS, MAX_STRING, MAX_NUMBER, MAX_NAME = 999, 20_000_000, 1000, 50_000
+
+
+def _is_beyond_parser(text: Column) -> Column:
+    """Whether a text that did not parse may be valid all the same: its brackets close, and it is over a limit."""
+    structure = F.regexp_replace(text, r'(?s)"(?:[^"\\]++|\\.)*+"?', "")
+    brackets = F.split(F.regexp_replace(structure, r"[^\[\]{}]+", ""), "")
+
+    def step(state: Column, bracket: Column) -> Column:
+        level = state["level"] + bracket.isin("[", "{").cast("int") - bracket.isin("]", "}").cast("int")
+        return F.struct(level.alias("level"), F.greatest(level, state["deepest"]).alias("deepest"))
+
+    def verdict(state: Column) -> Column:
+        has_long_part = structure.rlike(f"[0-9.]{{{MAX_NUMBER}}}") | text.rlike(rf'"[^"]{{{MAX_NAME},}}+"\s*:')
+        return (state["level"] == 0) & ((state["deepest"] > MAX_LEVELS) | (size > MAX_STRING) | has_long_part)
+
+    size, start = F.octet_length(text), F.struct(F.lit(0).alias("level"), F.lit(0).alias("deepest"))
+    return (size > MAX_NUMBER) & text.rlike(r'\A\s*[\[{"]') & F.aggregate(brackets, start, step, verdict)
+
 
 def with_document(df: DataFrame, text: ColumnOrName) -> DataFrame:
     """Add the parsed ``document``; it is null unless the text is exactly one JSON value.
@@ -43,8 +63,13 @@ def with_document(df: DataFrame, text: ColumnOrName) -> DataFrame:
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed inside a
     list, followed by a mark that is reached only if nothing else comes between. Passing the result through
     ``explode`` keeps the optimizer from repeating the parse in every filter that looks at it.
+
+    A text that is too deep or too large for the parser fails the job, so that it never passes for invalid.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]')))
+    text = as_column(text)
+    refusal = F.raise_error(F.concat(F.lit("A document exceeds the JSON parser's limits: "), F.substring(text, 1, 80)))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    wrapped = F.coalesce(wrapped, F.when(_is_beyond_parser(text), refusal))
     is_whole = F.try_variant_get("_wrapped", "$[1]", "string") == _END_MARK
     parsed = df.select("*", F.explode(F.array(wrapped)).alias("_wrapped"))
     document = F.when(is_whole, F.try_variant_get("_wrapped", "$[0]", "variant"))

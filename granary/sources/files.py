@@ -17,9 +17,11 @@ ROW_ID = "row_id"
 _LINE = "_malformed_line"
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+def _require_closed_quotes(spark: SparkSession, path: str) -> None:
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
+    files = spark.read.text(path).groupBy("_metadata.file_path").agg(F.sum(quotes).alias("quotes"))
+    if unclosed := files.filter(F.col("quotes") % 2 == 1).first():
+        raise ValueError(f"{unclosed.file_path} has an unclosed quote, which would swallow the records after it")
 
 
 def read_csv(
@@ -28,22 +30,27 @@ def read_csv(
     schema: StructType | str,
     delimiter: str = ",",
     encoding: str = "utf-8",
-    multi_line: bool | None = None,
+    multi_line: bool = False,
+    allow_missing: bool = False,
 ) -> Split:
     """Read CSV files that share a header, taking the schema's columns by name.
 
-    A missing file or column is an error. Lines with another number of fields are rejected, and a value that
-    does not fit its type is null. Rows get a ``row_id`` in reading order unless the files have one.
+    A missing file is an error, and so is a missing column unless ``allow_missing`` leaves it out. Lines with
+    another number of fields are rejected, and a value that does not fit its type is null. Rows get a ``row_id``
+    in reading order unless the files have one.
 
-    Files can be split among tasks only if no quoted field holds a line break. Say so with ``multi_line`` to
-    save the scan that finds out.
+    Every line is one record, so damage never reaches beyond its line and files are split among tasks. With
+    ``multi_line``, quoted fields may hold line breaks; each file is then read by one task, and a stray quote
+    fails the job.
     """
-    if multi_line is None:
-        multi_line = _has_quoted_line_breaks(spark, path)
     options = {"header": True, "sep": delimiter, "encoding": encoding, "escape": '"', "multiLine": multi_line}
     wanted = [field for field in as_struct(schema) if field.name != ROW_ID]
     headed = spark.read.options(**options).csv(path)
+    wanted = [field for field in wanted if field.name in headed.columns or not allow_missing]
     require_columns(headed, [field.name for field in wanted], path)
+    if multi_line:
+        _require_closed_quotes(spark, path)
+        options["unescapedQuoteHandling"] = "RAISE_ERROR"
 
     as_text = StructType([StructField(name, StringType()) for name in (*headed.columns, _LINE)])
     reader = spark.read.schema(as_text).options(**options, enforceSchema=False, columnNameOfCorruptRecord=_LINE)

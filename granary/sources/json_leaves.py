@@ -3,6 +3,7 @@
 import json
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ WRAPPED_TYPES = {
 }
 
 LEAF_SCHEMA = "field_path string, value_type string, text_value string, number_value double"
+LEAVES_PER_BATCH = 20_000
 
 Leaf = tuple[str, str, str | None, float | None]
 
@@ -67,17 +69,22 @@ def _column(values: tuple, data_type: pa.DataType) -> pa.Array:
         return pa.array([text and text.encode(errors="replace") for text in values], data_type)
 
 
-def leaf_batches(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """From rows of a key and a JSON text to rows of that key and a leaf. Anything but an object gives none."""
+def _keyed_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
     for batch in batches:
-        rows = []
         for key, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             try:
                 document = decoder.decode(text or "")
-            except (ValueError, RecursionError):
+            except ValueError:
                 continue
+            except RecursionError:
+                raise ValueError(f"The document {key} exceeds the JSON parser's limits: it is too deep") from None
             if isinstance(document, dict):
-                rows += [(key, *leaf) for leaf in leaves(document)]
-        if rows:
-            yield pa.RecordBatch.from_arrays(list(map(_column, zip(*rows, strict=True), schema.types)), schema=schema)
+                yield from ((key, *leaf) for leaf in leaves(document))
+
+
+def leaf_batches(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """From rows of a key and a JSON text to rows of that key and a leaf. Anything but an object gives none."""
+    found = _keyed_leaves(batches)
+    while rows := list(islice(found, LEAVES_PER_BATCH)):
+        yield pa.RecordBatch.from_arrays(list(map(_column, zip(*rows, strict=True), schema.types)), schema=schema)
