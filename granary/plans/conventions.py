@@ -4,3 +4,21 @@
 RAW_ORDER_STATUSES = ("completed", "pending", "processing", "shipped", "delivered", "cancelled")
 POSSIBLE_AGES = (0, 120)
 COUNTRY_CODE = "7"
+
+# Codes and other names of countries, under the spelling that they stand for.
+COUNTRY_ALIASES = {
+    "Belarus": ("BY", "BLR", "Беларусь", "Белоруссия"),
+    "Germany": ("DE", "DEU", "Deutschland", "Германия"),
+    "Kazakhstan": ("KZ", "KAZ", "Казахстан"),
+    "Russia": ("RU", "RUS", "RF", "Russian Federation", "Россия", "РФ", "Российская Федерация"),
+    "Ukraine": ("UA", "UKR", "Украина", "Україна"),
+    "United Kingdom": ("UK", "GB", "GBR", "Great Britain", "Великобритания"),
+    "United States": ("US", "USA", "United States of America", "США"),
+    # The other system's own codes for the shop's markets.
+    "Isle of Druvé": ("ISL",),
+    "North Tessary": ("NOR",),
+    "Quenland": ("QUE",),
+    "Velmaria": ("VEL",),
+    "Зарудия": ("ЗАР",),
+    "Ольмерия": ("ОЛЬ",),
+}

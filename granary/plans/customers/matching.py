@@ -9,24 +9,26 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.functions.columns import as_rows
+from granary.functions.columns import any_of, as_rows, is_true
 from granary.functions.parsing import MIXED_DATE_LAYOUTS, parse_date, parse_whole
 from granary.functions.rules import filled, in_range, matches, valid_email
-from granary.functions.text import empty_to_null, fold, national_number, replace_values, strip, title_case
+from granary.functions.text import empty_to_null, fold, national_number, strip, title_case
 from granary.jobs import job
 from granary.operators.combine import first_known
 from granary.operators.graph import connected_components, edges_of_shared_keys
 from granary.operators.groups import with_group_figures
 from granary.operators.joins import lookup
-from granary.plans.conventions import COUNTRY_CODE, POSSIBLE_AGES
+from granary.plans.conventions import COUNTRY_ALIASES, COUNTRY_CODE, POSSIBLE_AGES
 from granary.session import checkpoint_table, spread
 from granary.sinks.output import Output
 from granary.sources.tables import read_table
 
 NAME_AND_PHONE = ("first_name", "last_name", "phone")
+CONTACTS = ("email", "phone")
+PLACE_AND_AGE = ("country", "city", "age")
 
 # The sets of fields that confirm a similar name, and those that suffice when part of the name is missing.
-EVIDENCE_FOR_SIMILAR_NAMES = (("email",), ("phone",), ("country", "city", "age"))
+EVIDENCE_FOR_SIMILAR_NAMES = (("email",), ("phone",), PLACE_AND_AGE)
 EXACT_EVIDENCE = (
     ("email", "first_name"),
     ("phone", "first_name"),
@@ -39,9 +41,8 @@ EXACT_EVIDENCE = (
 PLACEHOLDER_EMAIL = r"(none|null|unknown|test|no[._-]?(e?mail|reply))@.*"
 PLACEHOLDER_PHONE = r"([0-9])\1*"
 
-# Official titles that may precede a country's name, and the greatest length of a country code.
+# Official titles that may precede a country's name.
 COUNTRY_TITLE = r"(?U)^(the\s+)?(rep\.?|republic|kingdom|state)\s+of(\s+|$)|^республика\s+"
-COUNTRY_CODE_LENGTH = 3
 
 MERGED_FIELDS = ("first_name", "last_name", "email", "phone", "age", "city", "country")
 
@@ -92,19 +93,21 @@ def customer_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame
 def with_canonical_country(accounts: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """Replace each spelling of a country by the table's commonest spelling of that country.
 
-    Letter case, padding and titles such as "Rep. of" are ignored, and ``aliases`` name further equivalents.
-    A code of two or three letters stands for the commonest country that begins with it.
+    Letter case, padding and titles such as "Rep. of" are ignored. ``aliases`` add to the known codes and other
+    names, and name the spelling that each stands for. Nothing is guessed from how a name begins.
     """
-    known_as = {alias.lower(): country.lower() for alias, country in aliases.items()}
-    untitled = F.regexp_replace(fold("country"), COUNTRY_TITLE, "")
+    known = {alias.lower(): country for country, others in COUNTRY_ALIASES.items() for alias in others}
+    known |= {alias.lower(): country for alias, country in aliases.items()}
+    meant = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
+
+    def untitled(country: Column) -> Column:
+        return empty_to_null(F.regexp_replace(fold(country), COUNTRY_TITLE, ""))
+
     counts = checkpoint_table(accounts.groupBy("country").count())
-    spellings = counts.withColumn("name", empty_to_null(replace_values(untitled, known_as)))
-    name = F.col("name")
-    # Every spelling claims its own name and its codes. Full names beat codes, and then the commoner spelling wins.
-    codes = [F.left(name, F.lit(length)) for length in range(2, COUNTRY_CODE_LENGTH + 1)]
-    claim = F.struct(F.length(name) <= COUNTRY_CODE_LENGTH, -F.col("count"), strip("country").alias("spelling"))
-    claims = spellings.select(F.explode(F.array(name, *codes)).alias("claimed"), claim.alias("claim"))
-    canonical = claims.groupBy(F.col("claimed").alias("name")).agg(F.min("claim")["spelling"].alias("canonical"))
+    spellings = counts.withColumn("spelling", F.coalesce(meant[untitled(F.col("country"))], strip("country")))
+    spellings = spellings.withColumn("name", untitled(F.col("spelling")))
+    commonest = F.min(F.struct(-F.col("count"), "spelling"))["spelling"]
+    canonical = spellings.groupBy("name").agg(commonest.alias("canonical"))
     mapping = lookup(spellings, canonical, ["name"]).select("country", "canonical")
     return lookup(accounts, mapping, ["country"]).withColumn("country", F.col("canonical")).drop("canonical")
 
@@ -139,15 +142,25 @@ def _typo_variants(text: Column) -> Column:
 
 
 def _similar_name_edges(accounts: DataFrame) -> DataFrame:
-    """Ties between accounts that share a piece of evidence and whose names differ by one typo at most."""
+    """Ties between accounts that share a piece of evidence and whose names differ by one typo at most.
+
+    Strangers can have the same name, place and age, so that evidence counts only where no contacts conflict.
+    """
     evidence = _match_keys(EVIDENCE_FOR_SIMILAR_NAMES)
     name = F.concat_ws(" ", "first_name", "last_name").alias("name")
     named = accounts.filter(filled("first_name", "last_name"))
-    clues = named.select("row_id", name, F.posexplode(evidence).alias("kind", "clue")).filter(filled("clue"))
+    clues = named.select("row_id", name, *CONTACTS, F.posexplode(evidence).alias("kind", "clue")).filter(filled("clue"))
     # Only evidence that several accounts hold can match. Its kind and first holder then stand in for its text.
     shared = with_group_figures(clues, ["clue"], {"holder": F.min("row_id")}, ["row_id"], min_rows=2)
     variants = shared.filter(filled("holder")).withColumn("variant", F.explode(_typo_variants(F.col("name"))))
-    return edges_of_shared_keys(variants, "row_id", ["kind", "holder", "variant"])
+    group = ["kind", "holder", "variant"]
+    is_disputed = any_of(is_true(F.min(contact) != F.max(contact)) for contact in CONTACTS)
+    groups = variants.groupBy(group).agg(
+        F.min("row_id").alias("a"), is_disputed.alias("is_disputed"), F.count("*").alias("size")
+    )
+    is_namesake = F.col("is_disputed") & (F.col("kind") == EVIDENCE_FOR_SIMILAR_NAMES.index(PLACE_AND_AGE))
+    matched = groups.filter((F.col("size") > 1) & ~is_namesake)
+    return lookup(variants, matched, group, "inner").select("a", F.col("row_id").alias("b"))
 
 
 def _merged_records(accounts: DataFrame) -> DataFrame:
@@ -185,9 +198,9 @@ def fuzzy_customer_matching(
     """Merge each person's accounts into one record, despite typos in names and aliases of countries.
 
     Two accounts match if their names differ by one typo at most and they share an email, a phone, or country,
-    city and age together. Where part of a name is missing, an email or phone matches together with the first
-    name, or with the age and one more detail. Placeholder emails and phones are no evidence. ``people`` gets the
-    merged records, and ``person_accounts`` the ``person_id`` of every input row.
+    city and age together while no email or phone conflicts. Where part of a name is missing, an email or phone
+    matches together with the first name, or with the age and one more detail. Placeholder emails and phones are no
+    evidence. ``people`` gets the merged records, and ``person_accounts`` the ``person_id`` of every input row.
     """
     rows = spread(read_table(spark, input_dir, "customers_text"))
     accounts = checkpoint_table(_comparable_accounts(rows, country_aliases or {}))

@@ -90,3 +90,15 @@ def test_accounts_with_typos_are_matched_and_namesakes_are_not(spark, tmp_path):
     assert [(a, b) for a, b in pairs if found[a] == found[b]] == same_person
     expected = [(accounts[0]["last_name"], "Kazan", "Velmaria", len(accounts)) for accounts in people]
     assert_same_rows(merged.select("last_name", "city", "country", "accounts"), expected)
+
+
+def test_namesakes_with_other_contacts_stay_apart_and_countries_are_not_guessed(spark, tmp_path):
+    namesake = {"first_name": "Anna", "last_name": "Lind", "age": "30", "city": "Kazan"}
+    countries = ["Russia", "Россия", "Russian Federation", "Ukraine", "Ukraine", "UK", "Austria", "AUS"]
+    rows = [
+        {**namesake, "row_id": n, "email": f"p{n}@mail.test", "phone": f"+7000111223{n}", "country": country}
+        for n, country in enumerate(countries)
+    ]
+    people = fuzzy_customer_matching(spark, write_table(tmp_path, "customers_text", rows))
+    expected = ["Russia"] * 3 + ["Ukraine", "Ukraine", "United Kingdom", "Austria", "AUS"]
+    assert_same_rows(people.select("person_id", "country"), enumerate(expected))
