@@ -1,6 +1,7 @@
 """Folder listings and small text files on any file system that the Spark session can reach."""
 
 import uuid
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,19 @@ class Folder:
         """The size of all files at or below the path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """The number of files at or below the path."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
+    def full_path(self) -> str:
+        """The path as Spark's readers report it, with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
+    def modified_at(self, name: str) -> datetime:
+        """When a file below the folder was last changed, in UTC."""
+        status = self._files.getFileStatus(self._hadoop_path(f"{self.path}/{name}"))
+        return datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+
     def is_file(self) -> bool:
         """Whether the path names a single file after all."""
         return self._files.getFileStatus(self._path).isFile()

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from granary.functions.columns import ColumnOrName, all_of, as_column
+from granary.functions.columns import ColumnOrName, all_of, any_of, as_column
 
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
@@ -78,17 +78,18 @@ def in_window(
 
 @dataclass(frozen=True)
 class DayRange:
-    """The days from ``first`` through ``last``. Without bounds it holds everything, null too."""
+    """The days from ``first`` through ``last``, and some ``extra`` ones. Without bounds it holds all, null too."""
 
     first: date | None = None
     last: date | None = None
+    extra: tuple[date, ...] = ()
 
     def __post_init__(self) -> None:
         if self.first and self.last and self.first > self.last:
             raise ValueError(f"The first day {self.first} is after the last day {self.last}")
 
     def __contains__(self, day: date) -> bool:
-        return (self.first or date.min) <= day <= (self.last or date.max)
+        return (self.first or date.min) <= day <= (self.last or date.max) or day in self.extra
 
     @property
     def is_bounded(self) -> bool:
@@ -98,4 +99,4 @@ class DayRange:
     def holds(self, moment: ColumnOrName) -> Column:
         """Whether a date or time column falls on one of the days."""
         end = None if self.last in (None, date.max) else self.last + timedelta(days=1)
-        return in_window(moment, self.first, end)
+        return any_of([in_window(moment, self.first, end), *(DayRange(day, day).holds(moment) for day in self.extra)])

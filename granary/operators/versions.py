@@ -60,6 +60,15 @@ class DailyHistory:
             .drop("_incoming", "_counts", "_version")
         )
 
+    def revisions(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """The keys of the versions that no longer hold as they were from ``first_day`` on, or are dropped."""
+        content = F.struct(self.start, *self.tracked)
+        now = after.select(self.surrogate_key, content.alias("_content"), F.col(self.end).alias("_end"))
+        is_same = content.eqNullSafe(F.col("_content"))
+        revised = before.join(now, self.surrogate_key, "left").filter(~is_same | (F.col("_end") < F.col(self.end)))
+        first_day = F.when(is_same, F.date_add("_end", 1)).otherwise(F.col(self.start)).alias("first_day")
+        return revised.select(self.surrogate_key, self.key, first_day, F.isnull("_end").alias("is_dropped"))
+
     def change_counts(self, states: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """Per ``batch_date``, how many keys the states insert, update and leave unchanged."""
         timeline = self._timeline(states.limit(0) if stored is None else stored, states)
@@ -95,7 +104,7 @@ class DailyHistory:
 class TimedHistory:
     """Versions valid from ``valid_from`` until just before ``valid_to``, which is null for the current one.
 
-    Nothing bounds the states of one key here, so a key is never gathered in one task.
+    Nothing bounds the states of one key here, so a task gathers no more than one hour of a key.
     """
 
     key: str

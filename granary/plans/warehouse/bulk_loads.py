@@ -1,5 +1,7 @@
 """Bulk loads beside the star schema: staged histories, appends, upserts and inserts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from granary.operators.versions import TimedHistory
 from granary.session import run_together, small_table
 from granary.sinks.merge import insert_if_absent, merge_history, upsert
 from granary.sinks.output import Output
-from granary.sources.batches import load_periods
-from granary.sources.tables import read_table, table_fingerprint
+from granary.sources.batches import load_each_file_once, load_periods
+from granary.sources.tables import read_table
 
 CUSTOMER_HISTORY = TimedHistory(
     "customer_id", ("customer_name", "email", "phone", "address", "city", "country"), "version_id"
@@ -48,17 +50,7 @@ def staged_customer_history_load(
     return history.read()
 
 
-@job
-def monthly_orders_bulk_load(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, load_id: str | None = None
-) -> DataFrame:
-    """Append the raw order file to ``monthly_orders`` and return a summary of each stored month.
-
-    Rows that lack a required value or a real date go to ``rejected_monthly_orders``. A load is known by its
-    ``load_id``, by default a fingerprint of the input files, so that a retry adds no row twice.
-    """
-    output, orders = Output(spark, output_dir), read_table(spark, input_dir, "orders_raw")
-    load_id = load_id or table_fingerprint(spark, input_dir, "orders_raw")
+def _append_orders(output: Output, orders: DataFrame, load_id: str) -> None:
     rules = {**{name: filled(name) for name in MONTHLY_FACT_COLUMNS}, "order_date": filled(parse_date("order_date"))}
     accepted, rejected = split_by_rules(orders, rules)
 
@@ -70,13 +62,25 @@ def monthly_orders_bulk_load(
         fresh_id.alias("id"), "order_id", *MONTHLY_FACT_COLUMNS, parse_date("order_date").alias("order_date")
     )
     load, _ = run_together(
-        spark,
+        output.spark,
         lambda: facts.append(rows, load_id),
         lambda: output.table("rejected_monthly_orders").append(rejected, load_id),
     )
     output.log_loads([load], load_id)
+
+
+@job
+def monthly_orders_bulk_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the raw order files to ``monthly_orders`` and return a summary of each stored month.
+
+    Rows that lack a required value or a real date go to ``rejected_monthly_orders``. ``loaded_order_files`` lists
+    every file that has been taken, so neither a retry nor a growing folder adds a row twice.
+    """
+    output, orders = Output(spark, output_dir), read_table(spark, input_dir, "orders_raw")
+    load_each_file_once(orders, output.table("loaded_order_files", "load_no"), partial(_append_orders, output))
     return (
-        facts.read()
+        output.table("monthly_orders")
+        .read()
         .groupBy(month_label("order_date").alias("order_month"))
         .agg(
             F.count("*").alias("records_loaded"),

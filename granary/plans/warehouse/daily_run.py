@@ -1,5 +1,6 @@
 """The whole daily load, from source extracts to KPIs, dimensions and facts."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -11,20 +12,23 @@ from granary.functions.numbers import money, or_zero
 from granary.functions.rules import filled
 from granary.jobs import job
 from granary.operators.combine import union_by_name
-from granary.plans.warehouse.dimensions import fill_date_dimension, fill_time_dimension, load_dimensions
+from granary.operators.joins import related_by_id
+from granary.plans.warehouse.dimensions import fill_date_dimension, fill_time_dimension
 from granary.plans.warehouse.facts import (
     items_of_days,
     keyed_order_lines,
     order_facts,
+    refresh_dimensions,
     store_order_facts,
     store_skipped_items,
     stored_order_facts,
 )
 from granary.plans.warehouse.kpis import KPI_ORDER_COLUMNS, store_invalid_orders, store_kpis
-from granary.plans.warehouse.model import read_orders, validate_orders
+from granary.plans.warehouse.model import latest_states, read_orders, validate_orders
 from granary.session import checkpoint_table, run_together
-from granary.sinks.merge import upsert
+from granary.sinks.merge import replace_groups, upsert
 from granary.sinks.output import Output
+from granary.sinks.table import StoredTable
 from granary.sources.tables import read_table
 
 REPORT_FIGURES = (
@@ -62,6 +66,22 @@ def load_report(
     return totals.filter(was_loaded).withColumn("fact_revenue", money("fact_revenue"))
 
 
+def _days_to_load(order_states: DataFrame, loaded_orders: StoredTable, days: DayRange) -> DayRange:
+    """The days, widened until they hold both ends of every move that the warehouse has not seen yet."""
+    valid = validate_orders(order_states).accepted
+    while days.is_bounded and loaded_orders.exists():
+        loaded = loaded_orders.read()
+        ids = [valid.filter(days.holds("order_date")), loaded.filter(days.holds("order_day"))]
+        ids = checkpoint_table(union_by_name(rows.select("order_id") for rows in ids))
+        latest = latest_states(related_by_id(valid, ids, "order_id"), "order_id", "order_date")
+        ends = F.array_distinct(F.array("order_day", F.to_date("order_date")))
+        moved = latest.join(loaded, "order_id").filter(F.size(ends) > 1).select(F.explode(ends).alias("day"))
+        if not (other_days := moved.filter(~days.holds("day")).agg(F.collect_set("day")).first()[0]):
+            break
+        days = replace(days, extra=(*days.extra, *other_days))
+    return days
+
+
 @job
 def daily_warehouse_run(
     spark: SparkSession,
@@ -75,23 +95,25 @@ def daily_warehouse_run(
     First the KPI table and the four dimensions are brought up to date, then the facts that point to them.
     Invalid orders go to ``rejected_orders``, skipped lines to ``rejected_items`` and the report to
     ``load_report``. Every step replaces its days all at once, so a run that was stopped is simply started
-    again, and a repeated run changes nothing.
+    again, and a repeated run changes nothing. If an order has moved into or out of the range, its other day is
+    loaded and reported too.
     """
-    output, days = Output(spark, output_dir), DayRange(first_day, last_day)
-    all_states = read_table(spark, input_dir, "shop_orders")
+    output, all_states = Output(spark, output_dir), read_table(spark, input_dir, "shop_orders")
+    loaded_orders = output.monthly_table("loaded_orders", "order_day")
+    days = _days_to_load(all_states, loaded_orders, DayRange(first_day, last_day))
     order_states = all_states.filter(days.holds("order_date"))
     reviews = read_table(spark, input_dir, "feedback_docs").filter(days.holds("feedback_date"))
     orders = checkpoint_table(read_orders(spark, input_dir, *KPI_ORDER_COLUMNS, "payment_method", days=days))
     run_together(
         spark,
-        partial(load_dimensions, input_dir, output),
+        partial(refresh_dimensions, input_dir, output),
         partial(fill_date_dimension, output),
         partial(fill_time_dimension, output),
         partial(store_kpis, output, orders, order_states, reviews),
         partial(store_invalid_orders, output, all_states, days),
     )
     items = items_of_days(spark, input_dir, orders, days)
-    lines = keyed_order_lines(output, items, orders)
+    lines = keyed_order_lines(output, items, orders, read_twice=True)
     _, skipped = run_together(
         spark,
         partial(store_order_facts, output, order_facts(lines.accepted), orders, all_states, days),
@@ -100,4 +122,6 @@ def daily_warehouse_run(
     facts, table = stored_order_facts(output, days), output.table("load_report")
     report = load_report(order_states, orders, facts, skipped.filter(days.holds("order_day")), reviews)
     upsert(table, report, ["business_date"])
+    loaded_days = order_states.select(F.to_date("order_date"))
+    replace_groups(loaded_orders, orders.select("order_id", "order_day"), "order_day", loaded_days)
     return table.read().filter(days.holds("business_date"))

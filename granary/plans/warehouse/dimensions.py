@@ -5,17 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.functions.dates import DayRange, date_key, time_key
+from granary.functions.dates import date_key, time_key
 from granary.functions.numbers import money_sum
 from granary.jobs import job
 from granary.operators.calendar import calendar_days, day_minutes
 from granary.operators.versions import changed_key_versions
 from granary.plans.warehouse.model import CALENDAR, CUSTOMERS, PRODUCTS, customer_states, product_states, read_orders
 from granary.session import run_together
-from granary.sinks.merge import insert_if_absent, merge_history
+from granary.sinks.merge import insert_if_absent, merge_daily_states
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
-from granary.sources.batches import load_from_first_change, load_periods
+from granary.sources.batches import load_changed_files, load_periods
 from granary.sources.tables import read_table
 
 
@@ -29,28 +29,26 @@ def product_dimension(output: Output) -> StoredTable:
     return output.history_table("dim_products", PRODUCTS)
 
 
-def merge_customers(output: Output, extracts: DataFrame, days: DayRange) -> None:
-    """Merge the customer extracts of some days into the dimension."""
-    states = customer_states(extracts.filter(days.holds("extracted_at")))
-    merge_history(customer_dimension(output), CUSTOMERS, states, days.first)
+def merge_customers(output: Output, extracts: DataFrame) -> None:
+    """Merge customer extracts into the dimension. They may be late, repeated or out of order."""
+    merge_daily_states(customer_dimension(output), CUSTOMERS, customer_states(extracts), "extracted_at")
 
 
-def merge_products(output: Output, feed: DataFrame, days: DayRange) -> None:
-    """Merge the catalogue files of some days into the dimension."""
-    states = product_states(feed.filter(days.holds("file_date")))
-    merge_history(product_dimension(output), PRODUCTS, states, days.first)
+def merge_products(output: Output, feed: DataFrame) -> None:
+    """Merge catalogue lines into the dimension. They may be late, repeated or out of order."""
+    merge_daily_states(product_dimension(output), PRODUCTS, product_states(feed), "row_id")
 
 
 def catch_up_customers(input_dir: str, output: Output) -> None:
-    """Merge the customer extracts from the first day on which there is something new, however late it came."""
+    """Merge the files of customer extracts that have not been merged yet."""
     extracts = read_table(output.spark, input_dir, "shop_customers")
-    load_from_first_change(extracts, "extracted_at", output.table("merged_extracts"), partial(merge_customers, output))
+    load_changed_files(extracts, output.table("merged_customer_files"), partial(merge_customers, output))
 
 
 def catch_up_products(input_dir: str, output: Output) -> None:
-    """Merge the catalogue files from the first date on which there is something new, however late it came."""
+    """Merge the files of the catalogue that have not been merged yet."""
     feed = read_table(output.spark, input_dir, "product_feed")
-    load_from_first_change(feed, "file_date", output.table("merged_catalogues"), partial(merge_products, output))
+    load_changed_files(feed, output.table("merged_catalogue_files"), partial(merge_products, output))
 
 
 def load_dimensions(input_dir: str, output: Output) -> None:
@@ -84,7 +82,7 @@ def dim_customers_load(
     """
     output, extracts = Output(spark, output_dir), read_table(spark, input_dir, "shop_customers")
     for days in load_periods(extracts, "extracted_at", loads):
-        merge_customers(output, extracts, days)
+        merge_customers(output, extracts.filter(days.holds("extracted_at")))
     return customer_dimension(output).read()
 
 
@@ -100,7 +98,7 @@ def dim_products_load(spark: SparkSession, input_dir: str, output_dir: str | Non
     dimension = product_dimension(output)
     before = dimension.read() if dimension.exists() else None
     for days in load_periods(feed, "file_date", loads):
-        merge_products(output, feed, days)
+        merge_products(output, feed.filter(days.holds("file_date")))
     output.save("dim_products_changes", PRODUCTS.change_counts(product_states(feed), before))
     return dimension.read()
 

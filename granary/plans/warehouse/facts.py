@@ -1,26 +1,38 @@
 """The fact tables: one row per order line and one per review."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.functions.dates import DayRange, date_key, time_key
+from granary.functions.columns import is_true
+from granary.functions.dates import DayRange, date_key, day_of_key, time_key
 from granary.functions.numbers import money
 from granary.functions.rules import optional
 from granary.functions.text import empty_to_null
 from granary.jobs import job
 from granary.operators.dedup import last_per_key
-from granary.operators.joins import as_of_lookup, lookup, related_by_id, unrelated_rows
+from granary.operators.joins import (
+    as_of_lookup,
+    broadcast_if_small,
+    known_keys,
+    lookup,
+    related_by_id,
+    related_rows,
+    unrelated_rows,
+)
 from granary.operators.validation import Split
+from granary.operators.versions import OPEN_END, DailyHistory
 from granary.plans.warehouse.dimensions import (
     catch_up_customers,
     customer_dimension,
     load_dimensions,
     product_dimension,
 )
-from granary.plans.warehouse.model import CALENDAR, bind_order_lines, read_orders, validate_orders
-from granary.sinks.merge import replace_groups, upsert
+from granary.plans.warehouse.model import CALENDAR, CUSTOMERS, PRODUCTS, bind_order_lines, read_orders, validate_orders
+from granary.session import checkpoint_table, run_together
+from granary.sinks.merge import replace_groups, revision_log, upsert
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
 from granary.sources.tables import read_table
@@ -46,8 +58,8 @@ def items_of_days(spark: SparkSession, input_dir: str, orders: DataFrame, days:
     if not days.is_bounded:
         return items
     valid_states = validate_orders(read_table(spark, input_dir, "shop_orders")).accepted
-    created = items.filter(optional("created_at", days.holds("created_at")))
-    orphans = unrelated_rows(created, valid_states, ["order_id"])
+    created = checkpoint_table(items.filter(optional("created_at", days.holds("created_at"))))
+    orphans = unrelated_rows(created, related_by_id(valid_states, created, "order_id"), ["order_id"])
     return related_by_id(items, orders, "order_id").unionByName(orphans)
 
 
@@ -55,14 +67,16 @@ def _customer_keys(output: Output) -> DataFrame:
     return customer_dimension(output).read().select("customer_id", "effective_date", "customer_key", "email")
 
 
-def keyed_order_lines(output: Output, items: DataFrame, orders: DataFrame, products_as_of_order: bool = False) -> Split:
+def keyed_order_lines(
+    output: Output, items: DataFrame, orders: DataFrame, products_as_of_order: bool = False, read_twice: bool = False
+) -> Split:
     """The items, bound to their orders and to the stored dimensions."""
     versions, columns = product_dimension(output).read(), ["product_id", "product_key", "price"]
     if products_as_of_order:
         products = versions.select(*columns, "effective_date")
     else:
         products = versions.filter("is_current").select(columns)
-    return bind_order_lines(items, orders, _customer_keys(output), products)
+    return bind_order_lines(items, orders, _customer_keys(output), products, read_twice)
 
 
 def order_facts(lines: DataFrame) -> DataFrame:
@@ -99,6 +113,7 @@ def store_order_facts(
     replaced = days_of(order_states.filter(days.holds("order_date"))) if table.exists() else set()
     if table.exists() and days.is_bounded:
         former_days = days_of(related_by_id(order_states, orders, "order_id")) - replaced
+        former_days = set(table.partitions_of(related_rows(table.read(former_days), orders, ["order_id"])))
         facts = facts.unionByName(unrelated_rows(table.read(former_days), orders, ["order_id"]))
         replaced |= former_days
     table.replace_partitions(facts, replaced)
@@ -110,10 +125,47 @@ def stored_order_facts(output: Output, days: DayRange = DayRange()) -> DataFrame
     return table.read([key for key in table.partitions() if date.fromisoformat(key) in days])
 
 
+def _rebind(output: Output, history: DailyHistory, revised: DataFrame, versions: DataFrame, as_of: Column) -> None:
+    """Give the facts that hold a revised key, from its ``first_day`` on, the columns of the version of ``as_of``."""
+    if since := revised.agg(F.min("first_day")).first()[0]:
+        table, key = order_fact_table(output), history.surrogate_key
+        revised = broadcast_if_small(revised.groupBy(key, history.key).agg(F.min("first_day").alias("first_day")))
+        is_stale = is_true(day_of_key("date_key") >= F.col("first_day"))
+        recent = stored_order_facts(output, DayRange(since))
+        if days := table.partitions_of(lookup(recent, revised, [key]).filter(is_stale)):
+            facts = lookup(table.read(days), revised, [key])
+            stale = facts.filter(is_stale).drop(*versions.drop(history.key).columns).withColumn("as_of", as_of)
+            rebound = as_of_lookup(stale, versions, history.key, "as_of", history.start).select(recent.columns)
+            table.replace_partitions(facts.filter(~is_stale).select(recent.columns).union(rebound), days)
+
+
+def refresh_dimensions(input_dir: str, output: Output) -> None:
+    """Bring both dimensions up to date, and rebind the stored order facts that this or any earlier merge has outdated.
+
+    A fact follows any revision of its customer's version. It keeps its product version for as long as that exists.
+    """
+    load_dimensions(input_dir, output)
+    customer_log, product_log = map(revision_log, (customer_dimension(output), product_dimension(output)))
+    if order_fact_table(output).exists():
+        if customer_log.partitions():
+            customers = _customer_keys(output).withColumnRenamed("email", "customer_email")
+            _rebind(output, CUSTOMERS, customer_log.read(), customers, day_of_key("date_key"))
+        if product_log.partitions():
+            dropped = product_log.read().filter("is_dropped").withColumn("first_day", F.lit(CALENDAR.first))
+            products = product_dimension(output).read().withColumnRenamed("price", "catalog_price")
+            products = products.select("product_id", "effective_date", "product_key", "catalog_price")
+            _rebind(output, PRODUCTS, dropped, products, F.lit(OPEN_END).cast("date"))
+    for log in (customer_log, product_log):
+        if log.partitions():
+            log.replace(log.read([]))
+
+
 def store_skipped_items(output: Output, lines: DataFrame, items: DataFrame) -> DataFrame:
     """Store the rejected lines in ``rejected_items``, from which the other ``items`` go, and return the table."""
     skipped = lines.select("item_id", "order_id", "product_id", "reason", "order_day")
     table = output.monthly_table("rejected_items", "order_day")
+    if table.exists():
+        items = lookup(items, known_keys(table.read(), "item_id"), ["item_id"], "left_semi")
     replace_groups(table, skipped, "item_id", items.select("item_id"))
     return table.read()
 
@@ -134,8 +186,8 @@ def fact_orders_load(
     brought up to date first.
     """
     output, days = Output(spark, output_dir), DayRange(first_day, last_day)
-    load_dimensions(input_dir, output)
     orders = read_orders(spark, input_dir, "customer_id", "status", "payment_method", days=days)
+    orders, _ = run_together(spark, partial(checkpoint_table, orders), partial(refresh_dimensions, input_dir, output))
     lines = keyed_order_lines(output, items_of_days(spark, input_dir, orders, days), orders, products_as_of_order)
     store_order_facts(output, order_facts(lines.accepted), orders, read_table(spark, input_dir, "shop_orders"), days)
     return stored_order_facts(output, days)
@@ -195,7 +247,7 @@ def items_at_catalog_price(spark: SparkSession, input_dir: str) -> DataFrame:
     lines = lookup(items, read_orders(spark, input_dir).select("order_id", "order_day"), ["order_id"], "inner")
     feed = read_table(spark, input_dir, "product_feed").select("product_id", "file_date", "price", "row_id")
     entries = last_per_key(feed, ["product_id", "file_date"], ["row_id"]).drop("row_id")
-    return as_of_lookup(lines, entries, "product_id", "order_day", "file_date").select(
+    return as_of_lookup(checkpoint_table(lines), entries, "product_id", "order_day", "file_date").select(
         "item_id",
         "product_id",
         "order_day",

@@ -16,6 +16,7 @@ from granary.operators.joins import as_of_lookup, broadcast_if_small, lookup, re
 from granary.operators.schema import conform
 from granary.operators.validation import Split, split_by_rules
 from granary.operators.versions import DailyHistory
+from granary.session import checkpoint_table
 from granary.sources.tables import read_table
 
 # What makes an order valid, and the days that the calendar dimension covers.
@@ -29,7 +30,7 @@ PRODUCTS = DailyHistory("product_id", ("product_name", "category", "price"), "pr
 CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "email", "phone", "city", "country", "customer_segment")
 PRODUCT_STATE_SCHEMA = f"""
     product_id bigint, product_name string, category string, subcategory string, price {MONEY}, cost {MONEY},
-    effective_date date"""
+    effective_date date, row_id bigint"""
 
 _NORMAL_FORMS = {
     "email": lambda email: empty_to_null(fold(email)),
@@ -91,8 +92,7 @@ def customer_states(extracts: DataFrame) -> DataFrame:
     """Each customer's normalised state at the end of every day on which an extract saw them."""
     day = F.to_date("extracted_at").alias("effective_date")
     dated = extracts.select("customer_id", *CUSTOMER_ATTRIBUTES, day, "extracted_at")
-    latest = last_per_key(dated, ["customer_id", "effective_date"], ["extracted_at"])
-    return normalize_records(latest.drop("extracted_at"))
+    return normalize_records(last_per_key(dated, ["customer_id", "effective_date"], ["extracted_at"]))
 
 
 def _as_product_states(lines: DataFrame) -> DataFrame:
@@ -119,12 +119,15 @@ def bind_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return as_of_lookup(orders, customers.drop("expiration_date"), "customer_id", "order_day", "effective_date")
 
 
-def bind_order_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> Split:
+def bind_order_lines(
+    items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, read_twice: bool = False
+) -> Split:
     """Join each item to its order, to the customer version of the order's day and to its product.
 
     ``products`` has one row per product, or versions with an ``effective_date`` to bind as of the order's day.
     Items that miss one of these, or the calendar, are rejected with the first ``reason`` that applies.
-    Customers are looked up per order, before the much larger item table comes in.
+    Customers are looked up per order, before the much larger item table comes in. Set ``read_twice``
+    to use both halves of the result from one join.
     """
     ordered = lookup(items, bind_orders(orders, customers), ["order_id"])
     catalogue = products.withColumn("is_listed", F.lit(True))
@@ -133,6 +136,7 @@ def bind_order_lines(items: DataFrame, orders: DataFrame, customers: DataFrame,
         lines = as_of_lookup(ordered, versions, "product_id", "order_day", "listed_on")
     else:
         lines = lookup(ordered, broadcast_if_small(catalogue), ["product_id"])
+    lines = checkpoint_table(lines) if read_twice else lines
     requirements = {
         "no_order": filled("order_day"),
         "no_customer_version": filled("effective_date"),

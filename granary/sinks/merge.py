@@ -10,16 +10,21 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from granary.filesystem import Folder
 from granary.functions.columns import ColumnOrName, as_column
-from granary.functions.dates import month_key_of
-from granary.operators.dedup import first_per_key
+from granary.functions.dates import in_window, month_key, month_key_of
+from granary.functions.rules import optional
+from granary.operators.dedup import first_per_key, last_per_key
 from granary.operators.joins import lookup, related_rows, unrelated_rows
-from granary.operators.versions import History, assign_surrogate_keys
+from granary.operators.versions import DailyHistory, History, assign_surrogate_keys
 from granary.session import checkpoint_table
 from granary.sinks.table import NULL_PARTITION, Load, StoredTable
 
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 
+# The number of folders that appends may leave in a partition before it is compacted.
+MAX_FOLDERS = 8
+
 
 def upsert(table: StoredTable, batch: DataFrame, keys: Sequence[str], resolve: Resolver | None = None) -> Load:
     """Insert the batch's new keys and replace the known ones. The batch has one row per non-null key.
@@ -72,20 +77,67 @@ def replace_whole_partitions(table: StoredTable, rows: DataFrame, loaded: DataFr
     return table.replace_partitions(rows, table.partitions_of(loaded) if table.exists() else ())
 
 
-def merge_history(table: StoredTable, history: History, states: DataFrame, since: date | None = None) -> Load:
-    """Merge states, none of them older than ``since``, into a table of versions.
+def compact(table: StoredTable, written: Load, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Rewrite those partitions of an append that now have too many folders, if need be with fewer rows."""
+    if crowded := [name for name in written.partitions if len(table.folders([name])) > MAX_FOLDERS]:
+        rows = table.read(crowded)
+        table.replace_partitions(reduce(rows) if reduce else rows, crowded)
+
+
+def merge_history(
+    table: StoredTable,
+    history: History,
+    states: DataFrame,
+    since: date | None = None,
+    revisions: StoredTable | None = None,
+) -> Load:
+    """Merge states into a table of versions. Those older than ``since`` must all have been merged before.
 
     The table is divided by the month in which a version ends. Versions that ended before ``since``
     cannot change, so a load in time order rewrites only the current versions and the latest month.
-    Only the versions of the batch's keys are compared again.
+    Only the versions of the batch's keys are compared again. A daily history first logs to ``revisions``
+    which stored versions it is about to shorten, correct or drop.
     """
     if not table.exists():
         return table.replace(_keyed(table, history, history.versions(states)))
-    reachable = table.partitions() if since in (None, date.min) else months_from(table, since - timedelta(days=1))
+    eve = date.min if since in (None, date.min) else since - timedelta(days=1)
+    reachable = months_from(table, eve)
     stored = table.read(reachable)
-    versions = history.merge(related_rows(stored, states, [history.key]), states)
-    untouched = unrelated_rows(stored, states, [history.key])
-    return table.replace_partitions(untouched.unionByName(_keyed(table, history, versions)), reachable)
+    before = related_rows(stored, states, [history.key])
+    ends_in_reach = optional(history.end, in_window(history.end, eve.replace(day=1), None))
+    versions = _keyed(table, history, history.merge(before, states).filter(ends_in_reach))
+    if revisions:
+        compact(revisions, revisions.append(history.revisions(before, versions)))
+    return table.replace_partitions(unrelated_rows(stored, states, [history.key]).unionByName(versions), reachable)
+
+
+def revision_log(dimension: StoredTable) -> StoredTable:
+    """The revised versions of a dimension whose facts have not been looked at since."""
+    return StoredTable(dimension.spark, f"{dimension.path}_revisions", "is_dropped", rebalance=False)
+
+
+def merge_daily_states(dimension: StoredTable, history: DailyHistory, states: DataFrame, recency: str) -> None:
+    """Merge states that may come late, twice or in any order. Of a key's day, the greatest ``recency`` counts.
+
+    Versions forget the states that changed nothing, yet a late state can make those matter. So every key's daily
+    states are kept beside the dimension, and the keys that gain a state are rebuilt from them. The dimension is
+    written first: a load that stops in between finds the same states new when it is repeated.
+    """
+    known = StoredTable(dimension.spark, f"{dimension.path}_states", "month", month_key(history.start))
+    day = [history.key, history.start]
+    if not known.exists():
+        merge_history(dimension, history, states.drop(recency))
+        known.replace(states)
+        return
+    states = checkpoint_table(states)
+    stored = known.read(known.partitions_of(states))
+    latest = last_per_key(related_rows(stored, states, day).unionByName(states), day, [recency])
+    news = checkpoint_table(latest.subtract(stored))
+    if since := news.agg(F.min(history.start)).first()[0]:
+        of_keys = related_rows(known.read(), news, [history.key]).unionByName(news)
+        timeline = checkpoint_table(last_per_key(of_keys, day, [recency]).drop(recency))
+        merge_history(dimension, history, timeline, since, revision_log(dimension))
+        compact(known, known.append(news), lambda rows: last_per_key(rows, day, [recency]))
 
 
 def months_from(table: StoredTable, day: date) -> list[str]:
@@ -93,10 +145,21 @@ def months_from(table: StoredTable, day: date) -> list[str]:
     return [name for name in table.partitions() if name == NULL_PARTITION or int(name) >= month_key_of(day)]
 
 
+def _highest_key_ever(table: StoredTable, name: str) -> int:
+    """A merge may drop the newest version, so each one first leaves a mark, and no key is ever handed out twice."""
+    if not table.exists():
+        return 0
+    marks = Folder(table.spark, f"{table.path}/issued_keys")
+    marked = max((int(mark) for mark in marks.names() if mark.isdigit()), default=0)
+    stored = table.read().agg(F.max(name)).first()[0] or 0
+    if stored > marked:
+        marks.publish_text(str(stored), "")
+    return max(stored, marked)
+
+
 def _keyed(table: StoredTable, history: History, versions: DataFrame) -> DataFrame:
     name = history.surrogate_key
     if name is None:
         return versions
-    highest = table.read().agg(F.max(name)).first()[0] if table.exists() else None
-    keyed = assign_surrogate_keys(versions, name, [history.start, history.key], after=highest or 0)
+    keyed = assign_surrogate_keys(versions, name, [history.start, history.key], after=_highest_key_ever(table, name))
     return keyed.select(name, *(column for column in keyed.columns if column != name))

@@ -28,6 +28,9 @@ from granary.sinks.formats import FORMATS, PARQUET, FileFormat
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WRITE_ID = "write_id"
 
+# How many of its latest load ids a table remembers.
+REMEMBERED_LOADS = 1000
+
 PartitionValue = date | int | str | None
 
 
@@ -91,6 +94,10 @@ class StoredTable:
         """Whether any write has been completed."""
         return self._manifest().number > 0
 
+    def writes(self) -> int:
+        """How many writes have been completed."""
+        return self._manifest().number
+
     def partitions(self) -> list[str]:
         """The partitions that hold rows, as text."""
         return sorted(self._manifest().folders)
@@ -143,7 +150,7 @@ class StoredTable:
         return self._write(rows, lambda stored, written: written, value=value)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> Load:
-        """Add the rows. Repeating a ``load_id`` adds nothing and returns what the first attempt did."""
+        """Add the rows. Repeating a recent ``load_id`` adds nothing and returns what the first attempt did."""
         if earlier := self._manifest().loads.get(load_id):
             return Load(self.name, *earlier)
         return self._write(rows, lambda stored, written: set(), load_id)
@@ -202,6 +209,7 @@ class StoredTable:
         schema = (rows if value is None else rows.withColumn(self._partition_by, F.lit(value))).schema
         load = Load(self.name, count, time.monotonic() - started, tuple(written))
         loads = before.loads if load_id is None else {**before.loads, load_id: (load.rows, load.seconds)}
+        loads = dict(list(loads.items())[-REMEMBERED_LOADS:])
         after = _Manifest(number, *layout, schema.toNullable().jsonValue(), folders, loads)
         self._manifests.publish_text(f"{number:06}.json", json.dumps(asdict(after)))
         self._known = after

@@ -1,4 +1,4 @@
-"""Choosing the days of extracts that go into a load."""
+"""Choosing the days or files of extracts that go into a load."""
 
 from collections.abc import Callable
 from datetime import timedelta
@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.dates import DayRange
-from granary.session import checkpoint
-from granary.sinks.merge import upsert
+from granary.operators.joins import known_keys, lookup
+from granary.session import checkpoint_table
+from granary.sinks.merge import compact
 from granary.sinks.table import StoredTable
 
+_FILE = ["file_path", "file_size", "file_modification_time"]
+
 
 def load_periods(extracts: DataFrame, time_column: str, loads: int) -> list[DayRange]:
     """Cut the days that the extracts span into at most ``loads`` consecutive ranges of about equal length.
@@ -28,21 +31,58 @@ def load_periods(extracts: DataFrame, time_column: str, loads: int) -> list[DayR
     return [DayRange(first + timedelta(start), first + timedelta(end - 1)) for start, end in pairwise(borders)]
 
 
-def load_from_first_change(
-    extracts: DataFrame, time_column: str, digests: StoredTable, load: Callable[[DataFrame, DayRange], None]
-) -> None:
-    """Load the extracts from the earliest day whose rows differ from those loaded before; if none does, do nothing.
+def _with_file(rows: DataFrame) -> DataFrame:
+    return rows.select("*", *(f"_metadata.{name}" for name in _FILE))
+
+
+def _rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows in some of their files, with that file. Files older than all of these are not opened."""
+    oldest = files.agg(F.min(F.unix_micros("file_modification_time"))).first()[0]
+    recent = _with_file(rows).filter(
+        F.col("file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
+    )
+    return lookup(recent, known_keys(files, "file_path"), ["file_path"], "left_semi")
+
+
+def load_changed_files(rows: DataFrame, ledger: StoredTable, load: Callable[[DataFrame], None]) -> None:
+    """Hand ``load``, which must be safe to repeat, the rows of the files that are new or changed, if there are any.
+
+    ``ledger`` keeps the path, size and time of every file, so unlike a bookmark this notices rows with an old date.
+    """
+    files = _with_file(rows).select(_FILE).distinct()
+    if ledger.exists():
+        files = checkpoint_table(files.subtract(ledger.read()))
+        if files.isEmpty():
+            return
+        rows = _rows_of_files(rows, files).drop(*_FILE)
+    load(rows)
+    compact(ledger, ledger.append(files))
+
 
-    ``digests`` keeps a row count and checksum per loaded day. Comparing them takes a scan but no shuffle of
-    rows, and unlike a bookmark it also notices rows that arrive with an old date.
+def load_each_file_once(rows: DataFrame, ledger: StoredTable, load: Callable[[DataFrame, str], None]) -> None:
+    """Hand ``load`` the rows of the files that it has not had, with a load id under which it must add them only once.
+
+    A file is known by its path and a checksum of its rows, so one that is merely touched is not new. ``ledger``,
+    divided by ``load_no``, lists a load's files before it starts, and every run first repeats the last load. A load
+    that was stopped is thus finished as it was begun, whatever files have come since.
     """
-    by_day = extracts.groupBy(F.to_date(time_column).alias("day"))
-    present = by_day.agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64(*extracts.columns)).alias("checksum"))
-    first_change = None
-    if digests.exists():
-        present = checkpoint(present)
-        first_change = present.subtract(digests.read()).agg(F.min("day")).first()[0]
-        if first_change is None:
+
+    def perform(number: int) -> None:
+        load(_rows_of_files(rows, ledger.read([number]).filter("is_new")).drop(*_FILE), f"{ledger.name} {number}")
+
+    checksum = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).alias("checksum")
+    if done := ledger.writes():
+        perform(done)
+        unseen = checkpoint_table(_with_file(rows).select(_FILE).subtract(ledger.read().select(_FILE)))
+        if unseen.isEmpty():
             return
-    load(extracts, DayRange(first=first_change))
-    upsert(digests, present, ["day"])
+        loaded = ledger.read().select("file_path", "checksum", F.lit(False).alias("is_new")).distinct()
+        files = _rows_of_files(rows, unseen).groupBy(_FILE).agg(checksum)
+        files = lookup(files, loaded, ["file_path", "checksum"]).fillna({"is_new": True})
+    else:
+        files = _with_file(rows).groupBy(_FILE).agg(checksum).withColumn("is_new", F.lit(True))
+    ledger.write_partition(files, done + 1)
+    if done:
+        perform(done + 1)
+    else:
+        load(rows, f"{ledger.name} 1")

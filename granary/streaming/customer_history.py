@@ -7,7 +7,7 @@ from granary.functions.dates import in_window
 from granary.jobs import job
 from granary.operators.joins import related_rows
 from granary.operators.versions import TimedHistory
-from granary.sinks.merge import merge_history, months_from
+from granary.sinks.merge import compact, merge_history, months_from
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
 from granary.streaming.runner import StreamingRun
@@ -28,7 +28,7 @@ def update_contact_history(extracts: DataFrame, output: Output, number: int) ->
     """
     states = extracts.select(CONTACTS.key, F.col("extracted_at").alias(CONTACTS.start), *CONTACTS.tracked)
     journal = output.monthly_table("contact_journal", CONTACTS.start)
-    journal.append(states)
+    compact(journal, journal.append(states), lambda rows: rows.distinct())
     history = _history_table(output)
     if not history.exists():
         merge_history(history, CONTACTS, states)

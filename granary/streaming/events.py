@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.jobs import job
+from granary.sinks.merge import compact
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
 from granary.streaming.runner import StreamingRun
@@ -31,7 +32,7 @@ def store_new_events(deliveries: DataFrame, output: Output, number: int) -> None
     if table.exists():
         days = table.partitions_of(deliveries.select(F.to_date("event_timestamp").alias("event_day")))
         events = events.join(table.read(days), "event_id", "left_anti")
-    table.append(events)
+    compact(table, table.append(events))
 
 
 @job

@@ -9,6 +9,7 @@ from granary.operators.dedup import last_per_key
 from granary.plans.warehouse.kpis import KPI_ORDER_COLUMNS, daily_order_figures
 from granary.plans.warehouse.model import validate_orders
 from granary.session import checkpoint
+from granary.sinks.merge import compact
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
 from granary.streaming.runner import StreamingRun
@@ -41,22 +42,27 @@ def tracked_orders(valid_states: DataFrame) -> DataFrame:
 
 def store_invalid_states(invalid_states: DataFrame, output: Output, number: int) -> None:
     """Append an increment's invalid order states, once."""
-    output.table("rejected_order_states").append(invalid_states, load_id=f"increment {number}")
+    table = output.monthly_table("rejected_order_states", "extracted_at")
+    compact(table, table.append(invalid_states, load_id=f"increment {number}"))
+
+
+def _latest_entries(journal: DataFrame) -> DataFrame:
+    return last_per_key(journal, ["filed_under", "order_id"], ["extracted_at"])
 
 
 def update_daily_kpis(changed_orders: DataFrame, output: Output, number: int) -> None:
     """Recompute the days that an increment's changed orders touch.
 
     Exact distinct counts cannot be kept by adding, and a newer state can move an order to another day. So
-    states are appended to a journal, which is never rewritten, under their own day and under the days that
+    states are appended to a journal, which is compacted at times, under their own day and under the days that
     their order has left. A day's figures then follow from that day's entries alone.
     """
     journal, kpis = output.monthly_table("order_journal", "filed_under"), _kpi_table(output)
     entries = checkpoint(changed_orders.select("order_id", "state.*", F.explode("days").alias("filed_under")))
-    journal.append(entries)
+    compact(journal, journal.append(entries), _latest_entries)
     days = entries.agg(F.collect_set("filed_under")).first()[0]
     filed = journal.read(map(month_key_of, days)).filter(F.col("filed_under").isin(days))
-    latest = last_per_key(filed, ["filed_under", "order_id"], ["extracted_at"])
+    latest = _latest_entries(filed)
     figures = daily_order_figures(latest.filter(F.to_date("order_date") == F.col("filed_under"))).select(*KPI_COLUMNS)
     if kpis.exists():
         figures = figures.unionByName(kpis.read().filter(~F.col("analytics_date").isin(days)))

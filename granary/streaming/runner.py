@@ -50,7 +50,7 @@ class StreamingRun:
                 running = [query for query in running if not query.awaitTermination(timeout=1)]
 
     def _arrivals(self, input_dir: str, table: str, increments: int) -> tuple[str, int]:
-        """The folder to follow and the number of files in it.
+        """The folder to follow and about how many files are in it.
 
         A table that is a folder is followed where it lies. Spark cannot follow a single file, so each new
         content of such a table is first cut into several.
@@ -58,8 +58,8 @@ class StreamingRun:
         spark = self._output.spark
         path, rows = table_path(input_dir, table), read_table(spark, input_dir, table)
         if not Folder(spark, path).is_file():
-            return path, len(rows.inputFiles())
+            return path, Folder(spark, path).file_count()
         pieces = FileFormat("parquet", {"maxRecordsPerFile": str(math.ceil(rows.count() / increments))})
         copy = self._state.table("arrivals", file_format=pieces)
         copy.append(rows, table_fingerprint(spark, input_dir, table))
-        return f"{copy.path}/data", len(copy.read().inputFiles())
+        return f"{copy.path}/data", increments

@@ -14,7 +14,7 @@ from granary.operators.ordering import with_position
 from granary.plans.extraction.files import legacy_csv_scan
 from granary.plans.reports.orders import kpi_trailing_totals
 from granary.plans.reports.sales import revenue_by_city
-from granary.session import JOB_SETTINGS, default_settings, shared_folder
+from granary.session import default_settings, shared_folder
 from granary.sources.documents import with_document
 from granary.sources.tables import read_table
 from granary.statements import statement
@@ -29,11 +29,12 @@ AS_IF_LARGE = {
 
 
 @pytest.fixture
-def hot_rows(spark):
-    """Rows of which a third share one key, in a session that cannot broadcast."""
+def hot_rows(spark, data_sets):
+    """Rows of which a third share one key, in a caller's own session that cannot broadcast and has run a job."""
     session = spark.newSession()
-    for key, value in {**JOB_SETTINGS, **AS_IF_LARGE}.items():
+    for key, value in AS_IF_LARGE.items():
         session.conf.set(key, value)
+    kpi_trailing_totals(session, data_sets["sf0.001"])
     number = F.col("id")
     key = F.when(number % 3 > 0, number % 1000).otherwise(-1)
     return session.range(90_000, numPartitions=16).withColumn("key", key)
