@@ -2,9 +2,10 @@
 
 import argparse
 import inspect
+import json
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 from typing import Any
@@ -27,6 +28,8 @@ def _option_settings(annotation: Any) -> dict[str, Any] | None:
     if origin is Sequence:
         element = _option_settings(arguments[0])
         return element and {**element, "nargs": "*"}
+    if origin is Mapping and arguments[1] in (str, Any):
+        return {"type": json.loads, "metavar": "JSON"}
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
     return {"type": _PARSERS[annotation]} if annotation in _PARSERS else None
@@ -63,11 +66,11 @@ def _add_job(parser: argparse.ArgumentParser, function: Callable[..., DataFrame]
     parser.set_defaults(command=partial(_run_job, function))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job, by default for all of the shop's jobs."""
     parser = argparse.ArgumentParser(prog="granary", description="Run a data preparation or warehouse job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(
             name,
@@ -83,7 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
     """Run one job, then print or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     options.pop("command")(**options)

@@ -15,9 +15,16 @@ from granary.session import run_together, spread
 from granary.sinks.formats import JSON, PARQUET
 from granary.sinks.output import Output
 from granary.sinks.reconcile import reconcile
-from granary.sources.api import DATA_KEY, cursor_pages, fetch_numbered_pages, numbered_page_records
+from granary.sources.api import (
+    DATA_KEY,
+    cursor_pages,
+    fetch_numbered_pages,
+    from_landed,
+    numbered_page_records,
+    over_connections,
+)
 from granary.sources.documents import DOCUMENT, explode_records, records_of_page, records_of_response, with_document
-from granary.sources.http import Fetch, HttpGet, Retries
+from granary.sources.http import HttpGet, Retries
 from granary.sources.tables import read_payloads, read_table
 
 POST_SCHEMA = "id bigint, userId bigint, title string, body string"
@@ -99,39 +106,27 @@ def api_cursor_walk(spark: SparkSession, input_dir: str) -> DataFrame:
     return cursor_pages(read_payloads(spark, input_dir, "posts"))
 
 
-def land_fetched_pages(
-    calls: DataFrame,
-    fetch: Fetch,
-    output: Output,
-    run_date: date = REPORTING_DATE,
-    page_size: int = PAGE_SIZE,
-    retries: Retries = Retries(),
-    connections: int | None = None,
-) -> DataFrame:
-    """Fetch all pages of the calls and land them under the run date in ``fetched_pages``.
-
-    A page's ``status`` is fetched, missing if the API has no such page, or failed if no attempt succeeded.
-    """
-    pages = fetch_numbered_pages(calls, fetch, page_size, retries, connections)
-    status = first_label({"failed": filled("error"), "fetched": filled("body")}, "missing")
-    return output.save_for_run("fetched_pages", pages.withColumn("status", status), run_date, PARQUET)
-
-
 @job
-def refetch_user_pages(
+def api_parallel_fetch(
     spark: SparkSession,
     input_dir: str,
-    url_template: str,
     output_dir: str | None = None,
+    url_template: str | None = None,
     run_date: date = REPORTING_DATE,
     attempts: int = 3,
     connections: int | None = None,
 ) -> DataFrame:
-    """Fetch the pages of every known call for users anew, from all executors at once and with retries.
+    """Fetch the pages of every known call for users, from all executors at once, into ``fetched_pages``.
 
-    ``url_template`` may use ``{request_id}``, ``{page_no}``, ``{offset}`` and ``{limit}``. ``connections``
-    limits the requests in flight.
+    ``url_template`` may use ``{request_id}``, ``{page_no}``, ``{offset}`` and ``{limit}``; a page is tried up to
+    ``attempts`` times, and ``connections`` limits the requests in flight. Without a URL the landed responses answer.
+    A page's ``status`` is fetched, missing if there is no such page, or failed if no attempt succeeded.
     """
-    calls = read_payloads(spark, input_dir, "users").filter(filled("request_id")).select("request_id").distinct()
-    output, fetch = Output(spark, output_dir), HttpGet(url_template, PAGE_SIZE)
-    return land_fetched_pages(calls, fetch, output, run_date, retries=Retries(attempts), connections=connections)
+    landed = read_payloads(spark, input_dir, "users").filter(filled("request_id"))
+    if url_template:
+        source = over_connections(HttpGet(url_template, PAGE_SIZE), Retries(attempts), connections)
+    else:
+        source = from_landed(landed)
+    pages = fetch_numbered_pages(landed.select("request_id").distinct(), source, PAGE_SIZE)
+    pages = pages.withColumn("status", first_label({"failed": filled("error"), "fetched": filled("body")}, "missing"))
+    return Output(spark, output_dir).save_for_run("fetched_pages", pages, run_date, PARQUET)

@@ -4,6 +4,7 @@ Landed responses have a ``payload_id`` in order of landing, the ``request_id`` o
 or the ``page_cursor`` that was sent, and a JSON ``body``. Of a retried page, the last response counts.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,9 @@ from granary.session import checkpoint_table
 from granary.sources.documents import DOCUMENT, explode_records, records_of_page, with_document
 from granary.sources.http import Fetch, Retries, fetch_batches
 
+# Gives rows with a ``request_id`` and a ``page_no`` the ``body``, ``attempts`` and ``error`` of that page.
+PageSource = Callable[[DataFrame], DataFrame]
+
 DATA_KEY = "data"
 
 # The members that may hold the token of the next page, in order of preference.
@@ -75,34 +79,40 @@ def cursor_pages(responses: DataFrame, key: str = DATA_KEY) -> DataFrame:
     )
 
 
-def _fetch_wave(calls: DataFrame, pages: range, fetch: Fetch, retries: Retries, connections: int) -> DataFrame:
-    wanted = calls.withColumn("page_no", F.explode(F.sequence(F.lit(pages[0]), F.lit(pages[-1]))))
-    schema = StructType([*wanted.schema, *as_struct("body string, attempts int, error string")])
-    task = partial(fetch_batches, fetch=fetch, retries=retries, schema=to_arrow_schema(schema))
-    return wanted.repartition(connections, "request_id", "page_no").mapInArrow(task, schema)
+def over_connections(fetch: Fetch, retries: Retries = Retries(), connections: int | None = None) -> PageSource:
+    """Requests pages from inside tasks. ``fetch`` gets a page's row and must be safe to repeat."""
 
+    def answer(wanted: DataFrame) -> DataFrame:
+        schema = StructType([*wanted.schema, *as_struct("body string, attempts int, error string")])
+        task = partial(fetch_batches, fetch=fetch, retries=retries, schema=to_arrow_schema(schema))
+        tasks = connections or wanted.sparkSession.sparkContext.defaultParallelism
+        return wanted.repartition(tasks, "request_id", "page_no").mapInArrow(task, schema)
 
-def fetch_numbered_pages(
-    calls: DataFrame,
-    fetch: Fetch,
-    page_size: int,
-    retries: Retries = Retries(),
-    connections: int | None = None,
-    key: str = DATA_KEY,
-) -> DataFrame:
+    return answer
+
+
+def from_landed(responses: DataFrame) -> PageSource:
+    """Answers each page with its last landed response. Its ``attempts`` are the responses that were landed for it."""
+    address = ["request_id", "page_no"]
+    last = F.max_by("body", "payload_id").alias("body")
+    pages = checkpoint_table(responses.groupBy(address).agg(last, F.count("*").cast("int").alias("attempts")))
+    outcome = {"attempts": or_zero("attempts"), "error": F.lit(None).cast("string")}
+    return lambda wanted: lookup(wanted, pages, address).withColumns(outcome)
+
+
+def fetch_numbered_pages(calls: DataFrame, source: PageSource, page_size: int, key: str = DATA_KEY) -> DataFrame:
     """Fetch every call's pages through its first short, missing or failing one.
 
-    ``calls`` has one row per ``request_id``; ``fetch`` gets that row with a ``page_no`` and must be safe to
-    repeat. Adds ``page_no``, ``body``, ``attempts``, ``error`` and ``records``.
+    ``calls`` has one row per ``request_id``. Adds ``page_no``, ``body``, ``attempts``, ``error`` and ``records``.
 
     A call's length is unknown beforehand, so pages are requested in waves that double in width. A long call
-    is thus shared among all ``connections``, at the price of some requests past its end. Each wave is stored
+    is thus shared among all connections, at the price of some requests past its end. Each wave is stored
     before the next starts, so a lost executor never causes a finished wave to be fetched again.
     """
-    connections = connections or calls.sparkSession.sparkContext.defaultParallelism
     page, waves, pages = F.col("page_no"), [], range(1, 3)
     while not waves or not calls.isEmpty():
-        responses = with_document(_fetch_wave(calls, pages, fetch, retries, connections), "body")
+        wanted = calls.withColumn("page_no", F.explode(F.sequence(F.lit(pages[0]), F.lit(pages[-1]))))
+        responses = with_document(source(wanted), "body")
         wave = checkpoint_table(responses.withColumn("records", _page_size(key)).drop(DOCUMENT))
         ends = wave.filter(F.col("records") < page_size).groupBy("request_id").agg(F.min(page).alias("_end"))
         marked, goes_on = lookup(wave, ends, ["request_id"]), F.col("_end").isNull()

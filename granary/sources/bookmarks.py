@@ -1,9 +1,10 @@
 """Incremental extraction guided by a stored high-water mark."""
 
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from granary.functions.dates import in_window
@@ -48,11 +49,12 @@ class BookmarkedSource:
         """Whether a row is stamped strictly after the bookmark. While there is none, every row is new."""
         return in_window(self.time_column, self.bookmark, None, closed="neither")
 
-    def extract(self, rows: DataFrame) -> Run:
-        """Land the new rows as the next run, and only then move the bookmark."""
-        run_no = self.last_run.run_no + 1
-        load = self.landing.write_partition(rows.filter(self.is_new()), run_no)
-        newest = self.landing.read([run_no]).agg(F.max(self.time_column).cast("timestamp_ntz")).first()[0]
+    def extract(self, rows: DataFrame, columns: Sequence[str] = ("*",)) -> Run:
+        """Land the new rows, or some of their columns, as the next run, and only then move the bookmark."""
+        run_no, taken = self.last_run.run_no + 1, Observation()
+        latest = F.max(self.time_column).cast("timestamp_ntz").cast("string").alias("latest")
+        load = self.landing.write_partition(rows.filter(self.is_new()).observe(taken, latest).select(*columns), run_no)
+        newest = load.rows and taken.get["latest"] and datetime.fromisoformat(taken.get["latest"])
         run = Run(self.name, run_no, load.rows, self.bookmark, newest or self.bookmark)
         self.log.append(small_table(rows.sparkSession, [astuple(run)], RUN_SCHEMA))
         self.last_run = run

@@ -2,14 +2,38 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 FETCH_ROWS = 10_000
 INSERT_ROWS = 10_000
 
 
+def bound_query(
+    spark: SparkSession, text: str, tables: Mapping[str, DataFrame], values: Mapping[str, Any]
+) -> DataFrame:
+    """Run a Spark SQL query over named tables, with a value bound to each ``:name``. A name without one is an error.
+
+    Values are only ever data. The tables are visible to this query alone, and times without a zone stay so.
+    """
+
+    def literal(value: Any) -> Any:
+        is_local_time = isinstance(value, datetime) and value.tzinfo is None
+        return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'") if is_local_time else value
+
+    query = text.strip().removesuffix(";")
+    if tables:
+        if not all(map(str.isidentifier, tables)):
+            raise ValueError(f"Tables need plain names, unlike some of {', '.join(tables)}")
+        names = ", ".join(f"`{name}` AS (SELECT * FROM {{table_{name}}})" for name in tables)
+        query = "WITH " + names + " (" + query.replace("{", "{{").replace("}", "}}") + "\n)"
+    arguments = {name: literal(value) for name, value in values.items()}
+    return spark.sql(query, arguments, **{f"table_{name}": rows for name, rows in tables.items()})
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC URL with its connection properties, such as ``user`` and ``password``. Neither is ever printed."""
@@ -40,10 +64,16 @@ class Database:
         return reader.load()
 
     def sql(
-        self, spark: SparkSession, text: str, tables: Sequence[str], parameters: Mapping[str, Any] | None = None
+        self,
+        spark: SparkSession,
+        text: str,
+        tables: Sequence[str],
+        parameters: Mapping[str, Any] | None = None,
+        split_by: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Run Spark SQL in which ``{name}`` is one of the ``tables`` and ``:name`` a safely bound parameter."""
-        return spark.sql(text, dict(parameters or {}), **{name: self.table(spark, name) for name in tables})
+        """:func:`bound_query` over tables of the database, each divided by its column in ``split_by``."""
+        sources = {name: self.table(spark, name, (split_by or {}).get(name)) for name in tables}
+        return bound_query(spark, text, sources, parameters or {})
 
     def write(self, rows: DataFrame, name: str, truncate: bool = False, connections: int = 8) -> None:
         """Bulk-insert rows. With ``truncate`` the table is emptied first, as a staging table is."""

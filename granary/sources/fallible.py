@@ -14,7 +14,7 @@ logger = logging.getLogger(__name__)
 Result = TypeVar("Result")
 Sources = Mapping[str, Callable[[], DataFrame]]
 
-_SOURCE_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
+SOURCE_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
 
 
 def _those_that_work(sources: Sources) -> dict[str, DataFrame]:
@@ -22,7 +22,7 @@ def _those_that_work(sources: Sources) -> dict[str, DataFrame]:
     for name, read in sources.items():
         try:
             working[name] = read()
-        except _SOURCE_ERRORS as error:
+        except SOURCE_ERRORS as error:
             logger.warning("The source %s adds nothing because it failed: %s", name, error)
     return working
 
@@ -41,7 +41,7 @@ def with_working_sources(sources: Sources, merge: Callable[[dict[str, DataFrame]
     opened = _those_that_work(sources)
     try:
         return merge(opened)
-    except _SOURCE_ERRORS:
+    except SOURCE_ERRORS:
         sound = _those_that_work({name: partial(_read_to_the_end, rows) for name, rows in opened.items()})
         if len(sound) == len(opened):
             raise

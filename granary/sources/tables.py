@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from granary.filesystem import Folder
 from granary.operators.schema import as_struct, conform, require_columns
 from granary.session import spread
+from granary.sinks.table import StoredTable
 
 SCHEMAS = {
     # A customer's state, once for each extract that saw it.
@@ -70,7 +71,10 @@ def table_path(input_dir: str, name: str) -> str:
 
 
 def read_as_stored(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """A source table with whatever columns and types it has."""
+    """A source table with whatever columns and types it has. One that a job has stored in the folder will do too."""
+    if not Folder(spark, str(input_dir) or "/").has(f"{name}.parquet"):
+        if (stored := StoredTable(spark, f"{input_dir}/{name}")).exists():
+            return stored.read()
     return spark.read.parquet(table_path(input_dir, name))
 
 

@@ -343,3 +343,40 @@ def recent_user_files(folder):
         if (key := _integer(record.get("user_id"))) is not None and modified[path] >= datetime(2024, 7, 1):
             latest[key] = key, *map(record.get, ("email", "full_name", "phone", "city")), path, modified[path]
     return latest.values()
+
+
+def api_parallel_fetch(folder):
+    responses = defaultdict(list)
+    for row in _payloads(folder, "users"):
+        responses[row["request_id"], row["page_no"]].append(row["body"])
+    for call in {call for call, _ in responses} - {None}:
+        number, size = 0, 100
+        while size >= 100:
+            number += 1
+            tries = responses[call, number]
+            body = tries[-1] if tries else None
+            size = len(_member(_json(body), list) or _member(_json(body), list, "data") or [])
+            yield call, number, body, len(tries), None, size, "missing" if body is None else "fetched"
+
+
+def user_file_intake(folder):
+    def is_valid(email):
+        return bool(re.fullmatch(r"[\w.-]+@[\w.-]+\.\w+", email))
+
+    for path, content in _files(folder, "users"):
+        try:
+            header, *lines = _lines(content.decode("utf-8-sig")) or [[]]
+        except UnicodeError:
+            header, lines = [], []
+        is_sound = len(set(header)) == len(header) and {"user_id", "email", "full_name"} <= set(header)
+        lines = lines if is_sound else []
+        records = [dict(zip(header, fields, strict=True)) for fields in lines if len(fields) == len(header)]
+        ids, count = Counter(record["user_id"] for record in records), len(records)
+        emails = [row["email"] for row in records if row["user_id"] and row["full_name"] and ids[row["user_id"]] == 1]
+        clean = sum(map(is_valid, emails))
+        fixed = sum(not is_valid(email) and is_valid(email.strip().lower()) for email in emails)
+        completeness = sum(bool(cell) for row in records for cell in row.values()) / max(len(header), 1)
+        valid = sum(is_valid(row["email"]) for row in records)
+        score = (0.4 * completeness + 0.3 * len(ids) + 0.3 * valid) / max(count, 1)
+        status = "PASSED" if 5 * clean > 4 * count else "FAILED"
+        yield path, is_sound, count, len(lines) - count, clean, fixed, count - clean - fixed, score, status

@@ -11,6 +11,7 @@ CHECKED_EXPORTS = ["database_customers_export", "feedback_export_round_trip", "u
 
 # Reports that have a row per rule, column, source, day or minute whatever their input.
 FIXED_ROWS = {
+    "configured_sources_extract": 9,
     "customer_quality_metrics": 15,
     "customer_validation_gate": 10,
     "dim_date_activity": 4018,

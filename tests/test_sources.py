@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from granary.operators.schema import MissingColumnsError
 from granary.plans.cleaning.raw_files import clean_customers, order_features
-from granary.plans.extraction.api import refetch_user_pages
+from granary.plans.extraction.api import api_parallel_fetch
 from granary.plans.extraction.deliveries import delivery_files_ingest
 from granary.plans.extraction.exports import database_customers_export
 from granary.plans.extraction.files import csv_glob_union, recent_user_files
 from granary.session import small_table
 from granary.sinks.output import Output
-from granary.sources.api import fetch_numbered_pages
+from granary.sources.api import fetch_numbered_pages, over_connections
 from granary.sources.database import Database, extract
 from granary.sources.documents import flatten_documents
 from granary.sources.files import read_json
@@ -68,7 +68,7 @@ def test_orders_from_csv_with_quoted_line_breaks_equal_those_from_the_table(spar
         writer = csv.DictWriter(file, orders[0], delimiter="|")
         writer.writeheader()
         writer.writerows(orders)
-    features = order_features(spark, "", csv_path=str(tmp_path), delimiter="|")
+    features = order_features(spark, "", csv_path=str(tmp_path), delimiter="|", multi_line=True)
     assert_matches_sql(features, data_sets["awkward"], statement("order_features"))
 
 
@@ -150,7 +150,7 @@ def test_a_database_is_staged_and_queried(spark, database):
     database.write(spark.range(100).toDF("ID"), "STAGE")
     database.write(spark.range(4).toDF("ID"), "STAGE", truncate=True)
     assert_same_rows(database.query(spark, "SELECT COUNT(*) AS N FROM STAGE"), [(4,)])
-    assert_same_rows(database.sql(spark, "SELECT ID FROM {STAGE} WHERE ID > :least", ["STAGE"], {"least": 2}), [(3,)])
+    assert_same_rows(database.sql(spark, "SELECT ID FROM STAGE WHERE ID > :least", ["STAGE"], {"least": 2}), [(3,)])
     assert_same_rows(extract(database.table(spark, "STAGE"), order=[F.desc("ID")], limit=2), [(3,), (2,)])
 
 
@@ -164,7 +164,7 @@ def test_calls_are_fetched_through_their_last_page(spark):
         return json.dumps({"data": [0] if (call, number) in [("long", 9), ("short", 1)] else [0, 0]})
 
     calls = small_table(spark, [("long",), ("short",), ("holed",), ("failing",)], "request_id string")
-    pages = fetch_numbered_pages(calls, serve, page_size=2, retries=Retries(3, 0))
+    pages = fetch_numbered_pages(calls, over_connections(serve, Retries(3, 0)), page_size=2)
     expected = [
         *(("long", number, 2 if number < 9 else 1, 1) for number in range(1, 10)),
         *[("short", 1, 1, 1), ("failing", 1, 2, 1), ("failing", 2, 0, 3)],
@@ -190,5 +190,5 @@ def test_pages_are_fetched_by_url_and_offset(spark, tmp_path):
     folder = write_table(tmp_path, "raw_payloads", [{"payload_id": 1, "source_name": "users", "request_id": 7}])
     (tmp_path / "7-0").write_text(json.dumps([{}] * 100))
     (tmp_path / "7-100").write_text("[{}]")
-    pages = refetch_user_pages(spark, folder, tmp_path.as_uri() + "/{request_id}-{offset}", str(tmp_path / "out"))
+    pages = api_parallel_fetch(spark, folder, str(tmp_path / "out"), tmp_path.as_uri() + "/{request_id}-{offset}")
     assert_same_rows(pages.select("page_no", "records", "status"), [(1, 100, "fetched"), (2, 1, "fetched")])
