@@ -36,8 +36,8 @@ def test_sentiment_is_neutral_without_examples_of_both_kinds(spark, tmp_path):
 
 def test_countries_get_their_commonest_spelling(spark):
     spellings = {
-        **dict.fromkeys(["Velmaria", " VELMARIA", "Rep. of Velmaria", "VEL", "VE", "Old Empire"], "Velmaria"),
-        **{"Velland": "Velland", "UK": "UK", "Rep. of ": None, "": None, None: None},
+        **dict.fromkeys(["Velmaria", " VELMARIA", "Rep. of Velmaria", "VEL", "Old Empire"], "Velmaria"),
+        **{"Velland": "Velland", "VE": "VE", "UK": "United Kingdom", "Rep. of ": None, "": None, None: None},
     }
     rows = [(spelling, spelling) for spelling in [*spellings, "Velmaria"]]
     accounts = small_table(spark, rows, "written string, country string")

@@ -29,9 +29,8 @@ def test_a_folder_is_collected_run_by_run_and_feeds_the_file_jobs(spark, tmp_pat
         (folder / name).write_text(text)
         os.utime(folder / name, (seconds, seconds))
 
-    for name, text in {"users/a b/1.csv": "user_id\n1", "users/2.csv": "user_id\n2", "users/a b/0%.csv": "", "x.txt": "x"}.items(
-        
-    ):
+    files = {"users/a b/1.csv": "user_id\n1", "users/2.csv": "user_id\n2", "users/a b/0%.csv": "", "x.txt": "x"}
+    for name, text in files.items():
         put(name, text)
     ingest_folder(spark, str(folder), output.path, "*.csv")
     put("users/2.csv", "user_id\n3", seconds=120)
