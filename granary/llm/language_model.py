@@ -81,7 +81,7 @@ def _pair_sums(contexts: np.ndarray, words: np.ndarray, *columns: np.ndarray) ->
 
 
 def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of the words that recur within a million tokens. All other tokens are counted under null."""
+    """The counts of the words that recur within a chunk of tokens. All other tokens are counted under null."""
     for (hashes,) in chunks(_tokens(batch["text"])[:1] for batch in small_batches(batches)):
         words, counts = np.unique(hashes.view(np.int64), return_counts=True)
         recurs = counts > 2
@@ -150,7 +150,9 @@ class _Sampler:
         yield self.blocks.send("reports", self.blocks.of(terms), terms, np.full(len(terms), block.number), *sums)
 
     def _pairs(self, block: Block) -> Records:
-        return *block.read("terms", 1), *block.read("pairs", 3)
+        """The block's words, and its pairs with their customers. Sorted pairs are stored as their small steps."""
+        (terms,), (context_steps, word_steps, customers) = block.read("terms", 1), block.read("pairs", 3)
+        return terms, np.cumsum(context_steps), np.cumsum(word_steps) % len(terms), customers
 
     def _counts(self, block: Block, sweep: int, terms: np.ndarray) -> _Counts:
         """Each home answers in the order in which it was asked, so its replies need not repeat the words."""
@@ -167,7 +169,7 @@ class _Sampler:
         """Add up the counts of the block's pairs. Those that occur only outside the training set have no customers."""
         terms, contexts, words, customers, occurrences = _pair_sums(*block.read("counts", 4))
         yield block.keep("terms", terms)
-        yield block.keep("pairs", contexts, words, customers)
+        yield block.keep("pairs", np.diff(contexts, prepend=0), np.diff(words, prepend=0) % len(terms), customers)
         yield block.keep("load", np.array([block.number]), occurrences.sum(keepdims=True))
         tables = np.ceil(customers**self.model.contexts.discount).astype(np.int64)
         yield from self._report(block, 0, (terms, contexts, words, customers), tables)
