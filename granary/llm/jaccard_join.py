@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.columns import as_rows
+from granary.functions.numbers import or_zero
 from granary.llm.batches import as_lists, small_batches, text_function
 from granary.llm.blocks import BLOCK_RECORDS, CELLS, Block, Blocks, Records, chunks
 from granary.llm.components import link_components
@@ -260,6 +261,13 @@ class JaccardJoin:
             if members.filter(outsiders > probes_per_list).isEmpty():
                 return components
 
+    def _node_links(self) -> DataFrame:
+        """Every link in both directions, from the ``own`` node to the ``other``, with its ``jaccard``."""
+        members = self._lists.withColumn("component", F.col("node"))
+        links = self._links_among(self._candidates(members, members))
+        a, b = F.col("a"), F.col("b")
+        return links.select(as_rows([{"own": a, "other": b}, {"own": b, "other": a}]), "jaccard")
+
     def _grouped_rows(self) -> DataFrame:
         """Every ``row`` with its ``set``, the ``first`` row of its class and the ``leader`` of its component."""
         classes = lookup(self._classes, self._node_components(), ["node"])
@@ -277,15 +285,22 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """Every link between two classes, in both directions: ``class_id``, ``other_class_id``, that class's
         ``other_copies`` and ``jaccard``. A group of n near copies has n² links; :meth:`groups` does without them."""
-        members = self._lists.withColumn("component", F.col("node"))
-        links = self._links_among(self._candidates(members, members))
-        a, b = F.col("a"), F.col("b")
-        both_ways = links.select(as_rows([{"own": a, "other": b}, {"own": b, "other": a}]), "jaccard")
         classes = self._classes.select("node", "first.doc_id", "copies")
-        named = lookup(both_ways, classes.toDF("own", "class_id", "copies"), ["own"], "inner")
+        named = lookup(self._node_links(), classes.toDF("own", "class_id", "copies"), ["own"], "inner")
         named = lookup(named, classes.toDF("other", "other_class_id", "other_copies"), ["other"], "inner")
         return named.select("class_id", "other_class_id", "other_copies", "jaccard")
 
+    def link_counts(self) -> DataFrame:
+        """Per row: ``doc_id`` and ``n_links``, the number of other rows that it is linked with directly.
+
+        Copies are counted, not paired, but near copies cost as much as in :meth:`links`.
+        """
+        partners = lookup(self._node_links(), self._classes.select(F.col("node").alias("other"), "copies"), ["other"])
+        beyond = partners.groupBy(F.col("own").alias("node")).agg(F.sum("copies").alias("beyond"))
+        n_links = F.col("copies") - 1 + or_zero("beyond")
+        classes = lookup(self._classes, beyond, ["node"]).select("set", n_links.alias("n_links"))
+        return lookup(self._rows, classes, ["set"]).select("row.doc_id", or_zero("n_links").alias("n_links"))
+
     def deduplicated(self) -> DataFrame:
         """The documents, with only the row of the smallest id left of each component, and that row once."""
         is_leader = (F.col("row") == F.col("leader")).alias("is_leader")

@@ -1,6 +1,7 @@
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import pytest
 
@@ -62,6 +63,8 @@ def test_groups_and_links_equal_brute_force(spark, monkeypatch, size, threshold)
     between = {(a, b): jaccard for (a, b), jaccard in links.items() if classes[a] == a and classes[b] == b}
     expected = [(a, b, classes.count(b), jaccard) for pair, jaccard in between.items() for a, b in (pair, pair[::-1])]
     assert_same_rows(join.links(), expected)
+    counts = Counter(chain.from_iterable(links))
+    assert_same_rows(join.link_counts(), [(row, counts[row]) for row in range(len(texts))])
 
 
 def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
