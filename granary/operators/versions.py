@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.columns import all_of, first_label
 from granary.operators.dedup import last_per_key
-from granary.operators.ordering import with_next, with_position
+from granary.operators.ordering import BLOCK, with_next, with_position
 
 OPEN_END = "9999-12-31"
 ACTIONS = ("inserted", "updated", "unchanged")
@@ -104,7 +104,7 @@ class DailyHistory:
 class TimedHistory:
     """Versions valid from ``valid_from`` until just before ``valid_to``, which is null for the current one.
 
-    Nothing bounds the states of one key here, so a task gathers no more than one hour of a key.
+    Nothing bounds the states of one key here, not even within a second, so no task gathers them all.
     """
 
     key: str
@@ -117,26 +117,28 @@ class TimedHistory:
     def versions(self, states: DataFrame) -> DataFrame:
         """The versions that the states amount to. States may repeat.
 
-        Changes are first found within each hour of a key. Only the first and last change of every hour
-        then meet the rest of their key, to be compared and closed across the hours.
+        The states are cut into blocks of about equal size by key and time, and changes are first found within each
+        block. Only a key's first and last change in every block then meet, to be compared and closed across the
+        blocks. The result is the same wherever the cuts fall.
         """
         state, start, end = F.struct(*self.tracked), F.col(self.start), F.col(self.end)
-        within = Window.partitionBy(self.key, "_hour").orderBy(start)
+        within = Window.partitionBy(self.key, BLOCK).orderBy(start)
         stored_wins = [self.surrogate_key] if self.surrogate_key in states.columns else []
-        hourly_changes = (
+        changes = (
             last_per_key(states, [self.key, self.start], [*stored_wins, F.xxhash64(state)])
-            .withColumn("_hour", F.date_trunc("hour", start))
+            .repartitionByRange(self.key, self.start)
+            .withColumn(BLOCK, F.spark_partition_id())
             .withColumn("_before", F.lag(state).over(within))
             .filter(~state.eqNullSafe(F.col("_before")))
             .withColumn(self.end, F.lead(start).over(within))
-            .withColumn("_inner_of", F.when(F.col("_before").isNotNull() & end.isNotNull(), F.col("_hour")))
+            .withColumn("_inner_of", F.when(F.col("_before").isNotNull() & end.isNotNull(), F.col(BLOCK)))
         )
         across = Window.partitionBy(self.key, "_inner_of").orderBy(start)
         starts = ~state.eqNullSafe(F.coalesce("_before", F.lag(state).over(across)))
-        # An hour that opens with the state carried over from before first changes at its second row.
+        # A block that opens with the state carried over from before first changes at its second row.
         first_change = F.when(F.col("_starts"), start).otherwise(end)
         return (
-            hourly_changes.withColumn("_starts", starts)
+            changes.withColumn("_starts", starts)
             .filter(first_change.isNotNull())
             .withColumn(self.end, F.coalesce(end, F.lead(first_change).over(across)))
             .filter("_starts")

@@ -1,14 +1,16 @@
 """Versioned dimensions and histories, merged load by load."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import groupby, pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from granary.operators.versions import DailyHistory, TimedHistory, audit_versions
-from granary.session import small_table
+from granary.session import default_settings, small_table
 from granary.sinks.merge import merge_history
 from granary.sinks.output import Output
 from tests.support import assert_same_rows, failing
@@ -81,7 +83,16 @@ def test_timed_versions_equal_a_walk_through_each_key(spark, observed):
     ends = [later[1] if later[0] == row[0] else None for row, later in pairwise(starts)] + [None]
     table = small_table(spark, rows * 2, "key int, valid_from timestamp_ntz, value string")
     expected = [(*row, end, end is None) for row, end in zip(starts, ends, strict=True)]
-    assert_same_rows(TimedHistory("key", ["value"]).versions(table), expected)
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(TimedHistory("key", ["value"]).versions(table), expected)
+
+
+def test_a_burst_of_one_key_is_shared_among_tasks(spark, many_partitions):
+    burst = spark.range(30_000).selectExpr("1 AS key", "timestamp_micros(id) AS valid_from", "id div 3 AS value")
+    versions = TimedHistory("key", ["value"]).versions(burst)
+    rows = versions.select(F.unix_micros("valid_from"), F.unix_micros("valid_to"), F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in rows], pairwise([*range(0, 30_000, 3), None]))
+    assert max(Counter(task for *_, task in rows).values()) < 0.6 * len(rows)
 
 
 def test_the_audit_finds_each_kind_of_fault(spark):
