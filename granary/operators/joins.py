@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions.columns import all_of
 from granary.functions.rules import filled
-from granary.session import checkpoint_table
+from granary.session import measured_table
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -22,10 +22,8 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     Spark cannot foresee how far an aggregation shrinks its input, and would shuffle the large side of the
     join before finding out. A table beyond the limit is left to the shuffle that :func:`lookup` sets up.
     """
-    measured = Observation()
-    size = F.sum(F.octet_length(F.to_json(F.struct(*table.columns))) + _BYTES_PER_ENTRY)
-    stored = checkpoint_table(table.observe(measured, size.alias("bytes")))
-    return F.broadcast(stored) if (measured.get["bytes"] or 0) <= max_bytes else stored
+    stored, size = measured_table(table, F.sum(F.octet_length(F.to_json(F.struct(*table.columns))) + _BYTES_PER_ENTRY))
+    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
 
 
 def lookup(

@@ -49,6 +49,11 @@ def order_fact_table(output: Output) -> StoredTable:
     return output.table("fact_orders", "date_key")
 
 
+def feedback_fact_table(output: Output) -> StoredTable:
+    """The stored review facts, divided by month. Each keeps its ``feedback_day``, also outside the calendar."""
+    return output.table("fact_feedback", "month", F.floor(F.col("date_key") / 100))
+
+
 def items_of_days(spark: SparkSession, input_dir: str, orders: DataFrame, days: DayRange) -> DataFrame:
     """The items of the days' ``orders``.
 
@@ -125,39 +130,46 @@ def stored_order_facts(output: Output, days: DayRange = DayRange()) -> DataFrame
     return table.read([key for key in table.partitions() if date.fromisoformat(key) in days])
 
 
-def _rebind(output: Output, history: DailyHistory, revised: DataFrame, versions: DataFrame, as_of: Column) -> None:
+def _rebind(
+    table: StoredTable, day: Column, history: DailyHistory, revised: DataFrame, versions: DataFrame, as_of: Column
+) -> None:
     """Give the facts that hold a revised key, from its ``first_day`` on, the columns of the version of ``as_of``."""
-    if since := revised.agg(F.min("first_day")).first()[0]:
-        table, key = order_fact_table(output), history.surrogate_key
+    if table.exists() and (since := revised.agg(F.min("first_day")).first()[0]):
+        key = history.surrogate_key
         revised = broadcast_if_small(revised.groupBy(key, history.key).agg(F.min("first_day").alias("first_day")))
-        is_stale = is_true(day_of_key("date_key") >= F.col("first_day"))
-        recent = stored_order_facts(output, DayRange(since))
-        if days := table.partitions_of(lookup(recent, revised, [key]).filter(is_stale)):
-            facts = lookup(table.read(days), revised, [key])
+        is_stale = is_true(day >= F.col("first_day"))
+        recent = table.read().filter(day >= since)
+        if touched := table.partitions_of(lookup(recent, revised, [key]).filter(is_stale)):
+            facts = lookup(table.read(touched), revised, [key])
             stale = facts.filter(is_stale).drop(*versions.drop(history.key).columns).withColumn("as_of", as_of)
             rebound = as_of_lookup(stale, versions, history.key, "as_of", history.start).select(recent.columns)
-            table.replace_partitions(facts.filter(~is_stale).select(recent.columns).union(rebound), days)
+            table.replace_partitions(facts.filter(~is_stale).select(recent.columns).union(rebound), touched)
 
 
-def refresh_dimensions(input_dir: str, output: Output) -> None:
-    """Bring both dimensions up to date, and rebind the stored order facts that this or any earlier merge has outdated.
+def rebind_facts(output: Output) -> None:
+    """Rebind the stored facts of order lines and reviews that any merge into a dimension has outdated.
 
     A fact follows any revision of its customer's version. It keeps its product version for as long as that exists.
     """
-    load_dimensions(input_dir, output)
     customer_log, product_log = map(revision_log, (customer_dimension(output), product_dimension(output)))
-    if order_fact_table(output).exists():
-        if customer_log.partitions():
-            customers = _customer_keys(output).withColumnRenamed("email", "customer_email")
-            _rebind(output, CUSTOMERS, customer_log.read(), customers, day_of_key("date_key"))
-        if product_log.partitions():
-            dropped = product_log.read().filter("is_dropped").withColumn("first_day", F.lit(CALENDAR.first))
-            products = product_dimension(output).read().withColumnRenamed("price", "catalog_price")
-            products = products.select("product_id", "effective_date", "product_key", "catalog_price")
-            _rebind(output, PRODUCTS, dropped, products, F.lit(OPEN_END).cast("date"))
-    for log in (customer_log, product_log):
-        if log.partitions():
-            log.replace(log.read([]))
+    lines, order_day = order_fact_table(output), day_of_key("date_key")
+    if customer_log.partitions():
+        customers = _customer_keys(output).withColumnRenamed("email", "customer_email")
+        for table, day in (lines, order_day), (feedback_fact_table(output), F.col("feedback_day")):
+            _rebind(table, day, CUSTOMERS, customer_log.read(), customers, as_of=day)
+        customer_log.replace(customer_log.read([]))
+    if product_log.partitions():
+        dropped = product_log.read().filter("is_dropped").withColumn("first_day", F.lit(CALENDAR.first))
+        products = product_dimension(output).read().withColumnRenamed("price", "catalog_price")
+        products = products.select("product_id", "effective_date", "product_key", "catalog_price")
+        _rebind(lines, order_day, PRODUCTS, dropped, products, as_of=F.lit(OPEN_END).cast("date"))
+        product_log.replace(product_log.read([]))
+
+
+def refresh_dimensions(input_dir: str, output: Output) -> None:
+    """Bring both dimensions up to date, and with them the stored facts that point to them."""
+    load_dimensions(input_dir, output)
+    rebind_facts(output)
 
 
 def store_skipped_items(output: Output, lines: DataFrame, items: DataFrame) -> DataFrame:
@@ -214,26 +226,28 @@ def fact_feedback_load(spark: SparkSession, input_dir: str, output_dir: str | No
     """Load one fact per review into ``fact_feedback``, bound to the customer version of the review's day.
 
     No review is dropped: one from an unknown customer or outside the calendar gets null keys. A review
-    that is loaded again replaces its fact.
+    that is loaded again replaces its fact, and the others follow any revision of their customer's version.
     """
     output = Output(spark, output_dir)
     catch_up_customers(input_dir, output)
+    rebind_facts(output)
     reviews = read_table(spark, input_dir, "feedback_docs").withColumns(
-        {"day": F.to_date("feedback_date"), "comment_length": F.length("comment_text")}
+        {"feedback_day": F.to_date("feedback_date"), "comment_length": F.length("comment_text")}
     )
-    facts = as_of_lookup(reviews, _customer_keys(output), "customer_id", "day", "effective_date").select(
+    facts = as_of_lookup(reviews, _customer_keys(output), "customer_id", "feedback_day", "effective_date").select(
         "feedback_id",
         "customer_key",
         F.col("email").alias("customer_email"),
         "order_id",
-        F.when(CALENDAR.holds("day"), date_key("day")).alias("date_key"),
+        F.when(CALENDAR.holds("feedback_day"), date_key("feedback_day")).alias("date_key"),
         "rating",
         _label("category").alias("feedback_category"),
         "comment_length",
+        "feedback_day",
     )
-    table = output.table("fact_feedback", "month", F.floor(F.col("date_key") / 100))
+    table = feedback_fact_table(output)
     upsert(table, facts, ["feedback_id"])
-    return table.read()
+    return table.read().drop("feedback_day")
 
 
 @job

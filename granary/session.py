@@ -8,7 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -121,6 +121,12 @@ def checkpoint_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def measured_table(df: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
+    """A :func:`checkpoint_table`, and one small aggregate of its rows that is taken as they are written."""
+    measured = Observation()
+    return checkpoint_table(df.observe(measured, figure.alias("figure"))), measured.get["figure"]
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while several actions read it. Lost blocks are recomputed."""

@@ -5,6 +5,7 @@ Every merge is one write, so a failure leaves the table as it was, and repeating
 
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from granary.functions.rules import optional
 from granary.operators.dedup import first_per_key, last_per_key
 from granary.operators.joins import lookup, related_rows, unrelated_rows
 from granary.operators.versions import DailyHistory, History, assign_surrogate_keys
-from granary.session import checkpoint_table
+from granary.session import checkpoint_table, measured_table, run_together
 from granary.sinks.table import NULL_PARTITION, Load, StoredTable
 
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
@@ -120,20 +121,21 @@ def merge_daily_states(dimension: StoredTable, history: DailyHistory, states: Da
     """Merge states that may come late, twice or in any order. Of a key's day, the greatest ``recency`` counts.
 
     Versions forget the states that changed nothing, yet a late state can make those matter. So every key's daily
-    states are kept beside the dimension, and the keys that gain a state are rebuilt from them. The dimension is
-    written first: a load that stops in between finds the same states new when it is repeated.
+    states are kept beside the dimension, and the keys that gain a state are rebuilt from them. A first load is not
+    done until both tables exist. Later ones write the dimension first, so one that stops in between finds the same
+    states new when it is repeated.
     """
     known = StoredTable(dimension.spark, f"{dimension.path}_states", "month", month_key(history.start))
     day = [history.key, history.start]
-    if not known.exists():
-        merge_history(dimension, history, states.drop(recency))
-        known.replace(states)
+    if not (known.exists() and dimension.exists()):
+        first_versions = partial(merge_history, dimension, history, states.drop(recency))
+        run_together(dimension.spark, first_versions, partial(known.replace, states))
         return
-    states = checkpoint_table(states)
-    stored = known.read(known.partitions_of(states))
+    states, months = measured_table(states, F.collect_set(month_key(history.start)))
+    stored = known.read(months)
     latest = last_per_key(related_rows(stored, states, day).unionByName(states), day, [recency])
-    news = checkpoint_table(latest.subtract(stored))
-    if since := news.agg(F.min(history.start)).first()[0]:
+    news, since = measured_table(latest.subtract(stored), F.min(history.start))
+    if since:
         of_keys = related_rows(known.read(), news, [history.key]).unionByName(news)
         timeline = checkpoint_table(last_per_key(of_keys, day, [recency]).drop(recency))
         merge_history(dimension, history, timeline, since, revision_log(dimension))

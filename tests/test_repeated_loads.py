@@ -11,7 +11,7 @@ from granary.plans.warehouse.audit import warehouse_integrity_report
 from granary.plans.warehouse.bulk_loads import monthly_orders_bulk_load
 from granary.plans.warehouse.daily_run import daily_warehouse_run
 from granary.plans.warehouse.dimensions import customer_dimension, dim_customers_load, dim_products_load
-from granary.plans.warehouse.facts import fact_orders_load, order_fact_table, stored_order_facts
+from granary.plans.warehouse.facts import fact_feedback_load, fact_orders_load, order_fact_table, stored_order_facts
 from granary.session import run_together, small_table
 from granary.sinks.merge import MAX_FOLDERS, compact
 from granary.sinks.output import Output
@@ -76,6 +76,31 @@ def test_a_dropped_version_takes_no_fact_with_it_and_its_key_is_not_reused(spark
     assert_same_rows(stored_order_facts(output).select(bound), [(1, 1, "a", 1, 5), (2, 4, "c", 1, 5)])
 
 
+def test_reviews_of_earlier_loads_follow_revised_versions(spark, tmp_path, output):
+    def load(name, customers, reviews):
+        write_table(tmp_path / name, "shop_customers", customers)
+        rows = [{"feedback_id": key, "customer_id": 1, "feedback_date": moment} for key, moment in reviews.items()]
+        facts = fact_feedback_load(spark, write_table(tmp_path / name, "feedback_docs", rows), output.path)
+        return facts.select("feedback_id", "customer_key", "customer_email")
+
+    reviews = {"early": datetime(2025, 1, 1), "later": datetime(2025, 1, 3), "far": datetime(2035, 1, 1)}
+    first = load("first", [customer(1, "a", 1), customer(1, "b", 2, 8)], reviews)
+    assert_same_rows(first, [("early", 1, "a"), ("later", 2, "b"), ("far", 2, "b")])
+    second = load("second", [customer(1, "a", 2, 20), customer(1, "c", 4)], {})
+    assert_same_rows(second, [("early", 1, "a"), ("later", 1, "a"), ("far", 3, "c")])
+
+
+@pytest.mark.parametrize("unwritten", ["dim_customers", "dim_customers_states"])
+def test_a_first_load_that_wrote_only_one_of_its_tables_is_finished(spark, tmp_path, output, unwritten):
+    first = write_table(tmp_path / "first", "shop_customers", [customer(1, "a", 1), customer(1, "a", 5)])
+    with stopping_before(unwritten):
+        dim_customers_load(spark, first, output.path, loads=1)
+    dim_customers_load(spark, first, output.path, loads=1)
+    late = write_table(tmp_path / "late", "shop_customers", [customer(1, "b", 3)])
+    versions = dim_customers_load(spark, late, output.path, loads=1)
+    assert_same_rows(versions.select("customer_key", "email"), [(1, "a"), (2, "b"), (3, "a")])
+
+
 def test_a_ranged_run_follows_moved_orders_to_every_day_that_they_left(spark, tmp_path, output):
     folder = small_shop(tmp_path, order(1, day=3, seen=3), order(2, day=4, seen=4), order(3, day=9, seen=9))
     daily_warehouse_run(spark, folder, output.path)
