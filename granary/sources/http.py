@@ -19,6 +19,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RESPONSES_PER_BATCH = 100
 
+# The statuses below 500 after which it is worth trying again.
+PASSING_STATUSES = (HTTPStatus.REQUEST_TIMEOUT.value, HTTPStatus.TOO_MANY_REQUESTS.value)
+
 # Takes a row that describes a page. Gives its body, or None if there is no such page; raises OSError on failure.
 Fetch = Callable[[Mapping[str, Any]], str | None]
 
@@ -58,8 +61,7 @@ class HttpGet:
 
 def _is_lasting(error: Exception) -> bool:
     """Whether the server refuses the request itself, so that trying again is pointless."""
-    passing = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
-    return isinstance(error, urllib.error.HTTPError) and error.code < 500 and error.code not in passing
+    return isinstance(error, urllib.error.HTTPError) and error.code < 500 and error.code not in PASSING_STATUSES
 
 
 def fetch_with_retries(page: Mapping[str, Any], fetch: Fetch, retries: Retries) -> dict[str, Any]:

@@ -59,6 +59,8 @@ SCHEMAS = {
     "task_runs": """
         run_id bigint, dag_id string, task_id string, execution_date timestamp_ntz, status string,
         duration_seconds int, records_processed int, target_table string""",
+    # One answer of the catalogue API to one try at a numbered page.
+    "api_replies": "reply_id bigint, request_id bigint, page_no int, status_code int, body string",
 }
 
 # Columns that a source may leave out, and how they follow from its others.

@@ -380,6 +380,24 @@ class Maker(random.Random):
             for run_id in range(200)
         ]
 
+    def api_replies(self) -> list[dict]:
+        def body() -> str | None:
+            product = {"id": self.key(50), "name": self.choice(NAMES), "price": self.choice([0, 7.9, -1e3])}
+            products = [self.damaged(product) for _ in range(self.choice([0, 99, 101, *[100] * 9]))]
+            good = json.dumps(self.choice([products, {"page": 1, "data": products}]))
+            return good if self.random() < 0.85 else self.choice([*BROKEN_BODIES, good[:-1], json.dumps(product)])
+
+        return [
+            {
+                "reply_id": reply_id,
+                "request_id": self.key(25),
+                "page_no": self.choice([0, 1, 1, 1, 2, 2, 3, 3, 4, 2**31 - 1]),
+                "status_code": self.choice([200] * 12 + [203, 204, 301, 403, 404, 408, 429, 500, 503, None]),
+                "body": body(),
+            }
+            for reply_id in self.row_ids(350)
+        ]
+
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     """Write all source tables into a folder, and return it."""
