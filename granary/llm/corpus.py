@@ -9,6 +9,9 @@ from granary.sources.tables import read_as_stored
 # Spark's default of 10,000 texts per Arrow batch would be copied several times over outside the executor's heap.
 CORPUS_SETTINGS = {**JOB_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch": "4MB"}
 
+# Candidates beyond twice a sample's size, so that chance does not leave a small sample short either.
+_SPARE_KEYS = 100
+
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """A table of the corpus folder. The session gets the corpus settings that it leaves unset."""
@@ -31,9 +34,15 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
 
 
-def bounded_sample(rows: DataFrame, size: int, seed: int, key: str = "doc_id") -> DataFrame:
-    """At most ``size`` rows, picked by a hash of their key. Each task passes on only its best rows."""
-    return rows.orderBy(F.xxhash64(key, F.lit(seed))).limit(size)
+def sample_keys(rows: DataFrame, size: int, seed: int, key: str = "doc_id") -> DataFrame:
+    """At most ``size`` of the rows' distinct non-null keys: those with the smallest hashes.
+
+    The number of keys is estimated first. It tells how small a hash must be to stand a chance, so that only about
+    twice the sample is shuffled, however many rows and tasks there are.
+    """
+    keys, draw = rows.select(key).dropna(), F.xxhash64(key, F.lit(seed))
+    share = (2 * size + _SPARE_KEYS) / max(keys.agg(F.approx_count_distinct(draw)).first()[0], 1)
+    return keys.filter(draw / 2.0**64 + 0.5 <= share).distinct().orderBy(draw).limit(size)
 
 
 def store(df: DataFrame) -> DataFrame:

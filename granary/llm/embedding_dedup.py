@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from granary.llm.batches import as_matrix, as_row_lists
 from granary.llm.components import link_components, smallest_reachable
-from granary.llm.corpus import bounded_sample, store
+from granary.llm.corpus import sample_keys, store
 from granary.operators.joins import broadcast_if_small, lookup
 
 _ROWS_AT_ONCE = 512
@@ -115,7 +115,7 @@ def _tile_links(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table
 def _links(classes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """For each linked ``node`` of each tile, its ``n_links`` there and a ``root`` that they lead to."""
     wanted = min(math.ceil(index.pivot_factor * math.sqrt(classes.count())), index.max_pivots)
-    chosen = classes.join(F.broadcast(bounded_sample(classes.select("key"), wanted, index.seed, "key")), "key")
+    chosen = classes.join(F.broadcast(sample_keys(classes, wanted, index.seed, "key")), "key")
     sample = chosen.select(F.xxhash64("key").alias("turn"), "vector").toArrow().sort_by("turn")
     pivots = classes.sparkSession.sparkContext.broadcast(_choose_pivots(sample["vector"].combine_chunks(), threshold))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.llm.batches import as_matrix
-from granary.llm.corpus import bounded_sample, store
+from granary.llm.corpus import sample_keys, store
 from granary.llm.logistic import Logistic, sigmoid
 from granary.llm.quality_views import VIEWS, document_views
 from granary.operators.groups import top_per_group
@@ -108,7 +108,7 @@ class CoTraining:
         self._views = store(lookup(views, broadcast_if_small(agreed.filter(F.col("label").isin(0, 1))), ["doc_id"]))
         features = self._views.select("doc_id", "label", "views.*").dropna(subset="doc_id")
 
-        ids = bounded_sample(features.dropna(subset="label").select("doc_id").distinct(), max_labelled, seed)
+        ids = sample_keys(features.dropna(subset="label"), max_labelled, seed)
         sample = features.join(F.broadcast(ids), "doc_id").groupBy("doc_id", "label").agg(F.max(F.struct(*VIEWS)))
         sample = sample.toDF("doc_id", "label", "views").select("doc_id", "label", "views.*")
         sample = sample.toArrow().sort_by("doc_id")

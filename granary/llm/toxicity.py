@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from granary.llm.batches import as_lists, small_batches, text_function
 from granary.llm.blocks import Records, chunks, sums_by_key
-from granary.llm.corpus import bounded_sample, store, text_of
+from granary.llm.corpus import sample_keys, store, text_of
 from granary.llm.logistic import sigmoid
 from granary.llm.words import NON_ALPHANUMERIC, HashIndex, Words, run_starts
 
@@ -159,10 +159,10 @@ def train_toxicity_model(
     that sets them apart, every text gets the prior as its score.
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
-    ids = docs.select("doc_id").dropna().distinct()
-    positives = bounded_sample(ids.join(confirmed.select("doc_id"), "doc_id", "left_semi"), max_confirmed, seed)
+    ids = docs.select("doc_id")
+    positives = sample_keys(ids.join(confirmed.select("doc_id"), "doc_id", "left_semi"), max_confirmed, seed)
     roles = positives.withColumn("is_confirmed", F.lit(True)).join(
-        bounded_sample(ids, max_unlabelled, seed + 1).withColumn("is_unlabelled", F.lit(True)), "doc_id", "full"
+        sample_keys(ids, max_unlabelled, seed + 1).withColumn("is_unlabelled", F.lit(True)), "doc_id", "full"
     )
     chosen = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(roles.fillna(False)), "doc_id")
     sample = store(chosen.groupBy(*roles.columns).agg(F.max("text").alias("text")))

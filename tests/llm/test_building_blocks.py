@@ -1,4 +1,4 @@
-"""Word splitting, hash lookups, block shuffles and components."""
+"""Word splitting, hash lookups, block shuffles, components and samples."""
 
 import random
 from collections import Counter
@@ -8,10 +8,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from granary.llm.batches import text_slices
 from granary.llm.blocks import CELLS, Block, Blocks
 from granary.llm.components import link_components, smallest_reachable
+from granary.llm.corpus import sample_keys
 from granary.llm.shingles import ShingleSets
 from granary.llm.words import HashIndex, Words
 from granary.session import small_table
@@ -88,3 +90,11 @@ def test_components_across_blocks(spark):
     links = [(nodes[at], nodes[at + 1]) for at in range(39) if at != 20] + [(nodes[40], leaf) for leaf in nodes[41:]]
     components = link_components(small_table(spark, links, "a bigint, b bigint"), block_links=30)
     assert_same_rows(components, smallest_connected(nodes, links).items())
+
+
+@pytest.mark.parametrize(("keys", "size"), [(0, 5), (3, 5), (50_000, 1), (50_000, 2000)])
+def test_a_sample_has_the_keys_with_the_smallest_hashes(spark, keys, size):
+    distinct = spark.range(keys).toDF("doc_id")
+    copies_and_nulls = distinct.select(F.when(F.col("doc_id") % 4 > 0, 0))
+    expected = distinct.orderBy(F.xxhash64("doc_id", F.lit(7))).limit(size)
+    assert_same_rows(sample_keys(distinct.union(copies_and_nulls), size, seed=7), expected)
