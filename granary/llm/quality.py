@@ -5,6 +5,7 @@ unlabelled documents and hands those that it is surest of, with its verdicts, to
 In the end each is calibrated on labels that it has not seen, and a third model weighs the two calibrated views.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -54,7 +55,10 @@ class QualityModel:
 
 
 def _surest(unlabelled: DataFrame, classifiers: dict[str, Logistic], quotas: list[int], confidence: float) -> pa.Table:
-    """For each view and label, the documents that the view is surest of, as examples for the other view."""
+    """For each view and label, the documents that the view is surest of, as examples for the other view.
+
+    The tasks' proposals compete in heats first, so that no task hears from more than the root of their number.
+    """
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,8 +77,12 @@ def _surest(unlabelled: DataFrame, classifiers: dict[str, Logistic], quotas: lis
                         }
                     )
 
-    proposals = unlabelled.mapInArrow(propose, _PSEUDO_LABELS)
-    ranked = top_per_group(proposals, ["pupil", "label"], [F.desc("certainty"), "doc_id"], max(quotas), "rank")
+    def best_of(proposals: DataFrame, *heat: str) -> DataFrame:
+        return top_per_group(proposals, ["pupil", "label", *heat], [F.desc("certainty"), "doc_id"], max(quotas), "rank")
+
+    heats = math.isqrt(unlabelled.rdd.getNumPartitions()) + 1
+    proposals = unlabelled.mapInArrow(propose, _PSEUDO_LABELS).withColumn("heat", F.spark_partition_id() % heats)
+    ranked = best_of(best_of(proposals, "heat").drop("heat", "rank"))
     chosen = ranked.filter(F.col("rank") <= F.lit(quotas)[F.col("label")]).drop("rank").toArrow()
     return chosen.sort_by([("doc_id", "ascending"), ("pupil", "ascending")])
 
