@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.filesystem import Folder
@@ -117,13 +117,28 @@ def revision_log(dimension: StoredTable) -> StoredTable:
     return StoredTable(dimension.spark, f"{dimension.path}_revisions", "is_dropped", rebalance=False)
 
 
+def _from_first_news(history: DailyHistory, known: DataFrame, states: DataFrame, recency: str) -> DataFrame:
+    """Each key's daily states from the first day on that gains a more recent one. Those are marked ``_is_new``."""
+    start, is_new, of_key = F.col(history.start), F.col("_is_new"), Window.partitionBy(history.key)
+    return (
+        related_rows(known, states, [history.key])
+        .withColumn("_is_new", F.lit(False))
+        .unionByName(states.withColumn("_is_new", F.lit(True)))
+        .withColumn("_next_day", F.lead(start).over(of_key.orderBy(start, recency, is_new.desc())))
+        .filter(~start.eqNullSafe(F.col("_next_day")))
+        .withColumn("_first_news", F.min(F.when(is_new, start)).over(of_key))
+        .filter(start >= F.col("_first_news"))
+        .drop("_next_day", "_first_news")
+    )
+
+
 def merge_daily_states(dimension: StoredTable, history: DailyHistory, states: DataFrame, recency: str) -> None:
     """Merge states that may come late, twice or in any order. Of a key's day, the greatest ``recency`` counts.
 
     Versions forget the states that changed nothing, yet a late state can make those matter. So every key's daily
-    states are kept beside the dimension, and the keys that gain a state are rebuilt from them. A first load is not
-    done until both tables exist. Later ones write the dimension first, so one that stops in between finds the same
-    states new when it is repeated.
+    states are kept beside the dimension, and a key that gains a state is rebuilt from that day on. States older than
+    the batch's first month are not read. A first load is not done until both tables exist. Later ones write the
+    dimension first, so one that stops in between finds the same states new when it is repeated.
     """
     known = StoredTable(dimension.spark, f"{dimension.path}_states", "month", month_key(history.start))
     day = [history.key, history.start]
@@ -131,14 +146,12 @@ def merge_daily_states(dimension: StoredTable, history: DailyHistory, states: Da
         first_versions = partial(merge_history, dimension, history, states.drop(recency))
         run_together(dimension.spark, first_versions, partial(known.replace, states))
         return
-    states, months = measured_table(states, F.collect_set(month_key(history.start)))
-    stored = known.read(months)
-    latest = last_per_key(related_rows(stored, states, day).unionByName(states), day, [recency])
-    news, since = measured_table(latest.subtract(stored), F.min(history.start))
+    states, earliest = measured_table(states, F.min(history.start))
+    recent = known.read(months_from(known, earliest or date.max))
+    timeline, since = measured_table(_from_first_news(history, recent, states, recency), F.min(history.start))
     if since:
-        of_keys = related_rows(known.read(), news, [history.key]).unionByName(news)
-        timeline = checkpoint_table(last_per_key(of_keys, day, [recency]).drop(recency))
-        merge_history(dimension, history, timeline, since, revision_log(dimension))
+        merge_history(dimension, history, timeline.drop(recency, "_is_new"), since, revision_log(dimension))
+        news = timeline.filter("_is_new").drop("_is_new")
         compact(known, known.append(news), lambda rows: last_per_key(rows, day, [recency]))
 
 
