@@ -145,11 +145,12 @@ def zip_member_scan(
     """Read the users in one CSV or JSON member of each ZIP archive: the named ``member``, else the first.
 
     Archives that are broken or empty, or whose member cannot be read, are listed in ``unreadable_archives``.
+    A CSV member is inflated block by block, so it may be far larger than a worker's memory.
     """
     name = F.col("member_name")
-    members = checkpoint(unzip_member(_landed(spark, input_dir, "archives"), member))
+    members = checkpoint(unzip_member(_landed(spark, input_dir, "archives"), member, inflated=".json"))
     is_csv, is_json = name.endswith(".csv"), name.endswith(".json")
-    tables = read_delimited(members.filter(is_csv), CsvLayout(delimiter=","))
+    tables = read_delimited(members.filter(is_csv), CsvLayout(delimiter=",", member=member))
     documents = with_file_document(members.filter(is_json))
 
     problem = F.coalesce("problem", F.when(~is_csv & ~is_json, "unsupported_member"))

@@ -14,10 +14,11 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import TextIO
+from typing import IO, TextIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 from pyspark import cloudpickle
 
@@ -33,8 +34,7 @@ BLOCK_CHARACTERS = 2**20
 RECORDS_PER_CHUNK = 500
 ROWS_PER_BATCH = 100
 
-_DECODING_ERRORS = (UnicodeError, OSError, EOFError, zlib.error)
-_ARCHIVE_ERRORS = (*_DECODING_ERRORS, zipfile.BadZipFile, lzma.LZMAError, RuntimeError, ValueError)
+_DECODING_ERRORS = (ValueError, OSError, EOFError, RuntimeError, zlib.error, zipfile.BadZipFile, lzma.LZMAError)
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,8 @@ class CsvLayout:
     """How delimited files are written. Quoting is the standard one, and a name ending in .gz means gzip.
 
     Without a ``delimiter``, .tsv files have tabs and all others commas; :data:`DETECT` takes the one most
-    frequent in the first line. ``names`` are the columns of files that have no header.
+    frequent in the first line. ``names`` are the columns of files that have no header. With a ``member``, every
+    file is a ZIP archive, of which that member or else the first is read.
     """
 
     delimiter: str | None = None
@@ -50,6 +51,7 @@ class CsvLayout:
     skip_lines: int = 0
     names: tuple[str, ...] | None = None
     replace_bad_bytes: bool = False
+    member: str | None = None
 
 
 def _delimiter(path: str, first_line: str, layout: CsvLayout) -> str:
@@ -58,15 +60,33 @@ def _delimiter(path: str, first_line: str, layout: CsvLayout) -> str:
     return layout.delimiter or ("\t" if path.removesuffix(".gz").endswith(".tsv") else ",")
 
 
+class _EmptyArchive(zipfile.BadZipFile):
+    """A sound archive without any member."""
+
+
+def _open_member(content: bytes, preferred: str | None) -> IO[bytes]:
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    if not (names := archive.namelist()):
+        raise _EmptyArchive
+    return archive.open(preferred if preferred in names else names[0])
+
+
 def _open_text(path: str, content: bytes, layout: CsvLayout) -> TextIO:
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if path.endswith(".gz") else io.BytesIO(content)
+    if layout.member is not None:
+        stream = _open_member(content, layout.member)
+    else:
+        stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if path.endswith(".gz") else io.BytesIO(content)
     return io.TextIOWrapper(stream, layout.encoding, "replace" if layout.replace_bad_bytes else "strict", newline="")
 
 
-def _is_decodable(text: TextIO) -> bool:
+def _read_through(stream: IO) -> None:
+    while stream.read(BLOCK_CHARACTERS):
+        pass
+
+
+def _is_decodable(path: str, content: bytes, layout: CsvLayout) -> bool:
     try:
-        while text.read(BLOCK_CHARACTERS):
-            pass
+        _read_through(_open_text(path, content, layout))
     except _DECODING_ERRORS:
         return False
     return True
@@ -93,7 +113,13 @@ def _fields(record: str, delimiter: str) -> list[str]:
     return next(csv.reader(io.StringIO(record, newline=""), delimiter=delimiter), [])
 
 
-def _split_records(block: str, delimiter: str, width: int) -> pa.ListArray:
+def _split_unquoted(block: str, delimiter: str) -> pa.ListArray:
+    """Each line's fields. Without quotes no CSV reader is needed, whose start takes longer than a small file does."""
+    lines = pc.split_pattern(pa.array([block.replace("\r", "\n")], pa.string()), "\n").values
+    return pc.split_pattern(lines.filter(pc.binary_length(lines).cast(pa.bool_())), delimiter)
+
+
+def _split_quoted(block: str, delimiter: str, width: int) -> pa.ListArray:
     """Each record's fields, cut by Arrow's reader. Only a record of another width is looked at in Python."""
     names, content, odd = list(map(str, range(width))), f"\n{block}".encode(), {}
 
@@ -122,7 +148,7 @@ def csv_chunks(path: str, content: bytes, layout: CsvLayout) -> Iterator[dict]:
 
     The file is inflated and decoded block by block, twice: damage at its end must be known before its first record.
     """
-    if not _is_decodable(_open_text(path, content, layout)):
+    if not _is_decodable(path, content, layout):
         yield {"first_record_no": 1, "is_decoded": False}
         return
     text = _open_text(path, content, layout)
@@ -135,7 +161,8 @@ def csv_chunks(path: str, content: bytes, layout: CsvLayout) -> Iterator[dict]:
             end = re.match(_record_pattern(delimiter), block).end()
             header, block = _fields(block[:end], delimiter), block[end:]
         about_file = {"is_decoded": True, "delimiter": delimiter, "header": header}
-        records = _split_records(block, delimiter, max(len(header), 1))
+        width = max(len(header), 1)
+        records = _split_quoted(block, delimiter, width) if '"' in block else _split_unquoted(block, delimiter)
         for start in range(0, len(records), RECORDS_PER_CHUNK):
             chunk = records.slice(start, RECORDS_PER_CHUNK)
             yield {**about_file, "first_record_no": count + start + 1, "records": chunk}
@@ -144,17 +171,20 @@ def csv_chunks(path: str, content: bytes, layout: CsvLayout) -> Iterator[dict]:
         yield {**about_file, "first_record_no": 1, "records": records}
 
 
-def zip_member(path: str, content: bytes, preferred: str | None) -> Iterator[dict]:
-    """The preferred member of an archive, else its first, or the reason why there is none."""
+def zip_member(path: str, content: bytes, preferred: str | None, inflated: str) -> Iterator[dict]:
+    """The preferred member of an archive, else its first, or the reason why there is none.
+
+    Only a member whose name ends in ``inflated`` is held whole. Others are checked block by block and stay packed.
+    """
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            names = archive.namelist()
-            if not names:
-                yield {"problem": "empty_archive"}
-                return
-            name = preferred if preferred in names else names[0]
-            yield {"member_name": name, "content": archive.read(name)}
-    except _ARCHIVE_ERRORS:
+        member = _open_member(content, preferred)
+        if member.name.endswith(inflated):
+            content = member.read()
+        _read_through(member)
+        yield {"member_name": member.name, "content": content}
+    except _EmptyArchive:
+        yield {"problem": "empty_archive"}
+    except _DECODING_ERRORS:
         yield {"problem": "broken_archive"}
 
 

@@ -105,10 +105,11 @@ def decode_files(files: DataFrame, decode: Callable[[str, bytes], Iterable[dict]
     return spread(files).mapInArrow(task, result)
 
 
-def unzip_member(archives: DataFrame, preferred: str | None = None) -> DataFrame:
+def unzip_member(archives: DataFrame, preferred: str | None = None, inflated: str = "") -> DataFrame:
     """Replace each ZIP archive's ``content`` by that of one member: the preferred one, else the first.
 
-    Adds its ``member_name``. An archive that gives no member has a ``problem`` instead.
+    Adds its ``member_name``. An archive that gives no member has a ``problem`` instead. If the member's name does
+    not end in ``inflated``, ``content`` stays the archive, for a reader that can inflate it block by block.
     """
-    decode = partial(codecs.zip_member, preferred=preferred)
+    decode = partial(codecs.zip_member, preferred=preferred, inflated=inflated)
     return decode_files(archives, decode, "member_name string, content binary, problem string")

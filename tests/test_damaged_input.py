@@ -4,6 +4,8 @@ import csv
 import gzip
 import io
 import json
+import tracemalloc
+import zipfile
 from unittest.mock import patch
 
 import pytest
@@ -66,6 +68,33 @@ def test_records_are_cut_as_the_standard_library_cuts_them(text, block, is_zippe
     assert [(0, chunks[0]["header"]), *numbered] == list(enumerate(expected))
 
 
+def zipped(**members):
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, text in members.items():
+            archive.writestr(f"{name}.csv", text)
+    return content.getvalue()
+
+
+def test_a_large_archive_member_is_never_held_whole():
+    content = zipped(notes="x", users="id,name\n" + f"1,{'n' * 997}\n" * 60_000)
+    tracemalloc.start()
+    try:
+        (member,) = codecs.zip_member("a.zip", content, "users.csv", inflated=".json")
+        chunks = codecs.csv_chunks("a.zip", member["content"], codecs.CsvLayout(member="users.csv"))
+        assert sum(len(chunk["records"]) for chunk in chunks) == 60_000
+        assert tracemalloc.get_traced_memory()[1] < 15_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_wrong_checksum_is_found_in_a_member_that_stays_packed():
+    content = zipped(users="id\n1\n")
+    damaged = content.replace(zipfile.crc32(b"id\n1\n").to_bytes(4, "little"), bytes(4))
+    assert list(codecs.zip_member("a.zip", damaged, None, inflated=".json")) == [{"problem": "broken_archive"}]
+    assert not next(codecs.csv_chunks("a.zip", damaged, codecs.CsvLayout(member="users.csv")))["is_decoded"]
+
+
 @pytest.mark.parametrize(
     "text",
     ["[" * 1000 + "]" * 1000, json.dumps(["x" * 20_000_001]), "[" + "1" * 1001 + "]", json.dumps({"k" * 50_001: 1})],
