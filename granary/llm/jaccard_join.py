@@ -30,6 +30,7 @@ from granary.llm.corpus import store, text_of
 from granary.llm.shingles import ShingleSets
 from granary.llm.words import run_starts
 from granary.operators.joins import broadcast_if_small, lookup
+from granary.session import checkpoint
 
 # The leading fragments cover this many times the share of its n-grams that a set may have for itself.
 _SCREENING_MARGIN = 1.75
@@ -79,15 +80,17 @@ def _sharing(grams: np.ndarray, keys: np.ndarray) -> tuple[Records, Records]:
     return (grams[is_new], np.where(is_shared, _SEVERAL, holders)), (sharers, counts)
 
 
-def _shared_counts(docs: DataFrame, words: int, leading: float, fragments: Blocks) -> DataFrame:
+def _shared_counts(docs: DataFrame, words: int, leading: float, fragments: Blocks, chunk_records: int) -> DataFrame:
     """For each set's ``key``, at least the number of its leading n-grams that another set has too.
 
-    An n-gram that one task finds in several sets is settled there and travels on once, so none is a hot key.
+    An n-gram that one task finds in several sets is settled there and travels on once, so none is a hot key. What
+    is settled depends on the order of the task's rows, so its cells are checkpointed: were some blocks to read one
+    attempt of the task and the others a later one, counts would go missing.
     """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (_leading_postings(batch["text"], words, leading, fragments.count) for batch in small_batches(batches))
-        for postings in chunks(pieces):
+        for postings in chunks(pieces, chunk_records):
             (grams, holders), (sharers, counts) = _sharing(*postings)
             yield fragments.send("postings", grams >> 36, grams, holders)
             yield fragments.send("shared", fragments.of(sharers), sharers, counts)
@@ -97,7 +100,7 @@ def _shared_counts(docs: DataFrame, words: int, leading: float, fragments: Block
         yield fragments.send("shared", fragments.of(sharers), sharers, counts)
         yield fragment.keep("shared", *fragment.read("shared", 2))
 
-    posted = docs.select(text_of().alias("text")).mapInArrow(post, CELLS)
+    posted = checkpoint(docs.select(text_of().alias("text")).mapInArrow(post, CELLS))
     return fragments.summed(fragments.apply(count, posted), "shared", "key", "n_shared")
 
 
@@ -153,7 +156,8 @@ class JaccardJoin:
         self._classes = store(classes.withColumn("node", F.monotonically_increasing_id()))
 
         postings = self._classes.agg(F.sum("set.n_leading")).first()[0] or 0
-        shared = _shared_counts(docs, words, leading, Blocks.holding(docs.sparkSession, postings, block_records))
+        leading_fragments = Blocks.holding(docs.sparkSession, postings, block_records)
+        shared = _shared_counts(docs, words, leading, leading_fragments, block_records)
         best_overlap = F.col("size") - F.col("n_leading") + F.coalesce("n_shared", F.lit(0))
         hopeful = lookup(self._classes.select("set.*", F.col("first").alias("row"), "node"), shared, ["key"]).filter(
             best_overlap * self._whole >= F.col("size") * self._part

@@ -3,11 +3,15 @@ from collections import Counter
 from fractions import Fraction
 from itertools import chain, combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from granary.llm import jaccard_join
+from granary.llm.blocks import Blocks
 from granary.llm.jaccard_join import JaccardJoin
 from granary.llm.queries import near_duplicate_groups
+from granary.session import default_settings
 from tests.llm.corpora import (
     CLASHING_NAMES,
     ODD_TEXTS,
@@ -81,6 +85,25 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert sum(compared) == 2999
 
 
+def test_no_link_is_lost_when_blocks_read_different_attempts_of_a_task(spark, monkeypatch):
+    """After the loss of an executor a task runs again, and may get its rows in another order."""
+
+    def in_any_order(batches):
+        rows = pa.concat_batches(list(batches))
+        yield rows.take(np.random.default_rng().permutation(len(rows)))
+
+    def from_two_attempts(blocks, cells):
+        return cells.filter("block % 4 = 0").union(cells.filter("block % 4 > 0"))
+
+    monkeypatch.setattr(Blocks, "delivered", from_two_attempts)
+    generator = random.Random(0)
+    originals = [prose(generator, 80) for _ in range(50)]
+    docs = documents(spark, [f"{text} {ending}" for text in originals for ending in ("this", "that")]).coalesce(1)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        groups = JaccardJoin(docs.mapInArrow(in_any_order, docs.schema), block_records=200).groups()
+    assert_same_rows(groups.select("doc_id", "component_id"), [(row, row - row % 2) for row in range(100)])
+
+
 def test_one_row_of_each_group_stays(spark):
     # The second text has four of the first one's five shingles, which is exactly the threshold.
     rows = [(5, "a b c d e f g h i"), (3, "A b c d e f g h"), (3, "A b c d e f g h"), (None, "a b c d e f g h i")]
