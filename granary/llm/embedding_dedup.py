@@ -5,7 +5,9 @@ pivots in nearly the same order. Each vector enters the inverted lists of its fi
 list are candidates if their signatures share enough pivots, and are linked if their exact cosine then suffices
 (Amato and Savino, InfoScale 2008; Tellez, Chávez and Navarro, SISAP 2011).
 
-Lists are compared in tiles of bounded size. A tile gives a count and a root per vector, never its pairs.
+The number of pivots is bounded, so lists grow with the table. Candidates share several pivots, however, and a long
+list can therefore be divided by a *second* pivot without losing any. Lists and their parts are compared in tiles of
+bounded size. A tile gives a count and a root per vector, never its pairs.
 """
 
 import math
@@ -24,6 +26,14 @@ from granary.operators.joins import broadcast_if_small, lookup
 
 _ROWS_AT_ONCE = 512
 
+_LIST = ["width", "pivot"]
+
+# In place of the second pivot: the list is not divided.
+_UNDIVIDED = -1
+
+# What a part of a list costs however few vectors it has, counted in vectors.
+_PART_OVERHEAD = 64
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -92,14 +102,19 @@ def _shared_pivots(left: np.ndarray, right: np.ndarray, below: float = math.inf)
 
 
 def _tile_links(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
-    """Compare two pieces of one list, or a piece with itself. A pair counts only in its lowest-numbered common list."""
-    pivot, width, low, high = (tile[name][0].as_py() for name in ("pivot", "width", "low", "high"))
+    """Compare two pieces of one list, or a piece with itself.
+
+    A pair counts only in its lowest-numbered common list, and there only in its lowest-numbered common part.
+    """
+    width, pivot, second, low, high = (tile[name][0].as_py() for name in (*_LIST, "second", "low", "high"))
     nodes, copies, piece = (tile[name].to_numpy() for name in ("node", "copies", "piece"))
     signatures = as_matrix(tile["signature"], len(tile["signature"][0]))
     left, right = np.flatnonzero(piece == low), np.flatnonzero(piece == high)
 
     is_link = _shared_pivots(signatures[left], signatures[right]) >= min(index.min_shared, signatures.shape[1])
     is_link &= _shared_pivots(signatures[left, : index.lists], signatures[right, : index.lists], pivot) == 0
+    if second != _UNDIVIDED:
+        is_link &= _shared_pivots(signatures[left], signatures[right], second) == int(pivot < second)
     if low == high:
         is_link &= nodes[left, None] < nodes[right]
     rows, columns = is_link.any(axis=1), is_link.any(axis=0)
@@ -112,6 +127,34 @@ def _tile_links(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table
     return pa.table({"node": nodes, "n_links": n_links, "root": roots}).filter(n_links > 0)
 
 
+def _list_entries(postings: DataFrame, index: PivotIndex, signature_size: int) -> DataFrame:
+    """The postings, once for each part of their list that they enter, with its ``second`` pivot and its ``pieces``.
+
+    A vector is copied for every piece of its part. A list is divided where that makes fewer copies, which it does not
+    for one tight cluster, whose members would all meet again in every part. The links are the same either way.
+    """
+    pieces = F.ceil(F.col("count") / index.tile_rows)
+    lists = broadcast_if_small(postings.groupBy(_LIST).count().withColumn("pieces", pieces))
+    entries = lookup(postings, lists.drop("count"), _LIST, "inner").withColumn("second", F.lit(_UNDIVIDED))
+
+    # The lowest-numbered other pivot that two candidates share is among this many of the lowest of each.
+    shared = min(index.min_shared, signature_size)
+    n_seconds = signature_size - shared + 1
+    long_lists = lists.filter(F.col("pieces") > n_seconds).select(*_LIST, (F.col("count") * pieces).alias("cost"))
+    if shared < 2 or long_lists.isEmpty():
+        return entries
+
+    def by_second(chosen: DataFrame) -> DataFrame:
+        seconds = F.slice(F.sort_array(F.array_remove("signature", F.col("pivot"))), 1, n_seconds)
+        return lookup(postings, chosen, _LIST, "left_semi").withColumn("second", F.explode(seconds))
+
+    parts = store(by_second(long_lists).groupBy(*_LIST, "second").count().filter("count > 1"))
+    costs = parts.groupBy(_LIST).agg(F.sum(F.col("count") * pieces + _PART_OVERHEAD).alias("divided_cost"))
+    divided = broadcast_if_small(costs.join(long_lists, _LIST).filter("divided_cost < cost").select(_LIST))
+    in_parts = lookup(by_second(divided), parts.withColumn("pieces", pieces), [*_LIST, "second"], "inner")
+    return lookup(entries, divided, _LIST, "left_anti").unionByName(in_parts.drop("count"))
+
+
 def _links(classes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """For each linked ``node`` of each tile, its ``n_links`` there and a ``root`` that they lead to."""
     wanted = min(math.ceil(index.pivot_factor * math.sqrt(classes.count())), index.max_pivots)
@@ -128,14 +171,13 @@ def _links(classes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame
 
     described = store(classes.drop("key").withColumn("signature", F.arrow_udf(describe, "array<int>")("vector")))
     postings = described.withColumn("pivot", F.explode(F.slice("signature", 1, index.lists)))
-    sizes = postings.groupBy("width", "pivot").agg(F.ceil(F.count("*") / index.tile_rows).alias("pieces"))
     tiles = (
-        lookup(postings, broadcast_if_small(sizes), ["width", "pivot"], "inner")
+        _list_entries(postings, index, min(index.signature_size, len(pivots.value)))
         .withColumn("piece", F.pmod(F.xxhash64("node"), "pieces"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
         .withColumns({"low": F.least("piece", "partner"), "high": F.greatest("piece", "partner")})
         .drop("pieces", "partner")
-        .groupBy("width", "pivot", "low", "high")
+        .groupBy(*_LIST, "second", "low", "high")
     )
     return store(tiles.applyInArrow(compare, "node bigint, n_links bigint, root bigint"))
 

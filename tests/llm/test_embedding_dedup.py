@@ -1,7 +1,9 @@
 import math
 
 import numpy as np
+import pytest
 
+from granary.llm import embedding_dedup
 from granary.llm.embedding_dedup import PivotIndex, deduplicate_embeddings
 from granary.llm.queries import embedding_groups
 from granary.session import small_table
@@ -47,6 +49,30 @@ def test_a_hot_cluster_is_counted_exactly_across_tiles(spark):
     assert_same_rows(found, by_brute_force(vectors))
 
 
+@pytest.mark.parametrize("min_shared", [2, 3])
+def test_dividing_long_lists_makes_fewer_copies_and_the_same_links(spark, monkeypatch, min_shared):
+    generator = np.random.default_rng(2)
+    vectors = np.tile(generator.normal(size=(250, 16)), (4, 1)) + generator.normal(0, 0.2, (1000, 16))
+    vectors[:100] = vectors[0] + 0.001 * vectors[:100]
+    rows = embeddings(spark, enumerate(vectors.tolist()), "double")
+    list_entries, copies = embedding_dedup._list_entries, []
+
+    def counting(*arguments):
+        entries = list_entries(*arguments)
+        copies.append(entries.groupBy().sum("pieces").first()[0])
+        return entries
+
+    def found(part_overhead):
+        monkeypatch.setattr(embedding_dedup, "_PART_OVERHEAD", part_overhead)
+        index = PivotIndex(signature_size=4, lists=2, min_shared=min_shared, max_pivots=20, tile_rows=24)
+        return deduplicate_embeddings(rows, index=index).toArrow()
+
+    monkeypatch.setattr(embedding_dedup, "_list_entries", counting)
+    divided, undivided = found(part_overhead=0), found(part_overhead=10**9)
+    assert_same_rows(divided, undivided)
+    assert sum(divided["n_links"].to_pylist()) > 10_000 and copies[0] < copies[1]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 1e300]), (21, [1e-310, 1e-310]), (22, [1.0, 1.0]), (22, [1.0, 1.0])]
