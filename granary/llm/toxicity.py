@@ -7,7 +7,7 @@ estimate below zero, so training pushes it back whenever that happens (Kiryo and
 The model is linear in the rates of *cues*: words and word beginnings that stand out in the toxic examples.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,6 +23,7 @@ from granary.llm.blocks import Records, chunks, sums_by_key
 from granary.llm.corpus import sample_keys, store, text_of
 from granary.llm.logistic import sigmoid
 from granary.llm.words import NON_ALPHANUMERIC, HashIndex, Words, run_starts
+from granary.session import cached, spread
 
 _STEM_BYTES = range(3, 9)
 
@@ -33,6 +34,9 @@ _RATE_WORDS = 50
 _LEAST_LIFT = 3.0
 _LEAST_EVIDENCE = 5.0
 
+# Examples with up to this many rates in all are fitted in memory. With more, Spark sums the same gradient.
+_COLLECTED_RATES = 2**22
+
 
 def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hashes of all words and of their beginnings, each beside the text that it is in."""
@@ -51,20 +55,22 @@ def _document_counts(batch: pa.RecordBatch) -> Records:
     return terms, *(np.bincount(pairs[side] >> 32, minlength=len(terms)) for side in (is_confirmed, ~is_confirmed))
 
 
-def _choose_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
+def _choose_cues(sample: DataFrame) -> np.ndarray:
+    """Every term that stands out in the confirmed texts. Copies of a text are no further evidence, and count once."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for counts in chunks(map(_document_counts, small_batches(batches))):
             yield pa.record_batch(list(sums_by_key(*counts)), names=["term", "confirmed", "other"])
 
-    n_confirmed, n_other = sample.agg(F.count_if("is_confirmed"), F.count_if(~F.col("is_confirmed"))).first()
-    counts = sample.mapInArrow(count, "term bigint, confirmed bigint, other bigint")
+    texts = store(sample.groupBy("text").agg(F.max("is_confirmed").alias("is_confirmed")))
+    n_confirmed, n_other = texts.agg(F.count_if("is_confirmed"), F.count_if(~F.col("is_confirmed"))).first()
+    counts = texts.mapInArrow(count, "term bigint, confirmed bigint, other bigint")
     counts = counts.groupBy("term").sum("confirmed", "other")
     confirmed, other = F.col("sum(confirmed)"), F.col("sum(other)")
     expected = (other + 1) * max(n_confirmed, 1) / (n_other + 1)
     evidence = confirmed * F.log(confirmed / expected) - confirmed + expected
     cues = counts.filter((confirmed >= _LEAST_LIFT * expected) & (evidence >= _LEAST_EVIDENCE))
-    best = cues.orderBy(evidence.desc(), "term").limit(max_cues).toArrow()
-    return np.sort(best["term"].to_numpy().view(np.uint64))
+    return np.sort(cues.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
 def _cue_rates(texts: pa.Array, cues: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,32 +90,73 @@ def _sparse_rows(texts: pa.Array, cues: HashIndex) -> pa.Array:
     return pa.record_batch({"cues": as_lists(columns, lengths), "rates": as_lists(rates, lengths)}).to_struct_array()
 
 
+def _risk_parts(
+    margins: np.ndarray, confirmed: np.ndarray, unlabelled: np.ndarray, prior: float
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The estimated risk on clean text, its slope in each margin, and that of the risk on toxic text."""
+    clean, probability = unlabelled - prior * confirmed, sigmoid(margins)
+    return (clean * np.logaddexp(0, margins)).sum(), clean * probability, -prior * confirmed * (1 - probability)
+
+
+def _direction(clean_risk: float, clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    return -clean if clean_risk < 0 else clean + toxic
+
+
 def risk_gradient(margins: np.ndarray, confirmed: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
     """The direction in which the non-negative risk with logistic loss grows, for each example's margin.
 
     ``confirmed`` and ``unlabelled`` weigh the examples, and each sum to one. While the estimated risk on clean text
     is negative, the direction is that of its further fall instead, so that a step against it undoes the overfit.
     """
-    clean, probability = unlabelled - prior * confirmed, sigmoid(margins)
-    if clean @ np.logaddexp(0, margins) < 0:
-        return -clean * probability
-    return clean * probability - prior * confirmed * (1 - probability)
-
-
-def _minimise_risk(examples: pa.Table, n_cues: int, prior: float, steps: int, penalty: float) -> np.ndarray:
-    """The cues' weights, which stay non-negative, followed by the bias. Uses Adam on the whole sample."""
-    lists = examples["cues"].combine_chunks()
-    rows, columns = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    rates = np.asarray(pc.list_flatten(examples["rates"]))
-    confirmed, unlabelled = (examples[name].to_numpy() for name in ("is_confirmed", "is_unlabelled"))
-    shrinkage = np.append(np.full(n_cues, penalty * prior / confirmed.sum()), 0)
-    confirmed, unlabelled = confirmed / confirmed.sum(), unlabelled / unlabelled.sum()
+    return _direction(*_risk_parts(margins, confirmed, unlabelled, prior))
+
+
+class _Examples:
+    """Rows of cue rates in memory, with the ``shares`` of the confirmed and the unlabelled documents that have them."""
+
+    def __init__(self, examples: pa.Table | pa.RecordBatch) -> None:
+        self._count = len(examples)
+        self._rows = np.repeat(np.arange(self._count), np.asarray(pc.list_value_length(examples["cues"])))
+        self._columns, self._rates = (np.asarray(pc.list_flatten(examples[name])) for name in ("cues", "rates"))
+        self.shares = examples["confirmed"].to_numpy(), examples["unlabelled"].to_numpy()
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self._rows, self._rates * weights[self._columns], self._count) + weights[-1]
+
+    def by_weight(self, slopes: np.ndarray, n_cues: int) -> np.ndarray:
+        """Slopes in the margins, as slopes in the cues' weights and the bias."""
+        return np.append(np.bincount(self._columns, self._rates * slopes[self._rows], n_cues), slopes.sum())
+
+
+def _gradient_in_memory(examples: _Examples, prior: float, weights: np.ndarray) -> np.ndarray:
+    return examples.by_weight(risk_gradient(examples.margins(weights), *examples.shares, prior), len(weights) - 1)
+
+
+def _gradient_on_spark(examples: DataFrame, prior: float, weights: np.ndarray) -> np.ndarray:
+    """Only the total risk on clean text decides the direction, so tasks sum it and both of its possible parts."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + 2 * len(weights))
+        for part in map(_Examples, batches):
+            clean_risk, *slopes = _risk_parts(part.margins(weights), *part.shares, prior)
+            sums += np.concatenate([[clean_risk], *(part.by_weight(side, len(weights) - 1) for side in slopes)])
+        places = np.flatnonzero(sums)
+        yield pa.record_batch({"place": places, "value": sums[places]})
+
+    summed = examples.mapInArrow(add_up, "place bigint, value double").groupBy("place").sum("value").toArrow()
+    totals = np.bincount(summed["place"].to_numpy(), summed["sum(value)"].to_numpy(), 1 + 2 * len(weights))
+    return _direction(totals[0], *totals[1:].reshape(2, -1))
+
+
+def _minimise_risk(
+    gradient_at: Callable[[np.ndarray], np.ndarray], n_cues: int, prior: float, steps: int, decay: float
+) -> np.ndarray:
+    """The cues' weights, which stay non-negative, followed by the bias. Uses Adam, with all examples in each step."""
+    shrinkage = np.append(np.full(n_cues, decay), 0)
     weights = np.append(np.zeros(n_cues), np.log(prior / (1 - prior)))
     mean, square = np.zeros((2, n_cues + 1))
     for step in range(1, steps + 1):
-        margins = np.bincount(rows, rates * weights[columns], len(examples)) + weights[-1]
-        slopes = risk_gradient(margins, confirmed, unlabelled, prior)
-        gradient = np.append(np.bincount(columns, rates * slopes[rows], n_cues), slopes.sum()) + shrinkage * weights
+        gradient = gradient_at(weights) + shrinkage * weights
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         pace = 0.2 * (1 - step / (steps + 1))
         weights -= pace * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-12)
@@ -117,6 +164,23 @@ def _minimise_risk(examples: pa.Table, n_cues: int, prior: float, steps: int, pe
     return weights
 
 
+def _fit(docs: DataFrame, cues: np.ndarray, prior: float, steps: int, penalty: float) -> np.ndarray:
+    """The weights and the bias for documents with their roles. Those with equal rates become one weighted example."""
+    rates = text_function(partial(_sparse_rows, cues=HashIndex(cues)), "struct<cues:array<bigint>,rates:array<double>>")
+    rows = docs.withColumn("row", rates("text")).select("doc_id", "is_confirmed", "is_unlabelled", "row.*")
+    counts = F.count_if("is_confirmed").alias("confirmed"), F.count_if("is_unlabelled").alias("unlabelled")
+    counted = store(rows.groupBy("cues", "rates").agg(*counts))
+    n_confirmed, n_docs, n_rates = counted.agg(F.sum("confirmed"), F.sum("unlabelled"), F.sum(F.size("cues"))).first()
+    shares = {"confirmed": F.col("confirmed") / n_confirmed, "unlabelled": F.col("unlabelled") / n_docs}
+    examples = counted.withColumns(shares)
+    minimise = partial(_minimise_risk, n_cues=len(cues), prior=prior, steps=steps, decay=penalty * prior / n_confirmed)
+    if n_rates <= _COLLECTED_RATES:
+        ordered = examples.withColumn("order", F.xxhash64("cues", "rates")).toArrow().sort_by("order")
+        return minimise(partial(_gradient_in_memory, _Examples(ordered), prior))
+    with cached(spread(examples)) as kept:
+        return minimise(partial(_gradient_on_spark, kept, prior))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The sorted hashes of the cues, their weights, and the bias. A score depends on nothing but the text."""
@@ -146,7 +210,6 @@ def train_toxicity_model(
     prior: float,
     max_confirmed: int = 5_000,
     max_unlabelled: int = 20_000,
-    max_cues: int = 2_048,
     steps: int = 400,
     penalty: float = 0.02,
     seed: int = 0,
@@ -154,7 +217,7 @@ def train_toxicity_model(
     """Learn from ``docs``, of which a share ``prior`` is toxic, and the ``doc_id`` of ``confirmed`` toxic ones.
 
     At most ``max_confirmed`` and ``max_unlabelled`` documents are used, picked by a hash of their id. Their
-    whole texts are read on the executors, and only their rates of at most ``max_cues`` cues are collected.
+    whole texts are read on the executors, and every term that stands out in the confirmed ones becomes a cue.
     Repeated ids count once, and null or unknown ids not at all. Without confirmed examples, or without anything
     that sets them apart, every text gets the prior as its score.
     """
@@ -167,10 +230,8 @@ def train_toxicity_model(
     chosen = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(roles.fillna(False)), "doc_id")
     sample = store(chosen.groupBy(*roles.columns).agg(F.max("text").alias("text")))
 
-    cues = _choose_cues(sample, max_cues)
+    cues = _choose_cues(sample)
     if not len(cues):
         return ToxicityModel(cues, np.zeros(0), float(np.log(prior / (1 - prior))))
-    rates = text_function(partial(_sparse_rows, cues=HashIndex(cues)), "struct<cues:array<bigint>,rates:array<double>>")
-    examples = sample.withColumn("row", rates("text")).select(*roles.columns, "row.*").toArrow().sort_by("doc_id")
-    weights = _minimise_risk(examples, len(cues), prior, steps, penalty)
+    weights = _fit(sample, cues, prior, steps, penalty)
     return ToxicityModel(cues, weights[:-1], float(weights[-1]))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from granary.llm.logistic import Logistic, sigmoid
 from granary.llm.quality import CoTraining
 from granary.llm.queries import quality_scores, toxicity_scores
 from granary.llm.toxicity import risk_gradient, train_toxicity_model
+from granary.llm.words import Words
 from granary.session import small_table
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -94,6 +96,43 @@ def test_toxicity_on_held_out_documents(spark, corpora):
     assert held_out.predicted[held_out.toxic == 0].mean() < 0.01
 
 
+def test_copies_of_a_long_toxic_text_hide_no_other_insults(spark, corpora, tmp_path):
+    docs, labels = (read_corpus_table(spark, str(corpora / "sf0.1"), name) for name in ("documents", "labels"))
+    new_ids = spark.range(10**6, 10**6 + 300).toDF("doc_id")
+    for name, table, ids in [("documents", docs, new_ids), ("labels", labels, new_ids.filter("doc_id % 5 < 2"))]:
+        copies = ids.crossJoin(table.filter("doc_id = 9973").drop("doc_id"))
+        table.unionByName(copies).write.parquet(str(tmp_path / f"{name}.parquet"))
+    held_out = toxicity_scores(spark, str(tmp_path)).filter("held_out").join(labels, "doc_id").toPandas()
+    assert held_out.predicted[held_out.toxic == 1].mean() > 0.9
+    assert held_out.predicted[held_out.toxic == 0].mean() < 0.01
+
+
+def test_every_term_that_stands_out_is_a_cue(spark):
+    insults = [f"{number:04}" for number in range(3000)]
+    texts = [" ".join([*insults, f"a{row}"]) for row in range(10)] + [f"calm a{row}" for row in range(90)]
+    docs = documents(spark, texts)
+    model = train_toxicity_model(docs, docs.filter("doc_id < 10"), 0.1)
+    assert np.isin(Words(pa.array(insults)).hashes(), model.cues).all()
+
+
+def test_copies_of_a_text_count_once_towards_cues(spark):
+    texts = ["blockhead teapot"] * 20 + [f"blockhead a{row}" for row in range(10)]
+    docs = documents(spark, texts + [f"calm a{row}" for row in range(90)])
+    model = train_toxicity_model(docs, docs.filter("doc_id < 30"), 0.25)
+    assert np.isin(Words(pa.array(["blockhead teapot"])).hashes(), model.cues).tolist() == [True, False]
+
+
+def test_examples_too_many_to_collect_give_the_same_model(spark, monkeypatch, many_partitions):
+    generator = random.Random(0)
+    docs = documents(spark, [prose(generator, 30 + row % 7) + " Blockhead!" * (row % 5 == 0) for row in range(200)])
+    confirmed = docs.filter("doc_id % 10 = 0")
+    collected = train_toxicity_model(docs, confirmed, 0.4, steps=10)
+    monkeypatch.setattr("granary.llm.toxicity._COLLECTED_RATES", 0)
+    summed = train_toxicity_model(docs, confirmed, 0.4, steps=10)
+    assert collected.weights.max() > 0
+    assert [*summed.weights, summed.bias] == pytest.approx([*collected.weights, collected.bias], abs=1e-4)
+
+
 def test_toxicity_of_unlabelled_and_odd_rows(spark):
     generator = random.Random(0)
     texts = [prose(generator, 40) + " Blockhead!" * (row % 5 == 0) for row in range(300)]
