@@ -23,6 +23,7 @@ from granary.llm.blocks import Records, chunks, sums_by_key
 from granary.llm.corpus import sample_keys, store, text_of
 from granary.llm.logistic import sigmoid
 from granary.llm.words import NON_ALPHANUMERIC, HashIndex, Words, run_starts
+from granary.operators.joins import broadcast_if_small, lookup
 from granary.session import cached, spread
 
 _STEM_BYTES = range(3, 9)
@@ -46,40 +47,69 @@ def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _document_counts(batch: pa.RecordBatch) -> Records:
-    """Each term with the number of confirmed documents that have it, and of other documents."""
+    """Each term with the number of texts that have it."""
     owners, hashes = map(np.concatenate, zip(*_terms(Words(batch["text"], NON_ALPHANUMERIC)), strict=True))
     codes, terms = pd.factorize(hashes.view(np.int64))
     pairs = np.sort(codes << 32 | owners)
-    pairs = pairs[run_starts(pairs)]
-    is_confirmed = np.asarray(batch["is_confirmed"])[pairs & 2**32 - 1]
-    return terms, *(np.bincount(pairs[side] >> 32, minlength=len(terms)) for side in (is_confirmed, ~is_confirmed))
+    return terms, np.bincount(pairs[run_starts(pairs)] >> 32, minlength=len(terms))
 
 
-def _choose_cues(sample: DataFrame) -> np.ndarray:
-    """Every term that stands out in the confirmed texts. Copies of a text are no further evidence, and count once."""
+def _occurrences(words: Words, terms: HashIndex) -> np.ndarray:
+    """Every occurrence of the given terms: the number of the text in the high 32 bits, that of the term below."""
+    found = []
+    for owners, hashes in _terms(words):
+        positions, term = terms.find(hashes)
+        found.append(owners[positions] << 32 | term)
+    return np.concatenate(found)
+
+
+def _text_frequencies(docs: DataFrame, terms: np.ndarray, copies: DataFrame) -> np.ndarray:
+    """How many distinct texts have each of the sorted terms.
+
+    The rows of a text with several ``copies`` each count as a fraction, so that they need not be brought together.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(terms)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, sums = HashIndex(wanted.value), np.zeros(len(wanted.value))
+        for batch in small_batches(batches):
+            pairs = np.sort(_occurrences(Words(batch["text"], NON_ALPHANUMERIC), index))
+            pairs = pairs[run_starts(pairs)]
+            np.add.at(sums, pairs & 2**32 - 1, batch["share"].to_numpy()[pairs >> 32])
+        places = np.flatnonzero(sums)
+        yield pa.record_batch({"place": places, "texts": sums[places]})
+
+    rows = lookup(docs, copies, ["digest"]).select("text", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    summed = rows.mapInArrow(count, "place bigint, texts double").groupBy("place").sum("texts").toArrow()
+    return np.rint(np.bincount(summed["place"].to_numpy(), summed["sum(texts)"].to_numpy(), len(terms)))
+
+
+def _choose_cues(docs: DataFrame) -> np.ndarray:
+    """Every term that stands out in the confirmed texts against all others. Copies of a text count once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for counts in chunks(map(_document_counts, small_batches(batches))):
-            yield pa.record_batch(list(sums_by_key(*counts)), names=["term", "confirmed", "other"])
+            yield pa.record_batch(list(sums_by_key(*counts)), names=["term", "texts"])
 
-    texts = store(sample.groupBy("text").agg(F.max("is_confirmed").alias("is_confirmed")))
+    docs = docs.withColumn("digest", F.unhex(F.md5("text")))
+    texts = store(docs.groupBy("digest").agg(F.count("*").alias("copies"), F.max("is_confirmed").alias("is_confirmed")))
     n_confirmed, n_other = texts.agg(F.count_if("is_confirmed"), F.count_if(~F.col("is_confirmed"))).first()
-    counts = texts.mapInArrow(count, "term bigint, confirmed bigint, other bigint")
-    counts = counts.groupBy("term").sum("confirmed", "other")
-    confirmed, other = F.col("sum(confirmed)"), F.col("sum(other)")
-    expected = (other + 1) * max(n_confirmed, 1) / (n_other + 1)
-    evidence = confirmed * F.log(confirmed / expected) - confirmed + expected
-    cues = counts.filter((confirmed >= _LEAST_LIFT * expected) & (evidence >= _LEAST_EVIDENCE))
-    return np.sort(cues.select("term").toArrow()["term"].to_numpy().view(np.uint64))
+    if not n_confirmed:
+        return np.zeros(0, np.uint64)
+    counts = docs.filter("is_confirmed").select("text").distinct().mapInArrow(count, "term bigint, texts bigint")
+    candidates = counts.groupBy("term").sum("texts").toArrow()
+    terms, confirmed = sums_by_key(candidates["term"].to_numpy().view(np.uint64), candidates["sum(texts)"].to_numpy())
+    copies = broadcast_if_small(texts.filter("copies > 1").select("digest", "copies"))
+    other = _text_frequencies(docs, terms, copies) - confirmed
+    expected = (other + 1) * n_confirmed / (n_other + 1)
+    evidence = confirmed * np.log(confirmed / expected) - confirmed + expected
+    return terms[(confirmed >= _LEAST_LIFT * expected) & (evidence >= _LEAST_EVIDENCE)]
 
 
 def _cue_rates(texts: pa.Array, cues: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A sparse matrix of texts by cues, as the rows, columns and values of its entries."""
-    words, found = Words(texts, NON_ALPHANUMERIC), []
-    for owners, hashes in _terms(words):
-        positions, cue = cues.find(hashes)
-        found.append(owners[positions] << 32 | cue)
-    entries, counts = np.unique(np.concatenate(found), return_counts=True)
+    words = Words(texts, NON_ALPHANUMERIC)
+    entries, counts = np.unique(_occurrences(words, cues), return_counts=True)
     rows = entries >> 32
     return rows, entries & 2**32 - 1, counts * _RATE_WORDS / (words.counts[rows] + _RATE_WORDS)
 
@@ -165,10 +195,10 @@ def _minimise_risk(
 
 
 def _fit(docs: DataFrame, cues: np.ndarray, prior: float, steps: int, penalty: float) -> np.ndarray:
-    """The weights and the bias for documents with their roles. Those with equal rates become one weighted example."""
+    """The weights and the bias. All documents are unlabelled examples; those with equal rates share a weighted one."""
     rates = text_function(partial(_sparse_rows, cues=HashIndex(cues)), "struct<cues:array<bigint>,rates:array<double>>")
-    rows = docs.withColumn("row", rates("text")).select("doc_id", "is_confirmed", "is_unlabelled", "row.*")
-    counts = F.count_if("is_confirmed").alias("confirmed"), F.count_if("is_unlabelled").alias("unlabelled")
+    rows = docs.withColumn("row", rates("text")).select("doc_id", "is_confirmed", "row.*").distinct()
+    counts = F.count_if("is_confirmed").alias("confirmed"), F.count("*").alias("unlabelled")
     counted = store(rows.groupBy("cues", "rates").agg(*counts))
     n_confirmed, n_docs, n_rates = counted.agg(F.sum("confirmed"), F.sum("unlabelled"), F.sum(F.size("cues"))).first()
     shares = {"confirmed": F.col("confirmed") / n_confirmed, "unlabelled": F.col("unlabelled") / n_docs}
@@ -209,29 +239,25 @@ def train_toxicity_model(
     confirmed: DataFrame,
     prior: float,
     max_confirmed: int = 5_000,
-    max_unlabelled: int = 20_000,
     steps: int = 400,
     penalty: float = 0.02,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from ``docs``, of which a share ``prior`` is toxic, and the ``doc_id`` of ``confirmed`` toxic ones.
 
-    At most ``max_confirmed`` and ``max_unlabelled`` documents are used, picked by a hash of their id. Their
-    whole texts are read on the executors, and every term that stands out in the confirmed ones becomes a cue.
-    Repeated ids count once, and null or unknown ids not at all. Without confirmed examples, or without anything
-    that sets them apart, every text gets the prior as its score.
+    At most ``max_confirmed`` of the confirmed documents serve as toxic examples, picked by a hash of their id. All
+    documents serve as unlabelled ones, and every term that stands out against them becomes a cue. Whole texts are
+    read on the executors. Repeated rows count once, and null or unknown ids not at all. Without confirmed examples,
+    or without anything that sets them apart, every text gets the prior as its score.
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
-    ids = docs.select("doc_id")
-    positives = sample_keys(ids.join(confirmed.select("doc_id"), "doc_id", "left_semi"), max_confirmed, seed)
-    roles = positives.withColumn("is_confirmed", F.lit(True)).join(
-        sample_keys(ids, max_unlabelled, seed + 1).withColumn("is_unlabelled", F.lit(True)), "doc_id", "full"
-    )
-    chosen = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(roles.fillna(False)), "doc_id")
-    sample = store(chosen.groupBy(*roles.columns).agg(F.max("text").alias("text")))
-
-    cues = _choose_cues(sample)
+    texts = docs.select("doc_id", text_of().alias("text")).dropna(subset="doc_id")
+    known = texts.select("doc_id").join(confirmed.select("doc_id"), "doc_id", "left_semi")
+    positives = store(sample_keys(known, max_confirmed, seed)).withColumn("is_confirmed", F.lit(True))
+    marked = texts.join(F.broadcast(positives), "doc_id", "left").fillna(False)
+
+    cues = _choose_cues(marked)
     if not len(cues):
         return ToxicityModel(cues, np.zeros(0), float(np.log(prior / (1 - prior))))
-    weights = _fit(sample, cues, prior, steps, penalty)
+    weights = _fit(marked, cues, prior, steps, penalty)
     return ToxicityModel(cues, weights[:-1], float(weights[-1]))

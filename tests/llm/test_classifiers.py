@@ -122,6 +122,20 @@ def test_copies_of_a_text_count_once_towards_cues(spark):
     assert np.isin(Words(pa.array(["blockhead teapot"])).hashes(), model.cues).tolist() == [True, False]
 
 
+def test_every_unlabelled_document_counts_whatever_its_id(spark):
+    def train(first_id):
+        row = F.col("id")
+        word = F.when(row < 10, "blockhead teapot").when(row % 50 == 0, "blockhead").when(row % 3 == 0, "teapot")
+        text = F.concat_ws(" ", word, F.when(row >= 10, row), F.repeat(F.lit("!"), (row % 10).cast("int")))
+        docs = spark.range(30_000).select((row + first_id).alias("doc_id"), text.alias("text"))
+        return train_toxicity_model(docs, docs.filter(F.col("doc_id") < first_id + 10), 0.01)
+
+    model, renumbered = train(0), train(10**6)
+    assert np.isin(Words(pa.array(["blockhead teapot"])).hashes(), model.cues).tolist() == [True, False]
+    assert model.cues.tolist() == renumbered.cues.tolist()
+    assert [*model.weights, model.bias] == pytest.approx([*renumbered.weights, renumbered.bias], abs=1e-9)
+
+
 def test_examples_too_many_to_collect_give_the_same_model(spark, monkeypatch, many_partitions):
     generator = random.Random(0)
     docs = documents(spark, [prose(generator, 30 + row % 7) + " Blockhead!" * (row % 5 == 0) for row in range(200)])
