@@ -1,5 +1,6 @@
 """Folders, tables and queries that the caller names."""
 
+import hashlib
 import os
 from datetime import datetime
 from functools import partial
@@ -43,6 +44,26 @@ def test_a_folder_is_collected_run_by_run_and_feeds_the_file_jobs(spark, tmp_pat
     assert_same_rows(csv_glob_union(spark, output.path).select("user_id"), [("1",), ("3",)])
 
 
+@pytest.mark.parametrize("mounted", [True, False], ids=["listed by tasks", "remote"])
+def test_all_fitting_files_are_collected_at_any_depth(spark, tmp_path, output, monkeypatch, mounted):
+    folder, uri = tmp_path / "in", "viewfs://landing/in"
+    wanted = {"0.csv": b"", "a/b/c/d/1.tsv": b"", "a/2.csv": b"\xff" * 5 * 2**20, "_day=1/3 %.csv": b"x"}
+    others = dict.fromkeys([".4.csv", "_5.csv", "_a/6.csv", "b._COPYING_/7.csv", "a/8.csv.txt"], b"x")
+    for name, content in (wanted | others).items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+        os.utime(folder / name, ns=(0, 60_123_456_789))
+    if mounted:
+        uri = str(folder)
+        monkeypatch.setattr(type(spark.range(0)), "inputFiles", lambda _: pytest.fail("All names were collected"))
+    else:
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landing.link./in", folder.as_uri())
+    time = datetime(1970, 1, 1, 0, 1, 0, 123_000)
+    expected = [(name, 1, time, len(content), hashlib.sha256(content).hexdigest()) for name, content in wanted.items()]
+    for _ in range(2):
+        assert_same_rows(ingest_folder(spark, uri, output.path, "*.{csv,tsv}"), expected)
+
+
 def test_each_table_keeps_its_own_bookmark_whatever_happens_to_the_others(spark, tmp_path, output, caplog):
     folder = write_table(tmp_path, "shop_orders", [order(day, day=day, seen=9) for day in (1, 2, 3, 4)])
     sources = [
