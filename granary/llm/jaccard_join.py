@@ -96,12 +96,13 @@ def _shared_counts(docs: DataFrame, words: int, leading: float, fragments: Block
             yield fragments.send("shared", fragments.of(sharers), sharers, counts)
 
     def count(fragment: Block) -> Iterator[pa.RecordBatch]:
-        _, (sharers, counts) = _sharing(*fragment.read("postings", 2))
-        yield fragments.send("shared", fragments.of(sharers), sharers, counts)
-        yield fragment.keep("shared", *fragment.read("shared", 2))
+        _, shared_here = _sharing(*fragment.read("postings", 2))
+        for shared in (shared_here, fragment.read("shared", 2)):
+            yield pa.record_batch(list(shared), names=["key", "n_shared"])
 
     posted = checkpoint(docs.select(text_of().alias("text")).mapInArrow(post, CELLS))
-    return fragments.summed(fragments.apply(count, posted), "shared", "key", "n_shared")
+    counts = fragments.apply(count, posted, schema="key bigint, n_shared bigint")
+    return counts.groupBy("key").agg(F.sum("n_shared").alias("n_shared"))
 
 
 def _segments(batches: Iterator[pa.RecordBatch], words: int, fragments: int) -> Iterator[pa.RecordBatch]:

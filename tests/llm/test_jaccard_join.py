@@ -104,6 +104,14 @@ def test_no_link_is_lost_when_blocks_read_different_attempts_of_a_task(spark, mo
     assert_same_rows(groups.select("doc_id", "component_id"), [(row, row - row % 2) for row in range(100)])
 
 
+@pytest.mark.parametrize("fragments", [Blocks(5), Blocks(40, fan_out=4)], ids=["one shuffle", "two shuffles"])
+def test_shared_counts_are_summed_without_a_second_pass_through_cells(spark, fragments):
+    docs = documents(spark, ["a b c d", "a b c e", "a f", "g"]).coalesce(1)
+    shared = jaccard_join._shared_counts(docs, 1, 1.0, fragments, 100)
+    assert sorted(row.n_shared for row in shared.collect()) == [1, 3, 3]
+    assert shared._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInArrow") == 1
+
+
 def test_one_row_of_each_group_stays(spark):
     # The second text has four of the first one's five shingles, which is exactly the threshold.
     rows = [(5, "a b c d e f g h i"), (3, "A b c d e f g h"), (3, "A b c d e f g h"), (None, "a b c d e f g h i")]
