@@ -14,6 +14,9 @@ QUERIES = (
     queries.language_model_scores,
     queries.source_mix,
     queries.token_round_trip,
+    queries.periodic_run_report,
+    queries.nearest_embeddings,
+    queries.manifest_proofs,
 )
 
 if __name__ == "__main__":

@@ -11,7 +11,10 @@ from granary.llm.decontamination import Decontaminator
 from granary.llm.embedding_dedup import deduplicate_embeddings
 from granary.llm.jaccard_join import JaccardJoin
 from granary.llm.language_model import score_documents
+from granary.llm.max_score import quantized, top_k_search
+from granary.llm.merkle_manifest import MerkleManifest
 from granary.llm.mixing import SourceMix, repeating_weights
+from granary.llm.periodic_runs import find_periodic_runs
 from granary.llm.personal_data import find_personal_data
 from granary.llm.quality import CoTraining
 from granary.llm.secret_scan import SecretScan
@@ -132,3 +135,36 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     held_out = in_fold(7, 2)
     scores = score_documents(read_documents(spark, input_dir), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def summarize_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
+    """Count each document's periodic runs, describe the longest, and give digests of all runs and of the kept words."""
+    runs = F.col("runs")
+    longest = F.get(runs, F.array_position(runs["length"], F.array_max(runs["length"])).cast("int") - 1)
+    lines = F.transform(runs, lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    kept_words = F.trim(F.regexp_replace("collapsed", r"\s{2,}|[\t-\r]", " "))
+    return find_periodic_runs(docs, min_length).select(
+        "doc_id",
+        F.size(runs).cast("bigint").alias("n_runs"),
+        *(longest[name].alias(name) for name in ("start", "length", "period")),
+        F.call_function("div", 1000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(kept_words, 256).alias("collapsed_sha256"),
+    )
+
+
+def periodic_run_report(spark: SparkSession, input_dir: str, min_length: int = 12) -> DataFrame:
+    """Report the passages in which each document repeats itself back to back."""
+    return summarize_runs(read_documents(spark, input_dir), min_length)
+
+
+def nearest_embeddings(spark: SparkSession, input_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """For each embedding whose id ``query_every`` divides, find the ``k`` others of the highest quantised product."""
+    vectors = quantized(read_corpus_table(spark, input_dir, "embeddings"))
+    return top_k_search(vectors, vectors.filter(F.col("vec_id") % query_every == 0), k)
+
+
+def manifest_proofs(spark: SparkSession, input_dir: str, copy_dir: str | None = None) -> DataFrame:
+    """Give each document its Merkle proof, or verify the documents of ``copy_dir`` against those of the corpus."""
+    manifest = MerkleManifest(read_documents(spark, input_dir))
+    return manifest.verify(read_documents(spark, copy_dir)) if copy_dir else manifest.proofs()
