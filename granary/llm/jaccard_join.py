@@ -9,7 +9,9 @@ separately and no set is ever copied whole (Rong and others, ICDE 2017). The ste
    every partner, which rules out most sets after a fraction of the n-grams has been shuffled.
 3. The remaining sets enter an inverted list for each of their rarest n-grams. Two sets can only be similar if they
    meet in such a list with enough n-grams still to come (Xiao and others, WWW 2008), so boilerplate makes no pairs.
-4. Every fragment counts the partial overlaps of the candidate pairs, and these are summed per pair.
+4. A pair must also differ in few bits of a small parity bitmap (Sandes and others, Information Systems 2020), which
+   turns away most texts that only follow the same template.
+5. Every fragment counts the partial overlaps of the candidate pairs, and these are summed per pair.
 """
 
 from collections.abc import Iterator
@@ -21,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from granary.functions.columns import as_rows
+from granary.functions.columns import as_rows, total_of
 from granary.functions.numbers import or_zero
-from granary.llm.batches import as_lists, small_batches, text_function
+from granary.llm.batches import as_lists, as_row_lists, small_batches, text_function
 from granary.llm.blocks import BLOCK_RECORDS, CELLS, Block, Blocks, Records, chunks
 from granary.llm.components import link_components
 from granary.llm.corpus import store, text_of
@@ -44,6 +46,12 @@ _PASS_GROWTH = 32
 # A long list is compared in pieces of about this many sets.
 _PIECE_SETS = 1024
 
+# So many candidate pairs are sent to the segments. With more, both are shuffled.
+_BROADCAST_PAIRS = 1_000_000
+
+# The 64-bit words of a set's parity bitmap.
+_PARITY_WORDS = 8
+
 # In place of a set's key: several sets that one task has seen and already credited.
 _SEVERAL = 0
 
@@ -52,7 +60,9 @@ def _summaries(texts: pa.Array, words: int, leading: float) -> pa.Array:
     sets = ShingleSets(texts, words)
     key, check = sets.fingerprints().T
     n_leading = np.bincount(sets.owners[sets.places() < leading], minlength=len(texts))
-    return pa.record_batch({"key": key, "check": check, "size": sets.sizes, "n_leading": n_leading}).to_struct_array()
+    identity = pa.record_batch({"key": key, "check": check, "size": sets.sizes, "n_leading": n_leading})
+    parity = as_row_lists(sets.parities(_PARITY_WORDS))
+    return pa.record_batch({"set": identity.to_struct_array(), "parity": parity}).to_struct_array()
 
 
 def _leading_postings(texts: pa.Array, words: int, leading: float, fragments: int) -> Records:
@@ -149,11 +159,13 @@ class JaccardJoin:
 
         summary = text_function(
             partial(_summaries, words=words, leading=leading),
-            "struct<key:bigint,check:bigint,size:bigint,n_leading:bigint>",
+            "struct<set:struct<key:bigint,check:bigint,size:bigint,n_leading:bigint>,parity:array<bigint>>",
         )
-        self._rows = store(docs.select(_row_identity().alias("row"), summary(text_of()).alias("set")))
-        classes = self._rows.filter("set.size > 0").groupBy("set").agg(F.min("row").alias("first"), F.count("*"))
-        classes = classes.toDF("set", "first", "copies")
+        summaries = docs.select(_row_identity().alias("row"), summary(text_of()).alias("summary"))
+        summaries = store(summaries.select("row", "summary.*"))
+        self._rows = summaries.select("row", "set")
+        classes = summaries.filter("set.size > 0").groupBy("set", "parity")
+        classes = classes.agg(F.min("row").alias("first"), F.count("*").alias("copies"))
         self._classes = store(classes.withColumn("node", F.monotonically_increasing_id()))
 
         postings = self._classes.agg(F.sum("set.n_leading")).first()[0] or 0
@@ -178,8 +190,8 @@ class JaccardJoin:
         return overlap * (self._whole + self._part) >= (size + other_size) * self._part
 
     def _inverted_lists(self) -> DataFrame:
-        """Each set's ``node`` and ``size`` in a ``list`` for every n-gram that it could have first in common with a
-        similar set, taking rare n-grams first. ``rest`` counts the set's n-grams from that one on.
+        """Each set's ``node``, ``size`` and ``parity`` in a ``list`` for every n-gram that it could have first in common
+        with a similar set, taking rare n-grams first. ``rest`` counts the set's n-grams from that one on.
 
         Lists of one set are left out, and of lists with the same sets only the first is needed.
         """
@@ -199,7 +211,8 @@ class JaccardJoin:
         members = F.struct(F.count("*").alias("sets"), F.min("node"), F.bit_xor(F.xxhash64("node")))
         lists = prefixes.groupBy("list").agg(members.alias("members")).filter("members.sets > 1")
         needed = lists.groupBy("members").agg(F.min("list").alias("list")).select("list", "members.sets")
-        return store(lookup(prefixes, needed, ["list"], "inner"))
+        entries = lookup(prefixes, needed, ["list"], "inner")
+        return store(lookup(entries, self._classes.select("node", "parity"), ["node"], "inner"))
 
     def _candidates(self, probes: DataFrame, members: DataFrame) -> DataFrame:
         """The pairs ``(a, b)`` of a probe and a member of its list, in different components, that could link.
@@ -209,14 +222,17 @@ class JaccardJoin:
         """
         pieces = F.ceil(F.col("sets") / _PIECE_SETS)
         is_tight = self._is_enough(F.col("rest"), F.col("size"), F.col("size"))
-        entry = F.struct("node", "size", "rest", "component")
+        entry = F.struct("node", "size", "rest", "parity", "component")
         asking = probes.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1))).withColumn(
             "is_tight", F.explode(F.array_distinct(F.array(F.lit(True), ~is_tight)))
         )
         listed = members.withColumns({"piece": F.pmod(F.xxhash64("node"), pieces), "is_tight": is_tight})
         meeting = ["list", "piece", "is_tight"]
         pairs = asking.select(*meeting, entry.alias("x")).join(listed.select(*meeting, entry.alias("y")), meeting)
-        could_link = self._is_enough(F.least("x.rest", "y.rest"), F.col("x.size"), F.col("y.size"))
+        x, y = F.col("x"), F.col("y")
+        unshared = total_of(F.bit_count(x["parity"][at].bitwiseXOR(y["parity"][at])) for at in range(_PARITY_WORDS))
+        best_overlap = F.least(x["rest"], y["rest"], F.shiftright(x["size"] + y["size"] - unshared, 1))
+        could_link = self._is_enough(best_overlap, x["size"], y["size"])
         return (
             pairs.filter((F.col("x.component") != F.col("y.component")) & could_link)
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
@@ -224,10 +240,10 @@ class JaccardJoin:
         )
 
     def _links_among(self, candidates: DataFrame) -> DataFrame:
-        """Count the candidates' overlaps in each fragment, sum them per pair, and keep the similar pairs."""
-        pairs = broadcast_if_small(candidates)
-        if pairs.isEmpty():
-            return pairs.limit(0).withColumn("jaccard", F.lit(0.0))
+        """Count the stored candidates' overlaps in each fragment, sum them per pair, and keep the similar pairs."""
+        if not (count := candidates.count()):
+            return candidates.limit(0).withColumn("jaccard", F.lit(0.0))
+        pairs = F.broadcast(candidates) if count <= _BROADCAST_PAIRS else candidates
         left = self._segments.toDF("a", "size_a", "fragment", "grams_a").join(pairs, "a")
         right = self._segments.toDF("b", "size_b", "fragment", "grams_b").join(pairs, "b", "left_semi")
         partial_overlaps = left.join(right, ["b", "fragment"]).withColumn(
@@ -243,33 +259,36 @@ class JaccardJoin:
 
         First the most typical set of each list is compared with the others, which connects a group of near copies
         in linear time. A link that is still missing has an end outside its list's largest component. So growing
-        shares of those outsiders are compared with the other components, until every one of them has been.
+        shares of those outsiders are compared with the other components, until none is left. A set leaves a list
+        after its turn, and a pair that meets again in another list is not verified again.
         """
         members = self._lists.withColumn("component", F.col("node"))
         typical = F.max(F.struct((F.col("rest") / F.col("size")).alias("share"), *members.drop("list").columns))
         leaders = members.groupBy("list").agg(typical.alias("leader")).select("list", "leader.*")
-        components = link_components(self._links_among(self._candidates(leaders, members)))
-        probes_per_list = 1
+        verified = store(self._candidates(leaders, members))
+        components = link_components(self._links_among(verified))
+        waiting, probes_per_list = lookup(self._lists, leaders.select("list", "node"), ["list", "node"], "left_anti"), 1
         while True:
             probes_per_list *= _PASS_GROWTH
-            labelled = lookup(self._lists, components, ["node"])
-            labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-            parts = labelled.groupBy("list", "component").count()
-            largest = parts.groupBy("list").agg(F.max(F.struct("count", "component")).alias("largest"))
+            labelled = lookup(waiting, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
+            parts = labelled.groupBy("list", "component").count().groupBy("list")
+            sizes = parts.agg(F.sum("count").alias("sets"), F.max(F.struct("count", "component")).alias("largest"))
             outsiders = F.col("sets") - F.col("largest.count")
-            members = store(lookup(labelled, largest, ["list"], "inner").filter(outsiders > 0))
-            has_its_turn = F.pmod(F.xxhash64("node"), F.lit(2**32)) / 2**32 * outsiders < probes_per_list
-            probes = members.filter((F.col("component") != F.col("largest.component")) & has_its_turn)
-            links = self._links_among(self._candidates(probes, members))
-            if not links.isEmpty():
+            members = store(lookup(labelled.drop("sets"), sizes, ["list"], "inner").filter(outsiders > 0))
+            is_drawn = F.pmod(F.xxhash64("node"), F.lit(2**32)) / 2**32 * outsiders < probes_per_list
+            has_its_turn = (F.col("component") != F.col("largest.component")) & is_drawn
+            candidates = self._candidates(members.filter(has_its_turn), members)
+            candidates = store(candidates.join(verified, ["a", "b"], "left_anti"))
+            if not (links := self._links_among(candidates)).isEmpty():
                 components = link_components(links.select("a", "b").union(components))
             if members.filter(outsiders > probes_per_list).isEmpty():
                 return components
+            waiting, verified = members.filter(~has_its_turn).select(self._lists.columns), verified.union(candidates)
 
     def _node_links(self) -> DataFrame:
         """Every link in both directions, from the ``own`` node to the ``other``, with its ``jaccard``."""
         members = self._lists.withColumn("component", F.col("node"))
-        links = self._links_among(self._candidates(members, members))
+        links = self._links_among(store(self._candidates(members, members)))
         a, b = F.col("a"), F.col("b")
         return links.select(as_rows([{"own": a, "other": b}, {"own": b, "other": a}]), "jaccard")
 

@@ -38,6 +38,15 @@ class ShingleSets:
         digests = b"".join(xxhash.xxh3_128_digest(self.grams[start:end]) for start, end in bounds)
         return np.frombuffer(digests, "<i8").reshape(-1, 2)
 
+    def parities(self, words: int) -> np.ndarray:
+        """For each set, 64-bit words in which every n-gram has flipped one bit.
+
+        Two sets differ in at least as many n-grams as these do in bits.
+        """
+        bits = self.owners * 64 * words + (self.grams % np.uint64(64 * words)).view(np.int64)
+        is_odd = np.bincount(bits, minlength=len(self.sizes) * 64 * words) & 1
+        return np.packbits(is_odd).view("<i8").reshape(-1, words)
+
     def places(self) -> np.ndarray:
         """How far along the global order, which is that of the hashes, each n-gram lies: from 0 to below 1."""
         return (self.grams >> 32).view(np.int64) / 2**32

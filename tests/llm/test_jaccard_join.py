@@ -21,7 +21,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_same_rows, table_rows
+from tests.support import as_tuples, assert_same_rows, table_rows
 
 
 def by_brute_force(texts, size, threshold):
@@ -85,6 +85,23 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert sum(compared) == 2999
 
 
+@pytest.mark.parametrize(("slots", "most_verified"), [(20, 0.02), (9, 0.5)])
+def test_texts_of_one_template_are_verified_rarely_and_never_twice(spark, monkeypatch, slots, most_verified):
+    verify, verified = JaccardJoin._links_among, Counter()
+
+    def counting(join, candidates):
+        verified.update(as_tuples(candidates))
+        return verify(join, candidates)
+
+    monkeypatch.setattr(JaccardJoin, "_links_among", counting)
+    generator = random.Random(0)
+    template = [prose(generator, 200 // slots - 1) for _ in range(slots)]
+    texts = [" ".join(f"{part} {generator.choice('xy')}" for part in template) for _ in range(400)]
+    assert_same_rows(JaccardJoin(documents(spark, texts), 4, 0.85).groups(), by_brute_force(texts, 4, 0.85)[0])
+    assert max(verified.values()) == 1
+    assert len(verified) < most_verified * 400 * 399 / 2
+
+
 def test_no_link_is_lost_when_blocks_read_different_attempts_of_a_task(spark, monkeypatch):
     """After the loss of an executor a task runs again, and may get its rows in another order."""
 
