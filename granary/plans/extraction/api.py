@@ -23,7 +23,14 @@ from granary.sources.api import (
     numbered_page_records,
     over_connections,
 )
-from granary.sources.documents import DOCUMENT, explode_records, records_of_page, records_of_response, with_document
+from granary.sources.documents import (
+    DOCUMENT,
+    explode_records,
+    records_of_page,
+    records_of_response,
+    was_valid,
+    with_document,
+)
 from granary.sources.http import HttpGet, Retries
 from granary.sources.tables import read_payloads, read_table
 
@@ -49,15 +56,16 @@ def post_records(responses: DataFrame) -> DataFrame:
 def api_posts_extract(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the landed post responses into rows, save them as JSON by extraction day, and check what was saved.
 
-    The rows go to ``posts``. Bodies that are not JSON go to ``rejected_post_responses``.
+    The rows go to ``posts``. Bodies that are not JSON go to ``rejected_post_responses`` with their ``reason``,
+    and so do valid ones of which some oversized part could not be read.
     """
     output = Output(spark, output_dir)
-    responses = with_document(read_payloads(spark, input_dir, "posts"), "body")
+    responses = with_document(read_payloads(spark, input_dir, "posts"), "body", "reason")
     posts = output.table("posts", "extraction_day", file_format=JSON)
     load, _ = run_together(
         spark,
         partial(posts.replace_partitions, post_records(responses)),
-        partial(output.save, "rejected_post_responses", responses.filter(~filled(DOCUMENT)).drop(DOCUMENT)),
+        partial(output.save, "rejected_post_responses", responses.filter(filled("reason")).drop(DOCUMENT)),
     )
     written = posts.read(load.partitions)
     reconcile(written, load.rows, allow_empty=True)
@@ -75,11 +83,11 @@ def api_payload_landing(
     """
     payloads = spread(read_table(spark, input_dir, "raw_payloads").filter(F.col("source_type") == "api"))
     records = F.coalesce(F.array_size(records_of_page(DATA_KEY)), is_object(DOCUMENT).cast("int"))
-    responses = with_document(payloads, "body").select(
+    responses = with_document(payloads, "body", "problem").select(
         "payload_id",
         "source_name",
         F.to_date("extraction_date").alias("landing_date"),
-        F.when(filled(DOCUMENT), "landed").otherwise("rejected").alias("status"),
+        F.when(was_valid("problem"), "landed").otherwise("rejected").alias("status"),
         F.when(filled(DOCUMENT), records).alias("records_count"),
         "body",
     )

@@ -19,7 +19,7 @@ from granary.sinks.formats import JSON
 from granary.sinks.output import Output
 from granary.sources.codecs import CsvLayout
 from granary.sources.delimited import read_delimited
-from granary.sources.documents import DOCUMENT, explode_records, records_of_file, with_file_document
+from granary.sources.documents import explode_records, records_of_file, with_file_document
 from granary.sources.landing import choose_files, file_manifest, newest_files, unzip_member
 from granary.sources.tables import read_table
 
@@ -129,10 +129,11 @@ def sales_files_since_bookmark(
 def json_files_scan(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the JSON user exports, each a list or a single object, into flat rows.
 
-    Files that are not wholly valid JSON give no rows and are listed in ``unparsable_json_files``.
+    Files that are not wholly valid JSON give no rows. They are listed in ``unparsable_json_files`` with their
+    ``reason``, and so are valid files of which some oversized part could not be read.
     """
-    exports = with_file_document(spread(_landed(spark, input_dir, "exports")))
-    unparsable = exports.filter(F.col(DOCUMENT).isNull()).select("file_path", "modified_at")
+    exports = with_file_document(spread(_landed(spark, input_dir, "exports")), "reason")
+    unparsable = exports.filter(filled("reason")).select("file_path", "modified_at", "reason")
     Output(spark, output_dir).save("unparsable_json_files", unparsable, JSON)
     users = explode_records(exports, records_of_file(), USER_JSON_SCHEMA)
     return users.select(_source_file(), "item_no", *json_user_columns()).withColumnRenamed("city", "address_city")
@@ -151,13 +152,13 @@ def zip_member_scan(
     members = checkpoint(unzip_member(_landed(spark, input_dir, "archives"), member, inflated=".json"))
     is_csv, is_json = name.endswith(".csv"), name.endswith(".json")
     tables = read_delimited(members.filter(is_csv), CsvLayout(delimiter=",", member=member))
-    documents = with_file_document(members.filter(is_json))
+    documents = with_file_document(members.filter(is_json), "reason")
 
     problem = F.coalesce("problem", F.when(~is_csv & ~is_json, "unsupported_member"))
     unreadable = [
         members.select("file_path", problem.alias("reason")).filter(filled("reason")),
         tables.skipped_files(),
-        documents.filter(~filled(DOCUMENT)).select("file_path", F.lit("invalid_json").alias("reason")),
+        documents.select("file_path", "reason").filter(filled("reason")),
     ]
     Output(spark, output_dir).save("unreadable_archives", union_by_name(unreadable).hint("rebalance"), JSON)
 

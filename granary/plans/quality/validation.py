@@ -153,12 +153,11 @@ def payment_document_validation(spark: SparkSession, input_dir: str, output_dir:
     """Check every payment document's fields and types, and store the accepted and the refused ones apart.
 
     ``checked_payments`` has the partitions ``is_valid=true`` and ``is_valid=false``; refused documents carry
-    their violations.
+    their violations. ``json_problem`` tells a missing or broken body from one with a part too large to be read.
     """
-    payments = with_document(read_payloads(spark, input_dir, "payments"), "body")
-    checked = payments.select(
-        "payload_id", "body", violations(REQUIRED_PAYMENT_FIELDS, OPTIONAL_PAYMENT_FIELDS).alias("violations")
-    )
+    payments = with_document(read_payloads(spark, input_dir, "payments"), "body", "json_problem")
+    faults = violations(REQUIRED_PAYMENT_FIELDS, OPTIONAL_PAYMENT_FIELDS)
+    checked = payments.select("payload_id", "body", "json_problem", faults.alias("violations"))
     table = Output(spark, output_dir).table("checked_payments", "is_valid", rebalance=False)
     table.replace(checked.withColumn("is_valid", F.col("violations") == ""))
     return table.read().select("payload_id", "is_valid", "violations")

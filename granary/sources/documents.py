@@ -1,5 +1,6 @@
 """JSON documents: parsing them, turning them into records, checking their fields and listing their values."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from granary.functions.columns import ColumnOrName, as_column
+from granary.functions.columns import ColumnOrName, as_column, first_label
 from granary.functions.json_values import (
     is_object,
     json_boolean,
@@ -20,6 +21,7 @@ from granary.functions.json_values import (
     member,
     typed_json,
 )
+from granary.functions.json_syntax import ALWAYS_PARSED_BYTES, is_valid_json, pruned_json
 from granary.operators.schema import as_struct
 from granary.sources.json_leaves import LEAF_SCHEMA, WRAPPED_TYPES, leaf_batches
 
@@ -34,52 +36,50 @@ _PLAIN_TYPES: Mapping[str, Callable[[Column], Column]] = {
     "object": json_object,
 }
 
-_END_MARK = "end of the parsed text"
+# Why a text gives no document, or no whole one.
+MISSING, INVALID, OVERSIZED = "missing_text", "invalid_json", "oversized_json"
 
-# What Spark's JSON parser accepts: levels of nesting, and characters in a string, a number and a member's name.
-MAX_LEVELS, MAX_STRING, MAX_NUMBER, MAX_NAME = 999, 20_000_000, 1000, 50_000
+# No text can know this mark, and so none can forge it.
+_MARK = uuid.uuid4().hex
 
 
-def _is_beyond_parser(text: Column) -> Column:
-    """Whether a text that did not parse may be valid all the same: its brackets close, and it is over a limit."""
-    structure = F.regexp_replace(text, r'(?s)"(?:[^"\\]++|\\.)*+"?', "")
-    brackets = F.split(F.regexp_replace(structure, r"[^\[\]{}]+", ""), "")
+def _parsed_before_marks(text: Column, marks: int) -> Column:
+    """Spark's parser ignores what follows the first value. In a list, a mark is reached only if nothing does."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"' * marks + "]")))
 
-    def step(state: Column, bracket: Column) -> Column:
-        level = state["level"] + bracket.isin("[", "{").cast("int") - bracket.isin("]", "}").cast("int")
-        return F.struct(level.alias("level"), F.greatest(level, state["deepest"]).alias("deepest"))
 
-    def verdict(state: Column) -> Column:
-        has_long_part = structure.rlike(f"[0-9.]{{{MAX_NUMBER}}}") | text.rlike(rf'"[^"]{{{MAX_NAME},}}+"\s*:')
-        return (state["level"] == 0) & ((state["deepest"] > MAX_LEVELS) | (size > MAX_STRING) | has_long_part)
-
-    size, start = F.octet_length(text), F.struct(F.lit(0).alias("level"), F.lit(0).alias("deepest"))
-    return (size > MAX_NUMBER) & text.rlike(r'\A\s*[\[{"]') & F.aggregate(brackets, start, step, verdict)
-
-
-def with_document(df: DataFrame, text: ColumnOrName) -> DataFrame:
+def with_document(df: DataFrame, text: ColumnOrName, problem: str | None = None) -> DataFrame:
     """Add the parsed ``document``; it is null unless the text is exactly one JSON value.
 
-    Spark's parser stops after the first value and ignores the rest. The text is therefore parsed inside a
-    list, followed by a mark that is reached only if nothing else comes between. Passing the result through
-    ``explode`` keeps the optimizer from repeating the parse in every filter that looks at it.
+    Every text is judged on its own, and none fails the job. ``problem`` names a further column that is null for a
+    text that was parsed whole, and otherwise :data:`MISSING`, :data:`INVALID` or :data:`OVERSIZED`. An oversized
+    text is valid but beyond the parser. Its document holds all but the oversized parts (see :func:`pruned_json`),
+    and is null only if even that exceeds what a ``VARIANT`` can hold.
 
-    A text that is too deep or too large for the parser fails the job, so that it never passes for invalid.
+    Passing the result through ``explode`` keeps the optimizer from repeating the parse in every filter on it.
     """
     text = as_column(text)
-    refusal = F.raise_error(F.concat(F.lit("A document exceeds the JSON parser's limits: "), F.substring(text, 1, 80)))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    wrapped = F.coalesce(wrapped, F.when(_is_beyond_parser(text), refusal))
-    is_whole = F.try_variant_get("_wrapped", "$[1]", "string") == _END_MARK
-    parsed = df.select("*", F.explode(F.array(wrapped)).alias("_wrapped"))
-    document = F.when(is_whole, F.try_variant_get("_wrapped", "$[0]", "variant"))
-    return parsed.withColumn(DOCUMENT, document).drop("_wrapped")
-
-
-def with_file_document(files: DataFrame) -> DataFrame:
-    """Replace the ``content`` of landed files by the one UTF-8 JSON value that each holds, else by null."""
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    return with_document(files, F.ltrim(text, F.lit("\N{BOM}"))).drop("content")
+    is_oversized = (F.octet_length(text) > ALWAYS_PARSED_BYTES) & is_valid_json(text)
+    # A mark in the second place stands for a document, and one in the third for an oversized text.
+    pruned = F.coalesce(_parsed_before_marks(pruned_json(text), 2), _parsed_before_marks(F.lit("0,0"), 1))
+    wrapped = F.coalesce(_parsed_before_marks(text, 1), F.when(is_oversized, pruned))
+    has_document, was_pruned = (F.try_variant_get("_wrapped", f"$[{at}]", "string").eqNullSafe(_MARK) for at in (1, 2))
+    added = {DOCUMENT: F.when(has_document, F.try_variant_get("_wrapped", "$[0]", "variant"))}
+    if problem:
+        added[problem] = first_label({MISSING: text.isNull(), OVERSIZED: was_pruned, INVALID: ~has_document})
+    return df.select("*", F.explode(F.array(wrapped)).alias("_wrapped")).withColumns(added).drop("_wrapped")
+
+
+def was_valid(problem: ColumnOrName) -> Column:
+    """Whether the ``problem`` of :func:`with_document` is that of a valid JSON text."""
+    return F.coalesce(as_column(problem) == OVERSIZED, F.lit(True))
+
+
+def with_file_document(files: DataFrame, problem: str | None = None) -> DataFrame:
+    """Replace the ``content`` of landed files by the one JSON value that each holds. Broken UTF-8 is invalid."""
+    text = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit(""))
+    texts = files.withColumn("content", F.ltrim(text, F.lit("\N{BOM}")))
+    return with_document(texts, "content", problem).drop("content")
 
 
 def document_fields(schema: str) -> Column:

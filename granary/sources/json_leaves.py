@@ -1,6 +1,7 @@
 """Walking JSON documents of unknown depth inside Arrow tasks."""
 
 import json
+import re
 import sys
 from collections.abc import Iterable, Iterator
 from itertools import islice
@@ -26,39 +27,88 @@ LEAVES_PER_BATCH = 20_000
 Leaf = tuple[str, str, str | None, float | None]
 
 _KINDS_BY_MEMBER = {path[0]: kind for kind, path in WRAPPED_TYPES.items()}
+_SPACE = re.compile(r"[ \t\n\r]*")
+_CLOSERS = {list: "]", dict: "}"}
 
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _wrapped_leaf(path: str, wrapper: dict) -> Leaf | None:
+def decode_without_recursion(text: str, decoder: json.JSONDecoder) -> Any:
+    """What the decoder would give if it had stack enough. It is left only the names and the values without parts."""
+    at = _SPACE.match(text).end()
+
+    def takes(mark: str) -> bool:
+        nonlocal at
+        if is_next := text.startswith(mark, at):
+            at = _SPACE.match(text, at + 1).end()
+        return is_next
+
+    def next_value() -> Any:
+        nonlocal at
+        if takes("["):
+            return []
+        if takes("{"):
+            return {}
+        scalar, end = decoder.raw_decode(text, at)
+        at = _SPACE.match(text, end).end()
+        return scalar
+
+    document = value = next_value()
+    unclosed: list[list | dict] = []
+    while True:
+        if type(value) in _CLOSERS:
+            unclosed.append(value)
+        while unclosed and takes(_CLOSERS[type(unclosed[-1])]):
+            unclosed.pop()
+        if not unclosed and at == len(text):
+            return document
+        if not unclosed or (unclosed[-1] and not takes(",")):
+            raise ValueError(f"Unexpected text at {at}")
+        if isinstance(container := unclosed[-1], list):
+            container.append(value := next_value())
+        elif isinstance(name := next_value(), str) and takes(":"):
+            container[name] = value = next_value()
+        else:
+            raise ValueError(f"No name before {at}")
+
+
+def _wrapped_leaf(wrapper: dict) -> tuple[str, str, None] | None:
     kind = _KINDS_BY_MEMBER.get(next(iter(wrapper))) if len(wrapper) == 1 else None
     content = wrapper
     for name in WRAPPED_TYPES.get(kind, ()):
         content = content.get(name) if isinstance(content, dict) else None
-    return (path, kind, content, None) if isinstance(content, str) else None
+    return (kind, content, None) if isinstance(content, str) else None
 
 
 def leaves(document: dict[str, Any]) -> Iterator[Leaf]:
     """The leaves of a parsed object whose numbers are all floats."""
-    pending = list(document.items())
+    pending, path = [(0, name, value) for name, value in document.items()], []
     while pending:
-        path, value = pending.pop()
+        depth, step, value = pending.pop()
+        path[depth:] = [step]
         if isinstance(value, str):
-            yield path, "string", value, None
+            yield "".join(path), "string", value, None
         elif isinstance(value, float):
-            yield path, "number", None, value
+            yield "".join(path), "number", None, value
         elif isinstance(value, bool):
-            yield path, "boolean", json.dumps(value), None
+            yield "".join(path), "boolean", json.dumps(value), None
         elif value is None:
-            yield path, "null", None, None
+            yield "".join(path), "null", None, None
         elif isinstance(value, list):
-            pending += [(f"{path}[{index}]", element) for index, element in enumerate(value)]
-        elif leaf := _wrapped_leaf(path, value):
-            yield leaf
+            pending += [(depth + 1, f"[{index}]", element) for index, element in enumerate(value)]
+        elif leaf := _wrapped_leaf(value):
+            yield "".join(path), *leaf
         else:
-            pending += [(f"{path}.{name}", member) for name, member in value.items()]
+            pending += [(depth + 1, f".{name}", member) for name, member in value.items()]
+
+
+def _decoded(text: str, decoder: json.JSONDecoder) -> Any:
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        return decode_without_recursion(text, decoder)
 
 
 def _column(values: tuple, data_type: pa.DataType) -> pa.Array:
@@ -74,11 +124,9 @@ def _keyed_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for key, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             try:
-                document = decoder.decode(text or "")
+                document = _decoded(text or "", decoder)
             except ValueError:
                 continue
-            except RecursionError:
-                raise ValueError(f"The document {key} exceeds the JSON parser's limits: it is too deep") from None
             if isinstance(document, dict):
                 yield from ((key, *leaf) for leaf in leaves(document))
 

@@ -3,7 +3,6 @@
 import csv
 import gzip
 import io
-import json
 import tracemalloc
 import zipfile
 from unittest.mock import patch
@@ -16,10 +15,8 @@ from granary.plans.cleaning.raw_files import clean_customers, order_features
 from granary.plans.cleaning.repair import customer_error_handling
 from granary.plans.quality.metrics import customer_quality_metrics
 from granary.plans.quality.validation import customer_validation_gate
-from granary.session import small_table
 from granary.sinks.output import Output
 from granary.sources import codecs
-from granary.sources.documents import flatten_documents, with_document
 from tests.support import assert_same_rows
 
 CUSTOMER_HEADER = "customer_id,email,full_name,age,city,gender,phone,registration_date"
@@ -68,11 +65,11 @@ def test_records_are_cut_as_the_standard_library_cuts_them(text, block, is_zippe
     assert [(0, chunks[0]["header"]), *numbered] == list(enumerate(expected))
 
 
-def zipped(**members):
+def zipped(ending=".csv", **members):
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, text in members.items():
-            archive.writestr(f"{name}.csv", text)
+            archive.writestr(name + ending, text)
     return content.getvalue()
 
 
@@ -93,25 +90,3 @@ def test_a_wrong_checksum_is_found_in_a_member_that_stays_packed():
     damaged = content.replace(zipfile.crc32(b"id\n1\n").to_bytes(4, "little"), bytes(4))
     assert list(codecs.zip_member("a.zip", damaged, None, inflated=".json")) == [{"problem": "broken_archive"}]
     assert not next(codecs.csv_chunks("a.zip", damaged, codecs.CsvLayout(member="users.csv")))["is_decoded"]
-
-
-@pytest.mark.parametrize(
-    "text",
-    ["[" * 1000 + "]" * 1000, json.dumps(["x" * 20_000_001]), "[" + "1" * 1001 + "]", json.dumps({"k" * 50_001: 1})],
-    ids=["deep", "long string", "long number", "long name"],
-)
-def test_valid_json_beyond_the_parser_is_never_called_invalid(spark, text):
-    with pytest.raises(Exception, match="exceeds the JSON parser's limits"):
-        with_document(small_table(spark, [(text,)], "body string"), "body").filter("document IS NULL").count()
-
-
-def test_long_json_within_the_limits_is_parsed_or_called_invalid(spark):
-    texts = ["[" * 999 + "]" * 999, "[" * 2000, json.dumps(['\\"' + "[" * 2000 + "]" * 2000]) + "junk", "<p>" * 2000]
-    parsed = with_document(small_table(spark, list(enumerate(texts)), "id int, body string"), "body")
-    assert_same_rows(parsed.filter("document IS NULL").select("id"), [(1,), (2,), (3,)])
-
-
-def test_a_document_too_deep_to_flatten_fails_the_job(spark):
-    deep = small_table(spark, [(7, '{"a":' * 200_000 + "1" + "}" * 200_000)], "id int, body string")
-    with pytest.raises(Exception, match="document 7 exceeds the JSON parser's limits"):
-        flatten_documents(deep, "id", "body").count()

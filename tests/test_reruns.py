@@ -235,6 +235,6 @@ def test_unreadable_files_are_reported(spark, tmp_path, output):
     folder = write_table(tmp_path, "landing_files", files)
     json_files_scan(spark, folder, output.path)
     zip_member_scan(spark, folder, output.path)
-    assert_same_rows(output.table("unparsable_json_files").read(), [("exports/cut.json", None)])
+    assert_same_rows(output.table("unparsable_json_files").read(), [("exports/cut.json", None, "invalid_json")])
     archives = output.table("unreadable_archives").read()
     assert_same_rows(archives, [("archives/cut.zip", "broken_archive")])

@@ -98,7 +98,8 @@ def test_rejected_post_responses(tmp_path, written):
         tmp_path, "raw_payloads", [{**response, "payload_id": n, "body": body} for n, body in enumerate(bodies)]
     )
     rejected = written(api_posts_extract)("rejected_post_responses")
-    assert_same_rows(rejected.select("payload_id", "body"), [(1, "<html>"), (2, None)])
+    expected = [(1, "<html>", "invalid_json"), (2, None, "missing_text")]
+    assert_same_rows(rejected.select("payload_id", "body", "reason"), expected)
 
 
 def test_source_columns(data_sets, written):
