@@ -5,8 +5,8 @@ into *segments*. The overlap of two sets is the sum of their segments' overlaps,
 separately and no set is ever copied whole (Rong and others, ICDE 2017). The steps:
 
 1. Documents with equal sets become one class.
-2. The leading fragments count how many n-grams each set shares with any other set. The sum bounds its overlap with
-   every partner, which rules out most sets after a fraction of the n-grams has been shuffled.
+2. The leading fragments count the n-grams that a set has for itself. Their sum bounds its overlap with every
+   partner, which rules out most sets after a fraction of the n-grams has been shuffled.
 3. The remaining sets enter an inverted list for each of their rarest n-grams. Two sets can only be similar if they
    meet in such a list with enough n-grams still to come (Xiao and others, WWW 2008), so boilerplate makes no pairs.
 4. A pair must also differ in few bits of a small parity bitmap (Sandes and others, Information Systems 2020), which
@@ -26,13 +26,11 @@ from pyspark.sql import functions as F
 from granary.functions.columns import as_rows, total_of
 from granary.functions.numbers import or_zero
 from granary.llm.batches import as_lists, as_row_lists, small_batches, text_function
-from granary.llm.blocks import BLOCK_RECORDS, CELLS, Block, Blocks, Records, chunks
 from granary.llm.components import link_components
 from granary.llm.corpus import store, text_of
 from granary.llm.shingles import ShingleSets
 from granary.llm.words import run_starts
 from granary.operators.joins import broadcast_if_small, lookup
-from granary.session import checkpoint
 
 # The leading fragments cover this many times the share of its n-grams that a set may have for itself.
 _SCREENING_MARGIN = 1.75
@@ -52,67 +50,32 @@ _BROADCAST_PAIRS = 1_000_000
 # The 64-bit words of a set's parity bitmap.
 _PARITY_WORDS = 8
 
-# In place of a set's key: several sets that one task has seen and already credited.
-_SEVERAL = 0
+_SUMMARY = "struct<set:struct<key:bigint,check:bigint,size:bigint>,parity:array<bigint>,leading:array<bigint>>"
 
 
 def _summaries(texts: pa.Array, words: int, leading: float) -> pa.Array:
+    """Each set's fingerprint and size, its parity bitmap, and its n-grams in the ``leading`` share of the order."""
     sets = ShingleSets(texts, words)
-    key, check = sets.fingerprints().T
-    n_leading = np.bincount(sets.owners[sets.places() < leading], minlength=len(texts))
-    identity = pa.record_batch({"key": key, "check": check, "size": sets.sizes, "n_leading": n_leading})
-    parity = as_row_lists(sets.parities(_PARITY_WORDS))
-    return pa.record_batch({"set": identity.to_struct_array(), "parity": parity}).to_struct_array()
-
-
-def _leading_postings(texts: pa.Array, words: int, leading: float, fragments: int) -> Records:
-    """Each leading n-gram as its fragment and 36 bits of its hash, with its set's key.
-
-    Short hashes and keys may collide, but that only makes more n-grams seem shared and so rules out fewer sets.
-    """
-    sets = ShingleSets(texts, words)
-    places = sets.places()
-    chosen = np.flatnonzero(places < leading)
-    fragment = np.minimum((places[chosen] / leading * fragments).astype(np.int64), fragments - 1)
-    return fragment << 36 | sets.grams[chosen].view(np.int64) & 2**36 - 1, sets.fingerprints()[sets.owners[chosen], 0]
-
-
-def _sharing(grams: np.ndarray, keys: np.ndarray) -> tuple[Records, Records]:
-    """The distinct n-grams with their only holders, and how many n-grams each holder shares with another."""
-    order = np.argsort(grams)
-    grams, keys = grams[order], keys[order]
-    is_new = run_starts(grams)
-    holders, gram = keys[is_new], np.cumsum(is_new) - 1
-    is_shared = np.bincount(gram[keys != holders[gram]], minlength=len(holders)) > 0
-    sharers, sharer = np.unique(keys[is_shared[gram]], return_inverse=True)
-    once_each = np.sort(sharer << 32 | gram[is_shared[gram]])
-    counts = np.bincount(once_each[run_starts(once_each)] >> 32, minlength=len(sharers))
-    return (grams[is_new], np.where(is_shared, _SEVERAL, holders)), (sharers, counts)
-
-
-def _shared_counts(docs: DataFrame, words: int, leading: float, fragments: Blocks, chunk_records: int) -> DataFrame:
-    """For each set's ``key``, at least the number of its leading n-grams that another set has too.
-
-    An n-gram that one task finds in several sets is settled there and travels on once, so none is a hot key. What
-    is settled depends on the order of the task's rows, so its cells are checkpointed: were some blocks to read one
-    attempt of the task and the others a later one, counts would go missing.
+    (key, check), is_leading = sets.fingerprints().T, sets.places() < leading
+    n_leading = np.bincount(sets.owners[is_leading], minlength=len(texts))
+    return pa.record_batch(
+        {
+            "set": pa.record_batch({"key": key, "check": check, "size": sets.sizes}).to_struct_array(),
+            "parity": as_row_lists(sets.parities(_PARITY_WORDS)),
+            "leading": as_lists(sets.grams[is_leading].view(np.int64), n_leading),
+        }
+    ).to_struct_array()
+
+
+def _own_counts(summaries: DataFrame) -> DataFrame:
+    """For each set's ``key``, the number of its leading n-grams that no other set has.
+
+    A set sends one row per leading n-gram, however the data is divided. Every task combines its own rows of an
+    n-gram, so even one that all texts hold is no hot key, and nothing has to be sent back to its holders.
     """
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (_leading_postings(batch["text"], words, leading, fragments.count) for batch in small_batches(batches))
-        for postings in chunks(pieces, chunk_records):
-            (grams, holders), (sharers, counts) = _sharing(*postings)
-            yield fragments.send("postings", grams >> 36, grams, holders)
-            yield fragments.send("shared", fragments.of(sharers), sharers, counts)
-
-    def count(fragment: Block) -> Iterator[pa.RecordBatch]:
-        _, shared_here = _sharing(*fragment.read("postings", 2))
-        for shared in (shared_here, fragment.read("shared", 2)):
-            yield pa.record_batch(list(shared), names=["key", "n_shared"])
-
-    posted = checkpoint(docs.select(text_of().alias("text")).mapInArrow(post, CELLS))
-    counts = fragments.apply(count, posted, schema="key bigint, n_shared bigint")
-    return counts.groupBy("key").agg(F.sum("n_shared").alias("n_shared"))
+    postings = summaries.select("set.key", F.explode("leading").alias("gram"))
+    holders = postings.groupBy("gram").agg(F.min("key").alias("key"), F.max("key").alias("last_key"))
+    return holders.filter("key = last_key").groupBy("key").agg(F.count("*").alias("n_own"))
 
 
 def _segments(batches: Iterator[pa.RecordBatch], words: int, fragments: int) -> Iterator[pa.RecordBatch]:
@@ -139,28 +102,17 @@ class JaccardJoin:
     Every row counts, also a repeated one or one without an id, and no rows give no rows. Shingles are compared by
     64-bit hashes; otherwise the join is exact, and nothing is capped or sampled.
 
-    Overlaps are counted in ``fragments`` fragments. The leading ones are cut finer for the first count, into
-    pieces of about ``block_records`` n-grams.
+    Overlaps are counted in ``fragments`` fragments.
     """
 
-    def __init__(
-        self,
-        docs: DataFrame,
-        words: int = 5,
-        threshold: float = 0.8,
-        fragments: int = 8,
-        block_records: int = BLOCK_RECORDS,
-    ) -> None:
+    def __init__(self, docs: DataFrame, words: int = 5, threshold: float = 0.8, fragments: int = 8) -> None:
         if words < 1 or fragments < 1 or not 0 < threshold <= 1:
             raise ValueError("Words and fragments must be positive, and the threshold above 0 and at most 1")
         self._docs = docs
         self._part, self._whole = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
         leading = min(max(_SCREENING_MARGIN * (1 - threshold), 0.05), 1.0)
 
-        summary = text_function(
-            partial(_summaries, words=words, leading=leading),
-            "struct<set:struct<key:bigint,check:bigint,size:bigint,n_leading:bigint>,parity:array<bigint>>",
-        )
+        summary = text_function(partial(_summaries, words=words, leading=leading), _SUMMARY)
         summaries = docs.select(_row_identity().alias("row"), summary(text_of()).alias("summary"))
         summaries = store(summaries.select("row", "summary.*"))
         self._rows = summaries.select("row", "set")
@@ -168,13 +120,10 @@ class JaccardJoin:
         classes = classes.agg(F.min("row").alias("first"), F.count("*").alias("copies"))
         self._classes = store(classes.withColumn("node", F.monotonically_increasing_id()))
 
-        postings = self._classes.agg(F.sum("set.n_leading")).first()[0] or 0
-        leading_fragments = Blocks.holding(docs.sparkSession, postings, block_records)
-        shared = _shared_counts(docs, words, leading, leading_fragments, block_records)
-        best_overlap = F.col("size") - F.col("n_leading") + F.coalesce("n_shared", F.lit(0))
-        hopeful = lookup(self._classes.select("set.*", F.col("first").alias("row"), "node"), shared, ["key"]).filter(
-            best_overlap * self._whole >= F.col("size") * self._part
-        )
+        sets = self._classes.select("set.*", F.col("first").alias("row"), "node")
+        best_overlap = F.col("size") - or_zero("n_own")
+        could_link = best_overlap * self._whole >= F.col("size") * self._part
+        hopeful = lookup(sets, _own_counts(summaries), ["key"]).filter(could_link)
 
         texts = docs.select(_row_identity().alias("row"), text_of().alias("text"))
         chosen = lookup(texts, broadcast_if_small(store(hopeful.select("row", "node"))), ["row"], "inner")
@@ -190,8 +139,8 @@ class JaccardJoin:
         return overlap * (self._whole + self._part) >= (size + other_size) * self._part
 
     def _inverted_lists(self) -> DataFrame:
-        """Each set's ``node``, ``size`` and ``parity`` in a ``list`` for every n-gram that it could have first in common
-        with a similar set, taking rare n-grams first. ``rest`` counts the set's n-grams from that one on.
+        """Each set's ``node``, ``size`` and ``parity`` in a ``list`` for every n-gram that it could have first in
+        common with a similar set, taking rare n-grams first. ``rest`` counts the set's n-grams from that one on.
 
         Lists of one set are left out, and of lists with the same sets only the first is needed.
         """

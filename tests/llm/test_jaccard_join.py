@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 
 from granary.llm import jaccard_join
-from granary.llm.blocks import Blocks
 from granary.llm.jaccard_join import JaccardJoin
 from granary.llm.queries import near_duplicate_groups
 from granary.session import default_settings
@@ -61,7 +60,7 @@ def test_groups_and_links_equal_brute_force(spark, monkeypatch, size, threshold)
     monkeypatch.setattr(jaccard_join, "_PASS_GROWTH", 8)
     texts = drifting_copies(size)
     groups, links = by_brute_force(texts, size, threshold)
-    join = JaccardJoin(documents(spark, texts), size, threshold, block_records=200)
+    join = JaccardJoin(documents(spark, texts), size, threshold)
     assert_same_rows(join.groups(), groups)
     classes = [class_id for *_, class_id in groups]
     between = {(a, b): jaccard for (a, b), jaccard in links.items() if classes[a] == a and classes[b] == b}
@@ -102,31 +101,27 @@ def test_texts_of_one_template_are_verified_rarely_and_never_twice(spark, monkey
     assert len(verified) < most_verified * 400 * 399 / 2
 
 
-def test_no_link_is_lost_when_blocks_read_different_attempts_of_a_task(spark, monkeypatch):
+def test_no_link_is_lost_when_every_attempt_of_a_task_has_its_own_order(spark):
     """After the loss of an executor a task runs again, and may get its rows in another order."""
 
     def in_any_order(batches):
         rows = pa.concat_batches(list(batches))
         yield rows.take(np.random.default_rng().permutation(len(rows)))
 
-    def from_two_attempts(blocks, cells):
-        return cells.filter("block % 4 = 0").union(cells.filter("block % 4 > 0"))
-
-    monkeypatch.setattr(Blocks, "delivered", from_two_attempts)
     generator = random.Random(0)
     originals = [prose(generator, 80) for _ in range(50)]
     docs = documents(spark, [f"{text} {ending}" for text in originals for ending in ("this", "that")]).coalesce(1)
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        groups = JaccardJoin(docs.mapInArrow(in_any_order, docs.schema), block_records=200).groups()
+        groups = JaccardJoin(docs.mapInArrow(in_any_order, docs.schema)).groups()
     assert_same_rows(groups.select("doc_id", "component_id"), [(row, row - row % 2) for row in range(100)])
 
 
-@pytest.mark.parametrize("fragments", [Blocks(5), Blocks(40, fan_out=4)], ids=["one shuffle", "two shuffles"])
-def test_shared_counts_are_summed_without_a_second_pass_through_cells(spark, fragments):
-    docs = documents(spark, ["a b c d", "a b c e", "a f", "g"]).coalesce(1)
-    shared = jaccard_join._shared_counts(docs, 1, 1.0, fragments, 100)
-    assert sorted(row.n_shared for row in shared.collect()) == [1, 3, 3]
-    assert shared._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInArrow") == 1
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("partitions", [1, 5, 40])
+def test_own_counts_are_the_same_however_the_sets_are_divided(spark, partitions):
+    texts = pa.array(["a b c d", "a b c d", "a b c", "a e f g", "h i"])
+    summaries = spark.createDataFrame(pa.Table.from_struct_array(jaccard_join._summaries(texts, 1, 1.0)))
+    assert_same_rows(jaccard_join._own_counts(summaries.repartition(partitions)).drop("key"), [(1,), (3,), (2,)])
 
 
 def test_one_row_of_each_group_stays(spark):
