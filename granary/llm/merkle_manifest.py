@@ -73,7 +73,7 @@ class _Forest:
         self.roots = nodes.select("group", "digest")
 
     def _tiles(self, nodes: DataFrame) -> DataFrame:
-        """Each tile's ``position`` and ``levels``. They end where the whole group, not the tile, is down to one node."""
+        """Each tile's ``position`` and ``levels``. They end where the group, not the tile, is down to one node."""
         slot = (F.col("position") % self._slots).cast("int")
         tiles = nodes.groupBy("group", "size", _quotient("position", self._slots).alias("position")).agg(
             F.map_from_entries(F.collect_list(F.struct(slot, "digest"))).alias("slots")

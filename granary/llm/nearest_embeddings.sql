@@ -4,7 +4,7 @@ WITH vectors AS (
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scores AS (
     SELECT query.vec_id AS query_id, other.vec_id,
-           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(query.weights, other.weights)]), 0)::BIGINT AS score
+           coalesce(list_sum([x[1] * x[2] FOR x IN list_zip(query.weights, other.weights)]), 0)::BIGINT AS score
     FROM vectors AS query JOIN vectors AS other ON other.vec_id != query.vec_id
     WHERE query.vec_id % 50 = 0
 )

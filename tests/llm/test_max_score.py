@@ -32,10 +32,11 @@ def by_brute_force(rows, queries, k, skip_own=True):
 
 def random_vectors(count, vocabulary, terms, weights):
     generator = random.Random(count)
-    return [
-        (key, {term: generator.choice(weights) for term in generator.sample(range(vocabulary), generator.choice(terms))})
-        for key in generator.sample(range(-count, count), count)
-    ]
+
+    def vector(size):
+        return {term: generator.choice(weights) for term in generator.sample(range(vocabulary), size)}
+
+    return [(key, vector(generator.choice(terms))) for key in generator.sample(range(-count, count), count)]
 
 
 @pytest.mark.parametrize(
