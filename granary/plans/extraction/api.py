@@ -19,7 +19,7 @@ from granary.sources.api import (
     DATA_KEY,
     cursor_pages,
     fetch_numbered_pages,
-    from_landed,
+    from_replies,
     numbered_page_records,
     over_connections,
 )
@@ -31,8 +31,8 @@ from granary.sources.documents import (
     was_valid,
     with_document,
 )
-from granary.sources.http import HttpGet, Retries
-from granary.sources.tables import read_payloads, read_table
+from granary.sources.http import Fetch, HttpGet, Retries
+from granary.sources.tables import read_as_stored, read_payloads, read_table
 
 POST_SCHEMA = "id bigint, userId bigint, title string, body string"
 PAGE_SIZE = 100
@@ -119,22 +119,31 @@ def api_parallel_fetch(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    url_template: str | None = None,
+    api: Fetch | str | None = None,
+    calls_table: str = "api_replies",
     run_date: date = REPORTING_DATE,
+    page_size: int = PAGE_SIZE,
     attempts: int = 3,
+    pause_seconds: float = 1.0,
     connections: int | None = None,
 ) -> DataFrame:
-    """Fetch the pages of every known call for users, from all executors at once, into ``fetched_pages``.
+    """Fetch the numbered pages of many calls, from all executors at once and with retries, into ``fetched_pages``.
 
-    ``url_template`` may use ``{request_id}``, ``{page_no}``, ``{offset}`` and ``{limit}``; a page is tried up to
-    ``attempts`` times, and ``connections`` limits the requests in flight. Without a URL the landed responses answer.
-    A page's ``status`` is fetched, missing if there is no such page, or failed if no attempt succeeded.
+    There is one call for each ``request_id`` of ``calls_table``. ``api`` is a function that fetches a page, or a URL
+    that may use ``{request_id}``, ``{page_no}``, ``{offset}`` and ``{limit}``; without it, the log ``api_replies``
+    answers. ``connections`` limits the requests in flight.
+
+    A page without an answer, with status 429 or with a server error is tried up to ``attempts`` times, with pauses that
+    grow, and longer ones after 429. Its ``outcome`` is landed, invalid_body, refused or exhausted. A page that is short
+    or not landed ends its own call and no other. Landed bodies are stored unchanged.
     """
-    landed = read_payloads(spark, input_dir, "users").filter(filled("request_id"))
-    if url_template:
-        source = over_connections(HttpGet(url_template, PAGE_SIZE), Retries(attempts), connections)
+    calls = read_as_stored(spark, input_dir, calls_table).select("request_id").dropna().distinct()
+    retries = Retries(attempts, pause_seconds)
+    if api:
+        source = over_connections(HttpGet(api, page_size) if isinstance(api, str) else api, retries, connections)
+        calls = calls.withColumn("reply_id", F.lit(None).cast("bigint"))
     else:
-        source = from_landed(landed)
-    pages = fetch_numbered_pages(landed.select("request_id").distinct(), source, PAGE_SIZE)
-    pages = pages.withColumn("status", first_label({"failed": filled("error"), "fetched": filled("body")}, "missing"))
-    return Output(spark, output_dir).save_for_run("fetched_pages", pages, run_date, PARQUET)
+        source = from_replies(read_table(spark, input_dir, "api_replies"), retries)
+    pages = fetch_numbered_pages(calls, source, page_size)
+    stored = Output(spark, output_dir).save_for_run("fetched_pages", pages, run_date, PARQUET)
+    return stored.select("request_id", "page_no", "attempts", "reply_id", "status_code", "outcome", "records")

@@ -12,20 +12,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from granary.functions.columns import first_label, is_true
 from granary.functions.json_values import json_list, json_string, member
 from granary.functions.numbers import or_zero
 from granary.functions.rules import filled, in_range
 from granary.functions.text import empty_to_null
-from granary.operators.dedup import last_per_key
+from granary.operators.dedup import first_per_key, last_per_key
 from granary.operators.graph import walk_chains
+from granary.operators.groups import top_per_group
 from granary.operators.joins import lookup
 from granary.operators.schema import as_struct
-from granary.session import checkpoint_table
-from granary.sources.documents import DOCUMENT, explode_records, records_of_page, with_document
-from granary.sources.http import Fetch, Retries, fetch_batches
-
-# Gives rows with a ``request_id`` and a ``page_no`` the ``body``, ``attempts`` and ``error`` of that page.
-PageSource = Callable[[DataFrame], DataFrame]
+from granary.session import checkpoint_table, measured_table
+from granary.sources.documents import (
+    DOCUMENT,
+    explode_records,
+    records_of_page,
+    records_of_response,
+    was_valid,
+    with_document,
+)
+from granary.sources.http import RETRIED_STATUSES, Fetch, Retries, fetch_batches
+
+# Gives rows with a ``request_id`` and a ``page_no`` within a range the ``attempts`` at that page, and the
+# ``status_code`` and ``body`` of the last.
+PageSource = Callable[[DataFrame, range], DataFrame]
 
 DATA_KEY = "data"
 
@@ -82,8 +92,8 @@ def cursor_pages(responses: DataFrame, key: str = DATA_KEY) -> DataFrame:
 def over_connections(fetch: Fetch, retries: Retries = Retries(), connections: int | None = None) -> PageSource:
     """Requests pages from inside tasks. ``fetch`` gets a page's row and must be safe to repeat."""
 
-    def answer(wanted: DataFrame) -> DataFrame:
-        schema = StructType([*wanted.schema, *as_struct("body string, attempts int, error string")])
+    def answer(wanted: DataFrame, pages: range) -> DataFrame:
+        schema = StructType([*wanted.schema, *as_struct("attempts int, status_code int, body string, error string")])
         task = partial(fetch_batches, fetch=fetch, retries=retries, schema=to_arrow_schema(schema))
         tasks = connections or wanted.sparkSession.sparkContext.defaultParallelism
         return wanted.repartition(tasks, "request_id", "page_no").mapInArrow(task, schema)
@@ -91,30 +101,57 @@ def over_connections(fetch: Fetch, retries: Retries = Retries(), connections: in
     return answer
 
 
-def from_landed(responses: DataFrame) -> PageSource:
-    """Answers each page with its last landed response. Its ``attempts`` are the responses that were landed for it."""
-    address = ["request_id", "page_no"]
-    last = F.max_by("body", "payload_id").alias("body")
-    pages = checkpoint_table(responses.groupBy(address).agg(last, F.count("*").cast("int").alias("attempts")))
-    outcome = {"attempts": or_zero("attempts"), "error": F.lit(None).cast("string")}
-    return lambda wanted: lookup(wanted, pages, address).withColumns(outcome)
+def _is_retried() -> Column:
+    return F.isnull("status_code") | F.col("status_code").isin(*RETRIED_STATUSES)
+
+
+def from_replies(replies: DataFrame, retries: Retries = Retries()) -> PageSource:
+    """Answers the nth try at a page with its nth logged reply by ``reply_id``. Beyond the last, no answer comes."""
+    address, attempts = ["request_id", "page_no"], F.col("attempts")
+    tries = top_per_group(replies, address, ["reply_id"], retries.attempts, "attempts")
+    final = first_per_key(tries.filter(~_is_retried() | (attempts == retries.attempts)), address, [attempts])
+    final = checkpoint_table(final.sortWithinPartitions("page_no"))
+
+    def answer(wanted: DataFrame, pages: range) -> DataFrame:
+        wanted = wanted.repartition(wanted.sparkSession.sparkContext.defaultParallelism, *address)
+        answered = lookup(wanted, final.filter(F.col("page_no").between(pages[0], pages[-1])), address)
+        return answered.withColumn("attempts", F.coalesce(attempts, F.lit(retries.attempts)))
+
+    return answer
+
+
+def _with_outcome(responses: DataFrame, key: str) -> DataFrame:
+    is_refused = in_range("status_code", 400, 499)
+    outcomes = {"exhausted": _is_retried(), "refused": is_refused, "landed": was_valid("_problem")}
+    is_landed = F.col("outcome") == "landed"
+    landed = {"records": F.array_size(records_of_response(key)), "body": F.col("body")}
+    judged = with_document(responses, "body", "_problem").withColumn("outcome", first_label(outcomes, "invalid_body"))
+    judged = judged.withColumns({name: F.when(is_landed, value) for name, value in landed.items()})
+    return judged.drop(DOCUMENT, "_problem")
 
 
 def fetch_numbered_pages(calls: DataFrame, source: PageSource, page_size: int, key: str = DATA_KEY) -> DataFrame:
-    """Fetch every call's pages through its first short, missing or failing one.
+    """Fetch every call's pages 1, 2, 3, ... through its first that is not landed or has under ``page_size`` records.
 
-    ``calls`` has one row per ``request_id``. Adds ``page_no``, ``body``, ``attempts``, ``error`` and ``records``.
+    ``calls`` has one row per ``request_id``. Adds ``page_no``, what the source tells of the page, and its ``outcome``:
+    *exhausted* if every try had no answer, status 429 or a server error, *refused* for any other status from 400 to
+    499, and else *landed* if the body is valid JSON and *invalid_body* if not. Only a landed page has its ``body`` and
+    a number of ``records``: the length of the list in its ``key`` member, or of the body's own, and 1 for anything
+    else.
 
     A call's length is unknown beforehand, so pages are requested in waves that double in width. A long call
     is thus shared among all connections, at the price of some requests past its end. Each wave is stored
     before the next starts, so a lost executor never causes a finished wave to be fetched again.
     """
-    page, waves, pages = F.col("page_no"), [], range(1, 3)
-    while not waves or not calls.isEmpty():
+    if page_size < 1:
+        raise ValueError("A full page must have at least one record")
+    page, is_full = F.col("page_no"), is_true(F.col("records") >= page_size)
+    waves, pages, may_go_on = [], range(1, 3), True
+    while may_go_on:
         wanted = calls.withColumn("page_no", F.explode(F.sequence(F.lit(pages[0]), F.lit(pages[-1]))))
-        responses = with_document(source(wanted), "body")
-        wave = checkpoint_table(responses.withColumn("records", _page_size(key)).drop(DOCUMENT))
-        ends = wave.filter(F.col("records") < page_size).groupBy("request_id").agg(F.min(page).alias("_end"))
+        responses = _with_outcome(source(wanted, pages), key)
+        wave, may_go_on = measured_table(responses, F.count_if(is_full & (page == pages[-1])))
+        ends = wave.filter(~is_full).groupBy("request_id").agg(F.min(page).alias("_end"))
         marked, goes_on = lookup(wave, ends, ["request_id"]), F.col("_end").isNull()
         waves.append(marked.filter(goes_on | (page <= F.col("_end"))).drop("_end"))
         calls = marked.filter(goes_on & (page == pages[-1])).select(calls.columns)

@@ -19,19 +19,32 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RESPONSES_PER_BATCH = 100
 
-# The statuses below 500 after which it is worth trying again.
-PASSING_STATUSES = (HTTPStatus.REQUEST_TIMEOUT.value, HTTPStatus.TOO_MANY_REQUESTS.value)
+# The statuses after which a page is tried again, as it is when no answer comes.
+RETRIED_STATUSES = (HTTPStatus.TOO_MANY_REQUESTS.value, *range(500, 600))
 
-# Takes a row that describes a page. Gives its body, or None if there is no such page; raises OSError on failure.
-Fetch = Callable[[Mapping[str, Any]], str | None]
+# Takes a row that describes a page, and gives the HTTP status and the body. Raises OSError if no answer comes.
+Fetch = Callable[[Mapping[str, Any]], tuple[int, str | None]]
 
 
 @dataclass(frozen=True)
 class Retries:
-    """How often a page is tried, and the first pause; each further pause is twice as long."""
+    """How often a page is tried, and the first pause; each further pause is twice as long.
+
+    A pause after status 429, by which the API asks for fewer requests, is ``throttled_factor`` times as long.
+    """
 
     attempts: int = 3
     pause_seconds: float = 1.0
+    throttled_factor: float = 5.0
+
+    def __post_init__(self) -> None:
+        if self.attempts < 1:
+            raise ValueError("A page needs at least one attempt")
+
+    def pause_after(self, attempt: int, status_code: int | None) -> float:
+        """The seconds to wait after a failed attempt, counted from 1."""
+        factor = self.throttled_factor if status_code == HTTPStatus.TOO_MANY_REQUESTS else 1
+        return self.pause_seconds * factor * 2 ** (attempt - 1)
 
 
 @dataclass(frozen=True)
@@ -46,35 +59,30 @@ class HttpGet:
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 30.0
 
-    def __call__(self, page: Mapping[str, Any]) -> str | None:
+    def __call__(self, page: Mapping[str, Any]) -> tuple[int, str | None]:
         known = {"offset": (page["page_no"] - 1) * self.page_size, "limit": self.page_size, **page}
         values = {name: urllib.parse.quote(str(value), safe="") for name, value in known.items()}
         request = urllib.request.Request(self.url_template.format(**values), headers=dict(self.headers))
         try:
-            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-                return response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
+            response = urllib.request.urlopen(request, timeout=self.timeout_seconds)
         except urllib.error.HTTPError as error:
-            if error.code == HTTPStatus.NOT_FOUND:
-                return None
-            raise
-
-
-def _is_lasting(error: Exception) -> bool:
-    """Whether the server refuses the request itself, so that trying again is pointless."""
-    return isinstance(error, urllib.error.HTTPError) and error.code < 500 and error.code not in PASSING_STATUSES
+            response = error
+        with response:
+            body = response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
+            return response.status or HTTPStatus.OK.value, body
 
 
 def fetch_with_retries(page: Mapping[str, Any], fetch: Fetch, retries: Retries) -> dict[str, Any]:
-    """The page's ``body`` or its last ``error``, and the ``attempts`` that it took."""
-    attempt = 1
-    while True:
+    """The ``attempts`` that a page took, and the ``status_code`` and ``body`` of the last, or its ``error``."""
+    for attempt in range(1, retries.attempts + 1):
         try:
-            return {"body": fetch(page), "attempts": attempt}
-        except (OSError, HTTPException) as error:
-            if attempt >= retries.attempts or _is_lasting(error):
-                return {"error": f"{type(error).__name__}: {error}", "attempts": attempt}
-        time.sleep(retries.pause_seconds * 2 ** (attempt - 1))
-        attempt += 1
+            (status_code, body), error = fetch(page), None
+        except (OSError, HTTPException) as failure:
+            status_code, body, error = None, None, f"{type(failure).__name__}: {failure}"
+        if attempt == retries.attempts or status_code not in (None, *RETRIED_STATUSES):
+            break
+        time.sleep(retries.pause_after(attempt, status_code))
+    return {"attempts": attempt, "status_code": status_code, "body": body, "error": error}
 
 
 def fetch_batches(

@@ -17,10 +17,12 @@ from granary.operators.joins import lookup
 from granary.session import checkpoint_table
 from granary.sources.api import DATA_KEY
 from granary.sources.documents import records_of_page, with_document
-from granary.sources.http import PASSING_STATUSES
 
 _ADDRESS = ["request_id", "page_no"]
 
+# The statuses below 500 after which the catalogue's clients try again.
+PASSING_STATUSES = (HTTPStatus.REQUEST_TIMEOUT.value, HTTPStatus.TOO_MANY_REQUESTS.value)
+
 
 def settled_pages(replies: DataFrame, attempts: int, key: str = DATA_KEY) -> DataFrame:
     """One row per page: its ``outcome``, the ``tries`` that it took, and the ``reply_id`` and ``records`` of the last.

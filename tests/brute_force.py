@@ -346,17 +346,30 @@ def recent_user_files(folder):
 
 
 def api_parallel_fetch(folder):
-    responses = defaultdict(list)
-    for row in _payloads(folder, "users"):
-        responses[row["request_id"], row["page_no"]].append(row["body"])
-    for call in {call for call, _ in responses} - {None}:
-        number, size = 0, 100
-        while size >= 100:
+    replies = defaultdict(list)
+    for row in sorted(table_rows(folder, "api_replies"), key=lambda row: row["reply_id"]):
+        replies[row["request_id"], row["page_no"]].append((row["reply_id"], row["status_code"], row["body"]))
+
+    def fetch(call, number):
+        for attempt, (reply_id, status, body) in enumerate([*replies[call, number], *[(None,) * 3] * 3][:3], 1):
+            if status is None or status == 429 or 500 <= status <= 599:
+                continue
+            if 400 <= status <= 499:
+                return attempt, reply_id, status, "refused", None
+            try:
+                content = json.loads(body or "")
+            except ValueError:
+                return attempt, reply_id, status, "invalid_body", None
+            content = content.get("data", content) if isinstance(content, dict) else content
+            return attempt, reply_id, status, "landed", len(content) if isinstance(content, list) else 1
+        return 3, reply_id, status, "exhausted", None
+
+    for call in {call for call, _ in replies}:
+        number, records = 0, 100
+        while (records or 0) >= 100:
             number += 1
-            tries = responses[call, number]
-            body = tries[-1] if tries else None
-            size = len(_member(_json(body), list) or _member(_json(body), list, "data") or [])
-            yield call, number, body, len(tries), None, size, "missing" if body is None else "fetched"
+            *page, records = fetch(call, number)
+            yield call, number, *page, records
 
 
 def user_file_intake(folder):
