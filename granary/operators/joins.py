@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.columns import all_of
 from granary.functions.rules import filled
+from granary.operators.reduction import KeyedBatch
 from granary.session import measured_table
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -56,12 +57,13 @@ def related_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 
 
 def related_by_id(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """:func:`related_rows` for ids that rise with time, when ``other`` is a slice of time.
+    """:func:`related_rows` for ids that rise with time, when ``other`` is a few slices of time.
 
-    The range of the wanted ids is looked up first and reaches the scan, which then skips most of the table.
+    The ranges of the wanted ids are looked up first and reach the scan, which then skips most of the table. A late
+    correction of an old id adds a range of its own, and does not widen the others.
     """
-    lowest, highest = other.agg(F.min(key), F.max(key)).first()
-    return related_rows(rows.filter(F.col(key).between(F.lit(lowest), F.lit(highest))), other, [key])
+    wanted = KeyedBatch(other.select(key).distinct(), [key])
+    return lookup(rows.filter(wanted.in_ranges()), wanted.rows, [key], "left_semi")
 
 
 def unrelated_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

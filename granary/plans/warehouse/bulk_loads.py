@@ -10,12 +10,15 @@ from granary.functions.numbers import money, money_sum
 from granary.functions.parsing import parse_date
 from granary.functions.rules import filled
 from granary.jobs import job
+from granary.operators.joins import unrelated_rows
+from granary.operators.reduction import KeyedBatch
 from granary.operators.validation import split_by_rules
 from granary.operators.versions import TimedHistory
-from granary.session import run_together, small_table
-from granary.sinks.merge import insert_if_absent, merge_history, upsert
+from granary.session import checkpoint_table, run_together, small_table
+from granary.sinks.merge import exchange_rows, insert_if_absent, merge_history, stored_rows_of, upsert
 from granary.sinks.output import Output
-from granary.sources.batches import load_each_file_once, load_periods
+from granary.sinks.table import Load, StoredTable
+from granary.sources.batches import FileLoad, SourceFiles, load_periods
 from granary.sources.tables import read_table
 
 CUSTOMER_HISTORY = TimedHistory(
@@ -25,6 +28,9 @@ CUSTOMER_HISTORY = TimedHistory(
 MONTHLY_FACT_COLUMNS = ("customer_id", "product_id", "quantity", "amount", "status")
 ORDER_STATE_COLUMNS = ("customer_id", "order_date", "total_amount", "status", "payment_method")
 
+# What tells a loaded row from all others: its file, its number there, and a hash of its content.
+_ORIGIN = ("file_path", "row_id", "row_hash")
+
 
 @job
 def staged_customer_history_load(
@@ -50,34 +56,48 @@ def staged_customer_history_load(
     return history.read()
 
 
-def _append_orders(output: Output, orders: DataFrame, load_id: str) -> None:
+def _add_file_rows(table: StoredTable, rows: DataFrame, files: FileLoad, keep_vanished: bool) -> Load:
+    """Add the rows that their file has not brought before, and take out those that it no longer holds."""
+    if files.rewritten is None:
+        return table.append(rows, files.load_id)
+    earlier = checkpoint_table(stored_rows_of(table, KeyedBatch(files.rewritten, ["file_path"])))
+    vanished = earlier.limit(0) if keep_vanished else unrelated_rows(earlier, rows, _ORIGIN)
+    return exchange_rows(table, vanished, unrelated_rows(rows, earlier, _ORIGIN), _ORIGIN, files.load_id)
+
+
+def _append_orders(output: Output, keep_vanished: bool, files: FileLoad) -> None:
+    orders = files.rows.withColumn("row_hash", F.xxhash64(F.to_json(F.struct(*files.rows.columns))))
     rules = {**{name: filled(name) for name in MONTHLY_FACT_COLUMNS}, "order_date": filled(parse_date("order_date"))}
     accepted, rejected = split_by_rules(orders, rules)
 
-    facts = output.monthly_table("monthly_orders", "order_date")
+    facts = output.monthly_table("monthly_orders", "order_date", serial="id")
     # The file's unique row ids, shifted past the stored ids, are fresh ids that cost no shuffle.
-    highest_id = facts.read().agg(F.max("id")).first()[0] if facts.exists() else None
-    fresh_id = F.col("row_id") - orders.agg(F.min("row_id")).scalar() + (highest_id or 0) + 1
+    fresh_id = F.col("row_id") - orders.agg(F.min("row_id")).scalar() + facts.highest_serial() + 1
     rows = accepted.select(
-        fresh_id.alias("id"), "order_id", *MONTHLY_FACT_COLUMNS, parse_date("order_date").alias("order_date")
+        fresh_id.alias("id"), "order_id", *MONTHLY_FACT_COLUMNS, parse_date("order_date").alias("order_date"), *_ORIGIN
     )
     load, _ = run_together(
         output.spark,
-        lambda: facts.append(rows, load_id),
-        lambda: output.table("rejected_monthly_orders").append(rejected, load_id),
+        partial(_add_file_rows, facts, rows, files, keep_vanished),
+        partial(_add_file_rows, output.table("rejected_monthly_orders"), rejected, files, keep_vanished),
     )
-    output.log_loads([load], load_id)
+    output.log_loads([load], files.load_id)
 
 
 @job
-def monthly_orders_bulk_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def monthly_orders_bulk_load(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, keep_vanished: bool = False
+) -> DataFrame:
     """Append the raw order files to ``monthly_orders`` and return a summary of each stored month.
 
     Rows that lack a required value or a real date go to ``rejected_monthly_orders``. ``loaded_order_files`` lists
     every file that has been taken, so neither a retry nor a growing folder adds a row twice.
+
+    A file that has grown adds only its new rows. If it was corrected, the rows that it no longer holds are taken out,
+    and all others keep their ids. Set ``keep_vanished`` for a feed that sends each day's orders under the same name.
     """
-    output, orders = Output(spark, output_dir), read_table(spark, input_dir, "orders_raw")
-    load_each_file_once(orders, output.table("loaded_order_files", "load_no"), partial(_append_orders, output))
+    output, files = Output(spark, output_dir), SourceFiles(spark, input_dir, "orders_raw")
+    files.load_each_once(output.table("loaded_order_files", "load_no"), partial(_append_orders, output, keep_vanished))
     return (
         output.table("monthly_orders")
         .read()
@@ -108,9 +128,9 @@ def orders_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Keep ``current_orders`` at one row per order by upserting the extracts in ``loads`` batches.
 
     The newer state wins whichever arrives first, so a batch may be repeated or come late. An order stays in
-    the partition of the month it was first loaded in, and months without an updated order are not rewritten.
+    the partition of the day it was first loaded on, and days without a changed order are not rewritten.
     """
-    table = Output(spark, output_dir).monthly_table("current_orders", "first_loaded_at")
+    table = Output(spark, output_dir).daily_table("current_orders", "first_loaded_at", sort_by=["order_id"])
     seen = F.col("extracted_at")
     states = read_table(spark, input_dir, "shop_orders").withColumns(
         {"total_amount": money("total_amount"), "first_loaded_at": seen, "updated_at": seen}
@@ -131,7 +151,7 @@ def customers_insert_if_absent(
     each of the ``loads`` attempted and inserted.
     """
     output = Output(spark, output_dir)
-    table = output.table("unique_customers")
+    table = output.table("unique_customers", sort_by=["email"])
     customers = read_table(spark, input_dir, "shop_customers").select(
         "email", "customer_id", "first_name", "last_name", "city", F.col("extracted_at").alias("inserted_at")
     )

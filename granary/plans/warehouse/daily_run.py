@@ -12,9 +12,11 @@ from granary.functions.numbers import money, or_zero
 from granary.functions.rules import filled
 from granary.jobs import job
 from granary.operators.combine import union_by_name
-from granary.operators.joins import related_by_id
+from granary.operators.joins import related_rows
+from granary.operators.reduction import KeyedBatch
 from granary.plans.warehouse.dimensions import fill_date_dimension, fill_time_dimension
 from granary.plans.warehouse.facts import (
+    indexed_order_states,
     items_of_days,
     keyed_order_lines,
     order_facts,
@@ -24,11 +26,12 @@ from granary.plans.warehouse.facts import (
     stored_order_facts,
 )
 from granary.plans.warehouse.kpis import KPI_ORDER_COLUMNS, store_invalid_orders, store_kpis
-from granary.plans.warehouse.model import latest_states, read_orders, validate_orders
+from granary.plans.warehouse.model import latest_states, valid_orders, validate_orders
 from granary.session import checkpoint_table, run_together
 from granary.sinks.merge import replace_groups, upsert
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
+from granary.sources.batches import DayIndex
 from granary.sources.tables import read_table
 
 REPORT_FIGURES = (
@@ -66,16 +69,18 @@ def load_report(
     return totals.filter(was_loaded).withColumn("fact_revenue", money("fact_revenue"))
 
 
-def _days_to_load(order_states: DataFrame, loaded_orders: StoredTable, days: DayRange) -> DayRange:
+def _days_to_load(order_states: DayIndex, loaded_orders: StoredTable, days: DayRange) -> DayRange:
     """The days, widened until they hold both ends of every move that the warehouse has not seen yet."""
-    valid = validate_orders(order_states).accepted
+    valid = validate_orders(order_states.rows).accepted
     while days.is_bounded and loaded_orders.exists():
-        loaded = loaded_orders.read()
-        ids = [valid.filter(days.holds("order_date")), loaded.filter(days.holds("order_day"))]
-        ids = checkpoint_table(union_by_name(rows.select("order_id") for rows in ids))
-        latest = latest_states(related_by_id(valid, ids, "order_id"), "order_id", "order_date")
+        loaded, near = loaded_orders.read(), validate_orders(order_states.around(days)).accepted
+        ids = [near.filter(days.holds("order_date")), loaded.filter(days.holds("order_day"))]
+        ids = KeyedBatch(union_by_name(rows.select("order_id") for rows in ids), ["order_id"])
+        their_states = related_rows(valid.filter(ids.in_ranges()), ids.rows, ids.keys)
+        latest = latest_states(their_states, "order_id", "order_date")
         ends = F.array_distinct(F.array("order_day", F.to_date("order_date")))
-        moved = latest.join(loaded, "order_id").filter(F.size(ends) > 1).select(F.explode(ends).alias("day"))
+        compared = latest.join(loaded.filter(ids.in_ranges()), "order_id")
+        moved = compared.filter(F.size(ends) > 1).select(F.explode(ends).alias("day"))
         if not (other_days := moved.filter(~days.holds("day")).agg(F.collect_set("day")).first()[0]):
             break
         days = replace(days, extra=(*days.extra, *other_days))
@@ -98,25 +103,30 @@ def daily_warehouse_run(
     again, and a repeated run changes nothing. If an order has moved into or out of the range, its other day is
     loaded and reported too.
     """
-    output, all_states = Output(spark, output_dir), read_table(spark, input_dir, "shop_orders")
-    loaded_orders = output.monthly_table("loaded_orders", "order_day")
+    output = Output(spark, output_dir)
+    all_states = indexed_order_states(input_dir, output)
+    all_items = DayIndex(input_dir, "order_items", "created_at", "item_id", output)
+    loaded_orders = output.monthly_table("loaded_orders", "order_day", sort_by=["order_id"])
     days = _days_to_load(all_states, loaded_orders, DayRange(first_day, last_day))
-    order_states = all_states.filter(days.holds("order_date"))
+    near_states = all_states.around(days)
+    order_states = near_states.filter(days.holds("order_date"))
     reviews = read_table(spark, input_dir, "feedback_docs").filter(days.holds("feedback_date"))
-    orders = checkpoint_table(read_orders(spark, input_dir, *KPI_ORDER_COLUMNS, "payment_method", days=days))
+    orders = checkpoint_table(valid_orders(near_states, *KPI_ORDER_COLUMNS, "payment_method", days=days))
     run_together(
         spark,
         partial(refresh_dimensions, input_dir, output),
         partial(fill_date_dimension, output),
         partial(fill_time_dimension, output),
         partial(store_kpis, output, orders, order_states, reviews),
-        partial(store_invalid_orders, output, all_states, days),
+        partial(store_invalid_orders, output, near_states, days),
+        all_states.update,
+        all_items.update,
     )
-    items = items_of_days(spark, input_dir, orders, days)
+    items = items_of_days(all_items, all_states.rows, orders, days)
     lines = keyed_order_lines(output, items, orders, read_twice=True)
     _, skipped = run_together(
         spark,
-        partial(store_order_facts, output, order_facts(lines.accepted), orders, all_states, days),
+        partial(store_order_facts, output, order_facts(lines.accepted), orders, near_states, days),
         partial(store_skipped_items, output, lines.rejected, items),
     )
     facts, table = stored_order_facts(output, days), output.table("load_report")

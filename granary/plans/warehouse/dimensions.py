@@ -15,7 +15,7 @@ from granary.session import run_together
 from granary.sinks.merge import insert_if_absent, merge_daily_states
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
-from granary.sources.batches import load_changed_files, load_periods
+from granary.sources.batches import SourceFiles, load_periods
 from granary.sources.tables import read_table
 
 
@@ -41,14 +41,14 @@ def merge_products(output: Output, feed: DataFrame) -> None:
 
 def catch_up_customers(input_dir: str, output: Output) -> None:
     """Merge the files of customer extracts that have not been merged yet."""
-    extracts = read_table(output.spark, input_dir, "shop_customers")
-    load_changed_files(extracts, output.table("merged_customer_files"), partial(merge_customers, output))
+    extracts = SourceFiles(output.spark, input_dir, "shop_customers")
+    extracts.load_changed(output.table("merged_customer_files"), partial(merge_customers, output))
 
 
 def catch_up_products(input_dir: str, output: Output) -> None:
     """Merge the files of the catalogue that have not been merged yet."""
-    feed = read_table(output.spark, input_dir, "product_feed")
-    load_changed_files(feed, output.table("merged_catalogue_files"), partial(merge_products, output))
+    feed = SourceFiles(output.spark, input_dir, "product_feed")
+    feed.load_changed(output.table("merged_catalogue_files"), partial(merge_products, output))
 
 
 def load_dimensions(input_dir: str, output: Output) -> None:

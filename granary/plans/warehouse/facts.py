@@ -22,6 +22,7 @@ from granary.operators.joins import (
     related_rows,
     unrelated_rows,
 )
+from granary.operators.reduction import KeyedBatch
 from granary.operators.validation import Split
 from granary.operators.versions import OPEN_END, DailyHistory
 from granary.plans.warehouse.dimensions import (
@@ -30,11 +31,20 @@ from granary.plans.warehouse.dimensions import (
     load_dimensions,
     product_dimension,
 )
-from granary.plans.warehouse.model import CALENDAR, CUSTOMERS, PRODUCTS, bind_order_lines, read_orders, validate_orders
+from granary.plans.warehouse.model import (
+    CALENDAR,
+    CUSTOMERS,
+    PRODUCTS,
+    bind_order_lines,
+    read_orders,
+    valid_orders,
+    validate_orders,
+)
 from granary.session import checkpoint_table, run_together
 from granary.sinks.merge import replace_groups, revision_log, upsert
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
+from granary.sources.batches import DayIndex
 from granary.sources.tables import read_table
 
 LABEL_LENGTH = 50
@@ -50,22 +60,27 @@ def order_fact_table(output: Output) -> StoredTable:
 
 
 def feedback_fact_table(output: Output) -> StoredTable:
-    """The stored review facts, divided by month. Each keeps its ``feedback_day``, also outside the calendar."""
-    return output.table("fact_feedback", "month", F.floor(F.col("date_key") / 100))
+    """The stored review facts, divided by day. Each keeps its ``feedback_day``, also outside the calendar."""
+    return output.table("fact_feedback", "date_key", sort_by=["feedback_id"])
+
+
+def indexed_order_states(input_dir: str, output: Output) -> DayIndex:
+    """The order states, indexed by order date."""
+    return DayIndex(input_dir, "shop_orders", "order_date", "order_id", output)
 
 
-def items_of_days(spark: SparkSession, input_dir: str, orders: DataFrame, days: DayRange) -> DataFrame:
-    """The items of the days' ``orders``.
+def items_of_days(items: DayIndex, order_states: DataFrame, orders: DataFrame, days: DayRange) -> DataFrame:
+    """The items of the days' ``orders``, from one scan of a few ranges of ids.
 
     An item without any valid order belongs to the day it was created, and to every load if that is unknown.
     """
-    items = read_table(spark, input_dir, "order_items")
     if not days.is_bounded:
-        return items
-    valid_states = validate_orders(read_table(spark, input_dir, "shop_orders")).accepted
-    created = checkpoint_table(items.filter(optional("created_at", days.holds("created_at"))))
+        return items.rows
+    valid_states, wanted = validate_orders(order_states).accepted, KeyedBatch(orders.select("order_id"), ["order_id"])
+    near = checkpoint_table(items.rows.filter(wanted.in_ranges() | items.is_around(days)))
+    created = near.filter(optional("created_at", days.holds("created_at")))
     orphans = unrelated_rows(created, related_by_id(valid_states, created, "order_id"), ["order_id"])
-    return related_by_id(items, orders, "order_id").unionByName(orphans)
+    return related_rows(near, orders, ["order_id"]).unionByName(orphans)
 
 
 def _customer_keys(output: Output) -> DataFrame:
@@ -117,7 +132,7 @@ def store_order_facts(
 
     replaced = days_of(order_states.filter(days.holds("order_date"))) if table.exists() else set()
     if table.exists() and days.is_bounded:
-        former_days = days_of(related_by_id(order_states, orders, "order_id")) - replaced
+        former_days = days_of(related_rows(order_states, orders, ["order_id"])) - replaced
         former_days = set(table.partitions_of(related_rows(table.read(former_days), orders, ["order_id"])))
         facts = facts.unionByName(unrelated_rows(table.read(former_days), orders, ["order_id"]))
         replaced |= former_days
@@ -198,10 +213,13 @@ def fact_orders_load(
     brought up to date first.
     """
     output, days = Output(spark, output_dir), DayRange(first_day, last_day)
-    orders = read_orders(spark, input_dir, "customer_id", "status", "payment_method", days=days)
+    order_states = indexed_order_states(input_dir, output).around(days)
+    orders = valid_orders(order_states, "customer_id", "status", "payment_method", days=days)
     orders, _ = run_together(spark, partial(checkpoint_table, orders), partial(refresh_dimensions, input_dir, output))
-    lines = keyed_order_lines(output, items_of_days(spark, input_dir, orders, days), orders, products_as_of_order)
-    store_order_facts(output, order_facts(lines.accepted), orders, read_table(spark, input_dir, "shop_orders"), days)
+    items = read_table(spark, input_dir, "order_items")
+    items = related_by_id(items, orders, "order_id") if days.is_bounded else items
+    lines = keyed_order_lines(output, items, orders, products_as_of_order)
+    store_order_facts(output, order_facts(lines.accepted), orders, order_states, days)
     return stored_order_facts(output, days)
 
 

@@ -81,13 +81,17 @@ def orders_of_days(order_states: DataFrame, days: DayRange) -> DataFrame:
     return latest_states(order_states, "order_id")
 
 
-def read_orders(spark: SparkSession, input_dir: str, *columns: str, days: DayRange = DayRange()) -> DataFrame:
-    """The shop's orders: the latest valid state of each, with its id, ``order_date``, ``order_day`` and columns."""
-    valid = validate_orders(read_table(spark, input_dir, "shop_orders")).accepted
-    narrow = valid.select("order_id", "order_date", *columns, "extracted_at")
+def valid_orders(order_states: DataFrame, *columns: str, days: DayRange = DayRange()) -> DataFrame:
+    """The latest valid state of each order, with its id, ``order_date``, ``order_day`` and columns."""
+    narrow = validate_orders(order_states).accepted.select("order_id", "order_date", *columns, "extracted_at")
     return orders_of_days(narrow, days).drop("extracted_at").withColumn("order_day", F.to_date("order_date"))
 
 
+def read_orders(spark: SparkSession, input_dir: str, *columns: str, days: DayRange = DayRange()) -> DataFrame:
+    """The shop's :func:`valid_orders`."""
+    return valid_orders(read_table(spark, input_dir, "shop_orders"), *columns, days=days)
+
+
 def customer_states(extracts: DataFrame) -> DataFrame:
     """Each customer's normalised state at the end of every day on which an extract saw them."""
     day = F.to_date("extracted_at").alias("effective_date")

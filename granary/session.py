@@ -38,11 +38,6 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     # Listing a year of day folders directly is quicker than starting a job with a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
-    # Keep streaming state on disk instead of on the heap, and save only its changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # JSON may repeat a member name; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Lets the CSV reader take code pages such as windows-1251.

@@ -1,6 +1,8 @@
-"""Merging batches into stored tables. Only the partitions that a batch touches are rewritten.
+"""Merging batches into stored tables, at a cost that follows the batch and not the table.
 
-Every merge is one write, so a failure leaves the table as it was, and repeating a batch changes nothing.
+Stored rows are searched within the batch's key ranges and through its Bloom filter, and only partitions that lose a
+row are rewritten. A merge takes effect in one write, so a failure leaves the table as it was, and repeating a batch
+changes nothing.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,12 +13,12 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from granary.filesystem import Folder
 from granary.functions.columns import ColumnOrName, as_column
 from granary.functions.dates import in_window, month_key, month_key_of
 from granary.functions.rules import optional
 from granary.operators.dedup import first_per_key, last_per_key
-from granary.operators.joins import lookup, related_rows, unrelated_rows
+from granary.operators.joins import lookup, related_rows
+from granary.operators.reduction import KeyedBatch, bloom_filtered
 from granary.operators.versions import DailyHistory, History, assign_surrogate_keys
 from granary.session import checkpoint_table, measured_table, run_together
 from granary.sinks.table import NULL_PARTITION, Load, StoredTable
@@ -27,31 +29,74 @@ Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 MAX_FOLDERS = 8
 
 
+def stored_rows_of(table: StoredTable, batch: KeyedBatch) -> DataFrame:
+    """The table's rows that have a key of the batch. A null key matches none."""
+    return related_rows(batch.likely_related(table.read()), batch.rows, batch.keys)
+
+
+def exchange_rows(
+    table: StoredTable, gone: DataFrame, added: DataFrame, keys: Sequence[str], load_id: str | None = None
+) -> Load:
+    """Take out the stored rows ``gone``, which ``keys`` identify within their partition, and add others."""
+    gone, touched = measured_table(gone, F.collect_set(table.partition_name()))
+    return _exchange(table, gone, added, keys, touched, load_id)
+
+
+def _exchange(
+    table: StoredTable,
+    gone: DataFrame,
+    added: DataFrame,
+    keys: Sequence[str],
+    touched: Sequence[str],
+    load_id: str | None = None,
+) -> Load:
+    if touched:
+        added = added.unionByName(lookup(table.read(touched), gone.select(*keys), keys, "left_anti", match_nulls=True))
+    return table.replace_partitions(added, touched, load_id)
+
+
+def _store_difference(table: StoredTable, before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Load:
+    """Store ``after`` in place of the stored rows ``before``. Rows that are the same in both stay where they are."""
+    signed = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
+    if not any(kind in after.schema.simpleString() for kind in ("map<", "variant")):
+        signed = signed.groupBy(after.columns).agg(F.sum("_sign").alias("_sign")).filter("_sign != 0")
+    is_gone = F.col("_sign") < 0
+    changes, touched = measured_table(signed, F.collect_set(F.when(is_gone, table.partition_name())))
+    load = _exchange(table, changes.filter(is_gone), changes.filter(~is_gone).drop("_sign"), keys, touched)
+    compact(table, load)
+    return load
+
+
 def upsert(table: StoredTable, batch: DataFrame, keys: Sequence[str], resolve: Resolver | None = None) -> Load:
     """Insert the batch's new keys and replace the known ones. The batch has one row per non-null key.
 
     ``resolve(stored, batch)`` gets the stored rows of the batch's keys and returns the rows to keep for
-    those keys. By default the batch wins.
+    those keys. By default the batch wins. Give the table a ``sort_by`` of the keys, so that little of it is read.
     """
     if not table.exists():
         return table.replace(batch)
-    keys, batch = list(keys), checkpoint_table(batch)
-    touched = table.partitions_of(table.read().join(batch, keys, "left_semi"))
-    stored = table.read(touched)
-    resolved = resolve(stored.join(batch, keys, "left_semi"), batch) if resolve else batch
-    return table.replace_partitions(resolved.unionByName(stored.join(batch, keys, "left_anti")), touched)
+    keyed = KeyedBatch(batch, keys)
+    stored = checkpoint_table(stored_rows_of(table, keyed))
+    return _store_difference(table, stored, resolve(stored, keyed.rows) if resolve else keyed.rows, keys)
 
 
 def insert_if_absent(
-    table: StoredTable, batch: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName] = ()
+    table: StoredTable,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName] = (),
+    keys_stay_in_partition: bool = False,
 ) -> Load:
     """Add the rows whose key the table lacks; stored rows never change.
 
-    If the batch may repeat a key, give the ``order`` in which its first row wins.
+    If the batch may repeat a key, give the ``order`` in which its first row wins. If all rows of a key belong to the
+    same partition, set ``keys_stay_in_partition``, and only the batch's partitions are searched.
     """
     candidates = first_per_key(batch, keys, order) if order else batch
     if table.exists():
-        candidates = candidates.join(table.read(), list(keys), "left_anti").select(batch.columns)
+        keyed = KeyedBatch(candidates, keys)
+        stored = table.read(table.partitions_of(keyed.rows) if keys_stay_in_partition else None)
+        candidates = lookup(keyed.rows, keyed.likely_related(stored).select(*keys), keys, "left_anti")
     return table.append(candidates)
 
 
@@ -63,14 +108,17 @@ def replace_groups(table: StoredTable, rows: DataFrame, group: ColumnOrName, loa
     """
     if not table.exists():
         return table.replace(rows)
-    values = checkpoint_table(loaded.toDF("_group").distinct())
+    values = KeyedBatch(loaded.toDF("_group").distinct(), ["_group"])
+
+    def grouped(partitions: Sequence[str] | None) -> DataFrame:
+        return table.read(partitions).withColumn("_group", as_column(group))
 
     def matched(stored: DataFrame, how: Literal["left_semi", "left_anti"]) -> DataFrame:
-        grouped = stored.withColumn("_group", as_column(group))
-        return lookup(grouped, values, ["_group"], how, match_nulls=True).drop("_group")
+        return lookup(stored, values.rows, ["_group"], how, match_nulls=True).drop("_group")
 
-    touched = table.partitions_of(matched(table.read(), "left_semi"))
-    return table.replace_partitions(rows.unionByName(matched(table.read(touched), "left_anti")), touched)
+    within_reach = grouped(None).filter(optional("_group", values.in_ranges()))
+    touched = table.partitions_of(matched(within_reach, "left_semi"))
+    return table.replace_partitions(rows.unionByName(matched(grouped(touched), "left_anti")), touched)
 
 
 def replace_whole_partitions(table: StoredTable, rows: DataFrame, loaded: DataFrame) -> Load:
@@ -80,7 +128,8 @@ def replace_whole_partitions(table: StoredTable, rows: DataFrame, loaded: DataFr
 
 def compact(table: StoredTable, written: Load, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Rewrite those partitions of an append that now have too many folders, if need be with fewer rows."""
-    if crowded := [name for name in written.partitions if len(table.folders([name])) > MAX_FOLDERS]:
+    folders = table.folder_counts()
+    if crowded := [name for name in written.partitions if folders.get(name, 0) > MAX_FOLDERS]:
         rows = table.read(crowded)
         table.replace_partitions(reduce(rows) if reduce else rows, crowded)
 
@@ -94,22 +143,22 @@ def merge_history(
 ) -> Load:
     """Merge states into a table of versions. Those older than ``since`` must all have been merged before.
 
-    The table is divided by the month in which a version ends. Versions that ended before ``since``
-    cannot change, so a load in time order rewrites only the current versions and the latest month.
-    Only the versions of the batch's keys are compared again. A daily history first logs to ``revisions``
-    which stored versions it is about to shorten, correct or drop.
+    Current versions lie in the bucket of their key, and the others in the month in which they end. Only the buckets of
+    the batch's keys and the months from ``since`` on are searched, and a partition is rewritten only if a version in it
+    changes: closing one key's version rewrites one bucket. A daily history first logs to ``revisions`` which stored
+    versions it is about to shorten, correct or drop.
     """
     if not table.exists():
         return table.replace(_keyed(table, history, history.versions(states)))
     eve = date.min if since in (None, date.min) else since - timedelta(days=1)
-    reachable = months_from(table, eve)
-    stored = table.read(reachable)
-    before = related_rows(stored, states, [history.key])
+    buckets = table.partitions_of(states.withColumns({"is_current": F.lit(True), history.end: F.col(history.start)}))
+    stored = bloom_filtered(table.read([*buckets, *months_from(table, eve)]), states, [history.key])
+    before = checkpoint_table(related_rows(stored, states, [history.key]))
     ends_in_reach = optional(history.end, in_window(history.end, eve.replace(day=1), None))
     versions = _keyed(table, history, history.merge(before, states).filter(ends_in_reach))
     if revisions:
         compact(revisions, revisions.append(history.revisions(before, versions)))
-    return table.replace_partitions(unrelated_rows(stored, states, [history.key]).unionByName(versions), reachable)
+    return _store_difference(table, before, versions, [history.key, history.start])
 
 
 def revision_log(dimension: StoredTable) -> StoredTable:
@@ -118,10 +167,13 @@ def revision_log(dimension: StoredTable) -> StoredTable:
 
 
 def _from_first_news(history: DailyHistory, known: DataFrame, states: DataFrame, recency: str) -> DataFrame:
-    """Each key's daily states from the first day on that gains a more recent one. Those are marked ``_is_new``."""
+    """Each key's daily states from the first day on that gains a more recent one. Those are marked ``_is_new``.
+
+    A key that passes the Bloom filter by chance has no such day, and so drops out.
+    """
     start, is_new, of_key = F.col(history.start), F.col("_is_new"), Window.partitionBy(history.key)
     return (
-        related_rows(known, states, [history.key])
+        bloom_filtered(known, states, [history.key])
         .withColumn("_is_new", F.lit(False))
         .unionByName(states.withColumn("_is_new", F.lit(True)))
         .withColumn("_next_day", F.lead(start).over(of_key.orderBy(start, recency, is_new.desc())))
@@ -160,21 +212,9 @@ def months_from(table: StoredTable, day: date) -> list[str]:
     return [name for name in table.partitions() if name == NULL_PARTITION or int(name) >= month_key_of(day)]
 
 
-def _highest_key_ever(table: StoredTable, name: str) -> int:
-    """A merge may drop the newest version, so each one first leaves a mark, and no key is ever handed out twice."""
-    if not table.exists():
-        return 0
-    marks = Folder(table.spark, f"{table.path}/issued_keys")
-    marked = max((int(mark) for mark in marks.names() if mark.isdigit()), default=0)
-    stored = table.read().agg(F.max(name)).first()[0] or 0
-    if stored > marked:
-        marks.publish_text(str(stored), "")
-    return max(stored, marked)
-
-
 def _keyed(table: StoredTable, history: History, versions: DataFrame) -> DataFrame:
     name = history.surrogate_key
     if name is None:
         return versions
-    keyed = assign_surrogate_keys(versions, name, [history.start, history.key], after=_highest_key_ever(table, name))
+    keyed = assign_surrogate_keys(versions, name, [history.start, history.key], after=table.highest_serial())
     return keyed.select(name, *(column for column in keyed.columns if column != name))

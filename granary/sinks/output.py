@@ -3,8 +3,10 @@
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from granary.functions.dates import month_key
 from granary.operators.versions import History
@@ -19,6 +21,16 @@ LOAD_LOG_SCHEMA = (
     "load_timestamp timestamp_ntz"
 )
 
+# Ids are dealt to the buckets in runs of 2**9, so that those handed out at about the same time share a bucket.
+KEY_BUCKETS = 1024
+_BUCKET_RUN_BITS = 9
+
+
+def key_bucket(key: str) -> Column:
+    """The bucket, from 0, of a key of any type. Keys that are no integers are hashed."""
+    run = F.shiftright(F.col(key).cast("string").try_cast("bigint"), _BUCKET_RUN_BITS)
+    return F.pmod(F.coalesce(run, F.xxhash64(key)), F.lit(KEY_BUCKETS))
+
 
 class Output:
     """A job's output folder. Without a path it is a fresh folder inside ``spark.checkpoint.dir``."""
@@ -28,23 +40,26 @@ class Output:
         self.path = str(path or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}").rstrip("/")
 
     def table(
-        self,
-        name: str,
-        partition_by: str | None = None,
-        partition_value: Column | None = None,
-        file_format: FileFormat = PARQUET,
-        rebalance: bool = True,
+        self, name: str, partition_by: str | None = None, partition_value: Column | None = None, **layout: Any
     ) -> StoredTable:
-        """The table of that name, which need not exist yet."""
-        return StoredTable(self.spark, f"{self.path}/{name}", partition_by, partition_value, file_format, rebalance)
+        """The table of that name, which need not exist yet. ``layout`` holds further options of the table."""
+        return StoredTable(self.spark, f"{self.path}/{name}", partition_by, partition_value, **layout)
 
-    def monthly_table(self, name: str, day: str) -> StoredTable:
+    def monthly_table(self, name: str, day: str, **layout: Any) -> StoredTable:
         """A table divided by the month (yyyyMM) of a date or time column."""
-        return self.table(name, f"{day}_month", month_key(day))
+        return self.table(name, f"{day}_month", month_key(day), **layout)
+
+    def daily_table(self, name: str, moment: str, **layout: Any) -> StoredTable:
+        """A table divided by the day of a time column."""
+        return self.table(name, f"{moment}_day", F.to_date(moment), **layout)
 
     def history_table(self, name: str, history: History) -> StoredTable:
-        """A table of versions, divided as :func:`granary.sinks.merge.merge_history` expects."""
-        return self.monthly_table(name, history.end)
+        """A table of versions, divided as :func:`granary.sinks.merge.merge_history` expects.
+
+        A closed version lies in the month of its end, and a current one in its key's bucket, counted -1, -2, ...
+        """
+        part = F.when(F.col("is_current"), -1 - key_bucket(history.key)).otherwise(month_key(history.end))
+        return self.table(name, "month_or_bucket", part, serial=history.surrogate_key)
 
     def save(self, name: str, rows: DataFrame, file_format: FileFormat = PARQUET) -> DataFrame:
         """Make the rows the content of a table, and return them as read back from it."""

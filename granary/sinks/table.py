@@ -13,7 +13,7 @@ Nothing is ever deleted. A table takes one writer at a time.
 import json
 import time
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -31,6 +31,9 @@ WRITE_ID = "write_id"
 # How many of its latest load ids a table remembers.
 REMEMBERED_LOADS = 1000
 
+# A sorted table gets small Parquet pages, because a page is the least that a search for a key reads.
+_SORTED_FILE_OPTIONS = {"parquet.page.row.count.limit": 2000}
+
 PartitionValue = date | int | str | None
 
 
@@ -57,6 +60,7 @@ class _Manifest:
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     loads: dict[str, tuple[int, float]] = field(default_factory=dict)
+    highest_serial: int = 0
 
 
 def _partition_names(values: Iterable[PartitionValue]) -> set[str]:
@@ -68,7 +72,8 @@ class StoredTable:
 
     With ``partition_value`` that column is derived when rows are written and left out when they are read.
     ``rebalance`` gathers small partitions into few files and splits large ones among many tasks; a table with
-    very few partitions can do without that shuffle. For reading, the path alone is enough.
+    very few partitions can do without that shuffle. Each file is in the order of ``sort_by``, so that a scan can skip
+    to a key. The highest value of the column ``serial`` is noted as it is written. For reading, the path is enough.
     """
 
     def __init__(
@@ -79,6 +84,8 @@ class StoredTable:
         partition_value: Column | None = None,
         file_format: FileFormat = PARQUET,
         rebalance: bool = True,
+        sort_by: Sequence[str] = (),
+        serial: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
@@ -87,6 +94,8 @@ class StoredTable:
         self._partition_value = partition_value
         self._format = file_format
         self._rebalance = rebalance
+        self._sort_by = sort_by
+        self._serial = serial
         self._manifests = Folder(spark, f"{self.path}/manifests")
         self._known = _Manifest()
 
@@ -98,16 +107,30 @@ class StoredTable:
         """How many writes have been completed."""
         return self._manifest().number
 
+    def highest_serial(self) -> int:
+        """The highest serial number that was ever written, even if its row has gone since; 0 at first."""
+        return self._manifest().highest_serial
+
     def partitions(self) -> list[str]:
         """The partitions that hold rows, as text."""
         return sorted(self._manifest().folders)
 
+    def folder_counts(self) -> dict[str, int]:
+        """How many folders hold each partition."""
+        return {name: len(folders) for name, folders in self._manifest().folders.items()}
+
+    def partition_name(self) -> Column:
+        """The partition that a row belongs to, as text."""
+        if not self._partition_by:
+            return F.lit("")
+        value = F.col(self._partition_by) if self._partition_value is None else self._partition_value
+        return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows belong to."""
         if not self._partition_by:
             return [""]
-        values = self._with_partition(rows).select(self._partition_by).distinct().collect()
-        return sorted(_partition_names(value for (value,) in values))
+        return sorted(name for (name,) in rows.select(self.partition_name()).distinct().collect())
 
     def folders(self, partitions: Iterable[PartitionValue] | None = None) -> list[str]:
         """The folders that hold the table's present rows, or those of some partitions."""
@@ -140,10 +163,12 @@ class StoredTable:
         """Make the rows the table's whole content."""
         return self._write(rows, lambda stored, written: stored)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[PartitionValue] | None = None) -> Load:
-        """Empty the named partitions, by default those that the rows belong to, and add the rows."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable[PartitionValue] | None = None, load_id: str | None = None
+    ) -> Load:
+        """Empty the named partitions, by default those that the rows belong to, and :meth:`append` the rows."""
         named = None if partitions is None else _partition_names(partitions)
-        return self._write(rows, lambda stored, written: written if named is None else named)
+        return self._write(rows, lambda stored, written: written if named is None else named, load_id)
 
     def write_partition(self, rows: DataFrame, value: date | int) -> Load:
         """Make the rows, which lack the partition column, the content of one partition. Nothing is shuffled."""
@@ -151,8 +176,6 @@ class StoredTable:
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> Load:
         """Add the rows. Repeating a recent ``load_id`` adds nothing and returns what the first attempt did."""
-        if earlier := self._manifest().loads.get(load_id):
-            return Load(self.name, *earlier)
         return self._write(rows, lambda stored, written: set(), load_id)
 
     def _manifest(self) -> _Manifest:
@@ -171,23 +194,27 @@ class StoredTable:
             return rows
         return rows.withColumn(self._partition_by, self._partition_value)
 
-    def _write_files(self, rows: DataFrame, folder: str, value: PartitionValue) -> tuple[int, dict[str, str]]:
-        """Write to a fresh folder. Returns the number of rows and the folder of each partition."""
-        counter = Observation()
+    def _write_files(self, rows: DataFrame, folder: str, value: PartitionValue, written: Observation) -> dict[str, str]:
+        """Write to a fresh folder, observing ``rows`` and the highest ``serial``. Returns each partition's folder."""
+        figures = F.count("*").alias("rows"), F.max(self._serial or F.lit(0)).alias("serial")
 
-        def writer(df: DataFrame) -> DataFrameWriter:
-            return self._format.writer(df.observe(counter, F.count("*").alias("rows")))
+        def writer(df: DataFrame, *partition: str) -> DataFrameWriter:
+            observed = df.observe(written, *figures)
+            if not self._sort_by:
+                return self._format.writer(observed)
+            in_order = observed.sortWithinPartitions(*partition, *self._sort_by)
+            return self._format.writer(in_order).options(**_SORTED_FILE_OPTIONS)
 
         if self._partition_by and value is None:
             path = f"{self.path}/data/{folder}"
             divided = self._with_partition(rows)
             divided = divided.hint("rebalance", self._partition_by) if self._rebalance else divided
-            writer(divided).partitionBy(self._partition_by).save(path)
+            writer(divided, self._partition_by).partitionBy(self._partition_by).save(path)
             names = [name for name in Folder(self.spark, path).names() if "=" in name]
-            return counter.get["rows"], {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+            return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
         name, folder = ("", folder) if value is None else (str(value), f"{folder}/{self._partition_by}={value}")
         writer(rows).save(f"{self.path}/data/{folder}")
-        return counter.get["rows"], {name: folder}
+        return {name: folder}
 
     def _write(
         self,
@@ -197,20 +224,23 @@ class StoredTable:
         value: PartitionValue = None,
     ) -> Load:
         """``replaced`` picks the partitions to empty, given the stored ones and the newly written ones."""
-        started, before = time.monotonic(), self._manifest()
+        started, before, figures = time.monotonic(), self._manifest(), Observation()
+        if earlier := before.loads.get(load_id):
+            return Load(self.name, *earlier)
         number, layout = before.number + 1, (self._format.name, self._partition_by)
         if before.number and layout != (before.file_format, before.partition_by):
             raise ValueError(f"{self.path} is stored as {before.file_format}, divided by {before.partition_by}")
-        count, written = self._write_files(rows, f"{WRITE_ID}={number:06}-{uuid.uuid4().hex[:8]}", value)
+        written = self._write_files(rows, f"{WRITE_ID}={number:06}-{uuid.uuid4().hex[:8]}", value, figures)
         emptied = replaced(set(before.folders), set(written))
         folders = {name: list(kept) for name, kept in before.folders.items() if name not in emptied}
         for name, folder in written.items():
             folders.setdefault(name, []).append(folder)
         schema = (rows if value is None else rows.withColumn(self._partition_by, F.lit(value))).schema
-        load = Load(self.name, count, time.monotonic() - started, tuple(written))
+        load = Load(self.name, figures.get["rows"], time.monotonic() - started, tuple(written))
         loads = before.loads if load_id is None else {**before.loads, load_id: (load.rows, load.seconds)}
         loads = dict(list(loads.items())[-REMEMBERED_LOADS:])
-        after = _Manifest(number, *layout, schema.toNullable().jsonValue(), folders, loads)
+        highest = max(before.highest_serial, figures.get["serial"] or 0)
+        after = _Manifest(number, *layout, schema.toNullable().jsonValue(), folders, loads, highest)
         self._manifests.publish_text(f"{number:06}.json", json.dumps(asdict(after)))
         self._known = after
         return load

@@ -1,20 +1,29 @@
 """Choosing the days or files of extracts that go into a load."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.functions.columns import any_of
 from granary.functions.dates import DayRange
+from granary.functions.rules import optional
 from granary.operators.joins import known_keys, lookup
-from granary.session import checkpoint_table
+from granary.operators.reduction import KeyedBatch
+from granary.session import measured_table
 from granary.sinks.merge import compact
+from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
+from granary.sources.tables import read_table, table_folders
 
 _FILE = ["file_path", "file_size", "file_modification_time"]
 
+# A day index knows ids in runs of 2**8.
+_RUN_BITS = 8
+
 
 def load_periods(extracts: DataFrame, time_column: str, loads: int) -> list[DayRange]:
     """Cut the days that the extracts span into at most ``loads`` consecutive ranges of about equal length.
@@ -31,58 +40,105 @@ def load_periods(extracts: DataFrame, time_column: str, loads: int) -> list[DayR
     return [DayRange(first + timedelta(start), first + timedelta(end - 1)) for start, end in pairwise(borders)]
 
 
-def _with_file(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(f"_metadata.{name}" for name in _FILE))
-
-
-def _rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows in some of their files, with that file. Files older than all of these are not opened."""
-    oldest = files.agg(F.min(F.unix_micros("file_modification_time"))).first()[0]
-    recent = _with_file(rows).filter(
-        F.col("file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
-    )
-    return lookup(recent, known_keys(files, "file_path"), ["file_path"], "left_semi")
-
+@dataclass(frozen=True)
+class FileLoad:
+    """The ``rows`` of some files, each with its ``file_path``, to be added only once under the ``load_id``.
 
-def load_changed_files(rows: DataFrame, ledger: StoredTable, load: Callable[[DataFrame], None]) -> None:
-    """Hand ``load``, which must be safe to repeat, the rows of the files that are new or changed, if there are any.
-
-    ``ledger`` keeps the path, size and time of every file, so unlike a bookmark this notices rows with an old date.
+    ``rewritten`` lists those of the paths that an earlier load had with other content, if there are any.
     """
-    files = _with_file(rows).select(_FILE).distinct()
-    if ledger.exists():
-        files = checkpoint_table(files.subtract(ledger.read()))
-        if files.isEmpty():
+
+    rows: DataFrame
+    rewritten: DataFrame | None
+    load_id: str
+
+
+class SourceFiles:
+    """A source table, file by file. A file is known by its path, size and time, which takes only a listing."""
+
+    def __init__(self, spark: SparkSession, input_dir: str, name: str) -> None:
+        identity = [f"_metadata.{field}" for field in _FILE]
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        # Listed first, so that a file which arrives in between is never marked as loaded without being read.
+        self._files = listing.load(table_folders(spark, input_dir, name)).select(*identity)
+        self._rows = read_table(spark, input_dir, name).select("*", *identity)
+
+    def _rows_of(self, files: DataFrame) -> DataFrame:
+        """The rows of some files, with their file. Files older than all of these are not opened."""
+        oldest = files.agg(F.min(F.unix_micros("file_modification_time"))).first()[0]
+        is_recent = F.col("file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
+        return lookup(self._rows.filter(is_recent), known_keys(files, "file_path"), ["file_path"], "left_semi")
+
+    def _unseen(self, ledger: StoredTable) -> DataFrame | None:
+        files, count = measured_table(self._files.subtract(ledger.read().select(_FILE)), F.count("*"))
+        return files if count else None
+
+    def load_changed(self, ledger: StoredTable, load: Callable[[DataFrame], None]) -> None:
+        """Hand ``load``, which must be safe to repeat, the rows of the files that are new or changed, if there are any.
+
+        ``ledger`` keeps every file that was loaded, so unlike a bookmark this notices rows with an old date.
+        """
+        is_first = not ledger.exists()
+        if (files := self._files if is_first else self._unseen(ledger)) is not None:
+            load((self._rows if is_first else self._rows_of(files)).drop(*_FILE))
+            compact(ledger, ledger.append(files))
+
+    def load_each_once(self, ledger: StoredTable, load: Callable[[FileLoad], None]) -> None:
+        """Hand ``load`` the files that are new or changed, if there are any.
+
+        ``ledger``, divided by ``load_no``, lists a load's files before it starts, and every run first repeats the last
+        load. A load that was stopped is thus finished as it was begun, whatever files have come since.
+        """
+
+        def perform(number: int) -> None:
+            files = ledger.read([number])
+            rewritten = files.filter("is_rewritten").join(self._files, "file_path", "left_semi").select("file_path")
+            rewritten, count = measured_table(rewritten, F.count("*"))
+            load(FileLoad(self._rows_of(files).drop(*_FILE[1:]), rewritten if count else None, f"load {number}"))
+
+        if not (done := ledger.writes()):
+            ledger.write_partition(self._files.withColumn("is_rewritten", F.lit(False)), 1)
+            listed = lookup(self._rows, ledger.read().select("file_path"), ["file_path"], "left_semi")
+            load(FileLoad(listed.drop(*_FILE[1:]), None, "load 1"))
             return
-        rows = _rows_of_files(rows, files).drop(*_FILE)
-    load(rows)
-    compact(ledger, ledger.append(files))
+        perform(done)
+        if (unseen := self._unseen(ledger)) is not None:
+            known = ledger.read().select("file_path", F.lit(True).alias("is_rewritten")).distinct()
+            ledger.write_partition(lookup(unseen, known, ["file_path"]).fillna({"is_rewritten": False}), done + 1)
+            perform(done + 1)
 
 
-def load_each_file_once(rows: DataFrame, ledger: StoredTable, load: Callable[[DataFrame, str], None]) -> None:
-    """Hand ``load`` the rows of the files that it has not had, with a load id under which it must add them only once.
+class DayIndex(SourceFiles):
+    """A source table, with a stored index of the ids that occur on each day.
 
-    A file is known by its path and a checksum of its rows, so one that is merely touched is not new. ``ledger``,
-    divided by ``load_no``, lists a load's files before it starts, and every run first repeats the last load. A load
-    that was stopped is thus finished as it was begun, whatever files have come since.
+    Spark skips no Parquet data by a time without a zone, so a scan for one day would read the whole table. It does skip
+    by ids, and the index turns days into a few ranges of those. Only new and changed files are read to keep it current.
     """
 
-    def perform(number: int) -> None:
-        load(_rows_of_files(rows, ledger.read([number]).filter("is_new")).drop(*_FILE), f"{ledger.name} {number}")
+    def __init__(self, input_dir: str, name: str, time_column: str, key: str, output: Output) -> None:
+        super().__init__(output.spark, input_dir, name)
+        self.rows = self._rows.drop(*_FILE)
+        self._time_column, self._key = time_column, key
+        self._index = output.table(f"{name}_day_index")
+        self._is_current = False
 
-    checksum = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).alias("checksum")
-    if done := ledger.writes():
-        perform(done)
-        unseen = checkpoint_table(_with_file(rows).select(_FILE).subtract(ledger.read().select(_FILE)))
-        if unseen.isEmpty():
+    def update(self) -> None:
+        """Index the files that have not been yet."""
+        if self._is_current:
             return
-        loaded = ledger.read().select("file_path", "checksum", F.lit(False).alias("is_new")).distinct()
-        files = _rows_of_files(rows, unseen).groupBy(_FILE).agg(checksum)
-        files = lookup(files, loaded, ["file_path", "checksum"]).fillna({"is_new": True})
-    else:
-        files = _with_file(rows).groupBy(_FILE).agg(checksum).withColumn("is_new", F.lit(True))
-    ledger.write_partition(files, done + 1)
-    if done:
-        perform(done + 1)
-    else:
-        load(rows, f"{ledger.name} 1")
+        is_first = not self._index.exists()
+        if (files := self._files if is_first else self._unseen(self._index)) is not None:
+            day, run = F.to_date(self._time_column).alias("day"), F.shiftright(self._key, _RUN_BITS).alias("run")
+            entries = (self._rows if is_first else self._rows_of(files)).select(*_FILE, day, run).distinct()
+            compact(self._index, self._index.append(entries.unionByName(files, allowMissingColumns=True)))
+        self._is_current = True
+
+    def is_around(self, days: DayRange) -> Column:
+        """A condition that reaches the scan. It holds for the ids that occur on the days or without a time."""
+        self.update()
+        runs = KeyedBatch(self._index.read().filter(optional("day", days.holds("day"))).select("run"), ["run"])
+        ranges = (F.col(self._key).between(low << _RUN_BITS, (high + 1 << _RUN_BITS) - 1) for low, high in runs.ranges)
+        return optional(self._key, any_of(ranges))
+
+    def around(self, days: DayRange) -> DataFrame:
+        """All rows of the ids that occur on the days or without a time, and some rows of other ids."""
+        return self.rows.filter(self.is_around(days)) if days.is_bounded else self.rows

@@ -72,12 +72,23 @@ def table_path(input_dir: str, name: str) -> str:
     return f"{str(input_dir).rstrip('/')}/{name}.parquet"
 
 
+def _stored_by_a_job(spark: SparkSession, input_dir: str, name: str) -> StoredTable | None:
+    if Folder(spark, str(input_dir) or "/").has(f"{name}.parquet"):
+        return None
+    stored = StoredTable(spark, f"{input_dir}/{name}")
+    return stored if stored.exists() else None
+
+
 def read_as_stored(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """A source table with whatever columns and types it has. One that a job has stored in the folder will do too."""
-    if not Folder(spark, str(input_dir) or "/").has(f"{name}.parquet"):
-        if (stored := StoredTable(spark, f"{input_dir}/{name}")).exists():
-            return stored.read()
-    return spark.read.parquet(table_path(input_dir, name))
+    stored = _stored_by_a_job(spark, input_dir, name)
+    return stored.read() if stored else spark.read.parquet(table_path(input_dir, name))
+
+
+def table_folders(spark: SparkSession, input_dir: str, name: str) -> list[str]:
+    """The paths at or below which a source table's files lie."""
+    stored = _stored_by_a_job(spark, input_dir, name)
+    return stored.folders() if stored else [table_path(input_dir, name)]
 
 
 def table_size(spark: SparkSession, input_dir: str, name: str) -> int:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.jobs import job
-from granary.sinks.merge import compact
+from granary.sinks.merge import compact, insert_if_absent
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
 from granary.streaming.runner import StreamingRun
 
 
 def _event_table(output: Output) -> StoredTable:
-    return output.table("site_events", "event_day")
+    return output.table("site_events", "event_day", sort_by=["event_id"])
 
 
 def flat_events(deliveries: DataFrame) -> DataFrame:
@@ -25,14 +25,12 @@ def flat_events(deliveries: DataFrame) -> DataFrame:
 def store_new_events(deliveries: DataFrame, output: Output, number: int) -> None:
     """Append the events that the table does not hold yet.
 
-    Copies of an event fall on the same day, so only the increment's days are searched for them. Unlike a
-    watermark this drops no event for being late, and unlike ``dropDuplicates`` it keeps no growing state.
+    Copies of an event fall on the same day, so only the increment's days are searched for them, through a Bloom
+    filter of its ids. Unlike a watermark this drops no event for being late, and unlike ``dropDuplicates`` it keeps no
+    growing state.
     """
-    table, events = _event_table(output), flat_events(deliveries)
-    if table.exists():
-        days = table.partitions_of(deliveries.select(F.to_date("event_timestamp").alias("event_day")))
-        events = events.join(table.read(days), "event_id", "left_anti")
-    compact(table, table.append(events))
+    table = _event_table(output)
+    compact(table, insert_if_absent(table, flat_events(deliveries), ["event_id"], keys_stay_in_partition=True))
 
 
 @job

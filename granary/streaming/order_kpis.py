@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from granary.functions.dates import month_key_of
 from granary.jobs import job
 from granary.operators.dedup import last_per_key
+from granary.operators.reduction import KeyedBatch
 from granary.plans.warehouse.kpis import KPI_ORDER_COLUMNS, daily_order_figures
 from granary.plans.warehouse.model import validate_orders
-from granary.session import checkpoint
-from granary.sinks.merge import compact
+from granary.session import measured_table
+from granary.sinks.merge import compact, stored_rows_of
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
 from granary.streaming.runner import StreamingRun
@@ -29,17 +30,6 @@ def _kpi_table(output: Output) -> StoredTable:
     return output.table("live_daily_kpis")
 
 
-def tracked_orders(valid_states: DataFrame) -> DataFrame:
-    """Each order's latest ``state`` and all the ``days`` that it has been dated on, kept in Spark's state store.
-
-    There is no watermark, because a correction counts however late it comes.
-    """
-    return valid_states.groupBy("order_id").agg(
-        F.max(F.struct("extracted_at", "order_date", *KPI_ORDER_COLUMNS)).alias("state"),
-        F.collect_set(F.to_date("order_date")).alias("days"),
-    )
-
-
 def store_invalid_states(invalid_states: DataFrame, output: Output, number: int) -> None:
     """Append an increment's invalid order states, once."""
     table = output.monthly_table("rejected_order_states", "extracted_at")
@@ -50,17 +40,32 @@ def _latest_entries(journal: DataFrame) -> DataFrame:
     return last_per_key(journal, ["filed_under", "order_id"], ["extracted_at"])
 
 
-def update_daily_kpis(changed_orders: DataFrame, output: Output, number: int) -> None:
-    """Recompute the days that an increment's changed orders touch.
+def _new_entries(journal: StoredTable, valid_states: DataFrame) -> DataFrame:
+    """The latest state of each of an increment's orders, once under every day that the order has been dated on."""
+    state = ("extracted_at", "order_date", *KPI_ORDER_COLUMNS)
+    entries = valid_states.select("order_id", *state, F.to_date("order_date").alias("filed_under"))
+    if journal.exists():
+        arrived = KeyedBatch(entries, ["order_id"])
+        entries = arrived.rows.unionByName(stored_rows_of(journal, arrived))
+    orders = entries.groupBy("order_id").agg(
+        F.max(F.struct(*state)).alias("state"), F.collect_set("filed_under").alias("days")
+    )
+    return orders.select("order_id", "state.*", F.explode("days").alias("filed_under"))
+
+
+def update_daily_kpis(valid_states: DataFrame, output: Output, number: int) -> None:
+    """Recompute the days that an increment's orders are, or ever were, dated on.
 
     Exact distinct counts cannot be kept by adding, and a newer state can move an order to another day. So
     states are appended to a journal, which is compacted at times, under their own day and under the days that
     their order has left. A day's figures then follow from that day's entries alone.
+
+    The journal's files are sorted by order, and an order's past is looked up there. Nothing stays in Spark's state
+    store from one increment to the next, and so a correction needs no watermark to count, however late it comes.
     """
-    journal, kpis = output.monthly_table("order_journal", "filed_under"), _kpi_table(output)
-    entries = checkpoint(changed_orders.select("order_id", "state.*", F.explode("days").alias("filed_under")))
+    journal, kpis = output.monthly_table("order_journal", "filed_under", sort_by=["order_id"]), _kpi_table(output)
+    entries, days = measured_table(_new_entries(journal, valid_states), F.collect_set("filed_under"))
     compact(journal, journal.append(entries), _latest_entries)
-    days = entries.agg(F.collect_set("filed_under")).first()[0]
     filed = journal.read(map(month_key_of, days)).filter(F.col("filed_under").isin(days))
     latest = _latest_entries(filed)
     figures = daily_order_figures(latest.filter(F.to_date("order_date") == F.col("filed_under"))).select(*KPI_COLUMNS)
@@ -87,7 +92,7 @@ def stream_daily_kpi_upsert(
     valid, invalid = validate_orders(streams.follow(input_dir, "shop_orders", increments))
     streams.run(
         poll_seconds,
-        kpis=streams.each_increment(tracked_orders(valid), update_daily_kpis),
+        figures=streams.each_increment(valid, update_daily_kpis),
         rejects=streams.each_increment(invalid, store_invalid_states),
     )
     return _kpi_table(output).read()

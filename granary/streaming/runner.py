@@ -31,12 +31,12 @@ class StreamingRun:
         return self._output.spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
     def each_increment(self, stream: DataFrame, handle: IncrementHandler) -> DataStreamWriter:
-        """A writer that hands the new or changed rows of every increment to ``handle``."""
+        """A writer that hands the rows of every increment to ``handle``."""
 
         def write(rows: DataFrame, number: int) -> None:
             handle(rows, Output(rows.sparkSession, self._output.path), number)
 
-        return stream.writeStream.outputMode("update").foreachBatch(write)
+        return stream.writeStream.foreachBatch(write)
 
     def run(self, poll_seconds: int | None, **writers: DataStreamWriter) -> None:
         """Run the writers until all files are read or, with ``poll_seconds``, until one of them fails."""

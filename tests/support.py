@@ -1,6 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
+import re
+import tempfile
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -13,12 +17,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from granary.filesystem import Folder
 from granary.operators.schema import as_struct
+from granary.session import default_settings
 from granary.sources.tables import SCHEMAS
 
 
@@ -114,3 +119,48 @@ def final_plan(df: DataFrame) -> str:
     """Run the DataFrame and return the physical plan that adaptive execution settled on."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def _scan_counters(node: dict) -> Iterator[tuple[int, str]]:
+    """The counter of rows of each scan of a source table in a logged plan, with that table's name."""
+    if table := re.search(r"(\w+)\.parquet]", node["metadata"].get("Location", "")):
+        yield from ((one["accumulatorId"], table[1]) for one in node["metrics"] if one["name"].endswith("output rows"))
+    for child in node["children"]:
+        yield from _scan_counters(child)
+
+
+def _work_in(events: Iterable[dict]) -> Counter:
+    work, scans = Counter(), {}
+    for event in events:
+        scans.update(_scan_counters(event["sparkPlanInfo"]) if "sparkPlanInfo" in event else ())
+        if task := event.get("Task Metrics"):
+            work["read"] += task["Input Metrics"]["Records Read"]
+            work["written"] += task["Output Metrics"]["Records Written"]
+            work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            for counter in event["Task Info"]["Accumulables"]:
+                work.update({scans[counter["ID"]]: int(counter["Update"])} if counter["ID"] in scans else {})
+    return work
+
+
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Counter]:
+    """After the block: the rows that it has ``read`` and ``written``, the bytes that it has ``shuffled``, and under
+    each source table's name the rows read from that. They are taken from an event log."""
+    context, java, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        listener = java.org.apache.spark.scheduler.EventLoggingListener(
+            "events", java.scala.Option.empty(), java.java.net.URI(Path(folder).as_uri()), settings
+        )
+        listener.start()
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.addSparkListener(listener)
+        try:
+            with default_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+                yield work
+            context.listenerBus().waitUntilEmpty(60_000)
+        finally:
+            context.removeSparkListener(listener)
+            listener.stop()
+        work.update(_work_in(map(json.loads, Path(folder, "events").read_bytes().splitlines())))
+    assert work["read"]

@@ -151,6 +151,24 @@ def test_a_growing_folder_is_bulk_loaded_file_by_file(spark, tmp_path, output):
     assert loaded() == (4, 4)
 
 
+@pytest.mark.parametrize("keep_vanished", [False, True])
+def test_a_rewritten_file_adds_only_its_new_rows(spark, tmp_path, output, keep_vanished):
+    def load(amounts):
+        row = {"customer_id": 1, "product_id": 1, "quantity": 1, "status": "x", "order_date": "2025-01-31"}
+        rows = [{**row, "row_id": key, "amount": amount and Decimal(amount)} for key, amount in amounts.items()]
+        monthly_orders_bulk_load(spark, write_table(tmp_path, "orders_raw", rows), output.path, keep_vanished)
+        return output.table("monthly_orders").read().select("id", "amount")
+
+    assert_same_rows(load({1: 10, 2: None, 3: 30}), [(1, 10), (3, 30)])
+    with stopping_before("monthly_orders"):
+        load({1: 10, 2: None, 3: 30, 4: 40})
+    assert_same_rows(load({1: 10, 2: None, 3: 30, 4: 40}), [(1, 10), (3, 30), (7, 40)])
+    assert output.table("rejected_monthly_orders").read().count() == 1
+    corrected = [(3, 30), (8, 11), (9, 20)] + [(1, 10), (7, 40)] * keep_vanished
+    assert_same_rows(load({1: 11, 2: 20, 3: 30}), corrected)
+    assert output.table("rejected_monthly_orders").read().count() == keep_vanished
+
+
 def test_appends_leave_a_bounded_number_of_folders(spark, output):
     table = output.table("journal", "part")
     for number in range(30):
