@@ -1,7 +1,7 @@
 """Folder listings and small text files on any file system that the Spark session can reach."""
 
 import uuid
-from datetime import datetime, timedelta
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +13,7 @@ class Folder:
         self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
+        self._spark = spark
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
@@ -33,10 +34,24 @@ class Folder:
         """The path as Spark's readers report it, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
-    def modified_at(self, name: str) -> datetime:
-        """When a file below the folder was last changed, in UTC."""
-        status = self._files.getFileStatus(self._hadoop_path(f"{self.path}/{name}"))
-        return datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+    def walk(self) -> Iterator[tuple[str, int, int]]:
+        """The relative path, time in milliseconds and size of each file at or below the path, one at a time."""
+        unfinished = [("", self._files.listStatusIterator(self._path))]
+        while unfinished:
+            prefix, entries = unfinished[-1]
+            if not entries.hasNext():
+                unfinished.pop()
+            elif (entry := entries.next()).isDirectory():
+                folder = entry.getPath()
+                unfinished.append((f"{prefix}{folder.getName()}/", self._files.listStatusIterator(folder)))
+            else:
+                yield prefix + entry.getPath().getName(), entry.getModificationTime(), entry.getLen()
+
+    def copy_file(self, name: str, other: "Folder", other_name: str) -> None:
+        """Stream a file below the folder into a new file of another folder."""
+        source, copy = self._hadoop_path(f"{self._path}/{name}"), self._hadoop_path(other._path, other_name)
+        tools = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        tools.copy(self._files, source, other._files, copy, False, False, self._files.getConf())
 
     def is_file(self) -> bool:
         """Whether the path names a single file after all."""

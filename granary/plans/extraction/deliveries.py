@@ -47,16 +47,17 @@ def delivery_files_ingest(
     pattern: str = "*",
     first_day: date | None = None,
     last_day: date | None = None,
+    skip_hidden: bool = False,
 ) -> DataFrame:
     """Read the delivery logs of the landing area, or of a folder or ``uri``, into the typed table ``deliveries``.
 
     Files are chosen by a ``pattern`` such as ``delivery_logs_{date}.csv`` and by the date in their name.
     Files and records that cannot be used go to ``delivery_quarantine`` with the reason, and stop nothing.
-    A file that is read again replaces its rows.
+    A file that is read again replaces its rows. ``skip_hidden`` is as in ``ingest_folder``.
     """
     days, output = DayRange(first_day, last_day), Output(spark, output_dir)
     if uri:
-        files = list_files(spark, uri, pattern, days)
+        files = list_files(spark, uri, pattern, days, skip_hidden)
     else:
         files = choose_files(read_table(spark, input_dir, "landing_files"), "deliveries", pattern=pattern, days=days)
     deliveries, quarantine = output.monthly_table("deliveries", "file_date"), output.table("delivery_quarantine")

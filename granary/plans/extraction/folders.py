@@ -1,145 +1,65 @@
-"""Collecting a folder of files into the landing table."""
+"""Taking in folders of real files: into the landing table, or as the typed records of large CSV files."""
 
-import os
-import re
-from collections.abc import Iterator
-from contextlib import suppress
-from functools import reduce
-from itertools import islice
-from urllib.parse import unquote, urlsplit
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from granary.filesystem import Folder
 from granary.jobs import job
-from granary.operators.joins import known_keys, lookup, unrelated_rows
-from granary.session import checkpoint_table, measured_table, small_table
-from granary.sinks.merge import upsert
+from granary.session import small_table
+from granary.sinks.formats import JSON
+from granary.sinks.merge import compact, exchange_rows
 from granary.sinks.output import Output
-
-_LISTING = "file_path string, modified_at timestamp_ntz, size_bytes bigint"
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
-
-# The names that Spark's readers pass over too.
-_HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
-
-# What a task gathers before it hands it to Spark.
-_BATCH_ENTRIES = 10_000
-_BATCH_BYTES = 4 * 2**20
-
-# The content that one task reads, on average.
-_TASK_BYTES = 128 * 2**20
-
-
-def _modified_at(millis: Column) -> Column:
-    return F.timestamp_add("MILLISECOND", millis, F.expr(_EPOCH)).alias("modified_at")
-
-
-def _list_mounted(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """Path, time and size of all files below a mounted folder. Tasks share the subfolders of one depth at a time."""
-
-    def entries(folder: str) -> Iterator[dict]:
-        with os.scandir(os.path.join(root, folder)) as found:
-            for entry in found:
-                if _HIDDEN.fullmatch(entry.name) or not (entry.is_dir() or entry.is_file()):
-                    continue
-                # An upload may be renamed while its folder is being listed.
-                with suppress(FileNotFoundError):
-                    status = entry.stat()
-                    yield {
-                        "file_path": os.path.join(folder, entry.name),
-                        "millis": status.st_mtime_ns // 10**6,
-                        "size_bytes": status.st_size,
-                        "is_folder": entry.is_dir(),
-                    }
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (entry for batch in batches for folder in batch["file_path"].to_pylist() for entry in entries(folder))
-        while rows := list(islice(found, _BATCH_ENTRIES)):
-            yield pa.RecordBatch.from_pylist(rows)
-
-    folders, n_folders, levels = small_table(spark, [("",)], "file_path string"), 1, []
-    while n_folders:
-        listed = folders.mapInArrow(scan, "file_path string, millis bigint, size_bytes bigint, is_folder boolean")
-        level, n_folders = measured_table(listed, F.count_if("is_folder"))
-        folders = level.filter("is_folder").select("file_path").repartition(spark.sparkContext.defaultParallelism)
-        levels.append(level.filter(~F.col("is_folder")))
-    regex = getattr(spark._jvm, "org.apache.hadoop.fs.GlobPattern").compile(pattern).pattern()
-    fits = F.substring_index("file_path", "/", -1).rlike(rf"(?s)\A(?:{regex})\z")
-    files = reduce(DataFrame.union, levels).filter(fits)
-    return files.select("file_path", _modified_at(F.col("millis")), "size_bytes")
-
-
-def _changed_mounted_files(spark: SparkSession, root: str, pattern: str, stored: DataFrame | None) -> DataFrame:
-    """The files of a mounted folder that are not ``stored`` with the same time and size. No others are opened."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents, size = [], 0
-            for end, path in enumerate(batch["file_path"].to_pylist(), 1):
-                with open(os.path.join(root, path), "rb") as file:
-                    contents.append(file.read())
-                size += len(contents[-1])
-                if size >= _BATCH_BYTES or end == len(batch):
-                    columns = [*batch[end - len(contents) : end].columns, pa.array(contents, pa.binary())]
-                    yield pa.record_batch(columns, names=[*batch.schema.names, "content"])
-                    contents, size = [], 0
-
-    files = _list_mounted(spark, root, pattern)
-    if stored is not None:
-        files = files.join(stored, files.columns, "left_anti")
-    changed, total_bytes = measured_table(files, F.sum("size_bytes"))
-    tasks = max((total_bytes or 0) // _TASK_BYTES, spark.sparkContext.defaultParallelism)
-    return changed.repartition(tasks).mapInArrow(read, f"{_LISTING}, content binary")
-
-
-def _files_below(spark: SparkSession, uri: str, pattern: str) -> tuple[DataFrame, DataFrame]:
-    """The files with content, and the empty ones, which Spark lists but never reads. Times are in UTC."""
-    folder = Folder(spark, uri)
-    root = folder.full_path().rstrip("/") + "/"
-    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(uri)
-    files = found.select(
-        F.substr("path", F.lit(len(root) + 1)).alias("file_path"),
-        _modified_at(F.unix_millis("modificationTime")),
-        F.col("length").alias("size_bytes"),
-        "modificationTime",
-        "content",
-    )
-    depth = root.count("/") - 2 * ("://" in root)
-    names = [(unquote(urlsplit(path).path).split("/", depth)[-1],) for path in found.inputFiles()]
-    unread = unrelated_rows(small_table(spark, names, "file_path string"), files, ["file_path"])
-    return files, small_table(spark, [(name, folder.modified_at(name), 0) for (name,) in unread.collect()], _LISTING)
-
-
-def _changed_remote_files(spark: SparkSession, uri: str, pattern: str, stored: DataFrame | None) -> DataFrame:
-    """The new and changed files of a store that only Spark's readers reach. Its listing is held in memory."""
-    files, empty_files = _files_below(spark, uri, pattern)
-    if stored is not None:
-        empty_files = empty_files.subtract(stored)
-        changed = checkpoint_table(files.select(stored.columns).subtract(stored))
-        oldest = changed.agg(F.min(F.timestamp_diff("MILLISECOND", F.expr(_EPOCH), "modified_at"))).first()[0]
-        files = files.filter(F.col("modificationTime") >= F.timestamp_millis(F.lit(oldest).cast("bigint")))
-        files = lookup(files, known_keys(changed, "file_path"), ["file_path"], "left_semi")
-    return files.drop("modificationTime").unionByName(empty_files.withColumn("content", F.lit(b"")))
+from granary.sources.file_tree import LISTING, FileTree
+from granary.sources.files import MALFORMED, numbered_csv_records
 
 
 @job
-def ingest_folder(spark: SparkSession, uri: str, output_dir: str, pattern: str = "*") -> DataFrame:
+def ingest_folder(
+    spark: SparkSession, uri: str, output_dir: str, pattern: str = "*", skip_hidden: bool = False
+) -> DataFrame:
     """Store the new and changed files below a folder or URI in ``landing_files``, and describe that table.
 
     A file is taken if its name fits the ``pattern`` and its path is new or its size or time has changed; it replaces
-    that path's row, bytes unchanged. Names that begin with a dot or an underscore are hidden. A run is one write, so
-    one that was stopped is simply started again. ``output_dir`` can then be the input folder of every file job.
+    that path's row, bytes unchanged. ``skip_hidden`` leaves out names that begin with a dot or an underscore, or mark
+    an upload in progress. ``output_dir`` can then be the input folder of every file job.
+
+    The listing alone decides, and only the day on which a replaced file was modified is rewritten. ``landing_runs``
+    logs the finished runs. One that was stopped is simply started again, and takes the files that it had not stored.
     """
-    table = Output(spark, output_dir).monthly_table("landing_files", "modified_at")
-    stored = table.read().select("file_path", "modified_at", "size_bytes") if table.exists() else None
-    scheme, _, root = Folder(spark, uri).full_path().partition(":")
-    if scheme == "file" and os.path.isdir(root):
-        taken = _changed_mounted_files(spark, root, pattern, stored)
-    else:
-        taken = _changed_remote_files(spark, uri, pattern, stored)
-    upsert(table, taken.withColumn("run_no", F.lit(table.writes() + 1)), ["file_path"])
+    output, tree = Output(spark, output_dir), FileTree(spark, uri)
+    table = output.daily_table("landing_files", "modified_at", rebalance=not tree.is_mounted)
+    runs, listing = output.table("landing_runs"), tree.listing(pattern, skip_hidden)
+    stored = table.read().select(listing.columns) if table.exists() else small_table(spark, [], LISTING)
+    run_no = runs.writes() + 1
+    for piece in tree.pieces(listing.join(stored, listing.columns, "left_anti")):
+        replaced = stored.join(piece.listing, "file_path", "left_semi")
+        exchange_rows(table, replaced, piece.files.withColumn("run_no", F.lit(run_no)), ["file_path"])
+    taken = table.read().filter(F.col("run_no") == run_no)
+    figures = F.lit(run_no).alias("run_no"), F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes")
+    compact(runs, runs.append(taken.agg(*figures)))
     digest = F.sha2("content", 256).alias("content_sha256")
     return table.read().select("file_path", "run_no", "modified_at", "size_bytes", digest)
+
+
+@job
+def load_csv_files(
+    spark: SparkSession,
+    path: str,
+    output_dir: str,
+    columns: str,
+    table: str = "csv_records",
+    delimiter: str = ",",
+    encoding: str = "utf-8",
+) -> DataFrame:
+    """Load a CSV file, folder, glob or URI of any size into a typed ``table``, and return it as read back.
+
+    ``columns`` names the wanted ones with their types, as in ``"id bigint, note string"``. Quoted fields may hold line
+    breaks, and a large file is still shared among tasks. Every row keeps its ``file_path`` and its ``record_no`` there.
+    Records with another number of fields than their header go to ``<table>_malformed``. A missing file is an error.
+    """
+    output, seen = Output(spark, output_dir), Observation()
+    records, is_malformed = numbered_csv_records(spark, path, columns, delimiter, encoding), F.isnotnull(MALFORMED)
+    counted = records.observe(seen, F.count_if(is_malformed).alias("malformed"))
+    loaded = output.save(table, counted.filter(~is_malformed).drop(MALFORMED))
+    malformed = records.filter(is_malformed).select("file_path", "record_no", F.col(MALFORMED).alias("record"))
+    output.save(f"{table}_malformed", malformed if seen.get["malformed"] else malformed.limit(0), JSON)
+    return loaded

@@ -78,14 +78,19 @@ def user_file_intake(
     uri: str | None = None,
     delimiter: str = ",",
     encoding: str = "utf-8",
+    skip_hidden: bool = False,
 ) -> DataFrame:
     """Validate, repair and score the user files of the landing area, or of a folder or ``uri``, and judge each file.
 
     A record is clean with an id that is unique in its file, a name and a valid email, and fixed if stripping and
     lower-casing the email makes it so. Those go to ``accepted_users``. Other records, malformed ones and unusable
-    files go to ``user_quarantine`` with the reason. ``user_file_report`` scores each file as it came.
+    files go to ``user_quarantine`` with the reason. ``user_file_report`` scores each file as it came, an empty one
+    too. ``skip_hidden`` is as in ``ingest_folder``.
     """
-    landed = list_files(spark, uri) if uri else choose_files(read_table(spark, input_dir, "landing_files"), "users")
+    if uri:
+        landed = list_files(spark, uri, skip_hidden=skip_hidden)
+    else:
+        landed = choose_files(read_table(spark, input_dir, "landing_files"), "users")
     chunks = read_delimited(landed, CsvLayout(delimiter, encoding)).chunks
     files = DelimitedFiles(checkpoint_table(chunks), REQUIRED_FIELDS)
     records, is_refused = checkpoint_table(_judged_records(files)), filled("reason")

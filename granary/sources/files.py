@@ -1,4 +1,6 @@
-"""Files of one known layout, read by Spark's own readers from a path, a glob or any Hadoop URI."""
+"""Large files of a known layout, read from a path, a glob or any Hadoop URI and shared among tasks."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,22 +8,61 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from granary.functions.columns import quoted
 from granary.functions.parsing import parse_whole
-from granary.functions.text import strip
+from granary.functions.text import empty_to_null, strip
+from granary.operators.joins import broadcast_if_small, lookup
 from granary.operators.ordering import with_position
-from granary.operators.schema import as_struct, flatten_structs, require_columns
+from granary.operators.schema import MissingColumnsError, as_struct, flatten_structs, require_columns
 from granary.operators.validation import Split
 from granary.session import checkpoint
+from granary.sources.csv_ranges import RangedCsv, is_divisible, unquoted
 
 ROW_ID = "row_id"
 
-_LINE = "_malformed_line"
+# The text of a record that has another number of fields than its header; null for all other records.
+MALFORMED = "_malformed_record"
 
 
-def _require_closed_quotes(spark: SparkSession, path: str) -> None:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    files = spark.read.text(path).groupBy("_metadata.file_path").agg(F.sum(quotes).alias("quotes"))
-    if unclosed := files.filter(F.col("quotes") % 2 == 1).first():
-        raise ValueError(f"{unclosed.file_path} has an unclosed quote, which would swallow the records after it")
+def _texts_by_ranges(
+    spark: SparkSession, path: str, required: Sequence[str], optional: Sequence[str], delimiter: str, encoding: str
+) -> DataFrame:
+    """The ``_place`` and named fields of every record. A name that no file's header has is left out."""
+    files, names = RangedCsv(spark, path, delimiter, encoding), [*required, *optional]
+    places = F.array(*(F.coalesce(F.array_position("names", name), F.lit(0)).cast("int") - 1 for name in names))
+    headers = files.headers.select("file_path", F.size("names").alias("width"), places.alias("places"))
+    headers = broadcast_if_small(headers)
+    lacking = [F.when(F.col("places")[at] < 0, F.col("file_path")) for at in range(len(names))]
+    absences = headers.agg(*(F.struct(F.min(file), F.count(file) == F.count("*")) for file in lacking)).first()
+    texts = []
+    for at, (name, (lacking_file, all_lack_it)) in enumerate(zip(names, absences, strict=True)):
+        if lacking_file and name in required:
+            raise MissingColumnsError(f"{lacking_file} lacks the column {name}")
+        if name in required or not all_lack_it:
+            texts.append(empty_to_null(unquoted(F.get("fields", F.col("places")[at]))).alias(name))
+    malformed = F.when(~F.array_size("fields").eqNullSafe(F.col("width")), F.col("record")).alias(MALFORMED)
+    records = lookup(files.records, headers, ["file_path"], "inner")
+    return records.select(F.struct("file_path", "record_no").alias("_place"), malformed, *texts)
+
+
+def _texts_by_reader(
+    spark: SparkSession, path: str, required: Sequence[str], delimiter: str, encoding: str, multi_line: bool
+) -> DataFrame:
+    """The ``_place`` and all fields of every record, from Spark's reader. The files share their header."""
+    options = {"header": True, "sep": delimiter, "encoding": encoding, "escape": '"', "multiLine": multi_line}
+    headed = spark.read.options(**options).csv(path)
+    require_columns(headed, required, path)
+    if multi_line:
+        options["unescapedQuoteHandling"] = "RAISE_ERROR"
+    as_text = StructType([StructField(name, StringType()) for name in (*headed.columns, MALFORMED)])
+    reader = spark.read.schema(as_text).options(**options, enforceSchema=False, columnNameOfCorruptRecord=MALFORMED)
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    # Spark notices a wrong field count only while it parses all columns, so the parse is done once and kept.
+    return checkpoint(reader.csv(path).withColumn("_place", place))
+
+
+def _typed(field: StructField) -> Column:
+    text, data_type = quoted(field.name), field.dataType.simpleString()
+    is_whole = isinstance(field.dataType, IntegralType)
+    return (parse_whole(strip(text), data_type) if is_whole else text.try_cast(data_type)).alias(field.name)
 
 
 def read_csv(
@@ -39,38 +80,43 @@ def read_csv(
     another number of fields are rejected, and a value that does not fit its type is null. Rows get a ``row_id``
     in reading order unless the files have one.
 
-    Every line is one record, so damage never reaches beyond its line and files are split among tasks. With
-    ``multi_line``, quoted fields may hold line breaks; each file is then read by one task, and a stray quote
-    fails the job.
+    Every line is one record, so damage never reaches beyond its line. With ``multi_line``, quoted fields may hold line
+    breaks, and a stray quote fails the job. Files are split among tasks either way, unless they are in UTF-16 or
+    UTF-32.
     """
-    options = {"header": True, "sep": delimiter, "encoding": encoding, "escape": '"', "multiLine": multi_line}
     wanted = [field for field in as_struct(schema) if field.name != ROW_ID]
-    headed = spark.read.options(**options).csv(path)
-    wanted = [field for field in wanted if field.name in headed.columns or not allow_missing]
-    require_columns(headed, [field.name for field in wanted], path)
-    if multi_line:
-        _require_closed_quotes(spark, path)
-        options["unescapedQuoteHandling"] = "RAISE_ERROR"
-
-    as_text = StructType([StructField(name, StringType()) for name in (*headed.columns, _LINE)])
-    reader = spark.read.schema(as_text).options(**options, enforceSchema=False, columnNameOfCorruptRecord=_LINE)
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    # Spark notices a wrong field count only while it parses all columns, so the parse is done once and kept.
-    lines = checkpoint(reader.csv(path).withColumn("_place", place))
-
-    def typed(field: StructField) -> Column:
-        text, data_type = quoted(field.name), field.dataType.simpleString()
-        is_whole = isinstance(field.dataType, IntegralType)
-        return (parse_whole(strip(text), data_type) if is_whole else text.try_cast(data_type)).alias(field.name)
-
-    good = lines.filter(F.col(_LINE).isNull())
+    names = [field.name for field in wanted]
+    required, optional = ([], [*names, ROW_ID]) if allow_missing else (names, [ROW_ID])
+    if multi_line and is_divisible(encoding):
+        texts = _texts_by_ranges(spark, path, required, optional, delimiter, encoding)
+    else:
+        texts = _texts_by_reader(spark, path, required, delimiter, encoding, multi_line)
+    good = texts.filter(F.isnull(MALFORMED))
     numbered = good if ROW_ID in good.columns else with_position(good, ["_place"], ROW_ID)
+    present = [field for field in wanted if field.name in good.columns]
     return Split(
-        numbered.select(F.col(ROW_ID).cast("bigint"), *map(typed, wanted)),
-        lines.filter(F.col(_LINE).isNotNull()).select("_place.file_path", F.col(_LINE).alias("line")),
+        numbered.select(F.col(ROW_ID).cast("bigint"), *map(_typed, present)),
+        texts.filter(F.isnotnull(MALFORMED)).select("_place.file_path", F.col(MALFORMED).alias("line")),
     )
 
 
+def numbered_csv_records(
+    spark: SparkSession, path: str, schema: StructType | str, delimiter: str = ",", encoding: str = "utf-8"
+) -> DataFrame:
+    """Every record's ``file_path``, ``record_no`` from 1 after the header, typed columns and :data:`MALFORMED` text.
+
+    This is :func:`read_csv` with ``multi_line``, but without a numbering across files, so that no record is sorted.
+    """
+    wanted = as_struct(schema)
+    if is_divisible(encoding):
+        texts, number = _texts_by_ranges(spark, path, wanted.names, [], delimiter, encoding), F.col("_place.record_no")
+    else:
+        texts = _texts_by_reader(spark, path, wanted.names, delimiter, encoding, multi_line=True)
+        texts = with_position(texts.withColumn("_file", F.col("_place.file_path")), ["_place"], "_number", ["_file"])
+        number = F.col("_number")
+    return texts.select("_place.file_path", number.alias("record_no"), *map(_typed, wanted), MALFORMED)
+
+
 def read_json(
     spark: SparkSession, path: str, schema: StructType | str | None = None, one_per_line: bool = False
 ) -> DataFrame:

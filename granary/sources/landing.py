@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterable
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,32 +16,28 @@ from granary.functions.parsing import parse_date
 from granary.functions.rules import matches
 from granary.operators.ordering import with_position
 from granary.operators.schema import as_struct
-from granary.session import checkpoint, spread
+from granary.session import checkpoint, scratch_folder, spread
 from granary.sources import codecs
+from granary.sources.file_tree import FileTree
 
 DATE_PLACEHOLDER = "{date}"
 
 _WILDCARDS = {"*": ".*", "?": ".", DATE_PLACEHOLDER: "[0-9]{8}"}
 
 
-def list_files(spark: SparkSession, uri: str, pattern: str = "*", days: DayRange = DayRange()) -> DataFrame:
-    """The files below a folder or any Hadoop URI (``hdfs:``, ``s3a:``, ``ftp:``), as a landing table.
+def list_files(
+    spark: SparkSession, uri: str, pattern: str = "*", days: DayRange = DayRange(), skip_hidden: bool = False
+) -> DataFrame:
+    """The files below a folder or any Hadoop URI (``hdfs:``, ``s3a:``, ``ftp:``), empty ones too, as a landing table.
 
     See :func:`choose_files` for ``pattern`` and ``days``. Both are applied to the listing, so that other
-    files are never opened.
+    files are never opened. The chosen ones are read once, however often the table is.
     """
-    dates = "[0-9]" * 8
-    if days.first and days.last:
-        each_day = (days.first + timedelta(days=n) for n in range((days.last - days.first).days + 1))
-        dates = "{" + ",".join(f"{day:%Y%m%d}" for day in each_day) + "}"
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.option("pathGlobFilter", pattern.replace(DATE_PLACEHOLDER, dates)).load(uri)
-    listed = files.select(
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
-    return choose_files(listed, pattern=pattern, days=days)
+    tree, stored = FileTree(spark, uri), scratch_folder(spark)
+    for _, files in tree.pieces(choose_files(tree.listing(skip_hidden=skip_hidden), pattern=pattern, days=days)):
+        files = files.select(F.concat(F.lit(tree.root), "file_path").alias("file_path"), "modified_at", "content")
+        files.write.mode("append").parquet(stored)
+    return spark.read.schema(files.schema).parquet(stored)
 
 
 def file_name() -> Column:

@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 from granary.jobs import all_jobs
 from granary.session import default_settings, get_session
 from granary.sinks.output import Output
+from granary.sources.database import Database
 from granary.sources.tables import SCHEMAS
 from tests.awkward_tables import write_awkward_tables
 from tests.support import write_table
@@ -38,6 +40,21 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def database(spark: SparkSession, tmp_path: Path) -> Database:
+    """An in-memory Derby database inside Spark's own process; it is no server and opens no port."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
+@pytest.fixture
+def remote(spark: SparkSession, tmp_path: Path) -> str:
+    """A URI of ``tmp_path`` that only Hadoop's file systems can open."""
+    store = f"store{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./data", tmp_path.as_uri())
+    return f"viewfs://{store}/data"
+
+
 @pytest.fixture(scope="session")
 def data_sets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The input folders, by name."""
