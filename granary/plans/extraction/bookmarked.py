@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,10 @@ PAYMENT_SCHEMA = """
     payment_date timestamp_ntz, status string, updated_at timestamp_ntz"""
 
 
-def _runs_to_do(source: BookmarkedSource, earlier_runs: Sequence[datetime]) -> list[datetime | None]:
-    """The earlier runs that have not been done yet, and then one that sees everything."""
-    return [*earlier_runs[source.last_run.run_no :], None]
+def _runs_to_do(source: BookmarkedSource, earlier_runs: Sequence[datetime]) -> list[tuple[int | None, datetime | None]]:
+    """The number and moment of each run of a backfill that is still to succeed, else one further run of everything."""
+    backfill = list(enumerate([*earlier_runs, None], 1)) if earlier_runs else []
+    return backfill[source.last_success.run_no :] or [(None, None)]
 
 
 def _runs_first(landed: DataFrame) -> DataFrame:
@@ -44,16 +46,16 @@ def bookmark_orders_extract(
     """Land the orders created after the stored bookmark, first as the source stood at each of ``earlier_runs``.
 
     Cancelled orders are not taken, and neither is an order that arrives stamped at or before the bookmark.
-    Returns ``landed_orders``; ``bookmarks/orders`` logs each run's rows with its old and new bookmark.
+    Returns ``landed_orders``; ``bookmarks/orders`` logs each run's rows with its old and new bookmark, or its error.
     """
     source = BookmarkedSource(Output(spark, output_dir), "orders", "created_at")
-    states = read_table(spark, input_dir, "shop_orders").drop("payment_method", "shipping_address")
-    for moment in _runs_to_do(source, earlier_runs):
-        visible = states.filter(in_window("extracted_at", None, moment))
-        is_new = source.is_new()
-        orders = latest_orders_where(visible, is_new) if source.bookmark else latest_states(visible, "order_id")
-        taken = orders.filter(F.col("status") != "cancelled").drop("status", "extracted_at")
-        source.extract(taken.withColumn("total_amount", money("total_amount")))
+    for number, moment in _runs_to_do(source, earlier_runs):
+        with source.attempt(number) as run_no:
+            states = read_table(spark, input_dir, "shop_orders").drop("payment_method", "shipping_address")
+            visible, is_new = states.filter(in_window("extracted_at", None, moment)), source.is_new()
+            orders = latest_orders_where(visible, is_new) if source.bookmark else latest_states(visible, "order_id")
+            taken = orders.filter(F.col("status") != "cancelled").drop("status", "extracted_at")
+            source.extract(run_no, taken.withColumn("total_amount", money("total_amount")))
     return _runs_first(source.landing.read())
 
 
@@ -83,9 +85,14 @@ def bookmark_payments_extract(
     single run that a scheduler starts.
     """
     source = BookmarkedSource(Output(spark, output_dir), "payments", "updated_at")
-    payments = typed_payments(read_payloads(spark, input_dir, "payments"))
-    if earlier_runs:
-        payments = checkpoint_table(payments)
-    for moment in _runs_to_do(source, earlier_runs):
-        source.extract(payments.filter(in_window("extraction_date", None, moment)).drop("extraction_date"))
+
+    @cache
+    def payments() -> DataFrame:
+        typed = typed_payments(read_payloads(spark, input_dir, "payments"))
+        return checkpoint_table(typed) if earlier_runs else typed
+
+    for number, moment in _runs_to_do(source, earlier_runs):
+        with source.attempt(number) as run_no:
+            visible = payments().filter(in_window("extraction_date", None, moment))
+            source.extract(run_no, visible.drop("extraction_date"))
     return _runs_first(source.landing.read())

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -16,14 +17,15 @@ from granary.jobs import job
 from granary.operators.combine import union_by_name
 from granary.session import run_together, small_table
 from granary.sinks.output import Output
-from granary.sinks.reconcile import ReconciliationError, reconcile
-from granary.sources.bookmarks import BookmarkedSource
-from granary.sources.database import bound_query, extract
-from granary.sources.fallible import SOURCE_ERRORS
+from granary.sources.bookmarks import RUN_ERRORS, BookmarkedSource, RunLog, error_summary
+from granary.sources.database import Database, as_database, bound_query, extract
 from granary.sources.tables import read_as_stored
 
 logger = logging.getLogger(__name__)
 
+# A database, or a function that opens a table by its name.
+Tables = Database | Callable[[str], DataFrame]
+
 
 @dataclass(frozen=True)
 class TableSource:
@@ -74,43 +76,58 @@ def _chosen_columns(source: TableSource, table: DataFrame) -> list[str]:
 
 
 def _extract_table(
-    source: TableSource, read: Callable[[str], DataFrame], output: Output, start: datetime | None, end: datetime | None
+    source: TableSource,
+    tables: Tables,
+    output: Output,
+    start: datetime | None,
+    end: datetime | None,
+    run_no: int | None,
 ) -> tuple:
     """One row of the report."""
     marked = BookmarkedSource(output, source.name, source.time_column)
-    run_no, before = None if start else marked.last_run.run_no + 1, marked.bookmark
+    before = marked.bookmark
     try:
-        in_time = filled(source.time_column) & in_window(source.time_column, start, end, closed="both")
-        rows = extract(read(source.name), condition=source.condition).filter(in_time)
-        columns = _chosen_columns(source, rows)
-        if start:
-            records = output.save(f"window_{source.name}", rows.select(columns)).count()
-        else:
-            records = marked.extract(rows, columns).rows_taken
-            reconcile(marked.landing.read([run_no]), records, allow_empty=True)
-    except (*SOURCE_ERRORS, ReconciliationError) as error:
+        with nullcontext() if start else marked.attempt(run_no) as run_no:
+            if isinstance(tables, Database):
+                table = tables.window(output.spark, source.name, source.time_column, start or before, end)
+            else:
+                table = tables(source.name)
+            in_time = filled(source.time_column) & in_window(source.time_column, start, end, closed="both")
+            rows = extract(table, condition=source.condition).filter(in_time)
+            columns = _chosen_columns(source, rows)
+            if start:
+                records = output.save(f"window_{source.name}", rows.select(columns)).count()
+            else:
+                records = marked.extract(run_no, rows, columns, read_back=True).rows_taken
+    except RUN_ERRORS as error:
         logger.warning("The source %s failed: %s", source.name, error)
-        return run_no, source.name, None, before, marked.bookmark, str(error).partition("\n")[0]
+        return run_no, source.name, None, before, before, error_summary(error)
     return run_no, source.name, records, before, marked.bookmark, None
 
 
 def extract_tables(
-    read: Callable[[str], DataFrame],
+    tables: Tables,
     output: Output,
     sources: Sequence[TableSource],
     start: datetime | None = None,
     end: datetime | None = None,
+    run_no: int | None = None,
 ) -> DataFrame:
-    """Perform one run over the sources side by side, and report on each. ``read`` opens a table by its name.
+    """Perform one run over the sources side by side, and report on each.
 
-    Each source's rows after its bookmark and up to ``end`` go to ``landed_<name>``. With a ``start``, that window,
-    both ends included, goes to ``window_<name>`` instead and no bookmark moves. A row without a time is never taken.
-    A source that fails has an ``error`` and no count, and does not stop the others.
+    Each source's rows after its bookmark and up to ``end`` go to ``landed_<name>``, under ``run_no`` or else the
+    source's next number. With a ``start``, that window, both ends included, goes to ``window_<name>`` instead and no
+    bookmark moves. A row without a time is never taken. A source that fails has an ``error`` and no count, in its log
+    too, and does not stop the others.
     """
-    runs = (partial(_extract_table, source, read, output, start, end) for source in sources)
+    runs = (partial(_extract_table, source, tables, output, start, end, run_no) for source in sources)
     return small_table(output.spark, run_together(output.spark, *runs), REPORT_SCHEMA)
 
 
+def _tables(spark: SparkSession, input_dir: str, database: Database | str | None) -> Tables:
+    return as_database(database) if database else partial(read_as_stored, spark, input_dir)
+
+
 @job
 def extract_new_rows(
     spark: SparkSession,
@@ -122,10 +139,14 @@ def extract_new_rows(
     condition: str | None = None,
     start: datetime | None = None,
     end: datetime | None = None,
+    database: Database | str | None = None,
 ) -> DataFrame:
-    """Extract any table's rows after its stored bookmark, or those from ``start`` through ``end``."""
+    """Extract any table's rows after its stored bookmark, or those from ``start`` through ``end``.
+
+    The table comes from the input folder, or from a ``database`` (a JDBC URL will do), which sends only those rows.
+    """
     source, output = TableSource(table, time_column, columns, condition), Output(spark, output_dir)
-    return extract_tables(partial(read_as_stored, spark, input_dir), output, [source], start, end)
+    return extract_tables(_tables(spark, input_dir, database), output, [source], start, end)
 
 
 @job
@@ -135,19 +156,20 @@ def configured_sources_extract(
     output_dir: str | None = None,
     sources: Sequence[TableSource] = SHOP_SOURCES,
     run_ends: Sequence[datetime] = QUARTER_ENDS,
+    database: Database | str | None = None,
 ) -> DataFrame:
     """Extract a list of tables up to each of ``run_ends``, each by its own bookmark, and report on every run.
 
-    Runs that a source has done already are not repeated. A run that failed is reported without ``records``.
+    The tables come from the input folder, or from a ``database``. A run that failed is reported without ``records``,
+    and the source's next run takes its rows. Starting the job again attempts the runs after each source's last success.
     """
-    output, read, reports = Output(spark, output_dir), partial(read_as_stored, spark, input_dir), []
-    logs = {source.name: BookmarkedSource(output, source.name, source.time_column).log for source in sources}
-    for done, end in enumerate(run_ends):
-        due = [source for source in sources if logs[source.name].writes() <= done]
-        failed = extract_tables(read, output, due, end=end).filter(filled("error"))
-        reports.append(failed.drop("error").withColumn("run_no", F.lit(done + 1)))
-    reports += [log.read().withColumnRenamed("rows_taken", "records") for log in logs.values() if log.exists()]
-    return union_by_name(reports)
+    output, tables = Output(spark, output_dir), _tables(spark, input_dir, database)
+    done = {source.name: RunLog(output, source.name).last_success.run_no for source in sources}
+    for run_no, end in enumerate(run_ends, 1):
+        due = [source for source in sources if done[source.name] < run_no]
+        extract_tables(tables, output, due, end=end, run_no=run_no)
+    runs = union_by_name(RunLog(output, source.name).outcomes() for source in sources)
+    return runs.select("run_no", "source_name", F.col("rows_taken").alias("records"), "old_bookmark", "new_bookmark")
 
 
 @job

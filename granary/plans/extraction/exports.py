@@ -14,7 +14,7 @@ from granary.session import run_together
 from granary.sinks.formats import CSV, JSON, FileFormat
 from granary.sinks.output import RUN_DATE, Output
 from granary.sinks.reconcile import reconcile
-from granary.sources.database import Database, extract
+from granary.sources.database import Database, as_database, extract
 from granary.sources.tables import read_table
 
 CHECKED_REVIEW_COLUMNS = ("feedback_id", "customer_id", "rating", "comment_text", "feedback_date", "verified_purchase")
@@ -44,8 +44,7 @@ def database_customers_export(
     The table comes from the input folder, or from a ``database`` (a JDBC URL will do), which is then read over
     several connections divided by ``split_by``. The job fails if the export is empty or has lost a row.
     """
-    database = Database(database) if isinstance(database, str) else database
-    source = database.table(spark, table, split_by) if database else read_table(spark, input_dir, table)
+    source = as_database(database).table(spark, table, split_by) if database else read_table(spark, input_dir, table)
     export = Output(spark, output_dir).dated_table("customers_export", CSV)
     load = export.write_partition(for_any_csv_reader(extract(source, columns, condition)), run_date)
     written = export.read([run_date]).drop(RUN_DATE)

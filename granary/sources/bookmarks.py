@@ -1,6 +1,7 @@
 """Incremental extraction guided by a stored high-water mark."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import astuple, dataclass
 from datetime import datetime
 
@@ -8,54 +9,110 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from granary.functions.dates import in_window
+from granary.operators.dedup import first_per_key
 from granary.session import small_table
+from granary.sinks.merge import compact
 from granary.sinks.output import Output
+from granary.sinks.reconcile import ReconciliationError, reconcile
+from granary.sources.fallible import SOURCE_ERRORS
 
-RUN_SCHEMA = "source_name string, run_no int, rows_taken bigint, old_bookmark timestamp_ntz, new_bookmark timestamp_ntz"
+RUN_SCHEMA = """
+    source_name string, run_no int, rows_taken bigint, old_bookmark timestamp_ntz, new_bookmark timestamp_ntz,
+    error string"""
+
+RUN_ERRORS = (*SOURCE_ERRORS, ReconciliationError)
 
 
 @dataclass(frozen=True)
 class Run:
-    """One finished extraction."""
+    """One attempt at an extraction. If it failed it has an ``error``, no count and the bookmark that it found."""
 
     source_name: str
-    run_no: int = 0
-    rows_taken: int = 0
+    run_no: int | None = 0
+    rows_taken: int | None = 0
     old_bookmark: datetime | None = None
     new_bookmark: datetime | None = None
+    error: str | None = None
+
+
+def error_summary(error: Exception) -> str:
+    """The first line of an error, or of the Java exception behind it."""
+    cause = getattr(error, "java_exception", None)
+    return (str(error) if cause is None else cause.toString()).strip().partition("\n")[0] or type(error).__name__
 
 
-class BookmarkedSource:
-    """A source whose new rows are landed run after run.
+class RunLog:
+    """Every attempted run of one source, failures included. The last run that succeeded holds the bookmark.
 
-    The bookmark is the greatest time taken so far, not the clock, and it lives in the source's run log. A
-    run first writes its rows under its number and then logs itself, which moves the bookmark. If it stops in
-    between, the next run has the same number and bookmark and replaces those rows.
+    A run first writes its rows and then logs itself. If it is stopped in between, nothing is logged, and the next run
+    has the same number and bookmark.
     """
 
-    def __init__(self, output: Output, name: str, time_column: str) -> None:
+    def __init__(self, output: Output, name: str) -> None:
         self.name = name
-        self.time_column = time_column
-        self.landing = output.table(f"landed_{name}", "run_no")
         self.log = output.table(f"bookmarks/{name}")
-        self.last_run = Run(*self.log.read().orderBy(F.desc("run_no")).first()) if self.log.exists() else Run(name)
+        self.last_success, self._last_run_no = Run(name), 0
+        if self.log.exists():
+            latest = F.max_by(F.struct("*"), F.when(F.isnull("error"), F.col("run_no")))
+            success, self._last_run_no = self.log.read().agg(latest, F.max("run_no")).first()
+            self.last_success = Run(*success) if success else Run(name)
 
     @property
     def bookmark(self) -> datetime | None:
-        """The greatest time taken so far."""
-        return self.last_run.new_bookmark
+        """How far the source has been taken."""
+        return self.last_success.new_bookmark
+
+    def outcomes(self) -> DataFrame:
+        """One row per run: its attempt that succeeded, else one that failed."""
+        return first_per_key(self.log.read(), ["run_no"], ["error"])
+
+    @contextmanager
+    def attempt(self, run_no: int | None = None) -> Iterator[int]:
+        """Give a run its number, by default the next, and log it if it fails. A failed run may be tried again."""
+        run_no = run_no or self._last_run_no + 1
+        if run_no <= self.last_success.run_no:
+            raise ValueError(f"{self.name} has already done run {self.last_success.run_no}")
+        try:
+            yield run_no
+        except RUN_ERRORS as error:
+            self._append(Run(self.name, run_no, None, self.bookmark, self.bookmark, error_summary(error)))
+            raise
+
+    def succeed(self, run_no: int, rows_taken: int, new_bookmark: datetime | None) -> Run:
+        """Log a run whose rows are written. This moves the bookmark, if the run gives one."""
+        run = Run(self.name, run_no, rows_taken, self.bookmark, new_bookmark or self.bookmark)
+        self._append(run)
+        self.last_success = run
+        return run
+
+    def _append(self, run: Run) -> None:
+        compact(self.log, self.log.append(small_table(self.log.spark, [astuple(run)], RUN_SCHEMA)))
+        self._last_run_no = max(self._last_run_no, run.run_no)
+
+
+class BookmarkedSource(RunLog):
+    """A source whose new rows are landed run after run. The bookmark is the greatest time taken, not the clock."""
+
+    def __init__(self, output: Output, name: str, time_column: str) -> None:
+        super().__init__(output, name)
+        self.time_column = time_column
+        self.landing = output.table(f"landed_{name}", "run_no")
 
     def is_new(self) -> Column:
         """Whether a row is stamped strictly after the bookmark. While there is none, every row is new."""
         return in_window(self.time_column, self.bookmark, None, closed="neither")
 
-    def extract(self, rows: DataFrame, columns: Sequence[str] = ("*",)) -> Run:
-        """Land the new rows, or some of their columns, as the next run, and only then move the bookmark."""
-        run_no, taken = self.last_run.run_no + 1, Observation()
-        latest = F.max(self.time_column).cast("timestamp_ntz").cast("string").alias("latest")
+    def extract(self, run_no: int, rows: DataFrame, columns: Sequence[str] = ("*",), read_back: bool = False) -> Run:
+        """Within an :meth:`attempt`, land the new rows or some of their columns, and only then move the bookmark.
+
+        Rows that an unfinished run has landed go, because this run takes them again.
+        """
+        unfinished = {int(name) for name in self.landing.partitions() if int(name) > self.last_success.run_no}
+        if unfinished - {run_no}:
+            self.landing.replace_partitions(self.landing.read([]), unfinished)
+        taken, latest = Observation(), F.max(self.time_column).cast("timestamp_ntz").cast("string").alias("latest")
         load = self.landing.write_partition(rows.filter(self.is_new()).observe(taken, latest).select(*columns), run_no)
-        newest = load.rows and taken.get["latest"] and datetime.fromisoformat(taken.get["latest"])
-        run = Run(self.name, run_no, load.rows, self.bookmark, newest or self.bookmark)
-        self.log.append(small_table(rows.sparkSession, [astuple(run)], RUN_SCHEMA))
-        self.last_run = run
-        return run
+        if read_back:
+            reconcile(self.landing.read([run_no]), load.rows, allow_empty=True)
+        newest = taken.get["latest"] if load.rows else None
+        return self.succeed(run_no, load.rows, newest and datetime.fromisoformat(newest))

@@ -1,16 +1,24 @@
 """Relational databases over JDBC. The database's JDBC jar must be on Spark's class path."""
 
+import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from granary.sources.fallible import SOURCE_ERRORS
+from granary.sources.key_splits import quantile_conditions, sql_literal
+
 FETCH_ROWS = 10_000
 INSERT_ROWS = 10_000
 
+# The type of a text key in a table made here. Not every database can compare or index text of unlimited length.
+TEXT_KEY_TYPE = "VARCHAR(450)"
+
 
 def bound_query(
     spark: SparkSession, text: str, tables: Mapping[str, DataFrame], values: Mapping[str, Any]
@@ -46,22 +54,34 @@ class Database:
         return self._reader(spark).option("query", sql).load()
 
     def table(
-        self, spark: SparkSession, name: str, split_by: str | None = None, connections: int = 8
+        self, spark: SparkSession, name: str, split_by: str | None = None, connections: int = 8, where: str = "1 = 1"
     ) -> DataFrame:
         """A table. Spark sends the columns and filters that are later applied to it on to the database.
 
-        With ``split_by``, a number or time column written as in the database's SQL, the range of that
-        column is divided among several connections. Each row falls in exactly one part, nulls included.
+        With ``split_by``, a number, date or time, the rows are divided among several connections at the quantiles of
+        that column. Each row falls in exactly one part, nulls included. ``where``, in the database's SQL, limits the
+        rows before they are divided.
         """
-        reader = self._reader(spark).option("dbtable", name)
+        parts = [where]
         if split_by:
-            bounds = f"SELECT MIN({split_by}) AS lowest, MAX({split_by}) AS highest FROM {name}"
-            lowest, highest = self.query(spark, bounds).first()
-            if lowest is not None:
-                reader = reader.options(
-                    partitionColumn=split_by, lowerBound=lowest, upperBound=highest, numPartitions=connections
-                )
-        return reader.load()
+            column = self._quoted(spark, split_by) if split_by in self.table(spark, name).columns else split_by
+            parts = quantile_conditions(lambda sql: self.query(spark, sql).collect(), name, column, connections, where)
+        return self._reader(spark).jdbc(self.url, name, predicates=parts)
+
+    def window(
+        self,
+        spark: SparkSession,
+        name: str,
+        time_column: str,
+        start: datetime | None,
+        end: datetime | None,
+        connections: int = 8,
+    ) -> DataFrame:
+        """A table's rows from ``start`` through ``end``, divided by time. Without a start, those with null too."""
+        time = self._quoted(spark, time_column)
+        until = f"{time} <= {sql_literal(end)}" if end else "1 = 1"
+        where = f"{time} >= {sql_literal(start)} AND {until}" if start else f"{time} IS NULL OR {until}"
+        return self.table(spark, name, time_column, connections, where)
 
     def sql(
         self,
@@ -77,15 +97,75 @@ class Database:
 
     def write(self, rows: DataFrame, name: str, truncate: bool = False, connections: int = 8) -> None:
         """Bulk-insert rows. With ``truncate`` the table is emptied first, as a staging table is."""
-        options = {"batchsize": INSERT_ROWS, "numPartitions": connections, "truncate": True, **self.properties}
-        writer = rows.write.format("jdbc").options(**options, url=self.url, dbtable=name)
-        writer.mode("overwrite" if truncate else "append").save()
+        self._writer(rows, name, connections).option("truncate", True).save(mode="overwrite" if truncate else "append")
+
+    def upsert(
+        self, rows: DataFrame, name: str, keys: Sequence[str], kept: Sequence[str] = (), connections: int = 8
+    ) -> None:
+        """Insert the rows of new keys and update the others, but for the columns ``kept``. A missing table is made.
+
+        The rows, one per key, are bulk-inserted into a staging table that lasts only for this call. One standard
+        ``MERGE`` then changes the table all at once or not at all, so a call that failed can be repeated.
+        """
+        spark, stage = rows.sparkSession, f"STAGE_{uuid.uuid4().hex[:24].upper()}"
+        columns = {column: self._quoted(spark, column) for column in rows.columns}
+        same_key = " AND ".join(f"t.{columns[key]} = s.{columns[key]}" for key in keys)
+        updates = ", ".join(f"{text} = s.{text}" for column, text in columns.items() if column not in (*keys, *kept))
+        merge = (
+            f"MERGE INTO {name} t USING {stage} s ON ({same_key})"
+            + f" WHEN MATCHED THEN UPDATE SET {updates}" * bool(updates)
+            + f" WHEN NOT MATCHED THEN INSERT ({', '.join(columns.values())})"
+            + f" VALUES ({', '.join(f's.{text}' for text in columns.values())})"
+        )
+        if not self._has_table(spark, name):
+            self._create(rows, name, keys)
+        self._create(rows, stage, keys)
+        try:
+            self.write(rows, stage, connections=connections)
+            self.execute(spark, merge)
+        finally:
+            self.execute(spark, f"DROP TABLE {stage}")
+
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run and commit a statement that returns no rows, in a database that the session has read or written."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().execute(statement)
+
+    def _has_table(self, spark: SparkSession, name: str) -> bool:
+        try:
+            return bool(self.table(spark, name).columns)
+        except SOURCE_ERRORS:
+            return False
+
+    def _create(self, rows: DataFrame, name: str, keys: Sequence[str]) -> None:
+        """Make an empty table for the rows. Its unique index also stops a repeated task from staging a row twice."""
+        spark, writer = rows.sparkSession, self._writer(rows.limit(0), name, 1)
+        if texts := [f"`{key}` {TEXT_KEY_TYPE}" for key in keys if dict(rows.dtypes)[key] == "string"]:
+            writer = writer.option("createTableColumnTypes", ", ".join(texts))
+        writer.save()
+        key_list = ", ".join(self._quoted(spark, key) for key in keys)
+        self.execute(spark, f"CREATE UNIQUE INDEX KEY_{uuid.uuid4().hex[:24].upper()} ON {name} ({key_list})")
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(column)
+
+    def _writer(self, rows: DataFrame, name: str, connections: int) -> DataFrameWriter:
+        options = {"batchsize": INSERT_ROWS, "numPartitions": connections, **self.properties}
+        return rows.write.format("jdbc").options(**options, url=self.url, dbtable=name)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"fetchsize": FETCH_ROWS, "preferTimestampNTZ": True, **self.properties}
         return spark.read.format("jdbc").options(**options, url=self.url)
 
 
+def as_database(database: Database | str) -> Database:
+    """The database itself, or that of a JDBC URL."""
+    return Database(database) if isinstance(database, str) else database
+
+
 def extract(
     table: DataFrame,
     columns: Sequence[str] | None = None,

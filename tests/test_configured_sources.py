@@ -7,12 +7,21 @@ from functools import partial
 
 import pytest
 
-from granary.plans.extraction.configured import TableSource, extract_tables, sql_parameter_extract
+from granary.plans.extraction import configured
+from granary.plans.extraction.bookmarked import extract_new_orders
+from granary.plans.extraction.configured import (
+    TableSource,
+    configured_sources_extract,
+    extract_tables,
+    sql_parameter_extract,
+)
 from granary.plans.extraction.files import csv_glob_union
 from granary.plans.extraction.folders import ingest_folder
 from granary.plans.quality.intake import user_file_intake
-from granary.session import default_settings
+from granary.session import checkpoint_table, default_settings, small_table
 from granary.sinks.output import Output
+from granary.sources import file_tree
+from granary.sources.landing import list_files
 from granary.sources.tables import read_as_stored
 from tests.support import assert_same_rows, order, stopping_before, write_table
 
@@ -44,24 +53,92 @@ def test_a_folder_is_collected_run_by_run_and_feeds_the_file_jobs(spark, tmp_pat
     assert_same_rows(csv_glob_union(spark, output.path).select("user_id"), [("1",), ("3",)])
 
 
+@pytest.mark.parametrize("skip_hidden", [False, True])
 @pytest.mark.parametrize("mounted", [True, False], ids=["listed by tasks", "remote"])
-def test_all_fitting_files_are_collected_at_any_depth(spark, tmp_path, output, monkeypatch, mounted):
-    folder, uri = tmp_path / "in", "viewfs://landing/in"
-    wanted = {"0.csv": b"", "a/b/c/d/1.tsv": b"", "a/2.csv": b"\xff" * 5 * 2**20, "_day=1/3 %.csv": b"x"}
-    others = dict.fromkeys([".4.csv", "_5.csv", "_a/6.csv", "b._COPYING_/7.csv", "a/8.csv.txt"], b"x")
-    for name, content in (wanted | others).items():
+def test_all_fitting_files_are_collected_at_any_depth(
+    spark, tmp_path, remote, output, monkeypatch, mounted, skip_hidden
+):
+    folder = tmp_path / "in"
+    wanted = {"0.csv": b"", "a/b/c/d/1.tsv": b"", "a/2.csv": b"\xff" * 5 * 2**20, "_day=1/3 %[*]{?.csv": b"x"}
+    hidden = {".4.csv": b"4", "_5.csv": b"5", "_a/6.csv": b"6", "b._COPYING_/7.csv": b"7", "a/8.csv._COPYING_": b"8"}
+    for name, content in (wanted | hidden | {"a/9.csv.txt": b"x"}).items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content)
         os.utime(folder / name, ns=(0, 60_123_456_789))
-    if mounted:
-        uri = str(folder)
-        monkeypatch.setattr(type(spark.range(0)), "inputFiles", lambda _: pytest.fail("All names were collected"))
-    else:
-        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landing.link./in", folder.as_uri())
-    time = datetime(1970, 1, 1, 0, 1, 0, 123_000)
-    expected = [(name, 1, time, len(content), hashlib.sha256(content).hexdigest()) for name, content in wanted.items()]
+
+    def at_most_three_rows(spark, rows, schema):
+        assert len(rows) <= 3
+        return small_table(spark, rows, schema)
+
+    monkeypatch.setattr(file_tree, "PIECE_FILES", 3)
+    monkeypatch.setattr(file_tree, "small_table", at_most_three_rows)
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", lambda _: pytest.fail("All names were collected"))
+    uri, time = str(folder) if mounted else f"{remote}/in", datetime(1970, 1, 1, 0, 1, 0, 123_000)
+    taken = wanted if skip_hidden else wanted | hidden
+    expected = [(name, 1, time, len(content), hashlib.sha256(content).hexdigest()) for name, content in taken.items()]
+    with stopping_before("landing_runs"):
+        ingest_folder(spark, uri, output.path, "*.{csv,tsv,_COPYING_}", skip_hidden)
+    assert_same_rows(ingest_folder(spark, uri, output.path, "*.{csv,tsv,_COPYING_}", skip_hidden), expected)
+    assert_same_rows(output.table("landing_runs").read(), [(1, len(taken), sum(map(len, taken.values())))])
+
+
+def test_a_changed_file_rewrites_only_the_day_of_its_former_row(spark, tmp_path, output):
+    def put(name, day):
+        (tmp_path / "in" / name).write_text(f"{name} {day}")
+        os.utime(tmp_path / "in" / name, (day * 86_400,) * 2)
+
+    (tmp_path / "in").mkdir()
+    for number in range(10):
+        put(str(number), number // 2)
+    ingest_folder(spark, str(tmp_path / "in"), output.path)
+    before = set(output.table("landing_files").folders())
+    put("0", 4)
+    stored = ingest_folder(spark, str(tmp_path / "in"), output.path)
+    assert_same_rows(stored.select("file_path", "run_no"), [(str(number), 1 + (number == 0)) for number in range(10)])
+    assert len(before) == 5 and len(before - set(output.table("landing_files").folders())) == 1
+
+
+@pytest.mark.parametrize("mounted", [True, False], ids=["mounted", "remote"])
+def test_a_file_that_goes_after_it_was_listed_costs_only_itself(spark, tmp_path, remote, mounted):
+    for name in ("stays", "upload", "upload._COPYING_"):
+        (tmp_path / name).write_text(name)
+    root = str(tmp_path) if mounted else remote
+    tree = file_tree.FileTree(spark, root)
+    listing = checkpoint_table(tree.listing())
+    for name in ("upload", "upload._COPYING_"):
+        (tmp_path / name).rename(tmp_path / f"{name}.done")
+    (piece,) = tree.pieces(listing)
+    assert_same_rows(piece.files.select("file_path", "content"), [("stays", b"stays")])
+    assert_same_rows(list_files(spark, f"{root}/stays").select("content"), [(b"stays",)])
+    with pytest.raises(Exception, match="FileNotFound"):
+        file_tree.FileTree(spark, f"{root}/absent")
+
+
+def test_a_source_that_fails_once_has_each_run_once(spark, tmp_path, output, monkeypatch):
+    folder = write_table(tmp_path, "shop_orders", [order(day, day=day, seen=9) for day in (1, 2, 3, 4)])
+    first, second, third, fourth = ends = [datetime(2025, 1, day) for day in (1, 2, 3, 4)]
+    folders = iter(["absent", folder, folder, "absent", folder])
+    monkeypatch.setattr(configured, "read_as_stored", lambda spark, _, name: read_as_stored(spark, next(folders), name))
+
+    def report():
+        sources = [TableSource("shop_orders", "created_at")]
+        return configured_sources_extract(spark, folder, output.path, sources, ends).drop("source_name")
+
+    runs = [(1, None, None, None), (2, 2, None, second), (3, 1, second, third)]
+    assert_same_rows(report(), [*runs, (4, None, third, third)])
     for _ in range(2):
-        assert_same_rows(ingest_folder(spark, uri, output.path, "*.{csv,tsv}"), expected)
+        assert_same_rows(report(), [*runs, (4, 1, third, fourth)])
+    attempts = output.table("bookmarks/shop_orders").read().selectExpr("run_no", "contains(error, 'PATH_NOT_FOUND')")
+    assert_same_rows(attempts, [(1, True), (2, None), (3, None), (4, True), (4, None)])
+
+
+def test_rows_of_a_stopped_run_are_not_doubled_after_a_failed_one(spark, tmp_path, output):
+    folder = write_table(tmp_path, "shop_orders", [order(1, day=1, seen=1)])
+    with stopping_before("orders"):
+        extract_new_orders(spark, folder, output.path)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        extract_new_orders(spark, str(tmp_path / "absent"), output.path)
+    assert_same_rows(extract_new_orders(spark, folder, output.path).select("run_no", "order_id"), [(2, 1)])
 
 
 def test_each_table_keeps_its_own_bookmark_whatever_happens_to_the_others(spark, tmp_path, output, caplog):
@@ -99,18 +176,21 @@ def test_bound_values_are_only_data(spark, tmp_path):
         sql_parameter_extract(spark, folder, sql, ["shop_orders"], {"status": "x"})
 
 
-def test_user_files_are_taken_in_from_a_folder(spark, tmp_path, output):
+@pytest.mark.parametrize("mounted", [True, False], ids=["mounted", "remote"])
+def test_user_files_are_taken_in_from_a_folder(spark, tmp_path, remote, output, mounted):
     files = {
         "a.csv": "user_id;email;full_name\n1;A@shop.test;Ёж\n2; B@shop.test;B\n3;bad;C\n4;d@shop.test;\n5;short\n",
         "b.csv": "user_id;email\n1;a@shop.test\n",
+        "empty.csv": "",
     }
     (tmp_path / "in").mkdir()
     for name, text in files.items():
         (tmp_path / "in" / name).write_text(text, "windows-1251")
-    report = user_file_intake(spark, "", output.path, uri=str(tmp_path / "in"), delimiter=";", encoding="windows-1251")
+    uri = f"{tmp_path if mounted else remote}/in"
+    report = user_file_intake(spark, "", output.path, uri=uri, delimiter=";", encoding="windows-1251")
     expected = [(True, 4, 1, 1, 1, 2, 0.4 * 11 / 12 + 0.3 + 0.3 / 2, "FAILED"), (False, 0, 0, 0, 0, 0, 0.0, "FAILED")]
-    assert_same_rows(report.drop("file_path"), expected)
+    assert_same_rows(report.drop("file_path"), [*expected, expected[-1]])
     accepted = output.table("accepted_users").read().select("email", "full_name")
     assert_same_rows(accepted, [("A@shop.test", "Ёж"), ("b@shop.test", "B")])
     reasons = [(3, "invalid_email"), (4, "missing_value"), (5, "too_few_fields"), (None, "missing_required_column")]
-    assert_same_rows(output.table("user_quarantine").read().select("record_no", "reason"), reasons)
+    assert_same_rows(output.table("user_quarantine").read().select("record_no", "reason"), [*reasons, reasons[-1]])

@@ -51,8 +51,8 @@ def nearly_json():
     sound = ' {"a": [1, -0.5e+3, {"b": {}, "c,:": [[], [true, null]]}, "]\\"\\\\\\u00e9"] ,\n"d" : {"e": false}}\t'
     generator = random.Random(0)
     for _ in range(8000):
-        at = generator.randrange(len(sound))
-        texts.append(sound[:at] + generator.choice(["", *'[]{},:"\\ 0-.e\x01\f']) + sound[at + generator.randrange(2) :])
+        at, other = generator.randrange(len(sound)), generator.choice(["", *'[]{},:"\\ 0-.e\x01\f'])
+        texts.append(sound[:at] + other + sound[at + generator.randrange(2) :])
     return texts
 
 
@@ -91,7 +91,8 @@ def test_documents_of_any_depth_are_judged_and_flattened(spark):
     texts = texts_of(spark, [f"{opening}[1]{closing}", f"{opening}[1}}{closing}", f'{opening}[1,"b":2]{closing}'])
     problems = with_document(texts, "body", "problem").select("id", "problem")
     assert_same_rows(problems, [(0, "oversized_json"), (1, "invalid_json"), (2, "invalid_json")])
-    assert_same_rows(flatten_documents(texts, "id", "body"), [(0, ".".join("a" * 200_000) + "[0]", "number", None, 1.0)])
+    leaf = (0, ".".join("a" * 200_000) + "[0]", "number", None, 1.0)
+    assert_same_rows(flatten_documents(texts, "id", "body"), [leaf])
 
 
 def test_one_broken_body_in_each_source_changes_no_result(spark, data_sets, tmp_path):

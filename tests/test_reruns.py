@@ -156,7 +156,7 @@ def test_a_run_stopped_before_moving_its_bookmark_is_done_again(spark, tmp_path,
     assert_same_rows(landed.select("run_no", "order_id"), [(1, 1), (2, 3)])
     second, third = datetime(2025, 1, 2), datetime(2025, 1, 3)
     runs = [("orders", 1, 1, None, second), ("orders", 2, 1, second, third), ("orders", 3, 0, third, third)]
-    assert_same_rows(BookmarkedSource(output, "orders", "created_at").log.read(), runs)
+    assert_same_rows(BookmarkedSource(output, "orders", "created_at").log.read(), [(*run, None) for run in runs])
 
 
 def test_a_daily_extract_replaces_only_its_own_day(spark, tmp_path, output):

@@ -2,9 +2,8 @@
 
 import csv
 import gzip
-import io
 import json
-import urllib.error
+import time
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -23,7 +22,7 @@ from granary.plans.extraction.files import csv_glob_union, recent_user_files
 from granary.session import small_table
 from granary.sinks.output import Output
 from granary.sources.api import fetch_numbered_pages, over_connections
-from granary.sources.database import Database, extract
+from granary.sources.database import extract
 from granary.sources.documents import flatten_documents
 from granary.sources.files import read_json
 from granary.sources.http import Retries, fetch_with_retries
@@ -128,13 +127,6 @@ def test_documents_are_flattened_at_any_depth(spark):
     assert_same_rows(leaves, [deepest, (2, "a", "number", None, 2.0), (3, "a", "string", "?", None)])
 
 
-@pytest.fixture
-def database(spark, tmp_path):
-    """An in-memory Derby database inside Spark's own process; it is no server and opens no port."""
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return Database(f"jdbc:derby:memory:{tmp_path.name};create=true")
-
-
 def test_a_divided_database_read_neither_loses_nor_doubles_rows(spark, tmp_path, database):
     rows = [(key, f" Ёж {key}", key != 7) for key in [None, -5, 1, 1, 7, 2**40]]
     database.write(small_table(spark, rows, "ID bigint, NAME string, WANTED boolean"), "PEOPLE")
@@ -142,7 +134,7 @@ def test_a_divided_database_read_neither_loses_nor_doubles_rows(spark, tmp_path,
     exported = database_customers_export(spark, "", str(tmp_path), columns=["ID", "NAME"], condition="WANTED", **source)
     assert_same_rows(exported, [row[:2] for row in rows if row[2]])
     table = database.table(spark, "PEOPLE", "ID")
-    assert table.rdd.getNumPartitions() == 8
+    assert_same_rows(table.groupBy(F.spark_partition_id()).count().select("count"), [(1,), (1,), (2,), (1,), (1,)])
     assert "*GreaterThan(ID,1)" in final_plan(extract(table, ["ID"], F.col("ID") > 1))
 
 
@@ -160,35 +152,44 @@ def test_calls_are_fetched_through_their_last_page(spark):
         if call == "failing" and number == 2:
             raise TimeoutError("made-up failure")
         if call == "holed" and number == 3:
-            return None
-        return json.dumps({"data": [0] if (call, number) in [("long", 9), ("short", 1)] else [0, 0]})
+            return 404, "{}"
+        body = json.dumps({"data": [0] if (call, number) in [("long", 9), ("short", 1)] else [0, 0]})
+        return 200, body[:-1] if call == "cut off" else body
 
-    calls = small_table(spark, [("long",), ("short",), ("holed",), ("failing",)], "request_id string")
+    calls = small_table(spark, [("long",), ("short",), ("holed",), ("failing",), ("cut off",)], "request_id string")
     pages = fetch_numbered_pages(calls, over_connections(serve, Retries(3, 0)), page_size=2)
+    full, short = ((size, 1, "landed", json.dumps({"data": [0] * size})) for size in (2, 1))
     expected = [
-        *(("long", number, 2 if number < 9 else 1, 1) for number in range(1, 10)),
-        *[("short", 1, 1, 1), ("failing", 1, 2, 1), ("failing", 2, 0, 3)],
-        *[("holed", 1, 2, 1), ("holed", 2, 2, 1), ("holed", 3, 0, 1)],
+        *(("long", number, *(full if number < 9 else short)) for number in range(1, 10)),
+        *[("short", 1, *short), ("failing", 1, *full), ("failing", 2, None, 3, "exhausted", None)],
+        *[("holed", 1, *full), ("holed", 2, *full), ("holed", 3, None, 1, "refused", None)],
+        ("cut off", 1, None, 1, "invalid_body", None),
     ]
-    assert_same_rows(pages.select("request_id", "page_no", "records", "attempts"), expected)
-
+    assert_same_rows(pages.select("request_id", "page_no", "records", "attempts", "outcome", "body"), expected)
 
-@pytest.mark.parametrize(("status", "outcome"), [(503, (2, "[]")), (429, (2, "[]")), (401, (1, None))])
-def test_only_passing_failures_are_retried(status, outcome):
-    failures = [urllib.error.HTTPError("", status, "made-up failure", {}, io.BytesIO())]
-
-    def serve(page):
-        if failures:
-            raise failures.pop()
-        return "[]"
 
-    response = fetch_with_retries({}, serve, Retries(3, 0))
-    assert (response["attempts"], response.get("body")) == outcome
+@pytest.mark.parametrize(
+    ("statuses", "last", "pauses"),
+    [
+        ([503, 500, 200], 200, [1, 2]),
+        ([429, 200], 200, [5]),
+        ([401, 200], 401, []),
+        ([599, 429, 429, 200], 429, [1, 10]),
+    ],
+)
+def test_only_passing_failures_are_retried_and_the_pause_is_longer_after_429(monkeypatch, statuses, last, pauses):
+    waited, answers = [], iter(statuses)
+    monkeypatch.setattr(time, "sleep", waited.append)
+    response = fetch_with_retries({}, lambda page: (next(answers), "[]"), Retries(3, 1))
+    assert (response["attempts"], response["status_code"], waited) == (len(pauses) + 1, last, pauses)
 
 
 def test_pages_are_fetched_by_url_and_offset(spark, tmp_path):
-    folder = write_table(tmp_path, "raw_payloads", [{"payload_id": 1, "source_name": "users", "request_id": 7}])
-    (tmp_path / "7-0").write_text(json.dumps([{}] * 100))
-    (tmp_path / "7-100").write_text("[{}]")
-    pages = api_parallel_fetch(spark, folder, str(tmp_path / "out"), tmp_path.as_uri() + "/{request_id}-{offset}")
-    assert_same_rows(pages.select("page_no", "records", "status"), [(1, 100, "fetched"), (2, 1, "fetched")])
+    folder = write_table(tmp_path, "raw_payloads", [{"request_id": 7}, {"request_id": 8}])
+    (tmp_path / "7-0").write_text("[1, 2 ,3]")
+    (tmp_path / "7-3").write_text("[{}]")
+    output, url = Output(spark, str(tmp_path / "out")), tmp_path.as_uri() + "/{request_id}-{offset}"
+    pages = api_parallel_fetch(spark, folder, output.path, url, "raw_payloads", page_size=3, pause_seconds=0)
+    landed = [(7, 1, 1, None, 200, "landed", 3), (7, 2, 1, None, 200, "landed", 1)]
+    assert_same_rows(pages, [*landed, (8, 1, 3, None, None, "exhausted", None)])
+    assert_same_rows(output.table("fetched_pages").read().select("body"), [("[1, 2 ,3]",), ("[{}]",), (None,)])
