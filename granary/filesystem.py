@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -68,6 +69,15 @@ class Folder:
         self._files.deleteOnExit(folder)
         return folder.toString()
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """:meth:`make_temporary_folder`, but the new folder already goes when the block ends."""
+        made = self.make_temporary_folder()
+        try:
+            yield made
+        finally:
+            self._files.delete(self._hadoop_path(made), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file in the folder."""
         stream = self._files.open(self._hadoop_path(self._path, name))

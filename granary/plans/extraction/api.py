@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.functions.columns import first_label
 from granary.functions.json_values import is_object, json_string
 from granary.functions.rules import filled
 from granary.jobs import REPORTING_DATE, job

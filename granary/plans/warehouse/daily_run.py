@@ -27,7 +27,7 @@ from granary.plans.warehouse.facts import (
 )
 from granary.plans.warehouse.kpis import KPI_ORDER_COLUMNS, store_invalid_orders, store_kpis
 from granary.plans.warehouse.model import latest_states, valid_orders, validate_orders
-from granary.session import checkpoint_table, run_together
+from granary.session import alongside, checkpoint_table, run_together
 from granary.sinks.merge import replace_groups, upsert
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
@@ -104,25 +104,25 @@ def daily_warehouse_run(
     loaded and reported too.
     """
     output = Output(spark, output_dir)
-    all_states = indexed_order_states(input_dir, output)
-    all_items = DayIndex(input_dir, "order_items", "created_at", "item_id", output)
-    loaded_orders = output.monthly_table("loaded_orders", "order_day", sort_by=["order_id"])
-    days = _days_to_load(all_states, loaded_orders, DayRange(first_day, last_day))
-    near_states = all_states.around(days)
-    order_states = near_states.filter(days.holds("order_date"))
-    reviews = read_table(spark, input_dir, "feedback_docs").filter(days.holds("feedback_date"))
-    orders = checkpoint_table(valid_orders(near_states, *KPI_ORDER_COLUMNS, "payment_method", days=days))
-    run_together(
-        spark,
-        partial(refresh_dimensions, input_dir, output),
-        partial(fill_date_dimension, output),
-        partial(fill_time_dimension, output),
-        partial(store_kpis, output, orders, order_states, reviews),
-        partial(store_invalid_orders, output, near_states, days),
-        all_states.update,
-        all_items.update,
-    )
-    items = items_of_days(all_items, all_states.rows, orders, days)
+    with alongside(spark, partial(refresh_dimensions, input_dir, output)):
+        all_states = indexed_order_states(input_dir, output)
+        all_items = DayIndex(input_dir, "order_items", "created_at", "item_id", output)
+        loaded_orders = output.monthly_table("loaded_orders", "order_day", sort_by=["order_id"])
+        days = _days_to_load(all_states, loaded_orders, DayRange(first_day, last_day))
+        near_states = all_states.around(days)
+        order_states = near_states.filter(days.holds("order_date"))
+        reviews = read_table(spark, input_dir, "feedback_docs").filter(days.holds("feedback_date"))
+        orders = checkpoint_table(valid_orders(near_states, *KPI_ORDER_COLUMNS, "payment_method", days=days))
+        run_together(
+            spark,
+            partial(fill_date_dimension, output),
+            partial(fill_time_dimension, output),
+            partial(store_kpis, output, orders, order_states, reviews),
+            partial(store_invalid_orders, output, near_states, days),
+            all_states.update,
+            all_items.update,
+        )
+        items = items_of_days(all_items, all_states.rows, orders, days)
     lines = keyed_order_lines(output, items, orders, read_twice=True)
     _, skipped = run_together(
         spark,

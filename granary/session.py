@@ -116,6 +116,14 @@ def checkpoint_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """A :func:`checkpoint_table` for a large intermediate result. Its folder is made here and goes with the block."""
+    with Folder(df.sparkSession, shared_folder(df.sparkSession)).temporary_folder() as folder:
+        df.write.parquet(f"{folder}/data")
+        yield df.sparkSession.read.schema(df.schema).parquet(f"{folder}/data")
+
+
 def measured_table(df: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
     """A :func:`checkpoint_table`, and one small aggregate of its rows that is taken as they are written."""
     measured = Observation()
@@ -144,6 +152,15 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+@contextmanager
+def alongside(spark: SparkSession, action: Callable[[], Any]) -> Iterator[None]:
+    """Run an independent Spark action while the block runs. The block ends when both have."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        running.result()
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A few rows known to the job itself, such as a log entry, as a table that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -8,7 +8,7 @@ changes nothing.
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,37 +34,37 @@ def stored_rows_of(table: StoredTable, batch: KeyedBatch) -> DataFrame:
     return related_rows(batch.likely_related(table.read()), batch.rows, batch.keys)
 
 
-def exchange_rows(
-    table: StoredTable, gone: DataFrame, added: DataFrame, keys: Sequence[str], load_id: str | None = None
-) -> Load:
-    """Take out the stored rows ``gone``, which ``keys`` identify within their partition, and add others."""
-    gone, touched = measured_table(gone, F.collect_set(table.partition_name()))
-    return _exchange(table, gone, added, keys, touched, load_id)
+class _Changes(NamedTuple):
+    """The stored rows that are ``gone``, the partitions that this has ``touched``, and the rows that are ``added``."""
 
+    gone: DataFrame
+    touched: Sequence[str]
+    added: DataFrame
 
-def _exchange(
-    table: StoredTable,
-    gone: DataFrame,
-    added: DataFrame,
-    keys: Sequence[str],
-    touched: Sequence[str],
-    load_id: str | None = None,
+    @classmethod
+    def between(cls, table: StoredTable, before: DataFrame, after: DataFrame) -> "_Changes":
+        """What turns the stored rows ``before`` into ``after``. Rows that are the same in both stay where they are."""
+        signed = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
+        if not any(kind in after.schema.simpleString() for kind in ("map<", "variant")):
+            signed = signed.groupBy(after.columns).agg(F.sum("_sign").alias("_sign")).filter("_sign != 0")
+        is_gone = F.col("_sign") < 0
+        changes, touched = measured_table(signed, F.collect_set(F.when(is_gone, table.partition_name())))
+        return cls(changes.filter(is_gone).drop("_sign"), touched, changes.filter(~is_gone).drop("_sign"))
+
+    def store(self, table: StoredTable, keys: Sequence[str], load_id: str | None = None) -> Load:
+        """Rewrite the touched partitions and append to the others. ``keys`` identify a stored row."""
+        rows = self.added
+        if self.touched:
+            kept = lookup(table.read(self.touched), self.gone.select(*keys), keys, "left_anti", match_nulls=True)
+            rows = rows.unionByName(kept)
+        return table.replace_partitions(rows, self.touched, load_id)
+
+
+def exchange_rows(
+    table: StoredTable, gone: DataFrame, added: DataFrame, keys: Sequence[str], load_id: str | None = None
 ) -> Load:
-    if touched:
-        added = added.unionByName(lookup(table.read(touched), gone.select(*keys), keys, "left_anti", match_nulls=True))
-    return table.replace_partitions(added, touched, load_id)
-
-
-def _store_difference(table: StoredTable, before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Load:
-    """Store ``after`` in place of the stored rows ``before``. Rows that are the same in both stay where they are."""
-    signed = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
-    if not any(kind in after.schema.simpleString() for kind in ("map<", "variant")):
-        signed = signed.groupBy(after.columns).agg(F.sum("_sign").alias("_sign")).filter("_sign != 0")
-    is_gone = F.col("_sign") < 0
-    changes, touched = measured_table(signed, F.collect_set(F.when(is_gone, table.partition_name())))
-    load = _exchange(table, changes.filter(is_gone), changes.filter(~is_gone).drop("_sign"), keys, touched)
-    compact(table, load)
-    return load
+    """Take out the stored rows ``gone``, which ``keys`` identify, and add others."""
+    return _Changes(*measured_table(gone, F.collect_set(table.partition_name())), added).store(table, keys, load_id)
 
 
 def upsert(table: StoredTable, batch: DataFrame, keys: Sequence[str], resolve: Resolver | None = None) -> Load:
@@ -77,7 +77,9 @@ def upsert(table: StoredTable, batch: DataFrame, keys: Sequence[str], resolve: R
         return table.replace(batch)
     keyed = KeyedBatch(batch, keys)
     stored = checkpoint_table(stored_rows_of(table, keyed))
-    return _store_difference(table, stored, resolve(stored, keyed.rows) if resolve else keyed.rows, keys)
+    load = _Changes.between(table, stored, resolve(stored, keyed.rows) if resolve else keyed.rows).store(table, keys)
+    compact(table, load)
+    return load
 
 
 def insert_if_absent(
@@ -155,10 +157,16 @@ def merge_history(
     stored = bloom_filtered(table.read([*buckets, *months_from(table, eve)]), states, [history.key])
     before = checkpoint_table(related_rows(stored, states, [history.key]))
     ends_in_reach = optional(history.end, in_window(history.end, eve.replace(day=1), None))
-    versions = _keyed(table, history, history.merge(before, states).filter(ends_in_reach))
-    if revisions:
-        compact(revisions, revisions.append(history.revisions(before, versions)))
-    return _store_difference(table, before, versions, [history.key, history.start])
+    changes = _Changes.between(table, before, history.merge(before, states).filter(ends_in_reach))
+
+    def log_revisions() -> None:
+        if revisions and changes.touched:
+            compact(revisions, revisions.append(history.revisions(changes.gone, changes.added)))
+
+    keyed, _ = run_together(table.spark, partial(_keyed, table, history, changes.added), log_revisions)
+    load = changes._replace(added=keyed).store(table, [history.key, history.start])
+    compact(table, load)
+    return load
 
 
 def revision_log(dimension: StoredTable) -> StoredTable:

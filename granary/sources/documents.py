@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +48,15 @@ def _parsed_before_marks(text: Column, marks: int) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"' * marks + "]")))
 
 
+@cache
+def _parsed_with_marks() -> Column:
+    """A list with the mark in second place if the first holds a document, and in third if ``_text`` is oversized."""
+    text = F.col("_text")
+    is_oversized = (F.octet_length(text) > ALWAYS_PARSED_BYTES) & is_valid_json(text)
+    pruned = F.coalesce(_parsed_before_marks(pruned_json(text), 2), _parsed_before_marks(F.lit("0,0"), 1))
+    return F.coalesce(_parsed_before_marks(text, 1), F.when(is_oversized, pruned))
+
+
 def with_document(df: DataFrame, text: ColumnOrName, problem: str | None = None) -> DataFrame:
     """Add the parsed ``document``; it is null unless the text is exactly one JSON value.
 
@@ -58,16 +67,12 @@ def with_document(df: DataFrame, text: ColumnOrName, problem: str | None = None)
 
     Passing the result through ``explode`` keeps the optimizer from repeating the parse in every filter on it.
     """
-    text = as_column(text)
-    is_oversized = (F.octet_length(text) > ALWAYS_PARSED_BYTES) & is_valid_json(text)
-    # A mark in the second place stands for a document, and one in the third for an oversized text.
-    pruned = F.coalesce(_parsed_before_marks(pruned_json(text), 2), _parsed_before_marks(F.lit("0,0"), 1))
-    wrapped = F.coalesce(_parsed_before_marks(text, 1), F.when(is_oversized, pruned))
+    parsed = df.withColumn("_text", as_column(text)).withColumn("_wrapped", F.explode(F.array(_parsed_with_marks())))
     has_document, was_pruned = (F.try_variant_get("_wrapped", f"$[{at}]", "string").eqNullSafe(_MARK) for at in (1, 2))
     added = {DOCUMENT: F.when(has_document, F.try_variant_get("_wrapped", "$[0]", "variant"))}
     if problem:
-        added[problem] = first_label({MISSING: text.isNull(), OVERSIZED: was_pruned, INVALID: ~has_document})
-    return df.select("*", F.explode(F.array(wrapped)).alias("_wrapped")).withColumns(added).drop("_wrapped")
+        added[problem] = first_label({MISSING: F.isnull("_text"), OVERSIZED: was_pruned, INVALID: ~has_document})
+    return parsed.withColumns(added).drop("_text", "_wrapped")
 
 
 def was_valid(problem: ColumnOrName) -> Column:

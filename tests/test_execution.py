@@ -85,7 +85,7 @@ def test_a_star_report_stays_on_the_jvm_and_joins_only_by_equal_keys(spark, data
 def test_a_document_is_parsed_once(spark):
     documents = with_document(spark.range(3), F.col("id").cast("string"), "problem")
     plan = final_plan(documents.filter("document IS NOT NULL AND problem IS NULL"))
-    assert plan.count("parseJson(concat([, cast(id") == 1 and not re.search("Python|Arrow", plan)
+    assert plan.count("parseJson(concat([, _text") == 1 and not re.search("Python|Arrow", plan)
 
 
 @pytest.mark.usefixtures("many_partitions")
