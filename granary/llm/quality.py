@@ -1,8 +1,9 @@
 """A quality classifier learnt by co-training (Blum and Mitchell, COLT 1998).
 
 One classifier sees a document's content and another its page metadata. In every round each of them scores all
-unlabelled documents and hands those that it is surest of, with its verdicts, to the other as further examples.
-In the end each is calibrated on labels that it has not seen, and a third model weighs the two calibrated views.
+unlabelled documents and hands those that it is surest of, with its verdicts, to the other as further examples. The
+pupil refuses those that it is sure are wrong, and the whole lesson if it then does worse on labels that it has not
+seen. In the end each is calibrated on such labels, and a third model weighs the two calibrated views.
 """
 
 import math
@@ -15,13 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.llm.batches import as_matrix
-from granary.llm.corpus import sample_keys, store
+from granary.llm.corpus import sample_keys, store, text_of
 from granary.llm.logistic import Logistic, sigmoid
-from granary.llm.quality_views import VIEWS, document_views
+from granary.llm.quality_views import VIEWS, document_views, garbled
 from granary.operators.groups import top_per_group
 from granary.operators.joins import broadcast_if_small, lookup
 
 _CALIBRATION_FOLDS = 3
+
+# One in so many good examples is also learnt from in garbled form, if it has at least this share of letters a to z.
+_GARBLED_EVERY, _LEAST_LETTERS = 8, 0.5
+
 _PSEUDO_LABELS = "doc_id bigint, pupil string, label int, certainty double, features array<float>"
 
 
@@ -53,6 +58,10 @@ class QualityModel:
         scored = docs.select("doc_id", self.probabilities(document_views(docs)).alias("scores"))
         return scored.select("doc_id", "scores.*")
 
+    def accepted(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """The documents of any corpus whose combined score reaches the threshold, unchanged and without a shuffle."""
+        return docs.filter(self.probabilities(document_views(docs))["score"] >= threshold)
+
 
 def _surest(unlabelled: DataFrame, classifiers: dict[str, Logistic], quotas: list[int], confidence: float) -> pa.Table:
     """For each view and label, the documents that the view is surest of, as examples for the other view.
@@ -92,11 +101,13 @@ class CoTraining:
 
     At most ``max_labelled`` labelled documents are collected, picked by a hash of their id. In each of ``rounds``
     rounds all unlabelled documents are scored, and each view passes on up to about ``per_round`` that it is at least
-    ``confidence`` sure of, good and bad in the proportion of the labels. The texts are read once, and whole.
+    ``confidence`` sure of, good and bad in the proportion of the labels; ties go to the smaller id. Labels seldom
+    cover nonsense with the shape of prose, so the content view also learns from garbled copies of good examples.
 
-    Labels that are null, neither 0 nor 1, or contradictory for an id are ignored. A null text is an empty one, and
-    null metadata is a value of its own. Every row is scored, also a repeated one or one without an id. Without any
-    label all scores are 0.5, which keeps everything; with labels of one class all documents go to that class.
+    Labels that are null, neither 0 nor 1, or contradictory for an id are ignored. A null text is an empty one, and null
+    metadata is a value of its own. Every row is scored whole, also a repeated one or one without an id. Without any
+    label all scores are 0.5, which keeps everything; with labels of one class all documents go to that class. A score
+    exactly at the threshold keeps its document, and no rows give no rows.
     """
 
     def __init__(
@@ -112,7 +123,7 @@ class CoTraining:
         self._docs = docs
         quality = F.col("quality").try_cast("double")
         agreed = labels.filter(quality.isin(0, 1)).groupBy("doc_id").agg(F.avg(quality).alias("label"))
-        views = docs.select("doc_id", self._row_hash(), document_views(docs).alias("views"))
+        views = docs.select("doc_id", document_views(docs).alias("views"))
         self._views = store(lookup(views, broadcast_if_small(agreed.filter(F.col("label").isin(0, 1))), ["doc_id"]))
         features = self._views.select("doc_id", "label", "views.*").dropna(subset="doc_id")
 
@@ -125,57 +136,70 @@ class CoTraining:
         self._examples = {view: as_matrix(sample[view], width) for view, width in zip(VIEWS, widths, strict=True)}
         self._taught = {view: [] for view in VIEWS}
         self.pseudo_labels: list[pa.Table] = []
-
-        unlabelled = features.filter(F.isnull("label")).drop("label")
-        for _ in range(rounds if len(self._labels) else 0):
-            unlabelled = self._exchange(unlabelled, min(per_round, len(self._labels) // 4), confidence)
+        self._unseen = dict.fromkeys(VIEWS, np.zeros(len(self._labels)))
+
+        if 0 < self._labels.sum() < len(self._labels):
+            self._learn_nonsense(sample.filter(self._labels == 1).select(["doc_id"])[::_GARBLED_EVERY])
+            self._unseen = {view: self._unseen_margins(view) for view in VIEWS}
+            unlabelled = features.filter(F.isnull("label")).drop("label")
+            for _ in range(rounds):
+                unlabelled = self._exchange(unlabelled, min(per_round, len(self._labels) // 4), confidence)
         self.model = self._calibrated()
 
-    def _row_hash(self) -> Column:
-        """Tells apart rows that share an id but may score differently."""
-        columns = [name for name in ("source", "lang", "n_chars") if name in self._docs.columns]
-        return F.xxhash64("text", F.to_json(F.struct("doc_id", *columns))).alias("row_hash")
+    def _learn_nonsense(self, good_ids: pa.Table) -> None:
+        chosen = self._docs.join(F.broadcast(self._docs.sparkSession.createDataFrame(good_ids)), "doc_id", "left_semi")
+        texts = chosen.groupBy("doc_id").agg(F.max(text_of()).alias("text"))
+        latin = texts.filter(F.regexp_count("text", F.lit("[a-z]")) > _LEAST_LETTERS * F.length("text"))
+        nonsense = latin.withColumn("text", garbled(F.col("text")))
+        views = nonsense.select("doc_id", document_views(nonsense)["content"].alias("content")).toArrow()
+        features = as_matrix(views.sort_by("doc_id")["content"], self._examples["content"].shape[1])
+        self._taught["content"].append((features, np.zeros(len(features))))
 
     def _classifier(self, view: str, rows: np.ndarray | slice = slice(None)) -> Logistic:
         """A view's classifier, from some of the labelled rows and all that the other view has taught it."""
         features, labels = zip((self._examples[view][rows], self._labels[rows]), *self._taught[view], strict=True)
         return Logistic.fit(np.concatenate(features), np.concatenate(labels))
 
+    def _unseen_margins(self, view: str) -> np.ndarray:
+        """Each labelled row's log odds under a classifier that has not seen it."""
+        folds, margins = np.arange(len(self._labels)) % _CALIBRATION_FOLDS, np.zeros(len(self._labels))
+        for fold in range(_CALIBRATION_FOLDS):
+            margins[folds == fold] = self._classifier(view, folds != fold).margins(self._examples[view][folds == fold])
+        return margins
+
+    def _teach(self, view: str, pupil: Logistic, lesson: pa.Table, confidence: float) -> None:
+        features, labels = as_matrix(lesson["features"], len(pupil.centre)), lesson["label"].to_numpy()
+        is_credible = sigmoid((1 - 2 * labels) * pupil.margins(features)) < confidence
+        self._taught[view].append((features[is_credible], labels[is_credible]))
+        before, after = self._unseen[view], self._unseen_margins(view)
+        loss_before, loss_after = np.logaddexp(0, (1 - 2 * self._labels) * [before, after]).sum(axis=1)
+        if loss_after <= loss_before:
+            self._unseen[view] = after
+        else:
+            self._taught[view].pop()
+
     def _exchange(self, unlabelled: DataFrame, count: int, confidence: float) -> DataFrame:
-        """Run one round, and return the documents that still have no label."""
+        """Run one round, and return the documents that have not been offered yet."""
         good = round(count * self._labels.mean())
         classifiers = {view: self._classifier(view) for view in VIEWS}
         chosen = _surest(unlabelled, classifiers, [max(count - good, 1), max(good, 1)], confidence)
         for view in VIEWS:
-            lesson = chosen.filter(np.asarray(chosen["pupil"]) == view)
-            features = as_matrix(lesson["features"], self._examples[view].shape[1])
-            self._taught[view].append((features, lesson["label"].to_numpy()))
+            self._teach(view, classifiers[view], chosen.filter(np.asarray(chosen["pupil"]) == view), confidence)
         self.pseudo_labels.append(chosen.select(["doc_id", "pupil", "label"]))
         used = unlabelled.sparkSession.createDataFrame(chosen.select(["doc_id"]))
         return unlabelled.join(F.broadcast(used), "doc_id", "left_anti")
 
     def _calibrated(self) -> QualityModel:
-        folds, calibrations, odds = np.arange(len(self._labels)) % _CALIBRATION_FOLDS, {}, []
-        for view in VIEWS:
-            unseen = np.zeros((len(folds), 1))
-            for fold in range(_CALIBRATION_FOLDS):
-                classifier = self._classifier(view, folds != fold)
-                unseen[folds == fold, 0] = classifier.margins(self._examples[view][folds == fold])
-            calibrations[view] = Logistic.calibration(unseen, self._labels)
-            odds.append(calibrations[view].margins(unseen))
+        calibrations = {view: Logistic.calibration(self._unseen[view][:, None], self._labels) for view in VIEWS}
+        odds = [calibrations[view].margins(self._unseen[view][:, None]) for view in VIEWS]
         combination = Logistic.calibration(np.column_stack(odds), self._labels)
         return QualityModel({view: self._classifier(view) for view in VIEWS}, calibrations, combination)
 
-    def _scored(self) -> DataFrame:
-        return self._views.withColumn("scores", self.model.probabilities(F.col("views")))
-
     def scores(self, threshold: float = 0.5) -> DataFrame:
         """Per row: ``doc_id``, the three scores, and ``kept``, whether the combined one reaches the threshold."""
-        return self._scored().select("doc_id", "scores.*", (F.col("scores.score") >= threshold).alias("kept"))
+        scored = self._views.withColumn("scores", self.model.probabilities(F.col("views")))
+        return scored.select("doc_id", "scores.*", (F.col("scores.score") >= threshold).alias("kept"))
 
     def accepted(self, threshold: float = 0.5) -> DataFrame:
-        """The documents that are kept, unchanged."""
-        rejected = self._scored().filter(F.col("scores.score") < threshold).select("doc_id", "row_hash").distinct()
-        rows = self._docs.select(F.struct("*").alias("doc"), "doc_id", self._row_hash())
-        kept = lookup(rows, broadcast_if_small(rejected), rejected.columns, "left_anti", match_nulls=True)
-        return kept.select("doc.*")
+        """The documents that are kept, unchanged. They are judged again as they are read, so no text is shuffled."""
+        return self.model.accepted(self._docs, threshold)

@@ -1,14 +1,15 @@
 """The two views of a document that the quality classifiers learn from. They have no feature in common.
 
-``content`` is what the text says: its characters, words and repetitions. ``metadata`` is what a crawl records about
-the page without reading it: source, language, declared and stored size, and the shape of its lines.
+``content`` is what the text says: its characters and words, their hashed n-grams, and how much it repeats itself.
+``metadata`` is the page's catalogue entry and layout: source, language, declared and stored size, and the number and
+lengths of its lines. Of the text it sees only where the line breaks are.
 """
 
 import string
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,12 @@ _GROUP_OF_BYTE = bytes(
 _LONGEST_WORD = 16
 _REPEATED_RUNS = (1, 2, 5)
 
+# Runs of three bytes, and words and pairs of words, are hashed to 2**7 and 2**5 features.
+_TRIGRAM_BITS, _WORD_BITS = 7, 5
+
+# Lines are counted by the number of bits in their length.
+_LINE_CLASSES = 12
+
 # Catalogue columns, and the number of flags that each one's values are hashed to.
 _CATALOGUE_FLAGS = {"source": 32, "lang": 8}
 
@@ -55,40 +62,68 @@ def _repeated_share(words: Words, size: int, windows: np.ndarray) -> np.ndarray:
     return np.bincount(keys[~run_starts(keys)] >> 40, minlength=len(words.counts)) / np.maximum(words.counts, 1)
 
 
-def _content(texts: pa.Array, contents: list[bytes], sizes: np.ndarray) -> np.ndarray:
+def _trigram_shares(data: bytes, owners: np.ndarray, texts: int) -> np.ndarray:
+    """No trigram begins at a text's last two bytes; they are counted for a further text, which is then left out."""
+    trigrams = np.ndarray(len(data), "<u4", data + bytes(3), strides=(1,)) << 8
+    hashes = (trigrams ^ trigrams >> 15) * np.uint32(0x9E3779B1) >> 32 - _TRIGRAM_BITS
+    owners = np.where(owners == np.append(owners, [-1, -1])[2:], owners, texts)
+    return _shares(owners, hashes, texts + 1, 2**_TRIGRAM_BITS)[:-1]
+
+
+def _content(texts: pa.Array, data: bytes, sizes: np.ndarray) -> np.ndarray:
     words, count = Words(texts), len(texts)
-    groups = np.frombuffer(b"".join(contents).translate(_GROUP_OF_BYTE), np.uint8)
-    runs = (run for run in words.window_hashes(max(_REPEATED_RUNS)) if run[0] in _REPEATED_RUNS)
-    repeated = np.column_stack([_repeated_share(words, *run) for run in runs])
+    owners, groups = np.repeat(np.arange(count), sizes), np.frombuffer(data.translate(_GROUP_OF_BYTE), np.uint8)
+    runs = {size: windows for size, windows in words.window_hashes(max(_REPEATED_RUNS)) if size in _REPEATED_RUNS}
+    repeated = np.column_stack([_repeated_share(words, *run) for run in runs.items()])
+    has_next = words.remaining() > 1
+    word_grams = (np.append(runs[1], runs[2][has_next]) >> 64 - _WORD_BITS).view(np.int64)
     return np.column_stack(
         [
-            _shares(np.repeat(np.arange(count), sizes), groups, count, len(_CHARACTER_GROUPS) + 1),
+            _shares(owners, groups, count, len(_CHARACTER_GROUPS) + 1),
             _shares(words.owners, np.minimum(words.ends - words.starts, _LONGEST_WORD) - 1, count, _LONGEST_WORD),
+            _trigram_shares(data, owners, count),
+            _shares(np.append(words.owners, words.owners[has_next]), word_grams, count, 2**_WORD_BITS),
             repeated,
             repeated**4,
         ]
     )
 
 
-def _metadata(contents: list[bytes], sizes: np.ndarray, *catalogue: pa.Array) -> np.ndarray:
+def _metadata(data: bytes, sizes: np.ndarray, *catalogue: pa.Array) -> np.ndarray:
     declared_size, *flags = (column.to_numpy() for column in catalogue)
-    compressor = zstandard.ZstdCompressor(level=1)
-    compressed = np.array([len(compressor.compress(content)) for content in contents])
-    n_lines = np.array([content.count(b"\n") + 1 for content in contents])
-    longest_line = np.array([max(map(len, content.split(b"\n"))) for content in contents])
-    figures = np.log1p(np.column_stack([declared_size, sizes, compressed, n_lines, longest_line]))
-    ratios = np.column_stack([compressed / (sizes + 16), longest_line / (sizes + 1), np.sqrt(n_lines / (sizes + 1))])
+    text_ends = np.cumsum(sizes)
+    line_ends = np.union1d(np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1, text_ends[sizes > 0])
+    owners, lengths = np.searchsorted(text_ends, line_ends), np.diff(line_ends, prepend=0)
+    n_lines, longest_line = np.bincount(owners, minlength=len(sizes)), np.zeros(len(sizes), np.int64)
+    np.maximum.at(longest_line, owners, lengths)
+    figures = np.log1p(np.column_stack([declared_size, sizes, n_lines, longest_line]))
+    ratios = np.column_stack([longest_line / (sizes + 1), np.sqrt(n_lines / (sizes + 1))])
+    line_classes = _shares(owners, np.minimum(np.frexp(lengths)[1], _LINE_CLASSES) - 1, len(sizes), _LINE_CLASSES)
     one_hot = (np.eye(width)[flag] for flag, width in zip(flags, _CATALOGUE_FLAGS.values(), strict=True))
-    return np.column_stack([figures, figures**2, ratios, ratios**2, *one_hot])
+    return np.column_stack([figures, figures**2, ratios, ratios**2, line_classes, *one_hot])
 
 
 def _views(texts: pa.Array, *catalogue: pa.Array) -> pa.Array:
     contents = texts.cast(pa.large_binary()).to_pylist()
-    sizes = np.fromiter(map(len, contents), np.int64)
-    matrices = _content(texts, contents, sizes), _metadata(contents, sizes, *catalogue)
+    data, sizes = b"".join(contents), np.fromiter(map(len, contents), np.int64)
+    matrices = _content(texts, data, sizes), _metadata(data, sizes, *catalogue)
     return pa.StructArray.from_arrays([as_row_lists(matrix.astype(np.float32)) for matrix in matrices], VIEWS)
 
 
+def _garbled(texts: pa.Array) -> pa.Array:
+    def garble(content: bytes) -> bytes:
+        codes, random = np.frombuffer(content, np.uint8), np.random.default_rng(xxhash.xxh3_64_intdigest(content))
+        letters = random.integers(ord("a"), ord("z"), len(codes), np.uint8, endpoint=True)
+        return np.where((codes >= ord("a")) & (codes <= ord("z")), letters, codes).tobytes()
+
+    return pa.array(map(garble, texts.cast(pa.large_binary()).to_pylist()), pa.string())
+
+
+def garbled(text: Column) -> Column:
+    """A non-null text with each of its letters a to z replaced by one drawn at random, seeded by the text."""
+    return text_function(_garbled, "string")(text)
+
+
 def document_views(docs: DataFrame) -> Column:
     """Both views of a whole document, as arrays of numbers. Absent catalogue columns count as null."""
 
