@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.llm.batches import as_lists, small_batches, text_function
-from granary.llm.blocks import Records, chunks, sums_by_key
+from granary.llm.blocks import Records, chunks, sums_by, sums_by_key
 from granary.llm.corpus import sample_keys, store, text_of
 from granary.llm.logistic import sigmoid
 from granary.llm.words import NON_ALPHANUMERIC, HashIndex, Words, run_starts
 from granary.operators.joins import broadcast_if_small, lookup
-from granary.session import cached, spread
+from granary.session import cached
 
 _STEM_BYTES = range(3, 9)
 
@@ -35,8 +35,11 @@ _RATE_WORDS = 50
 _LEAST_LIFT = 3.0
 _LEAST_EVIDENCE = 5.0
 
-# Examples with up to this many rates in all are fitted in memory. With more, Spark sums the same gradient.
-_COLLECTED_RATES = 2**22
+# The rates that one task goes through in each step.
+_TASK_RATES = 2**22
+
+# Slopes are added as whole multiples of this unit, so that no sum depends on the order of its rows.
+_UNIT = 2.0**-50
 
 
 def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -122,10 +125,10 @@ def _sparse_rows(texts: pa.Array, cues: HashIndex) -> pa.Array:
 
 def _risk_parts(
     margins: np.ndarray, confirmed: np.ndarray, unlabelled: np.ndarray, prior: float
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The estimated risk on clean text, its slope in each margin, and that of the risk on toxic text."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each example's share of the estimated risk on clean text, its slope, and that of the risk on toxic text."""
     clean, probability = unlabelled - prior * confirmed, sigmoid(margins)
-    return (clean * np.logaddexp(0, margins)).sum(), clean * probability, -prior * confirmed * (1 - probability)
+    return clean * np.logaddexp(0, margins), clean * probability, -prior * confirmed * (1 - probability)
 
 
 def _direction(clean_risk: float, clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -138,58 +141,52 @@ def risk_gradient(margins: np.ndarray, confirmed: np.ndarray, unlabelled: np.nda
     ``confirmed`` and ``unlabelled`` weigh the examples, and each sum to one. While the estimated risk on clean text
     is negative, the direction is that of its further fall instead, so that a step against it undoes the overfit.
     """
-    return _direction(*_risk_parts(margins, confirmed, unlabelled, prior))
-
-
-class _Examples:
-    """Rows of cue rates in memory, with the ``shares`` of the confirmed and the unlabelled documents that have them."""
+    risks, clean, toxic = _risk_parts(margins, confirmed, unlabelled, prior)
+    return _direction(risks.sum(), clean, toxic)
 
-    def __init__(self, examples: pa.Table | pa.RecordBatch) -> None:
-        self._count = len(examples)
-        self._rows = np.repeat(np.arange(self._count), np.asarray(pc.list_value_length(examples["cues"])))
-        self._columns, self._rates = (np.asarray(pc.list_flatten(examples[name])) for name in ("cues", "rates"))
-        self.shares = examples["confirmed"].to_numpy(), examples["unlabelled"].to_numpy()
 
-    def margins(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, self._rates * weights[self._columns], self._count) + weights[-1]
+def _risk_sums(examples: pa.RecordBatch, prior: float, weights: np.ndarray) -> np.ndarray:
+    """In units: the examples' risk on clean text, its slopes in the weights, and those of the risk on toxic text."""
 
-    def by_weight(self, slopes: np.ndarray, n_cues: int) -> np.ndarray:
-        """Slopes in the margins, as slopes in the cues' weights and the bias."""
-        return np.append(np.bincount(self._columns, self._rates * slopes[self._rows], n_cues), slopes.sum())
+    def units(values: np.ndarray) -> np.ndarray:
+        return np.rint(values / _UNIT).astype(np.int64)
 
+    rows = np.repeat(np.arange(len(examples)), np.asarray(pc.list_value_length(examples["cues"])))
+    cues, rates = (np.asarray(pc.list_flatten(examples[name])) for name in ("cues", "rates"))
+    margins = np.bincount(rows, rates * weights[cues], len(examples)) + weights[-1]
+    risks, *sides = _risk_parts(margins, examples["confirmed"].to_numpy(), examples["unlabelled"].to_numpy(), prior)
+    slopes = [(sums_by(cues, units(rates * side[rows]), len(weights) - 1), units(side).sum()) for side in sides]
+    return np.hstack([units(risks).sum(), *slopes[0], *slopes[1]])
 
-def _gradient_in_memory(examples: _Examples, prior: float, weights: np.ndarray) -> np.ndarray:
-    return examples.by_weight(risk_gradient(examples.margins(weights), *examples.shares, prior), len(weights) - 1)
 
-
-def _gradient_on_spark(examples: DataFrame, prior: float, weights: np.ndarray) -> np.ndarray:
+def _gradient(examples: DataFrame, prior: float, weights: np.ndarray) -> np.ndarray:
     """Only the total risk on clean text decides the direction, so tasks sum it and both of its possible parts."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + 2 * len(weights))
-        for part in map(_Examples, batches):
-            clean_risk, *slopes = _risk_parts(part.margins(weights), *part.shares, prior)
-            sums += np.concatenate([[clean_risk], *(part.by_weight(side, len(weights) - 1) for side in slopes)])
+        sums = sum((_risk_sums(batch, prior, weights) for batch in batches), np.zeros(1 + 2 * len(weights), np.int64))
         places = np.flatnonzero(sums)
-        yield pa.record_batch({"place": places, "value": sums[places]})
+        yield pa.record_batch({"place": places, "units": sums[places]})
 
-    summed = examples.mapInArrow(add_up, "place bigint, value double").groupBy("place").sum("value").toArrow()
-    totals = np.bincount(summed["place"].to_numpy(), summed["sum(value)"].to_numpy(), 1 + 2 * len(weights))
+    summed = examples.mapInArrow(add_up, "place bigint, units bigint").groupBy("place").sum("units").toArrow()
+    totals = sums_by(summed["place"].to_numpy(), summed["sum(units)"].to_numpy(), 1 + 2 * len(weights)) * _UNIT
     return _direction(totals[0], *totals[1:].reshape(2, -1))
 
 
 def _minimise_risk(
     gradient_at: Callable[[np.ndarray], np.ndarray], n_cues: int, prior: float, steps: int, decay: float
 ) -> np.ndarray:
-    """The cues' weights, which stay non-negative, followed by the bias. Uses Adam, with all examples in each step."""
+    """The cues' weights, which stay non-negative, followed by the bias.
+
+    Every step is a pass over all examples, so there are few of them. Adam therefore gets a short memory.
+    """
     shrinkage = np.append(np.full(n_cues, decay), 0)
     weights = np.append(np.zeros(n_cues), np.log(prior / (1 - prior)))
     mean, square = np.zeros((2, n_cues + 1))
     for step in range(1, steps + 1):
         gradient = gradient_at(weights) + shrinkage * weights
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-        pace = 0.2 * (1 - step / (steps + 1))
-        weights -= pace * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-12)
+        mean, square = 0.8 * mean + 0.2 * gradient, 0.9 * square + 0.1 * gradient**2
+        pace = 0.6 * (1 - step / (steps + 1))
+        weights -= pace * mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-12)
         weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
 
@@ -202,13 +199,10 @@ def _fit(docs: DataFrame, cues: np.ndarray, prior: float, steps: int, penalty: f
     counted = store(rows.groupBy("cues", "rates").agg(*counts))
     n_confirmed, n_docs, n_rates = counted.agg(F.sum("confirmed"), F.sum("unlabelled"), F.sum(F.size("cues"))).first()
     shares = {"confirmed": F.col("confirmed") / n_confirmed, "unlabelled": F.col("unlabelled") / n_docs}
-    examples = counted.withColumns(shares)
-    minimise = partial(_minimise_risk, n_cues=len(cues), prior=prior, steps=steps, decay=penalty * prior / n_confirmed)
-    if n_rates <= _COLLECTED_RATES:
-        ordered = examples.withColumn("order", F.xxhash64("cues", "rates")).toArrow().sort_by("order")
-        return minimise(partial(_gradient_in_memory, _Examples(ordered), prior))
-    with cached(spread(examples)) as kept:
-        return minimise(partial(_gradient_on_spark, kept, prior))
+    tasks = max(n_rates // _TASK_RATES, docs.sparkSession.sparkContext.defaultParallelism)
+    with cached(counted.withColumns(shares).repartition(tasks)) as examples:
+        decay = penalty * prior / n_confirmed
+        return _minimise_risk(partial(_gradient, examples, prior), len(cues), prior, steps, decay)
 
 
 @dataclass(frozen=True)
@@ -239,16 +233,17 @@ def train_toxicity_model(
     confirmed: DataFrame,
     prior: float,
     max_confirmed: int = 5_000,
-    steps: int = 400,
+    steps: int = 40,
     penalty: float = 0.02,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from ``docs``, of which a share ``prior`` is toxic, and the ``doc_id`` of ``confirmed`` toxic ones.
 
     At most ``max_confirmed`` of the confirmed documents serve as toxic examples, picked by a hash of their id. All
-    documents serve as unlabelled ones, and every term that stands out against them becomes a cue. Whole texts are
-    read on the executors. Repeated rows count once, and null or unknown ids not at all. Without confirmed examples,
-    or without anything that sets them apart, every text gets the prior as its score.
+    documents serve as unlabelled ones, and every term that stands out against them becomes a cue. Whole texts are read
+    on the executors, and each of the ``steps`` is one Spark job over their cue rates. Repeated rows count once, and
+    null or unknown ids not at all. Without confirmed examples, or without anything that sets them apart, every text
+    gets the prior as its score.
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     texts = docs.select("doc_id", text_of().alias("text")).dropna(subset="doc_id")

@@ -1,21 +1,24 @@
 """The quality and toxicity classifiers. The insults and junk here are made up for the tests."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from granary.llm import toxicity
 from granary.llm.corpus import in_fold, read_corpus_table, read_documents
 from granary.llm.logistic import Logistic, sigmoid
 from granary.llm.quality import CoTraining
+from granary.llm.quality_views import VIEWS, document_views
 from granary.llm.queries import quality_scores, toxicity_scores
 from granary.llm.toxicity import risk_gradient, train_toxicity_model
 from granary.llm.words import Words
 from granary.session import small_table
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import as_tuples, assert_same_rows, final_plan
 
 
 def test_logistic_regression_recovers_the_odds():
@@ -42,6 +45,47 @@ def test_co_training_from_few_labels_is_accurate_and_calibrated_on_the_others(sp
     checked = lessons[0].merge(scored, on="doc_id")
     assert (checked.label == checked.quality).mean() > 0.9
 
+    good = read_documents(spark, folder).join(labels.filter("quality = 1"), "doc_id", "left_semi").orderBy("doc_id")
+    nonsense, generator = good.limit(200).toPandas(), random.Random(0)
+    nonsense.text = nonsense.text.str.replace("[a-z]", lambda _: generator.choice(string.ascii_lowercase), regex=True)
+    accepted = training.model.accepted(spark.createDataFrame(nonsense))
+    assert accepted.count() <= 4 and "Exchange" not in final_plan(accepted)
+
+
+def test_co_training_is_no_worse_than_learning_from_the_labels_alone(spark, corpora):
+    docs, labels = (read_corpus_table(spark, str(corpora / "sf0.1"), name) for name in ("documents", "labels"))
+
+    def errors(fold, rounds):
+        scores = CoTraining(docs, labels.filter(in_fold(20, fold)), rounds=rounds).scores()
+        return scores.join(labels.filter(~in_fold(20, fold)), "doc_id").filter("int(kept) != quality").count()
+
+    found = [[errors(fold, rounds) for fold in range(3)] for rounds in (3, 0)]
+    assert sum(found[0]) <= sum(found[1]), found
+
+
+def test_the_pseudo_labels_are_those_of_a_ranking_in_memory(spark, corpora):
+    folder = str(corpora / "sf0.01")
+    docs, labels = read_documents(spark, folder), read_corpus_table(spark, folder, "labels")
+    known = dict(as_tuples(labels.select("doc_id", "quality")))
+    unlabelled = [row for row in docs.select("doc_id", document_views(docs)).collect() if row.doc_id not in known]
+    classifiers, good = CoTraining(docs, labels, rounds=0).model.classifiers, round(40 * np.mean([*known.values()]))
+    expected = []
+    for teacher, pupil in (VIEWS, VIEWS[::-1]):
+        margins = classifiers[teacher].margins(np.array([views[teacher] for _, views in unlabelled]))
+        for label, quota in enumerate([40 - good, good]):
+            doubts = np.round((1 - 2 * label) * margins, 9)
+            ranked = sorted(zip(doubts, (row.doc_id for row in unlabelled), strict=True))
+            expected += [(doc_id, pupil, label) for doubt, doc_id in ranked[:quota] if sigmoid(-doubt) >= 0.95]
+    assert_same_rows(CoTraining(docs, labels, rounds=1, per_round=40).pseudo_labels[0], expected)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_class_put_every_document_in_it(spark, label):
+    generator = random.Random(0)
+    docs = documents(spark, [*(prose(generator, 60) for _ in range(20)), "BUY!! " * 60, *ODD_TEXTS])
+    labels = small_table(spark, [(row, label) for row in range(10)], "doc_id bigint, quality int")
+    assert CoTraining(docs, labels, rounds=1).accepted().count() == label * docs.count()
+
 
 def test_quality_of_odd_rows(spark):
     generator = random.Random(0)
@@ -136,15 +180,24 @@ def test_every_unlabelled_document_counts_whatever_its_id(spark):
     assert [*model.weights, model.bias] == pytest.approx([*renumbered.weights, renumbered.bias], abs=1e-9)
 
 
-def test_examples_too_many_to_collect_give_the_same_model(spark, monkeypatch, many_partitions):
-    generator = random.Random(0)
-    docs = documents(spark, [prose(generator, 30 + row % 7) + " Blockhead!" * (row % 5 == 0) for row in range(200)])
-    confirmed = docs.filter("doc_id % 10 = 0")
-    collected = train_toxicity_model(docs, confirmed, 0.4, steps=10)
-    monkeypatch.setattr("granary.llm.toxicity._COLLECTED_RATES", 0)
-    summed = train_toxicity_model(docs, confirmed, 0.4, steps=10)
-    assert collected.weights.max() > 0
-    assert [*summed.weights, summed.bias] == pytest.approx([*collected.weights, collected.bias], abs=1e-4)
+def test_the_model_is_that_of_a_dense_fit_in_memory_however_the_rows_are_divided(spark, many_partitions):
+    # A word of two letters has no beginnings, so each is exactly one cue.
+    insults = ["xx", "yy"]
+    texts = [str(row) + " calm" * (row % 7) + " xx" * (row % 8 == 0) + " yy yy" * (row % 12 == 0) for row in range(400)]
+    docs = documents(spark, texts)
+    known = docs.filter("doc_id % 24 = 0")
+    first, second = (train_toxicity_model(docs.repartition(parts), known, 0.1, steps=8) for parts in (2, 7))
+    assert [*first.weights, first.bias] == [*second.weights, second.bias]
+
+    rates = [[50 * words.count(word) / (len(words) + 50) for word in insults] for words in map(str.split, texts)]
+    design = np.column_stack([np.array(rates)[:, np.argsort(Words(pa.array(insults)).hashes())], np.ones(400)])
+    confirmed = (np.arange(400) % 24 == 0) / 17
+
+    def gradient(weights):
+        return risk_gradient(design @ weights, confirmed, np.full(400, 1 / 400), 0.1) @ design
+
+    expected = toxicity._minimise_risk(gradient, 2, 0.1, 8, 0.02 * 0.1 / 17)
+    assert first.weights.min() > 0 and [*first.weights, first.bias] == pytest.approx(expected, abs=1e-9)
 
 
 def test_toxicity_of_unlabelled_and_odd_rows(spark):
