@@ -11,6 +11,8 @@ Nothing is pruned, and neither the word pairs nor the vocabulary has to fit on o
 * In a sweep every block reseats its pairs and reports its table counts to the homes of its words. These add up the
   reports, reseat the root and reply. Within a sweep a block takes the other blocks and the root as they were.
 * To be scored, tokens go to the blocks of their pairs, and only a sum per document comes back from each.
+
+Every draw is keyed by the seed, the sweep and its words, so no score depends on the partitions or the cluster.
 """
 
 from collections.abc import Iterator
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from granary.llm.batches import small_batches
 from granary.llm.blocks import CELLS, Block, Blocks, Records, block_order, chunks, kept_rows, sums_by, sums_by_key
 from granary.llm.corpus import store, text_of
+from granary.llm.keyed_random import KeyedRandom
 from granary.llm.seating import Restaurants
 from granary.llm.words import HashIndex, Words, run_starts, scramble
 
@@ -35,6 +38,8 @@ from granary.llm.words import HashIndex, Words, run_starts, scramble
 _NUMBERED_WORDS = 2**18
 _HASHED = 2**62
 
+_COUNTED_AT_ONCE = 2**21
+
 # The hash of the token that ends a text, and stands before its first word.
 _BOUNDARY = 0
 
@@ -46,8 +51,9 @@ _NULL_ID = -(2**63)
 
 @dataclass(frozen=True)
 class PitmanYor:
-    """The model's priors and its sampler. A sweep reseats each pair's customers ``reseatings`` times, and the root's
-    once. The ``samples`` sweeps after the first ``burn_in`` are averaged. A block has about ``block_tokens`` tokens."""
+    """The model's priors and its sampler. A sweep reseats each pair's customers ``reseatings`` times, but those of the
+    root, and of a word that is spread over several blocks, once. The ``samples`` sweeps after the first ``burn_in`` are
+    averaged. A block has about ``block_tokens`` tokens."""
 
     contexts: Restaurants = Restaurants(discount=0.8, strength=20.0)
     root: Restaurants = Restaurants(discount=0.6, strength=20.0)
@@ -80,22 +86,19 @@ def _pair_sums(contexts: np.ndarray, words: np.ndarray, *columns: np.ndarray) ->
     return terms, pairs >> 32, pairs & 2**32 - 1, *sums
 
 
-def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of the words that recur within a chunk of tokens. All other tokens are counted under null."""
-    for (hashes,) in chunks(_tokens(batch["text"])[:1] for batch in small_batches(batches)):
-        words, counts = np.unique(hashes.view(np.int64), return_counts=True)
-        recurs = counts > 2
-        yield pa.record_batch({"word": words[recurs], "count": counts[recurs]})
-        yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [counts[~recurs].sum()]})
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (hashes,) in chunks((_tokens(batch["text"])[:1] for batch in small_batches(batches)), _COUNTED_AT_ONCE):
+        yield pa.record_batch(list(np.unique(hashes.view(np.int64), return_counts=True)), names=["word", "count"])
 
 
 @dataclass(frozen=True)
 class _Layout:
     """Which block each word pair belongs to. The broadcast has the frequent words' sorted hashes, their numbers,
-    and over how many blocks the pairs that begin with each are spread."""
+    and over how many blocks the pairs that begin with each are spread. The first ``n_spread`` numbers have several."""
 
     blocks: Blocks
     frequent: Broadcast
+    n_spread: int
 
     @cached_property
     def _index(self) -> HashIndex:
@@ -118,13 +121,14 @@ class _Layout:
 
 
 def _plan_layout(texts: DataFrame, block_tokens: int) -> _Layout:
-    counted = texts.select("text").mapInArrow(_frequent_words, "word bigint, count bigint")
+    counted = texts.select("text").mapInArrow(_word_counts, "word bigint, count bigint")
     counts = store(counted.groupBy("word").agg(F.sum("count").alias("count")))
     blocks = Blocks.holding(texts.sparkSession, counts.agg(F.sum("count")).first()[0] or 0, block_tokens)
-    top = counts.dropna().orderBy(F.desc("count"), "word").limit(_NUMBERED_WORDS).toArrow()
+    top = counts.orderBy(F.desc("count"), "word").limit(_NUMBERED_WORDS).toArrow()
     hashes, spreads = top["word"].to_numpy().view(np.uint64), 1 + top["count"].to_numpy() * 8 // block_tokens
     numbers = np.argsort(hashes)
-    return _Layout(blocks, texts.sparkSession.sparkContext.broadcast((hashes[numbers], numbers, spreads[numbers])))
+    frequent = texts.sparkSession.sparkContext.broadcast((hashes[numbers], numbers, spreads[numbers]))
+    return _Layout(blocks, frequent, int((spreads > 1).sum()))
 
 
 class _Counts(NamedTuple):
@@ -142,6 +146,7 @@ class _Sampler:
 
     model: PitmanYor
     blocks: Blocks
+    n_spread: int
 
     def _report(self, block: Block, sweep: int, pairs: Records, tables: np.ndarray) -> Iterator[pa.RecordBatch]:
         terms, contexts, words, customers = pairs
@@ -175,17 +180,21 @@ class _Sampler:
         yield from self._report(block, 0, (terms, contexts, words, customers), tables)
 
     def seat_contexts(self, block: Block, sweep: int, totals: _Totals) -> Iterator[pa.RecordBatch]:
-        """Reseat the customers of the block's pairs."""
-        random, restaurants = np.random.default_rng([self.model.seed, sweep, block.number, 0]), self.model.contexts
+        """Reseat the customers of the block's pairs. Only a restaurant that is all here can be reseated again."""
+        seed, restaurants = self.model.seed, self.model.contexts
         terms, contexts, words, customers = pairs = self._pairs(block)
         counts, (tables,) = self._counts(block, sweep - 1, terms), block.read(f"tables {sweep - 1}", 1)
+        parents, all_tables = self._root_probabilities(counts, totals), counts.own_tables
         free = np.flatnonzero(customers > 1)
-        parent = self._root_probabilities(counts, totals)[words[free]]
-        fixed_tables = counts.own_tables - sums_by(contexts[free], tables[free], len(terms))
-        for _ in range(self.model.reseatings):
-            all_tables = fixed_tables + sums_by(contexts[free], tables[free], len(terms))
-            rates = restaurants.draw_table_rates(all_tables, random)
-            tables[free] = restaurants.draw_tables(customers[free], rates[contexts[free]] * parent, random)
+        for turn in range(1, self.model.reseatings + 1):
+            opens = run_starts(owners := contexts[free])
+            hosts = owners[opens]
+            rates = restaurants.draw_table_rates(all_tables[hosts], KeyedRandom(seed, sweep, turn, terms[hosts]))
+            random = KeyedRandom(seed, sweep, turn, terms[owners], terms[words[free]])
+            drawn = restaurants.draw_tables(customers[free], rates[np.cumsum(opens) - 1] * parents[words[free]], random)
+            all_tables = all_tables + sums_by(owners, drawn - tables[free], len(terms))
+            tables[free] = drawn
+            free = free[terms[owners] >= self.n_spread]
         yield from self._report(block, sweep, pairs, tables)
 
     def seat_root(self, block: Block, sweep: int, rate: float | None) -> Iterator[pa.RecordBatch]:
@@ -195,7 +204,7 @@ class _Sampler:
         occurrences, customers, own_tables = (sums_by(word, column, len(words)) for column in reported)
         tables = np.minimum(customers, 1)
         if rate is not None:
-            random = np.random.default_rng([self.model.seed, sweep, block.number, 1])
+            random = KeyedRandom(self.model.seed, sweep, 0, words)
             tables = self.model.root.draw_tables(customers, np.full(len(words), rate), random)
         counts = _Counts(occurrences, customers, tables, own_tables)
         home = np.full(len(terms), block.number)
@@ -234,7 +243,7 @@ def _parts(cells: DataFrame, *parts: str) -> DataFrame:
 
 def _sweeps(texts: DataFrame, layout: _Layout, model: PitmanYor) -> Iterator[tuple[DataFrame, _Totals]]:
     """The stored cells and the totals of each sweep. Those of sweep 0 also hold the pairs."""
-    blocks, sampler = layout.blocks, _Sampler(model, layout.blocks)
+    blocks, sampler = layout.blocks, _Sampler(model, layout.blocks, layout.n_spread)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, contexts, words, is_training in layout.pairs(batches, "is_training"):
@@ -250,12 +259,12 @@ def _sweeps(texts: DataFrame, layout: _Layout, model: PitmanYor) -> Iterator[tup
 
     cells, totals = with_root(blocks.apply(sampler.open_restaurants, texts.mapInArrow(count, CELLS)), 0, None)
     yield cells, totals
-    pairs, random = _parts(cells, "terms", "pairs"), np.random.default_rng(model.seed)
+    pairs = _parts(cells, "terms", "pairs")
     for sweep in range(1, model.burn_in + model.samples + 1):
         last = _parts(cells, f"tables {sweep - 1}", f"replies {sweep - 1}")
         seated = blocks.apply(partial(sampler.seat_contexts, sweep=sweep, totals=totals), pairs, last)
-        root_rate = model.root.draw_table_rates(totals.tables, random) / (totals.distinct + 1)
-        cells, totals = with_root(seated, sweep, root_rate)
+        (root_rate,) = model.root.draw_table_rates(totals.tables, KeyedRandom(model.seed, sweep))
+        cells, totals = with_root(seated, sweep, root_rate / (totals.distinct + 1))
         yield cells, totals
 
 
@@ -297,7 +306,8 @@ def score_documents(docs: DataFrame, is_training: Column, model: PitmanYor = Pit
         cells.join(F.broadcast(addresses), "block").select(each_copy, "part", "columns")
         for cells in (_parts(opened, "terms", "pairs"), *seatings)
     ]
-    score = partial(_Sampler(model, layout.blocks).score, samples={sweep: sweeps[sweep][1] for sweep in sampled})
+    sampler = _Sampler(model, layout.blocks, layout.n_spread)
+    score = partial(sampler.score, samples={sweep: sweeps[sweep][1] for sweep in sampled})
     sums = scoring.apply(score, texts.mapInArrow(ask, CELLS), *copied)
     return layout.blocks.summed(sums, "sums", "doc_id", "n_tokens", "n_known", "base_loss", "loss").select(
         F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id"),

@@ -12,17 +12,21 @@ from functools import cached_property
 
 import numpy as np
 
-# Dishes of up to this many customers are drawn from the exact distribution, and others by its saddle point.
-_EXACT_CUSTOMERS = 128
+from granary.llm.keyed_random import KeyedRandom
+
 _CELLS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
 class Restaurants:
-    """Restaurants with a common ``discount`` between 0 and 1 and a positive ``strength``."""
+    """Restaurants with a common ``discount`` between 0 and 1 and a positive ``strength``.
+
+    Dishes of up to ``exact_customers`` customers are drawn from the exact distribution, and others by its saddle point.
+    """
 
     discount: float
     strength: float
+    exact_customers: int = 128
 
     def __post_init__(self) -> None:
         if not (0 < self.discount < 1 and self.strength > 0):
@@ -40,43 +44,43 @@ class Restaurants:
         new_table = self.strength + self.discount * all_tables
         return (customers - self.discount * tables + new_table * parent) / (self.strength + all_customers)
 
-    def draw_table_rates(self, all_tables: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    def draw_table_rates(self, all_tables: np.ndarray, random: KeyedRandom) -> np.ndarray:
         """For each restaurant, the weight of one more table before the parent's probability."""
         return self.discount * random.gamma(self.strength / self.discount + all_tables)
 
-    def draw_tables(self, customers: np.ndarray, rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    def draw_tables(self, customers: np.ndarray, rates: np.ndarray, random: KeyedRandom) -> np.ndarray:
         """For each dish, a number of tables t with probability proportional to ``S(customers, t) * rate**t``."""
         tables = np.minimum(customers, 1)
-        sizes = np.minimum(customers, _EXACT_CUSTOMERS + 1).astype(np.uint8)
+        sizes = np.minimum(customers, self.exact_customers + 1).astype(np.min_scalar_type(self.exact_customers + 1))
         order = np.argsort(sizes, kind="stable")
-        borders = np.searchsorted(sizes[order], np.arange(_EXACT_CUSTOMERS + 2, dtype=np.uint8))
-        for size in range(2, _EXACT_CUSTOMERS + 1):
+        borders = np.searchsorted(sizes[order], np.arange(self.exact_customers + 2, dtype=sizes.dtype))
+        for size in range(2, self.exact_customers + 1):
             for start in range(borders[size], borders[size + 1], _CELLS_AT_ONCE // size):
                 dishes = order[start : min(start + _CELLS_AT_ONCE // size, borders[size + 1])]
-                tables[dishes] = self._draw_exactly(size, rates[dishes], random)
+                tables[dishes] = self._draw_exactly(size, rates[dishes], random.uniform(dishes))
         crowded = order[borders[-1] :]
-        tables[crowded] = self._draw_for_crowds(customers[crowded], rates[crowded], random)
+        tables[crowded] = self._draw_for_crowds(customers[crowded], rates[crowded], random[crowded])
         return tables
 
     @cached_property
     def _log_stirling(self) -> np.ndarray:
         """``log S(c, t)``. A further customer opens a table, or joins one with a total weight of ``c - d * t``."""
-        table = np.full((_EXACT_CUSTOMERS + 1, _EXACT_CUSTOMERS + 1), -np.inf)
+        table = np.full((self.exact_customers + 1, self.exact_customers + 1), -np.inf)
         table[1, 1] = 0
-        for seated in range(1, _EXACT_CUSTOMERS):
+        for seated in range(1, self.exact_customers):
             used = np.arange(1, seated + 1)
             joins = table[seated, used] + np.log(seated - self.discount * used)
             table[seated + 1, used] = np.logaddexp(table[seated, used - 1], joins)
             table[seated + 1, seated + 1] = 0
         return table
 
-    def _draw_exactly(self, customers: int, rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    def _draw_exactly(self, customers: int, rates: np.ndarray, draws: np.ndarray) -> np.ndarray:
         tables = np.arange(1, customers + 1)[:, None]
         log_weights = self._log_stirling[customers, tables] + tables * np.log(rates)
         cumulative = np.exp(log_weights - log_weights.max(axis=0)).cumsum(axis=0)
-        return 1 + (cumulative < random.random(len(rates)) * cumulative[-1]).sum(axis=0)
+        return 1 + (cumulative < draws * cumulative[-1]).sum(axis=0)
 
-    def _draw_for_crowds(self, customers: np.ndarray, rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    def _draw_for_crowds(self, customers: np.ndarray, rates: np.ndarray, random: KeyedRandom) -> np.ndarray:
         """A binomial draw of the tables beyond the first, with the mean and variance that the saddle point gives.
 
         The other customers have the generating function ``(1-z)**(d-1) * exp(rate * (1 - (1-z)**d) / d)``. Bisection

@@ -1,18 +1,22 @@
 import math
 import random
 import zlib
-from collections import Counter
-from itertools import product
+from collections import Counter, defaultdict
+from itertools import pairwise, product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from granary.llm import language_model
+from granary.llm.blocks import Blocks
+from granary.llm.keyed_random import KeyedRandom
 from granary.llm.language_model import PitmanYor, score_documents
 from granary.llm.queries import language_model_scores
 from granary.llm.seating import Restaurants
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows, table_rows
+from tests.support import as_tuples, assert_same_rows, table_rows
 
 BASE_COLUMNS = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
 
@@ -40,7 +44,7 @@ def table_weights(customers, discount, rate):
 )
 def test_table_counts_are_drawn_from_their_conditional_distribution(customers, rate):
     draws = Restaurants(0.8, 1.0).draw_tables(
-        np.full(20_000, customers), np.full(20_000, rate), np.random.default_rng(0)
+        np.full(20_000, customers), np.full(20_000, rate), KeyedRandom(np.arange(20_000))
     )
     observed = np.bincount(draws, minlength=customers + 1)[1:] / len(draws)
     distance = np.abs(np.cumsum(observed - table_weights(customers, 0.8, rate))).max()
@@ -54,10 +58,11 @@ def test_the_sampler_converges_to_the_posterior_of_a_restaurant():
     for first, second in product(range(4), range(3)):
         posterior[first, second] *= math.prod(2.0 + 0.6 * table for table in range(first + second + 2))
 
-    generator, tables = np.random.default_rng(0), np.ones((30_000, 2), np.int64)
-    for _ in range(6):
-        rates = restaurant.draw_table_rates(tables.sum(axis=1), generator)[:, None] * parent
-        tables = restaurant.draw_tables(np.tile(customers, len(tables)), rates.ravel(), generator).reshape(-1, 2)
+    tables = np.ones((30_000, 2), np.int64)
+    for sweep in range(6):
+        rates = restaurant.draw_table_rates(tables.sum(axis=1), KeyedRandom(sweep, np.arange(30_000)))[:, None] * parent
+        streams = KeyedRandom(sweep, *np.divmod(np.arange(60_000), 2))
+        tables = restaurant.draw_tables(np.tile(customers, len(tables)), rates.ravel(), streams).reshape(-1, 2)
     observed = np.bincount((tables - 1) @ [3, 1], minlength=12).reshape(4, 3) / len(tables)
     assert observed == pytest.approx(posterior / posterior.sum(), abs=0.01)
 
@@ -71,6 +76,74 @@ def test_scores_equal_the_formula_where_only_one_seating_is_possible(spark):
     assert_same_rows(scores.select("doc_id", "score"), enumerate(map(math.log10, expected)))
 
 
+def test_keyed_draws_have_their_distribution_and_ignore_their_neighbours():
+    keys = np.arange(100_000)
+    for shape in 0.3, 1.0, 50.0:
+        draws = KeyedRandom(7, keys).gamma(shape)
+        assert (draws.mean(), draws.var()) == pytest.approx((shape, shape), rel=0.04)
+    trials, chances = np.where(keys % 2, 1000, keys % 5), np.full(len(keys), 0.3)
+    draws = KeyedRandom(7, keys).binomial(trials, chances)
+    assert (draws[1::2].mean(), draws[1::2].var()) == pytest.approx((300, 210), rel=0.02)
+    assert KeyedRandom(7, keys[::2]).binomial(trials[::2], chances[::2]).tolist() == draws[::2].tolist()
+
+
+def zipf_texts(count):
+    generator, words = random.Random(0), [f"w{number}" for number in range(60)]
+    return [" ".join(generator.choices(words, [1 / rank for rank in range(1, 61)], k=30)) for _ in range(count)]
+
+
+def scores_by_plain_sampler(training, texts, model, sweeps=40):
+    """Takes one customer after the other from their table and seats them again. The last 30 sweeps are averaged."""
+    generator, seated, totals = random.Random(0), defaultdict(list), defaultdict(lambda: [0, 0])
+
+    def pairs_of(text):
+        return list(pairwise(["", *words_of(text), ""]))
+
+    def weights(context, word):
+        prior = model.root if context is None else model.contexts
+        parent = 1 / (vocabulary + 1) if context is None else sum(weights(None, word))
+        new_table = (prior.strength + prior.discount * totals[context][1]) * parent
+        shares = [*(size - prior.discount for size in seated[context, word]), new_table]
+        return [share / (prior.strength + totals[context][0]) for share in shares]
+
+    def move(context, word, change):
+        tables = seated[context, word]
+        chances = weights(context, word) if change > 0 else tables
+        (table,) = generator.choices(range(len(chances)), chances)
+        before = len(tables)
+        tables[table : table + 1] = filter(None, [sum(tables[table : table + 1]) + change])
+        totals[context] = [totals[context][0] + change, totals[context][1] + len(tables) - before]
+        if len(tables) != before and context is not None:
+            move(None, word, change)
+
+    customers, sums = [pair for text in training for pair in pairs_of(text)], Counter()
+    vocabulary = len({word for _, word in customers})
+    for sweep in range(sweeps):
+        for pair, change in product(customers, [-1, 1] if sweep else [1]):
+            move(*pair, change)
+        if sweep >= sweeps - 30:
+            sums.update({pair: sum(weights(*pair)) / 30 for text in texts for pair in pairs_of(text)})
+    return [sum(math.log10(sums[pair]) for pair in pairs_of(text)) for text in texts]
+
+
+def test_scores_are_within_three_percent_of_a_plain_sampler(spark):
+    texts = zipf_texts(120)
+    scores = score_documents(documents(spark, texts), F.col("doc_id") < 100).toPandas().sort_values("doc_id").score
+    expected = scores_by_plain_sampler(texts[:100], texts, PitmanYor())
+    assert scores.tolist() == pytest.approx(expected, rel=0.03)
+    assert scores.sum() == pytest.approx(sum(expected), rel=0.01)
+
+
+def test_scores_are_the_same_for_any_partitions_and_number_of_blocks(spark, monkeypatch):
+    def scores(partitions, blocks):
+        monkeypatch.setattr(language_model, "Blocks", Mock(wraps=Blocks, holding=lambda *_: Blocks(blocks)))
+        docs = documents(spark, zipf_texts(200)).repartition(partitions)
+        scored = score_documents(docs, F.col("doc_id") % 7 > 0, PitmanYor(samples=1, block_tokens=2000))
+        return sorted(as_tuples(scored))
+
+    assert scores(2, 3) == scores(7, 16)
+
+
 def test_probabilities_sum_to_one_when_hot_pairs_are_spread_over_blocks(spark):
     # The training texts are one word long, so nearly all probability lies on texts of at most two words.
     generator, words = random.Random(0), [f"w{number}" for number in range(10)]
