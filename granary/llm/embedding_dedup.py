@@ -5,13 +5,16 @@ pivots in nearly the same order. Each vector enters the inverted lists of its fi
 list are candidates if their signatures share enough pivots, and are linked if their exact cosine then suffices
 (Amato and Savino, InfoScale 2008; Tellez, Chávez and Navarro, SISAP 2011).
 
+Embeddings often share a common direction. Signatures are therefore taken around their centre, and made longer where
+trials on the sample show that links would otherwise be missed. Cosines are always those of the vectors as given.
+
 The number of pivots is bounded, so lists grow with the table. Candidates share several pivots, however, and a long
 list can therefore be divided by a *second* pivot without losing any. Lists and their parts are compared in tiles of
 bounded size. A tile gives a count and a root per vector, never its pairs.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ from granary.operators.joins import broadcast_if_small, lookup
 
 _ROWS_AT_ONCE = 512
 
+_TRIAL_PAIRS = 1024
+
 _LIST = ["width", "pivot"]
 
 # In place of the second pivot: the list is not divided.
@@ -39,8 +44,10 @@ _PART_OVERHEAD = 64
 class PivotIndex:
     """The shape of the index. More ``lists`` per vector and fewer ``min_shared`` pivots raise recall and cost.
 
-    Pivots come from a sample of ``pivot_factor`` times the root of the number of vectors, ``max_pivots`` at most;
-    only that sample is collected. A list of more than ``tile_rows`` vectors is cut into pieces of that size.
+    Pivots come from a sample of ``pivot_factor`` times the root of the number of vectors, ``max_pivots`` at most; only
+    that sample and 1,024 more vectors are collected. A list of more than ``tile_rows`` vectors is cut into pieces of
+    that size. ``signature_size`` and ``lists`` grow until ``min_recall`` of the trial pairs right at the threshold are
+    found.
     """
 
     signature_size: int = 12
@@ -49,6 +56,7 @@ class PivotIndex:
     pivot_factor: float = 8.0
     max_pivots: int = 16_384
     tile_rows: int = 512
+    min_recall: float = 0.94
     seed: int = 0
 
 
@@ -65,27 +73,66 @@ def _padded(vectors: pa.Array, width: int) -> np.ndarray:
     return _unit(cut.flatten().fill_null(0).to_numpy().reshape(len(vectors), width)).astype(np.float32)
 
 
-def _choose_pivots(sample: pa.Array, threshold: float) -> np.ndarray:
-    """Those of the sample that lie at least twice the angle of a link from all earlier ones.
+@dataclass(frozen=True)
+class _Pivots:
+    """The ``centre`` of the unit vectors, and the ``directions`` in which the pivots lie from there."""
 
-    Many pivots inside one cluster of near duplicates would give its members unlike signatures.
-    """
-    points = _padded(sample, pc.max(pc.list_value_length(sample)).as_py() or 1)
-    closest, is_apart = max(2 * threshold**2 - 1, 0.5), np.ones(len(points), bool)
-    for start in range(0, len(points), _ROWS_AT_ONCE):
-        is_near = points[start : start + _ROWS_AT_ONCE] @ points.T > closest
+    centre: np.ndarray
+    directions: np.ndarray
+
+    def signatures(self, points: np.ndarray, size: int) -> np.ndarray:
+        distances = (self.centre - points) @ self.directions.T
+        size = min(size, len(self.directions))
+        nearest = np.argpartition(distances, size - 1, axis=1)[:, :size]
+        order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
+        return np.take_along_axis(nearest, order, axis=1).astype(np.int32)
+
+
+def _apart(directions: np.ndarray, closest: float) -> np.ndarray:
+    """The directions whose cosine with every earlier one that is kept is at most ``closest``."""
+    is_apart = np.ones(len(directions), bool)
+    for start in range(0, len(directions), _ROWS_AT_ONCE):
+        is_near = directions[start : start + _ROWS_AT_ONCE] @ directions.T > closest
         for row, neighbours in enumerate(is_near, start):
             if is_apart[row]:
                 is_apart[row + 1 :] &= ~neighbours[row + 1 :]
-    return points[is_apart]
+    return directions[is_apart]
+
+
+def _choose_pivots(points: np.ndarray, threshold: float) -> _Pivots:
+    """Those of the points that, seen from their centre, lie at least twice the angle of a link from all earlier ones.
+
+    Many pivots inside one cluster of near duplicates would give its members unlike signatures. If under half of the
+    points lie that far apart, the angle of one link will do.
+    """
+    centre = points.sum(axis=0) / max(len(points), 1)
+    directions = _unit(points - centre).astype(np.float32)
+    link = max(1 - (1 - threshold) / max(1 - centre @ centre, 1e-6), 0.5)
+    chosen = _apart(directions, max(2 * link**2 - 1, 0.5))
+    return _Pivots(centre, chosen if 2 * len(chosen) >= len(points) else _apart(directions, link))
+
+
+def _fitted(sample: pa.Array, wanted: int, threshold: float, index: PivotIndex) -> tuple[_Pivots, PivotIndex]:
+    """Pivots from the first ``wanted`` of the sample, and the index widened until it finds enough trial pairs.
+
+    A trial pair is one of the sample's last vectors and that vector turned by the angle of a link, in a direction in
+    which the sample varies. If every two vectors would have to meet in some list, one pivot does that most cheaply.
+    """
+    points = _padded(sample, pc.max(pc.list_value_length(sample)).as_py() or 1)
+    pivots, trials = _choose_pivots(points[:wanted], threshold), points[-_TRIAL_PAIRS:]
+    sideways = np.roll(trials, 1, axis=0) - np.roll(trials, 2, axis=0)
+    sideways = _unit(sideways - (sideways * trials).sum(axis=1, keepdims=True) * trials)
+    turned = (threshold * trials + math.sqrt(max(1 - threshold**2, 0)) * sideways).astype(np.float32)
 
+    def shared(size: int) -> np.ndarray:
+        both = np.sort(np.hstack([pivots.signatures(trials, size), pivots.signatures(turned, size)]))
+        return (np.diff(both) == 0).sum(axis=1)
 
-def _signatures(vectors: pa.Array, pivots: np.ndarray, size: int) -> pa.Array:
-    distances = -_padded(vectors, pivots.shape[1]) @ pivots.T
-    size = min(size, len(pivots))
-    nearest = np.argpartition(distances, size - 1, axis=1)[:, :size]
-    order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
-    return as_row_lists(np.take_along_axis(nearest, order, axis=1).astype(np.int32))
+    while index.lists**2 < len(pivots.directions):
+        if ((shared(index.lists) > 0) & (shared(index.signature_size) >= index.min_shared)).mean() >= index.min_recall:
+            return pivots, index
+        index = replace(index, signature_size=math.ceil(1.2 * index.signature_size), lists=math.ceil(1.2 * index.lists))
+    return replace(pivots, directions=pivots.directions[:1]), index
 
 
 def _shared_pivots(left: np.ndarray, right: np.ndarray, below: float = math.inf) -> np.ndarray:
@@ -158,13 +205,15 @@ def _list_entries(postings: DataFrame, index: PivotIndex, signature_size: int) -
 def _links(classes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """For each linked ``node`` of each tile, its ``n_links`` there and a ``root`` that they lead to."""
     wanted = min(math.ceil(index.pivot_factor * math.sqrt(classes.count())), index.max_pivots)
-    chosen = classes.join(F.broadcast(sample_keys(classes, wanted, index.seed, "key")), "key")
+    chosen = classes.join(F.broadcast(sample_keys(classes, wanted + _TRIAL_PAIRS, index.seed, "key")), "key")
     sample = chosen.select(F.xxhash64("key").alias("turn"), "vector").toArrow().sort_by("turn")
-    pivots = classes.sparkSession.sparkContext.broadcast(_choose_pivots(sample["vector"].combine_chunks(), threshold))
+    fitted, index = _fitted(sample["vector"].combine_chunks(), wanted, threshold, index)
+    pivots, width = classes.sparkSession.sparkContext.broadcast((fitted.centre, fitted.directions)), len(fitted.centre)
 
     def describe(vectors: pa.Array) -> pa.Array:
         runs = (vectors[start : start + _ROWS_AT_ONCE] for start in range(0, len(vectors), _ROWS_AT_ONCE))
-        return pa.concat_arrays([_signatures(run, pivots.value, index.signature_size) for run in runs])
+        signatures = [_Pivots(*pivots.value).signatures(_padded(run, width), index.signature_size) for run in runs]
+        return as_row_lists(np.concatenate(signatures))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, threshold, index)
@@ -172,7 +221,7 @@ def _links(classes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame
     described = store(classes.drop("key").withColumn("signature", F.arrow_udf(describe, "array<int>")("vector")))
     postings = described.withColumn("pivot", F.explode(F.slice("signature", 1, index.lists)))
     tiles = (
-        _list_entries(postings, index, min(index.signature_size, len(pivots.value)))
+        _list_entries(postings, index, min(index.signature_size, len(fitted.directions)))
         .withColumn("piece", F.pmod(F.xxhash64("node"), "pieces"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
         .withColumns({"low": F.least("piece", "partner"), "high": F.greatest("piece", "partner")})

@@ -39,6 +39,33 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert expected.sum() == 4000 and found.n_links.sum() >= 0.95 * 4000
 
 
+@pytest.mark.parametrize("directions", [1, 10])
+def test_vectors_that_share_a_direction_are_still_indexed(spark, monkeypatch, directions):
+    generator = np.random.default_rng(0)
+    common = unit(generator.normal(size=(directions, 64)))[np.arange(10_000) % directions]
+    originals = unit(math.sqrt(0.85) * common + math.sqrt(0.15) * unit(generator.normal(size=common.shape)))
+    others = generator.normal(size=(500, 64))
+    sideways = unit(others - (others * originals[:500]).sum(axis=1, keepdims=True) * originals[:500])
+    vectors = np.vstack([originals, 0.9501 * originals[:500] + math.sqrt(1 - 0.9501**2) * sideways])
+    list_entries, meetings = embedding_dedup._list_entries, []
+
+    def counting(*arguments):
+        entries = list_entries(*arguments)
+        meetings.extend(math.comb(row["count"], 2) for row in entries.groupBy("pivot", "second").count().collect())
+        return entries
+
+    monkeypatch.setattr(embedding_dedup, "_list_entries", counting)
+    found = deduplicate_embeddings(embeddings(spark, enumerate(vectors.tolist())))
+    assert found.filter("vec_id >= 10000 AND NOT kept").count() >= 0.9 * 500
+    assert sum(meetings) < 0.25 * math.comb(len(vectors), 2), sum(meetings) / math.comb(len(vectors), 2)
+
+
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    rows = embeddings(spark, enumerate([[1.0, 0.0, 0.0, 0.0], [1.0, 1.0, 1.0, 1.0]]))
+    linked = [deduplicate_embeddings(rows, threshold).first().n_links for threshold in (0.5, math.nextafter(0.5, 1))]
+    assert linked == [1, 0]
+
+
 def test_a_hot_cluster_is_counted_exactly_across_tiles(spark):
     generator = np.random.default_rng(1)
     vectors = generator.normal(size=(900, 32)).astype(np.float32)
@@ -64,7 +91,7 @@ def test_dividing_long_lists_makes_fewer_copies_and_the_same_links(spark, monkey
 
     def found(part_overhead):
         monkeypatch.setattr(embedding_dedup, "_PART_OVERHEAD", part_overhead)
-        index = PivotIndex(signature_size=4, lists=2, min_shared=min_shared, max_pivots=20, tile_rows=24)
+        index = PivotIndex(signature_size=4, lists=2, min_shared=min_shared, max_pivots=20, tile_rows=24, min_recall=0)
         return deduplicate_embeddings(rows, index=index).toArrow()
 
     monkeypatch.setattr(embedding_dedup, "_list_entries", counting)
