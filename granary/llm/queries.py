@@ -77,11 +77,13 @@ def secret_report(spark: SparkSession, input_dir: str, repository: str = "doc_id
     )
 
 
-def encode_documents(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None, shuffle_seed: int | None = None
+) -> DataFrame:
     """Write a token folder with the corpus's vocabulary, and describe each document as it is read back."""
     folder = output_dir or scratch_folder(docs.sparkSession)
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    write_token_files(docs, folder, vocabulary, END_ID, by_word=True)
+    write_token_files(docs, folder, vocabulary, END_ID, by_word=True, shuffle_seed=shuffle_seed)
     stored = read_token_files(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", ids_checksum(F.col("token_ids")).alias("ids_crc32"))
 

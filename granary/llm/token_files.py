@@ -1,10 +1,10 @@
 """Token ids in ORC files, for training jobs to read in parallel or look up by document.
 
-A token folder has two ORC tables. ``documents`` has a row per document, in ascending order of ``doc_id`` within and
-across its files, the *shards*. Ids and lengths are stored in ORC's integer run-length encoding. Every stripe can be
-read by a task of its own; its statistics, row index and Bloom filter on ``doc_id`` let a lookup skip all other
-stripes and row groups. ``shards`` says where in the whole stream of tokens each shard begins. It is written last,
-so a folder that has it is complete.
+A token folder has two ORC tables. ``documents`` has a row per document, by default in ascending order of ``doc_id``
+within and across its files, the *shards*. Ids and lengths are stored in ORC's integer run-length encoding. Every stripe
+can be read by a task of its own; its statistics, row index and Bloom filter on ``doc_id`` let a lookup skip all other
+stripes and row groups. ``shards`` says where in the whole stream of tokens each shard begins. It is written last, so a
+folder that has it is complete.
 """
 
 import math
@@ -25,6 +25,9 @@ from tokenizers import Tokenizer
 from granary.llm.batches import as_lists, release_memory, small_batches
 from granary.llm.corpus import text_of
 
+# The text within which a seeded order scatters the copies of a row.
+_PILE_BYTES = 2**24
+
 _DOCUMENTS = "doc_id bigint, shard int, shard_offset bigint, n_tokens bigint, token_ids array<int>"
 _SHARDS = "shard int, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint, start bigint"
 
@@ -146,6 +149,18 @@ def _load_tokenizer(path: str, by_word: bool) -> Tokenizer:
     return tokenizer
 
 
+def _in_seeded_order(texts: DataFrame, shards: int, size: int, seed: int) -> DataFrame:
+    """The texts in piles, and within those in a random order in which every copy of a row has a place of its own.
+
+    The copies of a row share a pile, where they can be numbered without a further shuffle.
+    """
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    piled = texts.withColumn("draw", draw).withColumn("pile", F.pmod("draw", F.lit(math.ceil(size / _PILE_BYTES))))
+    copy = F.row_number().over(Window.partitionBy("pile", "draw").orderBy("doc_id"))
+    placed = piled.repartitionByRange(shards, "pile").withColumn("place", F.xxhash64("draw", copy))
+    return placed.sortWithinPartitions("pile", "place")
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -153,6 +168,7 @@ def write_token_files(
     end_id: int,
     by_word: bool = False,
     layout: OrcLayout = OrcLayout(),
+    shuffle_seed: int | None = None,
 ) -> None:
     """Encode every whole text, append ``end_id``, and write a new token folder. An existing one is an error.
 
@@ -161,7 +177,9 @@ def write_token_files(
     written, also a repeated one; rows of one id are ordered by a hash of their text, and null ids come first. No
     rows give an empty folder that can be read like any other.
 
-    The texts are shuffled once, into ranges of ids, and encoded on their way from that shuffle to the files.
+    The stream is in order of id. With a ``shuffle_seed`` it is in a random order instead, which keeps the repeats of
+    a mix apart and does not depend on the cluster; a search for ids is then left to the Bloom filters. Either way the
+    texts are shuffled once, and encoded on their way from that shuffle to the files.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(_load_tokenizer(tokenizer_file, by_word).to_str())
@@ -182,9 +200,12 @@ def write_token_files(
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
     cores, size = spark.sparkContext.defaultParallelism, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    order = ["doc_id", F.xxhash64("text")]
-    ranged = texts.repartitionByRange(cores * math.ceil(size / cores / layout.shard_bytes), *order)
-    shards = ranged.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
+    n_shards, by_id = cores * math.ceil(size / cores / layout.shard_bytes), ["doc_id", F.xxhash64("text")]
+    if shuffle_seed is None:
+        ordered = texts.repartitionByRange(n_shards, *by_id).sortWithinPartitions(*by_id)
+    else:
+        ordered = _in_seeded_order(texts, n_shards, size, shuffle_seed)
+    shards = ordered.select("doc_id", "text", F.spark_partition_id().alias("shard"))
     shards.mapInArrow(encode_shard, _DOCUMENTS).write.options(**layout.options()).orc(f"{folder}/documents")
 
     stored = spark.read.schema(_DOCUMENTS).orc(f"{folder}/documents")

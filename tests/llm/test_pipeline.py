@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -37,7 +38,13 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpora, tmp_pat
     assert 1.4 < sum(len(words_of(text)) for _, text in mixed) / sum(len(words_of(text)) for _, text in clean) < 1.6
 
     assert write(spark, docs, folder, str(tmp_path)).count() == len(mixed)
-    assert_same_rows(read_token_files(spark, str(tmp_path)), encoded_one_by_one(*zip(*mixed, strict=True)))
+    written = read_token_files(spark, str(tmp_path)).orderBy("start")
+    ids = [row.doc_id for row in written.collect()]
+    assert sorted(ids) == [doc_id for doc_id, _ in mixed] and sum(a == b for a, b in pairwise(ids)) < 5
+    tokens = {row[0]: row[-1] for row in encoded_one_by_one(*zip(*mixed, strict=True))}
+    starts = accumulate((len(tokens[doc_id]) for doc_id in ids[:-1]), initial=0)
+    expected = [(doc_id, start, len(tokens[doc_id]), tokens[doc_id]) for doc_id, start in zip(ids, starts, strict=True)]
+    assert_same_rows(written, expected)
 
 
 def test_an_empty_corpus(spark, corpora, tmp_path):

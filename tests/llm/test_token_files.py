@@ -2,7 +2,8 @@ import os
 import random
 import struct
 import zlib
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import pytest
@@ -40,6 +41,20 @@ def test_the_files_hold_what_the_tokenizer_gives(spark, tmp_path, monkeypatch, n
     assert_same_rows(read_token_files(spark, str(tmp_path)), encoded_one_by_one(ids, texts, name))
 
 
+def test_a_seeded_order_keeps_copies_apart_and_ignores_the_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "_PILE_BYTES", 2000)
+    ids = [None, *range(600), *range(600)]
+    docs = documents(spark, [f"text {key}" for key in ids], ids)
+
+    def stream(name, seed, **layout):
+        write_token_files(docs, str(tmp_path / name), vocabulary(), 1, True, OrcLayout(**layout), seed)
+        return [row.doc_id for row in read_token_files(spark, str(tmp_path / name)).orderBy("start").collect()]
+
+    first = stream("first", 0)
+    assert Counter(first) == Counter(ids) and sum(a == b for a, b in pairwise(first)) < 20
+    assert first == stream("more shards", 0, shard_bytes=700) != stream("other seed", 1)
+
+
 def test_stripes_are_run_length_encoded_and_lookups_skip_row_groups(spark, tmp_path):
     generator = random.Random(0)
     ids, texts = range(0, 64_000, 2), [prose(generator, 20) for _ in range(32_000)]
