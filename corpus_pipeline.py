@@ -2,6 +2,9 @@
 
 A stage is a function of a session, the documents that the stage before it kept, and the corpus folder, which holds
 the tables ``labels`` and ``benchmark``. All stages but the last return the columns that they were given.
+
+In every stage a text counts whole however long it is, a null text is an empty one, further columns may have any names,
+and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,28 +18,44 @@ from granary.session import spread
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the co-trained quality classifier rejects. Without labels all are kept."""
+    """Drop the documents that the co-trained quality classifier rejects. Without labels all are kept.
+
+    Each row is judged on its own, also a repeated one or one with null fields. A score of exactly 0.5 is kept.
+    """
     return CoTraining(spread(docs), read_corpus_table(spark, sf_dir, "labels")).accepted()
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles are 80% alike. Texts without words all stay."""
+    """Keep the smallest id of each group whose five-word shingles are at least 80% alike.
+
+    A null id counts as the largest. Of repeated rows one stays, and a tie of id and text goes by a hash of the row.
+    Texts without words all stay.
+    """
     return JaccardJoin(spread(docs), words=5, threshold=0.8).deduplicated()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter item.
+
+    Only the text counts, so repeated rows fare alike. Texts without words stay, and items without words hit nothing.
+    """
     return Decontaminator(read_corpus_table(spark, sf_dir, "benchmark")).remove_documents(spread(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the training mix takes it, under its own id. Texts without words go."""
+    """Give each document as often as the training mix takes it, under its own id. Texts without words go.
+
+    Null is a source of its own. Repeated rows all count and are taken equally often; a seeded hash settles the order.
+    """
     return training_mix(docs).documents()
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every row's token ids as ORC, and return its place, length and checksum as read back."""
-    return encode_documents(docs, output_dir)
+    """Write every row's token ids as ORC, and return its place, length and checksum as read back.
+
+    Every row, each repeat included, gets a seeded place in the stream. A text without words is just the end id.
+    """
+    return encode_documents(docs, output_dir, shuffle_seed=0)
 
 
 STAGES = [
