@@ -39,22 +39,23 @@ _PLAIN_TYPES: Mapping[str, Callable[[Column], Column]] = {
 # Why a text gives no document, or no whole one.
 MISSING, INVALID, OVERSIZED = "missing_text", "invalid_json", "oversized_json"
 
-# No text can know this mark, and so none can forge it.
-_MARK = uuid.uuid4().hex
+# No text can know these marks, and so none can forge them.
+_END_MARK, _OVERSIZED_MARK = uuid.uuid4().hex, uuid.uuid4().hex
 
 
-def _parsed_before_marks(text: Column, marks: int) -> Column:
-    """Spark's parser ignores what follows the first value. In a list, a mark is reached only if nothing does."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"' * marks + "]")))
+def _parsed_before(text: Column, *marks: str) -> Column:
+    """Spark's parser ignores what follows the first value. In a list, a mark comes second only if nothing does."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("".join(f',"{mark}"' for mark in marks) + "]")))
 
 
 @cache
 def _parsed_with_marks() -> Column:
-    """A list with the mark in second place if the first holds a document, and in third if ``_text`` is oversized."""
+    """A list of the value of ``_text`` and the end mark, if it has one value, and a third mark if it is oversized."""
     text = F.col("_text")
     is_oversized = (F.octet_length(text) > ALWAYS_PARSED_BYTES) & is_valid_json(text)
-    pruned = F.coalesce(_parsed_before_marks(pruned_json(text), 2), _parsed_before_marks(F.lit("0,0"), 1))
-    return F.coalesce(_parsed_before_marks(text, 1), F.when(is_oversized, pruned))
+    pruned = _parsed_before(pruned_json(text), _END_MARK, _OVERSIZED_MARK)
+    unread = _parsed_before(F.lit("null"), "", _OVERSIZED_MARK)
+    return F.coalesce(_parsed_before(text, _END_MARK), F.when(is_oversized, F.coalesce(pruned, unread)))
 
 
 def with_document(df: DataFrame, text: ColumnOrName, problem: str | None = None) -> DataFrame:
@@ -68,7 +69,8 @@ def with_document(df: DataFrame, text: ColumnOrName, problem: str | None = None)
     Passing the result through ``explode`` keeps the optimizer from repeating the parse in every filter on it.
     """
     parsed = df.withColumn("_text", as_column(text)).withColumn("_wrapped", F.explode(F.array(_parsed_with_marks())))
-    has_document, was_pruned = (F.try_variant_get("_wrapped", f"$[{at}]", "string").eqNullSafe(_MARK) for at in (1, 2))
+    second, third = (F.try_variant_get("_wrapped", f"$[{at}]", "string") for at in (1, 2))
+    has_document, was_pruned = second.eqNullSafe(_END_MARK), third.eqNullSafe(_OVERSIZED_MARK)
     added = {DOCUMENT: F.when(has_document, F.try_variant_get("_wrapped", "$[0]", "variant"))}
     if problem:
         added[problem] = first_label({MISSING: F.isnull("_text"), OVERSIZED: was_pruned, INVALID: ~has_document})

@@ -82,8 +82,9 @@ def test_a_number_of_too_many_digits_is_rounded(spark):
 
 def test_long_json_within_the_limits_is_parsed_or_called_invalid(spark):
     texts = ["[" * 999 + "]" * 999, "[" * 2000, json.dumps(['\\"' + "[" * 2000 + "]" * 2000]) + "junk", "<p>" * 2000]
+    texts += ["1,2", "1,2,3", "1]", ""]
     parsed = with_document(texts_of(spark, texts), "body", "problem").select("id", "problem", F.isnull("document"))
-    assert_same_rows(parsed, [(0, None, False), *((number, "invalid_json", True) for number in (1, 2, 3))])
+    assert_same_rows(parsed, [(0, None, False), *((number, "invalid_json", True) for number in range(1, 8))])
 
 
 def test_documents_of_any_depth_are_judged_and_flattened(spark):
