@@ -106,7 +106,8 @@ class KeyedBatch:
         """
         if self.ranges is None:
             return F.lit(True)
-        return any_of(F.col(self.keys[0]).between(F.lit(low), F.lit(high)) for low, high in self.ranges)
+        key, key_type = F.col(self.keys[0]), self.rows.schema[self.keys[0]].dataType
+        return any_of(key.between(*(F.lit(str(end)).cast(key_type) for end in ends)) for ends in self.ranges)
 
     def likely_related(self, rows: DataFrame) -> DataFrame:
         """The rows within the ranges that also pass the batch's Bloom filter."""

@@ -29,7 +29,7 @@ from granary.plans.warehouse.model import (
     customer_states,
     read_orders,
 )
-from granary.session import checkpoint
+from granary.session import checkpoint, checkpoint_table, run_together
 from granary.sinks.output import Output
 from granary.sources.tables import read_table
 
@@ -75,9 +75,13 @@ def read_sales(spark: SparkSession, input_dir: str, warehouse_dir: str | None, *
     def wanted(dimension: DataFrame, *keys: str) -> DataFrame:
         return dimension.select(*keys, *(name for name in attributes if name in dimension.columns))
 
-    bound = bind_orders(read_orders(spark, input_dir, "customer_id"), wanted(versions, "customer_id", "effective_date"))
+    orders, catalogue = run_together(
+        spark,
+        lambda: checkpoint_table(read_orders(spark, input_dir, "customer_id")),
+        lambda: broadcast_if_small(wanted(products, "product_id")),
+    )
+    bound = bind_orders(orders, wanted(versions, "customer_id", "effective_date"))
     orders = bound.filter(filled("effective_date") & CALENDAR.holds("order_day"))
-    catalogue = broadcast_if_small(wanted(products, "product_id"))
     listed = lookup(read_table(spark, input_dir, "order_items"), catalogue, ["product_id"], "inner")
     return Sales(_order_totals(listed).join(orders, "order_id"), lookup(listed, orders, ["order_id"], "left_semi"))
 

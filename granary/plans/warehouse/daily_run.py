@@ -123,7 +123,7 @@ def daily_warehouse_run(
             all_items.update,
         )
         items = items_of_days(all_items, all_states.rows, orders, days)
-    lines = keyed_order_lines(output, items, orders, read_twice=True)
+    lines = keyed_order_lines(output, items, orders, days, read_twice=True)
     _, skipped = run_together(
         spark,
         partial(store_order_facts, output, order_facts(lines.accepted), orders, near_states, days),

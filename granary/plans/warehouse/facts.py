@@ -22,7 +22,7 @@ from granary.operators.joins import (
     related_rows,
     unrelated_rows,
 )
-from granary.operators.reduction import KeyedBatch
+from granary.operators.reduction import KeyedBatch, bloom_filtered
 from granary.operators.validation import Split
 from granary.operators.versions import OPEN_END, DailyHistory
 from granary.plans.warehouse.dimensions import (
@@ -88,15 +88,22 @@ def _customer_keys(output: Output) -> DataFrame:
 
 
 def keyed_order_lines(
-    output: Output, items: DataFrame, orders: DataFrame, products_as_of_order: bool = False, read_twice: bool = False
+    output: Output,
+    items: DataFrame,
+    orders: DataFrame,
+    days: DayRange,
+    products_as_of_order: bool = False,
+    read_twice: bool = False,
 ) -> Split:
-    """The items, bound to their orders and to the stored dimensions."""
+    """The items, bound to the days' orders and to the stored dimensions."""
+    customers = _customer_keys(output)
+    customers = bloom_filtered(customers, orders, ["customer_id"]) if days.is_bounded else customers
     versions, columns = product_dimension(output).read(), ["product_id", "product_key", "price"]
     if products_as_of_order:
         products = versions.select(*columns, "effective_date")
     else:
         products = versions.filter("is_current").select(columns)
-    return bind_order_lines(items, orders, _customer_keys(output), products, read_twice)
+    return bind_order_lines(items, orders, customers, products, read_twice)
 
 
 def order_facts(lines: DataFrame) -> DataFrame:
@@ -218,7 +225,7 @@ def fact_orders_load(
     orders, _ = run_together(spark, partial(checkpoint_table, orders), partial(refresh_dimensions, input_dir, output))
     items = read_table(spark, input_dir, "order_items")
     items = related_by_id(items, orders, "order_id") if days.is_bounded else items
-    lines = keyed_order_lines(output, items, orders, products_as_of_order)
+    lines = keyed_order_lines(output, items, orders, days, products_as_of_order)
     store_order_facts(output, order_facts(lines.accepted), orders, order_states, days)
     return stored_order_facts(output, days)
 
@@ -252,7 +259,8 @@ def fact_feedback_load(spark: SparkSession, input_dir: str, output_dir: str | No
     reviews = read_table(spark, input_dir, "feedback_docs").withColumns(
         {"feedback_day": F.to_date("feedback_date"), "comment_length": F.length("comment_text")}
     )
-    facts = as_of_lookup(reviews, _customer_keys(output), "customer_id", "feedback_day", "effective_date").select(
+    reviewers = bloom_filtered(_customer_keys(output), reviews, ["customer_id"])
+    facts = as_of_lookup(reviews, reviewers, "customer_id", "feedback_day", "effective_date").select(
         "feedback_id",
         "customer_key",
         F.col("email").alias("customer_email"),

@@ -109,6 +109,8 @@ class StoredTable:
 
     def highest_serial(self) -> int:
         """The highest serial number that was ever written, even if its row has gone since; 0 at first."""
+        if not self._serial:
+            raise ValueError(f"{self.path} was opened without a serial column")
         return self._manifest().highest_serial
 
     def partitions(self) -> list[str]:

@@ -50,6 +50,7 @@ def test_ranges_leave_out_the_widest_gaps_even_beside_far_off_keys(spark):
         "xxhash64(id)",
         "int(id % 9)",
         "date_add('2020-01-01', int(id))",
+        "date_add('0001-01-01', int(id) * 100)",
         "date_add('9999-01-01', int(id))",
         "repeat('ё', int(id % 300)) || md5(string(id))",
         "string(unhex(md5(string(id))))",
@@ -93,7 +94,9 @@ def test_the_highest_serial_outlives_its_row(spark, output):
     output.table("t", serial="id").replace(spark.range(10))
     output.table("t", serial="id").replace(spark.range(3))
     output.table("t").replace(spark.range(0))
-    assert output.table("t").highest_serial() == 9
+    assert output.table("t", serial="id").highest_serial() == 9
+    with pytest.raises(ValueError, match="serial"):
+        output.table("t").highest_serial()
 
 
 def test_an_upsert_of_ten_orders_reads_a_small_share_of_the_table(spark, tmp_path, output):
