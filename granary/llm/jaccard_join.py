@@ -31,6 +31,7 @@ from granary.llm.corpus import store, text_of
 from granary.llm.shingles import ShingleSets
 from granary.llm.words import run_starts
 from granary.operators.joins import broadcast_if_small, lookup
+from granary.session import temporary_table
 
 # The leading fragments cover this many times the share of its n-grams that a set may have for itself.
 _SCREENING_MARGIN = 1.75
@@ -113,20 +114,19 @@ class JaccardJoin:
         leading = min(max(_SCREENING_MARGIN * (1 - threshold), 0.05), 1.0)
 
         summary = text_function(partial(_summaries, words=words, leading=leading), _SUMMARY)
-        summaries = docs.select(_row_identity().alias("row"), summary(text_of()).alias("summary"))
-        summaries = store(summaries.select("row", "summary.*"))
-        self._rows = summaries.select("row", "set")
-        classes = summaries.filter("set.size > 0").groupBy("set", "parity")
-        classes = classes.agg(F.min("row").alias("first"), F.count("*").alias("copies"))
-        self._classes = store(classes.withColumn("node", F.monotonically_increasing_id()))
-
-        sets = self._classes.select("set.*", F.col("first").alias("row"), "node")
-        best_overlap = F.col("size") - or_zero("n_own")
-        could_link = best_overlap * self._whole >= F.col("size") * self._part
-        hopeful = lookup(sets, _own_counts(summaries), ["key"]).filter(could_link)
+        summarised = docs.select(_row_identity().alias("row"), summary(text_of()).alias("summary"))
+        with temporary_table(summarised.select("row", "summary.*")) as summaries:
+            self._rows = store(summaries.select("row", "set"))
+            classes = summaries.filter("set.size > 0").groupBy("set", "parity")
+            classes = classes.agg(F.min("row").alias("first"), F.count("*").alias("copies"))
+            self._classes = store(classes.withColumn("node", F.monotonically_increasing_id()))
+
+            sets = self._classes.select("set.*", F.col("first").alias("row"), "node")
+            could_link = (F.col("size") - or_zero("n_own")) * self._whole >= F.col("size") * self._part
+            hopeful = store(lookup(sets, _own_counts(summaries), ["key"]).filter(could_link).select("row", "node"))
 
         texts = docs.select(_row_identity().alias("row"), text_of().alias("text"))
-        chosen = lookup(texts, broadcast_if_small(store(hopeful.select("row", "node"))), ["row"], "inner")
+        chosen = lookup(texts, broadcast_if_small(hopeful), ["row"], "inner")
         cut = partial(_segments, words=words, fragments=fragments)
         self._segments = store(
             chosen.select("node", "text")
