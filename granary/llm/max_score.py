@@ -69,7 +69,7 @@ class Window:
         self._extremes = np.stack([extreme.reduceat(weights, starts) for extreme in (np.minimum, np.maximum)])
         self._lists = [PostingList(rows[a:b], weights[a:b], self._size) for a, b in pairwise([*starts, len(terms)])]
 
-    def rows_above(self, terms: np.ndarray, weights: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    def rows_above(self, terms: np.ndarray, weights: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The rows, in order, that score more than ``threshold`` for a query, and their scores."""
         lists = np.searchsorted(self._terms, terms)
         is_indexed = lists < np.searchsorted(self._terms, terms, "right")
@@ -112,7 +112,7 @@ def search_shard(vectors: pa.Table, queries: pa.Table, k: int, skip_own: bool, s
     for part in _windows(len(vectors)):
         window = Window(vectors[part], score_type)
         for query, own_id in enumerate(own_ids):
-            threshold = int(best_scores[query][-1]) if len(best_scores[query]) == k else np.iinfo(score_type).min
+            threshold = int(best_scores[query][-1]) if len(best_scores[query]) == k else -math.inf
             rows, scores = window.rows_above(terms[query], weights[query], threshold)
             rows, scores = np.append(best_rows[query], rows + part.start), np.append(best_scores[query], scores)
             others = np.flatnonzero(~has_id[rows] | (ids[rows] != own_id))
@@ -120,7 +120,8 @@ def search_shard(vectors: pa.Table, queries: pa.Table, k: int, skip_own: bool, s
             best_rows[query], best_scores[query] = rows[best], scores[best]
     asking = queries.select(["row", "vec_id"]).take(np.repeat(np.arange(len(queries)), list(map(len, best_rows))))
     rows, scores = (np.concatenate([np.zeros(0, np.int64), *parts]) for parts in (best_rows, best_scores))
-    return pa.table([*asking.columns, vectors["vec_id"].take(rows), scores], ["row", "query_id", "vec_id", "score"])
+    found = vectors["vec_id"].take(rows), scores.astype(np.int64)
+    return pa.table([*asking.columns, *found], ["row", "query_id", "vec_id", "score"])
 
 
 @dataclass(frozen=True)
@@ -181,15 +182,13 @@ def top_k_search(
     A term that a vector lacks weighs 0, so empty vectors and those of other lengths take part. One whose arrays are
     null, hold a null, differ in length or repeat a term does not. Repeated rows are separate candidates and separate
     queries. Fewer than ``k`` candidates give fewer rows, and an empty table none. Other columns are not read.
-    Weights so large that a score might not fit 64 bits are an error.
+    Sums never overflow, but a result whose score does not fit 64 bits is an error.
     """
     if k < 1:
         raise ValueError("At least one result must be asked for")
     indexed, asking = _StoredVectors.of(vectors), _StoredVectors.of(queries)
     reach = max(indexed.largest_weight, 1) * max(asking.largest_sum, 1)
-    if reach >= 2**63:
-        raise ValueError("The weights are too large for scores of 64 bits")
-    score_type = np.int32 if reach < 2**31 else np.int64
+    score_type = np.int32 if reach < 2**31 else np.int64 if reach < 2**62 else object
 
     shards = indexed.postings // shard_postings + 1
     cores = vectors.sparkSession.sparkContext.defaultParallelism

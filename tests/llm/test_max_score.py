@@ -87,10 +87,13 @@ def test_unusable_vectors_take_no_part(spark):
     assert_same_rows(top_k_search(vectors, vectors), by_brute_force(weights, weights, 5))
 
 
-def test_scores_that_might_overflow_are_refused(spark):
-    vectors = vectors_of(spark, [(1, {0: 2**32}), (2, {0: -(2**63)})])
-    with pytest.raises(ValueError, match="too large"):
-        top_k_search(vectors, vectors)
+def test_huge_weights_are_exact_as_long_as_the_result_fits(spark):
+    rows = [(key, {0: 2**40 + key, 1: -(2**40)}) for key in range(200)]
+    queries = [(999, {0: 2**40, 1: 2**40})]
+    vectors = vectors_of(spark, rows)
+    assert_same_rows(top_k_search(vectors, vectors_of(spark, queries)), by_brute_force(rows, queries, 5))
+    with pytest.raises(Exception, match="too large"):
+        top_k_search(vectors, vectors).count()
 
 
 def test_no_vectors_or_no_queries(spark):

@@ -74,6 +74,15 @@ def test_odd_rows(spark):
     assert scan(spark, []).findings().count() == 0
 
 
+def test_the_report_lists_verdicts_and_counts_each_value_once(spark, tmp_path):
+    copied, owned = "token=Zk3vQ9xLm2Rt7Wp", "secret=p9Xq2Lm7Vt4Kz"
+    texts = [f"{owned} {copied} {owned}", *[copied] * 19, "clean"]
+    rows = [{"doc_id": row, "text": text, "source": f"owner{row % 5}"} for row, text in enumerate(texts)]
+    spark.createDataFrame(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(0, "live,example,live", 1, 1), *((row, "example", 0, 1) for row in range(1, 20)), (20, "", 0, 0)]
+    assert_same_rows(secret_report(spark, str(tmp_path)).select("doc_id", "verdicts", "n_live", "n_example"), expected)
+
+
 def test_the_report(spark, corpora):
     def expected(row):
         spans = by_regular_expressions(row["text"])
