@@ -41,7 +41,7 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def _with_levels(pieces: Column) -> Column:
     """Each piece with its ``level`` of nesting and its ``position``. A bracket lies inside its own container.
 
-    The levels are running sums, which reach twice as far back with every round.
+    The levels are running sums, which reach twice as far back with every pass.
     """
 
     def doubled(sums: Column, turn: Column) -> Column:
@@ -54,8 +54,8 @@ def _with_levels(pieces: Column) -> Column:
     def entry(level: Column, at: Column) -> Column:
         return F.struct(level.alias("level"), at.alias("position"), pieces[at].alias("piece"))
 
-    rounds = F.sequence(F.lit(0), F.log2(F.size(pieces) + 1).cast("int"))
-    return F.transform(F.aggregate(rounds, F.transform(pieces, step), doubled), entry)
+    passes = F.sequence(F.lit(0), F.log2(F.size(pieces) + 1).cast("int"))
+    return F.transform(F.aggregate(passes, F.transform(pieces, step), doubled), entry)
 
 
 def is_valid_json(text: Column) -> Column:

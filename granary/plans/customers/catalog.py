@@ -74,7 +74,7 @@ def merge_user_records(spark: SparkSession, input_dir: str, merge: Callable[[Dat
             raise RuntimeError("Every source of users has failed")
         return merge(union_by_name(working.values()).filter(filled("email")))
 
-    return with_working_sources({source: partial(read, source) for source in SOURCES}, merge_all)
+    return with_working_sources(spark, {source: partial(read, source) for source in SOURCES}, merge_all)
 
 
 def _best_records(records: DataFrame) -> DataFrame:

@@ -72,4 +72,5 @@ def multi_source_extract(
         merged = output.save("merged_sources", union_by_name([small_table(spark, [], BASE_SCHEMA), *tagged]))
         return source_report(merged, {name: name not in working for name in sources})
 
-    return output.save_for_run("source_report", with_working_sources(sources, merge_and_report), extracted_at.date())
+    report = with_working_sources(spark, sources, merge_and_report)
+    return output.save_for_run("source_report", report, extracted_at.date())

@@ -259,8 +259,8 @@ def fact_feedback_load(spark: SparkSession, input_dir: str, output_dir: str | No
     reviews = read_table(spark, input_dir, "feedback_docs").withColumns(
         {"feedback_day": F.to_date("feedback_date"), "comment_length": F.length("comment_text")}
     )
-    reviewers = bloom_filtered(_customer_keys(output), reviews, ["customer_id"])
-    facts = as_of_lookup(reviews, reviewers, "customer_id", "feedback_day", "effective_date").select(
+    customers = bloom_filtered(_customer_keys(output), reviews, ["customer_id"])
+    facts = as_of_lookup(reviews, customers, "customer_id", "feedback_day", "effective_date").select(
         "feedback_id",
         "customer_key",
         F.col("email").alias("customer_email"),

@@ -7,7 +7,9 @@ from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from granary.session import run_together
 
 logger = logging.getLogger(__name__)
 
@@ -17,14 +19,16 @@ Sources = Mapping[str, Callable[[], DataFrame]]
 SOURCE_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
 
 
-def _those_that_work(sources: Sources) -> dict[str, DataFrame]:
-    working = {}
-    for name, read in sources.items():
+def _those_that_work(spark: SparkSession, sources: Sources) -> dict[str, DataFrame]:
+    def attempt(name: str) -> DataFrame | None:
         try:
-            working[name] = read()
+            return sources[name]()
         except SOURCE_ERRORS as error:
             logger.warning("The source %s adds nothing because it failed: %s", name, error)
-    return working
+            return None
+
+    opened = run_together(spark, *(partial(attempt, name) for name in sources))
+    return {name: rows for name, rows in zip(sources, opened, strict=True) if rows is not None}
 
 
 def _read_to_the_end(rows: DataFrame) -> DataFrame:
@@ -32,17 +36,19 @@ def _read_to_the_end(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def with_working_sources(sources: Sources, merge: Callable[[dict[str, DataFrame]], Result]) -> Result:
+def with_working_sources(
+    spark: SparkSession, sources: Sources, merge: Callable[[dict[str, DataFrame]], Result]
+) -> Result:
     """Run ``merge``, which must read its sources and be safe to repeat, without the sources that fail.
 
     Spark reads lazily, so damage inside a source shows only when the merge of all of them fails. Only then
     is each source read on its own to find the culprits. A failure that no source explains is raised.
     """
-    opened = _those_that_work(sources)
+    opened = _those_that_work(spark, sources)
     try:
         return merge(opened)
     except SOURCE_ERRORS:
-        sound = _those_that_work({name: partial(_read_to_the_end, rows) for name, rows in opened.items()})
+        sound = _those_that_work(spark, {name: partial(_read_to_the_end, rows) for name, rows in opened.items()})
         if len(sound) == len(opened):
             raise
     return merge(sound)

@@ -26,6 +26,9 @@ LISTING = "file_path string, modified_at timestamp_ntz, size_bytes bigint"
 # The most names that are held at once.
 PIECE_FILES = 10_000
 
+# No value in Spark or Parquet can be as large as this.
+MAX_FILE_BYTES = 2**31 - 2**10
+
 _ENTRIES = "file_path string, millis bigint, size_bytes bigint"
 
 # The names that Spark's readers pass over.
@@ -80,9 +83,12 @@ class FileTree:
 
     def pieces(self, listing: DataFrame) -> Iterator[Piece]:
         """The listed files in one or more pieces, in order of time. No other file is opened."""
-        listing, total_bytes = measured_table(listing, F.sum("size_bytes"))
+        too_large = F.min(F.when(F.col("size_bytes") >= MAX_FILE_BYTES, F.col("file_path")))
+        listing, (total_bytes, path) = measured_table(listing, F.array(F.sum("size_bytes").cast("string"), too_large))
+        if path:
+            raise ValueError(f"{self.root}{path} is too large for one value. Leave it out, and use load_csv_files")
         if self.is_mounted:
-            tasks = max((total_bytes or 0) // _TASK_BYTES, self._spark.sparkContext.defaultParallelism)
+            tasks = max(int(total_bytes or 0) // _TASK_BYTES, self._spark.sparkContext.defaultParallelism)
             yield Piece(listing, self._read_mounted(listing.repartitionByRange(tasks, "modified_at", "file_path")))
             return
         for page in _pages(listing.orderBy("modified_at", "file_path").toLocalIterator(), PIECE_FILES):

@@ -13,7 +13,7 @@ from granary.operators.joins import broadcast_if_small, lookup
 from granary.operators.ordering import with_position
 from granary.operators.schema import MissingColumnsError, as_struct, flatten_structs, require_columns
 from granary.operators.validation import Split
-from granary.session import checkpoint
+from granary.session import checkpoint, checkpoint_table
 from granary.sources.csv_ranges import RangedCsv, is_divisible, unquoted
 
 ROW_ID = "row_id"
@@ -88,7 +88,7 @@ def read_csv(
     names = [field.name for field in wanted]
     required, optional = ([], [*names, ROW_ID]) if allow_missing else (names, [ROW_ID])
     if multi_line and is_divisible(encoding):
-        texts = _texts_by_ranges(spark, path, required, optional, delimiter, encoding)
+        texts = checkpoint_table(_texts_by_ranges(spark, path, required, optional, delimiter, encoding))
     else:
         texts = _texts_by_reader(spark, path, required, delimiter, encoding, multi_line)
     good = texts.filter(F.isnull(MALFORMED))

@@ -98,6 +98,13 @@ def test_a_changed_file_rewrites_only_the_day_of_its_former_row(spark, tmp_path,
     assert len(before) == 5 and len(before - set(output.table("landing_files").folders())) == 1
 
 
+def test_a_file_too_large_for_the_landing_table_is_named(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(file_tree, "MAX_FILE_BYTES", 3)
+    (tmp_path / "large.csv").write_text("abc")
+    with pytest.raises(ValueError, match="large.csv is too large"):
+        ingest_folder(spark, str(tmp_path / "large.csv"), output.path)
+
+
 @pytest.mark.parametrize("mounted", [True, False], ids=["mounted", "remote"])
 def test_a_file_that_goes_after_it_was_listed_costs_only_itself(spark, tmp_path, remote, mounted):
     for name in ("stays", "upload", "upload._COPYING_"):
