@@ -41,6 +41,9 @@ _TASK_RATES = 2**22
 # Slopes are added as whole multiples of this unit, so that no sum depends on the order of its rows.
 _UNIT = 2.0**-50
 
+# A slope below this share of the prior may be mere rounding, which Adam would blow up to a full step.
+_NO_SLOPE = 1e-7
+
 
 def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hashes of all words and of their beginnings, each beside the text that it is in."""
@@ -186,7 +189,7 @@ def _minimise_risk(
         gradient = gradient_at(weights) + shrinkage * weights
         mean, square = 0.8 * mean + 0.2 * gradient, 0.9 * square + 0.1 * gradient**2
         pace = 0.6 * (1 - step / (steps + 1))
-        weights -= pace * mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-12)
+        weights -= pace * mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + _NO_SLOPE * prior)
         weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
 

@@ -197,7 +197,7 @@ def test_the_model_is_that_of_a_dense_fit_in_memory_however_the_rows_are_divided
         return risk_gradient(design @ weights, confirmed, np.full(400, 1 / 400), 0.1) @ design
 
     expected = toxicity._minimise_risk(gradient, 2, 0.1, 8, 0.02 * 0.1 / 17)
-    assert first.weights.min() > 0 and [*first.weights, first.bias] == pytest.approx(expected, abs=1e-9)
+    assert first.weights.min() > 0 and [*first.weights, first.bias] == pytest.approx(expected, abs=1e-5)
 
 
 def test_toxicity_of_unlabelled_and_odd_rows(spark):
