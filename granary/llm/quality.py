@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from granary.llm.batches import as_matrix
 from granary.llm.corpus import sample_keys, store, text_of
 from granary.llm.logistic import Logistic, sigmoid
-from granary.llm.quality_views import VIEWS, document_views, garbled
+from granary.llm.quality_views import VIEWS, document_views, from_views, garbled_content
 from granary.operators.groups import top_per_group
 from granary.operators.joins import broadcast_if_small, lookup
 
@@ -27,6 +27,7 @@ _CALIBRATION_FOLDS = 3
 # One in so many good examples is also learnt from in garbled form, if it has at least this share of letters a to z.
 _GARBLED_EVERY, _LEAST_LETTERS = 8, 0.5
 
+_SCORES = "struct<content_score:double,metadata_score:double,score:double>"
 _PSEUDO_LABELS = "doc_id bigint, pupil string, label int, certainty double, features array<float>"
 
 
@@ -38,29 +39,30 @@ class QualityModel:
     calibrations: dict[str, Logistic]
     combination: Logistic
 
+    def _scores(self, *matrices: np.ndarray) -> pa.Array:
+        odds = {
+            f"{view}_score": self.calibrations[view].margins(self.classifiers[view].margins(features)[:, None])
+            for view, features in zip(VIEWS, matrices, strict=True)
+        }
+        odds["score"] = self.combination.margins(np.column_stack(list(odds.values())))
+        return pa.StructArray.from_arrays(list(map(sigmoid, odds.values())), list(odds))
+
     def probabilities(self, views: Column) -> Column:
         """How likely a document is to be good: ``content_score``, ``metadata_score`` and the combined ``score``."""
 
         def score(*columns: pa.Array) -> pa.Array:
-            odds = {}
-            for view, features in zip(VIEWS, columns, strict=True):
-                classifier = self.classifiers[view]
-                margins = classifier.margins(as_matrix(features, len(classifier.centre)))
-                odds[f"{view}_score"] = self.calibrations[view].margins(margins[:, None])
-            odds["score"] = self.combination.margins(np.column_stack(list(odds.values())))
-            return pa.StructArray.from_arrays(list(map(sigmoid, odds.values())), list(odds))
+            return self._scores(*map(as_matrix, columns, (len(self.classifiers[view].centre) for view in VIEWS)))
 
-        function = F.arrow_udf(score, "struct<content_score:double,metadata_score:double,score:double>")
-        return function.asNondeterministic()(*(views[view] for view in VIEWS))
+        return F.arrow_udf(score, _SCORES).asNondeterministic()(*(views[view] for view in VIEWS))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the three scores for every row of any corpus, without a shuffle."""
-        scored = docs.select("doc_id", self.probabilities(document_views(docs)).alias("scores"))
+        scored = docs.select("doc_id", from_views(docs, self._scores, _SCORES).alias("scores"))
         return scored.select("doc_id", "scores.*")
 
     def accepted(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The documents of any corpus whose combined score reaches the threshold, unchanged and without a shuffle."""
-        return docs.filter(self.probabilities(document_views(docs))["score"] >= threshold)
+        return docs.filter(from_views(docs, self._scores, _SCORES)["score"] >= threshold)
 
 
 def _surest(unlabelled: DataFrame, classifiers: dict[str, Logistic], quotas: list[int], confidence: float) -> pa.Table:
@@ -150,8 +152,7 @@ class CoTraining:
         chosen = self._docs.join(F.broadcast(self._docs.sparkSession.createDataFrame(good_ids)), "doc_id", "left_semi")
         texts = chosen.groupBy("doc_id").agg(F.max(text_of()).alias("text"))
         latin = texts.filter(F.regexp_count("text", F.lit("[a-z]")) > _LEAST_LETTERS * F.length("text"))
-        nonsense = latin.withColumn("text", garbled(F.col("text")))
-        views = nonsense.select("doc_id", document_views(nonsense)["content"].alias("content")).toArrow()
+        views = latin.select("doc_id", garbled_content(F.col("text")).alias("content")).toArrow()
         features = as_matrix(views.sort_by("doc_id")["content"], self._examples["content"].shape[1])
         self._taught["content"].append((features, np.zeros(len(features))))
 

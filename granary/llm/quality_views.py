@@ -6,6 +6,7 @@ lengths of its lines. Of the text it sees only where the line breaks are.
 """
 
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -103,33 +104,47 @@ def _metadata(data: bytes, sizes: np.ndarray, *catalogue: pa.Array) -> np.ndarra
     return np.column_stack([figures, figures**2, ratios, ratios**2, line_classes, *one_hot])
 
 
-def _views(texts: pa.Array, *catalogue: pa.Array) -> pa.Array:
+def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of all texts in a row, and how many each has."""
     contents = texts.cast(pa.large_binary()).to_pylist()
-    data, sizes = b"".join(contents), np.fromiter(map(len, contents), np.int64)
-    matrices = _content(texts, data, sizes), _metadata(data, sizes, *catalogue)
-    return pa.StructArray.from_arrays([as_row_lists(matrix.astype(np.float32)) for matrix in matrices], VIEWS)
+    return b"".join(contents), np.fromiter(map(len, contents), np.int64)
 
 
-def _garbled(texts: pa.Array) -> pa.Array:
+def _views(texts: pa.Array, *catalogue: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, sizes = _joined(texts)
+    return _content(texts, data, sizes).astype(np.float32), _metadata(data, sizes, *catalogue).astype(np.float32)
+
+
+def _garbled_content(texts: pa.Array) -> pa.Array:
     def garble(content: bytes) -> bytes:
         codes, random = np.frombuffer(content, np.uint8), np.random.default_rng(xxhash.xxh3_64_intdigest(content))
         letters = random.integers(ord("a"), ord("z"), len(codes), np.uint8, endpoint=True)
         return np.where((codes >= ord("a")) & (codes <= ord("z")), letters, codes).tobytes()
 
-    return pa.array(map(garble, texts.cast(pa.large_binary()).to_pylist()), pa.string())
+    nonsense = pa.array(map(garble, texts.cast(pa.large_binary()).to_pylist()), pa.string())
+    return as_row_lists(_content(nonsense, *_joined(nonsense)).astype(np.float32))
 
 
-def garbled(text: Column) -> Column:
-    """A non-null text with each of its letters a to z replaced by one drawn at random, seeded by the text."""
-    return text_function(_garbled, "string")(text)
+def garbled_content(text: Column) -> Column:
+    """The content view of a non-null text once its letters a to z are replaced at random, seeded by the text."""
+    return text_function(_garbled_content, "array<float>")(text)
 
 
-def document_views(docs: DataFrame) -> Column:
-    """Both views of a whole document, as arrays of numbers. Absent catalogue columns count as null."""
+def from_views(docs: DataFrame, kernel: Callable[[np.ndarray, np.ndarray], pa.Array], result_type: str) -> Column:
+    """What ``kernel`` makes of the matrices of both views of whole documents. Absent catalogue columns are null."""
 
     def column(name: str) -> Column:
         return F.col(name) if name in docs.columns else F.lit(None)
 
     declared_size = F.greatest(F.coalesce(column("n_chars").try_cast("bigint"), F.length("text")), F.lit(0))
     flags = [F.pmod(F.xxhash64(column(name).cast("string")), F.lit(width)) for name, width in _CATALOGUE_FLAGS.items()]
-    return text_function(_views, "struct<content:array<float>,metadata:array<float>>")(text_of(), declared_size, *flags)
+    return text_function(lambda *columns: kernel(*_views(*columns)), result_type)(text_of(), declared_size, *flags)
+
+
+def document_views(docs: DataFrame) -> Column:
+    """Both views of a whole document, as arrays of numbers."""
+
+    def as_arrays(*matrices: np.ndarray) -> pa.Array:
+        return pa.StructArray.from_arrays(list(map(as_row_lists, matrices)), VIEWS)
+
+    return from_views(docs, as_arrays, "struct<content:array<float>,metadata:array<float>>")
