@@ -37,31 +37,36 @@ CHUNK_RECORDS = 2**19
 _LOW_BITS = 23
 
 
+def _planes(numbers: np.ndarray, count: int) -> list[np.ndarray]:
+    return [(numbers >> 8 * position).astype(np.uint8) for position in range(count)]
+
+
 def _compress(column: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """All lowest bytes, then all second bytes and so on. Most numbers are small, and then take little room."""
-    numbers = column.astype("<u8")
-    is_large = numbers >= 2**_LOW_BITS
-    low = numbers.astype("<u4") & 2**_LOW_BITS - 1 | is_large.astype("<u4") << _LOW_BITS
-    high = (numbers[is_large] >> _LOW_BITS).view(np.uint8).reshape(-1, 8)[:, :6].T
+    numbers = column.astype(np.int64, copy=False).view(np.uint64)
+    large, low = np.flatnonzero(numbers >= 2**_LOW_BITS), numbers.astype(np.uint32)
+    low[large] |= 2**_LOW_BITS
+    high = np.concatenate(_planes(numbers[large] >> _LOW_BITS, 6))
     stream, pieces = compressor.compressobj(3 * len(low) + high.size), [len(low).to_bytes(4, "little")]
-    for plane in low.view(np.uint8).reshape(-1, 4)[:, :3].T:
-        pieces += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*pieces, stream.compress(high.tobytes()), stream.flush()])
+    for plane in _planes(low, 3):
+        pieces += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*pieces, stream.compress(high), stream.flush()])
 
 
-def _from_planes(planes: np.ndarray, width: int) -> np.ndarray:
-    digits = np.zeros((planes.shape[1], width), np.uint8)
-    for position, plane in enumerate(planes):
-        digits[:, position] = plane
-    return digits.view(f"<i{width}").ravel()
+def _from_planes(planes: np.ndarray, dtype: type) -> np.ndarray:
+    numbers = planes[-1].astype(dtype)
+    for plane in planes[-2::-1]:
+        numbers <<= 8
+        numbers |= plane
+    return numbers
 
 
 def _decompress(content: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
     planes = np.frombuffer(decompressor.decompress(content[4:]), np.uint8)
     low_bytes = 3 * int.from_bytes(content[:4], "little")
-    low = _from_planes(planes[:low_bytes].reshape(3, -1), 4)
-    numbers = (low & 2**_LOW_BITS - 1).astype(np.int64)
-    numbers[low >= 2**_LOW_BITS] |= _from_planes(planes[low_bytes:].reshape(6, -1), 8) << _LOW_BITS
+    low = _from_planes(planes[:low_bytes].reshape(3, -1), np.int32)
+    large, numbers = np.flatnonzero(low >= 2**_LOW_BITS), (low & 2**_LOW_BITS - 1).astype(np.int64)
+    numbers[large] |= _from_planes(planes[low_bytes:].reshape(6, -1), np.int64) << _LOW_BITS
     return numbers
 
 
@@ -113,10 +118,25 @@ def sums_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return sums
 
 
+def grouping(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the records by key, where in it each key's records begin, and the distinct keys.
+
+    Numbers sort several times faster than their positions, so keys that leave room carry the position with them.
+    """
+    bits = len(keys).bit_length()
+    if keys.dtype == np.int64 and not (keys >> 63 - bits).any():
+        packed = np.sort(keys << bits | np.arange(len(keys)))
+        order, in_order = packed & 2**bits - 1, packed >> bits
+    else:
+        in_order = keys[order := np.argsort(keys)]
+    starts = np.flatnonzero(run_starts(in_order))
+    return order, starts, in_order[starts]
+
+
 def sums_by_key(keys: np.ndarray, *columns: np.ndarray) -> Records:
     """The distinct keys in order, and each column's sums for them."""
-    distinct, groups = np.unique(keys, return_inverse=True)
-    return distinct, *(sums_by(groups, column, len(distinct)) for column in columns)
+    order, starts, distinct = grouping(keys)
+    return distinct, *(np.add.reduceat(column[order], starts, dtype=np.int64) for column in columns)
 
 
 class Block:

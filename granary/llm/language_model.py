@@ -28,7 +28,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.llm.batches import small_batches
-from granary.llm.blocks import CELLS, Block, Blocks, Records, block_order, chunks, kept_rows, sums_by, sums_by_key
+from granary.llm.blocks import (
+    CELLS,
+    Block,
+    Blocks,
+    Records,
+    block_order,
+    chunks,
+    grouping,
+    kept_rows,
+    sums_by,
+    sums_by_key,
+)
 from granary.llm.corpus import store, text_of
 from granary.llm.keyed_random import KeyedRandom
 from granary.llm.seating import Restaurants
@@ -79,11 +90,27 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.bounds[1:], _BOUNDARY), words.counts + 1
 
 
-def _pair_sums(contexts: np.ndarray, words: np.ndarray, *columns: np.ndarray) -> Records:
-    """The sorted words that occur, the sorted distinct pairs as two positions among those, and the columns' sums."""
-    codes, terms = pd.factorize(np.concatenate([contexts, words]), sort=True)
-    pairs, *sums = sums_by_key(codes[: len(contexts)] << 32 | codes[len(contexts) :], *columns)
-    return terms, pairs >> 32, pairs & 2**32 - 1, *sums
+class _Vocabulary:
+    """The sorted distinct ``terms`` among some words. Numbered ones are found in a plain table, the rest by hashing."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        is_present = np.zeros(_NUMBERED_WORDS + 1, bool)
+        is_present[np.minimum(words, _NUMBERED_WORDS)] = True
+        numbered, hashed = np.flatnonzero(is_present[:-1]), np.sort(words.compress(words >= _HASHED))
+        self._table, self._hashed = np.cumsum(is_present, dtype=np.int32) - 1, pd.Index(hashed[run_starts(hashed)])
+        self.terms = np.append(numbered, self._hashed)
+
+    def positions(self, words: np.ndarray) -> np.ndarray:
+        found, hashed = self._table.take(words, mode="clip").astype(np.int64), np.flatnonzero(words >= _HASHED)
+        found[hashed] += self._hashed.get_indexer(words[hashed])
+        return found
+
+    def pair_keys(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """One number for each two positions, in their order."""
+        return first << len(self.terms).bit_length() | second
+
+    def pairs_of(self, keys: np.ndarray) -> Records:
+        return keys >> len(self.terms).bit_length(), keys & 2 ** len(self.terms).bit_length() - 1
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,6 +146,16 @@ class _Layout:
 
         return chunks(map(describe, small_batches(batches)))
 
+    def pair_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cells with each chunk's distinct pairs, and how often they occur in training and in all."""
+        for blocks, _, words, is_training in self.pairs(batches, "is_training"):
+            vocabulary = _Vocabulary(words)
+            positions = vocabulary.positions(words)
+            order, starts, keys = grouping(vocabulary.pair_keys(np.roll(positions, 1), positions))
+            pairs = (vocabulary.terms[side] for side in vocabulary.pairs_of(keys))
+            counts = np.add.reduceat(is_training[order], starts, dtype=np.int64), np.diff(starts, append=len(order))
+            yield self.blocks.send("counts", blocks[order[starts]], *pairs, *counts)
+
 
 def _plan_layout(texts: DataFrame, block_tokens: int) -> _Layout:
     counted = texts.select("text").mapInArrow(_word_counts, "word bigint, count bigint")
@@ -172,7 +209,12 @@ class _Sampler:
 
     def open_restaurants(self, block: Block) -> Iterator[pa.RecordBatch]:
         """Add up the counts of the block's pairs. Those that occur only outside the training set have no customers."""
-        terms, contexts, words, customers, occurrences = _pair_sums(*block.read("counts", 4))
+        contexts, words, *counts = block.read("counts", 4)
+        vocabulary = _Vocabulary(np.append(contexts, words))
+        keys = vocabulary.pair_keys(vocabulary.positions(contexts), vocabulary.positions(words))
+        del contexts, words
+        keys, customers, occurrences = sums_by_key(keys, *counts)
+        terms, (contexts, words) = vocabulary.terms, vocabulary.pairs_of(keys)
         yield block.keep("terms", terms)
         yield block.keep("pairs", np.diff(contexts, prepend=0), np.diff(words, prepend=0) % len(terms), customers)
         yield block.keep("load", np.array([block.number]), occurrences.sum(keepdims=True))
@@ -200,7 +242,8 @@ class _Sampler:
     def seat_root(self, block: Block, sweep: int, rate: float | None) -> Iterator[pa.RecordBatch]:
         """Reseat the root's customers for the words that are at home here, and reply to every report."""
         terms, senders, *reported = block.read("reports", 5)
-        words, word = np.unique(terms, return_inverse=True)
+        vocabulary = _Vocabulary(terms)
+        words, word = vocabulary.terms, vocabulary.positions(terms)
         occurrences, customers, own_tables = (sums_by(word, column, len(words)) for column in reported)
         tables = np.minimum(customers, 1)
         if rate is not None:
@@ -227,10 +270,11 @@ class _Sampler:
             np.rint(np.log10(values) / _UNIT).astype(np.int64) for values in (add_one, probabilities)
         )
 
-        term_index, pair_index = pd.Index(terms), pd.Index(contexts << 32 | words)
+        vocabulary = _Vocabulary(terms)
+        pair_index = pd.Index(vocabulary.pair_keys(contexts, words))
         for token_contexts, token_words, doc_ids in block.chunks("tokens"):
-            word = term_index.get_indexer(token_words)
-            pair = pair_index.get_indexer(term_index.get_indexer(token_contexts) << 32 | word)
+            word = vocabulary.positions(token_words)
+            pair = pair_index.get_indexer(vocabulary.pair_keys(vocabulary.positions(token_contexts), word))
             starts = np.flatnonzero(run_starts(doc_ids))
             figures = np.ones(len(word), np.int64), counts.occurrences[word] > 0, base_scores[word], scores[pair]
             sums = (np.abs(np.add.reduceat(figure, starts, dtype=np.int64)) for figure in figures)
@@ -245,19 +289,13 @@ def _sweeps(texts: DataFrame, layout: _Layout, model: PitmanYor) -> Iterator[tup
     """The stored cells and the totals of each sweep. Those of sweep 0 also hold the pairs."""
     blocks, sampler = layout.blocks, _Sampler(model, layout.blocks, layout.n_spread)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, contexts, words, is_training in layout.pairs(batches, "is_training"):
-            terms, first, second, block_sums, customers, tokens = _pair_sums(
-                contexts, words, block, is_training, np.ones(len(words), np.int64)
-            )
-            yield blocks.send("counts", block_sums // tokens, terms[first], terms[second], customers, tokens)
-
     def with_root(seated: DataFrame, sweep: int, rate: float | None) -> tuple[DataFrame, _Totals]:
         cells = store(blocks.delivered(blocks.apply(partial(sampler.seat_root, sweep=sweep, rate=rate), seated)))
         totals = kept_rows(cells, "totals", *_Totals._fields).groupBy().sum().first()
         return cells, _Totals(*(total or 0 for total in totals))
 
-    cells, totals = with_root(blocks.apply(sampler.open_restaurants, texts.mapInArrow(count, CELLS)), 0, None)
+    counted = texts.mapInArrow(layout.pair_counts, CELLS)
+    cells, totals = with_root(blocks.apply(sampler.open_restaurants, counted), 0, None)
     yield cells, totals
     pairs = _parts(cells, "terms", "pairs")
     for sweep in range(1, model.burn_in + model.samples + 1):
