@@ -106,13 +106,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_table(df: DataFrame) -> DataFrame:
+def checkpoint_table(df: DataFrame, file_options: Mapping[str, Any] | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that Spark knows the true size and can prune columns.
 
     Loops use this form: a checkpoint inherits its plan's size estimate, which explodes pass by pass.
     """
     folder = scratch_folder(df.sparkSession)
-    df.write.parquet(folder)
+    df.write.options(**(file_options or {})).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -21,6 +21,9 @@ from granary.session import checkpoint_table
 
 BLOCK_BYTES = 2**17
 
+# Spark reads up to 4,096 rows of a row group at once, which for blocks would be half a gigabyte.
+_BLOCK_FILES = {"parquet.block.row.count.limit": 64}
+
 # A record beyond this size is taken for the work of stray quotes.
 MAX_RECORD_BYTES = 2**27
 
@@ -66,7 +69,7 @@ def _blocks(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     names = [field.split()[0] for field in _BLOCKS.split(",")]
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     placed = lines.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
-    return checkpoint_table(placed.mapInArrow(gather, _BLOCKS))
+    return checkpoint_table(placed.mapInArrow(gather, _BLOCKS), _BLOCK_FILES)
 
 
 def _with_true_state(blocks: DataFrame) -> DataFrame:
