@@ -47,10 +47,16 @@ def test_records_and_their_numbers_do_not_depend_on_where_files_are_cut(
     write_csv(tmp_path / "in/sub/b.csv", [("odd\nname", "other", "id", "first"), *reordered], encoding, **dialect)
     write_csv(tmp_path / "in/header_only.csv", [("id", "first", "odd\nname")], encoding, **dialect)
     (tmp_path / "in/empty.csv").touch()
+    blocks = csv_ranges._blocks
+
+    def blocks_of_small_ranges(*arguments):
+        with default_settings(spark, {"spark.sql.files.maxPartitionBytes": str(range_bytes)}):
+            return blocks(*arguments)
+
     monkeypatch.setattr(csv_ranges, "BLOCK_BYTES", block_bytes)
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": str(range_bytes)}):
-        columns, delimiter = "id int, first string, `odd\nname` string", dialect.get("delimiter", ",")
-        loaded = load_csv_files(spark, f"{remote}/in", str(tmp_path / "out"), columns, "t", delimiter, encoding)
+    monkeypatch.setattr(csv_ranges, "_blocks", blocks_of_small_ranges)
+    columns, delimiter = "id int, first string, `odd\nname` string", dialect.get("delimiter", ",")
+    loaded = load_csv_files(spark, f"{remote}/in", str(tmp_path / "out"), columns, "t", delimiter, encoding)
     numbered = [(key, key, first or None, last or None) for key, first, last in rows]
     expected = [(name, *row) for name in ("a.csv", "b.csv") for row in numbered]
     assert_same_rows(loaded.withColumn("file_path", F.substring_index("file_path", "/", -1)), expected)
