@@ -17,7 +17,8 @@ ALWAYS_PARSED_BYTES = 1000
 
 # The tokens of RFC 8259.
 _SPACE = r"[ \t\n\r]*+"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"'
+_OPEN_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+'
+_STRING = f'{_OPEN_STRING}"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[Ee][+-]?[0-9]++)?+"
 _NAME = rf"{_STRING}{_SPACE}:"
 
@@ -27,6 +28,13 @@ _LEAF = rf"{_STRING}|{_NUMBER}|true|false|null|\[{_SPACE}\]|\{{{_SPACE}\}}"
 _STRETCH = rf"{_SPACE}(?:{_OPENING})*+(?>{_LEAF})[\]}} \t\n\r]*+"
 _TOKENS_IN_ORDER = rf"\A{_STRETCH}(?:,(?:{_SPACE}{_NAME})?+{_STRETCH})*+\z"
 
+# The start of a string or of a word, in which a text may end.
+_ENDS_IN_STRING = rf'\A((?:[^"]++|{_STRING})*+){_OPEN_STRING}(?:\\(?:u[0-9A-Fa-f]{{0,3}})?)?\z'
+_ENDS_IN_WORD = r"(?<![^\[,: \t\n\r])(?:t|tr|tru|f|fa|fal|fals|n|nu|nul)\z"
+
+# What an unfinished stretch may lack: nothing, a value or its last digit, a colon as well, or a whole member.
+_STRETCH_ENDINGS = ["", "0", ":0", '"":0']
+
 # A run of short tokens between brackets, else one long token, else a bracket.
 _SHORT_TOKEN = r'"(?:[^"\\]|\\.){0,999}+"|[-0-9][-+.0-9Ee]{0,998}+(?![-+.0-9Ee])|[^-0-9"\[\]{}]++'
 _LONG_TOKEN = f"{_NAME}|{_STRING}|{_NUMBER}"
@@ -58,8 +66,8 @@ def _with_levels(pieces: Column) -> Column:
     return F.transform(F.aggregate(passes, F.transform(pieces, step), doubled), entry)
 
 
-def is_valid_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value, of any depth and size.
+def _is_well_formed(text: Column, container: str) -> Column:
+    """Whether the tokens are in order and the brackets of every container fit the pattern ``container``.
 
     A pattern checks the tokens and their order. A comma is then read as closing and reopening the kind of container
     that it needs. That leaves only brackets to match, which they do if those of each level form pairs.
@@ -67,7 +75,7 @@ def is_valid_json(text: Column) -> Column:
 
     def form_pairs(brackets: Column) -> Column:
         by_level = F.array_join(F.sort_array(_with_levels(brackets))["piece"], "")
-        return by_level.rlike(r"\A(?:\[\]|\{\})*+\z")
+        return by_level.rlike(rf"\A(?:{container})*+\z")
 
     structure = text
     for pattern, brackets in (_STRING, ""), (f",{_SPACE}:", "}{"), (",", "]["), (r"[^\[\]{}]++", ""), (r"\[]|\{}", ""):
@@ -75,6 +83,21 @@ def is_valid_json(text: Column) -> Column:
     return text.rlike(_TOKENS_IN_ORDER) & _once(F.split(structure, ""), form_pairs)
 
 
+def is_valid_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value, of any depth and size."""
+    return _is_well_formed(text, r"\[\]|\{\}")
+
+
+def starts_valid_json(text: Column) -> Column:
+    """Whether some valid JSON text starts with this one, as it does with what is left of a broken-off transfer."""
+
+    def can_go_on(whole_tokens: Column) -> Column:
+        finished = F.transform(F.lit(_STRETCH_ENDINGS), lambda ending: F.concat(whole_tokens, ending))
+        return F.exists(finished, lambda candidate: _is_well_formed(candidate, r"\[\]?+|\{\}?+"))
+
+    return _once(F.regexp_replace(F.regexp_replace(text, _ENDS_IN_STRING, '$1""'), _ENDS_IN_WORD, "0"), can_go_on)
+
+
 def _readable(piece: Column) -> Column:
     is_name = piece.endswith(":")
     alone = F.when(is_name, F.concat(F.lit("{"), piece, F.lit("0}"))).otherwise(piece)

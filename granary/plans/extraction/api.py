@@ -24,6 +24,7 @@ from granary.sources.api import (
 )
 from granary.sources.documents import (
     DOCUMENT,
+    damage_of,
     explode_records,
     records_of_page,
     records_of_response,
@@ -55,16 +56,17 @@ def post_records(responses: DataFrame) -> DataFrame:
 def api_posts_extract(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the landed post responses into rows, save them as JSON by extraction day, and check what was saved.
 
-    The rows go to ``posts``. Bodies that are not JSON go to ``rejected_post_responses`` with their ``reason``,
-    and so do valid ones of which some oversized part could not be read.
+    The rows go to ``posts``. Bodies that are not JSON go to ``rejected_post_responses`` with their ``reason`` and
+    ``damage``, and so do valid ones of which some oversized part could not be read.
     """
     output = Output(spark, output_dir)
     responses = with_document(read_payloads(spark, input_dir, "posts"), "body", "reason")
+    rejected = responses.filter(filled("reason")).withColumn("damage", damage_of("body", "reason")).drop(DOCUMENT)
     posts = output.table("posts", "extraction_day", file_format=JSON)
     load, _ = run_together(
         spark,
         partial(posts.replace_partitions, post_records(responses)),
-        partial(output.save, "rejected_post_responses", responses.filter(filled("reason")).drop(DOCUMENT)),
+        partial(output.save, "rejected_post_responses", rejected),
     )
     written = posts.read(load.partitions)
     reconcile(written, load.rows, allow_empty=True)

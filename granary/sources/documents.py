@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from granary.functions.columns import ColumnOrName, as_column, first_label
+from granary.functions.json_syntax import ALWAYS_PARSED_BYTES, is_valid_json, pruned_json, starts_valid_json
 from granary.functions.json_values import (
     is_object,
     json_boolean,
@@ -21,7 +22,6 @@ from granary.functions.json_values import (
     member,
     typed_json,
 )
-from granary.functions.json_syntax import ALWAYS_PARSED_BYTES, is_valid_json, pruned_json
 from granary.operators.schema import as_struct
 from granary.sources.json_leaves import LEAF_SCHEMA, WRAPPED_TYPES, leaf_batches
 
@@ -82,6 +82,21 @@ def was_valid(problem: ColumnOrName) -> Column:
     return F.coalesce(as_column(problem) == OVERSIZED, F.lit(True))
 
 
+def damage_of(text: ColumnOrName, problem: ColumnOrName) -> Column:
+    """What is wrong with a text whose ``problem`` is :data:`INVALID`; null for all others, which are not looked at.
+
+    It is ``blank``, ``markup`` such as a proxy's error page, ``cut_off`` if it is sound as far as it goes, and
+    otherwise ``malformed``. The first three point to the transfer, and only the last to the sender.
+    """
+    text = as_column(text)
+    kinds = {
+        "blank": text.rlike(r"\A[ \t\n\r]*+\z"),
+        "markup": text.rlike(r"\A[ \t\n\r]*+<"),
+        "cut_off": starts_valid_json(text),
+    }
+    return F.when(as_column(problem) == INVALID, first_label(kinds, "malformed"))
+
+
 def with_file_document(files: DataFrame, problem: str | None = None) -> DataFrame:
     """Replace the ``content`` of landed files by the one JSON value that each holds. Broken UTF-8 is invalid."""
     text = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit(""))

@@ -393,3 +393,39 @@ def user_file_intake(folder):
         score = (0.4 * completeness + 0.3 * len(ids) + 0.3 * valid) / max(count, 1)
         status = "PASSED" if 5 * clean > 4 * count else "FAILED"
         yield path, is_sound, count, len(lines) - count, clean, fixed, count - clean - fixed, score, status
+
+
+def _can_be_closed(text):
+    try:
+        json.loads(text)
+    except json.JSONDecodeError as error:
+        return error.pos == len(text) and (_can_be_closed(text + "]") or _can_be_closed(text + "}"))
+    return True
+
+
+def starts_json(text):
+    """Whether the decoder takes the text once its last token, its last member and its containers are finished."""
+    token_ends = ("", '"', 'n"', '0000"', "rue", "ue", "e", "alse", "lse", "se", "ull", "ll", "l")
+    return any(_can_be_closed(text + token + rest) for token in token_ends for rest in ("", "1", ":1", '"a":1'))
+
+
+def _diagnosis(body):
+    if body is None:
+        return "missing_text", None
+    try:
+        json.loads(body, parse_constant=int)
+    except ValueError:
+        start = body.lstrip(" \t\n\r")[:1]
+        return "invalid_json", {"": "blank", "<": "markup"}.get(start, "cut_off" if starts_json(body) else "malformed")
+    return None
+
+
+def payload_quarantine(folder):
+    payloads, answers = table_rows(folder, "raw_payloads"), defaultdict(list)
+    pages = [(row["request_id"], row["source_name"], row["page_no"], row["page_cursor"]) for row in payloads]
+    for row, page in zip(payloads, pages, strict=True):
+        if row["request_id"] is not None and not _diagnosis(row["body"]):
+            answers[page].append(row["payload_id"])
+    for row, page in zip(payloads, pages, strict=True):
+        if diagnosis := _diagnosis(row["body"]):
+            yield row["payload_id"], row["extraction_date"].date(), *page, *diagnosis, max(answers[page], default=None)

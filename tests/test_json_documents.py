@@ -4,18 +4,20 @@ import itertools
 import json
 import random
 import shutil
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from granary.functions.json_syntax import is_valid_json, pruned_json
+from granary.functions.json_syntax import is_valid_json, pruned_json, starts_valid_json
 from granary.jobs import all_jobs
+from granary.plans.quality.payloads import payload_intake_summary, payload_quarantine
 from granary.session import run_together, small_table
 from granary.sinks.output import Output
-from granary.sources.documents import document_fields, flatten_documents, with_document
+from granary.sources.documents import damage_of, document_fields, flatten_documents, with_document
 from granary.sources.json_leaves import decode_without_recursion
+from tests.brute_force import starts_json
 from tests.support import as_tuples, assert_same_rows, table_rows, write_table
 from tests.test_damaged_input import zipped
 
@@ -150,3 +152,44 @@ def test_jobs_use_oversized_bodies_and_report_each_kind_of_problem(spark, tmp_pa
     assert run("json_files_scan").count() == run("zip_member_scan").count() == 1
     assert reported("unparsable_json_files", "file_path") == [*reasons, "invalid_json"]
     assert reported("unreadable_archives", "file_path") == reasons
+
+
+def test_a_text_starts_valid_json_exactly_when_it_can_be_finished(spark):
+    generator = random.Random(1)
+    texts = sorted({text[: generator.randrange(len(text) + 3)] for text in 2 * nearly_json()})
+    expected = list(enumerate(map(starts_json, texts)))
+    assert 1000 < sum(is_start for _, is_start in expected) < len(texts) - 1000
+    assert_same_rows(texts_of(spark, texts).select("id", starts_valid_json(F.col("body"))), expected)
+
+
+def test_each_kind_of_damage_is_named_at_any_size(spark):
+    kinds = {
+        None: [None, "{}", OVERSIZED_PARTS["deep"]],
+        "blank": ["", " \n"],
+        "markup": ["\n<html>busy</html>"],
+        "cut_off": ['{"a": [1, tr', '{"a":' * 50_000, '["' + "x\\n" * 500_000 + "\\u00"],
+        "malformed": [BROKEN_BODY, "{}]", "[1 tr", '{"a": 1} {', "busy"],
+    }
+    texts = [text for some in kinds.values() for text in some]
+    judged = with_document(texts_of(spark, texts), "body", "problem").select("id", damage_of("body", "problem"))
+    assert_same_rows(judged, enumerate(kind for kind, some in kinds.items() for _ in some))
+
+
+def test_a_later_retry_makes_up_for_its_own_page_only(spark, tmp_path):
+    def payload(key, day, body, call=1, page=1):
+        landed = {"source_name": "users", "extraction_date": datetime(2025, 1, day), "body": body}
+        return {"payload_id": key, "request_id": call, "page_no": page, **landed}
+
+    def quarantine(*days):
+        payload_quarantine(spark, folder, output.path, *days)
+        return output.table("quarantined_payloads").read().select("payload_id", "body", "damage", "replaced_by")
+
+    first = [payload(1, 1, "[1,"), payload(2, 1, "<p>", page=2), payload(3, 1, None, call=None), payload(4, 2, "")]
+    folder, output = write_table(tmp_path, "raw_payloads", first, "first"), Output(spark, str(tmp_path / "out"))
+    unchanged = [(2, "<p>", "markup", None), (3, None, None, None), (4, "", "blank", None)]
+    assert_same_rows(quarantine(), [(1, "[1,", "cut_off", None), *unchanged])
+    retries = [payload(9000, 3, "[1]"), payload(9001, 3, "[]", call=2, page=2), payload(9002, 3, "{}", call=None)]
+    write_table(tmp_path, "raw_payloads", retries, "retries")
+    assert_same_rows(quarantine(date(2025, 1, 1), date(2025, 1, 1)), [(1, "[1,", "cut_off", 9000), *unchanged])
+    summary = payload_intake_summary(spark, folder, tolerated_loss=0.7).select("payloads", "lost_bodies", "status")
+    assert_same_rows(summary, [(3, 2, "degraded"), (1, 0, "complete"), (3, 0, "complete")])
