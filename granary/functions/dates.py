@@ -96,6 +96,11 @@ class DayRange:
         """Whether the range leaves any day out."""
         return self.first is not None or self.last is not None
 
+    @property
+    def earliest(self) -> date:
+        """No day of the range lies before this one."""
+        return min([self.first or date.min, *self.extra])
+
     def holds(self, moment: ColumnOrName) -> Column:
         """Whether a date or time column falls on one of the days."""
         end = None if self.last in (None, date.max) else self.last + timedelta(days=1)

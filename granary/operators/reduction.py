@@ -99,14 +99,14 @@ class KeyedBatch:
         cells = _cells(self.rows, keys[0], fitting[0]) if fitting else None
         self.ranges = cells and _between_widest_gaps(cells, max_ranges)
 
-    def in_ranges(self) -> Column:
-        """Whether a row's first key lies in one of the ranges.
+    def in_ranges(self, column: str | None = None) -> Column:
+        """Whether a row's first key, or another ``column`` of its type, lies in one of the ranges.
 
         The condition reaches the scan. Where files are roughly in key order, that skips most row groups and pages.
         """
         if self.ranges is None:
             return F.lit(True)
-        key, key_type = F.col(self.keys[0]), self.rows.schema[self.keys[0]].dataType
+        key, key_type = F.col(column or self.keys[0]), self.rows.schema[self.keys[0]].dataType
         return any_of(key.between(*(F.lit(str(end)).cast(key_type) for end in ends)) for ends in self.ranges)
 
     def likely_related(self, rows: DataFrame) -> DataFrame:

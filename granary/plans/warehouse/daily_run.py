@@ -32,7 +32,6 @@ from granary.sinks.merge import replace_groups, upsert
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
 from granary.sources.batches import DayIndex
-from granary.sources.tables import read_table
 
 REPORT_FIGURES = (
     "rows_read",
@@ -107,11 +106,12 @@ def daily_warehouse_run(
     with alongside(spark, partial(refresh_dimensions, input_dir, output)):
         all_states = indexed_order_states(input_dir, output)
         all_items = DayIndex(input_dir, "order_items", "created_at", "item_id", output)
+        all_reviews = DayIndex(input_dir, "feedback_docs", "feedback_date", "feedback_id", output)
         loaded_orders = output.monthly_table("loaded_orders", "order_day", sort_by=["order_id"])
         days = _days_to_load(all_states, loaded_orders, DayRange(first_day, last_day))
         near_states = all_states.around(days)
         order_states = near_states.filter(days.holds("order_date"))
-        reviews = read_table(spark, input_dir, "feedback_docs").filter(days.holds("feedback_date"))
+        reviews = all_reviews.around(days).filter(days.holds("feedback_date"))
         orders = checkpoint_table(valid_orders(near_states, *KPI_ORDER_COLUMNS, "payment_method", days=days))
         run_together(
             spark,
@@ -121,6 +121,7 @@ def daily_warehouse_run(
             partial(store_invalid_orders, output, near_states, days),
             all_states.update,
             all_items.update,
+            all_reviews.update,
         )
         items = items_of_days(all_items, all_states.rows, orders, days)
     lines = keyed_order_lines(output, items, orders, days, read_twice=True)

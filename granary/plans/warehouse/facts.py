@@ -41,7 +41,7 @@ from granary.plans.warehouse.model import (
     validate_orders,
 )
 from granary.session import checkpoint_table, run_together
-from granary.sinks.merge import replace_groups, revision_log, upsert
+from granary.sinks.merge import replace_groups, revision_log, upsert, versions_from
 from granary.sinks.output import Output
 from granary.sinks.table import StoredTable
 from granary.sources.batches import DayIndex
@@ -83,8 +83,9 @@ def items_of_days(items: DayIndex, order_states: DataFrame, orders: DataFrame, d
     return related_rows(near, orders, ["order_id"]).unionByName(orphans)
 
 
-def _customer_keys(output: Output) -> DataFrame:
-    return customer_dimension(output).read().select("customer_id", "effective_date", "customer_key", "email")
+def _customer_keys(output: Output, since: date = date.min) -> DataFrame:
+    versions = versions_from(customer_dimension(output), since)
+    return versions.select("customer_id", "effective_date", "customer_key", "email")
 
 
 def keyed_order_lines(
@@ -95,14 +96,14 @@ def keyed_order_lines(
     products_as_of_order: bool = False,
     read_twice: bool = False,
 ) -> Split:
-    """The items, bound to the days' orders and to the stored dimensions."""
-    customers = _customer_keys(output)
+    """The items, bound to the days' orders and to the versions of the stored dimensions that reach those days."""
+    customers = _customer_keys(output, days.earliest)
     customers = bloom_filtered(customers, orders, ["customer_id"]) if days.is_bounded else customers
-    versions, columns = product_dimension(output).read(), ["product_id", "product_key", "price"]
+    catalogue, columns = product_dimension(output), ["product_id", "product_key", "price"]
     if products_as_of_order:
-        products = versions.select(*columns, "effective_date")
+        products = versions_from(catalogue, days.earliest).select(*columns, "effective_date")
     else:
-        products = versions.filter("is_current").select(columns)
+        products = versions_from(catalogue, date.max).filter("is_current").select(columns)
     return bind_order_lines(items, orders, customers, products, read_twice)
 
 

@@ -220,6 +220,12 @@ def months_from(table: StoredTable, day: date) -> list[str]:
     return [name for name in table.partitions() if name == NULL_PARTITION or int(name) >= month_key_of(day)]
 
 
+def versions_from(table: StoredTable, day: date) -> DataFrame:
+    """The versions in force on or after the day, and a few more. Those that ended in earlier months are not opened."""
+    buckets = [name for name in table.partitions() if name.startswith("-")]
+    return table.read([*buckets, *months_from(table, day)])
+
+
 def _keyed(table: StoredTable, history: History, versions: DataFrame) -> DataFrame:
     name = history.surrogate_key
     if name is None:

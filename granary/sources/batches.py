@@ -7,10 +7,11 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from granary.functions.columns import any_of
 from granary.functions.dates import DayRange
-from granary.functions.rules import optional
+from granary.functions.rules import filled, optional
 from granary.operators.joins import known_keys, lookup
 from granary.operators.reduction import KeyedBatch
 from granary.session import measured_table
@@ -21,7 +22,7 @@ from granary.sources.tables import read_table, table_folders
 
 _FILE = ["file_path", "file_size", "file_modification_time"]
 
-# A day index knows ids in runs of 2**8.
+# A day index knows integer ids in runs of 2**8, and other keys one by one.
 _RUN_BITS = 8
 
 
@@ -69,7 +70,8 @@ class SourceFiles:
         return lookup(self._rows.filter(is_recent), known_keys(files, "file_path"), ["file_path"], "left_semi")
 
     def _unseen(self, ledger: StoredTable) -> DataFrame | None:
-        files, count = measured_table(self._files.subtract(ledger.read().select(_FILE)), F.count("*"))
+        seen = ledger.read().filter(filled("file_path")).select(_FILE)
+        files, count = measured_table(self._files.subtract(seen), F.count("*"))
         return files if count else None
 
     def load_changed(self, ledger: StoredTable, load: Callable[[DataFrame], None]) -> None:
@@ -118,7 +120,8 @@ class DayIndex(SourceFiles):
         super().__init__(output.spark, input_dir, name)
         self.rows = self._rows.drop(*_FILE)
         self._time_column, self._key = time_column, key
-        self._index = output.table(f"{name}_day_index")
+        self._has_runs = isinstance(self.rows.schema[key].dataType, IntegralType)
+        self._index = output.table(f"{name}_day_index", sort_by=["day"])
         self._is_current = False
 
     def update(self) -> None:
@@ -127,8 +130,9 @@ class DayIndex(SourceFiles):
             return
         is_first = not self._index.exists()
         if (files := self._files if is_first else self._unseen(self._index)) is not None:
-            day, run = F.to_date(self._time_column).alias("day"), F.shiftright(self._key, _RUN_BITS).alias("run")
-            entries = (self._rows if is_first else self._rows_of(files)).select(*_FILE, day, run).distinct()
+            run = F.shiftright(self._key, _RUN_BITS) if self._has_runs else F.col(self._key)
+            rows = self._rows if is_first else self._rows_of(files)
+            entries = rows.select(F.to_date(self._time_column).alias("day"), run.alias("run")).distinct()
             compact(self._index, self._index.append(entries.unionByName(files, allowMissingColumns=True)))
         self._is_current = True
 
@@ -136,6 +140,8 @@ class DayIndex(SourceFiles):
         """A condition that reaches the scan. It holds for the ids that occur on the days or without a time."""
         self.update()
         runs = KeyedBatch(self._index.read().filter(optional("day", days.holds("day"))).select("run"), ["run"])
+        if not self._has_runs:
+            return optional(self._key, runs.in_ranges(self._key))
         ranges = (F.col(self._key).between(low << _RUN_BITS, (high + 1 << _RUN_BITS) - 1) for low, high in runs.ranges)
         return optional(self._key, any_of(ranges))
 

@@ -9,14 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from granary.functions.dates import DayRange
 from granary.operators.reduction import KeyedBatch, bloom_filtered
 from granary.operators.versions import DailyHistory, TimedHistory
 from granary.plans.warehouse.bulk_loads import orders_upsert
 from granary.plans.warehouse.daily_run import daily_warehouse_run
 from granary.plans.warehouse.facts import fact_feedback_load, fact_orders_load, stored_order_facts
 from granary.session import small_table
-from granary.sinks.merge import MAX_FOLDERS, insert_if_absent, merge_history, upsert
+from granary.sinks.merge import MAX_FOLDERS, insert_if_absent, merge_history, upsert, versions_from
 from granary.sinks.output import Output
+from granary.sources.batches import DayIndex
 from granary.statements import statement
 from granary.streaming.events import store_new_events
 from granary.streaming.order_kpis import stream_daily_kpi_upsert
@@ -181,6 +183,38 @@ def test_a_day_with_a_year_old_order_reads_about_two_days_of_items(spark, tmp_pa
     assert_matches_sql(stored_order_facts(output), folder, statement("fact_orders_load"))
 
 
+def test_a_day_of_reviews_is_found_by_its_text_keys(spark, tmp_path, output):
+    def of_the_day():
+        index = DayIndex(folder, "feedback_docs", "feedback_date", "feedback_id", output)
+        return index.around(day).filter(day.holds("feedback_date")).select("feedback_id").toArrow()
+
+    moment = NEW_YEAR + timedelta(200)
+    day, days = DayRange(moment.date(), moment.date()), {f"f{n:06}": n // 200 for n in range(80_000)} | {"f000007": 200}
+    reviews = [{"feedback_id": key, "feedback_date": NEW_YEAR + timedelta(after)} for key, after in days.items()]
+    folder = write_table(tmp_path, "feedback_docs", reviews, "first")
+    path = Path(folder, "feedback_docs.parquet", "first.parquet")
+    pq.write_table(pq.read_table(path), path, row_group_size=200)
+    expected = [(key,) for key, after in days.items() if after == 200]
+    assert_same_rows(of_the_day(), expected)
+
+    late = [{"feedback_id": key, "feedback_date": moment} for key in ("", "ё", None)]
+    write_table(tmp_path, "feedback_docs", late, "late")
+    with measured_work(spark) as work:
+        assert_same_rows(of_the_day(), [*expected, ("",), ("ё",), (None,)])
+    assert work["feedback_docs"] < 3 * 200 and work["read"] < 0.3 * len(reviews)
+
+
+def test_versions_that_ended_in_earlier_months_are_not_read(spark, output):
+    history = DailyHistory("id", ["city"], "version")
+    states = [(key, str(month), date(2025, month, 10)) for key in (1, 999) for month in range(1, 13 if key == 1 else 2)]
+    table = output.history_table("homes", history)
+    merge_history(table, history, small_table(spark, states, f"id bigint, city string, {history.start} date"))
+    days = DayRange(date(2025, 12, 1), date(2025, 12, 31), extra=(date(2025, 11, 9),))
+    found = versions_from(table, days.earliest).select("id", "city")
+    assert_same_rows(found, [(1, "10"), (1, "11"), (1, "12"), (999, "1")])
+    assert versions_from(table, DayRange().earliest).count() == len(states)
+
+
 def test_the_order_stream_keeps_no_state_and_counts_a_year_late_correction(spark, tmp_path, output):
     for increment in range(30):
         states = [dated_order(20 * increment + key, increment, increment) for key in range(20)]
