@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from typing import Any
 
@@ -29,12 +29,16 @@ Tables = Database | Callable[[str], DataFrame]
 
 @dataclass(frozen=True)
 class TableSource:
-    """A table, the column that stamps its rows, and optionally the columns and the SQL condition of those wanted."""
+    """A table, the column that stamps its rows, and optionally the columns and the SQL condition of those wanted.
+
+    Rows that arrive late are still taken if they are stamped less than the ``look_back`` before the bookmark.
+    """
 
     name: str
     time_column: str
     columns: Sequence[str] | None = None
     condition: str | None = None
+    look_back: timedelta = timedelta()
 
 
 SHOP_SOURCES = (
@@ -84,12 +88,12 @@ def _extract_table(
     run_no: int | None,
 ) -> tuple:
     """One row of the report."""
-    marked = BookmarkedSource(output, source.name, source.time_column)
+    marked = BookmarkedSource(output, source.name, source.time_column, source.look_back)
     before = marked.bookmark
     try:
         with nullcontext() if start else marked.attempt(run_no) as run_no:
             if isinstance(tables, Database):
-                table = tables.window(output.spark, source.name, source.time_column, start or before, end)
+                table = tables.window(output.spark, source.name, source.time_column, start or marked.horizon, end)
             else:
                 table = tables(source.name)
             in_time = filled(source.time_column) & in_window(source.time_column, start, end, closed="both")
@@ -140,13 +144,15 @@ def extract_new_rows(
     start: datetime | None = None,
     end: datetime | None = None,
     database: Database | str | None = None,
+    look_back_hours: float = 0,
 ) -> DataFrame:
     """Extract any table's rows after its stored bookmark, or those from ``start`` through ``end``.
 
     The table comes from the input folder, or from a ``database`` (a JDBC URL will do), which sends only those rows.
+    A row that arrives late, stamped less than ``look_back_hours`` before the bookmark, is taken too, and only once.
     """
-    source, output = TableSource(table, time_column, columns, condition), Output(spark, output_dir)
-    return extract_tables(_tables(spark, input_dir, database), output, [source], start, end)
+    source = TableSource(table, time_column, columns, condition, timedelta(hours=look_back_hours))
+    return extract_tables(_tables(spark, input_dir, database), Output(spark, output_dir), [source], start, end)
 
 
 @job

@@ -24,6 +24,7 @@ def ingest_folder(
 
     The listing alone decides, and only the day on which a replaced file was modified is rewritten. ``landing_runs``
     logs the finished runs. One that was stopped is simply started again, and takes the files that it had not stored.
+    A file of 2 GiB or more does not fit the table; the run then stores all others and ends with an error that names it.
     """
     output, tree = Output(spark, output_dir), FileTree(spark, uri)
     table = output.daily_table("landing_files", "modified_at", rebalance=not tree.is_mounted)

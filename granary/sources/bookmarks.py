@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import astuple, dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -91,17 +91,42 @@ class RunLog:
 
 
 class BookmarkedSource(RunLog):
-    """A source whose new rows are landed run after run. The bookmark is the greatest time taken, not the clock."""
+    """A source whose new rows are landed run after run. The bookmark is the greatest time taken, not the clock.
 
-    def __init__(self, output: Output, name: str, time_column: str) -> None:
+    A bookmark alone misses the rows that arrive stamped at or before it, as those of a slow transaction do. With a
+    ``look_back``, each run reads that far behind the bookmark again and also lands the rows of which no equal one has
+    landed yet, copy for copy. The time column is then always among the landed ones.
+    """
+
+    def __init__(self, output: Output, name: str, time_column: str, look_back: timedelta = timedelta()) -> None:
+        if look_back < timedelta():
+            raise ValueError("A look-back cannot be negative")
         super().__init__(output, name)
-        self.time_column = time_column
+        self.time_column, self.look_back = time_column, look_back
         self.landing = output.table(f"landed_{name}", "run_no")
 
+    @property
+    def horizon(self) -> datetime | None:
+        """The next run takes no row stamped at or before this time."""
+        return self.bookmark and self.bookmark - min(self.look_back, self.bookmark - datetime.min)
+
     def is_new(self) -> Column:
         """Whether a row is stamped strictly after the bookmark. While there is none, every row is new."""
         return in_window(self.time_column, self.bookmark, None, closed="neither")
 
+    def _late_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows within the look-back that have not landed. Runs that ended before the horizon are not read."""
+        reaching = self.log.read().filter(in_window("new_bookmark", self.horizon, None, closed="neither"))
+        landed = self.landing.read(range(reaching.agg(F.min("run_no")).first()[0], self.last_success.run_no + 1))
+        if absent := [name for name in rows.columns if name not in landed.columns]:
+            raise ValueError(f"{self.name} cannot look back, because it was landed without {', '.join(absent)}")
+        is_within = in_window(self.time_column, self.horizon, self.bookmark, closed="right")
+        return rows.filter(is_within).exceptAll(landed.filter(is_within).select(rows.columns))
+
+    def _due_rows(self, rows: DataFrame) -> DataFrame:
+        new = rows.filter(self.is_new())
+        return new if self.horizon == self.bookmark else new.union(self._late_rows(rows))
+
     def extract(self, run_no: int, rows: DataFrame, columns: Sequence[str] = ("*",), read_back: bool = False) -> Run:
         """Within an :meth:`attempt`, land the new rows or some of their columns, and only then move the bookmark.
 
@@ -110,9 +135,13 @@ class BookmarkedSource(RunLog):
         unfinished = {int(name) for name in self.landing.partitions() if int(name) > self.last_success.run_no}
         if unfinished - {run_no}:
             self.landing.replace_partitions(self.landing.read([]), unfinished)
+        if self.look_back and "*" not in columns:
+            columns = list(dict.fromkeys([*columns, self.time_column]))
+            rows = rows.select(columns)
         taken, latest = Observation(), F.max(self.time_column).cast("timestamp_ntz").cast("string").alias("latest")
-        load = self.landing.write_partition(rows.filter(self.is_new()).observe(taken, latest).select(*columns), run_no)
+        load = self.landing.write_partition(self._due_rows(rows).observe(taken, latest).select(*columns), run_no)
         if read_back:
             reconcile(self.landing.read([run_no]), load.rows, allow_empty=True)
         newest = taken.get["latest"] if load.rows else None
-        return self.succeed(run_no, load.rows, newest and datetime.fromisoformat(newest))
+        bookmark = newest and max(datetime.fromisoformat(newest), self.bookmark or datetime.min)
+        return self.succeed(run_no, load.rows, bookmark)

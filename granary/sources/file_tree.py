@@ -82,17 +82,22 @@ class FileTree:
         return files.select("file_path", _modified_at(F.col("millis")), "size_bytes")
 
     def pieces(self, listing: DataFrame) -> Iterator[Piece]:
-        """The listed files in one or more pieces, in order of time. No other file is opened."""
-        too_large = F.min(F.when(F.col("size_bytes") >= MAX_FILE_BYTES, F.col("file_path")))
-        listing, (total_bytes, path) = measured_table(listing, F.array(F.sum("size_bytes").cast("string"), too_large))
-        if path:
-            raise ValueError(f"{self.root}{path} is too large for one value. Leave it out, and use load_csv_files")
+        """The listed files in one or more pieces, in order of time. No other file is opened.
+
+        A file that is too large for one value is an error, but only once all others have been given.
+        """
+        fits = F.col("size_bytes") < MAX_FILE_BYTES
+        figures = F.sum(F.when(fits, F.col("size_bytes"))).cast("string"), F.min(F.when(~fits, F.col("file_path")))
+        listed, (total_bytes, too_large) = measured_table(listing, F.array(*figures))
+        listing = listed.filter(fits)
         if self.is_mounted:
             tasks = max(int(total_bytes or 0) // _TASK_BYTES, self._spark.sparkContext.defaultParallelism)
             yield Piece(listing, self._read_mounted(listing.repartitionByRange(tasks, "modified_at", "file_path")))
-            return
-        for page in _pages(listing.orderBy("modified_at", "file_path").toLocalIterator(), PIECE_FILES):
-            yield self._remote_piece(page)
+        else:
+            for page in _pages(listing.orderBy("modified_at", "file_path").toLocalIterator(), PIECE_FILES):
+                yield self._remote_piece(page)
+        if too_large:
+            raise ValueError(f"{self.root}{too_large} is too large for one value. Leave it out, and use load_csv_files")
 
     def _mounted_entries(self) -> DataFrame:
         """Tasks share the folders of one depth at a time, which gives only names, and then the files of all folders."""

@@ -12,6 +12,7 @@ from granary.plans.extraction.bookmarked import extract_new_orders
 from granary.plans.extraction.configured import (
     TableSource,
     configured_sources_extract,
+    extract_new_rows,
     extract_tables,
     sql_parameter_extract,
 )
@@ -105,6 +106,17 @@ def test_a_file_too_large_for_the_landing_table_is_named(spark, tmp_path, output
         ingest_folder(spark, str(tmp_path / "large.csv"), output.path)
 
 
+@pytest.mark.parametrize("mounted", [True, False], ids=["mounted", "remote"])
+def test_a_file_too_large_holds_up_no_other(spark, tmp_path, remote, output, monkeypatch, mounted):
+    monkeypatch.setattr(file_tree, "MAX_FILE_BYTES", 3)
+    (tmp_path / "in").mkdir()
+    for name in "a", "large", "z":
+        (tmp_path / "in" / name).write_text(name)
+    with pytest.raises(ValueError, match="large is too large"):
+        ingest_folder(spark, f"{tmp_path if mounted else remote}/in", output.path)
+    assert_same_rows(output.table("landing_files").read().select("file_path", "content"), [("a", b"a"), ("z", b"z")])
+
+
 @pytest.mark.parametrize("mounted", [True, False], ids=["mounted", "remote"])
 def test_a_file_that_goes_after_it_was_listed_costs_only_itself(spark, tmp_path, remote, mounted):
     for name in ("stays", "upload", "upload._COPYING_"):
@@ -169,6 +181,38 @@ def test_each_table_keeps_its_own_bookmark_whatever_happens_to_the_others(spark,
     assert_same_rows(output.table("landed_shop_orders").read(), [(1, 1), (2, 2), (3, 2)])
 
 
+@pytest.mark.parametrize("from_database", [False, True], ids=["folder", "database"])
+def test_a_look_back_takes_each_late_row_once(spark, tmp_path, output, database, from_database):
+    arrived = []
+
+    def run(*rows):
+        arrived.extend(order(key, day=day, seen=20) for key, day in rows)
+        folder = write_table(tmp_path / str(len(arrived)), "shop_orders", arrived)
+        if from_database:
+            table = read_as_stored(spark, folder, "shop_orders").select("order_id", "created_at")
+            database.write(table, "shop_orders", truncate=True)
+        options = {"look_back_hours": 72, "database": database if from_database else None}
+        report = extract_new_rows(spark, folder, output.path, "shop_orders", "created_at", ["order_id"], **options)
+        return tuple(report.selectExpr("records", "day(new_bookmark)", "error").first())
+
+    assert run((1, 1), (2, 9), (3, 10)) == (3, 10, None)
+    assert run((2, 9), (4, 8), (5, 7)) == (2, 10, None)
+    with stopping_before("shop_orders"):
+        run((6, 10), (7, 11))
+    assert run() == (2, 11, None)
+    assert run() == (0, 11, None)
+    landed = output.table("landed_shop_orders").read().select("order_id", "run_no")
+    assert_same_rows(landed, [(1, 1), (2, 1), (3, 1), (2, 2), (4, 2), (6, 3), (7, 3)])
+
+
+def test_a_look_back_is_refused_if_the_landed_rows_have_no_time(spark, tmp_path, output):
+    folder = write_table(tmp_path, "shop_orders", [order(1, day=1, seen=1)])
+    run = partial(extract_new_rows, spark, folder, output.path, "shop_orders", "created_at", ["order_id"])
+    assert run().first().records == 1
+    assert "landed without created_at" in run(look_back_hours=1).first().error
+    assert output.table("landed_shop_orders").read().count() == 1
+
+
 def test_bound_values_are_only_data(spark, tmp_path):
     # A made-up attempt to break out of a string.
     hostile = "x\\' OR '1' = '1' -- :since {shop_orders}"
