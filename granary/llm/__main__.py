@@ -17,6 +17,8 @@ QUERIES = (
     queries.periodic_run_report,
     queries.nearest_embeddings,
     queries.manifest_proofs,
+    queries.save_manifest,
+    queries.changes_since_manifest,
 )
 
 if __name__ == "__main__":

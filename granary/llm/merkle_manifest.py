@@ -9,12 +9,15 @@ Digests are SHA-256 in lower-case hex, and a node is the digest of its children'
 are read, and proofs are put together after the last shuffle, so only ids and digests ever travel.
 """
 
+import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.functions.columns import is_true, quoted, total_of
+from granary.filesystem import Folder
+from granary.functions.columns import first_label, is_true, quoted, total_of
 from granary.llm.bitmap_rank import RankIndex, in_slots
 from granary.operators.joins import lookup
 from granary.operators.ordering import with_position
@@ -27,6 +30,20 @@ PROOF = "array<struct<left:array<string>,right:array<string>>>"
 
 TILE_SLOTS = 256
 
+# What a saved manifest consists of. The description is written last, and so marks the folder as complete.
+_LEAVES, _DESCRIPTION = "leaves", "manifest.json"
+_LEAF_SCHEMA = "id bigint, group string, leaf string"
+
+
+class ManifestError(ValueError):
+    """The leaves of a saved manifest do not lead to the root that they should."""
+
+
+class _Hashed(NamedTuple):
+    """Documents of which only the ``leaves`` are left."""
+
+    leaves: DataFrame
+
 
 def _digest(parts: Column) -> Column:
     return F.sha2(F.array_join(parts, ""), 256)
@@ -129,7 +146,7 @@ class MerkleManifest:
 
     def __init__(
         self,
-        docs: DataFrame,
+        docs: DataFrame | _Hashed,
         fields: Sequence[str] = DOCUMENT_FIELDS,
         group: str = "source",
         fan_out: int = 3,
@@ -137,10 +154,11 @@ class MerkleManifest:
     ) -> None:
         if fan_out < 2:
             raise ValueError("A node needs room for at least two children")
-        self._fields, self._group = fields, group
-        leaves, span = measured_table(self._leaves(docs), F.max("id").cast("double") - F.min("id"))
-        self._index = RankIndex(leaves, int(span or 0))
-        self._placed = self._index.ranks(leaves)
+        self._fields, self._group, self._fan_out = list(fields), group, fan_out
+        leaves = docs.leaves if isinstance(docs, _Hashed) else self._leaves(docs)
+        self._entries, span = measured_table(leaves, F.max("id").cast("double") - F.min("id"))
+        self._index = RankIndex(self._entries, int(span or 0))
+        self._placed = self._index.ranks(self._entries)
         if self._index.has_repeats:
             crowded = self._placed.filter("is_crowded")
             numbered = with_position(crowded, ["id", "leaf"], "nth", ["group", "position"])
@@ -160,6 +178,27 @@ class MerkleManifest:
         summit = top.roots.select("group", F.array().cast(PROOF).alias("proof"))
         self._crowns = top.with_proofs(subroots, summit).select(F.col("name").alias("group"), "subroot", "proof")
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, root: str | None = None) -> "MerkleManifest":
+        """The manifest that :meth:`save` has written. Its trees are built again from the leaves, without any text.
+
+        Leaves that were changed, added or lost since raise a :class:`ManifestError`. Give a ``root`` that was kept
+        elsewhere to notice a forger who has also rewritten the one in the folder. The root covers the digests and their
+        order; the ids and groups beside them are only proven by a document that :meth:`verify` accepts.
+        """
+        saved = json.loads(Folder(spark, folder).read_text(_DESCRIPTION))
+        leaves = spark.read.schema(_LEAF_SCHEMA).parquet(f"{folder}/{_LEAVES}")
+        manifest = cls(_Hashed(leaves), saved["fields"], saved["group"], saved["fan_out"])
+        if manifest.root != (expected := root or saved["root"]):
+            raise ManifestError(f"The leaves in {folder} lead to the root {manifest.root}, not to {expected}")
+        return manifest
+
+    def save(self, folder: str) -> None:
+        """Keep the leaves, the root and the settings beyond this application. A folder that has them is an error."""
+        self._entries.write.parquet(f"{folder}/{_LEAVES}")
+        saved = {"root": self.root, "fields": self._fields, "group": self._group, "fan_out": self._fan_out}
+        Folder(self._entries.sparkSession, folder).publish_text(_DESCRIPTION, json.dumps(saved))
+
     def _leaves(self, docs: DataFrame) -> DataFrame:
         group, leaf = quoted(self._group).cast("string"), leaf_digest(self._fields)
         return docs.select(F.col("doc_id").cast("bigint").alias("id"), group.alias("group"), leaf.alias("leaf"))
@@ -199,3 +238,19 @@ class MerkleManifest:
                 placed = placed.withColumn("position", F.coalesce("first", "position")).drop("first")
         folded = self._proven(placed, fold_proof(F.col("leaf"), F.col("proof")).alias("folded_root"))
         return folded.withColumn("verified", is_true(F.col("folded_root") == F.col("root")))
+
+    def changes(self, docs: DataFrame) -> DataFrame:
+        """How a whole copy of the data set differs from the manifest. Unlike :meth:`verify`, this finds lost rows.
+
+        Gives each ``group`` and ``doc_id`` that differs its ``rows_removed``, its ``rows_added`` and its ``change``:
+        removed, added, or modified if it has both. A document that moves to another group is removed from one and added
+        to the other. Repeated rows count one by one, null is a group and an id, and an exact copy gives no rows.
+        """
+        signed = self._leaves(docs).withColumn("rows", F.lit(1)).union(self._entries.withColumn("rows", F.lit(-1)))
+        surplus = signed.groupBy("group", "id", "leaf").agg(F.sum("rows").alias("rows")).filter("rows != 0")
+        counted = surplus.groupBy("group", F.col("id").alias("doc_id")).agg(
+            F.sum(F.greatest(-F.col("rows"), F.lit(0))).alias("rows_removed"),
+            F.sum(F.greatest("rows", F.lit(0))).alias("rows_added"),
+        )
+        kinds = {"removed": F.col("rows_added") == 0, "added": F.col("rows_removed") == 0}
+        return counted.withColumn("change", first_label(kinds, "modified"))

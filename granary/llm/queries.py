@@ -170,3 +170,18 @@ def manifest_proofs(spark: SparkSession, input_dir: str, copy_dir: str | None =
     """Give each document its Merkle proof, or verify the documents of ``copy_dir`` against those of the corpus."""
     manifest = MerkleManifest(read_documents(spark, input_dir))
     return manifest.verify(read_documents(spark, copy_dir)) if copy_dir else manifest.proofs()
+
+
+def save_manifest(spark: SparkSession, input_dir: str, manifest_dir: str) -> DataFrame:
+    """Save the corpus's Merkle manifest in a new folder, and give each source's subroot beside the root to publish."""
+    manifest = MerkleManifest(read_documents(spark, input_dir))
+    manifest.save(manifest_dir)
+    return manifest.subroots().withColumn("root", F.lit(manifest.root).cast("string"))
+
+
+def changes_since_manifest(
+    spark: SparkSession, input_dir: str, manifest_dir: str, root: str | None = None
+) -> DataFrame:
+    """List the documents that were added, removed or modified since a manifest, which must have the given ``root``."""
+    docs = read_documents(spark, input_dir)
+    return MerkleManifest.load(spark, manifest_dir, root).changes(docs)

@@ -1,12 +1,13 @@
 import hashlib
 import random
+import shutil
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from granary.llm.bitmap_rank import RankIndex
-from granary.llm.merkle_manifest import DOCUMENT_FIELDS, MerkleManifest, fold_proof
+from granary.llm.merkle_manifest import DOCUMENT_FIELDS, ManifestError, MerkleManifest, fold_proof
 from granary.llm.queries import manifest_proofs
 from granary.session import small_table
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
@@ -112,6 +113,35 @@ def test_one_document_is_its_own_root_and_none_have_none(spark):
     assert_same_rows(empty.verify(small_table(spark, [row], SCHEMA)).select("verified"), [(False,)])
 
 
+def test_a_saved_manifest_proves_the_same_and_lists_every_difference(spark, remote):
+    rows = [(number, "ab"[number % 2], "en", 4, "text") for number in range(20)]
+    rows += [rows[5], rows[5], (None, None, None, None, None)]
+    docs = small_table(spark, rows, SCHEMA)
+    MerkleManifest(docs, fan_out=2).save(f"{remote}/saved")
+    manifest = MerkleManifest.load(spark, f"{remote}/saved")
+    assert_same_rows(manifest.proofs(), by_brute_force(rows, 2))
+    assert manifest.changes(with_clashing_columns(docs).withColumn("rows", F.lit(7))).isEmpty()
+    copy = [(1, "b", "en", 4, "test"), (2, "b", "en", 4, "text"), rows[4], *rows[3:20]]
+    expected = [("a", 0, 1, 0, "removed"), ("b", 1, 1, 1, "modified"), ("a", 2, 1, 0, "removed")]
+    expected += [("b", 2, 0, 1, "added"), ("a", 4, 0, 1, "added"), ("b", 5, 2, 0, "removed")]
+    assert_same_rows(manifest.changes(small_table(spark, copy, SCHEMA)), [*expected, (None, None, 1, 0, "removed")])
+    with pytest.raises(Exception, match="already exists"):
+        manifest.save(f"{remote}/saved")
+
+
+def test_a_forged_manifest_is_refused(spark, tmp_path):
+    row = (7, "a", "en", 1, "x")
+    MerkleManifest(small_table(spark, [row], SCHEMA)).save(str(tmp_path / "true"))
+    # A made-up forgery: all leaves are gone, first with the root beside them rewritten and then without.
+    MerkleManifest(small_table(spark, [], SCHEMA)).save(str(tmp_path / "forged"))
+    with pytest.raises(ManifestError, match=leaf_of(row)):
+        MerkleManifest.load(spark, str(tmp_path / "forged"), root=leaf_of(row))
+    shutil.copytree(tmp_path / "forged" / "leaves", tmp_path / "damaged" / "leaves")
+    shutil.copy(tmp_path / "true" / "manifest.json", tmp_path / "damaged")
+    with pytest.raises(ManifestError, match=leaf_of(row)):
+        MerkleManifest.load(spark, str(tmp_path / "damaged"))
+
+
 def test_the_corpus(spark, corpora):
     rows = [tuple(row[name] for name in DOCUMENT_FIELDS) for row in table_rows(corpora / "sf0.01", "documents")]
     assert_same_rows(manifest_proofs(spark, str(corpora / "sf0.01")), by_brute_force(rows))
