@@ -6,24 +6,28 @@ every query keeps the k best rows so far; the last one's score is the query's *t
 
 A term can add at most its weight times the extreme of its posting list. The terms with the smallest such bounds, as
 many as cannot beat the threshold together, are *non-essential*. Only the other lists are traversed. The non-essential
-ones are then probed, largest bound first, for just those rows that can still beat the threshold. In the end Spark
-merges the shards' k best.
+ones are then probed, largest bound first, for just those rows that can still beat the threshold.
+
+The shards are searched in *waves* of growing size, and Spark merges their k best after each. A query enters the next
+wave with the k-th best score so far as its *floor*. Later shards thus prune from their first row on and mostly return
+nothing, so what has to be merged grows with the number of waves and not with that of the shards.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from granary.llm.words import run_starts
 from granary.operators.groups import top_per_group
-from granary.session import measured_table
+from granary.operators.joins import lookup
+from granary.session import checkpoint_table, measured_table
 
 # The postings of one shard, and those of one block of queries.
 SHARD_POSTINGS = 2**21
@@ -31,6 +35,9 @@ SHARD_POSTINGS = 2**21
 # The first window only has to set a threshold. Later ones grow until their scores fill a processor's cache.
 _FIRST_WINDOW, _WINDOW_GROWTH, _LARGEST_WINDOW = 128, 16, 2**15
 
+# Every wave multiplies the number of shards that have been searched by this.
+_WAVE_GROWTH = 8
+
 _MAX_TASKS = 2**17
 
 
@@ -102,8 +109,22 @@ def _windows(rows: int) -> Iterator[slice]:
         start, size = start + size, min(size * _WINDOW_GROWTH, _LARGEST_WINDOW)
 
 
-def search_shard(vectors: pa.Table, queries: pa.Table, k: int, skip_own: bool, score_type: type) -> pa.Table:
-    """Each query's ``k`` best vectors. They are visited in order of id, so a later one has to score strictly more."""
+def _waves(shards: int) -> Iterator[range]:
+    start, end = 0, 1
+    while start < shards:
+        yield range(start, min(end, shards))
+        start, end = end, end * _WAVE_GROWTH
+
+
+def search_shard(
+    vectors: pa.Table, queries: pa.Table, k: int, skip_own: bool, score_type: type, floors: Sequence[int | None] = ()
+) -> pa.Table:
+    """Each query's ``k`` best vectors among those that reach its floor, if it has one.
+
+    They are visited in order of id, so a later one has to score strictly more. A floor comes from other shards, against
+    whose rows a tie may still be won.
+    """
+    first_thresholds = [-math.inf if floor is None else floor - 1 for floor in floors or [None] * len(queries)]
     vectors = vectors.sort_by("vec_id")
     ids, has_id = vectors["vec_id"].fill_null(0).to_numpy(), vectors["vec_id"].is_valid().to_numpy()
     own_ids = queries["vec_id"].to_pylist() if skip_own else [None] * len(queries)
@@ -112,7 +133,7 @@ def search_shard(vectors: pa.Table, queries: pa.Table, k: int, skip_own: bool, s
     for part in _windows(len(vectors)):
         window = Window(vectors[part], score_type)
         for query, own_id in enumerate(own_ids):
-            threshold = int(best_scores[query][-1]) if len(best_scores[query]) == k else -math.inf
+            threshold = int(best_scores[query][-1]) if len(best_scores[query]) == k else first_thresholds[query]
             rows, scores = window.rows_above(terms[query], weights[query], threshold)
             rows, scores = np.append(best_rows[query], rows + part.start), np.append(best_scores[query], scores)
             others = np.flatnonzero(~has_id[rows] | (ids[rows] != own_id))
@@ -147,11 +168,22 @@ class _StoredVectors:
         rows, (postings, *extremes) = measured_table(usable, figures)
         return cls(rows, int(postings or 0), *(extreme or 0 for extreme in extremes))
 
-    def in_tiles(self, parts: int, stride: int, other_parts: int, other_stride: int) -> DataFrame:
-        """The rows dealt into ``parts``, each once for every ``tile`` in which its part meets one of the other side."""
-        own = F.pmod(F.xxhash64("row"), F.lit(parts)) * stride
-        tiles = F.sequence(own, own + (other_parts - 1) * other_stride, F.lit(other_stride).cast("bigint"))
-        return self.rows.withColumn("tile", F.explode(tiles))
+
+def _tiles(vectors: DataFrame, queries: DataFrame, shards: int, wave: range, blocks: int) -> GroupedData:
+    """One group for every shard of the wave with every block of queries. The queries are marked ``is_query``."""
+    shard, block = (F.pmod(F.xxhash64("row"), F.lit(parts)) for parts in (shards, blocks))
+    of_shard = F.sequence(shard * blocks, (shard + 1) * blocks - 1)
+    of_block = F.sequence(wave[0] * blocks + block, wave[-1] * blocks + block, F.lit(blocks).cast("bigint"))
+    searched = vectors.filter(shard.between(wave[0], wave[-1])).withColumn("tile", F.explode(of_shard))
+    asking = queries.withColumn("tile", F.explode(of_block)).withColumn("is_query", F.lit(True))
+    tasks = min(len(wave) * blocks, _MAX_TASKS)
+    return (
+        searched.withColumn("is_query", F.lit(False))
+        .unionByName(asking, allowMissingColumns=True)
+        .withColumn("task", F.pmod("tile", F.lit(tasks)).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "tile")
+    )
 
 
 def quantized(embeddings: DataFrame, scale: float = 256) -> DataFrame:
@@ -190,26 +222,20 @@ def top_k_search(
     reach = max(indexed.largest_weight, 1) * max(asking.largest_sum, 1)
     score_type = np.int32 if reach < 2**31 else np.int64 if reach < 2**62 else object
 
-    shards = indexed.postings // shard_postings + 1
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    blocks = max(asking.postings // shard_postings + 1, math.ceil(cores / shards))
-    sides = (
-        indexed.in_tiles(shards, blocks, blocks, 1).withColumn("is_query", F.lit(False)),
-        asking.in_tiles(blocks, 1, shards, blocks).withColumn("is_query", F.lit(True)),
-    )
-
     def search(tile: pa.Table) -> pa.Table:
-        is_query = pc.field("is_query")
-        return search_shard(tile.filter(~is_query), tile.filter(is_query), k, skip_own, score_type)
-
-    tasks = min(shards * blocks, _MAX_TASKS)
-    found = (
-        sides[0]
-        .union(sides[1])
-        .withColumn("task", F.pmod("tile", F.lit(tasks)).cast("int"))
-        .repartitionById(tasks, "task")
-        .groupBy("task", "tile")
-        .applyInArrow(search, "row bigint, query_id bigint, vec_id bigint, score bigint")
-    )
-    merged = top_per_group(found, ["row"], [F.desc("score"), F.asc_nulls_last("vec_id")], k, "rank")
-    return merged.select("query_id", "rank", "vec_id", "score")
+        shard, block = tile.filter(~pc.field("is_query")), tile.filter(pc.field("is_query"))
+        return search_shard(shard, block, k, skip_own, score_type, block["floor"].to_pylist())
+
+    shards, cores = indexed.postings // shard_postings + 1, vectors.sparkSession.sparkContext.defaultParallelism
+    best, with_floors = None, asking.rows.withColumn("floor", F.lit(None).cast("bigint"))
+    for wave in _waves(shards):
+        blocks = max(asking.postings // shard_postings + 1, math.ceil(cores / len(wave)))
+        tiles = _tiles(indexed.rows, with_floors, shards, wave, blocks)
+        found = tiles.applyInArrow(search, "row bigint, query_id bigint, vec_id bigint, score bigint")
+        found = found if best is None else found.unionByName(best.drop("rank"))
+        best = top_per_group(found, ["row"], [F.desc("score"), F.asc_nulls_last("vec_id")], k, "rank")
+        if wave.stop < shards:
+            best = checkpoint_table(best)
+            floors = best.filter(F.col("rank") == k).select("row", F.col("score").alias("floor"))
+            with_floors = lookup(asking.rows, floors, ["row"])
+    return best.select("query_id", "rank", "vec_id", "score")

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from granary.llm import max_score
 from granary.llm.max_score import PostingList, quantized, search_shard, top_k_search
 from granary.llm.queries import nearest_embeddings
 from granary.session import small_table
@@ -68,6 +69,21 @@ def test_lists_of_small_bounds_are_probed_for_few_rows_and_not_traversed(monkeyp
     assert 0 < work["probed"] < work["read"] < 0.2 * 20 * matrix.size
 
 
+def test_later_waves_return_far_fewer_rows_than_k_for_each_shard(spark, monkeypatch):
+    merged, merge = [], max_score.top_per_group
+    monkeypatch.setattr(max_score, "top_per_group", lambda hits, *rest: merged.append(hits) or merge(hits, *rest))
+    rows, shards, k = random_vectors(3000, 8, [8], range(-99, 100)), 64, 5
+    found = top_k_search(vectors_of(spark, rows), vectors_of(spark, rows[:40]), k, shard_postings=3000 * 9 // 63)
+    assert_same_rows(found, by_brute_force(rows, rows[:40], k))
+    assert len(merged) == 3 and sum(hits.count() for hits in merged) < 0.3 * shards * k * 40
+
+
+def test_a_later_shard_wins_a_tie_with_a_smaller_id(spark):
+    rows = [(key, {0: 3, 1: -4}) for key in [*range(400), None]]
+    found = top_k_search(vectors_of(spark, rows), vectors_of(spark, rows[:3]), 9, shard_postings=100)
+    assert_same_rows(found, by_brute_force(rows, rows[:3], 9))
+
+
 @pytest.mark.parametrize("skip_own", [True, False])
 def test_copies_repeated_rows_and_null_ids(spark, skip_own):
     copy = {0: 3, 1: -4}
