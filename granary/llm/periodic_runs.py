@@ -52,22 +52,30 @@ def _candidate_periods(index: SuffixIndex, found: Progressions, size: int) -> tu
     return np.append(found.block[rows], block[aligned]), np.append(distances, aligning[sides, aligned])
 
 
+def _each_stretch_once(runs: np.ndarray) -> np.ndarray:
+    """A multiple of a run's period gives the same stretch, so each keeps only its smallest.
+
+    The result is by start and then period: of two runs with one start, the longer has the longer period.
+    """
+    runs = runs[:, np.lexsort(runs[::-1])]
+    return runs[:, run_starts(runs[0], runs[1])]
+
+
 def runs_of(symbols: np.ndarray, min_length: int) -> np.ndarray:
     """The starts, ends and periods of the runs, by start and then period. The last symbol must occur nowhere else."""
     index = SuffixIndex(symbols)
     # At least half of a run recurs one period later, so blocks of this level serve all shorter periods as well.
     lowest = max((min_length + 3) // 4, 1).bit_length() - 1
-    candidates = [np.zeros((2, 0), np.int64)]
+    runs = [np.zeros((3, 0), np.int64)]
     for level in range(lowest, index.levels - 1):
         size = 2**level
         distances = np.arange(1 if level == lowest else 2 * size - 1, 4 * size - 1, size)
-        candidates.append(_candidate_periods(index, index.block_occurrences(level, distances), size))
-    blocks, periods = np.concatenate(candidates, axis=1)
-    starts, ends = index.periodic_stretches(blocks, periods)
-    runs = np.stack([starts, ends, periods])[:, ends - starts >= np.maximum(min_length, 2 * periods)]
-    runs = runs[:, np.lexsort(runs[::-1])]
-    # A multiple of a run's period gives the same stretch. Of two runs with one start, the longer has the longer period.
-    return runs[:, run_starts(runs[0], runs[1])]
+        for found in index.block_occurrences(level, distances):
+            blocks, periods = _candidate_periods(index, found, size)
+            starts, ends = index.periodic_stretches(blocks, periods)
+            is_run = ends - starts >= np.maximum(min_length, 2 * periods)
+            runs.append(_each_stretch_once(np.stack([starts, ends, periods])[:, is_run]))
+    return _each_stretch_once(np.concatenate(runs, axis=1))
 
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

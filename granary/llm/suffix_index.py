@@ -4,23 +4,42 @@ The suffixes that begin with a stretch are one range of the suffix array, and it
 on is that position's successor within the range. Every method answers a whole array of questions at once.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from granary.llm.words import run_starts
 
+# So many blocks are looked for at once, which bounds the working memory however long the sequence is.
+BLOCKS_AT_ONCE = 2**13
+
+
+class _CountedBits:
+    """Flags packed 32 to a word, whose upper half counts the flags before it. That takes two bits for each."""
+
+    def __init__(self, flags: np.ndarray) -> None:
+        packed = np.zeros(4 * (len(flags) // 32 + 1), np.uint8)
+        packed[: (len(flags) + 7) // 8] = np.packbits(flags, bitorder="little")
+        counts = np.bitwise_count(packed.view("<u4")).astype(np.int64)
+        self._words = np.cumsum(counts) - counts << 32 | packed.view("<u4")
+        self.total = int(counts.sum())
+
+    def before(self, places: np.ndarray) -> np.ndarray:
+        """How many flags are set before each place."""
+        words = self._words.take(places >> 5)
+        return (words >> 32) + np.bitwise_count(words & (np.int64(1) << (places & 31)) - 1)
+
 
 class WaveletTree:
     """Range successor queries over a permutation of 0, 1, 2, ..., with the tree's nodes laid out level by level."""
 
     def __init__(self, values: np.ndarray) -> None:
         self._size = len(values)
-        self._zeros_before: dict[int, np.ndarray] = {}
+        self._zeros: dict[int, _CountedBits] = {}
         for bit in reversed(range(self._size.bit_length())):
             is_zero = values & 1 << bit == 0
-            self._zeros_before[bit] = np.zeros(self._size + 1, np.int32)
-            np.cumsum(is_zero, out=self._zeros_before[bit][1:])
+            self._zeros[bit] = _CountedBits(is_zero)
             values = np.concatenate([values.compress(is_zero), values.compress(~is_zero)])
 
     def successors(self, ranges: np.ndarray, least: np.ndarray) -> np.ndarray:
@@ -33,19 +52,19 @@ class WaveletTree:
 
     def _count_below(self, ranges: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         counts = np.zeros(len(bounds), np.int64)
-        for bit, zeros_before in self._zeros_before.items():
-            left, goes_right = zeros_before[ranges], bounds & 1 << bit > 0
+        for bit, zeros in self._zeros.items() if len(bounds) else ():
+            left, goes_right = zeros.before(ranges), bounds & 1 << bit > 0
             counts += goes_right * (left[1] - left[0])
-            ranges = np.where(goes_right, zeros_before[-1] + ranges - left, left)
+            ranges = np.where(goes_right, zeros.total + ranges - left, left)
         return counts
 
     def _select(self, ranges: np.ndarray, ranks: np.ndarray) -> np.ndarray:
         values = np.zeros(len(ranks), np.int64)
-        for zeros_before in self._zeros_before.values():
-            left = zeros_before[ranges]
+        for zeros in self._zeros.values() if len(ranks) else ():
+            left = zeros.before(ranges)
             goes_right = ranks >= left[1] - left[0]
             ranks, values = ranks - goes_right * (left[1] - left[0]), 2 * values + goes_right
-            ranges = np.where(goes_right, zeros_before[-1] + ranges - left, left)
+            ranges = np.where(goes_right, zeros.total + ranges - left, left)
         return values
 
 
@@ -92,20 +111,23 @@ class SuffixIndex:
             ends += 2**level * (ranks[ends] == ranks[ends - periods])
         return starts, ends
 
-    def block_occurrences(self, level: int, distances: np.ndarray) -> Progressions:
+    def block_occurrences(self, level: int, distances: np.ndarray) -> Iterator[Progressions]:
         """Look for each aligned block of ``2**level`` symbols in the windows that lie at ``distances`` after its start.
 
         A window has as many starting positions as the block has symbols. Occurrences that close overlap, and
-        therefore form one arithmetic progression. Windows without any are left out.
+        therefore form one arithmetic progression. Windows without any are left out. Some blocks are answered at a time.
         """
         size, ranks = 2**level, self._ranks[level]
         lows = ranks[::size]
         counts = np.bincount(ranks)[lows]
-        asked = np.repeat(np.flatnonzero(counts > 1), len(distances))
-        blocks, ranges = asked * size, np.stack([lows[asked], lows[asked] + counts[asked]])
-        opening = blocks + np.resize(distances, len(asked))
-        closing = np.minimum(opening + size, self._size)
+        recurring = np.flatnonzero(counts > 1)
+        for start in range(0, len(recurring), BLOCKS_AT_ONCE):
+            asked = np.repeat(recurring[start : start + BLOCKS_AT_ONCE], len(distances))
+            blocks, ranges = asked * size, np.stack([lows[asked], lows[asked] + counts[asked]])
+            yield self._progressions(blocks, size, ranges, blocks + np.tile(distances, len(asked) // len(distances)))
 
+    def _progressions(self, blocks: np.ndarray, size: int, ranges: np.ndarray, opening: np.ndarray) -> Progressions:
+        closing = np.minimum(opening + size, self._size)
         first = self._tree.successors(ranges, opening)
         found = np.flatnonzero(first < closing)
         first, closing = first[found], closing[found]

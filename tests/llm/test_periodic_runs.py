@@ -1,12 +1,14 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from granary.llm import suffix_index
 from granary.llm.periodic_runs import collapse_periodic_runs, find_periodic_runs, runs_of
 from granary.llm.queries import periodic_run_report, summarize_runs
 from granary.llm.suffix_index import SuffixIndex, WaveletTree
@@ -70,7 +72,8 @@ def test_progressions_are_all_occurrences_of_a_block_in_its_windows(seed):
     index = SuffixIndex(np.array([*symbols, -1]))
     for level in range(index.levels):
         size = 2**level
-        found = zip(*index.block_occurrences(level, np.array([1, 1 + size])), strict=True)
+        parts = index.block_occurrences(level, np.array([1, 1 + size]))
+        found = [progression for part in parts for progression in zip(*part, strict=True)]
         assert [(block, first + nth * step) for block, first, step, count in found for nth in range(count)] == [
             (block, at)
             for block in range(0, len(symbols) - size, size)
@@ -148,3 +151,20 @@ def test_the_corpus(spark, corpora):
     rows = table_rows(corpora / "sf0.01", "documents")
     expected = [summary_by_brute_force(row["doc_id"], exact_words(row["text"])) for row in rows]
     assert_same_rows(periodic_run_report(spark, str(corpora / "sf0.01")), expected)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_runs_do_not_depend_on_how_many_blocks_are_asked_at_once(monkeypatch, seed):
+    monkeypatch.setattr(suffix_index, "BLOCKS_AT_ONCE", 3)
+    symbols = nested_repeats(random.Random(seed), 3)
+    assert found_runs(symbols, 12) == by_brute_force(symbols, 12)
+
+
+def test_one_word_repeated_takes_little_more_memory_than_its_index():
+    symbols = np.append(np.zeros(2**18, np.int64), -1)
+    tracemalloc.start()
+    try:
+        assert runs_of(symbols, 12).T.tolist() == [[0, 2**18, 1]]
+        assert tracemalloc.get_traced_memory()[1] < 160 * len(symbols)
+    finally:
+        tracemalloc.stop()
